@@ -1,0 +1,201 @@
+"""The main detector as an Estimator and a Model for ``pyspark.ml``."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReader,
+    MLWriter,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from lonepine.functions.scores import DEFAULT_THRESHOLD
+from lonepine.operators.cleaning import require_numeric
+from lonepine.operators.forest.model import Forests
+from lonepine.operators.forest.params import Features, ForestParams
+from lonepine.operators.forest.scoring import score
+from lonepine.operators.forest.training import fit_forests
+from lonepine.operators.labels import (
+    SCORE_COLUMNS,
+    detect,
+    label_unscaled,
+    scale_scores,
+    score_ranges,
+)
+from lonepine.sources.scratch import materialize
+
+SCALINGS = ("batch", "train", "none")
+ARRAY_COLUMN = "_features"
+
+
+def _param(name: str, doc: str, converter: Any) -> Param:
+    return Param(Params._dummy(), name, doc, typeConverter=converter)
+
+
+class _DetectorParams(Params):
+    featureCols = _param(
+        "featureCols", "numeric columns, or one array or vector column", TypeConverters.toListString
+    )
+    groupCols = _param("groupCols", "each group gets its own forest", TypeConverters.toListString)
+    numTrees = _param("numTrees", "trees per forest", TypeConverters.toInt)
+    sampleSize = _param("sampleSize", "rows drawn for each tree", TypeConverters.toInt)
+    seed = _param("seed", "source of all random choices", TypeConverters.toInt)
+    scaling = _param(
+        "scaling",
+        "scale scores by their range in the transformed rows ('batch'), "
+        "in the training rows ('train') or not at all ('none')",
+        TypeConverters.toString,
+    )
+    scaleWithinCols = _param(
+        "scaleWithinCols",
+        "further columns within which 'batch' scaling takes its range",
+        TypeConverters.toListString,
+    )
+    threshold = _param("threshold", "the lowest score that is flagged", TypeConverters.toFloat)
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(
+            featureCols=["open"],
+            groupCols=[],
+            numTrees=200,
+            sampleSize=512,
+            seed=42,
+            scaling="batch",
+            scaleWithinCols=[],
+            threshold=DEFAULT_THRESHOLD,
+        )
+
+    def _scaling(self) -> str:
+        scaling = self.getOrDefault("scaling")
+        if scaling not in SCALINGS:
+            raise ValueError(f"scaling must be one of {SCALINGS}, not {scaling!r}")
+        return scaling
+
+    def _with_feature_array(self, rows: DataFrame) -> DataFrame:
+        """Check the feature columns. A vector is copied to a plain array column."""
+        names = self.getOrDefault("featureCols")
+        if len(names) == 1 and names[0] in rows.columns:
+            vector, kind = F.col(names[0]), rows.schema[names[0]].dataType
+            if isinstance(kind, VectorUDT):
+                as_array = F.when(vector.isNotNull(), vector_to_array(vector))
+                return rows.withColumn(ARRAY_COLUMN, as_array)
+            if isinstance(kind, ArrayType):
+                return rows.withColumn(ARRAY_COLUMN, vector)
+        require_numeric(rows, names)
+        return rows
+
+
+class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits an isolation forest for each group. Rows without finite features are left out.
+
+    >>> detector = IsolationForest(featureCols=["open"], groupCols=["symbol"], numTrees=100)
+    """
+
+    def __init__(self, **params: Any):
+        super().__init__()
+        self._set(**params)
+
+    def _fit(self, dataset: DataFrame) -> IsolationForestModel:
+        scaling, keys = self._scaling(), self.getOrDefault("groupCols")
+        params = ForestParams(*map(self.getOrDefault, ("numTrees", "sampleSize", "seed")))
+        rows = self._with_feature_array(dataset)
+        features = self._features(rows)
+        forests = fit_forests(rows, keys, features, params)
+        if forests.groups == 0:
+            raise ValueError("cannot fit an isolation forest: no row has usable features")
+        ranges = None
+        if scaling == "train":
+            points = rows.select(*keys, *features.columns).distinct()
+            ranges = materialize(score_ranges(score(points, forests), keys))
+        return self._copyValues(IsolationForestModel(forests, ranges))
+
+    def _features(self, rows: DataFrame) -> Features:
+        if ARRAY_COLUMN not in rows.columns:
+            return Features(tuple(self.getOrDefault("featureCols")))
+        sizes = rows.groupBy(F.size(ARRAY_COLUMN).alias("size")).count().where("size > 0")
+        usual = sizes.orderBy(F.desc("count"), "size").first()
+        return Features((ARRAY_COLUMN,), usual["size"] if usual else 1)
+
+
+class IsolationForestModel(Model, _DetectorParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Appends ``avg_path_length``, ``raw_score``, ``anomaly_score`` and ``anomaly_label``.
+
+    They are null for rows without a forest or without usable features.
+    """
+
+    def __init__(self, forests: Forests, training_ranges: DataFrame | None = None):
+        super().__init__()
+        self.forests = forests
+        self.training_ranges = training_ranges
+        self._setDefault(featureCols=list(forests.features.columns), groupCols=list(forests.keys))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scaling, threshold = self._scaling(), self.getOrDefault("threshold")
+        dataset = dataset.drop(*SCORE_COLUMNS)
+        rows = self._with_feature_array(dataset)
+        if scaling == "batch":
+            if rows.isStreaming:
+                raise ValueError("a stream has no range of its own; use scaling 'train' or 'none'")
+            labelled = detect(rows, self.forests, self.getOrDefault("scaleWithinCols"), threshold)
+        elif scaling == "train":
+            if self.training_ranges is None:
+                raise ValueError("this model was not fitted with scaling 'train'")
+            scored = score(rows, self.forests)
+            labelled = scale_scores(scored, self.training_ranges, self.forests.keys, threshold)
+        else:
+            labelled = label_unscaled(score(rows, self.forests), threshold)
+            labelled = labelled.withColumn("anomaly_score", F.col("raw_score"))
+        return labelled.select(*dataset.columns, *SCORE_COLUMNS)
+
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: IsolationForestModel):
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        forests, ranges = self._model.forests, self._model.training_ranges
+        forests.nodes().write.parquet(f"{path}/nodes")
+        if ranges is not None:
+            ranges.write.parquet(f"{path}/training_ranges")
+        shape = {
+            "keys": forests.keys,
+            "columns": forests.features.columns,
+            "vector_size": forests.features.vector_size,
+            "standard": forests.standard,
+            "has_ranges": ranges is not None,
+        }
+        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession, {"forests": shape})
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> IsolationForestModel:
+        spark = self.sparkSession
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        shape = metadata["forests"]
+        features = Features(tuple(shape["columns"]), shape["vector_size"])
+        nodes = spark.read.parquet(f"{path}/nodes")
+        forests = Forests(nodes, shape["keys"], features, shape["standard"])
+        ranges = spark.read.parquet(f"{path}/training_ranges") if shape["has_ranges"] else None
+        model = IsolationForestModel(forests, ranges)._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
