@@ -11,39 +11,22 @@ ANOMALY = -1
 NORMAL = 1
 DEFAULT_THRESHOLD = 0.5
 
-# Euler's constant, to the ten places that the published path-length formula uses.
-EULER_GAMMA = 0.5772156649
-
 
 def raw_score(mean_path: Column | str = "avg_path_length") -> Column:
     """2 to the power of minus the mean path length: the sooner isolated, the higher."""
     return F.pow(2.0, -as_column(mean_path))
 
 
-def standard_score(mean_path: Column | str, sample_size: Column | str) -> Column:
-    """The score of Liu, Ting and Zhou (2008), which measures paths against a typical one."""
-    size = as_column(sample_size)
-    typical_path = 2 * (F.log(size - 1) + EULER_GAMMA) - 2 * (size - 1) / size
-    return (
-        F.when(size > 2, raw_score(as_column(mean_path) / typical_path))
-        .when(size == 2, raw_score(mean_path))
-        .when(size < 2, 0.5)
-    )
-
-
 def scaled_score(raw: Column, low: Column, high: Column) -> Column:
     """Where ``raw`` lies from ``low`` (0) to ``high`` (1), clipped; 0 if the two are equal."""
-    return (
-        F.when(raw.isNull(), None)
-        .when((high == low) | (raw <= low), 0.0)
-        .when(raw >= high, 1.0)
-        .otherwise((raw - low) / (high - low))
-    )
+    ratio = F.try_divide(raw - low, high - low)
+    clipped = F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
+    return F.when(raw.isNotNull() & low.isNotNull(), clipped)
 
 
 def label_when(anomalous: Column) -> Column:
     """-1 where the condition holds, 1 where it fails and null where it is unknown."""
-    return F.when(anomalous, ANOMALY).when(~anomalous, NORMAL)
+    return NORMAL + (ANOMALY - NORMAL) * anomalous.cast("int")
 
 
 def threshold_label(score: Column | str, threshold: Column | float = DEFAULT_THRESHOLD) -> Column:

@@ -25,7 +25,7 @@ from lonepine.operators.cleaning import require_numeric
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import score
-from lonepine.operators.forest.training import fit_forests
+from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.labels import (
     SCORE_COLUMNS,
     detect,
@@ -112,12 +112,12 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
         params = ForestParams(*map(self.getOrDefault, ("numTrees", "sampleSize", "seed")))
         rows = self._with_feature_array(dataset)
         features = self._features(rows)
-        forests = fit_forests(rows, keys, features, params)
-        if forests.groups == 0:
+        points = rows.select(*keys, *features.columns)
+        forests = TrainingSet(points, keys, features).fit(params).frozen()
+        if forests.source.isEmpty():
             raise ValueError("cannot fit an isolation forest: no row has usable features")
         ranges = None
         if scaling == "train":
-            points = rows.select(*keys, *features.columns).distinct()
             ranges = materialize(score_ranges(score(points, forests), keys))
         return self._copyValues(IsolationForestModel(forests, ranges))
 

@@ -12,13 +12,20 @@ from lonepine.functions.values import percentage
 from lonepine.operators.skew import row_weight
 
 
+def attach_labels(rows: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows, each with the labels stored under its unique key, or else with nulls."""
+    return rows.join(labels, list(keys), "left")
+
+
 def align_labels(predicted: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair two label tables on their unique keys and say in ``agrees`` where they match."""
-    pairs = predicted.select(*keys, "anomaly_label").join(
-        baseline.select(*keys, "baseline_label"), list(keys)
-    )
+    """Pair two separate label tables on their unique keys, and mark where they agree."""
+    return mark_agreement(predicted.join(baseline.select(*keys, "baseline_label"), list(keys)))
+
+
+def mark_agreement(labelled: DataFrame) -> DataFrame:
+    """The rows that have both labels, with ``agrees`` saying whether those are equal."""
     agrees = F.col("anomaly_label") == F.col("baseline_label")
-    return pairs.withColumn("agrees", agrees).where(agrees.isNotNull())
+    return labelled.withColumn("agrees", agrees).where(agrees.isNotNull())
 
 
 def count_where(condition: Column, weight: str | None = None) -> Column:

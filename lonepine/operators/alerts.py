@@ -13,27 +13,25 @@ from lonepine.functions.values import finite_or_null, percentage
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.scoring import score_steps
 from lonepine.operators.labels import scale_scores
-from lonepine.operators.ordering import number_rows, runs
+from lonepine.operators.ordering import runs
 
 
 def episodes(
     labelled: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """One row per unbroken run of flagged rows, numbered in each group by ``episode_no``."""
-    found = (
-        runs(labelled, keys, order, is_flagged())
-        .groupBy(*keys, "run")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("bars"),
-            F.min(value).alias(f"min_{value}"),
-            F.max(value).alias(f"max_{value}"),
-        )
-    )
-    measures = found.drop(*keys, "run").columns
-    numbered = number_rows(found, keys, ["run"], "episode_no")
-    return numbered.select(*keys, F.col("episode_no").cast("int"), *measures)
+    found = runs(
+        labelled,
+        keys,
+        order,
+        is_flagged(),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("bars"),
+        F.min(value).alias(f"min_{value}"),
+        F.max(value).alias(f"max_{value}"),
+    ).withColumnRenamed("run_no", "episode_no")
+    return found.withColumn("episode_no", F.col("episode_no").cast("int"))
 
 
 def flagged_share_by_day(labelled: DataFrame) -> DataFrame:

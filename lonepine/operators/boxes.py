@@ -10,18 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lonepine.functions.values import TOLERANCE
-from lonepine.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
+from lonepine.functions.values import TOLERANCE, is_finite
+from lonepine.operators.quantiles import QUARTILES, quantiles
 from lonepine.operators.skew import (
-    GROUP_ROWS,
     WEIGHT,
     attach,
-    group_sizes,
+    crowded_groups,
     map_groups,
+    split_crowded,
     tally,
     union_all,
 )
-from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
 FENCE_REACH = 1.5
@@ -29,15 +28,6 @@ FENCE_REACH = 1.5
 TRIM_FIELDS = "n bigint, rounds int, kept bigint, min_value double, max_value double"
 
 
-def quartiles(
-    rows: DataFrame, keys: Sequence[str], value: str, accuracy: int | None = None
-) -> DataFrame:
-    """``q1``, ``median`` and ``q3`` of finite values; exact unless an ``accuracy`` is given."""
-    if accuracy:
-        return rows.groupBy(*keys).agg(*sketched_quantiles(value, accuracy))
-    return exact_quantiles(rows, keys, value)
-
-
 def mark_outliers(rows: DataFrame, boxes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the group's quartiles from ``boxes``, and ``side``: 'low', 'high' or null if inside."""
     low, high = _fences(F.col("q1"), F.col("q3"))
@@ -64,16 +54,16 @@ def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     values are ``kept`` with their ``min_value`` and ``max_value``. A group whose distinct values
     fit in a task is finished there; the larger ones are trimmed together by Spark passes.
     """
-    levels = tally(rows, [*keys, F.col(value).cast("double").alias("value")])
-    too_many = F.col(GROUP_ROWS) > rows_per_task(rows.sparkSession)
-    crowded = materialize(group_sizes(levels, keys).where(too_many))
-    if crowded.isEmpty():
-        return map_groups(levels, keys, _trim_in_task, TRIM_FIELDS)
-    sized = attach(levels, crowded, keys, "left")
-    small = sized.where(F.col(GROUP_ROWS).isNull()).drop(GROUP_ROWS)
-    large = materialize(sized.where(too_many).drop(GROUP_ROWS))
-    trimmed = map_groups(small, keys, _trim_in_task, TRIM_FIELDS)
-    return trimmed.unionByName(_trim_by_passes(large, keys))
+    values = rows.where(is_finite(value)).select(
+        *keys, F.col(value).cast("double").alias("value"), F.lit(1).alias(WEIGHT)
+    )
+    in_one_task, too_many = split_crowded(values, keys, crowded_groups(values, keys))
+    if too_many is not None:
+        levels = tally(too_many, [*keys, "value"])
+        few_levels, too_many = split_crowded(levels, keys, crowded_groups(levels, keys))
+        in_one_task = in_one_task.unionByName(few_levels)
+    trimmed = map_groups(in_one_task, keys, _trim_in_task, TRIM_FIELDS)
+    return trimmed if too_many is None else trimmed.unionByName(_trim_by_passes(too_many, keys))
 
 
 def _fences(q1, q3):
@@ -109,7 +99,7 @@ def _trim_by_passes(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     inside = F.col("side").isNull()
     remaining, finished = levels, []
     while not remaining.isEmpty():
-        boxes = exact_quantiles(remaining, keys, "value", weight=WEIGHT)
+        boxes = quantiles(remaining, keys, ["value"], weight=WEIGHT)
         outcome = materialize(
             mark_outliers(remaining, boxes, keys, "value")
             .groupBy(*keys)
@@ -127,5 +117,5 @@ def _trim_by_passes(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where("not stable and value between min_value and max_value")
             .select(*levels.columns)
         )
-    sizes = group_sizes(levels, keys, WEIGHT).withColumnRenamed(GROUP_ROWS, "n")
+    sizes = levels.groupBy(*keys).agg(F.sum(WEIGHT).alias("n"))
     return attach(union_all(finished), sizes, keys)

@@ -54,14 +54,13 @@ def project(
     ``distance_sq`` is the squared distance from the centre, in deviations along each of them.
     """
     model = _with_axes(rows, keys, features, count).select(*keys, "means", "deviations", "axes")
-    z_scores = _z_scores(features)
-    coordinates, distance_sq = [], F.lit(0.0)
+    z_scores = {f"_z{place}": z for place, z in enumerate(_z_scores(features))}
+    coordinates, distance_sq = {}, F.lit(0.0)
     for place in range(count):
-        axis = F.col("axes")[place]
-        along = sum(z * axis["loadings"][i] for i, z in enumerate(z_scores))
-        coordinates.append(along.alias(f"pc{place + 1}"))
-        distance_sq += F.coalesce(F.try_divide(along * along, axis["eigenvalue"]), F.lit(0.0))
-    projected = attach(rows, model, keys)
+        name, axis = f"pc{place + 1}", F.col("axes")[place]
+        coordinates[name] = sum(F.col(z) * axis["loadings"][i] for i, z in enumerate(z_scores))
+        distance_sq += F.coalesce(F.try_divide(F.pow(name, 2), axis["eigenvalue"]), F.lit(0.0))
+    projected = attach(rows, model, keys).withColumns(z_scores).withColumns(coordinates)
     return projected.select(*rows.columns, *coordinates, distance_sq.alias("distance_sq"))
 
 

@@ -34,58 +34,88 @@ def grow(
 ) -> pa.Table:
     """Grow ``levels`` levels below node ``root`` and return every node that receives a row.
 
-    ``samples`` has the shape (trees, rows, features), and ``seeds`` one entry per tree.
+    ``samples`` has the shape (trees, rows, features), and ``seeds`` one entry per tree. A leaf
+    gets feature -1 and a null threshold.
     """
     trees, sample_size, width = samples.shape
-    numbers = samples.ravel()
-    row_start = np.arange(trees * sample_size) * width
-    owner = np.repeat(np.arange(trees), sample_size)
+    rows = _SortedRows(samples) if width == 1 else _ScatteredRows(samples)
     tree_no = np.arange(trees, dtype=np.int32)
     node_no = np.full(trees, root, dtype=np.int64)
     size = np.full(trees, sample_size, dtype=np.int64)
     grown = []
-    for level in range(levels + 1):
-        seed = seeds[tree_no]
-        splits = (size > 1) & (level < levels)
+    for _ in range(levels):
+        seed, splits = seeds[tree_no], size > 1
         if standard:
-            spans = (_spans(numbers[row_start + f], owner, len(size)) for f in range(width))
+            spans = (rows.spans(np.full(len(size), feature)) for feature in range(width))
             varying_so_far = np.cumsum([low < high for low, high in spans], axis=0)
             pick = choose_feature(seed, node_no, varying_so_far[-1])
             feature = np.argmax(varying_so_far > pick, axis=0).astype(np.int32)
             splits &= varying_so_far[-1] > 0
         else:
             feature = choose_feature(seed, node_no, width)
-        value = numbers[row_start + feature[owner]]
-        threshold = choose_threshold(seed, node_no, *_spans(value, owner, len(size)))
+        threshold = choose_threshold(seed, node_no, *rows.spans(feature))
         grown.append((tree_no, node_no, np.where(splits, feature, -1), threshold, size))
-
-        moving = np.flatnonzero(splits[owner])
-        row_start, child = row_start[moving], (2 * owner + (value >= threshold[owner]))[moving]
-        arrivals = np.bincount(child, minlength=2 * len(size))
-        born = np.flatnonzero(arrivals)
-        owner = (np.cumsum(arrivals > 0) - 1)[child]
-        tree_no, node_no = tree_no[born >> 1], 2 * node_no[born >> 1] + (born & 1)
-        size = arrivals[born]
-    return node_table(*(np.concatenate(column) for column in zip(*grown)))
-
-
-def node_table(
-    tree_no: np.ndarray,
-    node_no: np.ndarray,
-    feature_no: np.ndarray,
-    threshold: np.ndarray,
-    node_size: np.ndarray,
-) -> pa.Table:
-    """Nodes as a table. A leaf is marked by feature -1 and gets a null threshold."""
-    columns = [tree_no, node_no, feature_no, pa.array(threshold, mask=feature_no < 0), node_size]
-    return pa.table(columns, names=NODE_COLUMNS)
-
-
-def _spans(values: np.ndarray, owner: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    low, high = np.full(nodes, np.inf), np.full(nodes, -np.inf)
-    np.minimum.at(low, owner, values)
-    np.maximum.at(high, owner, values)
-    return low, high
+        children, size = rows.descend(splits, threshold)
+        tree_no, node_no = tree_no[children >> 1], 2 * node_no[children >> 1] + (children & 1)
+    grown.append((tree_no, node_no, np.full(len(size), -1, np.int32), np.zeros(len(size)), size))
+
+    tree_no, node_no, feature, threshold, size = (np.concatenate(part) for part in zip(*grown))
+    threshold = pa.array(threshold, mask=feature < 0)
+    return pa.table([tree_no, node_no, feature, threshold, size], names=NODE_COLUMNS)
+
+
+class _ScatteredRows:
+    """The sampled rows of the current level, each knowing which of its nodes it is in."""
+
+    def __init__(self, samples: np.ndarray):
+        trees, sample_size, width = samples.shape
+        self._numbers = samples.ravel()
+        self._row_start = np.arange(trees * sample_size) * width
+        self._node = np.repeat(np.arange(trees), sample_size)
+        self._values = None
+
+    def spans(self, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's least and greatest value of its ``feature``."""
+        self._values = self._numbers[self._row_start + feature[self._node]]
+        low, high = np.full(len(feature), np.inf), np.full(len(feature), -np.inf)
+        np.minimum.at(low, self._node, self._values)
+        np.maximum.at(high, self._node, self._values)
+        return low, high
+
+    def descend(self, splits: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split on the feature last asked for, and return the non-empty children with their sizes.
+
+        A child is given as twice its parent's position in the level, plus one for the right side.
+        """
+        moving = np.flatnonzero(splits[self._node])
+        child = (2 * self._node + (self._values >= threshold[self._node]))[moving]
+        arrivals = np.bincount(child, minlength=2 * len(splits))
+        self._row_start, self._node = self._row_start[moving], (np.cumsum(arrivals > 0) - 1)[child]
+        children = np.flatnonzero(arrivals)
+        return children, arrivals[children]
+
+
+class _SortedRows:
+    """The same for a single feature, where a node is just a stretch of its tree's sorted sample."""
+
+    def __init__(self, samples: np.ndarray):
+        trees, sample_size, _ = samples.shape
+        # NumPy orders complex numbers part by part, so one search finds a value within its tree.
+        self._keys = (np.arange(trees)[:, None] + 1j * np.sort(samples[:, :, 0])).ravel()
+        self._start = np.arange(trees) * sample_size
+        self._size = np.full(trees, sample_size)
+
+    def spans(self, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._keys.imag[self._start], self._keys.imag[self._start + self._size - 1]
+
+    def descend(self, splits: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parents = np.flatnonzero(splits)
+        start, size = self._start[parents], self._size[parents]
+        cut = np.searchsorted(self._keys, self._keys.real[start] + 1j * threshold[parents])
+        sizes = np.column_stack([cut - start, start + size - cut]).ravel()
+        filled = np.flatnonzero(sizes)
+        self._start, self._size = np.column_stack([start, cut]).ravel()[filled], sizes[filled]
+        return 2 * parents[filled >> 1] + (filled & 1), self._size
 
 
 def _uniform(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:

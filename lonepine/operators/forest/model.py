@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lonepine.operators.forest.growth import NODE_COLUMNS
 from lonepine.operators.forest.params import Features
-from lonepine.operators.skew import TableFunction, attach
+from lonepine.operators.skew import attach
 from lonepine.session import broadcast_bytes
 
 BYTES_PER_NODE = 48
 
+# Gets what was shipped for a group and the rows to be scored; gives the group's nodes, if any.
+Unpacker = Callable[[pa.Table, pa.Table], "pa.Table | None"]
+
 
 class Forests:
     """One forest per group, given as rows of ``keys`` and the node columns.
@@ -38,9 +44,20 @@ class Forests:
     def nodes(self) -> DataFrame:
         return self.source.select(*self.keys, *NODE_COLUMNS)
 
-    def shipment(self) -> tuple[DataFrame, TableFunction]:
-        """The rows to send to a task that needs a group's forest, and how it gets the nodes."""
-        return self.nodes(), lambda nodes: nodes
+    def groups(self) -> DataFrame:
+        """The keys of the groups that have a forest."""
+        return self.source.select(*self.keys).distinct()
+
+    def shipment(self) -> tuple[DataFrame, Unpacker]:
+        """What the scoring tasks must be sent, and how they get a group's nodes from it.
+
+        Nodes travel as one row per tree, which spares the shuffle hundreds of rows each.
+        """
+        nodes, tree = self.nodes(), [*self.keys, "tree_no"]
+        lists = (StructField(f.name, ArrayType(f.dataType)) for f in nodes.drop(*tree).schema)
+        schema = StructType([*nodes.select(*tree).schema, *lists])
+        pack = partial(_pack, tree=tree, schema=to_arrow_schema(schema))
+        return nodes.mapInArrow(pack, schema), _unpack
 
     def node_bound(self) -> int:
         """An upper bound on the number of nodes in all forests together."""
@@ -81,3 +98,19 @@ def rows_by_key(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
     groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
     names = zip(*(groups[key].to_pylist() for key in keys))
     return {name: found.values.to_numpy() for name, found in zip(names, groups["_row_list"])}
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], tree: list[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    as_lists = [(name, "list") for name in schema.names[len(tree) :]]
+    for batch in batches:
+        trees = pa.Table.from_batches([batch]).group_by(tree, use_threads=False).aggregate(as_lists)
+        yield from trees.rename_columns(schema.names).cast(schema).to_batches()
+
+
+def _unpack(trees: pa.Table, rows: pa.Table) -> pa.Table | None:
+    if trees.num_rows == 0:
+        return None
+    tree_no = trees["tree_no"].take(pc.list_parent_indices(trees["node_no"].combine_chunks()))
+    return pa.table([tree_no, *(pc.list_flatten(trees[c]) for c in NODE_COLUMNS[1:])], NODE_COLUMNS)

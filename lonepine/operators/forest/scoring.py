@@ -1,180 +1,231 @@
-"""Scoring: bring each row together with its group's forest.
+"""Scoring: bring each row together with its group's forests.
 
 Forests that are small in total are broadcast, and the rows stay where they are. Otherwise rows
-and forests are cogrouped, with large groups cut into shards. Either way every row is kept; one
-without a forest or without usable features gets nulls.
+and forests are cogrouped, with crowded groups cut into shards. Either way the rows make one trip
+however many forests are applied, and a row without a forest or usable features gets nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lonepine.operators.forest.model import Forests, rows_by_key
+from lonepine.operators.forest.model import Forests, Unpacker, rows_by_key
 from lonepine.operators.forest.params import Features
+from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import PATH_UNIT, Forest
-from lonepine.operators.skew import SHARD, map_groups, shard_together, spread
+from lonepine.operators.skew import (
+    SHARD,
+    crowded_groups,
+    map_groups,
+    repeat_per_shard,
+    shard,
+    spread,
+    union_all,
+)
 from lonepine.session import BROADCAST_BYTES, rows_per_task
 
-# Rows that get a value for every tree are this much heavier, so their shards are smaller.
+# Rows that get a value for every tree are about this much heavier, so their shards are smaller.
 PER_TREE_BULK = 10
 
 Measure = Callable[[Forest, np.ndarray], list]
 Appender = Callable[[pa.Table, Iterable[tuple[Forest, np.ndarray]]], pa.Table]
 
 
-def score(rows: DataFrame, forests: Forests, prefix: str = "") -> DataFrame:
-    """Add ``avg_path_length``, the mean over the trees, and the trees' ``sample_size``."""
-    fields = f"{prefix}avg_path_length double, {prefix}sample_size bigint"
-    return _apply(rows, forests, _mean_path, fields)
+@dataclass(frozen=True)
+class Reading:
+    """Columns to be read off a set of forests: ``measure`` gives one array for each field."""
+
+    forests: Forests
+    fields: str
+    measure: Measure
+    per_tree: bool = False
+
+
+def mean_path(forests: Forests, name: str = "avg_path_length") -> Reading:
+    """The path length, averaged over all trees."""
+    return Reading(forests, f"{name} double", lambda forest, points: [forest.mean_path(points)])
+
+
+def mean_paths_of_first(forests: Forests, tree_counts: Mapping[str, int]) -> Reading:
+    """For each named count, the mean path length in the first so many trees."""
+    names, counts = zip(*sorted(tree_counts.items(), key=lambda item: item[1]))
+    fields = ", ".join(f"{name} double" for name in names)
+    return Reading(forests, fields, lambda forest, points: [*forest.mean_paths(points, counts).T])
+
+
+def baseline_paths(forests: Forests) -> Reading:
+    """``baseline_path``, and ``relative_path``: how it compares with a typical one."""
+    return Reading(forests, "baseline_path double, relative_path double", _relative_paths)
+
+
+def score(rows: DataFrame, forests: Forests) -> DataFrame:
+    """Add ``avg_path_length``."""
+    return take_readings(rows, mean_path(forests))
 
 
 def tree_paths(rows: DataFrame, forests: Forests) -> DataFrame:
     """One row per scored row and tree: ``tree_no``, ``end_node``, ``depth``, ``path_length``."""
     fields = "_paths array<struct<tree_no int, end_node bigint, depth int, path_length double>>"
-    walked = _apply(rows, forests, _paths, fields, PER_TREE_BULK)
+    walked = take_readings(rows, Reading(forests, fields, _paths, per_tree=True))
     return walked.select(*rows.columns, F.inline("_paths"))
 
 
-def score_by_tree_count(
-    rows: DataFrame, forests: Forests, tree_counts: Sequence[int] | None = None
-) -> DataFrame:
-    """Add ``by_tree_count``: a list of ``trees`` and the ``avg_path_length`` in the first so many.
-
-    Without ``tree_counts`` it lists every count up to the whole forest. Each tree is walked once.
-    """
-    fields = "by_tree_count array<struct<trees int, avg_path_length double>>"
-    measure = partial(_running_means, tree_counts=tree_counts)
-    return _apply(rows, forests, measure, fields, 1 if tree_counts else PER_TREE_BULK)
+def running_means(rows: DataFrame, forests: Forests) -> DataFrame:
+    """Add the array ``running_means``: the mean path length in one tree, in two, and so on."""
+    reading = Reading(forests, "running_means array<double>", _running_means, per_tree=True)
+    return take_readings(rows, reading)
 
 
 def score_steps(forests: Forests) -> DataFrame:
     """One-feature forests as ranges [``value_from``, ``value_to``) of equal ``avg_path_length``."""
     if forests.features.width != 1:
         raise ValueError("only forests on a single feature are step functions")
-    source, to_nodes = forests.shipment()
     standard = forests.standard
 
-    def steps(group: pa.Table) -> pa.Table:
-        forest = Forest(to_nodes(group), standard)
+    def steps(nodes: pa.Table) -> pa.Table:
+        forest = Forest(nodes, standard)
         starts, totals = forest.steps(0, forest.trees)
         columns = [starts, np.append(starts[1:], np.inf), totals * PATH_UNIT / forest.trees]
         return pa.table(columns, names=["value_from", "value_to", "avg_path_length"])
 
     fields = "value_from double, value_to double, avg_path_length double"
-    return map_groups(source, forests.keys, steps, fields)
-
-
-def _apply(
-    rows: DataFrame, forests: Forests, measure: Measure, fields: str, bulk: int = 1
-) -> DataFrame:
-    schema = StructType([*rows.schema, *StructType.fromDDL(fields)])
-    append = partial(
-        _append, features=forests.features, measure=measure, schema=to_arrow_schema(schema)
-    )
-    if forests.broadcast is not None:
-        return _apply_in_place(rows, forests, append, schema)
-    if rows.isStreaming:
-        raise ValueError(
-            f"These forests exceed {BROADCAST_BYTES}; score the stream inside foreachBatch"
-        )
-    shard_rows = max(1, rows_per_task(rows.sparkSession) // bulk)
-    return _apply_cogrouped(rows, forests, append, schema, shard_rows)
-
-
-def _apply_in_place(
-    rows: DataFrame, forests: Forests, append: Appender, schema: StructType
+    return map_groups(forests.nodes(), forests.keys, steps, fields)
+
+
+def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
+    """Append the columns of all ``readings``, whose forests must be grouped by the same keys."""
+    first = readings[0].forests
+    if any(reading.forests.keys != first.keys for reading in readings):
+        raise ValueError("forests that are applied together must have the same keys")
+    added = [StructType.fromDDL(reading.fields) for reading in readings]
+    schema = StructType([*rows.schema, *(field for fields in added for field in fields)])
+    appenders = [
+        partial(_append, features=r.forests.features, measure=r.measure, added=to_arrow_schema(a))
+        for r, a in zip(readings, added)
+    ]
+    per_tree = any(reading.per_tree for reading in readings)
+    training = first.training if isinstance(first, FittedForests) else None
+    if training is not None and training.rows is rows and first.keys and not per_tree:
+        # These rows must be grouped to grow the trees anyway, and their groups are counted.
+        crowded = training.crowded
+        shipments = [training.shipment_for(reading.forests) for reading in readings]
+    elif all(reading.forests.broadcast is not None for reading in readings):
+        return _in_place(rows, readings, appenders, schema)
+    elif rows.isStreaming:
+        raise ValueError(f"These forests exceed {BROADCAST_BYTES}; score inside foreachBatch")
+    else:
+        limit = max(1, rows_per_task(rows.sparkSession) // PER_TREE_BULK) if per_tree else None
+        crowded = crowded_groups(rows, first.keys, limit)
+        shipments = [reading.forests.shipment() for reading in readings]
+    return _cogrouped(rows, readings, appenders, schema, shipments, crowded)
+
+
+def _in_place(
+    rows: DataFrame, readings: Sequence[Reading], appenders: Sequence[Appender], schema: StructType
 ) -> DataFrame:
-    keys, standard, nodes = forests.keys, forests.standard, forests.broadcast
+    keys = readings[0].forests.keys
+    models = [(reading.forests.broadcast, reading.forests.standard) for reading in readings]
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest_of = cache(lambda key: Forest(nodes.value[key], standard))
+        @cache
+        def forest_of(model: int, key: tuple) -> Forest | None:
+            nodes, standard = models[model]
+            return Forest(nodes.value[key], standard) if key in nodes.value else None
+
         for batch in batches:
             table = pa.Table.from_batches([batch])
             groups = rows_by_key(table, keys).items()
-            scorable = [(forest_of(key), at) for key, at in groups if key in nodes.value]
-            yield from append(table, scorable).to_batches()
+            for model, append in enumerate(appenders):
+                table = append(table, [(forest_of(model, key), at) for key, at in groups])
+            yield from table.to_batches()
 
     return rows.mapInArrow(score_batches, schema)
 
 
-def _apply_cogrouped(
-    rows: DataFrame, forests: Forests, append: Appender, schema: StructType, shard_rows: int
+def _cogrouped(
+    rows: DataFrame,
+    readings: Sequence[Reading],
+    appenders: Sequence[Appender],
+    schema: StructType,
+    shipments: Sequence[tuple[DataFrame, Unpacker]],
+    crowded: DataFrame | None,
 ) -> DataFrame:
-    source, to_nodes = forests.shipment()
-    standard = forests.standard
-
-    def score_shard(shard: pa.Table, shipped: pa.Table) -> pa.Table:
-        if shard.num_rows == 0:
-            return pa.table({})
-        shard = shard.drop_columns(SHARD)
-        if shipped.num_rows == 0:
-            return append(shard, [])
-        return append(shard, [(Forest(to_nodes(shipped), standard), np.arange(shard.num_rows))])
-
-    rows, source = shard_together(rows, source, forests.keys, forests.features.columns, shard_rows)
+    keys, features = readings[0].forests.keys, readings[0].forests.features
+    parts, unpackers = zip(*shipments)
+    standard = [reading.forests.standard for reading in readings]
+    arrow_schema = to_arrow_schema(schema)
+
+    def score_shard(table: pa.Table, shipped: pa.Table) -> pa.Table:
+        if table.num_rows == 0:
+            return arrow_schema.empty_table()
+        table = table.drop_columns(SHARD)
+        for model, (unpack, append) in enumerate(zip(unpackers, appenders)):
+            own = shipped.filter(pc.equal(shipped["_model"], model)) if len(shipped) else shipped
+            nodes = unpack(own, table)
+            forest = None if nodes is None else Forest(nodes, standard[model])
+            table = append(table, [(forest, np.arange(table.num_rows))])
+        return table.cast(arrow_schema)
+
+    shipped = union_all(part.withColumn("_model", F.lit(n)) for n, part in enumerate(parts))
+    shipped = repeat_per_shard(shipped, keys, crowded)
     # Both sides often stem from one table; fresh aliases keep Spark from confusing their columns.
-    source = source.select(*(F.col(name).alias(name) for name in source.columns))
-    group = [*forests.keys, SHARD]
-    cogrouped = spread(rows, group).groupBy(*group).cogroup(spread(source, group).groupBy(*group))
-    return cogrouped.applyInArrow(score_shard, schema)
+    shipped = shipped.select(*(F.col(name).alias(name) for name in shipped.columns))
+    group = [*keys, SHARD]
+    shards = spread(shard(rows, keys, crowded, features.columns), group).groupBy(*group)
+    return shards.cogroup(spread(shipped, group).groupBy(*group)).applyInArrow(score_shard, schema)
 
 
 def _append(
     rows: pa.Table,
-    groups: Iterable[tuple[Forest, np.ndarray]],
+    groups: Iterable[tuple[Forest | None, np.ndarray]],
     features: Features,
     measure: Measure,
-    schema: pa.Schema,
+    added: pa.Schema,
 ) -> pa.Table:
     """Measure each group's rows with its forest and put the results beside those rows."""
-    added = pa.schema(list(schema)[rows.num_columns :])
     points = features.matrix(rows)
     usable = np.isfinite(points).all(axis=1)
     results, result_of_row, done = [added.empty_table()], np.full(rows.num_rows, -1), 0
     for forest, positions in groups:
-        positions = positions[usable[positions]]
-        results.append(pa.table(measure(forest, points[positions]), schema=added))
-        result_of_row[positions] = np.arange(done, done + len(positions))
-        done += len(positions)
+        if forest is not None:
+            positions = positions[usable[positions]]
+            results.append(pa.table(measure(forest, points[positions]), schema=added))
+            result_of_row[positions] = np.arange(done, done + len(positions))
+            done += len(positions)
     aligned = pa.concat_tables(results).take(pa.array(result_of_row, mask=result_of_row < 0))
-    return pa.table([*rows.columns, *aligned.columns], names=schema.names).cast(schema)
+    return pa.table([*rows.columns, *aligned.columns], names=[*rows.column_names, *added.names])
 
 
-def _mean_path(forest: Forest, points: np.ndarray) -> list:
-    means = forest.mean_paths(points, [forest.trees])[:, 0]
-    return [means, np.full(len(points), forest.sample_size)]
+def _relative_paths(forest: Forest, points: np.ndarray) -> list:
+    paths = forest.mean_path(points)
+    return [paths, paths / forest.typical_path if forest.typical_path else np.ones(len(paths))]
 
 
 def _paths(forest: Forest, points: np.ndarray) -> list:
-    at = forest.leaves(points)
-    paths = _list_per_row(
-        tree_no=np.broadcast_to(forest.tree_numbers, at.shape),
-        end_node=forest.node_no[at],
-        depth=forest.depth[at],
-        path_length=forest.path_length[at],
-    )
-    return [paths]
-
-
-def _running_means(forest: Forest, points: np.ndarray, tree_counts: Sequence[int] | None) -> list:
-    counts = sorted(tree_counts or range(1, forest.trees + 1))
-    if counts[-1] > forest.trees:
-        raise ValueError(f"a forest of {forest.trees} trees has no first {counts[-1]}")
-    means = forest.mean_paths(points, counts)
-    trees = np.broadcast_to(np.array(counts, dtype=np.int32), means.shape)
-    return [_list_per_row(trees=trees, avg_path_length=means)]
-
-
-def _list_per_row(**matrices: np.ndarray) -> pa.ListArray:
-    """Zip matrices of one shape into a list of structs for each of their rows."""
-    rows, length = next(iter(matrices.values())).shape
-    items = pa.StructArray.from_arrays([m.ravel() for m in matrices.values()], list(matrices))
-    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * length, pa.int32()), items)
+    at = forest.leaves(points).ravel()
+    columns = {
+        "tree_no": np.tile(forest.tree_numbers, len(points)),
+        "end_node": forest.node_no[at],
+        "depth": forest.depth[at],
+        "path_length": forest.path_length[at],
+    }
+    return [_lists_of(pa.record_batch(columns).to_struct_array(), forest.trees)]
+
+
+def _running_means(forest: Forest, points: np.ndarray) -> list:
+    means = forest.mean_paths(points, range(1, forest.trees + 1))
+    return [_lists_of(pa.array(means.ravel()), forest.trees)]
+
+
+def _lists_of(items: pa.Array, length: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(items) + 1, length), "int32"), items)

@@ -1,14 +1,17 @@
-"""Training: reduce each group to a bounded pool of rows, from which its trees are grown.
+"""Training: give each group a bounded pool of rows, from which a task grows its trees.
 
-A forest draws at most ``trees * sample_size`` different rows, however large its group is. Spark
-therefore thins a larger group to a random pool of about that size before anything is shuffled.
-The trees' samples are still exactly what independent draws from the whole group would be.
+An ordinary group is its own pool. A forest draws at most ``trees * sample_size`` different rows
+however large its group is, so Spark thins a crowded group to a random pool of about that size
+before it is shuffled. The samples are still exactly independent draws from the whole group.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
+from copy import copy
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,147 +22,190 @@ from pyspark.sql.types import StructType
 
 from lonepine.functions.values import seeded_hash, unit_interval
 from lonepine.operators.forest.growth import NODE_FIELDS, grow, height_limit
-from lonepine.operators.forest.model import Forests
+from lonepine.operators.forest.model import Forests, Unpacker
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.skew import (
-    GROUP_ROWS,
     WEIGHT,
-    TableFunction,
     attach,
-    group_sizes,
+    crowded_groups,
     map_groups,
     row_weight,
+    split_crowded,
     tally,
+    union_all,
 )
+from lonepine.sources.scratch import materialize
 
+COPIES = "_copies"
+POPULATION = "_population"
 
-class FittedForests(Forests):
-    """Forests kept as their pools.
 
-    A pool is usually smaller than the trees it yields and always yields the same ones, so it is
-    the pool that travels, and the trees are grown in the task that needs them.
+class TrainingSet:
+    """Rows from which any number of forests can be fitted, one per group of ``keys``.
+
+    Rows without usable features are left out, and row order does not matter. ``weight`` may name
+    a column that says how many copies a row stands for. Crowded groups are tallied by their
+    features before they are thinned; naming a unique ``id_column`` saves that shuffle.
     """
 
     def __init__(
         self,
-        pools: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
         features: Features,
-        params: ForestParams,
-        groups: int,
+        weight: str | None = None,
+        id_column: str | None = None,
     ):
-        super().__init__(pools, keys, features, params.standard)
-        self.params = params
-        self.groups = groups
+        self.rows, self.keys, self.features = rows, tuple(keys), features
+        self.weight, self.id_column = weight, id_column
+        self.crowded = crowded_groups(rows, keys)
+        ids = [id_column] if id_column else []
+        usable = rows.where(features.usable()).select(
+            *keys, *ids, *features.columns, row_weight(weight).alias(COPIES)
+        )
+        self.ordinary, large = split_crowded(usable, keys, self.crowded)
+        if large is not None:
+            if not ids:
+                large = tally(large, [*keys, *features.columns], COPIES)
+                large = large.withColumnRenamed(WEIGHT, COPIES)
+            large = attach(large, large.groupBy(*keys).agg(F.sum(COPIES).alias(POPULATION)), keys)
+        self._large, self._identity = large, ids or features.columns
+
+    def fit(self, params: ForestParams = ForestParams()) -> FittedForests:
+        return FittedForests(self, params)
+
+    def shipment_for(self, forests: Forests) -> tuple[DataFrame, Unpacker]:
+        """What it takes to score these very rows. An ordinary group brings its own pool."""
+        if not isinstance(forests, FittedForests) or forests.training is not self:
+            return forests.shipment()
+        grower, weight = Grower(self.keys, self.features, forests.params), self.weight
+
+        def unpack(pool: pa.Table, group: pa.Table) -> pa.Table | None:
+            return grower.grow(pool) if pool.num_rows else grower.grow(group, weight)
+
+        return self.thinned(forests.params), unpack
+
+    def thinned(self, params: ForestParams) -> DataFrame:
+        """The pools of the crowded groups, which every copy of a row enters with equal chance.
+
+        One geometric draw per row says how many copies are passed over before the first enters.
+        A row stays if that copy exists; the task decides on the copies after it.
+        """
+        if self._large is None:
+            return self.ordinary.limit(0)
+        stream = F.lit(f"{params.variant} {params.sample_size}")
+        draw = unit_interval(seeded_hash(params.seed, stream, *self.keys, *self._identity))
+        chance = _pool_size(params) / F.col(POPULATION)
+        passed_over = F.when(chance < 1, F.floor(F.log1p(-draw) / F.log1p(-chance))).otherwise(0)
+        return self._large.withColumn(COPIES, F.col(COPIES) - passed_over).where(F.col(COPIES) > 0)
+
+
+class FittedForests(Forests):
+    """Forests kept as their pools.
+
+    A pool is usually smaller than the trees it yields and always yields the same ones, so it is
+    the pool that travels, and the trees are grown in the task that needs them.
+    """
+
+    def __init__(self, training: TrainingSet, params: ForestParams):
+        self.training, self.params = training, params
+        self._grower = Grower(training.keys, training.features, params)
+        pools = union_all([training.ordinary, training.thinned(params)])
+        super().__init__(pools, training.keys, training.features, params.standard)
+
+    def frozen(self) -> FittedForests:
+        """The same forests with their pools stored, so that the training rows may change."""
+        forests = copy(self)
+        forests.source = materialize(self.source)
+        return forests
 
     def nodes(self) -> DataFrame:
-        pools, to_nodes = self.shipment()
-        return map_groups(pools, self.keys, to_nodes, NODE_FIELDS)
+        return map_groups(self.source, self.keys, self._grower.grow, NODE_FIELDS)
 
-    def shipment(self) -> tuple[DataFrame, TableFunction]:
-        return self.source, partial(_grow_forest, features=self.features, params=self.params)
+    def shipment(self) -> tuple[DataFrame, Unpacker]:
+        grower = self._grower
+        return self.source, lambda pool, _: grower.grow(pool) if pool.num_rows else None
 
     def node_bound(self) -> int:
-        return self.groups * self.params.trees * (2 << height_limit(self.params.sample_size))
-
-    def samples(self, id_column: str) -> DataFrame:
-        """The rows that each tree is grown from, numbered by their id in ``draw_no``."""
-        columns = [id_column, *self.features.columns]
+        groups = self.groups().count() if self.keys else 1
+        return groups * self.params.trees * (2 << height_limit(self.params.sample_size))
+
+    def samples(self) -> DataFrame:
+        """The rows that each tree is grown from, numbered in ``draw_no`` by their rising id."""
+        if self.training.id_column is None:
+            raise ValueError("only rows with an id_column can be listed")
+        columns = [self.training.id_column, *self.features.columns]
         numbers = StructType.fromDDL("tree_no int, draw_no int")
         fields = StructType([*numbers, *self.source.select(*columns).schema])
-        listing = partial(_list_samples, columns=columns, params=self.params)
+        listing = partial(self._grower.list_samples, columns=columns)
         return map_groups(self.source, self.keys, listing, fields)
 
 
-def fit_forests(
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Features,
-    params: ForestParams = ForestParams(),
-    id_columns: Sequence[str] | None = None,
-    weight: str | None = None,
-) -> FittedForests:
-    """Fit one forest per group on the rows with usable features. Row order does not matter.
-
-    ``id_columns`` tell the rows of a group apart; ``weight`` may then name a column that says how
-    many copies each stands for. Without ids, rows with equal features are tallied first.
-    """
-    rows = rows.where(features.usable())
-    if id_columns is None:
-        if weight is not None:
-            raise ValueError("weighted rows need id_columns")
-        rows, id_columns, weight = tally(rows, [*keys, *features.columns]), features.columns, WEIGHT
-    seed = seeded_hash(params.seed, F.lit(params.sample_size), F.lit(params.variant), *keys)
-    pools = rows.select(
-        *dict.fromkeys([*keys, *id_columns, *features.columns]),
-        seed.alias("_seed"),
-        F.xxhash64(seed, *id_columns).alias("_ticket"),
-        row_weight(weight).alias("_copies"),
-    )
-    sizes = group_sizes(rows, keys, weight)
-    groups, largest = sizes.agg(F.count(GROUP_ROWS), F.max(GROUP_ROWS)).first()
-    pool_size = _pool_size(params)
-    if groups and largest > pool_size:
-        crowded = sizes.where(F.col(GROUP_ROWS) > pool_size)
-        pools = _thin(attach(pools, crowded, keys, "left"), pool_size)
-    else:
-        pools = pools.withColumn(GROUP_ROWS, F.lit(None).cast("long"))
-    return FittedForests(pools, keys, features, params, groups)
+@dataclass(frozen=True)
+class Grower:
+    """What a task does with one group's pool."""
+
+    keys: tuple[str, ...]
+    features: Features
+    params: ForestParams
+
+    def grow(self, pool: pa.Table, weight: str | None = COPIES) -> pa.Table | None:
+        """The group's nodes, or None if it has no usable row."""
+        points = self.features.matrix(pool)
+        usable = np.flatnonzero(np.isfinite(points).all(axis=1))
+        if len(usable) == 0:
+            return None
+        samples, seeds = self._draw(pool, usable[np.lexsort(points[usable].T)], weight)
+        return grow(points[samples], seeds, height_limit(samples.shape[1]), self.params.standard)
+
+    def list_samples(self, pool: pa.Table, columns: list[str]) -> pa.Table:
+        pool = pool.sort_by(columns[0])
+        samples, _ = self._draw(pool, np.lexsort(self.features.matrix(pool).T), COPIES)
+        tree_no, place = np.indices(samples.shape, dtype=np.int32)
+        drawn = pool.select(columns).take(np.sort(samples).ravel())
+        numbers = [tree_no.ravel(), place.ravel() + 1]
+        return pa.table([*numbers, *drawn.columns], names=["tree_no", "draw_no", *columns])
+
+    def _draw(
+        self, pool: pa.Table, order: np.ndarray, weight: str | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree, its rows as positions in ``pool`` and its seed.
+
+        ``order`` lists the usable rows in a way that does not depend on how they arrived.
+        """
+        params, random = self.params, self._generator(pool)
+        copies = pool[weight].to_numpy()[order] if weight else np.ones(len(order), np.int64)
+        thinned_from = pool[POPULATION][0].as_py() if POPULATION in pool.column_names else None
+        population = thinned_from or int(copies.sum())
+        size = min(params.sample_size, population)
+        samples = np.empty((params.trees, size), np.int64)
+        seeds = np.empty(params.trees, np.uint64)
+        for tree in range(params.trees):
+            samples[tree] = random.choice(population, size, replace=False, shuffle=False)
+            seeds[tree] = random.bit_generator.random_raw()
+        chance = _pool_size(params) / population
+        if chance >= 1:
+            return np.repeat(order, copies)[samples], seeds
+
+        # Think of the group's rows as numbered in the order in which trees first draw them. A draw
+        # beyond those seen so far is a row that no tree has had, so any unused one can play it.
+        certain = 1 if thinned_from else 0
+        copies = certain + random.binomial(copies - certain, chance)
+        seen = 0
+        for picks in samples:
+            unseen = np.flatnonzero(picks >= seen)
+            picks[unseen] = np.arange(seen, seen + len(unseen))
+            seen += len(unseen)
+        return random.permutation(np.repeat(order, copies))[samples], seeds
+
+    def _generator(self, pool: pa.Table) -> np.random.Generator:
+        """Independent for every group, seed, sample size and variant."""
+        group = [str(pool[key][0].as_py()) for key in self.keys]
+        identity = repr((self.params.seed, self.params.sample_size, self.params.variant, group))
+        return np.random.default_rng(list(hashlib.sha256(identity.encode()).digest()))
 
 
 def _pool_size(params: ForestParams) -> int:
     """The expected size of a thinned pool: ten standard deviations above what can be drawn."""
     draws = params.trees * params.sample_size
     return draws + 10 * math.isqrt(draws) + 100
-
-
-def _thin(rows: DataFrame, pool_size: int) -> DataFrame:
-    """Give every copy of a row in a crowded group the same chance to enter the pool.
-
-    One geometric draw per row says how many copies are passed over before the first one enters.
-    A row stays if that copy exists; :func:`_draw_samples` decides on the copies after it.
-    """
-    chance = pool_size / F.col(GROUP_ROWS)
-    passed_over = F.floor(F.log1p(-unit_interval(F.col("_ticket"))) / F.log1p(-chance))
-    copies = F.col("_copies") - F.coalesce(passed_over, F.lit(0))
-    return rows.withColumn("_copies", copies).where("_copies > 0")
-
-
-def _draw_samples(pool: pa.Table, params: ForestParams) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree, the positions of its rows in ``pool``, and its seed."""
-    random = np.random.default_rng(pool["_seed"][0].as_py() % (1 << 64))
-    order = np.argsort(pool["_ticket"].to_numpy())
-    copies = pool["_copies"].to_numpy()[order]
-    population = pool[GROUP_ROWS][0].as_py()
-    if population is None:
-        population = int(copies.sum())
-    else:
-        copies = 1 + random.binomial(copies - 1, _pool_size(params) / population)
-    supply = random.permutation(np.repeat(order, copies))
-
-    # The group's rows are numbered in the order in which trees first draw them. A draw beyond
-    # those seen so far is a row that no tree has had, so the next one in supply can play it.
-    seen, samples, seeds = 0, [], []
-    for _ in range(params.trees):
-        picks = random.choice(population, min(params.sample_size, population), replace=False)
-        unseen = np.flatnonzero(picks >= seen)
-        picks[unseen] = np.arange(seen, seen + len(unseen))
-        seen += len(unseen)
-        samples.append(picks)
-        seeds.append(random.bit_generator.random_raw())
-    return supply[np.array(samples)], np.array(seeds, dtype=np.uint64)
-
-
-def _grow_forest(pool: pa.Table, features: Features, params: ForestParams) -> pa.Table:
-    samples, seeds = _draw_samples(pool, params)
-    levels = height_limit(samples.shape[1])
-    return grow(features.matrix(pool)[samples], seeds, levels, params.standard)
-
-
-def _list_samples(pool: pa.Table, columns: list[str], params: ForestParams) -> pa.Table:
-    pool = pool.sort_by(columns[0])
-    samples, _ = _draw_samples(pool, params)
-    tree_no, place = np.indices(samples.shape, dtype=np.int32)
-    drawn = pool.select(columns).take(np.sort(samples, axis=1).ravel())
-    numbers = [tree_no.ravel(), place.ravel() + 1]
-    return pa.table([*numbers, *drawn.columns], names=["tree_no", "draw_no", *columns])

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
-from lonepine.functions.scores import EULER_GAMMA
+# Euler's constant, to the ten places that the published path-length formula uses.
+EULER_GAMMA = 0.5772156649
 
 # Path lengths are added up as whole multiples of this unit. Their sum is then the same in any
 # order, so rows that end in equally deep leaves get exactly equal scores.
@@ -51,7 +54,7 @@ class Forest:
         self.feature = np.where(leaf, 0, nodes["feature_no"].to_numpy()[row])
         self.depth = np.frexp(self.node_no)[1] - 1
         size = np.where(present, nodes["node_size"].to_numpy()[row], 0)
-        self.sample_size = int(size[: self.trees].max())
+        self.typical_path = float(leaf_correction(size[: self.trees].max(), standard))
         self.path_length = self.depth + leaf_correction(size, standard)
         self._units = np.rint(self.path_length / PATH_UNIT).astype(np.int64)
         self._changes = None
@@ -66,8 +69,14 @@ class Forest:
             at = self.next[at] + (numbers[row_start + self.feature[at]] >= self.threshold[at])
         return at
 
-    def mean_paths(self, points: np.ndarray, tree_counts: list[int]) -> np.ndarray:
+    def mean_path(self, points: np.ndarray) -> np.ndarray:
+        """Each point's path length, averaged over all trees."""
+        return self._total_units(points, 0, self.trees) * PATH_UNIT / self.trees
+
+    def mean_paths(self, points: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
         """Each point's mean path length in the first k trees, for each of the rising counts k."""
+        if tree_counts[-1] > self.trees:
+            raise ValueError(f"a forest of {self.trees} trees has no first {tree_counts[-1]}")
         blocks = zip([0, *tree_counts], tree_counts)
         totals = np.cumsum([self._total_units(points, *block) for block in blocks], axis=0)
         return totals.T * PATH_UNIT / tree_counts

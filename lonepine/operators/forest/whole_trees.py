@@ -26,8 +26,7 @@ from lonepine.operators.forest.growth import (
 )
 from lonepine.operators.forest.model import node_depth
 from lonepine.operators.forest.params import Features
-from lonepine.operators.skew import GROUP_ROWS, attach, group_sizes, map_groups, union_all
-from lonepine.session import rows_per_task
+from lonepine.operators.skew import attach, crowded_groups, map_groups, split_crowded, union_all
 from lonepine.sources.scratch import materialize
 
 
@@ -36,7 +35,6 @@ def grow_whole_trees(
 ) -> DataFrame:
     """One row per group and node: ``node_no``, ``feature_no``, ``threshold``, ``node_size``."""
     features = Features(tuple(columns))
-    limit = rows_per_task(rows.sparkSession)
     pending = rows.where(features.usable()).select(
         *keys,
         *columns,
@@ -46,11 +44,11 @@ def grow_whole_trees(
     )
     node = [*keys, "node_no"]
     large_nodes, rows_of_small_nodes = [], []
-    while group_sizes(pending, node).where(F.col(GROUP_ROWS) > limit).count():
-        large = materialize(_split_large_nodes(pending, node, columns, limit))
-        routed = attach(pending, large, node, "left")
-        large_nodes.append(large)
-        rows_of_small_nodes.append(routed.where("node_size is null").select(*pending.columns))
+    while (crowded := crowded_groups(pending, node)) is not None:
+        settled, pending = split_crowded(pending, node, crowded)
+        rows_of_small_nodes.append(settled)
+        large_nodes.append(materialize(_split_large_nodes(pending, node, columns)))
+        routed = attach(pending, large_nodes[-1], node)
         goes_right = F.get(F.array(*columns), F.col("feature_no")) >= F.col("threshold")
         one_level_down = {
             "node_no": 2 * F.col("node_no") + goes_right.cast("long"),
@@ -68,22 +66,16 @@ def grow_whole_trees(
     return union_all([subtrees, *large_nodes]).select(*node, "feature_no", "threshold", "node_size")
 
 
-def _split_large_nodes(
-    rows: DataFrame, node: Sequence[str], columns: Sequence[str], limit: int
-) -> DataFrame:
+def _split_large_nodes(rows: DataFrame, node: Sequence[str], columns: Sequence[str]) -> DataFrame:
     size = F.count("*")
     extremes = [
         F.array(*(edge(name).cast("double") for name in columns)).alias(alias)
         for edge, alias in ((F.min, "_lows"), (F.max, "_highs"))
     ]
-    large = (
-        rows.groupBy(*node, "_seed")
-        .agg(
-            size.alias("node_size"),
-            F.coalesce(F.max("_levels"), node_depth(size - 1) + 1).alias("_levels_below"),
-            *extremes,
-        )
-        .where(F.col("node_size") > limit)
+    large = rows.groupBy(*node, "_seed").agg(
+        size.alias("node_size"),
+        F.coalesce(F.max("_levels"), node_depth(size - 1) + 1).alias("_levels_below"),
+        *extremes,
     )
     schema = StructType([*large.schema, *StructType.fromDDL("feature_no int, threshold double")])
     chosen = large.mapInArrow(partial(_choose_splits, width=len(columns)), schema)

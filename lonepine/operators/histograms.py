@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lonepine.functions.values import bin_number, finite_or_null
 from lonepine.operators.cleaning import with_finite
+from lonepine.operators.quantiles import feature_values
 from lonepine.operators.skew import attach
-from lonepine.operators.summary import feature_values
 
 DEFAULT_BINS = 20
 

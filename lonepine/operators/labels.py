@@ -1,12 +1,13 @@
 """Turning path lengths into labels, by each detector's own rule.
 
 The main detector scales raw scores from 0 to 1 and flags the upper half of that range. The
-baseline flags a fixed share of each group, its contamination.
+baseline flags a fixed share of each group, its contamination. Both rules read the scored rows
+twice, so those should be a stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,15 @@ from lonepine.functions.scores import (
     label_when,
     raw_score,
     scaled_score,
-    standard_score,
     threshold_label,
 )
 from lonepine.functions.values import TOLERANCE
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import score
-from lonepine.operators.forest.training import fit_forests
-from lonepine.operators.quantiles import exact_quantiles, sketched_quantiles
-from lonepine.operators.skew import WEIGHT, attach, row_weight, tally
+from lonepine.operators.forest.training import TrainingSet
+from lonepine.operators.quantiles import quantiles
+from lonepine.operators.skew import WEIGHT, attach, tally
 from lonepine.sources.scratch import materialize
 
 DEFAULT_CONTAMINATION = 0.01
@@ -43,42 +43,50 @@ def label_unscaled(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
 
 def score_ranges(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``min_raw_score`` and ``max_raw_score``."""
-    raw = raw_score()
     return scored.groupBy(*keys).agg(
-        F.min(raw).alias("min_raw_score"), F.max(raw).alias("max_raw_score")
+        raw_score(F.max("avg_path_length")).alias("min_raw_score"),
+        raw_score(F.min("avg_path_length")).alias("max_raw_score"),
     )
 
 
-def scale_scores(
-    scored: DataFrame, ranges: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
-    """Add ``raw_score``, its place in the group's range as ``anomaly_score``, and the label."""
+def label_in_range(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Replace each row's score range by ``raw_score``, ``anomaly_score`` and ``anomaly_label``."""
     scaled = scaled_score(F.col("raw_score"), F.col("min_raw_score"), F.col("max_raw_score"))
     return (
-        attach(scored, ranges, keys, "left")
-        .withColumn("raw_score", raw_score())
+        scored.withColumn("raw_score", raw_score())
         .withColumn("anomaly_score", scaled)
         .withColumn("anomaly_label", threshold_label("anomaly_score", threshold))
         .drop("min_raw_score", "max_raw_score")
     )
 
 
+def scale_scores(
+    scored: DataFrame, ranges: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Score and label on the scale that ``ranges`` gives each group; null without one."""
+    return label_in_range(attach(scored, ranges, keys, "left"), threshold)
+
+
 def normalize_scores(
     scored: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Scale scores by their own range. ``scored`` is read twice, so it should be a stored table."""
+    """Score and label on the scale of each group's own rows."""
     return scale_scores(scored, score_ranges(scored, keys), keys, threshold)
 
 
-def label_main(
-    rows: DataFrame,
-    forests: Forests,
-    within: Sequence[str] = (),
-    threshold: float = DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """Score every row, and scale within its forest's group and the columns ``within``."""
-    scored = materialize(score(rows, forests).drop("sample_size"))
-    return normalize_scores(scored, [*forests.keys, *within], threshold)
+def label_each(scored: DataFrame, keys: Sequence[str], labels: Mapping[str, str]) -> DataFrame:
+    """Only the labels of :func:`normalize_scores`, for each named path column, in one go.
+
+    The threshold is turned into a path length once per group, which leaves one comparison per row.
+    """
+
+    def longest_flagged(path: str) -> Column:
+        low, high = raw_score(F.max(path)), raw_score(F.min(path))
+        return F.when(low < high, -F.log2(low + DEFAULT_THRESHOLD * (high - low))).otherwise(-1.0)
+
+    limits = (longest_flagged(path).alias(label) for label, path in labels.items())
+    verdicts = {label: label_when(F.col(path) <= F.col(label)) for label, path in labels.items()}
+    return attach(scored, scored.groupBy(*keys).agg(*limits), keys).withColumns(verdicts)
 
 
 def detect(
@@ -87,99 +95,68 @@ def detect(
     within: Sequence[str] = (),
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """The result of :func:`label_main`, but a single feature is scored once per distinct value."""
-    if forests.features.width > 1:
-        return label_main(rows, forests, within, threshold)
-    level = [*forests.keys, *within, *forests.features.columns]
-    labelled = label_main(tally(rows, level), forests, within, threshold)
-    return attach(rows, labelled.drop(WEIGHT), level)
+    """Score and label every row, scaling within its forest's group and the columns ``within``."""
+    return normalize_scores(materialize(score(rows, forests)), [*forests.keys, *within], threshold)
 
 
-def train_and_label(
+def train_and_detect(
     rows: DataFrame,
     keys: Sequence[str],
     features: Features,
     params: ForestParams = ForestParams(),
-    id_columns: Sequence[str] | None = None,
+    id_column: str | None = None,
 ) -> DataFrame:
-    """Fit a forest per group and label the same rows with it.
+    """Fit a forest per group and label the same rows with it."""
+    return detect(rows, TrainingSet(rows, keys, features, id_column=id_column).fit(params))
 
-    Rows with equal features are handled once. Where such repeats are rare, as with many
-    features, pass ``id_columns`` that tell the rows apart to save the tally.
-    """
-    if id_columns is not None:
-        return label_main(rows, fit_forests(rows, keys, features, params, id_columns))
-    level = [*keys, *features.columns]
-    levels = tally(rows, level)
-    forests = fit_forests(levels, keys, features, params, features.columns, WEIGHT)
-    return attach(rows, label_main(levels, forests).drop(WEIGHT), level)
+
+def train_and_detect_repeated(
+    rows: DataFrame, keys: Sequence[str], features: Features, params: ForestParams = ForestParams()
+) -> DataFrame:
+    """The same for values that repeat a lot, like trade prices: each is scored only once."""
+    value = [*keys, *features.columns]
+    distinct = tally(rows, value)
+    labelled = detect(distinct, TrainingSet(distinct, keys, features, WEIGHT).fit(params))
+    return attach(rows, labelled.drop(WEIGHT), value)
 
 
-def label_by_contamination(
-    rows: DataFrame,
+def flag_highest_scores(
+    scored: DataFrame,
     forests: Forests,
     contamination: float = DEFAULT_CONTAMINATION,
-    weight: str | None = None,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """Flag the rows whose standard score is strictly above their group's top percentile.
+    """Add ``baseline_score``, its ``cutoff`` per group, and ``baseline_label``: -1 above that.
 
-    Adds ``baseline_avg_path_length``, ``baseline_score``, ``cutoff`` and ``baseline_label``.
+    The score is that of Liu, Ting and Zhou (2008), and follows from ``relative_path``.
     """
-    standard = standard_score("baseline_avg_path_length", "baseline_sample_size")
-    scored = score(rows, forests, "baseline_").withColumn("baseline_score", standard)
-    scored = _with_cutoff(scored, forests, "baseline_score", 1 - contamination, weight, accuracy)
+    scored = scored.withColumn("baseline_score", raw_score("relative_path")).drop("relative_path")
+    scored = _with_cutoff(scored, forests, "baseline_score", 1 - contamination, accuracy)
     above = F.col("baseline_score") > F.col("cutoff")
     return scored.withColumn("baseline_label", label_when(above))
 
 
-def label_shortest_paths(
-    rows: DataFrame,
+def flag_shortest_paths(
+    scored: DataFrame,
     forests: Forests,
     contamination: float = DEFAULT_CONTAMINATION,
-    weight: str | None = None,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """The same rule on the path lengths themselves, for forests of unknown sample size.
-
-    Adds ``baseline_avg_path_length``, ``cutoff`` and ``baseline_label``.
-    """
-    path = "baseline_avg_path_length"
-    scored = score(rows, forests, "baseline_")
-    scored = _with_cutoff(scored, forests, path, contamination, weight, accuracy)
-    below = F.col(path) < F.col("cutoff") - TOLERANCE
+    """The same rule on ``baseline_path`` itself, for forests whose sample size is not known."""
+    scored = _with_cutoff(scored, forests, "baseline_path", contamination, accuracy)
+    below = F.col("baseline_path") < F.col("cutoff") - TOLERANCE
     return scored.withColumn("baseline_label", label_when(below))
 
 
-def attach_labels(
-    rows: DataFrame, labels: DataFrame, keys: Sequence[str], eligible: Column
-) -> DataFrame:
-    """Keep all rows, and give those that are ``eligible`` the labels stored under their keys."""
-    rows = rows.withColumn("_eligible", eligible)
-    labels = labels.withColumn("_eligible", F.lit(True))
-    return attach(rows, labels, [*keys, "_eligible"], "left").drop("_eligible")
-
-
 def _with_cutoff(
-    scored: DataFrame,
-    forests: Forests,
-    value: str,
-    fraction: float,
-    weight: str | None,
-    accuracy: int | None,
+    scored: DataFrame, forests: Forests, value: str, fraction: float, accuracy: int | None
 ) -> DataFrame:
     if not 0 < fraction < 1:
         raise ValueError("contamination must lie between 0 and 1")
-    if accuracy and weight:
-        raise ValueError("a sketched cut-off needs unweighted rows")
-    scored, keys = materialize(scored.drop("baseline_sample_size")), forests.keys
-    if accuracy:
-        cutoff = sketched_quantiles(value, accuracy, {"cutoff": fraction})
-        cutoffs = scored.groupBy(*keys).agg(*cutoff)
-    elif forests.features.width == 1:
+    keys = forests.keys
+    if forests.features.width == 1 and not accuracy:
         # Such a forest has one score per step, so its size bounds what the percentile holds.
-        cutoff = F.percentile(value, fraction, row_weight(weight))
-        cutoffs = scored.groupBy(*keys).agg(cutoff.alias("cutoff"))
+        cutoffs = scored.groupBy(*keys).agg(F.percentile(value, fraction).alias("cutoff"))
     else:
-        cutoffs = exact_quantiles(scored, keys, value, {"cutoff": fraction}, weight)
-    return attach(scored, cutoffs, keys, "left")
+        cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy=accuracy)
+    return attach(scored, cutoffs.select(*keys, "cutoff"), keys, "left")

@@ -1,18 +1,20 @@
-"""Order within groups, without ever sorting a whole group in one task.
+"""Order within groups, without ever sorting a crowded group in one task.
 
 ``order`` names ascending columns that together tell the rows of a group apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.operators.skew import attach
+from lonepine.operators.skew import attach, crowded_groups, split_crowded, union_all
 from lonepine.sources.scratch import materialize
 
+Numbering = Callable[[DataFrame, Sequence[str], Sequence[str], str], DataFrame]
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group, with all its values."""
@@ -25,23 +27,8 @@ def earliest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``, which counts each group's rows from 1.
-
-    A range partitioning cuts the sorted table into even blocks, whatever the group sizes. A row's
-    number is its place in its block plus the rows its group has in earlier blocks.
-    """
-    placed = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    pieces = placed.groupBy(*keys, "_block").agg(
-        F.count("*").alias("rows"), F.max("_place").alias("last_place")
-    )
-    last_number = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_block"))
-    shifts = pieces.select(*keys, "_block", (last_number - F.col("last_place")).alias("_shift"))
-    numbered = attach(placed, shifts, [*keys, "_block"])
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    """Add column ``name``, which counts each group's rows from 1."""
+    return union_all(number(part, keys, order, name) for part, number in _by_size(rows, keys))
 
 
 def first_rows(
@@ -49,24 +36,62 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``."""
     # Up to this limit, Spark keeps only each task's own leaders before it shuffles.
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rows.withColumn(
-            name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        )
+    pruned = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if count <= pruned:
+        ranked = rows.withColumn(name, _row_number(keys, order))
     else:
         ranked = number_rows(rows, keys, order, name)
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], member: Column) -> DataFrame:
-    """The rows where ``member`` holds, with a ``run`` id shared by those that follow each other.
+def runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], member: Column, *measures: Column
+) -> DataFrame:
+    """One row per unbroken run of rows where ``member`` holds: its ``run_no`` and ``measures``."""
+    parts = []
+    for part, number in _by_size(rows, keys):
+        members = number(part, keys, order, "_among_all").where(member)
+        members = number(members, keys, order, "_among_members")
+        others_before = (F.col("_among_all") - F.col("_among_members")).alias("_run")
+        found = members.groupBy(*keys, others_before).agg(*measures)
+        numbered = number(found, keys, ["_run"], "run_no")
+        parts.append(numbered.select(*keys, "run_no", *found.columns[len(keys) + 1 :]))
+    return union_all(parts)
+
+
+def _by_size(rows: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, Numbering]]:
+    ordinary, crowded = split_crowded(rows, keys, crowded_groups(rows, keys))
+    yield ordinary, _number_in_window
+    if crowded is not None:
+        yield crowded, _number_in_blocks
+
 
-    Ids rise with the order but have gaps.
-    """
-    members = number_rows(rows, keys, order, "_among_all").where(member)
-    members = number_rows(members, keys, ["_among_all"], "_among_members")
-    others_before = F.col("_among_all") - F.col("_among_members")
-    return members.select(*rows.columns, others_before.alias("run"))
+def _row_number(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
+def _number_in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    return rows.withColumn(name, _row_number(keys, order).cast("long"))
+
+
+def _number_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Cut the sorted rows into even blocks, and add the rows of earlier blocks to each place."""
+    placed = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    pieces = placed.groupBy(*keys, "_block").agg(
+        F.count("*").alias("rows"), F.max("_place").alias("last_place")
+    )
+    last_number = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_block"))
+    shifts = pieces.select(*keys, "_block", (last_number - F.col("last_place")).alias("_shift"))
+    numbered = attach(placed, shifts, [*keys, "_block"])
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def _one_row(

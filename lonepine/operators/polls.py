@@ -27,7 +27,7 @@ def polled_opens(poll_bars: DataFrame) -> DataFrame:
 
 def score_batch(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``avg_path_length``, ``raw_score`` and its label, shipping only the forests needed."""
-    return label_unscaled(score(rows, forests.needed_for(rows)).drop("sample_size"))
+    return label_unscaled(score(rows, forests.needed_for(rows)))
 
 
 def history_timeline(history: DataFrame) -> DataFrame:
@@ -72,10 +72,8 @@ def poll_coverage(poll_log: DataFrame, poll_bars: DataFrame) -> DataFrame:
         )
     )
     outages = (
-        runs(attempts, day, POLL_ORDER, failed)
-        .groupBy(*day, "run")
-        .count()
+        runs(attempts, day, POLL_ORDER, failed, F.count("*").alias("length"))
         .groupBy(*day)
-        .agg(F.max("count").alias("longest_failure_run"))
+        .agg(F.max("length").alias("longest_failure_run"))
     )
     return counts.join(outages, day, "left").fillna(0)

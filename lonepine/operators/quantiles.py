@@ -1,20 +1,27 @@
 """Quantiles per group, exact for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here each
-group starts as one span of values. A pass over the data cuts every open span into bins and keeps
-only the bins that hold a wanted rank; a span with few enough rows is cut into its single values.
-Small groups therefore take one cut, and each further cut copes with a thousand times more rows.
+Spark's ``percentile`` gathers a group's distinct values in one task, so it only serves ordinary
+groups. A crowded group starts as one span of values. Each pass over the data cuts the open spans
+into bins and keeps just the bins that hold a wanted rank, until these are single values. A pass
+shuffles only counts, and copes with thousands of times more rows than the one after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.functions.values import is_finite
-from lonepine.operators.skew import attach, row_weight, union_all
+from lonepine.functions.values import finite_or_null, is_finite
+from lonepine.operators.skew import (
+    SHARDS,
+    attach,
+    crowded_groups,
+    row_weight,
+    split_crowded,
+    union_all,
+)
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
@@ -22,57 +29,102 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_CUT = 4096
 
 
-def exact_quantiles(
+def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per finite value: the ``keep`` columns, its ``feature`` and the ``value``."""
+    numbers = [F.col(name).cast("double").alias(name) for name in features]
+    return rows.unpivot(list(keep), numbers, "feature", "value").where(is_finite("value"))
+
+
+def quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
+    features: Sequence[str],
     fractions: Mapping[str, float] = QUARTILES,
     weight: str | None = None,
+    accuracy: int | None = None,
+    further: Callable[[Column], list[Column]] = lambda value: [],
 ) -> DataFrame:
-    """Linearly interpolated quantiles of the finite values, one column per named fraction.
+    """One row per group and ``feature``, with a column for each named fraction.
 
-    Groups without a finite value get no row.
+    Only finite values count. Quantiles are exact and linearly interpolated, unless an ``accuracy``
+    asks for a one-pass sketch whose rank is off by at most one in so many rows. ``further`` may
+    give more aggregates of a feature, which are computed in the same pass.
     """
-    values = rows.where(is_finite(value)).select(
-        *keys, F.col(value).cast("double").alias("_value"), row_weight(weight).alias("_weight")
+    if accuracy and weight:
+        raise ValueError("a sketch needs unweighted rows")
+    wanted = list(fractions.values())
+    values = rows.select(
+        *keys, row_weight(weight).alias("_weight"), *(finite_or_null(f).alias(f) for f in features)
     )
-    spans = (
-        values.groupBy(*keys)
-        .agg(*_span_measures())
-        .withColumns({"_below": F.lit(0).cast("long"), "_total": F.col("_within")})
+
+    def per_feature(
+        table: DataFrame, found: Callable[[Column], Column], *more: Callable[[Column], list[Column]]
+    ) -> DataFrame:
+        def summary(name: str) -> Column:
+            points = found(F.col(name))
+            others = (aggregate for measure in more for aggregate in measure(F.col(name)))
+            named = (points[place].alias(label) for place, label in enumerate(fractions))
+            return F.struct(F.lit(name).alias("feature"), *others, *named)
+
+        summaries = table.groupBy(*keys).agg(F.array(*map(summary, features)).alias("_all"))
+        return summaries.select(*keys, F.inline("_all"))
+
+    def exact(value: Column) -> Column:
+        return F.percentile(value, wanted, F.col("_weight"))
+
+    if accuracy:
+        return per_feature(values, lambda v: F.percentile_approx(v, wanted, accuracy), further)
+    crowded = crowded_groups(values, keys)
+    if crowded is None:
+        return per_feature(values, exact, further)
+
+    groups = materialize(
+        per_feature(
+            attach(values, crowded, keys, "left"),
+            lambda value: exact(F.when(F.col(SHARDS).isNull(), value)),
+            further,
+            lambda value: [F.struct(*_span_measures(value)).alias("_span")],
+        )
     )
-    settled = []
-    while True:
-        spans = materialize(_cut(values, spans, keys, list(fractions.values())))
-        settled.append(spans.where("_low = _high"))
-        spans = spans.where("_low < _high")
-        if spans.isEmpty():
-            break
-    quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-    return union_all(settled).groupBy(*keys).agg(*quantiles)
+    by_feature = [*keys, "feature"]
+    still_open = F.col(next(iter(fractions))).isNull() & (F.col("_span._rows") > 0)
+    _, crowded_values = split_crowded(values, keys, crowded)
+    narrowed = _narrow(
+        feature_values(crowded_values, [*keys, "_weight"], features),
+        groups.where(still_open).select(*by_feature, "_span.*"),
+        by_feature,
+        fractions,
+    )
+    completed = attach(groups.where(still_open).drop(*fractions), narrowed, by_feature)
+    return groups.where(~still_open).unionByName(completed).drop("_span")
 
 
-def sketched_quantiles(
-    value: Column | str, accuracy: int, fractions: Mapping[str, float] = QUARTILES
-) -> list[Column]:
-    """Aggregates for quantiles from one pass, whose rank is off by at most ``1 / accuracy``."""
-    sketch = F.percentile_approx(value, list(fractions.values()), accuracy)
-    return [sketch[place].alias(name) for place, name in enumerate(fractions)]
+def _narrow(
+    values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    spans = spans.withColumns({"_below": F.lit(0).cast("long"), "_total": F.col("_within")})
+    settled = []
+    while not settled or not spans.isEmpty():
+        cut = materialize(_cut(values, spans, keys, list(fractions.values())))
+        settled.append(cut.where("_low = _high"))
+        spans = cut.where("_low < _high")
+    found = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
+    return union_all(settled).groupBy(*keys).agg(*found)
 
 
-def _span_measures() -> list[Column]:
+def _span_measures(value: Column) -> list[Column]:
     return [
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-        F.count("*").alias("_rows"),
-        F.sum("_weight").alias("_within"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
+        F.count(value).alias("_rows"),
+        F.sum(F.when(value.isNotNull(), F.col("_weight"))).alias("_within"),
     ]
 
 
 def _cut(
     values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     # Halving keeps the differences finite. The top value gets its own bin, so every cut narrows.
     share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
     bin_no = (
@@ -84,7 +136,7 @@ def _cut(
         attach(values, spans, keys)
         .where(value.between(low, high))
         .groupBy(*keys, "_below", "_total", bin_no.alias("_bin"))
-        .agg(*_span_measures())
+        .agg(*_span_measures(value))
     )
     so_far = F.sum("_within").over(Window.partitionBy(*keys, "_below").orderBy("_bin"))
     wanted = F.lit(False)
@@ -100,7 +152,7 @@ def _position(fraction: float) -> Column:
 
 
 def _holds(rank: Column) -> Column:
-    return (rank - F.col("_below")).between(0, F.col("_within") - 1)
+    return (rank >= F.col("_below")) & (rank < F.col("_below") + F.col("_within"))
 
 
 def _interpolate(fraction: float) -> Column:

@@ -1,4 +1,8 @@
-"""Joins and groupings that hold up when one key owns a large share of the rows."""
+"""Joins and groupings that hold up when one key owns a large share of the rows.
+
+Whatever needs a group's rows in one place first asks :func:`crowded_groups` which groups are too
+large for that. The others take the direct way, and only the crowded ones pay for being split.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +20,11 @@ from lonepine.sources.scratch import materialize, stored_bytes
 
 WEIGHT = "weight"
 SHARD = "_shard"
-GROUP_ROWS = "_group_rows"
+SHARDS = "_shards"
 
-# A shuffle join salts this many of the largest keys. Any other key then holds less than a
-# ten-thousandth of the rows, and is joined whole.
-SALTED_KEYS = 10_000
+# A list of this many keys is small enough to be kept in memory and broadcast.
+SHORT_LIST = 10_000
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 TableFunction = Callable[[pa.Table], pa.Table]
 
 
@@ -32,10 +34,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def tally(rows: DataFrame, columns: Sequence[Column | str], weight: str | None = None) -> DataFrame:
-    """Store each distinct combination of ``columns`` once, with its row count as ``weight``.
-
-    Prices repeat, so whatever depends on the price alone is far cheaper on a tally.
-    """
+    """Store each distinct combination of ``columns`` once, with its row count as ``weight``."""
     return materialize(rows.groupBy(*columns).agg(F.sum(row_weight(weight)).alias(WEIGHT)))
 
 
@@ -44,8 +43,27 @@ def row_weight(weight: str | None) -> Column:
     return F.col(weight) if weight else F.lit(1).cast("long")
 
 
-def group_sizes(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(row_weight(weight)).alias(GROUP_ROWS))
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> DataFrame | None:
+    """The groups with more rows than one task should hold, or None if there is no such group.
+
+    ``SHARDS`` says how many pieces each of them should be cut into.
+    """
+    crowded = _shard_counts(rows, keys, limit)
+    listed = crowded.limit(SHORT_LIST + 1).toArrow()
+    return materialize(crowded) if len(listed) > SHORT_LIST else _in_memory(listed, crowded)
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of ``crowded`` groups if there are any."""
+    if crowded is None:
+        return rows, None
+    if not keys:
+        return rows.limit(0), rows
+    return attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,30 +75,43 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not keys:
         only_row = table.select(F.struct("*")).scalar()
         return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")
+    if table.isLocal():
+        return _join(rows, F.broadcast(table), keys, how)
     table = materialize(table)
     if stored_bytes(table) <= broadcast_bytes(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return _join(rows, table, keys, how)
-    hottest = _shard_counts(rows, keys, rows_per_task(rows.sparkSession))
-    hottest = materialize(hottest.orderBy(F.desc("_shards")).limit(SALTED_KEYS))
-    if hottest.isEmpty():
-        return _join(rows, table, keys, how)
-    rows, table = _salt(rows, table, keys, F.broadcast(hottest), [], _join)
+    hottest = None
+    if not rows.isStreaming:
+        # A key that misses this list holds under a ten-thousandth of the rows; it is joined whole.
+        counts = _shard_counts(rows, keys).orderBy(F.desc(SHARDS))
+        hottest = _in_memory(counts.limit(SHORT_LIST).toArrow(), counts)
+    if hottest is None:
+        return _join(rows, table.hint("merge"), keys, how)
+    rows, table = shard(rows, keys, hottest), repeat_per_shard(table, keys, hottest)
     return _join(rows, table.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 
-def shard_together(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cut each group of ``rows`` into shards of about ``limit`` rows, ready to be cogrouped.
+def shard(
+    rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``SHARD``: 0 in ordinary groups, and spread over the pieces of ``crowded`` ones."""
+    if crowded is None:
+        return rows.withColumn(SHARD, F.lit(0))
+    # The input partition tells exact copies apart. Unlike a random number, it does not depend
+    # on row order, so a task that is run again sends every row to the same shard.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *by), F.coalesce(SHARDS, F.lit(1)))
+    return attach(rows, crowded, keys, "left").withColumn(SHARD, salt).drop(SHARDS)
 
-    Both sides get a ``SHARD`` column, and a group's part of ``table`` is repeated for each shard.
-    """
-    crowded = _shard_counts(rows, keys, limit)
-    if crowded.count() == 0:
-        return rows.withColumn(SHARD, F.lit(0)), table.withColumn(SHARD, F.lit(0))
-    return _salt(rows, table, keys, materialize(crowded), spread_by, attach)
+
+def repeat_per_shard(table: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> DataFrame:
+    """The counterpart of :func:`shard`: each row once for every ``SHARD`` of its group."""
+    ordinary, repeated = split_crowded(table, keys, crowded)
+    parts = [ordinary.withColumn(SHARD, F.lit(0))]
+    if repeated is not None:
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1))
+        repeated = attach(spread(repeated, table.columns), crowded, keys)
+        parts.append(repeated.withColumn(SHARD, every_shard).drop(SHARDS))
+    return union_all(parts)
 
 
 def spread(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -98,7 +129,7 @@ def map_groups(
 ) -> DataFrame:
     """Turn each group of ``keys`` and ``within`` into rows of its keys and ``fields``.
 
-    The caller sees to it that the groups are bounded.
+    The caller sees to it that no group is crowded.
     """
     added = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     schema = StructType([*(rows.schema[key] for key in keys), *added])
@@ -113,31 +144,13 @@ def map_groups(
     return spread(rows, group_by).groupBy(*group_by).applyInArrow(with_keys, schema)
 
 
-def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    size = F.col(GROUP_ROWS)
-    crowded = group_sizes(rows, keys).where(size > limit)
-    return crowded.select(*keys, F.ceil(size / limit).cast("int").alias("_shards"))
+def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    shards = F.ceil(F.count("*") / (limit or rows_per_task(rows.sparkSession))).cast("int")
+    return rows.groupBy(*keys).agg(shards.alias(SHARDS)).where(F.col(SHARDS) > 1)
 
 
-def _salt(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    crowded: DataFrame,
-    spread_by: Sequence[str],
-    join: Join,
-) -> tuple[DataFrame, DataFrame]:
-    shards = F.col("_shards")
-    # The input partition tells exact copies apart. Unlike a random number, it does not depend
-    # on row order, so a task that is run again sends every row to the same shard.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.coalesce(shards, F.lit(1)))
-    rows = join(rows, crowded, keys, "left").withColumn(SHARD, salt)
-    marked = join(table, crowded, keys, "left")
-    single = marked.where(shards.isNull()).withColumn(SHARD, F.lit(0))
-    repeated = spread(marked.where(shards.isNotNull()), table.columns).withColumn(
-        SHARD, F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    return rows.drop("_shards"), single.unionByName(repeated).drop("_shards")
+def _in_memory(listed: pa.Table, source: DataFrame) -> DataFrame | None:
+    return source.sparkSession.createDataFrame(listed, source.schema) if len(listed) else None
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

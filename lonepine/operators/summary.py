@@ -8,15 +8,8 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lonepine.functions.values import finite_or_null, is_finite
-from lonepine.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
-from lonepine.operators.skew import attach
-
-
-def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per finite value: the ``keep`` columns, its ``feature`` and the ``value``."""
-    numbers = [F.col(name).cast("double").alias(name) for name in features]
-    return rows.unpivot(list(keep), numbers, "feature", "value").where(is_finite("value"))
+from lonepine.functions.values import is_finite
+from lonepine.operators.quantiles import QUARTILES, quantiles
 
 
 def basic_statistics(value: Column) -> list[Column]:
@@ -39,23 +32,9 @@ def describe(
 
     The quartiles are exact unless an ``accuracy`` is given; then a single pass does it all.
     """
-
-    def statistics(name: str) -> Column:
-        quartiles = sketched_quantiles(name, accuracy) if accuracy else []
-        return F.struct(F.lit(name).alias("feature"), *basic_statistics(F.col(name)), *quartiles)
-
-    described = (
-        rows.withColumns({name: finite_or_null(name) for name in features})
-        .groupBy(*keys)
-        .agg(F.array(*map(statistics, features)).alias("_all"))
-        .select(*keys, F.inline("_all"))
-    )
-    per_feature = [*keys, "feature"]
-    if not accuracy:
-        quartiles = exact_quantiles(feature_values(rows, keys, features), per_feature, "value")
-        described = attach(described, quartiles, per_feature, "left")
+    described = quantiles(rows, keys, features, accuracy=accuracy, further=basic_statistics)
     return described.select(
-        *per_feature, "n", "mean", "stddev", "min_value", *QUARTILES, "max_value"
+        *keys, "feature", "n", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )
 
 

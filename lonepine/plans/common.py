@@ -1,33 +1,25 @@
-"""The inputs and detector settings that many jobs share.
-
-Both detectors look at the opening price alone. The jobs therefore work on *levels*: the distinct
-opening prices of each symbol, weighted by the number of bars that have them. Labels are joined
-back to the bars only where single bars are reported.
-"""
+"""The inputs and detector settings that many jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.forest.scoring import score
-from lonepine.operators.forest.training import FittedForests, fit_forests
-from lonepine.operators.labels import label_by_contamination, score_ranges
-from lonepine.operators.skew import WEIGHT, attach, tally
+from lonepine.operators.forest.scoring import Reading, baseline_paths, score, take_readings
+from lonepine.operators.forest.training import TrainingSet
+from lonepine.operators.labels import flag_highest_scores, score_ranges
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
 
-OPEN = Features(("open",))
-LEVEL = ("symbol", "open")
 BAR_IDENTITY = ("bar_id", "symbol", "ts")
 BAR_ORDER = ("ts", "bar_id")
 MAIN_RESULT = ("avg_path_length", "anomaly_score", "anomaly_label")
 
+# The four prices move together, so the detectors look at the opening price alone.
+OPEN = Features(("open",))
 MAIN_PARAMS = ForestParams(trees=100, sample_size=512)
 
 # Sketched quantiles are off by at most one rank in this many rows.
@@ -46,26 +38,24 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "daily_bars"))
 
 
-def open_levels(bars: DataFrame) -> DataFrame:
-    return tally(bars, LEVEL)
-
+def clean_opens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``columns`` of the clean daily bars, followed by their opening price."""
+    return clean_bars(spark, data_dir).select(*columns, "open")
 
-def onto_bars(bars: DataFrame, levels: DataFrame, *columns: str) -> DataFrame:
-    """Give each bar the ``columns`` of its level. A bar whose level is absent is left out."""
-    return attach(bars, levels.select(*LEVEL, *columns), LEVEL)
 
+def per_symbol(bars: DataFrame, weight: str | None = None) -> TrainingSet:
+    """These bars as training rows for one forest per symbol, on the opening price."""
+    return TrainingSet(bars, SYMBOL, OPEN, weight)
 
-def fit_on_levels(
-    levels: DataFrame, params: ForestParams, keys: Sequence[str] = SYMBOL
-) -> FittedForests:
-    return fit_forests(levels, keys, OPEN, params, OPEN.columns, WEIGHT)
 
+def with_fresh_baseline(training: TrainingSet, seed: int, *further: Reading) -> DataFrame:
+    """The training rows, labelled by a standard forest that is independent of any main one.
 
-def with_fresh_baseline(levels: DataFrame, seed: int = MAIN_PARAMS.seed) -> DataFrame:
-    """Label levels with a standard forest that is independent of any main forest of this seed."""
-    params = ForestParams(trees=100, sample_size=256, seed=seed, variant="standard")
-    forests = fit_on_levels(levels, params)
-    return label_by_contamination(levels, forests, weight=WEIGHT)
+    ``further`` readings are taken in the same pass.
+    """
+    baseline = training.fit(ForestParams(trees=100, sample_size=256, seed=seed, variant="standard"))
+    scored = take_readings(training.rows, baseline_paths(baseline), *further)
+    return flag_highest_scores(materialize(scored), baseline)
 
 
 def saved_forests(
@@ -76,6 +66,6 @@ def saved_forests(
     return Forests(nodes, SYMBOL, features or SAVED_FEATURES[kind])
 
 
-def history_ranges(levels: DataFrame, forests: Forests) -> DataFrame:
+def history_ranges(history: DataFrame, forests: Forests) -> DataFrame:
     """The range of raw scores over each symbol's history, by which new prices are scaled."""
-    return materialize(score_ranges(score(levels, forests), SYMBOL))
+    return materialize(score_ranges(score(history, forests), SYMBOL))

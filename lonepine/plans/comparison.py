@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 from lonepine.functions.scores import is_flagged, label_when, threshold_label
 from lonepine.operators import agreement, labels
 from lonepine.operators.boxes import mark_outliers
-from lonepine.operators.cleaning import is_clean
-from lonepine.operators.forest.scoring import score_by_tree_count
+from lonepine.operators.forest.scoring import Reading, mean_path, running_means, take_readings
 from lonepine.operators.ordering import first_rows
-from lonepine.operators.quantiles import exact_quantiles
-from lonepine.operators.skew import WEIGHT
-from lonepine.plans.common import (
-    BAR_ORDER,
-    LEVEL,
-    clean_bars,
-    onto_bars,
-    open_levels,
-    saved_forests,
-)
+from lonepine.operators.quantiles import quantiles
+from lonepine.operators.skew import WEIGHT, tally
+from lonepine.plans.common import BAR_IDENTITY, BAR_ORDER, clean_opens, saved_forests
 from lonepine.session import side_by_side
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
@@ -42,36 +34,35 @@ def labelled_preview(spark: SparkSession, data_dir: str, count: int = 20) -> Dat
 
 def filter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and opening price of the bars that each detector flags."""
-    flags = agreement.anomalies_by_detector(_levels_with_both_labels(spark, data_dir))
-    bars = onto_bars(clean_bars(spark, data_dir), flags, "detector")
-    return bars.select("bar_id", "detector", "symbol", "ts", "open")
+    flags = agreement.anomalies_by_detector(_label_twice(spark, data_dir, *BAR_IDENTITY))
+    return flags.select("bar_id", "detector", "symbol", "ts", "open")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both detectors' labels for each bar that has both, and whether they agree."""
-    pairs = agreement.align_labels(*_label_levels(spark, data_dir), LEVEL)
-    verdict = ["anomaly_label", "baseline_label", "agrees"]
-    bars = onto_bars(clean_bars(spark, data_dir), pairs, *verdict)
-    return bars.select("bar_id", "symbol", *verdict)
+    pairs = agreement.mark_agreement(_label_twice(spark, data_dir, "bar_id", "symbol"))
+    return pairs.select("bar_id", "symbol", "anomaly_label", "baseline_label", "agrees")
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each symbol's labels match the baseline's. Without a baseline all differ."""
-    levels = _levels_with_both_labels(spark, data_dir).dropna(subset="anomaly_label")
-    counts = agreement.agreement(levels, SYMBOL, WEIGHT)
+    labelled = _label_twice(spark, data_dir, "symbol").dropna(subset="avg_path_length")
+    counts = agreement.agreement(labelled, SYMBOL)
     return counts.select("symbol", "n", "matching", "differing", "matching_pct", "differing_pct")
 
 
 def detector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against the baseline; agreement is high even if nothing is found."""
-    return agreement.confusion(_levels_with_both_labels(spark, data_dir), SYMBOL, WEIGHT)
+    return agreement.confusion(_label_twice(spark, data_dir, "symbol"), SYMBOL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flags and the agreement change as the threshold goes from 5% to 95%."""
     relabelled = (
-        _levels_with_both_labels(spark, data_dir)
-        .dropna(subset=["anomaly_score", "baseline_label"])
+        _label_twice(spark, data_dir, "symbol")
+        .dropna(subset=["avg_path_length", "baseline_path"])
+        .groupBy("symbol", "anomaly_score", "baseline_label")
+        .agg(F.count("*").alias(WEIGHT))
         .withColumn("cutoff_pct", F.explode(F.lit(list(THRESHOLDS_PCT))))
         .withColumn("anomaly_label", threshold_label("anomaly_score", F.col("cutoff_pct") / 100))
     )
@@ -81,16 +72,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each number of a main forest's first trees, how many labels differ from the final."""
-    levels = open_levels(clean_bars(spark, data_dir))
-    walked = materialize(score_by_tree_count(levels, saved_forests(spark, data_dir, "main")))
-    all_trees = F.element_at("by_tree_count", -1)["avg_path_length"]
-    final = labels.normalize_scores(walked.withColumn("avg_path_length", all_trees), SYMBOL)
-    partial_forests = final.select(
-        "symbol", WEIGHT, F.col("anomaly_label").alias("final_label"), F.inline("by_tree_count")
+    opens = tally(clean_opens(spark, data_dir, "symbol"), ["symbol", "open"])
+    walked = materialize(running_means(opens, saved_forests(spark, data_dir, "main")).drop("open"))
+    all_trees = walked.withColumn("final_path", F.element_at("running_means", -1))
+    partial_forests = (
+        labels.label_each(all_trees, SYMBOL, {"final_label": "final_path"})
+        .select("symbol", WEIGHT, "final_label", F.posexplode("running_means"))
+        .selectExpr("symbol", WEIGHT, "final_label", "pos + 1 as trees", "col as avg_path_length")
     )
     changed = F.col("anomaly_label") != F.col("final_label")
     return (
-        labels.normalize_scores(partial_forests, ["symbol", "trees"])
+        labels.label_each(partial_forests, ["symbol", "trees"], {"anomaly_label": "avg_path_length"})
         .groupBy("symbol", "trees")
         .agg(
             agreement.count_where(is_flagged(), WEIGHT).alias("flagged"),
@@ -102,41 +94,35 @@ def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_versus_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main forest finds beyond the box-plot rule, and what it misses."""
-    levels = open_levels(clean_bars(spark, data_dir))
+    opens = clean_opens(spark, data_dir, "symbol")
     labelled, quartiles = side_by_side(
         spark,
-        lambda: labels.label_main(levels, saved_forests(spark, data_dir, "main")),
-        lambda: exact_quantiles(levels, SYMBOL, "open", weight=WEIGHT),
+        lambda: labels.detect(opens, saved_forests(spark, data_dir, "main")),
+        lambda: quantiles(opens, SYMBOL, ["open"]),
     )
     marked = mark_outliers(labelled, quartiles, SYMBOL, "open")
     by_both_rules = marked.withColumn("baseline_label", label_when(F.col("side").isNotNull()))
-    return agreement.confusion(by_both_rules, SYMBOL, WEIGHT).selectExpr(
+    return agreement.confusion(by_both_rules, SYMBOL).selectExpr(
         "symbol", "both_flagged", "main_only as forest_only", "baseline_only as box_only", "neither"
     )
 
 
-def _label_baseline(spark: SparkSession, data_dir: str, levels: DataFrame) -> DataFrame:
-    forests = saved_forests(spark, data_dir, "baseline")
-    labelled = labels.label_shortest_paths(levels, forests, weight=WEIGHT)
-    return labelled.select(*LEVEL, "baseline_label")
+def _label_by_baseline(
+    spark: SparkSession, data_dir: str, bars: DataFrame, *further: Reading
+) -> DataFrame:
+    baseline = saved_forests(spark, data_dir, "baseline")
+    scored = take_readings(bars, mean_path(baseline, "baseline_path"), *further)
+    return labels.flag_shortest_paths(materialize(scored), baseline)
 
 
-def _label_levels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """All levels as the main forests label them, and as the baseline does."""
-    levels = open_levels(clean_bars(spark, data_dir))
-    return side_by_side(
-        spark,
-        lambda: labels.label_main(levels, saved_forests(spark, data_dir, "main")),
-        lambda: _label_baseline(spark, data_dir, levels),
-    )
-
-
-def _levels_with_both_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    main, baseline = _label_levels(spark, data_dir)
-    return main.join(baseline, list(LEVEL))
+def _label_twice(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """These columns of the clean bars, with both detectors' labels from a single pass."""
+    main = mean_path(saved_forests(spark, data_dir, "main"))
+    scored = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir, *columns), main)
+    return labels.normalize_scores(scored, SYMBOL)
 
 
 def _with_baseline_labels(spark: SparkSession, data_dir: str, bars: DataFrame) -> DataFrame:
-    levels = _label_baseline(spark, data_dir, open_levels(clean_bars(spark, data_dir)))
-    levels = levels.withColumnRenamed("baseline_label", "anomaly_label")
-    return labels.attach_labels(bars, levels, LEVEL, is_clean(bars))
+    labelled = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir, "bar_id", "symbol"))
+    by_bar = labelled.selectExpr("bar_id", "baseline_label as anomaly_label")
+    return agreement.attach_labels(bars, by_bar, ["bar_id"])

@@ -12,18 +12,17 @@ from lonepine.operators.agreement import agreement, anomalies_by_detector
 from lonepine.operators.bars import distinct_trades
 from lonepine.operators.cleaning import clean, cleaning_counts
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.labels import label_main, train_and_label
+from lonepine.operators.forest.scoring import mean_path
+from lonepine.operators.labels import normalize_scores, train_and_detect, train_and_detect_repeated
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
-    LEVEL,
     MAIN_PARAMS,
     MAIN_RESULT,
     OPEN,
     clean_bars,
-    fit_on_levels,
-    onto_bars,
-    open_levels,
+    clean_opens,
+    per_symbol,
     with_fresh_baseline,
 )
 from lonepine.session import side_by_side
@@ -40,7 +39,7 @@ def train_and_score(
 ) -> DataFrame:
     """Find the events with an anomalous value, by a single forest for the whole table."""
     events = clean(read_table(spark, data_dir, "events")).select("event_id", "value")
-    labelled = train_and_label(events, [], Features(("value",)), params)
+    labelled = train_and_detect_repeated(events, [], Features(("value",)), params)
     return labelled.select(*events.columns, *MAIN_RESULT)
 
 
@@ -49,7 +48,7 @@ def tick_detection(
 ) -> DataFrame:
     """Flag mistyped trade prices, by a forest for each symbol."""
     trades = materialize(distinct_trades(read_table(spark, data_dir, "trade_ticks"), ["ts"]))
-    labelled = train_and_label(trades, SYMBOL, Features(("price",)), params)
+    labelled = train_and_detect_repeated(trades, SYMBOL, Features(("price",)), params)
     return labelled.select(*trades.columns, *MAIN_RESULT)
 
 
@@ -58,7 +57,7 @@ def multi_feature_detection(
 ) -> DataFrame:
     """Flag the bars whose four prices are unusual together."""
     bars = clean_bars(spark, data_dir).select(*BAR_IDENTITY, *PRICES)
-    labelled = train_and_label(bars, SYMBOL, Features(PRICES), params, ["bar_id"])
+    labelled = train_and_detect(bars, SYMBOL, Features(PRICES), params, "bar_id")
     return labelled.select(*BAR_IDENTITY, *MAIN_RESULT)
 
 
@@ -69,35 +68,33 @@ def vector_detection(
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", EMBEDDING.usable().alias("usable"), "embedding"
     )
-    labelled = train_and_label(vectors, [], EMBEDDING, params, ["vec_id"])
+    labelled = train_and_detect(vectors, [], EMBEDDING, params, "vec_id")
     return labelled.select("vec_id", "usable", *MAIN_RESULT)
 
 
 def contamination_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each symbol's most isolated 1% of bars, by the standard isolation forest."""
-    bars = clean_bars(spark, data_dir).select("bar_id", *LEVEL)
-    own_names = {
-        "baseline_avg_path_length": "avg_path_length",
-        "baseline_score": "anomaly_score",
-        "baseline_label": "anomaly_label",
-    }
-    levels = with_fresh_baseline(open_levels(bars)).withColumnsRenamed(own_names)
-    return onto_bars(bars, levels, "avg_path_length", "anomaly_score", "cutoff", "anomaly_label")
+    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    return with_fresh_baseline(per_symbol(bars), MAIN_PARAMS.seed).selectExpr(
+        *bars.columns,
+        "baseline_path as avg_path_length",
+        "baseline_score as anomaly_score",
+        "cutoff",
+        "baseline_label as anomaly_label",
+    )
 
 
 def peel_and_refit(
     spark: SparkSession, data_dir: str, params: ForestParams = MAIN_PARAMS, passes: int = 3
 ) -> DataFrame:
     """Remove the flagged bars and train again, so that a gross error cannot hide milder ones."""
-    bars = clean_bars(spark, data_dir)
-    remaining, peeled = open_levels(bars), []
+    remaining, peeled = clean_opens(spark, data_dir, "bar_id", "symbol"), []
     for done in range(passes):
-        forests = fit_on_levels(remaining, replace(params, seed=params.seed + done))
-        labelled = label_main(remaining, forests)
+        fresh = replace(params, seed=params.seed + done)
+        labelled = train_and_detect(remaining, SYMBOL, OPEN, fresh)
         peeled.append(labelled.withColumn("round_no", F.lit(done + 1)))
         remaining = labelled.where(~is_flagged()).select(*remaining.columns)
-    labelled_bars = onto_bars(bars, union_all(peeled), "round_no", *MAIN_RESULT)
-    return labelled_bars.select("bar_id", "round_no", *LEVEL, *MAIN_RESULT)
+    return union_all(peeled).select("bar_id", "round_no", "symbol", "open", *MAIN_RESULT)
 
 
 def detect_and_compare(
@@ -120,17 +117,16 @@ def write_detection(
 
     def train_and_compare() -> DataFrame:
         usable = clean(bars).select(*BAR_IDENTITY, "open")
-        levels = open_levels(usable)
-        forests = fit_on_levels(levels, params)
+        training = per_symbol(usable)
+        forests = training.fit(params)
         store = ForestStore(bars.sparkSession, f"{results.path}/forests", OPEN)
-        main, baseline, _ = side_by_side(
+        scored, _ = side_by_side(
             bars.sparkSession,
-            lambda: label_main(levels, forests),
-            lambda: with_fresh_baseline(levels, params.seed),
+            lambda: with_fresh_baseline(training, params.seed, mean_path(forests)),
             lambda: store.save(forests),
         )
-        both = main.join(baseline, list(LEVEL))
-        return onto_bars(usable, both, *MAIN_RESULT, "baseline_score", "baseline_label")
+        labelled = normalize_scores(scored, SYMBOL)
+        return labelled.select(*usable.columns, *MAIN_RESULT, "baseline_score", "baseline_label")
 
     tables = results.tables(
         cleaning=lambda: cleaning_counts(bars, SYMBOL), scored_bars=train_and_compare

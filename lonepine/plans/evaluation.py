@@ -3,35 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
-from functools import cache, partial
+from functools import cache
+from itertools import product
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lonepine.functions.scores import is_flagged
+from lonepine.functions.scores import is_flagged, raw_score
 from lonepine.functions.times import utc_year
 from lonepine.ml import IsolationForest
 from lonepine.operators.agreement import agreement, count_where, weighted_mean
 from lonepine.operators.cleaning import assign_split
+from lonepine.operators.forest.backtest import walk_forward
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
-from lonepine.operators.forest.scoring import score, score_by_tree_count
-from lonepine.operators.labels import label_main, normalize_scores, scale_scores, score_ranges
+from lonepine.operators.forest.scoring import mean_path, mean_paths_of_first, score, take_readings
+from lonepine.operators.labels import label_each, label_in_range, normalize_scores
 from lonepine.operators.skew import WEIGHT, attach, tally, union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
-    LEVEL,
     MAIN_PARAMS,
     MAIN_RESULT,
     OPEN,
-    clean_bars,
-    fit_on_levels,
-    onto_bars,
-    open_levels,
+    clean_opens,
+    per_symbol,
     with_fresh_baseline,
 )
-from lonepine.session import side_by_side
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import materialize, output_folder
@@ -61,9 +59,8 @@ def holdout_evaluation(
     """Train on 80% of each symbol's bars, and compare with the baseline on both parts."""
     folder = output_folder(spark, output_dir, "holdout")
     results = ResultFolder(spark, folder, {"input": str(data_dir), **asdict(params)})
-    bars = clean_bars(spark, data_dir)
-    baseline = with_fresh_baseline(open_levels(bars), params.seed)
-    tables = write_holdout(onto_bars(bars, baseline, "baseline_label"), results, params)
+    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    tables = write_holdout(with_fresh_baseline(per_symbol(bars), params.seed), results, params)
     part = ["symbol", "split"]
     shares = tables["holdout_agreement"].select(*part, "matching_pct")
     return attach(tables["holdout_bars"], shares, part)
@@ -75,7 +72,7 @@ def write_holdout(
     """Write the hold-out tables for clean bars that carry a ``baseline_label``."""
 
     def label_both_parts() -> DataFrame:
-        parts = bars.select("bar_id", *LEVEL, "baseline_label")
+        parts = bars.select("bar_id", "symbol", "open", "baseline_label")
         parts = assign_split(parts, ["bar_id"], seed=params.seed)
         detector = IsolationForest(
             groupCols=["symbol"],
@@ -86,7 +83,7 @@ def write_holdout(
         )
         model = Pipeline(stages=[detector]).fit(parts.where("split = 'train'"))
         labelled = model.transform(parts)
-        return labelled.select("bar_id", *LEVEL, "split", *MAIN_RESULT, "baseline_label")
+        return labelled.select("bar_id", "symbol", "open", "split", *MAIN_RESULT, "baseline_label")
 
     tables = results.tables(holdout_bars=label_both_parts)
     return tables | results.tables(
@@ -104,41 +101,60 @@ def parameter_sweep(
     """Compare each symbol's detector with the baseline for every cell of the grid."""
     folder = output_folder(spark, output_dir, "sweep")
     results = ResultFolder(spark, folder, {"input": str(data_dir), "seed": seed, **asdict(grid)})
-    bars = clean_bars(spark, data_dir)
-    baseline = with_fresh_baseline(open_levels(bars), seed)
-    return write_sweep(onto_bars(bars, baseline, "baseline_label"), results, grid, seed)["sweep"]
+    return write_sweep(clean_opens(spark, data_dir, *BAR_IDENTITY), results, grid, seed)["sweep"]
 
 
 def write_sweep(
     bars: DataFrame, results: ResultFolder, grid: Grid, seed: int
 ) -> dict[str, DataFrame]:
-    """Write the sweep tables for clean bars that carry a ``baseline_label``."""
-    cell = ["symbol", "trees", "subsample"]
-    cells = cache(lambda: _label_grid(tally(bars, [*LEVEL, "baseline_label"]), grid, seed))
+    """Write the sweep tables for clean bars."""
+    bars, cell = bars.select(*BAR_IDENTITY, "open"), ["symbol", "trees", "subsample"]
+    labelled = cache(lambda: _label_grid(bars, grid, seed))
+
+    def per_cell() -> DataFrame:
+        return labelled().select(*bars.columns, "baseline_label", F.inline("cells"))
 
     def compare() -> DataFrame:
-        mean_path = weighted_mean("avg_path_length", WEIGHT).alias("mean_path")
+        compared = agreement(per_cell(), cell, None, F.avg("path").alias("mean_path"))
         counts = ["flagged", "baseline_flagged", "both_flagged", "matching", "matching_pct"]
-        return agreement(cells(), cell, WEIGHT, mean_path).select(*cell, "n", "mean_path", *counts)
+        return compared.select(*cell, "n", "mean_path", *counts)
 
-    opens = bars.select(*BAR_IDENTITY, "open", "baseline_label")
-    return results.tables(sweep=compare) | results.tables(
-        sweep_flags=lambda: onto_bars(opens, cells().where(is_flagged()), "trees", "subsample"),
-        sweep_baseline_flags=lambda: opens.where(is_flagged("baseline_label")),
-    )
+    def cell_flags() -> DataFrame:
+        return per_cell().where(is_flagged()).select(*bars.columns, "trees", "subsample")
+
+    def baseline_flags() -> DataFrame:
+        return labelled().where(is_flagged("baseline_label")).select(*bars.columns)
 
+    tables = results.tables(sweep=compare)
+    return tables | results.tables(sweep_flags=cell_flags, sweep_baseline_flags=baseline_flags)
 
-def _label_grid(levels: DataFrame, grid: Grid, seed: int) -> DataFrame:
-    """Label the levels once per cell. The smaller forests are the first trees of the largest."""
 
-    def walk(sample_size: int) -> DataFrame:
-        forests = fit_on_levels(levels, ForestParams(max(grid.tree_counts), sample_size, seed))
-        walked = score_by_tree_count(levels, forests, grid.tree_counts)
-        return materialize(walked.withColumn("subsample", F.lit(sample_size)))
+def _label_grid(bars: DataFrame, grid: Grid, seed: int) -> DataFrame:
+    """Add ``baseline_label``, and in ``cells`` each cell's path and label, from one shuffle.
 
-    walks = side_by_side(levels.sparkSession, *(partial(walk, size) for size in grid.sample_sizes))
-    cells = union_all(walks).select(*levels.columns, "subsample", F.inline("by_tree_count"))
-    return normalize_scores(cells, ["symbol", "trees", "subsample"])
+    One forest is grown per sample size; the smaller ones are its first trees.
+    """
+    training = per_symbol(bars)
+    readings = (
+        mean_paths_of_first(
+            training.fit(ForestParams(max(grid.tree_counts), size, seed)),
+            {f"path_{trees}_{size}": trees for trees in grid.tree_counts},
+        )
+        for size in grid.sample_sizes
+    )
+    pairs = list(product(grid.tree_counts, grid.sample_sizes))
+    labels = {f"label_{trees}_{size}": f"path_{trees}_{size}" for trees, size in pairs}
+    cells = (
+        F.struct(
+            F.lit(trees).alias("trees"),
+            F.lit(size).alias("subsample"),
+            F.col(path).alias("path"),
+            F.col(label).alias("anomaly_label"),
+        )
+        for (trees, size), (label, path) in zip(pairs, labels.items())
+    )
+    labelled = label_each(with_fresh_baseline(training, seed, *readings), SYMBOL, labels)
+    return labelled.withColumn("cells", F.array(*cells))
 
 
 def grow_until_stable(
@@ -154,14 +170,14 @@ def grow_until_stable(
     ``forests``. Only the new trees are walked, and only for symbols that are still unsettled.
     """
     store = ForestStore(spark, f"{output_folder(spark, output_dir, 'growth')}/forests", OPEN)
-    unsettled = open_levels(clean_bars(spark, data_dir)).withColumns(
+    unsettled = tally(clean_opens(spark, data_dir, "symbol"), ["symbol", "open"]).withColumns(
         {"earlier_path": F.lit(0.0), "earlier_label": F.lit(None).cast("int")}
     )
     reports, nodes = [], []
     for done, earlier in enumerate(range(0, most_trees, step.trees)):
         trees = min(earlier + step.trees, most_trees)
         added = replace(step, trees=trees - earlier, seed=step.seed + done)
-        forests = fit_on_levels(unsettled, added)
+        forests = per_symbol(unsettled, WEIGHT).fit(added)
         nodes.append(forests.nodes().withColumn("tree_no", F.col("tree_no") + earlier))
         total_path = F.col("earlier_path") * earlier + F.col("avg_path_length") * added.trees
         scored = score(unsettled, forests).withColumn("avg_path_length", total_path / trees)
@@ -171,7 +187,11 @@ def grow_until_stable(
         if going_on.isEmpty():
             break
         unsettled = attach(labelled, going_on, SYMBOL, "left_semi").selectExpr(
-            *LEVEL, WEIGHT, "avg_path_length as earlier_path", "anomaly_label as earlier_label"
+            "symbol",
+            "open",
+            WEIGHT,
+            "avg_path_length as earlier_path",
+            "anomaly_label as earlier_label",
         )
     report = union_all(reports)
     settings = {"sample_size": F.lit(step.sample_size), "seed": F.lit(step.seed)}
@@ -200,69 +220,34 @@ def label_stability(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(), voters: int = 5
 ) -> DataFrame:
     """Let independent forests vote on each bar, to tell firm anomalies from chance ones."""
-    bars = clean_bars(spark, data_dir).select("bar_id", *LEVEL)
-    ballots = open_levels(bars).withColumn("voter", F.explode(F.sequence(F.lit(1), F.lit(voters))))
-    verdicts = (
-        label_main(ballots, fit_on_levels(ballots, params, ["symbol", "voter"]))
-        .groupBy(*LEVEL)
-        .agg(
-            F.count_if(is_flagged()).cast("int").alias("votes"),
-            F.sort_array(F.collect_list("avg_path_length")).alias("paths"),
-        )
+    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    training = per_symbol(bars)
+    labels = {f"label_{voter}": f"path_{voter}" for voter in range(voters)}
+    readings = (
+        mean_path(training.fit(replace(params, seed=params.seed + voter)), path)
+        for voter, path in enumerate(labels.values())
+    )
+    paths = F.array(*labels.values())
+    # Averaging the excess keeps the mean of equal paths exactly equal to them.
+    excess = sum(F.col(path) - F.array_min(paths) for path in labels.values())
+    return label_each(materialize(take_readings(bars, *readings)), SYMBOL, labels).select(
+        *bars.columns,
+        sum(is_flagged(label).cast("int") for label in labels).alias("votes"),
+        F.array_min(paths).alias("min_path"),
+        (F.array_min(paths) + excess / voters).alias("mean_path"),
+        F.array_max(paths).alias("max_path"),
     )
-    # The few paths are added in sorted order, so that a rerun gives the very same mean.
-    shortest = F.array_min("paths")
-    excess = F.aggregate("paths", F.lit(0.0), lambda total, path: total + (path - shortest))
-    paths = {
-        "min_path": shortest,
-        "mean_path": shortest + excess / voters,
-        "max_path": F.array_max("paths"),
-    }
-    return onto_bars(bars, verdicts.withColumns(paths), "votes", *paths)
 
 
 def walk_forward_detection(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()
 ) -> DataFrame:
     """Backtest live scoring: judge each year's bars by a forest that knows only earlier years."""
-    bars = clean_bars(spark, data_dir).withColumn("year", utc_year("ts"))
-    model = ["symbol", "year"]
-    levels = _levels_known_by_year(bars)
-    forests = fit_on_levels(levels.where(F.col(WEIGHT) > 0), params, model)
-    scored = materialize(score(levels, forests).where("avg_path_length is not null"))
-    training = scored.where(F.col(WEIGHT) > 0)
-    sizes = training.groupBy(*model).agg(F.sum(WEIGHT).alias("training_rows"))
-    ranges = score_ranges(training, model).join(sizes, model)
-    results = ["training_rows", *MAIN_RESULT]
-    judged = scale_scores(scored.where("in_year"), ranges, model).select(*model, "open", *results)
-    return attach(bars, judged, [*model, "open"]).select(*BAR_IDENTITY, "open", *results)
-
-
-def _levels_known_by_year(bars: DataFrame) -> DataFrame:
-    """For each year of a symbol, every level up to then, weighted by its bars in earlier years.
-
-    ``in_year`` says whether the year itself has the level. A level is repeated at most once per
-    calendar year.
-    """
-    seen = tally(bars, [*LEVEL, "year"])
-    years = seen.groupBy("symbol").agg(F.collect_set("year").alias("years"))
-    first_seen = seen.groupBy(*LEVEL).agg(F.min("year").alias("first_year"))
-    blanks = (
-        attach(first_seen, years, SYMBOL)
-        .withColumn("year", F.explode("years"))
-        .where("year > first_year")
-        .select(*LEVEL, "year", F.lit(0).alias(WEIGHT))
-    )
-    so_far = F.sum("bars").over(Window.partitionBy(*LEVEL).orderBy("year"))
-    return materialize(
-        seen.unionByName(blanks)
-        .repartition(*LEVEL)
-        .groupBy(*LEVEL, "year")
-        .agg(F.sum(WEIGHT).alias("bars"))
-        .select(
-            *LEVEL,
-            "year",
-            (so_far - F.col("bars")).alias(WEIGHT),
-            (F.col("bars") > 0).alias("in_year"),
-        )
-    )
+    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
+    judged = walk_forward(bars.withColumn("year", utc_year("ts")), SYMBOL, "year", OPEN, params)
+    training_range = {
+        "min_raw_score": raw_score("longest_path"),
+        "max_raw_score": raw_score("shortest_path"),
+    }
+    labelled = label_in_range(judged.withColumns(training_range))
+    return labelled.select(*bars.columns, "training_rows", *MAIN_RESULT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lonepine.functions.times import utc_date
 from lonepine.operators import boxes, components, histograms, summary
 from lonepine.operators.cleaning import clean, with_finite
+from lonepine.operators.quantiles import feature_values, quantiles
 from lonepine.plans.common import BAR_IDENTITY, SKETCH_ACCURACY, clean_bars
 from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import output_folder
@@ -64,7 +65,7 @@ def box_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     day = ["symbol", "trade_date"]
     ticks = with_finite(read_table(spark, data_dir, "trade_ticks"), ["price"])
     prices = ticks.select("symbol", utc_date("ts").alias("trade_date"), "price")
-    quartiles = boxes.quartiles(prices, day, "price", SKETCH_ACCURACY)
+    quartiles = quantiles(prices, day, ["price"], accuracy=SKETCH_ACCURACY)
     return (
         boxes.mark_outliers(prices, quartiles, day, "price")
         .groupBy(*day)
@@ -151,9 +152,9 @@ def _priced_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marked_prices(bars: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
-    prices = summary.feature_values(bars, BAR_IDENTITY, PRICES)
+    prices = feature_values(bars, BAR_IDENTITY, PRICES)
     if quartiles is None:
-        quartiles = boxes.quartiles(prices, PER_FEATURE, "value")
+        quartiles = quantiles(bars, SYMBOL, PRICES)
     return boxes.mark_outliers(prices, quartiles, PER_FEATURE, "value")
 
 

@@ -11,8 +11,8 @@ from lonepine.operators import alerts
 from lonepine.operators.cleaning import clean, is_clean, with_finite
 from lonepine.operators.forest.audit import audit_forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.scoring import score, tree_paths
-from lonepine.operators.labels import detect, label_shortest_paths
+from lonepine.operators.forest.scoring import mean_path, score, take_readings, tree_paths
+from lonepine.operators.labels import detect, flag_shortest_paths
 from lonepine.operators.ordering import first_rows
 from lonepine.operators.polls import overlay, polled_opens, score_batch
 from lonepine.plans.common import (
@@ -20,11 +20,11 @@ from lonepine.plans.common import (
     BAR_ORDER,
     MAIN_RESULT,
     SKETCH_ACCURACY,
-    clean_bars,
+    clean_opens,
     history_ranges,
-    open_levels,
     saved_forests,
 )
+from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
 
 TRADE_PRICE = Features(("price",))
@@ -37,7 +37,7 @@ def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how soon each tree of the main forest isolates each clean bar."""
-    bars = clean_bars(spark, data_dir).select("bar_id", "symbol", "open")
+    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
     paths = tree_paths(bars, saved_forests(spark, data_dir, "main"))
     return paths.select("bar_id", "tree_no", "symbol", "end_node", "depth", "path_length")
 
@@ -69,7 +69,7 @@ def wide_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each symbol's most anomalous bars. Of nearly equal ones the oldest comes first."""
-    bars = clean_bars(spark, data_dir).select(*BAR_IDENTITY, "open")
+    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
     scored = score(bars, saved_forests(spark, data_dir, "main")).dropna(subset="avg_path_length")
     ranked = scored.withColumn("rough_path", F.round("avg_path_length", 6))
     top = first_rows(ranked, SYMBOL, ["rough_path", *BAR_ORDER], count, "place")
@@ -89,7 +89,7 @@ def anomaly_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price ranges in which a new bar of each symbol would raise an alert."""
     forests = saved_forests(spark, data_dir, "main")
-    ranges = history_ranges(open_levels(clean_bars(spark, data_dir)), forests)
+    ranges = history_ranges(clean_opens(spark, data_dir, "symbol"), forests)
     return alerts.alerting_bands(forests, ranges)
 
 
@@ -104,9 +104,10 @@ def contamination_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the path length below which about 1% of each symbol's trades lie, and count those."""
     ticks = with_finite(read_table(spark, data_dir, "trade_ticks"), ["price"])
     forests = saved_forests(spark, data_dir, "baseline", TRADE_PRICE)
+    scored = take_readings(ticks.select("symbol", "price"), mean_path(forests, "baseline_path"))
+    paths = materialize(scored.drop("price").dropna())
     return (
-        label_shortest_paths(ticks.select("symbol", "price"), forests, accuracy=SKETCH_ACCURACY)
-        .dropna(subset="baseline_label")
+        flag_shortest_paths(paths, forests, accuracy=SKETCH_ACCURACY)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n"),
@@ -117,6 +118,6 @@ def contamination_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = clean_bars(spark, data_dir).select(*BAR_IDENTITY, "open")
+    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
     labelled = detect(bars, saved_forests(spark, data_dir, "main"))
     return labelled.select(*bars.columns, "anomaly_label").dropna(subset="anomaly_label")

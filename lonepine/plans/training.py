@@ -12,20 +12,18 @@ from lonepine.operators.bars import bar_versions, current_versions, only_symbols
 from lonepine.operators.cleaning import clean, with_finite
 from lonepine.operators.forest.model import node_depth
 from lonepine.operators.forest.params import ForestParams
-from lonepine.operators.forest.training import fit_forests
+from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.forest.whole_trees import grow_whole_trees
-from lonepine.operators.skew import WEIGHT
 from lonepine.plans.common import (
     MAIN_PARAMS,
     MAIN_RESULT,
     OPEN,
     clean_bars,
-    fit_on_levels,
-    open_levels,
+    per_symbol,
     saved_forests,
 )
 from lonepine.sources.forest_store import ForestStore
-from lonepine.sources.scratch import output_folder
+from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import BAR_VALUES, PRICES, SYMBOL, read_table
 
 
@@ -33,8 +31,8 @@ def tree_subsamples(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()
 ) -> DataFrame:
     """The bars drawn for each tree of each symbol's forest."""
-    forests = fit_forests(clean_bars(spark, data_dir), SYMBOL, OPEN, params, ["bar_id"])
-    return forests.samples("bar_id")
+    training = TrainingSet(clean_bars(spark, data_dir), SYMBOL, OPEN, id_column="bar_id")
+    return training.fit(params).samples()
 
 
 def grow_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def fit_forest(
 ) -> DataFrame:
     """Train every symbol's forest, put it in the store ``forests`` and return the stored nodes."""
     store = ForestStore(spark, f"{output_folder(spark, output_dir, 'fit')}/forests", OPEN)
-    store.save(fit_on_levels(open_levels(clean_bars(spark, data_dir)), params))
+    store.save(per_symbol(clean_bars(spark, data_dir)).fit(params))
     nodes = store.load().nodes().withColumn("depth", node_depth())
     return nodes.select("symbol", "tree_no", "node_no", "depth", "threshold", "node_size")
 
@@ -83,10 +81,10 @@ def refit_updated_symbols(
     changed = updates.select("symbol").distinct()
     history = only_symbols(read_table(spark, data_dir, "daily_bars"), changed)
     current = current_versions(bar_versions(history).unionByName(bar_versions(updates)))
-    levels = open_levels(with_finite(current, BAR_VALUES))
-    store.save(fit_on_levels(levels, params))
+    opens = materialize(with_finite(current, BAR_VALUES).select("symbol", "open"))
+    store.save(per_symbol(opens).fit(params))
 
-    trained = levels.groupBy("symbol").agg(F.sum(WEIGHT).alias("training_rows"))
+    trained = opens.groupBy("symbol").agg(F.count("*").alias("training_rows"))
     earlier = saved.nodes().select("symbol", F.lit(True).alias("had_forest")).distinct()
     outcome = (
         F.when(F.col("training_rows").isNull(), "kept")

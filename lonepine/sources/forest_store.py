@@ -57,12 +57,12 @@ class ForestStore:
         return self._table.version
 
     def save(self, forests: Forests, details: DataFrame | None = None) -> None:
-        """Replace these symbols' forests. ``details`` may give any of the settings per symbol."""
+        """Replace these symbols' forests. ``details`` may list the symbols with settings."""
         if (forests.features, forests.standard) != (self.features, self.standard):
             raise ValueError("this store holds forests of another kind or on other features")
         nodes = forests.nodes()
         if details is not None:
-            nodes = attach(nodes, details, SYMBOL, "left")
+            nodes = attach(nodes, details, SYMBOL)
         params = asdict(forests.params) if isinstance(forests, FittedForests) else {}
         settings = (
             (F.col(name) if name in nodes.columns else F.lit(params.get(name)))
@@ -71,7 +71,8 @@ class ForestStore:
             for name, kind in SETTINGS.items()
         )
         on_roots = F.when(F.col("node_no") == 1, F.struct(*settings))
-        self._table.replace_groups(nodes.withColumn("settings", on_roots), SYMBOL)
+        symbols = forests.groups() if details is None else details.select("symbol")
+        self._table.replace_groups(nodes.withColumn("settings", on_roots), symbols)
 
     def load(self, version: int | None = None) -> Forests:
         """The forests as they are now or were at ``version``. Later saves do not affect them."""

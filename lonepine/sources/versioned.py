@@ -42,7 +42,7 @@ class Layout:
             return utc_day(self.column)
         if self.by == "year":
             return utc_year(self.column)
-        code = F.xxhash64(self.column) if self.by == "hash" else F.shiftright(self.column, 20)
+        code = F.hash(self.column) if self.by == "hash" else F.shiftright(self.column, 20)
         return F.pmod(code, self.buckets)
 
 
@@ -118,16 +118,31 @@ class VersionedTable:
 
         Pass a rising ``batch_id`` if applying the same rows twice would change the outcome.
         """
-        self._rewrite(rows, lambda stored, new: resolve(stored.unionByName(new)), batch_id)
-
-    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of all stored rows that share their keys."""
+        state, touched = self._load(), []
+        if batch_id is not None:
+            if batch_id <= state.last_batch:
+                return
+            state = replace(state, last_batch=batch_id)
+        rows = rows.select(*(name for name in rows.columns if name in self.schema.names))
+        if state.folders:
+            rows = materialize(rows)
+            touched = self._touched(rows)
+        together = self._read(state, touched).unionByName(rows, allowMissingColumns=True)
+        self._commit(state, resolve(together), touched)
 
-        def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
-            others = stored.join(new.select(*keys).distinct(), list(keys), "left_anti")
-            return others.unionByName(new)
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows that match one of the keys in ``groups``.
 
-        self._rewrite(rows, swap)
+        Whole groups come from one task each, so they are written without another shuffle.
+        """
+        state, touched = self._load(), []
+        rows = rows.select(*self.schema.names)
+        if state.folders:
+            groups = materialize(groups)
+            touched = self._touched(groups)
+            others = self._read(state, touched).join(groups, groups.columns, "left_anti")
+            rows = rows.unionByName(others)
+        self._commit(state, rows, touched, rebalance=False)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes need, for a retention job."""
@@ -139,33 +154,15 @@ class VersionedTable:
         )
         return [f"{self._root}/data/{folder}" for folder in written if folder not in used]
 
-    def _rewrite(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+    def _commit(
+        self, state: _Version, rows: DataFrame, replacing: Sequence[str], rebalance: bool = True
     ) -> None:
-        state = self._load()
-        if batch_id is not None:
-            if batch_id <= state.last_batch:
-                return
-            state = replace(state, last_batch=batch_id)
-        rows, touched = rows.select(*self.schema.names), []
-        if state.folders:
-            rows = materialize(rows)
-            touched = self._touched(rows)
-        self._commit(state, combine(self._read(state, touched), rows), touched)
-
-    def _commit(self, state: _Version, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
         write = uuid.uuid4().hex
         target = self._root / f"data/{write}"
-        (
-            rows.select(*self.schema.names, self.layout.partition().alias("part"))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", self.layout.column)
-            .write.partitionBy("part")
-            .parquet(str(target))
-        )
+        rows = rows.select(*self.schema.names, self.layout.partition().alias("part"))
+        if rebalance:
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", self.layout.column)
+        rows.write.partitionBy("part").parquet(str(target))
         folders = {p: list(names) for p, names in state.folders.items() if p not in replacing}
         for name in target.names():
             folders.setdefault(name.removeprefix("part="), []).append(f"{write}/{name}")

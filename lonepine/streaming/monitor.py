@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.polls import history_timeline, live_timeline
-from lonepine.plans.common import MAIN_PARAMS, OPEN, fit_on_levels, open_levels
+from lonepine.plans.common import MAIN_PARAMS, OPEN, per_symbol
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import output_folder
@@ -55,7 +55,7 @@ def monitor(
     results = ResultFolder(spark, folder, asdict(params))
     store = ForestStore(spark, f"{results.path}/forests", OPEN)
     if store.version == 0:
-        store.save(fit_on_levels(open_levels(clean(history)), params))
+        store.save(per_symbol(clean(history)).fit(params))
     timeline = BatchLog(spark, f"{folder}/timeline", TIMELINE_FIELDS)
     timeline.write(HISTORY_BATCH, lambda: history_timeline(history))
 

@@ -17,15 +17,7 @@ from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.labels import scale_scores
 from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
-from lonepine.operators.skew import WEIGHT, tally
-from lonepine.plans.common import (
-    LEVEL,
-    OPEN,
-    clean_bars,
-    fit_on_levels,
-    history_ranges,
-    open_levels,
-)
+from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import SYMBOL
@@ -80,20 +72,19 @@ def retrain_on_polls(
     An empty store is first filled from the history alone. Start this job with a long interval.
     """
     live_bars = CurrentBars(polls.sparkSession, folder)
-    history_levels = open_levels(history)
+    history = history.select("symbol", "open")
 
-    def train(levels: DataFrame) -> None:
-        forests = fit_on_levels(levels, params)
-        store.save(forests, history_ranges(levels, forests))
+    def train(opens: DataFrame) -> None:
+        forests = per_symbol(opens).fit(params)
+        store.save(forests, history_ranges(opens, forests))
 
     def handle(batch: DataFrame, _: int) -> None:
         live_bars.upsert(batch)
-        live_levels = live_bars.read().select(*LEVEL, F.lit(1).alias(WEIGHT))
-        polled = clean(batch).select("symbol").distinct()
-        train(tally(only_symbols(history_levels.unionByName(live_levels), polled), LEVEL, WEIGHT))
+        opens = history.unionByName(live_bars.read().select("symbol", "open"))
+        train(only_symbols(opens, clean(batch).select("symbol").distinct()))
 
     if store.version == 0:
-        train(history_levels)
+        train(history)
     return LiveJob([for_each_batch(polls, folder, handle)], store.catalog)
 
 

@@ -15,7 +15,7 @@ from lonepine.operators.forest.model import Forests
 from lonepine.operators.labels import scale_scores
 from lonepine.operators.ordering import earliest_rows, latest_rows
 from lonepine.operators.polls import POLLED_BAR_KEY, POLLED_OPEN, polled_opens, score_batch
-from lonepine.plans.common import clean_bars, history_ranges, open_levels, saved_forests
+from lonepine.plans.common import clean_opens, history_ranges, saved_forests
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
@@ -167,7 +167,7 @@ def alert_once_per_bar(
 
 def _saved_detector(spark: SparkSession, data_dir: str) -> tuple[Forests, DataFrame]:
     forests = saved_forests(spark, data_dir, "main")
-    return forests, history_ranges(open_levels(clean_bars(spark, data_dir)), forests)
+    return forests, history_ranges(clean_opens(spark, data_dir, "symbol"), forests)
 
 
 def _scaled(batch: DataFrame, forests: Forests, ranges: DataFrame) -> DataFrame:

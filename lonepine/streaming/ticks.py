@@ -13,7 +13,7 @@ from lonepine.operators.polls import score_batch
 from lonepine.operators.summary import basic_statistics
 from lonepine.plans.common import saved_forests
 from lonepine.sources.scratch import materialize, output_folder
-from lonepine.sources.tables import SCHEMAS, SYMBOL, stream_table
+from lonepine.sources.tables import SCHEMAS, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch, read_files, to_files
 
@@ -22,13 +22,9 @@ MOST_MINUTES_LATE = 60
 LIVE_BAR_KEY = ("symbol", "bar_start")
 
 TRADE_TYPE = "struct<ts timestamp, tick_id bigint, price double>"
-PARTIAL_BAR_FIELDS = (
-    f"symbol string, bar_start timestamp, first_trade {TRADE_TYPE}, last_trade {TRADE_TYPE}, "
-    "high double, low double, volume bigint, trades bigint"
-)
-SCORED_BAR_FIELDS = (
-    "symbol string, bar_start timestamp, open double, trades bigint, "
-    "raw_score double, anomaly_label int"
+LIVE_BAR_FIELDS = (
+    "symbol string, bar_start timestamp, open double, high double, low double, close double, "
+    f"volume bigint, trades bigint, first_trade {TRADE_TYPE}, last_trade {TRADE_TYPE}"
 )
 
 
@@ -36,13 +32,15 @@ class LiveBars:
     """Bars that any trade can still revise, and a ledger of the trades already counted.
 
     Copies of a trade share its ``reported_at``, so the ledger is only searched around the times
-    that a batch reports. The work per batch does not grow with the age of the job.
+    that a batch reports. The work per batch does not grow with the age of the job. With
+    ``forests``, every bar is scored as it is written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, minutes: int = BAR_MINUTES):
-        self._bar_start = interval_start("ts", minutes).alias("bar_start")
+    def __init__(self, spark: SparkSession, folder: str, forests: Forests | None = None):
+        self._forests = forests
+        scores = "" if forests is None else ", raw_score double, anomaly_label int"
         self._bars = VersionedTable.create(
-            spark, f"{folder}/bars", PARTIAL_BAR_FIELDS, Layout("day", "bar_start")
+            spark, f"{folder}/bars", LIVE_BAR_FIELDS + scores, Layout("day", "bar_start")
         )
         self._ledger = VersionedTable.create(
             spark,
@@ -55,17 +53,17 @@ class LiveBars:
         # After a stop between the two writes, the batch id keeps the bars from being added twice.
         trades = distinct_trades(ticks, ["ts", "reported_at", "quantity"])
         new = materialize(self._ledger.unseen(trades, ["tick_id"]))
-        parts = partial_bars(new, ["symbol", self._bar_start])
-        self._bars.merge(parts, lambda rows: merge_partial_bars(rows, LIVE_BAR_KEY), batch_id)
+        parts = partial_bars(new, ["symbol", interval_start("ts", BAR_MINUTES).alias("bar_start")])
+        self._bars.merge(parts, self._revise, batch_id)
         self._ledger.append(new)
 
     def read(self) -> DataFrame:
-        return finish_bars(self._bars.read(), LIVE_BAR_KEY)
+        return self._bars.read().drop("first_trade", "last_trade")
 
-    def read_touched_by(self, ticks: DataFrame) -> DataFrame:
-        touched = materialize(ticks.select("symbol", self._bar_start).distinct())
-        bars = self._bars.read_near(touched).join(touched, list(LIVE_BAR_KEY), "left_semi")
-        return finish_bars(bars, LIVE_BAR_KEY)
+    def _revise(self, parts: DataFrame) -> DataFrame:
+        merged = merge_partial_bars(parts, LIVE_BAR_KEY)
+        bars = finish_bars(merged, [*LIVE_BAR_KEY, "first_trade", "last_trade"])
+        return bars if self._forests is None else score_batch(materialize(bars), self._forests)
 
 
 def stream_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,22 +113,18 @@ def stream_ticks_to_scores(
 
 
 def score_hourly_bars(ticks: DataFrame, forests: Forests, folder: str) -> LiveJob:
-    """Keep ``scored_bars`` current. Late and priceless ticks go to ``quarantine`` with a reason."""
+    """Keep scored ``bars`` current. Late and priceless ticks go to ``quarantine`` with a reason."""
     spark = ticks.sparkSession
-    bars = LiveBars(spark, folder)
+    bars = LiveBars(spark, folder, forests)
     quarantine = BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['trade_ticks']}, reason string")
-    scored = VersionedTable.create(
-        spark, f"{folder}/scored_bars", SCORED_BAR_FIELDS, Layout("day", "bar_start")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", _fault())
         quarantine.write(batch_id, lambda: checked.where("reason is not null"))
-        punctual = checked.where("reason is null")
-        bars.add(punctual, batch_id)
-        scored.replace_groups(score_batch(bars.read_touched_by(punctual), forests), LIVE_BAR_KEY)
+        bars.add(checked.where("reason is null"), batch_id)
 
-    return LiveJob([for_each_batch(ticks, folder, handle)], scored.read)
+    writer = for_each_batch(ticks, folder, handle)
+    return LiveJob([writer], lambda: bars.read().drop("high", "low", "close", "volume"))
 
 
 def stream_running_profile(
@@ -153,8 +147,12 @@ def keep_price_profile(ticks: DataFrame, folder: str) -> LiveJob:
     table = VersionedTable.create(
         ticks.sparkSession, f"{folder}/profile", profile.schema, Layout("hash", "symbol")
     )
-    writer = for_each_batch(profile, folder, lambda batch, _: table.replace_groups(batch, SYMBOL))
-    return LiveJob([writer.outputMode("update")], table.read)
+
+    def publish(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
+        table.replace_groups(changed, changed.select("symbol"))
+
+    return LiveJob([for_each_batch(profile, folder, publish).outputMode("update")], table.read)
 
 
 def _fault() -> Column:
