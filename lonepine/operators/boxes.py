@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import TOLERANCE, is_finite
-from lonepine.operators.quantiles import QUARTILES, quantiles
-from lonepine.operators.skew import (
-    WEIGHT,
-    attach,
-    crowded_groups,
-    map_groups,
-    split_crowded,
-    tally,
-    union_all,
-)
+from lonepine.operators.quantiles import QUARTILES, span_bin
+from lonepine.operators.skew import attach, crowded_groups, map_groups, split_crowded, union_all
 from lonepine.sources.scratch import materialize
 
 FENCE_REACH = 1.5
 
-TRIM_FIELDS = "n bigint, rounds int, kept bigint, min_value double, max_value double"
+# After this many guesses a trim waits for finer spans, which bounds what one pass adds to a task.
+MOST_GUESSES = 48
+
+Number = TypeVar("Number", float, Column)
+
+TRIM_FIELDS = (
+    "n bigint, rounds int, kept bigint, min_value double, max_value double, guessed array<double>"
+)
 
 
 def mark_outliers(rows: DataFrame, boxes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -51,71 +51,90 @@ def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     """Remove each group's outliers again and again, until its new box has none.
 
     Returns ``n``, the number of ``rounds`` that removed something, and how many of the finite
-    values are ``kept`` with their ``min_value`` and ``max_value``. A group whose distinct values
-    fit in a task is finished there; the larger ones are trimmed together by Spark passes.
-    """
-    values = rows.where(is_finite(value)).select(
-        *keys, F.col(value).cast("double").alias("value"), F.lit(1).alias(WEIGHT)
-    )
-    in_one_task, too_many = split_crowded(values, keys, crowded_groups(values, keys))
-    if too_many is not None:
-        levels = tally(too_many, [*keys, "value"])
-        few_levels, too_many = split_crowded(levels, keys, crowded_groups(levels, keys))
-        in_one_task = in_one_task.unionByName(few_levels)
-    trimmed = map_groups(in_one_task, keys, _trim_in_task, TRIM_FIELDS)
-    return trimmed if too_many is None else trimmed.unionByName(_trim_by_passes(too_many, keys))
+    values are ``kept`` with their ``min_value`` and ``max_value``.
 
-
-def _fences(q1, q3):
-    """The least and greatest value that is no outlier, from numbers or from columns."""
+    An ordinary group is trimmed in one task. For a crowded one the task gets counts for spans of
+    values instead, and reports where it had to guess. Spark cuts those spans finer until nothing
+    is guessed, which takes a few passes however often the group is trimmed.
+    """
+    if not keys:
+        return trim_until_stable(rows.withColumn("_all", F.lit(0)), ["_all"], value).drop("_all")
+    values = rows.where(is_finite(value)).select(*keys, F.col(value).cast("double").alias("value"))
+    ordinary, crowded = split_crowded(values, keys, crowded_groups(values, keys))
+    single_values = ordinary.selectExpr(*keys, "value as low", "value as high", "1 as rows")
+    outcomes = [map_groups(single_values, keys, _trim, TRIM_FIELDS)]
+    if crowded is not None:
+        outcomes += _trim_on_spans(crowded, keys)
+    return union_all(outcomes).drop("guessed")
+
+
+def _fences(q1: Number, q3: Number) -> tuple[Number, Number]:
+    """The least and the greatest value that is no outlier."""
     reach = FENCE_REACH * (q3 - q1)
     return q1 - reach - TOLERANCE, q3 + reach + TOLERANCE
 
 
-def _trim_in_task(levels: pa.Table) -> pa.Table:
-    levels = levels.sort_by("value")
-    values = levels["value"].to_numpy()
-    before = np.concatenate([[0], np.cumsum(levels[WEIGHT].to_numpy())])
+def _trim_on_spans(values: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    measures = [F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows")]
+    too_coarse = values.groupBy(*keys).agg(*measures)
+    fine_enough = too_coarse.limit(0)
+    while True:
+        finer = (
+            attach(values, too_coarse, keys)
+            .where(value.between(low, high))
+            .groupBy(*keys, low.alias("_span"), span_bin(value, low, high).alias("_bin"))
+            .agg(*measures)
+        )
+        spans = materialize(fine_enough.unionByName(finer.drop("_span", "_bin")))
+        outcomes = materialize(map_groups(spans, keys, _trim, TRIM_FIELDS))
+        yield outcomes.where("size(guessed) = 0")
+        guesses = outcomes.where("size(guessed) > 0").select(*keys, "guessed")
+        if guesses.isEmpty():
+            return
+        spans, guessed = attach(spans, guesses, keys), F.array_contains("guessed", low)
+        too_coarse = spans.where(guessed).drop("guessed")
+        fine_enough = spans.where(~guessed).drop("guessed")
+
+
+def _trim(spans: pa.Table) -> pa.Table:
+    """Trim one group. ``guessed`` has the lower ends of the spans that were too coarse for it."""
+    spans = spans.sort_by("low")
+    low, high, rows = (spans[name].to_numpy() for name in ("low", "high", "rows"))
+    before = np.concatenate([[0], np.cumsum(rows)])
+    guessed = set()
+
+    def value_at(rank: int) -> float:
+        at = np.searchsorted(before, rank, "right") - 1
+        if low[at] == high[at]:
+            return low[at]
+        guessed.add(low[at])
+        return np.interp(rank, [before[at], before[at + 1] - 1], [low[at], high[at]])
+
+    def rank_of(fence: float, side: str) -> int:
+        at = np.searchsorted(high, fence, side)
+        if at == np.searchsorted(low, fence, side):
+            return before[at]
+        guessed.add(low[at])
+        return int(np.interp(fence, [low[at], high[at]], [before[at] + 1, before[at + 1] - 1]))
 
     def quantile(fraction: float) -> float:
-        position = fraction * (before[end] - before[start] - 1)
-        ranks = before[start] + np.array([math.floor(position), math.ceil(position)])
-        lower, upper = values[np.searchsorted(before, ranks, "right") - 1]
+        position = start + fraction * (end - start - 1)
+        lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
         return lower + (upper - lower) * (position % 1)
 
-    start, end, trims = 0, len(values), 0
+    start, end, trims = 0, before[-1], 0
     while True:
-        low, high = _fences(quantile(0.25), quantile(0.75))
-        if not (values[start] < low or values[end - 1] > high):
+        least, greatest = _fences(quantile(0.25), quantile(0.75))
+        inside = max(start, rank_of(least, "left")), min(end, rank_of(greatest, "right"))
+        if inside == (start, end) or inside[0] >= inside[1] or len(guessed) >= MOST_GUESSES:
             break
-        start = max(start, np.searchsorted(values, low, "left"))
-        end = min(end, np.searchsorted(values, high, "right"))
-        trims += 1
-    outcome = [before[-1], trims, before[end] - before[start], values[start], values[end - 1]]
-    return pa.table([[x] for x in outcome], ["n", "rounds", "kept", "min_value", "max_value"])
-
-
-def _trim_by_passes(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    inside = F.col("side").isNull()
-    remaining, finished = levels, []
-    while not remaining.isEmpty():
-        boxes = quantiles(remaining, keys, ["value"], weight=WEIGHT)
-        outcome = materialize(
-            mark_outliers(remaining, boxes, keys, "value")
-            .groupBy(*keys)
-            .agg(
-                F.lit(len(finished)).alias("rounds"),
-                F.sum(F.when(inside, F.col(WEIGHT))).alias("kept"),
-                F.min(F.when(inside, F.col("value"))).alias("min_value"),
-                F.max(F.when(inside, F.col("value"))).alias("max_value"),
-                F.bool_and(inside).alias("stable"),
-            )
-        )
-        finished.append(outcome.where("stable").drop("stable"))
-        remaining = (
-            attach(levels, outcome, keys)
-            .where("not stable and value between min_value and max_value")
-            .select(*levels.columns)
-        )
-    sizes = levels.groupBy(*keys).agg(F.sum(WEIGHT).alias("n"))
-    return attach(union_all(finished), sizes, keys)
+        (start, end), trims = inside, trims + 1
+    outcome = {
+        "n": before[-1],
+        "rounds": trims,
+        "kept": end - start,
+        "min_value": value_at(start),
+        "max_value": value_at(end - 1),
+    }
+    return pa.Table.from_pylist([outcome | {"guessed": sorted(guessed)}])

@@ -26,7 +26,10 @@ AXES_TYPE = "array<struct<eigenvalue double, variance_share double, loadings arr
 def standardize(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Add ``z_<feature>``, by the group's population deviation. A constant feature gives 0."""
     scales = moments(rows, keys, features).select(*keys, "means", "deviations")
-    z_scores = (z.alias(f"z_{name}") for name, z in zip(features, _z_scores(features)))
+    z_scores = (
+        _ratio(F.col(name) - F.col("means")[i], F.col("deviations")[i]).alias(f"z_{name}")
+        for i, name in enumerate(features)
+    )
     return attach(rows, scales, keys).select(*rows.columns, *z_scores)
 
 
@@ -53,23 +56,27 @@ def project(
 
     ``distance_sq`` is the squared distance from the centre, in deviations along each of them.
     """
-    model = _with_axes(rows, keys, features, count).select(*keys, "means", "deviations", "axes")
-    z_scores = {f"_z{place}": z for place, z in enumerate(_z_scores(features))}
+    model = _with_axes(rows, keys, features, count)
+    # Scaling and rotation are folded into one factor per feature, so that a row costs little.
+    constants = {f"_mean{i}": F.col("means")[i] for i in range(len(features))}
     coordinates, distance_sq = {}, F.lit(0.0)
     for place in range(count):
         name, axis = f"pc{place + 1}", F.col("axes")[place]
-        coordinates[name] = sum(F.col(z) * axis["loadings"][i] for i, z in enumerate(z_scores))
-        distance_sq += F.coalesce(F.try_divide(F.pow(name, 2), axis["eigenvalue"]), F.lit(0.0))
-    projected = attach(rows, model, keys).withColumns(z_scores).withColumns(coordinates)
+        terms = []
+        for i, feature in enumerate(features):
+            constants[f"_{name}_{i}"] = _ratio(axis["loadings"][i], F.col("deviations")[i])
+            terms.append((F.col(feature) - F.col(f"_mean{i}")) * F.col(f"_{name}_{i}"))
+        constants[f"_{name}_precision"] = _ratio(F.lit(1.0), axis["eigenvalue"])
+        coordinates[name] = sum(terms)
+        distance_sq += F.pow(name, 2) * F.col(f"_{name}_precision")
+    projected = attach(rows, model.withColumns(constants).select(*keys, *constants), keys)
+    projected = projected.withColumns(coordinates)
     return projected.select(*rows.columns, *coordinates, distance_sq.alias("distance_sq"))
 
 
-def _z_scores(features: Sequence[str]) -> list[Column]:
-    means, deviations = F.col("means"), F.col("deviations")
-    return [
-        F.coalesce(F.try_divide(F.col(name) - means[place], deviations[place]), F.lit(0.0))
-        for place, name in enumerate(features)
-    ]
+def _ratio(dividend: Column, divisor: Column) -> Column:
+    """0 where the divisor is 0, as for a constant feature."""
+    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
 def _with_axes(

@@ -14,19 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import finite_or_null, is_finite
-from lonepine.operators.skew import (
-    SHARDS,
-    attach,
-    crowded_groups,
-    row_weight,
-    split_crowded,
-    union_all,
-)
+from lonepine.operators.skew import attach, crowded_groups, row_weight, split_crowded, union_all
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_CUT = 4096
+SPAN = ("_low", "_high", "_rows", "_within")
 
 
 def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -52,51 +46,46 @@ def quantiles(
     """
     if accuracy and weight:
         raise ValueError("a sketch needs unweighted rows")
-    wanted = list(fractions.values())
     values = rows.select(
         *keys, row_weight(weight).alias("_weight"), *(finite_or_null(f).alias(f) for f in features)
     )
 
-    def per_feature(
-        table: DataFrame, found: Callable[[Column], Column], *more: Callable[[Column], list[Column]]
-    ) -> DataFrame:
-        def summary(name: str) -> Column:
-            points = found(F.col(name))
-            others = (aggregate for measure in more for aggregate in measure(F.col(name)))
-            named = (points[place].alias(label) for place, label in enumerate(fractions))
-            return F.struct(F.lit(name).alias("feature"), *others, *named)
-
-        summaries = table.groupBy(*keys).agg(F.array(*map(summary, features)).alias("_all"))
-        return summaries.select(*keys, F.inline("_all"))
+    def per_feature(table: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
+        summaries = (
+            F.struct(F.lit(name).alias("feature"), *further(F.col(name)), *measures(F.col(name)))
+            for name in features
+        )
+        gathered = table.groupBy(*keys).agg(F.array(*summaries).alias("_all"))
+        return gathered.select(*keys, F.inline("_all"))
 
-    def exact(value: Column) -> Column:
-        return F.percentile(value, wanted, F.col("_weight"))
+    def built_in(value: Column) -> list[Column]:
+        if accuracy:
+            points = F.percentile_approx(value, list(fractions.values()), accuracy)
+        else:
+            points = F.percentile(value, list(fractions.values()), F.col("_weight"))
+        return [points[place].alias(name) for place, name in enumerate(fractions)]
 
-    if accuracy:
-        return per_feature(values, lambda v: F.percentile_approx(v, wanted, accuracy), further)
-    crowded = crowded_groups(values, keys)
+    crowded = None if accuracy else crowded_groups(values, keys)
     if crowded is None:
-        return per_feature(values, exact, further)
-
-    groups = materialize(
-        per_feature(
-            attach(values, crowded, keys, "left"),
-            lambda value: exact(F.when(F.col(SHARDS).isNull(), value)),
-            further,
-            lambda value: [F.struct(*_span_measures(value)).alias("_span")],
-        )
-    )
+        return per_feature(values, built_in)
+    ordinary, large = split_crowded(values, keys, crowded)
+    spans = materialize(per_feature(large, _span_measures))
     by_feature = [*keys, "feature"]
-    still_open = F.col(next(iter(fractions))).isNull() & (F.col("_span._rows") > 0)
-    _, crowded_values = split_crowded(values, keys, crowded)
     narrowed = _narrow(
-        feature_values(crowded_values, [*keys, "_weight"], features),
-        groups.where(still_open).select(*by_feature, "_span.*"),
+        feature_values(large, [*keys, "_weight"], features),
+        spans.select(*by_feature, *SPAN),
         by_feature,
         fractions,
     )
-    completed = attach(groups.where(still_open).drop(*fractions), narrowed, by_feature)
-    return groups.where(~still_open).unionByName(completed).drop("_span")
+    found = attach(spans.drop(*SPAN), narrowed, by_feature, "left")
+    return found.unionByName(per_feature(ordinary, built_in)) if keys else found
+
+
+def span_bin(value: Column, low: Column, high: Column) -> Column:
+    """Cuts the values of a span into bins that keep their order, and always into at least two."""
+    # Halving keeps the differences finite.
+    share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
+    return F.when(value == high, BINS_PER_CUT + 1).otherwise(F.floor(share * BINS_PER_CUT))
 
 
 def _narrow(
@@ -125,13 +114,8 @@ def _cut(
     values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
-    # Halving keeps the differences finite. The top value gets its own bin, so every cut narrows.
-    share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    bin_no = (
-        F.when(F.col("_rows") <= rows_per_task(values.sparkSession), value)
-        .when(value == high, BINS_PER_CUT + 1)
-        .otherwise(F.floor(share * BINS_PER_CUT))
-    )
+    few_rows = F.col("_rows") <= rows_per_task(values.sparkSession)
+    bin_no = F.when(few_rows, value).otherwise(span_bin(value, low, high))
     bins = (
         attach(values, spans, keys)
         .where(value.between(low, high))

@@ -34,10 +34,17 @@ class LiveJob:
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
-        queries = [writer.trigger(availableNow=True).start() for writer in self.writers]
+        return self._finish([writer.trigger(availableNow=True).start() for writer in self.writers])
+
+    def run(self, every: str | None = None) -> DataFrame:
+        """Catch up, or with an interval keep going until the queries are stopped."""
+        return self.catch_up() if every is None else self._finish(self.start(every))
+
+    def _finish(self, queries: Sequence[StreamingQuery]) -> DataFrame:
+        """Wait for all queries. If one fails, the others are stopped and its error is raised."""
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()

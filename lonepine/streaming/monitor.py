@@ -27,6 +27,7 @@ def live_monitor(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    every: str | None = None,
     params: ForestParams = MAIN_PARAMS,
 ) -> DataFrame:
     """Every polled bar of a trained symbol, scored by forests trained on the daily bars."""
@@ -37,7 +38,7 @@ def live_monitor(
         output_folder(spark, output_dir, "monitor"),
         params,
     )
-    return job.catch_up()
+    return job.run(every)
 
 
 def monitor(

@@ -20,10 +20,12 @@ CURRENT_BAR_FIELDS = (
 )
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """The opening price of every complete polled bar, as delivered."""
     polls = stream_table(spark, data_dir, "poll_bars")
-    return ingest_polls(polls, output_folder(spark, output_dir, "ingest")).catch_up()
+    return ingest_polls(polls, output_folder(spark, output_dir, "ingest")).run(every)
 
 
 def ingest_polls(polls: DataFrame, folder: str) -> LiveJob:
@@ -43,11 +45,11 @@ def dropped_rows(spark: SparkSession, folder: str) -> int:
 
 
 def stream_bar_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The current version of every polled bar."""
     polls = stream_table(spark, data_dir, "poll_bars")
-    return keep_current_bars(polls, output_folder(spark, output_dir, "bar-upsert")).catch_up()
+    return keep_current_bars(polls, output_folder(spark, output_dir, "bar-upsert")).run(every)
 
 
 def keep_current_bars(polls: DataFrame, folder: str) -> LiveJob:

@@ -37,11 +37,13 @@ ALERT_FIELDS = (
 )
 
 
-def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every clean polled bar under its symbol's saved forest, on the raw and the history scale."""
     folder = output_folder(spark, output_dir, "score")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return score_polls(polls, *_saved_detector(spark, data_dir), folder).catch_up()
+    return score_polls(polls, *_saved_detector(spark, data_dir), folder).run(every)
 
 
 def score_polls(polls: DataFrame, forests: Forests, ranges: DataFrame, folder: str) -> LiveJob:
@@ -68,11 +70,13 @@ def score_polls(polls: DataFrame, forests: Forests, ranges: DataFrame, folder: s
     return LiveJob([for_each_batch(polls, folder, handle)], log.read)
 
 
-def stream_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """The score of each poll's newest bar, where that bar is clean."""
     folder = output_folder(spark, output_dir, "latest")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return score_newest_bars(polls, saved_forests(spark, data_dir, "main"), folder).catch_up()
+    return score_newest_bars(polls, saved_forests(spark, data_dir, "main"), folder).run(every)
 
 
 def score_newest_bars(polls: DataFrame, forests: Forests, folder: str) -> LiveJob:
@@ -142,12 +146,12 @@ def store_scored_polls(
 
 
 def stream_first_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """One alert for each live bar that was ever anomalous, from the first poll that showed it."""
     folder = output_folder(spark, output_dir, "alerts")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return alert_once_per_bar(polls, *_saved_detector(spark, data_dir), folder).catch_up()
+    return alert_once_per_bar(polls, *_saved_detector(spark, data_dir), folder).run(every)
 
 
 def alert_once_per_bar(

@@ -66,10 +66,12 @@ class LiveBars:
         return bars if self._forests is None else score_batch(materialize(bars), self._forests)
 
 
-def stream_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly bars of all trades in the feed, each trade counted once."""
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return keep_hourly_bars(ticks, output_folder(spark, output_dir, "bars")).catch_up()
+    return keep_hourly_bars(ticks, output_folder(spark, output_dir, "bars")).run(every)
 
 
 def keep_hourly_bars(ticks: DataFrame, folder: str) -> LiveJob:
@@ -79,11 +81,11 @@ def keep_hourly_bars(ticks: DataFrame, folder: str) -> LiveJob:
 
 
 def stream_closed_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The hourly bars that are final, because no punctual trade can change them any more."""
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return publish_closed_bars(ticks, output_folder(spark, output_dir, "closed-bars")).catch_up()
+    return publish_closed_bars(ticks, output_folder(spark, output_dir, "closed-bars")).run(every)
 
 
 def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
@@ -104,12 +106,12 @@ def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
 
 
 def stream_ticks_to_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Hourly bars of the punctual trades, scored with the saved main forests."""
     folder = output_folder(spark, output_dir, "tick-scores")
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return score_hourly_bars(ticks, saved_forests(spark, data_dir, "main"), folder).catch_up()
+    return score_hourly_bars(ticks, saved_forests(spark, data_dir, "main"), folder).run(every)
 
 
 def score_hourly_bars(ticks: DataFrame, forests: Forests, folder: str) -> LiveJob:
@@ -128,11 +130,11 @@ def score_hourly_bars(ticks: DataFrame, forests: Forests, folder: str) -> LiveJo
 
 
 def stream_running_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Summary statistics of all trade prices delivered so far, per symbol."""
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return keep_price_profile(ticks, output_folder(spark, output_dir, "live-profile")).catch_up()
+    return keep_price_profile(ticks, output_folder(spark, output_dir, "live-profile")).run(every)
 
 
 def keep_price_profile(ticks: DataFrame, folder: str) -> LiveJob:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lonepine.plans.common_sql import CLEAN_BARS_SQL
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -18,6 +23,30 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def clean_bars_frame(data_dir: str) -> pd.DataFrame:
+    """The clean daily bars by rising id, found without Spark."""
+    return run_sql(f"SELECT * FROM {CLEAN_BARS_SQL} ORDER BY bar_id", data_dir).to_pandas()
+
+
+def frame(result: DataFrame, *order: str) -> pd.DataFrame:
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, run_sql(sql, data_dir))
 
