@@ -1,9 +1,9 @@
 """Quantiles per group, exact for groups of any size.
 
-Spark's ``percentile`` gathers a group's distinct values in one task, so it only serves ordinary
-groups. A crowded group starts as one span of values. Each pass over the data cuts the open spans
-into bins and keeps just the bins that hold a wanted rank, until these are single values. A pass
-shuffles only counts, and copes with thousands of times more rows than the one after it.
+An ordinary group's values are gathered and sorted. A crowded group starts as one span of values
+instead. Each pass over the data cuts the open spans into bins and keeps just the bins that hold a
+wanted rank, until these are single values. A pass shuffles only counts, and copes with thousands
+of times more rows than the one after it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import finite_or_null, is_finite
-from lonepine.operators.skew import attach, crowded_groups, row_weight, split_crowded, union_all
+from lonepine.operators.skew import attach, crowded_groups, split_crowded, union_all
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_CUT = 4096
-SPAN = ("_low", "_high", "_rows", "_within")
+SPAN = ("_low", "_high", "_rows")
+
+Measures = Callable[[Column], list[Column]]
 
 
 def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -34,51 +36,47 @@ def quantiles(
     keys: Sequence[str],
     features: Sequence[str],
     fractions: Mapping[str, float] = QUARTILES,
-    weight: str | None = None,
     accuracy: int | None = None,
-    further: Callable[[Column], list[Column]] = lambda value: [],
+    further: Measures = lambda value: [],
 ) -> DataFrame:
     """One row per group and ``feature``, with a column for each named fraction.
 
     Only finite values count. Quantiles are exact and linearly interpolated, unless an ``accuracy``
     asks for a one-pass sketch whose rank is off by at most one in so many rows. ``further`` may
-    give more aggregates of a feature, which are computed in the same pass.
+    give more aggregates of a feature, which are computed along the way.
     """
-    if accuracy and weight:
-        raise ValueError("a sketch needs unweighted rows")
-    values = rows.select(
-        *keys, row_weight(weight).alias("_weight"), *(finite_or_null(f).alias(f) for f in features)
-    )
+    values = rows.select(*keys, *(finite_or_null(name).alias(name) for name in features))
 
-    def per_feature(table: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
+    def per_feature(table: DataFrame, measures: Measures) -> DataFrame:
         summaries = (
             F.struct(F.lit(name).alias("feature"), *further(F.col(name)), *measures(F.col(name)))
             for name in features
         )
         gathered = table.groupBy(*keys).agg(F.array(*summaries).alias("_all"))
-        return gathered.select(*keys, F.inline("_all"))
+        return gathered.select(*keys, F.inline_outer("_all"))
 
-    def built_in(value: Column) -> list[Column]:
-        if accuracy:
-            points = F.percentile_approx(value, list(fractions.values()), accuracy)
-        else:
-            points = F.percentile(value, list(fractions.values()), F.col("_weight"))
+    def sketched(value: Column) -> list[Column]:
+        points = F.percentile_approx(value, list(fractions.values()), accuracy)
         return [points[place].alias(name) for place, name in enumerate(fractions)]
 
-    crowded = None if accuracy else crowded_groups(values, keys)
+    def by_sorting(table: DataFrame) -> DataFrame:
+        listed = per_feature(table, lambda v: [F.sort_array(F.collect_list(v)).alias("_sorted")])
+        found = {name: _from_sorted(fraction) for name, fraction in fractions.items()}
+        return listed.withColumns(found).drop("_sorted")
+
+    if accuracy:
+        return per_feature(values, sketched)
+    limit = max(1, rows_per_task(rows.sparkSession) // len(features))
+    ordinary, crowded = split_crowded(values, keys, crowded_groups(values, keys, limit))
     if crowded is None:
-        return per_feature(values, built_in)
-    ordinary, large = split_crowded(values, keys, crowded)
-    spans = materialize(per_feature(large, _span_measures))
+        return by_sorting(ordinary)
     by_feature = [*keys, "feature"]
-    narrowed = _narrow(
-        feature_values(large, [*keys, "_weight"], features),
-        spans.select(*by_feature, *SPAN),
-        by_feature,
-        fractions,
+    spans = materialize(per_feature(crowded, _span_measures))
+    narrowed = _by_narrowing(
+        feature_values(crowded, keys, features), spans.select(*by_feature, *SPAN), fractions
     )
     found = attach(spans.drop(*SPAN), narrowed, by_feature, "left")
-    return found.unionByName(per_feature(ordinary, built_in)) if keys else found
+    return found.unionByName(by_sorting(ordinary)) if keys else found
 
 
 def span_bin(value: Column, low: Column, high: Column) -> Column:
@@ -88,59 +86,56 @@ def span_bin(value: Column, low: Column, high: Column) -> Column:
     return F.when(value == high, BINS_PER_CUT + 1).otherwise(F.floor(share * BINS_PER_CUT))
 
 
-def _narrow(
-    values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    spans = spans.withColumns({"_below": F.lit(0).cast("long"), "_total": F.col("_within")})
+def _from_sorted(fraction: float) -> Column:
+    position = (F.size("_sorted") - 1) * fraction
+    lower, upper = (F.get("_sorted", near(position).cast("int")) for near in (F.floor, F.ceil))
+    return lower + (upper - lower) * (position % 1)
+
+
+def _by_narrowing(values: DataFrame, spans: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    keys = spans.drop(*SPAN).columns
+    spans = spans.withColumns({"_below": F.lit(0).cast("long"), "_total": F.col("_rows")})
     settled = []
     while not settled or not spans.isEmpty():
         cut = materialize(_cut(values, spans, keys, list(fractions.values())))
         settled.append(cut.where("_low = _high"))
         spans = cut.where("_low < _high")
-    found = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
+    found = (_from_spans(fraction).alias(name) for name, fraction in fractions.items())
     return union_all(settled).groupBy(*keys).agg(*found)
 
 
 def _span_measures(value: Column) -> list[Column]:
-    return [
-        F.min(value).alias("_low"),
-        F.max(value).alias("_high"),
-        F.count(value).alias("_rows"),
-        F.sum(F.when(value.isNotNull(), F.col("_weight"))).alias("_within"),
-    ]
+    return [measure(value).alias(name) for measure, name in zip((F.min, F.max, F.count), SPAN)]
 
 
 def _cut(
-    values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: Sequence[float]
+    values: DataFrame, spans: DataFrame, keys: Sequence[str], fractions: list[float]
 ) -> DataFrame:
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
-    few_rows = F.col("_rows") <= rows_per_task(values.sparkSession)
+    few_rows = F.col("_rows") <= min(BINS_PER_CUT, rows_per_task(values.sparkSession))
     bin_no = F.when(few_rows, value).otherwise(span_bin(value, low, high))
-    bins = (
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys, "_below").orderBy("_bin"))
+    return (
         attach(values, spans, keys)
         .where(value.between(low, high))
         .groupBy(*keys, "_below", "_total", bin_no.alias("_bin"))
         .agg(*_span_measures(value))
+        .withColumn("_below", F.col("_below") + so_far - F.col("_rows"))
+        .where(F.exists(F.lit(fractions), lambda fraction: _borders_on(_position(fraction))))
+        .drop("_bin")
     )
-    so_far = F.sum("_within").over(Window.partitionBy(*keys, "_below").orderBy("_bin"))
-    wanted = F.lit(False)
-    for fraction in fractions:
-        position = _position(fraction)
-        wanted = wanted | _holds(F.floor(position)) | _holds(F.ceil(position))
-    below = F.col("_below") + so_far - F.col("_within")
-    return bins.withColumn("_below", below).where(wanted).drop("_bin")
 
 
-def _position(fraction: float) -> Column:
+def _position(fraction: Column | float) -> Column:
     return (F.col("_total") - 1) * fraction
 
 
-def _holds(rank: Column) -> Column:
-    return (rank >= F.col("_below")) & (rank < F.col("_below") + F.col("_within"))
+def _borders_on(position: Column) -> Column:
+    """Whether a span holds one of the two ranks between which ``position`` lies."""
+    return (position > F.col("_below") - 1) & (position < F.col("_below") + F.col("_rows"))
 
 
-def _interpolate(fraction: float) -> Column:
-    position = _position(fraction)
-    lower = F.max(F.when(_holds(F.floor(position)), F.col("_low")))
-    upper = F.max(F.when(_holds(F.ceil(position)), F.col("_low")))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+def _from_spans(fraction: float) -> Column:
+    neighbour = F.when(_borders_on(_position(fraction)), F.col("_low"))
+    lower, upper = F.min(neighbour), F.max(neighbour)
+    return lower + (upper - lower) * F.max(_position(fraction) % 1)

@@ -5,9 +5,9 @@ from contextlib import ExitStack
 
 import pytest
 
-from lonepine.session import BROADCAST_BYTES, ROWS_PER_TASK, TABLE_BUCKETS, build_session
+from lonepine.session import TABLE_BUCKETS, build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
+from tests.support import NO_BROADCASTS, SMALL_TASKS, session_settings
 
 pytest.register_assert_rewrite("tests.forest_checks")
 
@@ -52,10 +52,10 @@ def configure(spark):
 @pytest.fixture
 def small_tasks(configure):
     """Make the largest groups of the test tables count as crowded."""
-    configure({ROWS_PER_TASK: "150"})
+    configure(SMALL_TASKS)
 
 
 @pytest.fixture
 def as_on_a_cluster(configure, small_tasks):
     """Take the ways meant for huge tables: split crowded groups and broadcast nothing."""
-    configure({BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NO_BROADCASTS)

@@ -1,6 +1,7 @@
 """Isolation trees the slow and obvious way, to hold the library's results against."""
 
 import math
+from random import Random
 
 import numpy as np
 
@@ -45,11 +46,30 @@ def plain_mean_paths(trees, points, standard=False):
     return np.array(means)[where]
 
 
-def expected_paths(training, points, sample_size, standard=False, trees=100):
+def expected_paths(training, points, sample_size, standard=False, trees=800):
     """An estimate of the path lengths that any correctly grown forest gives on average."""
-    training, random = _matrix(training), np.random.default_rng(7)
-    samples = (random.permutation(training)[:sample_size] for _ in range(trees))
-    return plain_mean_paths([plain_tree(s, random, standard) for s in samples], points, standard)
+    training, random = _matrix(training).tolist(), Random(7)
+    distinct, where = np.unique(_matrix(points), axis=0, return_inverse=True)
+    points, totals = distinct.tolist(), [0.0] * len(distinct)
+    size, features = min(sample_size, len(training)), range(len(points[0]))
+
+    def follow(rows, passengers, depth):
+        choices = [f for f in features if len({r[f] for r in rows}) > 1] if standard else features
+        if len(rows) < 2 or 2**depth >= size or not choices or not passengers:
+            length = depth + unfinished_steps(len(rows), standard)
+            for passenger in passengers:
+                totals[passenger] += length
+            return
+        f = random.choice(choices)
+        column = [row[f] for row in rows]
+        cut = random.uniform(min(column), max(column))
+        for below in (True, False):
+            going = [passenger for passenger in passengers if (points[passenger][f] < cut) == below]
+            follow([row for row in rows if (row[f] < cut) == below], going, depth + 1)
+
+    for _ in range(trees):
+        follow(random.sample(training, size), range(len(points)), 0)
+    return np.array(totals)[where] / trees
 
 
 def trees_of(nodes):

@@ -13,6 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lonepine.plans.common_sql import CLEAN_BARS_SQL
+from lonepine.session import BROADCAST_BYTES, ROWS_PER_TASK
+
+SMALL_TASKS = {ROWS_PER_TASK: "150"}
+NO_BROADCASTS = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -1,5 +1,7 @@
 """Every job with a fixed result gives what its SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lonepine.plans import (
@@ -17,7 +19,7 @@ from lonepine.plans import (
     saved_scoring_sql,
 )
 from lonepine.streaming import polls, polls_sql, scoring, scoring_sql, ticks, ticks_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import NO_BROADCASTS, SMALL_TASKS, assert_same_rows, run_sql, session_settings
 
 JOBS_WITH_SQL = [
     (history.history_load, history_sql.LOADED_BARS_SQL),
@@ -79,14 +81,35 @@ every_job = pytest.mark.parametrize(
 )
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs of the selected tests a few at a time, since each one barely fills a core."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(6) as threads:
+        return {
+            job: threads.submit(lambda job=job: job(spark, data_dir).toArrow())
+            for job in (item.callspec.params["job"] for item in selected)
+        }
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    far_from_utc = {"spark.sql.session.timeZone": "America/St_Johns"}
+    with session_settings(spark, SMALL_TASKS | NO_BROADCASTS | far_from_utc):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
 @every_job
-def test_on_realistic_tables(spark, sample_dir, job, sql):
-    assert_same_rows(job(spark, sample_dir), run_sql(sql, sample_dir))
+def test_on_realistic_tables(realistic_results, sample_dir, job, sql):
+    assert_same_rows(realistic_results[job].result(), run_sql(sql, sample_dir))
 
 
 @every_job
-def test_on_odd_tables_with_split_groups(spark, odd_dir, as_on_a_cluster, configure, job, sql):
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
+def test_on_odd_tables_with_split_groups(odd_results, odd_dir, job, sql):
     expected = run_sql(sql, odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, odd_dir), expected)
+    assert_same_rows(odd_results[job].result(), expected)
