@@ -63,6 +63,11 @@ class _DetectorParams(Params):
         TypeConverters.toListString,
     )
     threshold = _param("threshold", "the lowest score that is flagged", TypeConverters.toFloat)
+    allowEmpty = _param(
+        "allowEmpty",
+        "without any usable row, give a model that scores nothing instead of failing",
+        TypeConverters.toBoolean,
+    )
 
     def __init__(self) -> None:
         super().__init__()
@@ -75,6 +80,7 @@ class _DetectorParams(Params):
             scaling="batch",
             scaleWithinCols=[],
             threshold=DEFAULT_THRESHOLD,
+            allowEmpty=False,
         )
 
     def _scaling(self) -> str:
@@ -114,7 +120,7 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
         features = self._features(rows)
         points = rows.select(*keys, *features.columns)
         forests = TrainingSet(points, keys, features).fit(params).frozen()
-        if forests.source.isEmpty():
+        if not self.getOrDefault("allowEmpty") and forests.source.isEmpty():
             raise ValueError("cannot fit an isolation forest: no row has usable features")
         ranges = None
         if scaling == "train":

@@ -44,16 +44,19 @@ def grow(
     size = np.full(trees, sample_size, dtype=np.int64)
     grown = []
     for _ in range(levels):
-        seed, splits = seeds[tree_no], size > 1
-        if standard:
+        seed = seeds[tree_no]
+        if width == 1:
+            feature = np.zeros(len(size), np.int32)
+        elif standard:
             spans = (rows.spans(np.full(len(size), feature)) for feature in range(width))
             varying_so_far = np.cumsum([low < high for low, high in spans], axis=0)
             pick = choose_feature(seed, node_no, varying_so_far[-1])
             feature = np.argmax(varying_so_far > pick, axis=0).astype(np.int32)
-            splits &= varying_so_far[-1] > 0
         else:
             feature = choose_feature(seed, node_no, width)
-        threshold = choose_threshold(seed, node_no, *rows.spans(feature))
+        low, high = rows.spans(feature)
+        splits = low < high if standard else size > 1
+        threshold = choose_threshold(seed, node_no, low, high)
         grown.append((tree_no, node_no, np.where(splits, feature, -1), threshold, size))
         children, size = rows.descend(splits, threshold)
         tree_no, node_no = tree_no[children >> 1], 2 * node_no[children >> 1] + (children & 1)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Euler's constant, to the ten places that the published path-length formula uses.
 EULER_GAMMA = 0.5772156649
@@ -20,9 +21,11 @@ WALK_BLOCK = 32_768
 
 def leaf_correction(size: np.ndarray, standard: bool = False) -> np.ndarray:
     """The further steps it would take, on average, to isolate one of ``size`` rows."""
-    rows = np.maximum(size, 2)
+    rows = np.maximum(size, 2.0)
     steps = 2 * (np.log(rows - 1) + EULER_GAMMA) - 2 * (rows - 1) / rows
-    return np.where(size < 2, 0.0, np.where(standard & (size == 2), 1.0, steps))
+    if standard:
+        steps[size == 2] = 1
+    return steps * (size > 1)
 
 
 class Forest:
@@ -32,30 +35,34 @@ class Forest:
     """
 
     def __init__(self, nodes: pa.Table, standard: bool = False):
-        self.tree_numbers, tree = np.unique(nodes["tree_no"].to_numpy(), return_inverse=True)
+        self.tree_numbers = np.sort(pc.unique(nodes["tree_no"]))
         self.trees = len(self.tree_numbers)
+        tree = pc.index_in(nodes["tree_no"], pa.array(self.tree_numbers)).to_numpy()
         node_no, threshold = nodes["node_no"].to_numpy(), nodes["threshold"].to_numpy()
-        address = node_no * self.trees + tree
-        by_address = np.argsort(address)
-        splits = by_address[~np.isnan(threshold[by_address])]
-
-        children = (2 * node_no[splits, None] + [0, 1]).ravel()
-        self.node_no = np.concatenate([np.ones(self.trees, np.int64), children])
-        slot_tree = np.concatenate([np.arange(self.trees), np.repeat(tree[splits], 2)])
-        wanted = self.node_no * self.trees + slot_tree
+        bits = int(node_no.max()).bit_length() + 1
+        address = tree.astype(np.int64) << bits | node_no
+        by_address = np.argsort(address, kind="stable")
+        splits = by_address[np.flatnonzero(~np.isnan(threshold)[by_address])]
+
+        left = address[splits] + node_no[splits]
+        roots = np.arange(self.trees) << bits | 1
+        wanted = np.concatenate([roots, np.column_stack([left, left + 1]).ravel()])
         row = by_address[np.searchsorted(address[by_address], wanted, "right") - 1]
-        present = address[row] == wanted
+        absent = np.flatnonzero(address[row] != wanted)
+        self.node_no = wanted & ((1 << bits) - 1)
+        self.threshold, size = threshold[row], nodes["node_size"].to_numpy()[row]
+        self.threshold[absent], size[absent] = np.nan, 0
 
         first_child = np.zeros(len(address), np.int64)
         first_child[splits] = self.trees + 2 * np.arange(len(splits))
-        self.threshold = np.where(present, threshold[row], np.nan)
-        leaf = np.isnan(self.threshold)
-        self.next = np.where(leaf, np.arange(len(row)), first_child[row])
-        self.feature = np.where(leaf, 0, nodes["feature_no"].to_numpy()[row])
+        inner = np.flatnonzero(~np.isnan(self.threshold))
+        self.next, self.feature = np.arange(len(row)), np.zeros(len(row), np.int64)
+        self.next[inner] = first_child[row[inner]]
+        self.feature[inner] = nodes["feature_no"].to_numpy()[row[inner]]
+
         self.depth = np.frexp(self.node_no)[1] - 1
-        size = np.where(present, nodes["node_size"].to_numpy()[row], 0)
-        self.typical_path = float(leaf_correction(size[: self.trees].max(), standard))
         self.path_length = self.depth + leaf_correction(size, standard)
+        self.typical_path = float(leaf_correction(size[: self.trees], standard).max())
         self._units = np.rint(self.path_length / PATH_UNIT).astype(np.int64)
         self._changes = None
         self._steps = {}
@@ -84,11 +91,11 @@ class Forest:
     def steps(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Trees on one feature as a step function: where each step starts, and its path units."""
         if (first, last) not in self._steps:
-            self._changes = self._changes or self._leaf_changes()
+            self._changes = self._changes or self._path_changes()
             tree, edge, change = self._changes
-            chosen = (tree >= first) & (tree < last)
+            chosen = np.flatnonzero((tree >= first) & (tree < last))
             edge, total = edge[chosen], np.cumsum(change[chosen])
-            settled = np.flatnonzero(edge[:-1] != edge[1:])
+            settled = np.flatnonzero(edge != np.append(edge[1:], np.inf))
             self._steps[first, last] = edge[settled], total[settled]
         return self._steps[first, last]
 
@@ -99,20 +106,25 @@ class Forest:
         blocks = np.array_split(points, 1 + len(points) * (last - first) // WALK_BLOCK)
         return np.concatenate([self._units[self.leaves(b, first, last)].sum(1) for b in blocks])
 
-    def _leaf_changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By rising value: where each leaf's range adds its path, and where it takes it back."""
+    def _path_changes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By rising value, each point at which a tree's path changes: the tree, where, how much."""
         at = tree = np.arange(self.trees)
         low, high = np.full(self.trees, -np.inf), np.full(self.trees, np.inf)
-        found = []
-        while len(at):
-            cut = self.threshold[at]
-            leaf, split = np.flatnonzero(np.isnan(cut)), np.flatnonzero(~np.isnan(cut))
-            units = self._units[at[leaf]]
-            found += [(tree[leaf], low[leaf], units), (tree[leaf], high[leaf], -units)]
-            left, low, high = self.next[at[split]], low[split], high[split]
-            cut = np.clip(cut[split], low, high)
-            at, tree = np.concatenate([left, left + 1]), np.tile(tree[split], 2)
+        trees, edges, levels = [tree], [low], []
+        while len(inner := np.flatnonzero(self.next[at] != at)):
+            at, tree, low, high = at[inner], tree[inner], low[inner], high[inner]
+            cut = np.minimum(np.maximum(self.threshold[at], low), high)
+            trees, edges, levels = [*trees, tree], [*edges, cut], [*levels, at]
+            at, tree = np.concatenate([self.next[at], self.next[at] + 1]), np.tile(tree, 2)
             low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
-        tree, edge, change = (np.concatenate(column) for column in zip(*found))
+
+        # Crossing a cut leads from the last leaf on its left to the first leaf on its right.
+        first_leaf, last_leaf, changes = self._units.copy(), self._units.copy(), []
+        for at in reversed(levels):
+            left = self.next[at]
+            first_leaf[at], last_leaf[at] = first_leaf[left], last_leaf[left + 1]
+            changes.insert(0, first_leaf[left + 1] - last_leaf[left])
+        changes.insert(0, first_leaf[: self.trees])
+        tree, edge, change = map(np.concatenate, (trees, edges, changes))
         order = np.argsort(edge)
         return tree[order], edge[order], change[order]

@@ -156,7 +156,9 @@ def _with_cutoff(
     keys = forests.keys
     if forests.features.width == 1 and not accuracy:
         # Such a forest has one score per step, so its size bounds what the percentile holds.
-        cutoffs = scored.groupBy(*keys).agg(F.percentile(value, fraction).alias("cutoff"))
+        steps = scored.groupBy(*keys, value).count()
+        cutoff = F.percentile(value, fraction, F.col("count"))
+        cutoffs = steps.groupBy(*keys).agg(cutoff.alias("cutoff"))
     else:
         cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy=accuracy)
     return attach(scored, cutoffs.select(*keys, "cutoff"), keys, "left")

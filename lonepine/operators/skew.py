@@ -24,6 +24,7 @@ SHARDS = "_shards"
 
 # A list of this many keys is small enough to be kept in memory and broadcast.
 SHORT_LIST = 10_000
+TINY_BYTES = 64 << 10
 
 TableFunction = Callable[[pa.Table], pa.Table]
 
@@ -78,7 +79,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if table.isLocal():
         return _join(rows, F.broadcast(table), keys, how)
     table = materialize(table)
-    if stored_bytes(table) <= broadcast_bytes(rows.sparkSession):
+    if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how)
     hottest = None
     if not rows.isStreaming:
@@ -149,6 +150,14 @@ def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     return rows.groupBy(*keys).agg(shards.alias(SHARDS)).where(F.col(SHARDS) > 1)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Files can be far smaller than their rows in memory, so all but tiny ones are counted too."""
+    limit, stored = broadcast_bytes(table.sparkSession), stored_bytes(table)
+    if stored > limit:
+        return False
+    return stored < TINY_BYTES or table.count() * 8 * len(table.columns) <= limit
+
+
 def _in_memory(listed: pa.Table, source: DataFrame) -> DataFrame | None:
     return source.sparkSession.createDataFrame(listed, source.schema) if len(listed) else None
 

@@ -80,6 +80,7 @@ def write_holdout(
             sampleSize=params.sample_size,
             seed=params.seed,
             scaleWithinCols=["split"],
+            allowEmpty=True,
         )
         model = Pipeline(stages=[detector]).fit(parts.where("split = 'train'"))
         labelled = model.transform(parts)

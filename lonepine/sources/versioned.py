@@ -62,6 +62,7 @@ class VersionedTable:
         definition = (self._root / "table.json").read_json()
         self.schema = StructType.fromJson(definition["schema"])
         self.layout = Layout(**definition["layout"])
+        self._known_version = 0
 
     @classmethod
     def create(
@@ -77,8 +78,15 @@ class VersionedTable:
 
     @property
     def version(self) -> int:
-        """The number of changes made so far."""
-        return self._load().number
+        """The number of changes made so far. It is found by probing, as a list would be long."""
+        found, step = self._known_version, 1
+        while step:
+            if self._version_file(found + step).exists():
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        self._known_version = found
+        return found
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, as they are now or as they were at ``version``."""
@@ -180,9 +188,7 @@ class VersionedTable:
         return self._spark.read.schema(self.schema).parquet(*paths)
 
     def _load(self, number: int | None = None) -> _Version:
-        if number is None:
-            names = (self._root / "versions").names()
-            number = int(names[-1].removesuffix(".json")) if names else 0
+        number = self.version if number is None else number
         return _Version(**self._version_file(number).read_json()) if number else _Version()
 
     def _version_file(self, number: int) -> SharedPath:

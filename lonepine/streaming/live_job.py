@@ -72,7 +72,7 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
 
 def read_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet folder that a stream appends to; empty if nothing has been written yet."""
-    if not SharedPath(spark, path).names():
+    if not SharedPath(spark, path).exists():
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -94,12 +94,15 @@ def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
     A bar closes when the feed has moved an hour past its end; trades reported more than an hour
     late are left out. The feed is expected in the order in which it was reported.
     """
+    # An aggregation merges copies before the shuffle, which dropDuplicates on a stream does not.
+    trade = ["symbol", "tick_id", F.unix_micros("ts").alias("ts"), "price", "quantity"]
     trades = (
         ticks.where(_fault().isNull())
         .withWatermark("ts", f"{MOST_MINUTES_LATE} minutes")
-        .dropDuplicates(["tick_id", "ts"])
+        .groupBy(F.window("ts", f"{BAR_MINUTES} minutes"), *trade)
+        .count()
     )
-    hours = partial_bars(trades, ["symbol", F.window("ts", f"{BAR_MINUTES} minutes")])
+    hours = partial_bars(trades, ["symbol", "window"])
     bars = finish_bars(hours, ["symbol", F.col("window.start").alias("bar_start")])
     path = f"{folder}/closed_bars"
     return LiveJob([to_files(bars, path)], lambda: read_files(bars.sparkSession, path, bars.schema))

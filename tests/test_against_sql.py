@@ -1,7 +1,5 @@
 """Every job with a fixed result gives what its SQL says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from lonepine.plans import (
@@ -19,7 +17,14 @@ from lonepine.plans import (
     saved_scoring_sql,
 )
 from lonepine.streaming import polls, polls_sql, scoring, scoring_sql, ticks, ticks_sql
-from tests.support import NO_BROADCASTS, SMALL_TASKS, assert_same_rows, run_sql, session_settings
+from tests.support import (
+    NO_BROADCASTS,
+    SMALL_TASKS,
+    assert_same_rows,
+    run_selected_jobs,
+    run_sql,
+    session_settings,
+)
 
 JOBS_WITH_SQL = [
     (history.history_load, history_sql.LOADED_BARS_SQL),
@@ -81,16 +86,6 @@ every_job = pytest.mark.parametrize(
 )
 
 
-def run_selected_jobs(request, spark, data_dir):
-    """Run the jobs of the selected tests a few at a time, since each one barely fills a core."""
-    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    with ThreadPoolExecutor(6) as threads:
-        return {
-            job: threads.submit(lambda job=job: job(spark, data_dir).toArrow())
-            for job in (item.callspec.params["job"] for item in selected)
-        }
-
-
 @pytest.fixture(scope="module")
 def realistic_results(request, spark, sample_dir):
     return run_selected_jobs(request, spark, sample_dir)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,9 @@ def test_damaged_forests_are_walked_like_the_plain_way(sample, standard, seed):
     random = np.random.default_rng(seed)
     nodes = grown(sample, standard)
     nodes = nodes.take(random.permutation(len(nodes))[: 1 + len(nodes) * 9 // 10])
+    if seed % 2:
+        misplaced = pc.multiply(nodes["threshold"], random.choice([1, 1, 0.5, -1], len(nodes)))
+        nodes = nodes.drop_columns("threshold").append_column("threshold", misplaced)
     cuts = nodes["threshold"].drop_null().to_numpy()
     points = np.vstack([*sample, np.repeat(cuts[:, None], sample.shape[2], axis=1)])
     trees, forest = trees_of(nodes.to_pandas()), Forest(nodes, standard)
