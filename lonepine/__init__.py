@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The NumPy kernels travel with the tasks, so executors need no installation of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -91,8 +91,9 @@ def bars_for_requests(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     those, so a symbol that is asked for in many ways costs hardly more than one.
     """
     wanted = only_symbols(ticks, requests.select("symbol").distinct())
+    trades = distinct_trades(wanted, ["ts", "quantity"])
     finest = interval_start("ts", min(INTERVAL_MINUTES.values())).alias("start")
-    fine = materialize(partial_bars(distinct_trades(wanted, ["ts", "quantity"]), ["symbol", finest]))
+    fine = materialize(partial_bars(trades, ["symbol", finest]))
     fine = fine.withColumn("day", utc_date("start"))
 
     days_back = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("day")))

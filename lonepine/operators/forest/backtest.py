@@ -1,4 +1,4 @@
-"""Walk-forward scoring: judge each period's rows by a forest that knows only earlier periods."""
+"""Walk-forward scoring: each period's rows meet a forest that knows only earlier periods."""
 
 from __future__ import annotations
 
@@ -69,8 +69,8 @@ def _period_by_period(rows: pa.Table, grower: Grower) -> pa.Table:
 def _periods_as_groups(rows: DataFrame, grower: Grower) -> DataFrame:
     model, features = grower.keys, grower.features
     known = _values_known_by_period(rows, model[:-1], model[-1], features.columns)
-    forests = TrainingSet(known.where(F.col(WEIGHT) > 0), model, features, WEIGHT).fit(grower.params)
-    scored = materialize(score(known, forests))
+    earlier = TrainingSet(known.where(F.col(WEIGHT) > 0), model, features, WEIGHT)
+    scored = materialize(score(known, earlier.fit(grower.params)))
     training = (
         scored.where(F.col(WEIGHT) > 0)
         .groupBy(*model)

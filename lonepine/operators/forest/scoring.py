@@ -177,6 +177,9 @@ def _cogrouped(
         return table.cast(arrow_schema)
 
     shipped = union_all(part.withColumn("_model", F.lit(n)) for n, part in enumerate(parts))
+    if crowded is not None:
+        # Without this, the one task that holds a hot group's forest would write all its copies.
+        shipped = spread(shipped, shipped.columns)
     shipped = repeat_per_shard(shipped, keys, crowded)
     # Both sides often stem from one table; fresh aliases keep Spark from confusing their columns.
     shipped = shipped.select(*(F.col(name).alias(name) for name in shipped.columns))

@@ -106,13 +106,10 @@ def shard(
 
 def repeat_per_shard(table: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> DataFrame:
     """The counterpart of :func:`shard`: each row once for every ``SHARD`` of its group."""
-    ordinary, repeated = split_crowded(table, keys, crowded)
-    parts = [ordinary.withColumn(SHARD, F.lit(0))]
-    if repeated is not None:
-        every_shard = F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1))
-        repeated = attach(spread(repeated, table.columns), crowded, keys)
-        parts.append(repeated.withColumn(SHARD, every_shard).drop(SHARDS))
-    return union_all(parts)
+    if crowded is None:
+        return table.withColumn(SHARD, F.lit(0))
+    every_shard = F.explode(F.sequence(F.lit(0), F.coalesce(SHARDS, F.lit(1)) - 1))
+    return attach(table, crowded, keys, "left").withColumn(SHARD, every_shard).drop(SHARDS)
 
 
 def spread(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:

@@ -81,9 +81,10 @@ def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("symbol", WEIGHT, "final_label", "pos + 1 as trees", "col as avg_path_length")
     )
     changed = F.col("anomaly_label") != F.col("final_label")
+    size = ["symbol", "trees"]
     return (
-        labels.label_each(partial_forests, ["symbol", "trees"], {"anomaly_label": "avg_path_length"})
-        .groupBy("symbol", "trees")
+        labels.label_each(partial_forests, size, {"anomaly_label": "avg_path_length"})
+        .groupBy(*size)
         .agg(
             agreement.count_where(is_flagged(), WEIGHT).alias("flagged"),
             agreement.count_where(changed, WEIGHT).alias("changed"),

@@ -243,7 +243,7 @@ def label_stability(
 def walk_forward_detection(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()
 ) -> DataFrame:
-    """Backtest live scoring: judge each year's bars by a forest that knows only earlier years."""
+    """Backtest live scoring: label each year's bars by a forest that knows only earlier years."""
     bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
     judged = walk_forward(bars.withColumn("year", utc_year("ts")), SYMBOL, "year", OPEN, params)
     training_range = {

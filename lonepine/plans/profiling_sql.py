@@ -1,6 +1,6 @@
 """What the profiling jobs return, in DuckDB's SQL."""
 
-from lonepine.plans.common_sql import BAR_VALUES_SQL, CLEAN_BARS_SQL, count_where
+from lonepine.plans.common_sql import BAR_VALUES_SQL, CLEAN_BARS_SQL
 
 _PRICE_NAMES = "['open', 'close', 'high', 'low']"
 

@@ -108,10 +108,15 @@ def refit_updated_symbols(
 
 
 def estimator_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the detector as an ML stage, save and reload it, and label the downloaded bars."""
-    path = f"{output_folder(spark, output_dir, 'estimator')}/model"
-    workflow = Pipeline(stages=[IsolationForest(groupCols=["symbol"])])
-    workflow.fit(clean_bars(spark, data_dir)).save(path)
+    """Fit the detector as an ML stage, save and reload it, and label the downloaded bars.
+
+    An ``output_dir`` that already holds a ``model`` is used without fitting again.
+    """
+    path = SharedPath(spark, output_folder(spark, output_dir, "estimator")) / "model"
+    if not path.exists():
+        workflow, draft = Pipeline(stages=[IsolationForest(groupCols=["symbol"])]), path.draft()
+        workflow.fit(clean_bars(spark, data_dir)).save(str(draft))
+        path.adopt(draft)
     updates = clean(read_table(spark, data_dir, "bar_updates"))
     unseen = updates.select("update_id", "symbol", "ts", "open").distinct()
-    return PipelineModel.load(path).transform(unseen).select(*unseen.columns, *MAIN_RESULT)
+    return PipelineModel.load(str(path)).transform(unseen).select(*unseen.columns, *MAIN_RESULT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -40,7 +41,8 @@ class SharedPath:
 
     def draft(self) -> SharedPath:
         """A new hidden path beside this one, to be filled and then passed to :meth:`adopt`."""
-        return SharedPath(self._spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
+        folder = posixpath.dirname(self._text)
+        return SharedPath(self._spark, posixpath.join(folder, f"_draft-{uuid.uuid4().hex}"))
 
     def adopt(self, draft: SharedPath) -> None:
         """Give a finished draft this name, so that readers see all of it or nothing."""

@@ -141,7 +141,7 @@ class VersionedTable:
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that match one of the keys in ``groups``.
 
-        Whole groups come from one task each, so they are written without another shuffle.
+        The rows are written without another shuffle, so each group should come from few tasks.
         """
         state, touched = self._load(), []
         rows = rows.select(*self.schema.names)

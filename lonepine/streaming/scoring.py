@@ -101,14 +101,17 @@ def score_newest_bars(polls: DataFrame, forests: Forests, folder: str) -> LiveJo
 
 
 def stream_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every scored poll, with a stop halfway through, and account for what was stored."""
+    """Store every scored poll, and account for what was stored per symbol and day.
+
+    The polls are replayed in two halves with a restart after each; the last one finds no input.
+    """
     folder = output_folder(spark, output_dir, "sink")
     feed = Replay(spark, data_dir, "poll_bars", "polled_at", f"{folder}/feed")
     job = store_scored_polls(feed.stream, saved_forests(spark, data_dir, "main"), folder)
     for _ in feed.deliveries(2):
         job.catch_up()
     return (
-        job.result()
+        job.catch_up()
         .groupBy("symbol", utc_date("polled_at").alias("poll_date"))
         .agg(
             F.count_distinct("poll_id").alias("polls"),

@@ -48,7 +48,7 @@ def write_odd_tables(folder):
         "watchlist": _watchlist(),
         "events": _events(random),
         "embeddings": _embeddings(random),
-        "lineitem": [(i % 7, _dirty(random, random.lognormal(8, 2)), 0.05, nan) for i in range(900)],
+        "lineitem": _line_items(random),
     }
     for name, rows in tables.items():
         shuffled = [rows[place] for place in random.permutation(len(rows))]
@@ -87,8 +87,8 @@ def _bar_updates(random, bars):
     restated = [bar[1:3] for bar in bars[::9] if bar[1] != "FLAT"] * 2
     new = [(s, SESSION + timedelta(day)) for s in ("HOT", "NEW", "NOVOL") for day in range(5)]
     rows = [
-        (i, symbol, SESSION + timedelta(int(random.integers(3))), ts, *_values(random, symbol, 0.03))
-        for i, (symbol, ts) in enumerate(restated + new)
+        (i, name, SESSION + timedelta(int(random.integers(3))), ts, *_values(random, name, 0.03))
+        for i, (name, ts) in enumerate(restated + new)
     ]
     return rows + rows[::7]
 
@@ -97,9 +97,11 @@ def _history_files():
     # Deliberately corrupted downloads, made up for the test.
     header, time = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits", "2024-06-03 00:00:00"
     good = f"{time}-04:00,29.31,29.74,-29.23,29,390000,0.0,0.0"
-    times = ["2024-02-30 00:00:00-05:00", "2024-06-03", f"{time}Z", f"{time}+25:00", f"{time}+05:30"]
+    times = ["2024-02-30 00:00:00-05:00", "2024-06-03", f"{time}Z"]
+    times += [f"{time}+25:00", f"{time}+05:30"]
     times += ["2024-06-03 24:00:00+00:00", "1899-12-31 23:59:59-00:00", f" {time}-04:00"]
-    numbers = ["", "NaN", "1e3", " 1", "1.", ".5", "+1", "-0", "007.50", "١٢", '"1"', "1,000", "1\r"]
+    numbers = ["", "NaN", "1e3", " 1", "1.", ".5", "+1", "-0", "007.50"]
+    numbers += ["١٢", '"1"', "1,000", "1\r"]
     volumes = ["", "-1", "1.0", "9" * 18, "9" * 19]
     lines = [header, good, "", good + "\r", good + "\r\r", "\r", header, good + ",", good[:40]]
     lines += [f"{text},1,1,1,1,1,0,0" for text in times]
@@ -116,7 +118,8 @@ def _trade_ticks(random):
         symbol = LIVE_SYMBOLS[random.integers(len(LIVE_SYMBOLS))]
         ts = SESSION + timedelta(int(random.integers(3)) * 2, minutes=5 * int(random.integers(48)))
         late = timedelta(seconds=int(random.choice([0, 0, 0, 1, 3600, 3601, 200_000])))
-        price = {"FLAT": 0.1, "NOVOL": nan}.get(symbol, _dirty(random, round(random.normal(50, 9), 1)))
+        price = _dirty(random, round(random.normal(50, 9), 1))
+        price = {"FLAT": 0.1, "NOVOL": nan}.get(symbol, price)
         quantity = None if random.random() < 0.1 else int(random.integers(2**33))
         rows.append((tick_id, symbol, ts, ts + late, price, quantity))
     return rows + rows[::11] + [(-1, "HOT", SESSION, SESSION, 51.0, 3)] * 450
@@ -163,6 +166,10 @@ def _events(random):
     return rows + [(1, "view", 33.0)] * 300 + [(2, None, 1e9)]
 
 
+def _line_items(random):
+    return [(i % 7, _dirty(random, random.lognormal(8, 2)), 0.05, nan) for i in range(900)]
+
+
 def _embeddings(random):
     vectors = random.normal(0, 1, (200, 64)).tolist() + [[9.0] * 64]
     unusable = [None, [], [0.5] * 63, [0.5] * 65] + [[0.5] * 63 + [x] for x in (None, nan, inf)]

@@ -8,7 +8,7 @@ import pytest
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.labels import train_and_detect
 from lonepine.plans import evaluation
-from lonepine.plans.common import OPEN, clean_opens
+from lonepine.plans.common import MAIN_PARAMS, OPEN, clean_opens
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.tables import read_table
 from tests.forest_checks import assert_near_expectation, assert_scaled_and_labelled, min_max_scores
@@ -33,7 +33,7 @@ def test_held_out_bars_are_scored_but_never_trained_on(spark, odd_dir, tmp_path)
         assert written.set_index(["symbol", "split"]).matching[symbol, split] == equal.sum()
 
     train = result.where("split = 'train'").select("bar_id", "symbol", "open", "avg_path_length")
-    alone = train_and_detect(train.drop("avg_path_length"), ["symbol"], OPEN, ForestParams(100, 512))
+    alone = train_and_detect(train.drop("avg_path_length"), ["symbol"], OPEN, MAIN_PARAMS)
     assert_same_rows(alone.select(*train.columns), train, tolerance=0)
 
 
@@ -100,7 +100,8 @@ def test_a_backtest_never_looks_ahead(spark, odd_dir, tmp_path):
     result = evaluation.walk_forward_detection(spark, odd_dir)
     judged, bars = frame(result, "bar_id"), clean_bars_frame(odd_dir)
     year = bars.ts.dt.tz_convert("UTC").dt.year
-    assert list(judged.bar_id) == list(bars.bar_id[year > year.groupby(bars.symbol).transform("min")])
+    first_year = year.groupby(bars.symbol).transform("min")
+    assert list(judged.bar_id) == list(bars.bar_id[year > first_year])
     for (symbol, now), rows in judged.groupby(["symbol", judged.ts.dt.year]):
         earlier = bars.open[(bars.symbol == symbol) & (year < now)]
         assert (rows.training_rows == len(earlier)).all()

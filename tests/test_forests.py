@@ -66,8 +66,8 @@ def test_every_way_of_scoring_equals_the_plain_walk(points, small_tasks, configu
 def test_thinned_forests_do_not_depend_on_row_order(points, as_on_a_cluster, keys, id_column):
     tiny = ForestParams(trees=4, sample_size=8)
     shuffled = points.repartition(5).sortWithinPartitions(F.desc("y"))
-    first, second = (train_and_detect(rows, keys, XY, tiny, id_column) for rows in (points, shuffled))
-    assert_same_rows(first, second, tolerance=0)
+    both = (train_and_detect(rows, keys, XY, tiny, id_column) for rows in (points, shuffled))
+    assert_same_rows(*both, tolerance=0)
 
 
 def test_samples_from_a_thinned_group_are_uniform_and_independent(spark, small_tasks):

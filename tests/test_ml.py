@@ -44,8 +44,8 @@ def test_only_batch_scaling_depends_on_the_other_rows(rows):
 
 def test_a_fitted_model_transforms_a_stream(spark, odd_dir, tmp_path):
     detector = IsolationForest(groupCols=["symbol"], numTrees=10, sampleSize=64, scaling="train")
-    model, polls = detector.fit(clean_bars(spark, odd_dir)), stream_table(spark, odd_dir, "poll_bars")
-    path = f"{tmp_path}/scored"
+    model = detector.fit(clean_bars(spark, odd_dir))
+    polls, path = stream_table(spark, odd_dir, "poll_bars"), f"{tmp_path}/scored"
     job = LiveJob([to_files(model.transform(polls), path)], lambda: spark.read.parquet(path))
     assert_same_rows(job.catch_up(), model.transform(read_table(spark, odd_dir, "poll_bars")))
     with pytest.raises(ValueError, match="no range of its own"):

@@ -97,6 +97,7 @@ def test_a_crowded_group_with_a_heavy_tail_is_trimmed_exactly(spark, small_tasks
         if inside.all():
             break
         kept, trims = kept[inside], trims + 1
-    (outcome,) = trim_until_stable(spark.createDataFrame(pd.DataFrame({"x": values})), [], "x").take(2)
+    rows = spark.createDataFrame(pd.DataFrame({"x": values}))
+    (outcome,) = trim_until_stable(rows, [], "x").collect()
     assert trims > 8
     assert tuple(outcome) == (len(values), trims, len(kept), kept.min(), kept.max())

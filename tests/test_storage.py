@@ -113,7 +113,9 @@ def test_files_are_loaded_once_however_often_the_load_runs(spark, odd_dir, tmp_p
     assert_matches_sql(loaded, history_sql.LOADED_BARS_SQL, odd_dir)
 
     quarantined = VersionedTable(spark, f"{output}/quarantine").read().groupBy("symbol", "reason")
-    counts = quarantined.agg(F.count("*").alias("lines"), F.count_distinct("file_id").alias("files"))
+    counts = quarantined.agg(
+        F.count("*").alias("lines"), F.count_distinct("file_id").alias("files")
+    )
     assert_matches_sql(counts, history_sql.REJECTED_LINE_COUNTS_SQL, odd_dir)
     alone = history.read_loaded_symbol(spark, output, "HOT")
     assert_same_rows(alone, loaded.where("symbol = 'HOT'"))
@@ -122,8 +124,9 @@ def test_files_are_loaded_once_however_often_the_load_runs(spark, odd_dir, tmp_p
 
 def test_older_downloads_never_overwrite_newer_ones(spark, odd_dir, tmp_path):
     updates, output = read_table(spark, odd_dir, "bar_updates"), f"{tmp_path}/refreshed"
+    bars = read_table(spark, odd_dir, "daily_bars")
     for name, part in {"newer": "day(fetched_at) > 3", "older": "day(fetched_at) <= 4"}.items():
         updates.where(part).write.parquet(f"{tmp_path}/{name}/bar_updates.parquet")
-        read_table(spark, odd_dir, "daily_bars").write.parquet(f"{tmp_path}/{name}/daily_bars.parquet")
+        bars.write.parquet(f"{tmp_path}/{name}/daily_bars.parquet")
         refreshed = history.history_refresh(spark, f"{tmp_path}/{name}", output)
     assert_matches_sql(refreshed, history_sql.REFRESHED_HISTORY_SQL, odd_dir)

@@ -81,7 +81,8 @@ def test_a_failure_after_any_write_doubles_nothing(spark, odd_dir, tmp_path, mon
         SELECT if(isfinite(price), 'reported too late', 'no finite price') AS reason,
                count(*) AS count
         FROM trade_ticks
-        WHERE isfinite(price) IS NOT TRUE OR epoch(reported_at) - epoch(ts) > 3600 GROUP BY reason"""
+        WHERE isfinite(price) IS NOT TRUE OR epoch(reported_at) - epoch(ts) > 3600
+        GROUP BY reason"""
     assert_matches_sql(reasons, expected, odd_dir)
 
 
@@ -102,7 +103,8 @@ def test_a_restart_without_input_stores_nothing(spark, odd_dir, tmp_path):
 
 
 def test_a_running_ingest_counts_what_it_drops(spark, odd_dir, tmp_path):
-    (query,) = polls.ingest_polls(stream_table(spark, odd_dir, "poll_bars"), tmp_path).start("1 second")
+    job = polls.ingest_polls(stream_table(spark, odd_dir, "poll_bars"), tmp_path)
+    (query,) = job.start("1 second")
     try:
         query.processAllAvailable()
     finally:

@@ -60,8 +60,8 @@ def test_invalid_requests_are_rejected_before_anything_is_written(spark, odd_dir
 
 
 def test_the_command_line_passes_its_options_to_the_job(spark, odd_dir, tmp_path):
-    saved = f"{tmp_path}/samples"
-    cli.main(["tree_subsamples", "--input", odd_dir, "--save", saved, "--trees=2", "--sample-size=3"])
+    saved, sizes = f"{tmp_path}/samples", ["--trees=2", "--sample-size=3"]
+    cli.main(["tree_subsamples", "--input", odd_dir, "--save", saved, *sizes])
     assert tuple(spark.read.parquet(saved).groupBy().max("tree_no", "draw_no").first()) == (1, 3)
 
 
