@@ -83,6 +83,10 @@ class _DetectorParams(Params):
             allowEmpty=False,
         )
 
+    def setParams(self, **params: Any) -> Params:
+        """Change parameters by name."""
+        return self._set(**params)
+
     def _scaling(self) -> str:
         scaling = self.getOrDefault("scaling")
         if scaling not in SCALINGS:
@@ -111,7 +115,7 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
 
     def __init__(self, **params: Any):
         super().__init__()
-        self._set(**params)
+        self.setParams(**params)
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
         scaling, keys = self._scaling(), self.getOrDefault("groupCols")

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from lonepine.functions.values import TOLERANCE, is_finite
 from lonepine.operators.quantiles import QUARTILES, span_bin
-from lonepine.operators.skew import attach, crowded_groups, map_groups, split_crowded, union_all
+from lonepine.operators.skew import (
+    attach,
+    crowded_groups,
+    map_groups,
+    shortlist,
+    split_crowded,
+    union_all,
+)
 from lonepine.sources.scratch import materialize
 
 FENCE_REACH = 1.5
@@ -89,8 +96,8 @@ def _trim_on_spans(values: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame
         spans = materialize(fine_enough.unionByName(finer.drop("_span", "_bin")))
         outcomes = materialize(map_groups(spans, keys, _trim, TRIM_FIELDS))
         yield outcomes.where("size(guessed) = 0")
-        guesses = outcomes.where("size(guessed) > 0").select(*keys, "guessed")
-        if guesses.isEmpty():
+        guesses = shortlist(outcomes.where("size(guessed) > 0").select(*keys, "guessed"))
+        if guesses is None:
             return
         spans, guessed = attach(spans, guesses, keys), F.array_contains("guessed", low)
         too_coarse = spans.where(guessed).drop("guessed")

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 from lonepine.functions.values import all_of, is_finite, is_missing, seeded_hash, unit_interval
 
 FLOAT_TYPES = ("float", "double")
+FINITE, INFINITE, NAN, NULL = range(4)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -81,18 +82,32 @@ def cleaning_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def missing_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per group and feature: its nulls, NaNs and infinities, and the rows that it alone costs."""
-    gaps = sum(is_missing(name).cast("int") for name in features)
-    per_feature = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n"),
-            F.count_if(F.col(name).isNull()).alias("null_rows"),
-            F.count_if(F.isnan(name)).alias("nan_rows"),
-            F.count_if(~is_finite(name) & ~is_missing(name)).alias("infinite_rows"),
-            F.count_if(is_missing(name) & (F.col("_gaps") == 1)).alias("sole_cause_rows"),
-            F.count_if(F.col("_gaps") > 0).alias("dropped_rows"),
+
+    def state(name: str) -> Column:
+        return (
+            F.when(F.col(name).isNull(), NULL)
+            .when(F.isnan(name), NAN)
+            .when(is_finite(name), FINITE)
+            .otherwise(INFINITE)
+        )
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # Rows show only a few patterns of gaps, so those are counted before they are taken apart.
+    patterns = rows.groupBy(*keys, *(state(name).alias(name) for name in features)).count()
+    gaps = sum(F.col(name).isin(NULL, NAN).cast("int") for name in features)
+    own = F.col("state")
+    return (
+        patterns.withColumn("gaps", gaps)
+        .unpivot([*keys, "count", "gaps"], list(features), "feature", "state")
+        .groupBy(*keys, "feature")
+        .agg(
+            F.sum("count").alias("n"),
+            rows_where(own == NULL).alias("null_rows"),
+            rows_where(own == NAN).alias("nan_rows"),
+            rows_where(own == INFINITE).alias("infinite_rows"),
+            rows_where(own.isin(NULL, NAN) & (F.col("gaps") == 1)).alias("sole_cause_rows"),
+            rows_where(F.col("gaps") > 0).alias("dropped_rows"),
         )
-        for name in features
     )
-    counted = rows.withColumn("_gaps", gaps).groupBy(*keys).agg(F.array(*per_feature).alias("_all"))
-    return counted.select(*keys, F.inline("_all"))

@@ -63,6 +63,10 @@ class Forests:
         """An upper bound on the number of nodes in all forests together."""
         return self.source.count()
 
+    def tree_bound(self) -> int:
+        """An upper bound on the number of trees in any one forest."""
+        return self.source.select("tree_no").distinct().count()
+
     def needed_for(self, rows: DataFrame) -> Forests:
         """Only the forests of the groups in ``rows``, so that a small batch ships few of them."""
         if self.broadcast is not None or not self.keys:

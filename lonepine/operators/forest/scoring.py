@@ -7,6 +7,7 @@ however many forests are applied, and a row without a forest or usable features
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -17,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType, TimestampType
 
 from lonepine.operators.forest.model import Forests, Unpacker, rows_by_key
 from lonepine.operators.forest.params import Features
 from lonepine.operators.forest.training import FittedForests
-from lonepine.operators.forest.walk import PATH_UNIT, Forest
+from lonepine.operators.forest.walk import Forest
 from lonepine.operators.skew import (
     SHARD,
     crowded_groups,
@@ -33,9 +34,13 @@ from lonepine.operators.skew import (
     union_all,
 )
 from lonepine.session import BROADCAST_BYTES, rows_per_task
+from lonepine.sources.scratch import materialize
 
-# Rows that get a value for every tree are about this much heavier, so their shards are smaller.
-PER_TREE_BULK = 10
+# A task's worth of rows may yield this many values each; with more trees, fewer go at a time.
+VALUES_PER_ROW = 10
+
+# Columns of these types help to spread rows with equal features over a group's shards.
+PLAIN_TYPES = (NumericType, StringType, TimestampType)
 
 Measure = Callable[[Forest, np.ndarray], list]
 Appender = Callable[[pa.Table, Iterable[tuple[Forest, np.ndarray]]], pa.Table]
@@ -73,6 +78,11 @@ def score(rows: DataFrame, forests: Forests) -> DataFrame:
     return take_readings(rows, mean_path(forests))
 
 
+def ready_to_score(costly_rows: DataFrame, forests: Forests) -> DataFrame:
+    """Store rows that took a shuffle to make, if scoring with ``forests`` will read them twice."""
+    return costly_rows if forests.broadcast is not None else materialize(costly_rows)
+
+
 def tree_paths(rows: DataFrame, forests: Forests) -> DataFrame:
     """One row per scored row and tree: ``tree_no``, ``end_node``, ``depth``, ``path_length``."""
     fields = "_paths array<struct<tree_no int, end_node bigint, depth int, path_length double>>"
@@ -95,7 +105,7 @@ def score_steps(forests: Forests) -> DataFrame:
     def steps(nodes: pa.Table) -> pa.Table:
         forest = Forest(nodes, standard)
         starts, totals = forest.steps(0, forest.trees)
-        columns = [starts, np.append(starts[1:], np.inf), totals * PATH_UNIT / forest.trees]
+        columns = [starts, np.append(starts[1:], np.inf), totals * forest.unit / forest.trees]
         return pa.table(columns, names=["value_from", "value_to", "avg_path_length"])
 
     fields = "value_from double, value_to double, avg_path_length double"
@@ -113,25 +123,29 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
         partial(_append, features=r.forests.features, measure=r.measure, added=to_arrow_schema(a))
         for r, a in zip(readings, added)
     ]
-    per_tree = any(reading.per_tree for reading in readings)
+    per_tree = sum(reading.forests.tree_bound() for reading in readings if reading.per_tree)
+    limit = math.ceil(rows_per_task(rows.sparkSession) / max(1, per_tree / VALUES_PER_ROW))
     training = first.training if isinstance(first, FittedForests) else None
     if training is not None and training.rows is rows and first.keys and not per_tree:
         # These rows must be grouped to grow the trees anyway, and their groups are counted.
         crowded = training.crowded
         shipments = [training.shipment_for(reading.forests) for reading in readings]
     elif all(reading.forests.broadcast is not None for reading in readings):
-        return _in_place(rows, readings, appenders, schema)
+        return _in_place(rows, readings, appenders, schema, limit)
     elif rows.isStreaming:
         raise ValueError(f"These forests exceed {BROADCAST_BYTES}; score inside foreachBatch")
     else:
-        limit = max(1, rows_per_task(rows.sparkSession) // PER_TREE_BULK) if per_tree else None
         crowded = crowded_groups(rows, first.keys, limit)
         shipments = [reading.forests.shipment() for reading in readings]
     return _cogrouped(rows, readings, appenders, schema, shipments, crowded)
 
 
 def _in_place(
-    rows: DataFrame, readings: Sequence[Reading], appenders: Sequence[Appender], schema: StructType
+    rows: DataFrame,
+    readings: Sequence[Reading],
+    appenders: Sequence[Appender],
+    schema: StructType,
+    limit: int,
 ) -> DataFrame:
     keys = readings[0].forests.keys
     models = [(reading.forests.broadcast, reading.forests.standard) for reading in readings]
@@ -142,8 +156,8 @@ def _in_place(
             nodes, standard = models[model]
             return Forest(nodes.value[key], standard) if key in nodes.value else None
 
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for piece in (b.slice(at, limit) for b in batches for at in range(0, len(b), limit)):
+            table = pa.Table.from_batches([piece])
             groups = rows_by_key(table, keys).items()
             for model, append in enumerate(appenders):
                 table = append(table, [(forest_of(model, key), at) for key, at in groups])
@@ -184,7 +198,8 @@ def _cogrouped(
     # Both sides often stem from one table; fresh aliases keep Spark from confusing their columns.
     shipped = shipped.select(*(F.col(name).alias(name) for name in shipped.columns))
     group = [*keys, SHARD]
-    shards = spread(shard(rows, keys, crowded, features.columns), group).groupBy(*group)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, PLAIN_TYPES)]
+    shards = spread(shard(rows, keys, crowded, [*plain, *features.columns]), group).groupBy(*group)
     return shards.cogroup(spread(shipped, group).groupBy(*group)).applyInArrow(score_shard, schema)
 
 

@@ -130,6 +130,9 @@ class FittedForests(Forests):
         groups = self.groups().count() if self.keys else 1
         return groups * self.params.trees * (2 << height_limit(self.params.sample_size))
 
+    def tree_bound(self) -> int:
+        return self.params.trees
+
     def samples(self) -> DataFrame:
         """The rows that each tree is grown from, numbered in ``draw_no`` by their rising id."""
         if self.training.id_column is None:

@@ -11,10 +11,6 @@ import pyarrow.compute as pc
 # Euler's constant, to the ten places that the published path-length formula uses.
 EULER_GAMMA = 0.5772156649
 
-# Path lengths are added up as whole multiples of this unit. Their sum is then the same in any
-# order, so rows that end in equally deep leaves get exactly equal scores.
-PATH_UNIT = 2.0**-42
-
 # Row-and-tree pairs walked at a time, few enough to stay in the processor's cache.
 WALK_BLOCK = 32_768
 
@@ -63,7 +59,10 @@ class Forest:
         self.depth = np.frexp(self.node_no)[1] - 1
         self.path_length = self.depth + leaf_correction(size, standard)
         self.typical_path = float(leaf_correction(size[: self.trees], standard).max())
-        self._units = np.rint(self.path_length / PATH_UNIT).astype(np.int64)
+        # Paths are added up as whole multiples of a unit, as fine as 64 bits allow. Their sum is
+        # then the same in any order, so rows that end in equal leaves get exactly equal scores.
+        self.unit = 2.0 ** -min(42, 55 - self.trees.bit_length())
+        self._units = np.rint(self.path_length / self.unit).astype(np.int64)
         self._changes = None
         self._steps = {}
 
@@ -78,7 +77,7 @@ class Forest:
 
     def mean_path(self, points: np.ndarray) -> np.ndarray:
         """Each point's path length, averaged over all trees."""
-        return self._total_units(points, 0, self.trees) * PATH_UNIT / self.trees
+        return self._total_units(points, 0, self.trees) * self.unit / self.trees
 
     def mean_paths(self, points: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
         """Each point's mean path length in the first k trees, for each of the rising counts k."""
@@ -86,7 +85,7 @@ class Forest:
             raise ValueError(f"a forest of {self.trees} trees has no first {tree_counts[-1]}")
         blocks = zip([0, *tree_counts], tree_counts)
         totals = np.cumsum([self._total_units(points, *block) for block in blocks], axis=0)
-        return totals.T * PATH_UNIT / tree_counts
+        return totals.T * self.unit / tree_counts
 
     def steps(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Trees on one feature as a step function: where each step starts, and its path units."""

@@ -25,7 +25,7 @@ from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import score
 from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.quantiles import quantiles
-from lonepine.operators.skew import WEIGHT, attach, tally
+from lonepine.operators.skew import WEIGHT, attach, row_weight, tally
 from lonepine.sources.scratch import materialize
 
 DEFAULT_CONTAMINATION = 0.01
@@ -128,7 +128,8 @@ def flag_highest_scores(
 ) -> DataFrame:
     """Add ``baseline_score``, its ``cutoff`` per group, and ``baseline_label``: -1 above that.
 
-    The score is that of Liu, Ting and Zhou (2008), and follows from ``relative_path``.
+    The score is that of Liu, Ting and Zhou (2008), and follows from ``relative_path``. The
+    cut-off is exact, unless an ``accuracy`` asks for a sketch.
     """
     scored = scored.withColumn("baseline_score", raw_score("relative_path")).drop("relative_path")
     scored = _with_cutoff(scored, forests, "baseline_score", 1 - contamination, accuracy)
@@ -140,25 +141,35 @@ def flag_shortest_paths(
     scored: DataFrame,
     forests: Forests,
     contamination: float = DEFAULT_CONTAMINATION,
-    accuracy: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """The same rule on ``baseline_path`` itself, for forests whose sample size is not known."""
-    scored = _with_cutoff(scored, forests, "baseline_path", contamination, accuracy)
+    """The same rule on ``baseline_path`` itself, for forests whose sample size is not known.
+
+    With forests on one feature, ``weight`` may say how many rows each row stands for.
+    """
+    scored = _with_cutoff(scored, forests, "baseline_path", contamination, weight=weight)
     below = F.col("baseline_path") < F.col("cutoff") - TOLERANCE
     return scored.withColumn("baseline_label", label_when(below))
 
 
 def _with_cutoff(
-    scored: DataFrame, forests: Forests, value: str, fraction: float, accuracy: int | None
+    scored: DataFrame,
+    forests: Forests,
+    value: str,
+    fraction: float,
+    accuracy: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     if not 0 < fraction < 1:
         raise ValueError("contamination must lie between 0 and 1")
     keys = forests.keys
     if forests.features.width == 1 and not accuracy:
         # Such a forest has one score per step, so its size bounds what the percentile holds.
-        steps = scored.groupBy(*keys, value).count()
-        cutoff = F.percentile(value, fraction, F.col("count"))
+        steps = scored.groupBy(*keys, value).agg(F.sum(row_weight(weight)).alias(WEIGHT))
+        cutoff = F.percentile(value, fraction, F.col(WEIGHT))
         cutoffs = steps.groupBy(*keys).agg(cutoff.alias("cutoff"))
+    elif weight is None:
+        cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy)
     else:
-        cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy=accuracy)
+        raise ValueError("only the scores of forests on one feature can be weighted")
     return attach(scored, cutoffs.select(*keys, "cutoff"), keys, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import finite_or_null, is_finite
-from lonepine.operators.skew import attach, crowded_groups, split_crowded, union_all
+from lonepine.operators.skew import attach, crowded_groups, shortlist, split_crowded, union_all
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
@@ -96,10 +96,10 @@ def _by_narrowing(values: DataFrame, spans: DataFrame, fractions: Mapping[str, f
     keys = spans.drop(*SPAN).columns
     spans = spans.withColumns({"_below": F.lit(0).cast("long"), "_total": F.col("_rows")})
     settled = []
-    while not settled or not spans.isEmpty():
+    while spans is not None:
         cut = materialize(_cut(values, spans, keys, list(fractions.values())))
         settled.append(cut.where("_low = _high"))
-        spans = cut.where("_low < _high")
+        spans = shortlist(cut.where("_low < _high"))
     found = (_from_spans(fraction).alias(name) for name, fraction in fractions.items())
     return union_all(settled).groupBy(*keys).agg(*found)
 

@@ -24,6 +24,8 @@ SHARDS = "_shards"
 
 # A list of this many keys is small enough to be kept in memory and broadcast.
 SHORT_LIST = 10_000
+
+# Files of this size cannot hold many distinct keys, however well they are compressed.
 TINY_BYTES = 64 << 10
 
 TableFunction = Callable[[pa.Table], pa.Table]
@@ -51,9 +53,15 @@ def crowded_groups(
 
     ``SHARDS`` says how many pieces each of them should be cut into.
     """
-    crowded = _shard_counts(rows, keys, limit)
-    listed = crowded.limit(SHORT_LIST + 1).toArrow()
-    return materialize(crowded) if len(listed) > SHORT_LIST else _in_memory(listed, crowded)
+    return shortlist(_shard_counts(rows, keys, limit))
+
+
+def shortlist(table: DataFrame) -> DataFrame | None:
+    """Compute a table that is most likely short, ready to be attached; None if it is empty."""
+    listed = table.limit(SHORT_LIST + 1).toArrow()
+    if len(listed) > SHORT_LIST:
+        return materialize(table)
+    return table.sparkSession.createDataFrame(listed, table.schema) if len(listed) else None
 
 
 def split_crowded(
@@ -84,8 +92,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hottest = None
     if not rows.isStreaming:
         # A key that misses this list holds under a ten-thousandth of the rows; it is joined whole.
-        counts = _shard_counts(rows, keys).orderBy(F.desc(SHARDS))
-        hottest = _in_memory(counts.limit(SHORT_LIST).toArrow(), counts)
+        hottest = shortlist(_shard_counts(rows, keys).orderBy(F.desc(SHARDS)).limit(SHORT_LIST))
     if hottest is None:
         return _join(rows, table.hint("merge"), keys, how)
     rows, table = shard(rows, keys, hottest), repeat_per_shard(table, keys, hottest)
@@ -155,10 +162,6 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return stored < TINY_BYTES or table.count() * 8 * len(table.columns) <= limit
 
 
-def _in_memory(listed: pa.Table, source: DataFrame) -> DataFrame | None:
-    return source.sparkSession.createDataFrame(listed, source.schema) if len(listed) else None
-
-
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_table_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

@@ -39,8 +39,8 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_opens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The ``columns`` of the clean daily bars, followed by their opening price."""
-    return clean_bars(spark, data_dir).select(*columns, "open")
+    """The id, symbol, any further ``columns`` and opening price of the clean daily bars."""
+    return clean_bars(spark, data_dir).select("bar_id", "symbol", *columns, "open")
 
 
 def per_symbol(bars: DataFrame, weight: str | None = None) -> TrainingSet:

@@ -12,7 +12,7 @@ from lonepine.operators.forest.scoring import Reading, mean_path, running_means,
 from lonepine.operators.ordering import first_rows
 from lonepine.operators.quantiles import quantiles
 from lonepine.operators.skew import WEIGHT, tally
-from lonepine.plans.common import BAR_IDENTITY, BAR_ORDER, clean_opens, saved_forests
+from lonepine.plans.common import BAR_ORDER, clean_opens, saved_forests
 from lonepine.session import side_by_side
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
@@ -34,32 +34,32 @@ def labelled_preview(spark: SparkSession, data_dir: str, count: int = 20) -> Dat
 
 def filter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and opening price of the bars that each detector flags."""
-    flags = agreement.anomalies_by_detector(_label_twice(spark, data_dir, *BAR_IDENTITY))
+    flags = agreement.anomalies_by_detector(_label_twice(spark, data_dir, "ts"))
     return flags.select("bar_id", "detector", "symbol", "ts", "open")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both detectors' labels for each bar that has both, and whether they agree."""
-    pairs = agreement.mark_agreement(_label_twice(spark, data_dir, "bar_id", "symbol"))
+    pairs = agreement.mark_agreement(_label_twice(spark, data_dir))
     return pairs.select("bar_id", "symbol", "anomaly_label", "baseline_label", "agrees")
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each symbol's labels match the baseline's. Without a baseline all differ."""
-    labelled = _label_twice(spark, data_dir, "symbol").dropna(subset="avg_path_length")
+    labelled = _label_twice(spark, data_dir).dropna(subset="avg_path_length")
     counts = agreement.agreement(labelled, SYMBOL)
     return counts.select("symbol", "n", "matching", "differing", "matching_pct", "differing_pct")
 
 
 def detector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against the baseline; agreement is high even if nothing is found."""
-    return agreement.confusion(_label_twice(spark, data_dir, "symbol"), SYMBOL)
+    return agreement.confusion(_label_twice(spark, data_dir), SYMBOL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flags and the agreement change as the threshold goes from 5% to 95%."""
     relabelled = (
-        _label_twice(spark, data_dir, "symbol")
+        _label_twice(spark, data_dir)
         .dropna(subset=["avg_path_length", "baseline_path"])
         .groupBy("symbol", "anomaly_score", "baseline_label")
         .agg(F.count("*").alias(WEIGHT))
@@ -72,7 +72,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each number of a main forest's first trees, how many labels differ from the final."""
-    opens = tally(clean_opens(spark, data_dir, "symbol"), ["symbol", "open"])
+    opens = tally(clean_opens(spark, data_dir), ["symbol", "open"])
     walked = materialize(running_means(opens, saved_forests(spark, data_dir, "main")).drop("open"))
     all_trees = walked.withColumn("final_path", F.element_at("running_means", -1))
     partial_forests = (
@@ -95,7 +95,7 @@ def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_versus_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main forest finds beyond the box-plot rule, and what it misses."""
-    opens = clean_opens(spark, data_dir, "symbol")
+    opens = clean_opens(spark, data_dir)
     labelled, quartiles = side_by_side(
         spark,
         lambda: labels.detect(opens, saved_forests(spark, data_dir, "main")),
@@ -117,13 +117,13 @@ def _label_by_baseline(
 
 
 def _label_twice(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """These columns of the clean bars, with both detectors' labels from a single pass."""
+    """The clean opens and any further ``columns``, with both detectors' labels from one pass."""
     main = mean_path(saved_forests(spark, data_dir, "main"))
     scored = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir, *columns), main)
     return labels.normalize_scores(scored, SYMBOL)
 
 
 def _with_baseline_labels(spark: SparkSession, data_dir: str, bars: DataFrame) -> DataFrame:
-    labelled = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir, "bar_id", "symbol"))
+    labelled = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir))
     by_bar = labelled.selectExpr("bar_id", "baseline_label as anomaly_label")
     return agreement.attach_labels(bars, by_bar, ["bar_id"])

@@ -74,7 +74,7 @@ def vector_detection(
 
 def contamination_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each symbol's most isolated 1% of bars, by the standard isolation forest."""
-    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    bars = clean_opens(spark, data_dir)
     return with_fresh_baseline(per_symbol(bars), MAIN_PARAMS.seed).selectExpr(
         *bars.columns,
         "baseline_path as avg_path_length",
@@ -88,7 +88,7 @@ def peel_and_refit(
     spark: SparkSession, data_dir: str, params: ForestParams = MAIN_PARAMS, passes: int = 3
 ) -> DataFrame:
     """Remove the flagged bars and train again, so that a gross error cannot hide milder ones."""
-    remaining, peeled = clean_opens(spark, data_dir, "bar_id", "symbol"), []
+    remaining, peeled = clean_opens(spark, data_dir), []
     for done in range(passes):
         fresh = replace(params, seed=params.seed + done)
         labelled = train_and_detect(remaining, SYMBOL, OPEN, fresh)

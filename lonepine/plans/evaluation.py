@@ -20,7 +20,7 @@ from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.forest.scoring import mean_path, mean_paths_of_first, score, take_readings
 from lonepine.operators.labels import label_each, label_in_range, normalize_scores
-from lonepine.operators.skew import WEIGHT, attach, tally, union_all
+from lonepine.operators.skew import WEIGHT, attach, shortlist, tally, union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
     MAIN_PARAMS,
@@ -59,7 +59,7 @@ def holdout_evaluation(
     """Train on 80% of each symbol's bars, and compare with the baseline on both parts."""
     folder = output_folder(spark, output_dir, "holdout")
     results = ResultFolder(spark, folder, {"input": str(data_dir), **asdict(params)})
-    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    bars = clean_opens(spark, data_dir)
     tables = write_holdout(with_fresh_baseline(per_symbol(bars), params.seed), results, params)
     part = ["symbol", "split"]
     shares = tables["holdout_agreement"].select(*part, "matching_pct")
@@ -102,7 +102,7 @@ def parameter_sweep(
     """Compare each symbol's detector with the baseline for every cell of the grid."""
     folder = output_folder(spark, output_dir, "sweep")
     results = ResultFolder(spark, folder, {"input": str(data_dir), "seed": seed, **asdict(grid)})
-    return write_sweep(clean_opens(spark, data_dir, *BAR_IDENTITY), results, grid, seed)["sweep"]
+    return write_sweep(clean_opens(spark, data_dir, "ts"), results, grid, seed)["sweep"]
 
 
 def write_sweep(
@@ -171,7 +171,7 @@ def grow_until_stable(
     ``forests``. Only the new trees are walked, and only for symbols that are still unsettled.
     """
     store = ForestStore(spark, f"{output_folder(spark, output_dir, 'growth')}/forests", OPEN)
-    unsettled = tally(clean_opens(spark, data_dir, "symbol"), ["symbol", "open"]).withColumns(
+    unsettled = tally(clean_opens(spark, data_dir), ["symbol", "open"]).withColumns(
         {"earlier_path": F.lit(0.0), "earlier_label": F.lit(None).cast("int")}
     )
     reports, nodes = [], []
@@ -184,8 +184,8 @@ def grow_until_stable(
         scored = score(unsettled, forests).withColumn("avg_path_length", total_path / trees)
         labelled = normalize_scores(materialize(scored), SYMBOL)
         reports.append(materialize(_growth_report(labelled, trees, most_trees)))
-        going_on = reports[-1].where("not is_final").select("symbol")
-        if going_on.isEmpty():
+        going_on = shortlist(reports[-1].where("not is_final").select("symbol"))
+        if going_on is None:
             break
         unsettled = attach(labelled, going_on, SYMBOL, "left_semi").selectExpr(
             "symbol",
@@ -221,7 +221,7 @@ def label_stability(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(), voters: int = 5
 ) -> DataFrame:
     """Let independent forests vote on each bar, to tell firm anomalies from chance ones."""
-    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    bars = clean_opens(spark, data_dir)
     training = per_symbol(bars)
     labels = {f"label_{voter}": f"path_{voter}" for voter in range(voters)}
     readings = (
@@ -244,7 +244,7 @@ def walk_forward_detection(
     spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()
 ) -> DataFrame:
     """Backtest live scoring: label each year's bars by a forest that knows only earlier years."""
-    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
+    bars = clean_opens(spark, data_dir, "ts")
     judged = walk_forward(bars.withColumn("year", utc_year("ts")), SYMBOL, "year", OPEN, params)
     training_range = {
         "min_raw_score": raw_score("longest_path"),

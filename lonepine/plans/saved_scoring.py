@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from lonepine.functions.scores import is_flagged, raw_score
 from lonepine.ml import IsolationForestModel
 from lonepine.operators import alerts
+from lonepine.operators.agreement import count_where
 from lonepine.operators.cleaning import clean, is_clean, with_finite
 from lonepine.operators.forest.audit import audit_forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.scoring import mean_path, score, take_readings, tree_paths
-from lonepine.operators.labels import detect, flag_shortest_paths
+from lonepine.operators.forest.scoring import ready_to_score, score, tree_paths
+from lonepine.operators.labels import detect, flag_shortest_paths, label_unscaled
 from lonepine.operators.ordering import first_rows
-from lonepine.operators.polls import overlay, polled_opens, score_batch
+from lonepine.operators.polls import overlay, polled_opens
+from lonepine.operators.skew import WEIGHT, tally
 from lonepine.plans.common import (
     BAR_IDENTITY,
     BAR_ORDER,
     MAIN_RESULT,
-    SKETCH_ACCURACY,
     clean_opens,
     history_ranges,
     saved_forests,
 )
-from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
 
 TRADE_PRICE = Features(("price",))
@@ -37,7 +37,7 @@ def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and how soon each tree of the main forest isolates each clean bar."""
-    bars = clean_opens(spark, data_dir, "bar_id", "symbol")
+    bars = clean_opens(spark, data_dir)
     paths = tree_paths(bars, saved_forests(spark, data_dir, "main"))
     return paths.select("bar_id", "tree_no", "symbol", "end_node", "depth", "path_length")
 
@@ -46,7 +46,8 @@ def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade's raw score under its symbol's main forest; null where there can be none."""
     ticks = read_table(spark, data_dir, "trade_ticks")
     trades = ticks.select("tick_id", "symbol", "price").distinct()
-    scored = score(trades, saved_forests(spark, data_dir, "main", TRADE_PRICE))
+    forests = saved_forests(spark, data_dir, "main", TRADE_PRICE)
+    scored = score(ready_to_score(trades, forests), forests)
     return scored.select(*trades.columns, "avg_path_length", raw_score().alias("raw_score"))
 
 
@@ -63,13 +64,14 @@ def wide_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     forests = saved_forests(spark, data_dir, "wide")
     identity = ["update_id", "symbol", "ts"]
     updates = clean(read_table(spark, data_dir, "bar_updates"))
-    labelled = detect(updates.select(*identity, *forests.features.columns).distinct(), forests)
+    updates = updates.select(*identity, *forests.features.columns).distinct()
+    labelled = detect(ready_to_score(updates, forests), forests)
     return labelled.select(*identity, *MAIN_RESULT).where("avg_path_length is not null")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each symbol's most anomalous bars. Of nearly equal ones the oldest comes first."""
-    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
+    bars = clean_opens(spark, data_dir, "ts")
     scored = score(bars, saved_forests(spark, data_dir, "main")).dropna(subset="avg_path_length")
     ranked = scored.withColumn("rough_path", F.round("avg_path_length", 6))
     top = first_rows(ranked, SYMBOL, ["rough_path", *BAR_ORDER], count, "place")
@@ -89,35 +91,39 @@ def anomaly_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price ranges in which a new bar of each symbol would raise an alert."""
     forests = saved_forests(spark, data_dir, "main")
-    ranges = history_ranges(clean_opens(spark, data_dir, "symbol"), forests)
+    ranges = history_ranges(clean_opens(spark, data_dir), forests)
     return alerts.alerting_bands(forests, ranges)
 
 
 def train_test_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and every scored polled bar on one time axis."""
     polled = polled_opens(read_table(spark, data_dir, "poll_bars"))
-    scored = score_batch(polled, saved_forests(spark, data_dir, "main"))
+    scored = label_unscaled(score(polled, saved_forests(spark, data_dir, "main")))
     return overlay(read_table(spark, data_dir, "daily_bars"), scored)
 
 
 def contamination_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the path length below which about 1% of each symbol's trades lie, and count those."""
+    """Find the path length below which about 1% of each symbol's trades lie, and count those.
+
+    The trades are never ranked. Each distinct price is scored once, and the cut-off is read off a
+    histogram of path lengths, of which a forest has only as many as it has thresholds.
+    """
     ticks = with_finite(read_table(spark, data_dir, "trade_ticks"), ["price"])
     forests = saved_forests(spark, data_dir, "baseline", TRADE_PRICE)
-    scored = take_readings(ticks.select("symbol", "price"), mean_path(forests, "baseline_path"))
-    paths = materialize(scored.drop("price").dropna())
+    prices = score(tally(ticks, ["symbol", "price"]), forests).dropna(subset="avg_path_length")
+    histogram = tally(prices, ["symbol", F.col("avg_path_length").alias("baseline_path")], WEIGHT)
     return (
-        flag_shortest_paths(paths, forests, accuracy=SKETCH_ACCURACY)
+        flag_shortest_paths(histogram, forests, weight=WEIGHT)
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("n"),
+            F.sum(WEIGHT).alias("n"),
             F.min("cutoff").alias("path_cutoff"),
-            F.count_if(is_flagged("baseline_label")).alias("flagged"),
+            count_where(is_flagged("baseline_label"), WEIGHT).alias("flagged"),
         )
     )
 
 
 def _labelled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = clean_opens(spark, data_dir, *BAR_IDENTITY)
+    bars = clean_opens(spark, data_dir, "ts")
     labelled = detect(bars, saved_forests(spark, data_dir, "main"))
     return labelled.select(*bars.columns, "anomaly_label").dropna(subset="anomaly_label")

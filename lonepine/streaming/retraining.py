@@ -19,7 +19,7 @@ from lonepine.operators.labels import scale_scores
 from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
-from lonepine.sources.scratch import materialize, output_folder
+from lonepine.sources.scratch import output_folder
 from lonepine.sources.tables import SYMBOL
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import LiveJob, Replay, for_each_batch
@@ -104,7 +104,7 @@ def score_with_newest_forests(polls: DataFrame, store: ForestStore, folder: str)
     def handle(batch: DataFrame, _: int) -> None:
         version = store.version
         ranges = store.catalog(version).select("symbol", "min_raw_score", "max_raw_score")
-        new = materialize(table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY))
+        new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
         scored = scale_scores(score_batch(new, forests_at(version)), ranges, SYMBOL)
         table.append(scored.withColumn("model_version", F.lit(version)))
 

@@ -138,7 +138,7 @@ def store_scored_polls(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = table.unseen(materialize(polled_opens(batch).distinct()), POLLED_BAR_KEY)
+        new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
         scored = score_batch(new, forests).dropna(subset="raw_score")
         if forward is not None:
             scored = materialize(scored)
@@ -174,7 +174,7 @@ def alert_once_per_bar(
 
 def _saved_detector(spark: SparkSession, data_dir: str) -> tuple[Forests, DataFrame]:
     forests = saved_forests(spark, data_dir, "main")
-    return forests, history_ranges(clean_opens(spark, data_dir, "symbol"), forests)
+    return forests, history_ranges(clean_opens(spark, data_dir), forests)
 
 
 def _scaled(batch: DataFrame, forests: Forests, ranges: DataFrame) -> DataFrame:

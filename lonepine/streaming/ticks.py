@@ -63,7 +63,7 @@ class LiveBars:
     def _revise(self, parts: DataFrame) -> DataFrame:
         merged = merge_partial_bars(parts, LIVE_BAR_KEY)
         bars = finish_bars(merged, [*LIVE_BAR_KEY, "first_trade", "last_trade"])
-        return bars if self._forests is None else score_batch(materialize(bars), self._forests)
+        return bars if self._forests is None else score_batch(bars, self._forests)
 
 
 def stream_bars(

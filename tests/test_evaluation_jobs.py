@@ -48,7 +48,7 @@ def test_each_cell_of_the_sweep_equals_a_forest_of_its_own(spark, odd_dir, tmp_p
         differing = cell.flagged + cell.baseline_flagged - 2 * cell.both_flagged
         assert cell.matching == cell.n - differing
         assert cell.matching_pct == pytest.approx(100 * cell.matching / cell.n)
-    bars = clean_opens(spark, odd_dir, "bar_id", "symbol")
+    bars = clean_opens(spark, odd_dir)
     for trees, size in [(50, 256), (150, 1024)]:
         alone = frame(train_and_detect(bars, ["symbol"], OPEN, ForestParams(trees, size)), "bar_id")
         in_cell = f"trees == {trees} and subsample == {size}"

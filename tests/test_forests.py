@@ -8,6 +8,7 @@ from lonepine.operators.forest.backtest import walk_forward
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import (
+    Reading,
     baseline_paths,
     mean_path,
     score,
@@ -61,6 +62,13 @@ def test_every_way_of_scoring_equals_the_plain_walk(points, small_tasks, configu
     np.testing.assert_allclose(per_tree, scored.dropna().avg_path_length)
 
 
+def test_no_task_gets_a_whole_hot_group_of_equal_values(spark, small_tasks):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id", "0 as g", "1d as x")
+    forests = TrainingSet(rows, ["g"], X).fit(SMALL)
+    company = Reading(forests, "company bigint", lambda _, at_once: [[len(at_once)] * len(at_once)])
+    assert take_readings(rows, company).agg(F.max("company")).first()[0] < 2 * 150
+
+
 @pytest.mark.parametrize("keys", [["g"], []])
 @pytest.mark.parametrize("id_column", ["id", None])
 def test_thinned_forests_do_not_depend_on_row_order(points, as_on_a_cluster, keys, id_column):
@@ -101,6 +109,8 @@ def test_the_baseline_flags_its_share_on_several_features(points, small_tasks):
     rows = frame(flag_highest_scores(scored, forests, 0.1).where("g = 0")).dropna()
     np.testing.assert_allclose(rows.cutoff, rows.baseline_score.quantile(0.9))
     assert (rows.baseline_label == -1).sum() == 49
+    sketched = flag_highest_scores(scored, forests, 0.1, accuracy=100)
+    assert sketched.where("g = 0 and baseline_label = -1").count() == pytest.approx(49, abs=6)
 
 
 def test_forests_with_other_keys_cannot_be_applied_together(points):

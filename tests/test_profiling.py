@@ -112,7 +112,7 @@ def test_outlier_counts_are_exact_for_the_sketched_fences(spark, odd_dir):
         assert (row.n, row.low_outliers, row.high_outliers) == expected
 
 
-def test_the_sketched_cutoff_flags_about_one_percent(spark, odd_dir):
+def test_the_cutoff_flags_about_one_percent_of_the_trades(spark, odd_dir):
     paths = mean_paths(PRICED_TRADES_SQL, "baseline", "price")
     ticks = run_sql(f"FROM trade_ticks JOIN {paths} USING (symbol, price)", odd_dir).to_pandas()
     found = saved_scoring.contamination_approx(spark, odd_dir).collect()

@@ -25,10 +25,10 @@ def shuffles(plan):
         (saved_scoring.path_lengths, 0),
         (saved_scoring.train_test_overlay, 0),
         (history.latest_bar, 1),
-        (preparation.missing_value_report, 1),
         (profiling.correlation_matrix, 1),
         (profiling.describe_approx, 1),
         (saved_scoring.top_anomalies, 1),
+        (preparation.missing_value_report, 2),
         (saved_scoring.forest_audit, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),
@@ -51,6 +51,6 @@ def test_only_needed_columns_are_read(spark, odd_dir):
 
 
 def test_several_forests_are_trained_and_applied_from_one_scan(spark, odd_dir):
-    training = per_symbol(clean_opens(spark, odd_dir, "symbol"))
+    training = per_symbol(clean_opens(spark, odd_dir))
     readings = (mean_path(training.fit(ForestParams(seed=n)), f"path_{n}") for n in range(3))
     assert physical_plan(take_readings(training.rows, *readings)).count("FileScan") == 1
