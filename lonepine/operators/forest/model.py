@@ -67,14 +67,12 @@ class Forests:
         """An upper bound on the number of trees in any one forest."""
         return self.source.select("tree_no").distinct().count()
 
-    def needed_for(self, rows: DataFrame) -> Forests:
-        """Only the forests of the groups in ``rows``, so that a small batch ships few of them."""
-        if self.broadcast is not None or not self.keys:
-            return self
+    def shipment_to(self, groups: DataFrame | None) -> tuple[DataFrame, Unpacker]:
+        """The shipment for these groups alone, if given, so that a small batch costs little."""
         needed = copy(self)
-        groups = rows.select(*self.keys).distinct()
-        needed.source = attach(self.source, groups, self.keys, "left_semi")
-        return needed
+        if groups is not None:
+            needed.source = attach(self.source, groups, self.keys, "left_semi")
+        return needed.shipment()
 
     @cached_property
     def broadcast(self) -> Broadcast[dict[tuple, pa.Table]] | None:

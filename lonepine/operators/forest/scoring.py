@@ -26,8 +26,8 @@ from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
 from lonepine.operators.skew import (
     SHARD,
-    crowded_groups,
     map_groups,
+    present_and_crowded_groups,
     repeat_per_shard,
     shard,
     spread,
@@ -135,8 +135,8 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
     elif rows.isStreaming:
         raise ValueError(f"These forests exceed {BROADCAST_BYTES}; score inside foreachBatch")
     else:
-        crowded = crowded_groups(rows, first.keys, limit)
-        shipments = [reading.forests.shipment() for reading in readings]
+        present, crowded = present_and_crowded_groups(rows, first.keys, limit)
+        shipments = [reading.forests.shipment_to(present) for reading in readings]
     return _cogrouped(rows, readings, appenders, schema, shipments, crowded)
 
 

@@ -26,9 +26,8 @@ def polled_opens(poll_bars: DataFrame) -> DataFrame:
 
 
 def score_batch(rows: DataFrame, forests: Forests) -> DataFrame:
-    """Add ``avg_path_length``, ``raw_score`` and its label, shipping only the forests needed."""
-    rows = ready_to_score(rows, forests)
-    return label_unscaled(score(rows, forests.needed_for(rows)))
+    """Add ``avg_path_length``, ``raw_score`` and its label. No row depends on the others."""
+    return label_unscaled(score(ready_to_score(rows, forests), forests))
 
 
 def history_timeline(history: DataFrame) -> DataFrame:

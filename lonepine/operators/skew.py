@@ -53,7 +53,15 @@ def crowded_groups(
 
     ``SHARDS`` says how many pieces each of them should be cut into.
     """
-    return shortlist(_shard_counts(rows, keys, limit))
+    return shortlist(_crowded(_shard_counts(rows, keys, limit)))
+
+
+def present_and_crowded_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """From one count: all groups, unless they are too many to broadcast, and the crowded ones."""
+    counts = materialize(_shard_counts(rows, keys, limit))
+    return counts if keys and _fits_broadcast(counts) else None, shortlist(_crowded(counts))
 
 
 def shortlist(table: DataFrame) -> DataFrame | None:
@@ -92,7 +100,8 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hottest = None
     if not rows.isStreaming:
         # A key that misses this list holds under a ten-thousandth of the rows; it is joined whole.
-        hottest = shortlist(_shard_counts(rows, keys).orderBy(F.desc(SHARDS)).limit(SHORT_LIST))
+        crowded = _crowded(_shard_counts(rows, keys))
+        hottest = shortlist(crowded.orderBy(F.desc(SHARDS)).limit(SHORT_LIST))
     if hottest is None:
         return _join(rows, table.hint("merge"), keys, how)
     rows, table = shard(rows, keys, hottest), repeat_per_shard(table, keys, hottest)
@@ -151,7 +160,11 @@ def map_groups(
 
 def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     shards = F.ceil(F.count("*") / (limit or rows_per_task(rows.sparkSession))).cast("int")
-    return rows.groupBy(*keys).agg(shards.alias(SHARDS)).where(F.col(SHARDS) > 1)
+    return rows.groupBy(*keys).agg(shards.alias(SHARDS))
+
+
+def _crowded(shard_counts: DataFrame) -> DataFrame:
+    return shard_counts.where(F.col(SHARDS) > 1)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -10,9 +10,10 @@ from lonepine.sources.tables import BAR_VALUES
 HEADER_START = "Date,"
 
 # What the fields may look like. Spark's casts alone would also take padding, NaN and exponents.
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
-NUMBER_PATTERN = r"\A(-?\d+(\.\d+)?)?\z"
-VOLUME_PATTERN = r"\A\d{0,18}\z"
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d"
+NUMBER_PATTERN = r"(?:-?\d+(?:\.\d+)?)?"
+VOLUME_PATTERN = r"\d{0,18}"
+VALUE_PATTERNS = dict.fromkeys(BAR_VALUES, NUMBER_PATTERN) | {"volume": VOLUME_PATTERN}
 
 
 def parse_histories(files: DataFrame) -> DataFrame:
@@ -21,34 +22,48 @@ def parse_histories(files: DataFrame) -> DataFrame:
     A good line has ``ts``, the seven bar values and a null ``reason``. For a bad one, ``reason``
     names its first fault and ``line`` holds its text. Headers and empty lines are skipped.
     """
-    fields = F.col("fields")
-    time_text = F.get(fields, 0)
-    ts = F.when(time_text.rlike(TIME_PATTERN), time_text.try_cast("timestamp"))
-    reason = F.when(F.size(fields) != 1 + len(BAR_VALUES), "wrong number of fields")
-    reason = reason.when(ts.isNull(), "bad date")
-    values: list[Column] = []
-    for position, name in enumerate(BAR_VALUES, start=1):
-        text = F.get(fields, position)
-        pattern, kind = (VOLUME_PATTERN, "long") if name == "volume" else (NUMBER_PATTERN, "double")
-        reason = reason.when(~text.rlike(pattern), f"bad {name}")
-        values.append(text.try_cast(kind).alias(name))
+    time_text = F.get("fields", 0)
+    ts = F.when(_matches(time_text, TIME_PATTERN), time_text.try_cast("timestamp"))
+    values = {
+        name: F.get("fields", position).try_cast("long" if name == "volume" else "double")
+        for position, name in enumerate(BAR_VALUES, start=1)
+    }
     return (
         _data_lines(files)
         .withColumn("fields", F.split("line", ","))
-        .select("*", ts.alias("ts"), *values, reason.alias("reason"))
+        .withColumn("ts", ts)
+        .withColumns({**values, "reason": _first_fault()})
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("fields")
     )
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
-    line = F.col("line")
+    text, line = F.col("text"), F.col("line")
     return (
         files.select("file_id", "symbol", F.posexplode(F.split("body", "\n")).alias("pos", "text"))
         .select(
             "file_id",
             (F.col("pos") + 1).alias("line_no"),
             "symbol",
-            F.regexp_replace("text", r"\r\z", "").alias("line"),
+            F.left(text, F.length(text) - text.endswith("\r").cast("int")).alias("line"),
         )
         .where((line != "") & ~line.startswith(HEADER_START))
     )
+
+
+def _first_fault() -> Column:
+    """Most lines pass one match of the whole; only the others are checked field by field."""
+    whole_line = ",".join([TIME_PATTERN, *VALUE_PATTERNS.values()])
+    fault = (
+        F.when(F.size("fields") != 1 + len(BAR_VALUES), "wrong number of fields")
+        .when(F.col("ts").isNull(), "bad date")
+        .when(_matches(F.col("line"), whole_line), None)
+    )
+    for position, (name, pattern) in enumerate(VALUE_PATTERNS.items(), start=1):
+        fault = fault.when(~_matches(F.get("fields", position), pattern), f"bad {name}")
+    return fault
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

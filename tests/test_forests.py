@@ -47,9 +47,12 @@ def test_every_way_of_scoring_equals_the_plain_walk(points, small_tasks, configu
     assert "Exchange" not in physical_plan(in_place)
     configure({BROADCAST_BYTES: "0"})
     shipped_nodes = score(points, Forests(nodes, ["g"], features))
+    configure({BROADCAST_BYTES: "20000"})
+    needed_nodes = score(points, Forests(nodes, ["g"], features))
+    assert "LeftSemi" in physical_plan(needed_nodes)
     shipped_pools = score(points.select("*"), fitted)
     assert "CoGroup" in physical_plan(shipped_nodes) and "CoGroup" in physical_plan(shipped_pools)
-    for other in (in_place, shipped_nodes, shipped_pools):
+    for other in (in_place, shipped_nodes, needed_nodes, shipped_pools):
         assert_same_rows(other, own, tolerance=0)
 
     scored, all_nodes = frame(own, "id").fillna({"g": -1}), frame(nodes).fillna({"g": -1})
