@@ -24,7 +24,7 @@ from lonepine.functions.scores import DEFAULT_THRESHOLD
 from lonepine.operators.cleaning import require_numeric
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.forest.scoring import score
+from lonepine.operators.forest.scoring import ready_to_score, score
 from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.labels import (
     SCORE_COLUMNS,
@@ -128,7 +128,8 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
             raise ValueError("cannot fit an isolation forest: no row has usable features")
         ranges = None
         if scaling == "train":
-            ranges = materialize(score_ranges(score(points, forests), keys))
+            scored = score(ready_to_score(points.distinct(), forests), forests)
+            ranges = materialize(score_ranges(scored, keys))
         return self._copyValues(IsolationForestModel(forests, ranges))
 
     def _features(self, rows: DataFrame) -> Features:

@@ -103,14 +103,9 @@ def _leading_axes(covariances: np.ndarray, count: int) -> list[dict]:
     axes = []
     for eigenvalue, vector in zip(eigenvalues[::-1][:count], vectors.T[::-1]):
         if eigenvalue < TOLERANCE:
-            axes.append({"eigenvalue": 0.0, "variance_share": 0.0, "loadings": abs(vector) * 0})
-            continue
-        leader = np.argmax(abs(vector) >= abs(vector).max() - TOLERANCE)
-        axes.append(
-            {
-                "eigenvalue": eigenvalue,
-                "variance_share": eigenvalue / np.trace(covariances),
-                "loadings": vector * np.sign(vector[leader]),
-            }
-        )
+            eigenvalue, share, loadings = 0.0, 0.0, np.zeros_like(vector)
+        else:
+            leader = np.argmax(abs(vector) >= abs(vector).max() - TOLERANCE)
+            share, loadings = eigenvalue / np.trace(covariances), vector * np.sign(vector[leader])
+        axes.append({"eigenvalue": eigenvalue, "variance_share": share, "loadings": loadings})
     return axes

@@ -26,6 +26,7 @@ from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
 from lonepine.operators.skew import (
     SHARD,
+    attach,
     map_groups,
     present_and_crowded_groups,
     repeat_per_shard,
@@ -78,6 +79,17 @@ def score(rows: DataFrame, forests: Forests) -> DataFrame:
     return take_readings(rows, mean_path(forests))
 
 
+def score_repeated(rows: DataFrame, forests: Forests) -> DataFrame:
+    """The same for rows that repeat their values, as polls and trades do, or may be exact copies.
+
+    If the forests cannot come to the rows, only the distinct values go to the forests.
+    """
+    if forests.broadcast is not None:
+        return score(rows, forests)
+    value = [*forests.keys, *forests.features.columns]
+    return attach(rows, score(materialize(rows.select(*value).distinct()), forests), value)
+
+
 def ready_to_score(costly_rows: DataFrame, forests: Forests) -> DataFrame:
     """Store rows that took a shuffle to make, if scoring with ``forests`` will read them twice."""
     return costly_rows if forests.broadcast is not None else materialize(costly_rows)

@@ -10,7 +10,7 @@ from lonepine.functions.times import utc_date
 from lonepine.operators.bars import POLL_ORDER
 from lonepine.operators.cleaning import clean, is_complete
 from lonepine.operators.forest.model import Forests
-from lonepine.operators.forest.scoring import ready_to_score, score
+from lonepine.operators.forest.scoring import ready_to_score, score_repeated
 from lonepine.operators.labels import label_unscaled
 from lonepine.operators.ordering import runs
 from lonepine.operators.skew import union_all
@@ -27,7 +27,7 @@ def polled_opens(poll_bars: DataFrame) -> DataFrame:
 
 def score_batch(rows: DataFrame, forests: Forests) -> DataFrame:
     """Add ``avg_path_length``, ``raw_score`` and its label. No row depends on the others."""
-    return label_unscaled(score(ready_to_score(rows, forests), forests))
+    return label_unscaled(score_repeated(ready_to_score(rows, forests), forests))
 
 
 def history_timeline(history: DataFrame) -> DataFrame:

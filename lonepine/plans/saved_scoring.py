@@ -12,7 +12,7 @@ from lonepine.operators.agreement import count_where
 from lonepine.operators.cleaning import clean, is_clean, with_finite
 from lonepine.operators.forest.audit import audit_forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.scoring import ready_to_score, score, tree_paths
+from lonepine.operators.forest.scoring import ready_to_score, score, score_repeated, tree_paths
 from lonepine.operators.labels import detect, flag_shortest_paths, label_unscaled
 from lonepine.operators.ordering import first_rows
 from lonepine.operators.polls import overlay, polled_opens
@@ -47,7 +47,7 @@ def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = read_table(spark, data_dir, "trade_ticks")
     trades = ticks.select("tick_id", "symbol", "price").distinct()
     forests = saved_forests(spark, data_dir, "main", TRADE_PRICE)
-    scored = score(ready_to_score(trades, forests), forests)
+    scored = score_repeated(ready_to_score(trades, forests), forests)
     return scored.select(*trades.columns, "avg_path_length", raw_score().alias("raw_score"))
 
 
@@ -98,7 +98,7 @@ def alert_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and every scored polled bar on one time axis."""
     polled = polled_opens(read_table(spark, data_dir, "poll_bars"))
-    scored = label_unscaled(score(polled, saved_forests(spark, data_dir, "main")))
+    scored = label_unscaled(score_repeated(polled, saved_forests(spark, data_dir, "main")))
     return overlay(read_table(spark, data_dir, "daily_bars"), scored)
 
 

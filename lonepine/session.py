@@ -1,4 +1,4 @@
-"""Session set-up and the three settings that size the library's work."""
+"""Session set-up, concurrent steps, and the three settings that size the library's work."""
 
 from __future__ import annotations
 

@@ -17,6 +17,7 @@ from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.labels import scale_scores
 from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
+from lonepine.operators.skew import union_all
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.scratch import output_folder
@@ -72,7 +73,7 @@ def retrain_on_polls(
     An empty store is first filled from the history alone. Start this job with a long interval.
     """
     live_bars = CurrentBars(polls.sparkSession, folder)
-    history = history.select("symbol", "open")
+    history = history.select("bar_id", "symbol", "ts", "open")
 
     def train(opens: DataFrame) -> None:
         forests = per_symbol(opens).fit(params)
@@ -80,7 +81,7 @@ def retrain_on_polls(
 
     def handle(batch: DataFrame, _: int) -> None:
         live_bars.upsert(batch)
-        opens = history.unionByName(live_bars.read().select("symbol", "open"))
+        opens = union_all([history, live_bars.read().select("symbol", "ts", "open")])
         train(only_symbols(opens, clean(batch).select("symbol").distinct()))
 
     if store.version == 0:
