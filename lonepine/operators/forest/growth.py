@@ -30,18 +30,24 @@ def choose_threshold(
 
 
 def grow(
-    samples: np.ndarray, seeds: np.ndarray, levels: int, standard: bool = False, root: int = 1
+    samples: np.ndarray,
+    seeds: np.ndarray,
+    levels: int,
+    standard: bool = False,
+    root: int = 1,
+    copies: np.ndarray | None = None,
 ) -> pa.Table:
     """Grow ``levels`` levels below node ``root`` and return every node that receives a row.
 
-    ``samples`` has the shape (trees, rows, features), and ``seeds`` one entry per tree. A leaf
-    gets feature -1 and a null threshold.
+    ``samples`` has the shape (trees, rows, features), and ``seeds`` one entry per tree. ``copies``
+    may say how often each tree's rows occur. A leaf gets feature -1 and a null threshold.
     """
     trees, sample_size, width = samples.shape
-    rows = _SortedRows(samples) if width == 1 else _ScatteredRows(samples)
+    sortable = width == 1 and copies is None
+    rows = _SortedRows(samples) if sortable else _ScatteredRows(samples, copies)
     tree_no = np.arange(trees, dtype=np.int32)
     node_no = np.full(trees, root, dtype=np.int64)
-    size = np.full(trees, sample_size, dtype=np.int64)
+    size = np.full(trees, sample_size, dtype=np.int64) if copies is None else copies.sum(axis=1)
     grown = []
     for _ in range(levels):
         seed = seeds[tree_no]
@@ -70,8 +76,9 @@ def grow(
 class _ScatteredRows:
     """The sampled rows of the current level, each knowing which of its nodes it is in."""
 
-    def __init__(self, samples: np.ndarray):
+    def __init__(self, samples: np.ndarray, copies: np.ndarray | None):
         trees, sample_size, width = samples.shape
+        self._copies = None if copies is None else copies.ravel()
         self._numbers = samples.ravel()
         self._row_start = np.arange(trees * sample_size) * width
         self._node = np.repeat(np.arange(trees), sample_size)
@@ -92,7 +99,9 @@ class _ScatteredRows:
         """
         moving = np.flatnonzero(splits[self._node])
         child = (2 * self._node + (self._values >= threshold[self._node]))[moving]
-        arrivals = np.bincount(child, minlength=2 * len(splits))
+        if self._copies is not None:
+            self._copies = self._copies[moving]
+        arrivals = np.bincount(child, self._copies, minlength=2 * len(splits)).astype(np.int64)
         self._row_start, self._node = self._row_start[moving], (np.cumsum(arrivals > 0) - 1)[child]
         children = np.flatnonzero(arrivals)
         return children, arrivals[children]

@@ -26,7 +26,16 @@ from lonepine.operators.forest.growth import (
 )
 from lonepine.operators.forest.model import node_depth
 from lonepine.operators.forest.params import Features
-from lonepine.operators.skew import attach, crowded_groups, map_groups, split_crowded, union_all
+from lonepine.operators.skew import (
+    WEIGHT,
+    attach,
+    crowded_groups,
+    map_groups,
+    row_weight,
+    split_crowded,
+    tally,
+    union_all,
+)
 from lonepine.sources.scratch import materialize
 
 
@@ -38,6 +47,7 @@ def grow_whole_trees(
     pending = rows.where(features.usable()).select(
         *keys,
         *columns,
+        row_weight(None).alias(WEIGHT),
         seeded_hash(seed, *keys).alias("_seed"),
         F.lit(1).cast("long").alias("node_no"),
         F.lit(None).cast("int").alias("_levels"),
@@ -55,7 +65,11 @@ def grow_whole_trees(
             "_levels": F.col("_levels_below") - 1,
         }
         moved = routed.where("threshold is not null").withColumns(one_level_down)
-        pending = materialize(moved.select(*pending.columns))
+        if len(large_nodes) == 1:
+            # No split ever parts exact copies, so they go on as one row with a weight.
+            pending = tally(moved, pending.drop(WEIGHT).columns, WEIGHT)
+        else:
+            pending = materialize(moved.select(*pending.columns))
     subtrees = map_groups(
         union_all([*rows_of_small_nodes, pending]),
         keys,
@@ -67,7 +81,7 @@ def grow_whole_trees(
 
 
 def _split_large_nodes(rows: DataFrame, node: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    size = F.count("*")
+    size = F.sum(WEIGHT)
     extremes = [
         F.array(*(edge(name).cast("double") for name in columns)).alias(alias)
         for edge, alias in ((F.min, "_lows"), (F.max, "_highs"))
@@ -101,4 +115,5 @@ def _grow_subtree(rows: pa.Table, features: Features) -> pa.Table:
         rows["_seed"].to_numpy()[:1],
         height_limit(rows.num_rows) if levels is None else levels,
         root=rows["node_no"][0].as_py(),
+        copies=rows[WEIGHT].to_numpy()[np.newaxis],
     )

@@ -6,11 +6,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.operators.skew import attach, crowded_groups, split_crowded, union_all
+from lonepine.operators.skew import SHARDS, attach, crowded_groups, split_crowded, union_all
+from lonepine.session import shuffle_partitions
 from lonepine.sources.scratch import materialize
 
 Numbering = Callable[[DataFrame, Sequence[str], Sequence[str], str], DataFrame]
@@ -60,10 +62,13 @@ def runs(
 
 
 def _by_size(rows: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, Numbering]]:
-    ordinary, crowded = split_crowded(rows, keys, crowded_groups(rows, keys))
+    groups = crowded_groups(rows, keys)
+    ordinary, crowded = split_crowded(rows, keys, groups)
     yield ordinary, _number_in_window
     if crowded is not None:
-        yield crowded, _number_in_blocks
+        # A stated number keeps adaptive execution from merging blocks that compress well.
+        blocks = min(groups.agg(F.sum(SHARDS)).first()[0], shuffle_partitions(rows.sparkSession))
+        yield crowded, partial(_number_in_blocks, blocks=blocks)
 
 
 def _row_number(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -77,11 +82,11 @@ def _number_in_window(
 
 
 def _number_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, blocks: int
 ) -> DataFrame:
     """Cut the sorted rows into even blocks, and add the rows of earlier blocks to each place."""
     placed = materialize(
-        rows.repartitionByRange(*keys, *order)
+        rows.repartitionByRange(blocks, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )

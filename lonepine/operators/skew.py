@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lonepine.session import broadcast_bytes, rows_per_task
+from lonepine.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from lonepine.sources.scratch import materialize, stored_bytes
 
 WEIGHT = "weight"
@@ -130,8 +130,7 @@ def repeat_per_shard(table: DataFrame, keys: Sequence[str], crowded: DataFrame |
 
 def spread(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Partition for work that is heavy per byte, which adaptive execution would merge."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def map_groups(

@@ -1,4 +1,4 @@
-"""Session set-up, concurrent steps, and the three settings that size the library's work."""
+"""Session set-up, concurrent steps, and the settings that size the library's work."""
 
 from __future__ import annotations
 
@@ -39,6 +39,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size beyond which a group is split up instead of going to one task."""
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))

@@ -50,14 +50,12 @@ def test_a_salted_join_equals_a_broadcast_one(lopsided, small_tasks, configure,
     assert_same_rows(salted, broadcast)
 
 
-def test_rows_are_numbered_across_blocks(lopsided, small_tasks, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_rows_are_numbered_across_blocks(lopsided, small_tasks):
     numbered = frame(number_rows(lopsided, ["key"], ["id"], "seq"), "id")
     assert list(numbered.seq) == list(numbered.groupby("key", dropna=False).cumcount() + 1)
 
 
-def test_runs_continue_across_blocks(spark, small_tasks, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_runs_continue_across_blocks(spark, small_tasks):
     member = ~F.col("id").isin(0, 5, 6, 900)
     found = runs(spark.range(1000), [], ["id"], member, F.min("id").alias("start"), F.count("*"))
     assert sorted(map(tuple, found.collect())) == [(1, 1, 4), (2, 7, 893), (3, 901, 99)]
