@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lonepine.sources.files import ScratchFolder
 
 _folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[list[ScratchFolder], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = ScratchFolder(spark, shared_folder(spark))
     rows.write.parquet(str(folder))
     folder.remove_at_exit()
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
     stored = spark.read.schema(rows.schema).parquet(str(folder))
     _folder_of[stored] = folder
     return stored
@@ -64,10 +64,21 @@ def stored_bytes(materialized: DataFrame) -> int:
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized in this block at its end, as a long-running job must."""
     made: list[ScratchFolder] = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for folder in made:
             folder.remove()
+
+
+def outliving_scope(rows: DataFrame) -> DataFrame:
+    """Materialize the result of a :func:`scratch_scope` block so that it stays when the block ends."""
+    stored = materialize(rows)
+    *outer, current = _scopes.get()
+    if (folder := _folder_of[stored]) in current:
+        current.remove(folder)
+        if outer:
+            outer[-1].append(folder)
+    return stored
