@@ -26,7 +26,9 @@ class LabelModel:
     correlations: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 50) -> LabelModel:
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 100
+    ) -> LabelModel:
         """Fit to distinct rows of 0/1 ``votes`` that occur ``counts`` times.
 
         ``known`` is the true label of a row, or NaN. Known rows anchor the meaning of the hidden
@@ -37,21 +39,22 @@ class LabelModel:
         if is_known.any():
             weights[~is_known] *= min(1, weights[is_known].sum() / max(1, weights[~is_known].sum()))
         posterior = 1 - 0.3 ** votes.sum(axis=1)
-        for step in range(steps):
-            # Ties are learned only once the label explains what it can of the voters' agreement.
-            model = cls._maximize(votes, weights, np.where(is_known, known, posterior), 2 * step >= steps)
+        for _ in range(steps):
+            model = cls._maximize(votes, weights, np.where(is_known, known, posterior))
             posterior = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive label for each row of votes."""
         votes, voters = votes.astype(int), np.arange(len(self.parents))
-        evidence = np.log(self.tables[:, 1] / self.tables[:, 0])[voters, votes[:, self.parents], votes]
+        evidence = (
+            np.log(self.tables[:, 1] / self.tables[:, 0])[voters, votes[:, self.parents], votes]
+        )
         log_odds = evidence.sum(axis=1) + np.log(self.positive_share / (1 - self.positive_share))
         return np.exp(-np.logaddexp(0, -log_odds))
 
     @classmethod
-    def _maximize(cls, votes: np.ndarray, weights: np.ndarray, posterior: np.ndarray, tied: bool) -> LabelModel:
+    def _maximize(cls, votes: np.ndarray, weights: np.ndarray, posterior: np.ndarray) -> LabelModel:
         by_label = weights * np.stack([1 - posterior, posterior])
         by_vote = np.stack([1 - votes, votes], axis=2).astype(float)
         together = np.einsum("yn,nia,njb->ijyab", by_label, by_vote, by_vote, optimize=True)
@@ -59,7 +62,7 @@ class LabelModel:
         rates = alone / alone.sum(axis=2, keepdims=True)
 
         voters = np.arange(votes.shape[1])
-        parents = _dependency_forest(together, np.log(2 + weights.sum())) if tied else voters
+        parents = _dependency_forest(together, np.log(2 + weights.sum()))
         tables = together[parents, voters] + rates[:, :, None]
         tables[parents == voters] = rates[parents == voters, :, None]
         residuals = [np.sqrt(by_label[y])[:, None] * (votes - rates[:, y, 1]) for y in (0, 1)]
