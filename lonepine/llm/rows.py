@@ -44,9 +44,9 @@ def carry(rows: DataFrame, *working: Column | str) -> DataFrame:
 def release(carried: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`carry` and add ``results``, which replace input columns of the same name."""
     names = [name for name in carried.schema["row"].dataType.names if name.lower() not in results]
-    return carried.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(result.alias(name) for name, result in results.items()),
+    computed = F.struct(*(result.alias(name) for name, result in results.items())).alias("results")
+    return carried.select("row", computed).select(
+        *(F.col("row")[name].alias(name) for name in names), "results.*"
     )
 
 
@@ -63,5 +63,7 @@ def in_fold(folds: int, fold: int) -> Column:
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``, without ids that are null or labelled both ways."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    extremes = usable.groupBy("doc_id").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    extremes = usable.groupBy("doc_id").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")
+    )
     return extremes.where("low = high").select("doc_id", F.col("low").cast("int").alias("label"))
