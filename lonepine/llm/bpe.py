@@ -118,15 +118,22 @@ def build_tables(definition: dict[str, Any]) -> dict[str, Any]:
             reachable.add(token)
     automaton = _automaton({spellings[token]: token for token in reachable})
     words = WORD_PATTERN.format(L=_class_of(r"\p{L}"), N=_class_of(r"\p{N}"), S=_class_of(r"\s"))
-    return dict(spellings=spellings, parts=parts, ranks=ranks, automaton=automaton, added=added, words=words)
+    return dict(
+        spellings=spellings, parts=parts, ranks=ranks, automaton=automaton, added=added, words=words
+    )
 
 
 def _require_plain_byte_level(definition: dict[str, Any]) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = [definition.get("normalizer"), splitter.get("add_prefix_space")]
-    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    extras += map(
+        model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    )
     for token in definition["added_tokens"]:
-        extras += [*map(token.get, ("single_word", "lstrip", "rstrip")), re.search(r"\s", token["content"])]
+        extras += [
+            *map(token.get, ("single_word", "lstrip", "rstrip")),
+            re.search(r"\s", token["content"]),
+        ]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if model.get("type") != "BPE" or not is_byte_level or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
@@ -140,7 +147,7 @@ def _bytes_of_characters() -> dict[str, int]:
 
 @cache
 def _class_of(expression: str) -> str:
-    """A character class as ranges, in the Unicode version of the library that defines the format."""
+    """A character class as ranges, in the Unicode version of the ``tokenizers`` library."""
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     members = normalizers.Replace(Regex(f"[^{expression}]+"), "").normalize_str(everything)
     points = np.frombuffer(members.encode("utf-32-le"), np.int32)
@@ -149,7 +156,7 @@ def _class_of(expression: str) -> str:
 
 
 def _automaton(tokens: dict[bytes, int]) -> tuple[dict[int, int], list[int], list[tuple[int, ...]]]:
-    """Moves by ``state << 8 | byte``, suffix links, and each state's tokens from the longest down."""
+    """Moves by ``state << 8 | byte``, suffix links, and each state's tokens, longest first."""
     prefixes = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
     states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=len))}
     moves, links, endings = {}, [0], [()]
@@ -189,7 +196,9 @@ class TextEncoder:
     def __init__(self, tables: dict[str, Any]):
         self._added, self._words_of = tables["added"], re.compile(tables["words"]).findall
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        self._around_added = (
+            re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        )
         self._encode_word = lru_cache(REMEMBERED)(_word_encoder(tables))
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
@@ -202,7 +211,9 @@ class TextEncoder:
         data, offsets = utf8(texts)
         cuts = self._sure_word_ends(data, offsets)
         stretches = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = pa.array(map(self._encode_stretch, stretches.dictionary.to_numpy(False)), pa.binary())
+        encoded = pa.array(
+            map(self._encode_stretch, stretches.dictionary.to_numpy(False)), pa.binary()
+        )
         ids, id_offsets = utf8(encoded.take(stretches.indices))
         return list_array(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
 

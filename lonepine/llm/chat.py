@@ -52,10 +52,14 @@ class ChatTemplate:
         parts = _with_text_ends(escaped).groupBy("conv_id", "part").agg(in_order.alias("turns"))
         spans = F.transform(
             F.filter("turns", lambda turn: turn.trained),
-            lambda turn: F.struct((turn.stop - F.length(turn.text)).alias("start"), turn.stop.alias("stop")),
+            lambda turn: F.struct(
+                (turn.stop - F.length(turn.text)).alias("start"), turn.stop.alias("stop")
+            ),
         )
         formatted = F.array_join(_messages(F.col("turns")), "")
-        return parts.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
+        return parts.select(
+            "conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans")
+        )
 
     def read_turns(self, formatted: Column) -> Column:
         """The original turns (role, text) of a formatted text, with merged ones apart again."""
@@ -63,7 +67,9 @@ class ChatTemplate:
         def turns_of(halves: Column) -> Column:
             role = self.unescape(halves[0]).alias("role")
             texts = F.split(halves[1], re.escape(MORE))
-            return F.transform(texts, lambda text: F.struct(role, self.unescape(text).alias("text")))
+            return F.transform(
+                texts, lambda text: F.struct(role, self.unescape(text).alias("text"))
+            )
 
         messages = F.filter(F.split(formatted, f"{OPEN}|{CLOSE}"), lambda message: message != "")
         halved = F.transform(messages, lambda message: F.split(message, re.escape(TEXT)))

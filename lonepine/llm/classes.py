@@ -19,7 +19,9 @@ def summarize_links(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray
     connected to it here shares.
     """
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    links = (
+        np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    )
     root = np.arange(len(nodes))
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]

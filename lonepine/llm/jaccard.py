@@ -47,8 +47,12 @@ def _memberships(docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
         links = _verified(store(_survivors(nodes, matcher)), docs, matcher)
         leader = F.when(F.col("node") == F.col("class_node"), key).alias("leader")
         classes = classify(nodes, links).select("digest", "class_id", "n_links", leader)
-        members = sketched.join(classes, "digest").withColumn("leads", key.eqNullSafe(F.col("leader")))
-        return outliving_scope(store(members.select("doc_id", *DOCUMENT_KEY, "class_id", "n_links", "leads")))
+        members = sketched.join(classes, "digest").withColumn(
+            "leads", key.eqNullSafe(F.col("leader"))
+        )
+        return outliving_scope(
+            store(members.select("doc_id", *DOCUMENT_KEY, "class_id", "n_links", "leads"))
+        )
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
@@ -72,11 +76,15 @@ def _survivors(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     load = F.greatest(F.lit(1 / matcher.texts_per_chunk), F.col("size") / SHINGLES_PER_CHUNK)
     members = nodes.select(F.posexplode("bands").alias("table", "key"), "node", load.alias("load"))
     tiles = deal_into_tiles(members).join(nodes.drop("digest", "first_id"), "node")
-    return map_groups(tiles.withColumn("tile", F.xxhash64(*TILE)), TILE, "chunk", matcher.prune, SURVIVORS)
+    return map_groups(
+        tiles.withColumn("tile", F.xxhash64(*TILE)), TILE, "chunk", matcher.prune, SURVIVORS
+    )
 
 
 def _verified(survivors: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     """Bring each surviving node's text to its tiles, once per tile rather than once per pair."""
     nth = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.octet_length("text")))
     texts = docs.select(*document_key(), "text").withColumn("nth", nth).where("nth = 1").drop("nth")
-    return map_groups(survivors.join(texts, DOCUMENT_KEY), ["tile"], "node", matcher.verify, LINK_SUMMARY)
+    return map_groups(
+        survivors.join(texts, DOCUMENT_KEY), ["tile"], "node", matcher.verify, LINK_SUMMARY
+    )

@@ -63,7 +63,9 @@ def score_documents(
         blocks = store(pack_blocks(texts, tokens_per_task))
         sizes = blocks.groupBy("use").agg(F.sum(F.size("lengths")), F.sum("tokens")).collect()
         tokens = sum(size[2] for size in sizes)
-        by_order = [store(count_ngrams(blocks, n, tokens, tokens_per_task)) for n in range(1, order + 1)]
+        by_order = [
+            store(count_ngrams(blocks, n, tokens, tokens_per_task)) for n in range(1, order + 1)
+        ]
         types, retained_types = by_order[0].agg(F.sum("types"), F.sum("retained_types")).first()
         trained = _corpus(sizes, {Use.RETAINED, Use.DELETED}, types)
         retained = _corpus(sizes, {Use.RETAINED}, retained_types)
@@ -83,7 +85,9 @@ def learn_weights(events: DataFrame, order: int) -> np.ndarray:
     usable = (np.arange(order + 1) <= longest_order[:, None]).astype(float)
     weights, reached = usable / usable.sum(axis=1, keepdims=True), -math.inf
     for _ in range(MOST_EM_STEPS):
-        terms = [F.lit(weights[:, n].copy())[F.col("bucket")] * F.col(f"p{n}") for n in range(order + 1)]
+        terms = [
+            F.lit(weights[:, n].copy())[F.col("bucket")] * F.col(f"p{n}") for n in range(order + 1)
+        ]
         mixed, count = reduce(operator.add, terms), F.col("count")
         shares = F.array(*(F.sum(count * term / mixed) for term in terms))
         buckets = events.groupBy("bucket").agg(shares, F.sum(count * F.log(mixed)), F.sum(count))
@@ -125,11 +129,15 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, counts: str):
     """Each block grouped with the shards' answers to it."""
     tasks = shuffle_partitions(blocks.sparkSession)
     answers = answers.select("block", "n", "shard", F.col(counts).alias("counts")).dropna()
-    blocks, answers = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, answers))
+    blocks, answers = (
+        rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, answers)
+    )
     return blocks.cogroup(answers)
 
 
-def _held_out_events(blocks: DataFrame, answers: DataFrame, retained: Corpus, order: int) -> DataFrame:
+def _held_out_events(
+    blocks: DataFrame, answers: DataFrame, retained: Corpus, order: int
+) -> DataFrame:
     """How often the deleted documents meet each combination of bucket and estimates."""
     names = ["bucket", *(f"p{n}" for n in range(order + 1))]
 
@@ -145,7 +153,9 @@ def _held_out_events(blocks: DataFrame, answers: DataFrame, retained: Corpus, or
     return _with_answers(deleted, answers, "retained").applyInArrow(events, schema)
 
 
-def _scores(blocks: DataFrame, answers: DataFrame, trained: Corpus, weights: np.ndarray) -> DataFrame:
+def _scores(
+    blocks: DataFrame, answers: DataFrame, trained: Corpus, weights: np.ndarray
+) -> DataFrame:
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         lengths, _ = flat_lists(block["lengths"])
         starts = offsets_of(lengths)[:-1]
@@ -164,5 +174,6 @@ def _scores(blocks: DataFrame, answers: DataFrame, trained: Corpus, weights: np.
             }
         )
 
-    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    sizes = "doc_id long, n_tokens long, n_known long, train_tokens long"
+    schema = f"{sizes}, base_score double, score double"
     return _with_answers(blocks, answers, "trained").applyInArrow(score, schema)

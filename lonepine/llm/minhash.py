@@ -98,7 +98,9 @@ class ShingleMatcher:
         """The members of the pairs that may reach the threshold, each with its later partners."""
         bands = lists_as_rows(tiles["bands"])
         table, sizes = tiles["table"].to_numpy(), tiles["size"].to_numpy()
-        steps = [step.copy() for step in np.hsplit(bands.view(np.uint16), self.bands // BANDS_PER_STEP)]
+        steps = [
+            step.copy() for step in np.hsplit(bands.view(np.uint16), self.bands // BANDS_PER_STEP)
+        ]
         needed = [self.fewest_matches(n * steps[0].shape[1]) for n in range(1, len(steps) + 1)]
 
         def plausible(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,9 @@ class ShingleMatcher:
         for start, stop in zip(starts, starts[1:]):
             tile = tiles[start:stop]
             partners, degrees = flat_lists(tile["partners"])
-            pairs = np.stack([owners_of(degrees), np.searchsorted(tile["node"].to_numpy(), partners)])
+            pairs = np.stack(
+                [owners_of(degrees), np.searchsorted(tile["node"].to_numpy(), partners)]
+            )
             texts = tile["text"]
             sets = [own for part in text_slices(texts) for own in self._shingle_sets(texts[part])]
             links.append(start + pairs[:, _similarities(sets, *pairs) >= self.threshold])

@@ -100,10 +100,14 @@ class SourceMix:
 
     def _apportion_to_sources(self, sizes: DataFrame) -> tuple[DataFrame, int]:
         """One row per source with its target, blocks and shards; and the words in a block."""
-        totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+        totals = sizes.groupBy("source").agg(
+            F.sum("size").alias("words"), F.count("*").alias("rows")
+        )
         totals = totals.toArrow().sort_by("source")
         words, caps = totals["words"].to_numpy(), self.most_epochs * totals["words"].to_numpy()
-        targets = capped_shares(self.budget * words.sum(), self._weigh(totals["source"].to_pylist()), caps)
+        targets = capped_shares(
+            self.budget * words.sum(), self._weigh(totals["source"].to_pylist()), caps
+        )
         block = max(1, min(self.block_words, int(targets.sum() // self.fewest_blocks)))
         sources = {
             "source_name": totals["source"],
@@ -156,7 +160,9 @@ class SourceMix:
             return F.struct(F.greatest(start, F.lit(0)).alias("start"), stop.alias("stop"))
 
         spans = F.filter(F.array(covered(first - lap), covered(first)), lambda s: s.start < s.stop)
-        extra = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
+        extra = F.aggregate(
+            "spans", F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start
+        )
         laps, is_whole = ((words - words % lap) / lap).cast("long"), extra == size
         return rows.withColumn("spans", spans).withColumns(
             {
@@ -168,14 +174,15 @@ class SourceMix:
 
 
 def mixed_texts(planned: DataFrame) -> DataFrame:
-    """The mix itself: a planned row once per whole copy, and once more with its text cut to spans."""
+    """The mix itself: a planned row once per whole copy, and once more cut to its spans."""
 
     def spanned(words: Column) -> Column:
         slices = F.transform("row.spans", lambda s: F.slice(words, s.start + 1, s.stop - s.start))
         return F.array_join(F.flatten(slices), "")
 
     is_cut = F.concat(
-        F.array_repeat(F.lit(False), "copies"), F.array_repeat(F.lit(True), F.sign(F.size("spans")).cast("int"))
+        F.array_repeat(F.lit(False), "copies"),
+        F.array_repeat(F.lit(True), F.sign(F.size("spans")).cast("int")),
     )
     cut = once(F.regexp_extract_all("row.text", F.lit(_WORD_WITH_BLANKS), 0), spanned)
     copies = carry(planned, F.explode(is_cut).alias("is_cut"))

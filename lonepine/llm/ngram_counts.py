@@ -18,14 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lonepine.llm.arrays import GOLDEN, flat_lists, list_array, offsets_of, pack, run_offsets, scramble, unpack
+from lonepine.llm.arrays import (
+    GOLDEN,
+    flat_lists,
+    list_array,
+    offsets_of,
+    pack,
+    run_offsets,
+    scramble,
+    unpack,
+)
 from lonepine.llm.text import Words, sliced_batches
 
 # Stands for the end of a document, and for all that precedes its first word.
 BOUNDARY = np.uint64(1)
 
 _BLOCKS = (
-    "use int, tokens long, doc_ids array<long>, lengths array<long>, vocabulary binary, codes binary"
+    "use int, tokens long, doc_ids array<long>, lengths array<long>, "
+    "vocabulary binary, codes binary"
 )
 _REQUESTS = "block long, use int, shard int, gaps binary, counts binary"
 _ANSWERS = "block long, shard int, trained binary, retained binary, types long, retained_types long"
@@ -128,11 +138,15 @@ def _answers(requests: pa.Table) -> pa.Table:
     sizes, uses = np.array([len(hashes) for hashes in asked]), requests["use"].to_numpy()
     ngram = pc.dictionary_encode(np.concatenate(asked)).indices.to_numpy()
     counts = np.concatenate([unpack(counts.as_py(), np.uint32) for counts in requests["counts"]])
-    trained = np.bincount(ngram, counts * np.repeat(uses != Use.SCORED_ONLY, sizes)).astype(np.int64)
+    trained = (
+        np.bincount(ngram, counts * np.repeat(uses != Use.SCORED_ONLY, sizes)).astype(np.int64)
+    )
     retained = np.bincount(ngram, counts * np.repeat(uses == Use.RETAINED, sizes)).astype(np.int64)
     by_block = np.split(ngram, sizes.cumsum()[:-1])
     first_row = np.arange(len(requests)) == 0
-    for_tuning = [pack(retained[own]) if use == Use.DELETED else None for own, use in zip(by_block, uses)]
+    for_tuning = [
+        pack(retained[own]) if use == Use.DELETED else None for own, use in zip(by_block, uses)
+    ]
     return pa.table(
         {
             "block": requests["block"],

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lonepine.llm.arrays import lists_as_rows, rows_as_lists
 from lonepine.llm.rows import agreed_labels
@@ -22,7 +21,9 @@ from lonepine.llm.text import LINE_BREAKS, Words, text_function, utf8
 
 # The characters whose shares of a text are statistics: capitals, digits, sentence ends, commas,
 # exclamation marks, column separators, and other symbols.
-CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".?", ",;:", "!", "|\t", "#$%&*+<=>@[\\]^_`{}~")
+CHARACTER_KINDS = (
+    string.ascii_uppercase, string.digits, ".?", ",;:", "!", "|\t", "#$%&*+<=>@[\\]^_`{}~"
+)
 
 STATISTICS = len(CHARACTER_KINDS) + 7
 
@@ -30,9 +31,13 @@ STATISTICS = len(CHARACTER_KINDS) + 7
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """One row per text: logarithms of sizes and roots of shares, which are nearer to normal."""
     data, offsets = utf8(texts)
-    histograms = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])])
+    histograms = np.array(
+        [np.bincount(data[a:b], minlength=256) for a, b in zip(offsets, offsets[1:])]
+    )
     words, lines = Words.of(texts), Words.of(texts, LINE_BREAKS)
-    size, n_words, n_lines = (np.maximum(n, 1) for n in (np.diff(offsets), words.counts, lines.counts))
+    size, n_words, n_lines = (
+        np.maximum(n, 1) for n in (np.diff(offsets), words.counts, lines.counts)
+    )
     shares = [histograms[:, list(kind.encode())].sum(axis=1) / size for kind in CHARACTER_KINDS]
 
     text, _, count = words.tally(words.hashes())
@@ -43,7 +48,9 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     excess = np.maximum(count - 2, 0)
     shares.append(np.bincount(text, excess, len(texts)) / n_lines)
     shares.append(np.bincount(text, (count - 1) * lines.lengths[line], len(texts)) / size)
-    return np.column_stack([*np.sqrt(shares), *np.log([n_words, size / n_words, n_words / n_lines])])
+    return np.column_stack(
+        [*np.sqrt(shares), *np.log([n_words, size / n_words, n_words / n_lines])]
+    )
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,9 @@ class QualityModel:
         Null and contradicting labels are ignored, and repeated documents count each time. Unless
         both classes have examples, every text gets the smoothed share of good ones as its score.
         """
-        measure = text_function(lambda texts: rows_as_lists(document_statistics(texts)), "array<double>")
+        measure = text_function(
+            lambda texts: rows_as_lists(document_statistics(texts)), "array<double>"
+        )
         measured = docs.select("doc_id", measure("text").alias("statistics"))
         moments = _class_moments(measured.join(agreed_labels(labels), "doc_id"))
         return cls.from_moments(moments, pooling, shrinkage)
@@ -107,7 +116,9 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null text scores like an empty one."""
-        scores = text_function(lambda texts: pa.array(self.probabilities(document_statistics(texts))), "double")
+        scores = text_function(
+            lambda texts: pa.array(self.probabilities(document_statistics(texts))), "double"
+        )
         return scores(text)
 
 
@@ -128,7 +139,9 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
                 sums[label] += own.T @ own
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = examples.select("label", "statistics").mapInArrow(partial_sums, "cell long, part double")
+    parts = examples.select("label", "statistics").mapInArrow(
+        partial_sums, "cell long, part double"
+    )
     moments = np.zeros(shape)
     for cell, total in parts.groupBy("cell").sum("part").collect():
         moments.flat[cell] = total

@@ -42,7 +42,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """Fit the quality classifier to those of ``docs`` that are labelled and not held out."""
-    return QualityModel.fit(docs, _training_labels(spark, data_dir, "quality", in_fold(*QUALITY_FOLD)))
+    return QualityModel.fit(
+        docs, _training_labels(spark, data_dir, "quality", in_fold(*QUALITY_FOLD))
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +80,18 @@ def standard_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Byt
     return BytePairCodec.from_file(spark, os.path.join(folder, TOKENIZER_FILE))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     codec = standard_codec(spark, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256
+        ).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

@@ -110,7 +110,9 @@ class HammingSearch:
         return deal_into_tiles(nodes.select(F.posexplode(keys).alias("table", "key"), "node", load))
 
 
-def _close_pairs(tiles: pa.RecordBatch, masks: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(
+    tiles: pa.RecordBatch, masks: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs within the radius, each only in the first table that brings it together."""
     values, table = tiles["node"].to_numpy(), tiles["table"].to_numpy()
 

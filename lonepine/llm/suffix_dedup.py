@@ -32,7 +32,9 @@ SUFFIXES_PER_STEP = 1 << 17
 _FINDINGS = "id_key long, text_key long, start long, stop long, text binary"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 200, suffixes_per_bucket: int = 100_000) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 200, suffixes_per_bucket: int = 100_000
+) -> DataFrame:
     """Add ``repeats``: the sorted, maximal byte spans (start, stop) that repeated strings cover.
 
     A string of ``min_bytes`` UTF-8 bytes repeats if it also starts anywhere else, in the same
@@ -67,7 +69,9 @@ def _outside(text: Column, spans: Column, whole_characters: bool) -> Column:
             return F.substring(data, start + 1, stop - start).cast("string")
 
         starts = F.array_prepend(spans["stop"], 0)
-        return F.array_join(F.zip_with(starts, F.array_append(spans["start"], F.length(data)), gap), "")
+        return F.array_join(
+            F.zip_with(starts, F.array_append(spans["start"], F.length(data)), gap), ""
+        )
 
     return once(F.coalesce(text, F.lit("")).cast("binary"), gaps)
 
@@ -108,7 +112,9 @@ def _repeated_spans(texts: DataFrame, length: int, suffixes_per_bucket: int) ->
         # What is left at the boundaries are single windows, two per bucket at most.
         occurrences = F.count("*").over(Window.partitionBy("text"))
         found.append(texts.withColumn("occurrences", occurrences).where("occurrences > 1"))
-    return reduce(DataFrame.union, (spans.select(*DOCUMENT_KEY, "start", "stop") for spans in found))
+    return reduce(
+        DataFrame.union, (spans.select(*DOCUMENT_KEY, "start", "stop") for spans in found)
+    )
 
 
 def _suffixes(
@@ -123,7 +129,9 @@ def _suffixes(
         batch = _two_of_each_row(batch)
         data, offsets = utf8(batch["text"])
         text, anchor, before, after = anchoring.pieces(data, offsets)
-        id_key, text_key, start = (batch[name].to_numpy()[text] for name in (*DOCUMENT_KEY, "start"))
+        id_key, text_key, start = (
+            batch[name].to_numpy()[text] for name in (*DOCUMENT_KEY, "start")
+        )
         places = np.stack([id_key, text_key, start + anchor - offsets[text], before, after])
         surroundings = anchoring.surroundings(data)
         for first in range(0, len(anchor), SUFFIXES_PER_STEP):
@@ -150,7 +158,9 @@ def _range_keys(surroundings: np.ndarray, places: np.ndarray, anchoring: Anchori
     return np.hstack([leading, _place_hashes(places).view(np.uint8).reshape(-1, 8)])
 
 
-def _sample_splitters(texts: DataFrame, anchoring: Anchoring, suffixes_per_bucket: int) -> np.ndarray:
+def _sample_splitters(
+    texts: DataFrame, anchoring: Anchoring, suffixes_per_bucket: int
+) -> np.ndarray:
     """The sorted keys at which buckets begin. Spark sorts the sample; only splitters leave it."""
     one_in = max(1, suffixes_per_bucket // SAMPLES_PER_BUCKET)
 
@@ -212,7 +222,9 @@ def _sort_bucket(parcels: pa.Table, boundaries: np.ndarray, anchoring: Anchoring
     tied_bytes = pieces[tied][anchoring.extent(before[tied], after[tied])]
     tied_texts = binary_array(tied_bytes, offsets_of((before + after)[tied])).cast(pa.binary())
 
-    def findings(chosen: np.ndarray, start: np.ndarray, stop: np.ndarray, texts: pa.Array) -> pa.Table:
+    def findings(
+        chosen: np.ndarray, start: np.ndarray, stop: np.ndarray, texts: pa.Array
+    ) -> pa.Table:
         columns = [column[chosen] for column in (id_key, text_key, start, stop)]
         return pa.table([*columns, texts], [*DOCUMENT_KEY, "start", "stop", "text"])
 

@@ -53,14 +53,18 @@ class Anchoring:
             stop = min(start + WINDOWS_PER_STEP, windows) + self.reach
             hashes = limbs[start:stop] * SCRAMBLERS[0]
             hashes += limbs[start + self.lead - 8 : stop + self.lead - 8] * SCRAMBLERS[1]
-            least = (hashes >> 48).astype(np.uint32) << 16 | np.arange(stop - start, dtype=np.uint32)
+            least = (hashes >> 48).astype(np.uint32) << 16 | np.arange(
+                stop - start, dtype=np.uint32
+            )
             covered = 1
             while covered <= self.reach:
                 step = min(covered, self.reach + 1 - covered)
                 least = np.minimum(least[:-step], least[step:])
                 covered += step
             least &= 0xFFFF
-            moved = np.flatnonzero(np.r_[int(least[0]) + start != previous, least[1:] != least[:-1]])
+            moved = np.flatnonzero(
+                np.r_[int(least[0]) + start != previous, least[1:] != least[:-1]]
+            )
             changes.append(moved + start)
             anchors.append(least[moved].astype(np.int64) + start)
             previous = int(least[-1]) + start
@@ -68,12 +72,16 @@ class Anchoring:
 
     def surroundings(self, data: np.ndarray) -> np.ndarray:
         """A view whose row i holds the bytes around position i, with that byte at ``reach``."""
-        return sliding_window_view(np.pad(data, (self.reach, self.length)), self.reach + self.length)
+        return sliding_window_view(
+            np.pad(data, (self.reach, self.length)), self.reach + self.length
+        )
 
     def extent(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Which bytes of their anchors' surroundings the pieces cover."""
         column = np.arange(-self.reach, self.length, dtype=np.int16)
-        return (column >= -before.astype(np.int16)[:, None]) & (column < after.astype(np.int16)[:, None])
+        return (column >= -before.astype(np.int16)[:, None]) & (
+            column < after.astype(np.int16)[:, None]
+        )
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
@@ -132,7 +140,9 @@ def find_repeated_extents(
 
     back, forth = np.zeros_like(before), np.zeros_like(after)
     shared = _shared_with_previous(ahead[distinct], after[distinct])
-    hopeful = distinct[np.maximum(shared, np.r_[shared[1:], -1]) + before[distinct] >= anchoring.length]
+    hopeful = distinct[
+        np.maximum(shared, np.r_[shared[1:], -1]) + before[distinct] >= anchoring.length
+    ]
     if len(hopeful):
         back[hopeful], forth[hopeful] = _partial_matches(
             ahead[hopeful], after[hopeful], behind[hopeful], before[hopeful], anchoring
@@ -143,7 +153,11 @@ def find_repeated_extents(
 
 
 def _partial_matches(
-    ahead: np.ndarray, after: np.ndarray, behind: np.ndarray, before: np.ndarray, anchoring: Anchoring
+    ahead: np.ndarray,
+    after: np.ndarray,
+    behind: np.ndarray,
+    before: np.ndarray,
+    anchoring: Anchoring,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The extents of repeated windows in unequal pieces that are given in suffix order.
 

@@ -69,7 +69,9 @@ def map_groups(
 def matching_pairs(tiles: pa.RecordBatch, keep: PairFilter) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the pairs in these tiles that pass ``keep``, sorted by the first."""
     tile_keys = [tiles[key].to_numpy() for key in TILE]
-    tile_runs, chunk_runs = run_offsets(*tile_keys), run_offsets(*tile_keys, tiles["chunk"].to_numpy())
+    tile_runs, chunk_runs = run_offsets(*tile_keys), run_offsets(
+        *tile_keys, tiles["chunk"].to_numpy()
+    )
     tile_end, chunk_end = (np.repeat(runs[1:], np.diff(runs)) for runs in (tile_runs, chunk_runs))
     within_one_chunk = tiles["low_chunk"].to_numpy() == tiles["high_chunk"].to_numpy()
     first_partner = np.where(within_one_chunk, np.arange(len(tiles)) + 1, chunk_end)

@@ -8,7 +8,7 @@ which narrows that range to one bin. Once a bin is a single value, a last pass f
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +38,11 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, vectors_per_block: int = 4096, bin_bits: int = 10
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    vectors_per_block: int = 4096,
+    bin_bits: int = 10,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
@@ -151,7 +155,9 @@ class _Search:
             ids = offered["vec_id"].to_numpy()
             left, right = _matrix(asked, number_type), _matrix(offered, number_type)
             width = min(left.shape[1], right.shape[1])
-            step, parts = 1 + SCORES_PER_STEP // max(256, len(ids)), [np.empty((len(names), 0), np.int64)]
+            step, parts = 1 + SCORES_PER_STEP // max(256, len(ids)), [
+                np.empty((len(names), 0), np.int64)
+            ]
             for start in range(0, len(asked), step):
                 some = asked[start : start + step]
                 scores = (left[start : start + step, :width] @ right[:, :width].T).astype(np.int64)
@@ -168,8 +174,12 @@ class _Search:
             self.asking.each().alias("query_block"),
         )
         tile, tasks = ("query_block", "candidate_block"), shuffle_partitions(queries.sparkSession)
-        asked, offered = (rows.repartition(tasks, *tile).groupBy(*tile) for rows in (asked, offered))
-        return asked.cogroup(offered).applyInArrow(score, ", ".join(f"{name} long" for name in names))
+        asked, offered = (
+            rows.repartition(tasks, *tile).groupBy(*tile) for rows in (asked, offered)
+        )
+        return asked.cogroup(offered).applyInArrow(
+            score, ", ".join(f"{name} long" for name in names)
+        )
 
 
 def _matrix(rows: pa.Table, number_type: type) -> np.ndarray:

@@ -49,7 +49,9 @@ class ToxicityModel:
         with scratch_scope():
             known = store(agreed_labels(labels))
             labelled = docs.select("doc_id", *document_key()).join(known, "doc_id")
-            mined = mine_terms(_examples(docs, labelled, most_examples), MOST_MINED_TERMS, LEAST_PRECISION)
+            mined = mine_terms(
+                _examples(docs, labelled, most_examples), MOST_MINED_TERMS, LEAST_PRECISION
+            )
             seeds = [lexicon_of(words) for words in SEED_LEXICONS.values()]
             lexicons = [*seeds, *(mined[n::MINED_VOTERS] for n in range(MINED_VOTERS))]
             voters = Voters(lexicons, list(PATTERNS.values()))
@@ -71,7 +73,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labelled: DataFrame, most: int) -> DataFrame:
-    """The text and label of a repeatable sample of ``most`` keyed rows, a bound fit to broadcast."""
+    """The text and label of a repeatable sample. Only its ``most`` keys are broadcast."""
     drawn = (
         labelled.groupBy(*DOCUMENT_KEY)
         .agg(F.max(F.col("label").cast("double")).alias("label"))
@@ -79,11 +81,15 @@ def _examples(docs: DataFrame, labelled: DataFrame, most: int) -> DataFrame:
         .limit(most)
     )
     texts = docs.select(*document_key(), "text").join(F.broadcast(drawn), DOCUMENT_KEY)
-    spread = texts.dropDuplicates(DOCUMENT_KEY).repartition(shuffle_partitions(docs.sparkSession), *DOCUMENT_KEY)
+    spread = texts.dropDuplicates(DOCUMENT_KEY).repartition(
+        shuffle_partitions(docs.sparkSession), *DOCUMENT_KEY
+    )
     return store(spread.select("text", "label"))
 
 
-def _posterior_labels(docs: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
+def _posterior_labels(
+    docs: DataFrame, known: DataFrame, voters: Voters
+) -> tuple[LabelModel, DataFrame]:
     """Fit the label model to the counts of each way to vote, and label every document by it."""
     bits = 1 << np.arange(len(voters))
     ballot = text_function(lambda texts: pa.array((voters.hits(texts)[0] > 0) @ bits), "long")
@@ -93,8 +99,12 @@ def _posterior_labels(docs: DataFrame, known: DataFrame, voters: Voters) -> tupl
     def votes_of(ballots: pa.Array) -> np.ndarray:
         return np.sign(ballots.to_numpy()[:, None] & bits)
 
-    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
-    model = LabelModel.fit(votes_of(tally["ballot"]), tally["count"].to_numpy(), tally["label"].to_numpy())
+    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by(
+        [("ballot", "ascending"), ("label", "ascending")]
+    )
+    model = LabelModel.fit(
+        votes_of(tally["ballot"]), tally["count"].to_numpy(), tally["label"].to_numpy()
+    )
 
     @F.arrow_udf("double")
     def posterior(ballots: pa.Array) -> pa.Array:
@@ -125,7 +135,9 @@ def _fit_classifier(examples: DataFrame, voters: Voters) -> np.ndarray:
     coefficients = np.zeros(features.shape[1])
     for _ in range(50):
         predicted = _logistic(features @ coefficients)
-        curvature = (features.T * predicted * (1 - predicted)) @ features + RIDGE * np.eye(len(coefficients))
+        curvature = (features.T * predicted * (1 - predicted)) @ features + RIDGE * np.eye(
+            len(coefficients)
+        )
         step = np.linalg.solve(curvature, features.T @ (labels - predicted) - RIDGE * coefficients)
         coefficients += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-9:

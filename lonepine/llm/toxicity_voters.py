@@ -30,7 +30,7 @@ PATTERNS = {
     "name calling": r"(?i)\byou(?:'re| are) (?:such |just )?an? (?:waste|joke|disgrace|failure)\b",
     "threats": r"(?i)\b(?:kill|hurt|destroy) (?:you|yourself)\b|\b(?:shut up|go to hell)\b",
     "masked words": r"\b[A-Za-z][*@$]{1,4}[A-Za-z]{1,4}\b",
-    "shouting": r"\b[A-Z]{3,} [A-Z]{3,}!",
+    "shouting": r"\b[A-Z]{3,} [A-Z]{2,}!",
 }
 
 # A word stands for itself and for its stems: its first bytes, in these numbers.
@@ -69,7 +69,9 @@ class Voters:
             np.bincount(owners[np.isin(terms, lexicon).any(axis=0)], minlength=len(texts))
             for lexicon in self.lexicons
         ]
-        columns += [pc.count_substring_regex(texts, pattern).fill_null(0) for pattern in self.patterns]
+        columns += [
+            pc.count_substring_regex(texts, pattern).fill_null(0) for pattern in self.patterns
+        ]
         return np.column_stack(columns), words.counts
 
 
@@ -87,7 +89,9 @@ def mine_terms(examples: DataFrame, most: int, least_precision: float) -> np.nda
             kinds = terms_of(words)
             text, word, _ = words.tally(kinds[0])
             for terms in kinds:
-                uses = pa.table({"term": terms[word].view(np.int64), "text": text, "label": labels[text]})
+                uses = pa.table(
+                    {"term": terms[word].view(np.int64), "text": text, "label": labels[text]}
+                )
                 totals = [("text", "count_distinct"), ("label", "count"), ("label", "sum")]
                 counted = uses.group_by("term", use_threads=False).aggregate(totals)
                 yield from counted.rename_columns(["term", "texts", "uses", "toxic"]).to_batches()
