@@ -43,7 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, none for a null text, and whether they decode to the text."""
-    coded = docs.select("doc_id", "source", "text", standard_codec(spark).round_trip("text").alias("coded"))
+    coded = docs.select(
+        "doc_id", "source", "text", standard_codec(spark).round_trip("text").alias("coded")
+    )
     return coded.select(
         "doc_id",
         "source",
@@ -80,4 +82,6 @@ def _beside_text(docs: DataFrame, *needed: str) -> DataFrame:
 def _restored(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo :func:`_beside_text`, with ``n_chars`` following the new text."""
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return rewritten.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+    return rewritten.select(
+        *(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
+    )
