@@ -47,6 +47,11 @@ class _DetectorParams(Params):
     featureCols = _param(
         "featureCols", "numeric columns, or one array or vector column", TypeConverters.toListString
     )
+    vectorSize = _param(
+        "vectorSize",
+        "the length of a usable feature vector; if unset, all vectors must be equally long",
+        TypeConverters.toInt,
+    )
     groupCols = _param("groupCols", "each group gets its own forest", TypeConverters.toListString)
     numTrees = _param("numTrees", "trees per forest", TypeConverters.toInt)
     sampleSize = _param("sampleSize", "rows drawn for each tree", TypeConverters.toInt)
@@ -123,7 +128,7 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
         rows = self._with_feature_array(dataset)
         features = self._features(rows)
         points = rows.select(*keys, *features.columns)
-        forests = TrainingSet(points, keys, features).fit(params).frozen()
+        forests = TrainingSet(points, keys, features).fit(params).stored()
         if not self.getOrDefault("allowEmpty") and forests.source.isEmpty():
             raise ValueError("cannot fit an isolation forest: no row has usable features")
         ranges = None
@@ -135,9 +140,13 @@ class IsolationForest(Estimator, _DetectorParams, DefaultParamsReadable, Default
     def _features(self, rows: DataFrame) -> Features:
         if ARRAY_COLUMN not in rows.columns:
             return Features(tuple(self.getOrDefault("featureCols")))
-        sizes = rows.groupBy(F.size(ARRAY_COLUMN).alias("size")).count().where("size > 0")
-        usual = sizes.orderBy(F.desc("count"), "size").first()
-        return Features((ARRAY_COLUMN,), usual["size"] if usual else 1)
+        if self.isSet("vectorSize"):
+            return Features((ARRAY_COLUMN,), self.getOrDefault("vectorSize"))
+        size = F.array_size(ARRAY_COLUMN)
+        shortest, longest = rows.agg(F.min(size), F.max(size)).first()
+        if shortest != longest:
+            raise ValueError(f"vectors have {shortest} to {longest} numbers; set vectorSize")
+        return Features((ARRAY_COLUMN,), longest or 1)
 
 
 class IsolationForestModel(Model, _DetectorParams, DefaultParamsReadable, DefaultParamsWritable):

@@ -19,13 +19,13 @@ def height_limit(sample_size: int) -> int:
 
 
 def choose_feature(seeds: np.ndarray, node_no: np.ndarray, choices: np.ndarray | int) -> np.ndarray:
-    return (_uniform(seeds, 2 * node_no) * choices).astype(np.int32)
+    return (uniform(seeds, 2 * node_no) * choices).astype(np.int32)
 
 
 def choose_threshold(
     seeds: np.ndarray, node_no: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
-    share = _uniform(seeds, 2 * node_no + 1)
+    share = uniform(seeds, 2 * node_no + 1)
     return np.clip(low * (1 - share) + high * share, low, high)
 
 
@@ -130,9 +130,14 @@ class _SortedRows:
         return 2 * parents[filled >> 1] + (filled & 1), self._size
 
 
-def _uniform(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:
-    """Output number ``counter`` of the SplitMix64 generator, as a double in [0, 1)."""
+def random_bits(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:
+    """Output number ``counter`` of the SplitMix64 generator."""
     bits = seeds.astype(np.uint64) + counter.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+    return bits ^ (bits >> np.uint64(31))
+
+
+def uniform(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:
+    """The same as a double in [0, 1)."""
+    return (random_bits(seeds, counter) >> np.uint64(11)) / float(1 << 53)

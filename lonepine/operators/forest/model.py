@@ -8,20 +8,24 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lonepine.operators.forest.growth import NODE_COLUMNS
-from lonepine.operators.forest.params import Features
-from lonepine.operators.skew import attach
+from lonepine.operators.forest.growth import NODE_COLUMNS, NODE_FIELDS
+from lonepine.operators.forest.params import Features, ForestParams
+from lonepine.operators.skew import attach, map_groups
 from lonepine.session import broadcast_bytes
+from lonepine.sources.scratch import discard, materialize
 
 BYTES_PER_NODE = 48
 
+# Nodes travel as one row per tree, which spares a shuffle hundreds of rows each.
+TREE_FIELDS = "tree_no int, nodes binary"
+NODE_RECORD = np.dtype(list(zip(NODE_COLUMNS, ("<i4", "<i8", "<i4", "<f8", "<i8"))))
+
 # Gets what was shipped for a group and the rows to be scored; gives the group's nodes, if any.
 Unpacker = Callable[[pa.Table, pa.Table], "pa.Table | None"]
 
@@ -30,9 +34,11 @@ class Forests:
     """One forest per group, given as rows of ``keys`` and the node columns.
 
     Feature numbers in the nodes are positions in ``features``. ``standard`` says whether the
-    trees are scored by the published rules.
+    trees are scored by the published rules. ``params`` are known for forests fitted in this run.
     """
 
+    params: ForestParams | None = None
+
     def __init__(
         self, source: DataFrame, keys: Sequence[str], features: Features, standard: bool = False
     ):
@@ -48,16 +54,31 @@ class Forests:
         """The keys of the groups that have a forest."""
         return self.source.select(*self.keys).distinct()
 
+    def trees(self) -> DataFrame:
+        """The nodes as rows of ``keys`` and ``TREE_FIELDS``. A tree may fill more than one."""
+        nodes, keys = self.nodes(), self.keys
+        schema = StructType([*nodes.select(*keys).schema, *StructType.fromDDL(TREE_FIELDS)])
+        return nodes.mapInArrow(partial(_pack, keys=keys, schema=to_arrow_schema(schema)), schema)
+
     def shipment(self) -> tuple[DataFrame, Unpacker]:
-        """What the scoring tasks must be sent, and how they get a group's nodes from it.
+        """What the scoring tasks must be sent, and how they get a group's nodes from it."""
+        return self.trees(), lambda trees, _: unpack_trees(trees["nodes"]) if len(trees) else None
+
+    def stored(self) -> StoredForests:
+        """The same forests grown and packed once, and independent of the tables they came from."""
+        trees = materialize(self.trees())
+        forests = StoredForests(trees, self.keys, self.features, self.standard)
+        forests.params = self.params
+        return forests
+
+    def for_many_batches(self) -> Forests:
+        """Do once what scoring would do for every batch: broadcast the forests, or pack them."""
+        return self if self.broadcast is not None else self.stored()
 
-        Nodes travel as one row per tree, which spares the shuffle hundreds of rows each.
-        """
-        nodes, tree = self.nodes(), [*self.keys, "tree_no"]
-        lists = (StructField(f.name, ArrayType(f.dataType)) for f in nodes.drop(*tree).schema)
-        schema = StructType([*nodes.select(*tree).schema, *lists])
-        pack = partial(_pack, tree=tree, schema=to_arrow_schema(schema))
-        return nodes.mapInArrow(pack, schema), _unpack
+    def release(self) -> None:
+        """Free what was set up for scoring. Plans that use these forests must have finished."""
+        if (shared := self.__dict__.pop("broadcast", None)) is not None:
+            shared.destroy()
 
     def node_bound(self) -> int:
         """An upper bound on the number of nodes in all forests together."""
@@ -86,6 +107,28 @@ class Forests:
         return spark.sparkContext.broadcast(by_key)
 
 
+class StoredForests(Forests):
+    """Forests whose source is a written table of packed trees."""
+
+    def trees(self) -> DataFrame:
+        return self.source
+
+    def stored(self) -> StoredForests:
+        return self
+
+    def nodes(self) -> DataFrame:
+        return map_groups(
+            self.source, self.keys, lambda own: unpack_trees(own["nodes"]), NODE_FIELDS
+        )
+
+    def node_bound(self) -> int:
+        return (self.source.agg(F.sum(F.length("nodes"))).first()[0] or 0) // NODE_RECORD.itemsize
+
+    def release(self) -> None:
+        super().release()
+        discard(self.source)
+
+
 def node_depth(node_no: Column | str = "node_no") -> Column:
     """The number of steps from the root to a node."""
     return F.length(F.bin(node_no)) - 1
@@ -102,17 +145,23 @@ def rows_by_key(rows: pa.Table, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
     return {name: found.values.to_numpy() for name, found in zip(names, groups["_row_list"])}
 
 
+def pack_trees(nodes: pa.Table, keys: Sequence[str] = ()) -> pa.Table:
+    """One row of ``keys`` and ``TREE_FIELDS`` for each tree among these nodes."""
+    records = np.rec.fromarrays([nodes[name].to_numpy() for name in NODE_COLUMNS], NODE_RECORD)
+    trees = list(rows_by_key(nodes, [*keys, "tree_no"]).values())
+    packed = pa.array([records.take(rows).tobytes() for rows in trees], pa.binary())
+    return nodes.select([*keys, "tree_no"]).take([rows[0] for rows in trees]).append_column(
+        "nodes", packed
+    )
+
+
+def unpack_trees(packed: pa.Array | pa.ChunkedArray) -> pa.Table:
+    records = np.frombuffer(b"".join(packed.to_pylist()), NODE_RECORD)
+    return pa.table({name: pa.array(records[name], from_pandas=True) for name in NODE_COLUMNS})
+
+
 def _pack(
-    batches: Iterator[pa.RecordBatch], tree: list[str], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    as_lists = [(name, "list") for name in schema.names[len(tree) :]]
     for batch in batches:
-        trees = pa.Table.from_batches([batch]).group_by(tree, use_threads=False).aggregate(as_lists)
-        yield from trees.rename_columns(schema.names).cast(schema).to_batches()
-
-
-def _unpack(trees: pa.Table, rows: pa.Table) -> pa.Table | None:
-    if trees.num_rows == 0:
-        return None
-    tree_no = trees["tree_no"].take(pc.list_parent_indices(trees["node_no"].combine_chunks()))
-    return pa.table([tree_no, *(pc.list_flatten(trees[c]) for c in NODE_COLUMNS[1:])], NODE_COLUMNS)
+        yield from pack_trees(pa.Table.from_batches([batch]), keys).cast(schema).to_batches()

@@ -1,8 +1,8 @@
 """Scoring: bring each row together with its group's forests.
 
 Forests that are small in total are broadcast, and the rows stay where they are. Otherwise rows
-and forests are cogrouped, with crowded groups cut into shards. Either way the rows make one trip
-however many forests are applied, and a row without a forest or usable features gets nulls.
+and forests are cogrouped, with crowded groups cut into shards, and a stream is joined to them in
+parcels. Each way, a row without a forest or usable features gets nulls.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import NumericType, StringType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from lonepine.operators.forest.model import Forests, Unpacker, rows_by_key
+from lonepine.operators.forest.model import Forests, Unpacker, rows_by_key, unpack_trees
 from lonepine.operators.forest.params import Features
 from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
@@ -28,21 +28,19 @@ from lonepine.operators.skew import (
     SHARD,
     attach,
     map_groups,
+    plain_columns,
     present_and_crowded_groups,
     repeat_per_shard,
     shard,
     spread,
     union_all,
 )
-from lonepine.session import BROADCAST_BYTES, rows_per_task
+from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
 # A task's worth of rows may yield this many values each; with more trees, fewer go at a time.
 VALUES_PER_ROW = 10
 
-# Columns of these types help to spread rows with equal features over a group's shards.
-PLAIN_TYPES = (NumericType, StringType, TimestampType)
-
 Measure = Callable[[Forest, np.ndarray], list]
 Appender = Callable[[pa.Table, Iterable[tuple[Forest, np.ndarray]]], pa.Table]
 
@@ -145,7 +143,7 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
     elif all(reading.forests.broadcast is not None for reading in readings):
         return _in_place(rows, readings, appenders, schema, limit)
     elif rows.isStreaming:
-        raise ValueError(f"These forests exceed {BROADCAST_BYTES}; score inside foreachBatch")
+        return _in_parcels(rows, readings, appenders, schema, limit)
     else:
         present, crowded = present_and_crowded_groups(rows, first.keys, limit)
         shipments = [reading.forests.shipment_to(present) for reading in readings]
@@ -178,6 +176,41 @@ def _in_place(
     return rows.mapInArrow(score_batches, schema)
 
 
+def _in_parcels(
+    rows: DataFrame,
+    readings: Sequence[Reading],
+    appenders: Sequence[Appender],
+    schema: StructType,
+    limit: int,
+) -> DataFrame:
+    """Join bounded parcels of one group's rows to its trees, as a stream cannot be cogrouped."""
+    keys, standard = readings[0].forests.keys, [reading.forests.standard for reading in readings]
+    row_schema, result_schema = to_arrow_schema(rows.schema), to_arrow_schema(schema)
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (b.slice(at, limit) for b in batches for at in range(0, len(b), limit)):
+            for at in rows_by_key(pa.Table.from_batches([piece]), keys).values():
+                parcel = [piece.take(at).serialize().to_pybytes()]
+                yield piece.take(at[:1]).append_column("_parcel", parcel).select([*keys, "_parcel"])
+
+    def score_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel, *shipped in (row for batch in batches for row in zip(*batch.columns)):
+            table = pa.table(pa.ipc.read_record_batch(pa.py_buffer(parcel.as_py()), row_schema))
+            for trees, append, is_standard in zip(shipped, appenders, standard):
+                forest = Forest(unpack_trees(trees.values), is_standard) if trees.is_valid else None
+                table = append(table, [(forest, np.arange(table.num_rows))])
+            yield from table.cast(result_schema).to_batches()
+
+    group = F.struct(*(keys or [F.lit(0)])).alias("_group")
+    parcels = rows.mapInArrow(wrap, rows.select(*keys).schema.toNullable().add("_parcel", "binary"))
+    parcels = parcels.select(group, "_parcel")
+    for model, reading in enumerate(readings):
+        trees = F.collect_list("nodes").alias(f"_trees_{model}")
+        forests = reading.forests.trees().groupBy(group).agg(trees)
+        parcels = parcels.join(forests.hint("merge"), "_group", "left")
+    return parcels.drop("_group").mapInArrow(score_parcels, schema)
+
+
 def _cogrouped(
     rows: DataFrame,
     readings: Sequence[Reading],
@@ -210,8 +243,8 @@ def _cogrouped(
     # Both sides often stem from one table; fresh aliases keep Spark from confusing their columns.
     shipped = shipped.select(*(F.col(name).alias(name) for name in shipped.columns))
     group = [*keys, SHARD]
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, PLAIN_TYPES)]
-    shards = spread(shard(rows, keys, crowded, [*plain, *features.columns]), group).groupBy(*group)
+    shards = shard(rows, keys, crowded, [*plain_columns(rows), *features.columns])
+    shards = spread(shards, group).groupBy(*group)
     return shards.cogroup(spread(shipped, group).groupBy(*group)).applyInArrow(score_shard, schema)
 
 

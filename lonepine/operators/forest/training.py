@@ -1,29 +1,35 @@
 """Training: give each group a bounded pool of rows, from which a task grows its trees.
 
 An ordinary group is its own pool. A forest draws at most ``trees * sample_size`` different rows
-however large its group is, so Spark thins a crowded group to a random pool of about that size
-before it is shuffled. The samples are still exactly independent draws from the whole group.
+however large its group is, so a crowded group is thinned to those that can be drawn before it is
+shuffled. Thinning only saves work: the forest is the same with or without it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lonepine.functions.values import seeded_hash, unit_interval
 from lonepine.operators.forest.growth import NODE_FIELDS, grow, height_limit
-from lonepine.operators.forest.model import Forests, Unpacker
+from lonepine.operators.forest.model import TREE_FIELDS, Forests, Unpacker, pack_trees, rows_by_key
 from lonepine.operators.forest.params import Features, ForestParams
+from lonepine.operators.forest.sampling import (
+    draw_places,
+    head_share,
+    queue_head,
+    reaches_head,
+    row_seeds,
+)
 from lonepine.operators.skew import (
     WEIGHT,
     attach,
@@ -34,7 +40,6 @@ from lonepine.operators.skew import (
     tally,
     union_all,
 )
-from lonepine.sources.scratch import materialize
 
 COPIES = "_copies"
 POPULATION = "_population"
@@ -57,73 +62,78 @@ class TrainingSet:
         id_column: str | None = None,
     ):
         self.rows, self.keys, self.features = rows, tuple(keys), features
-        self.weight, self.id_column = weight, id_column
-        self.crowded = crowded_groups(rows, keys)
-        ids = [id_column] if id_column else []
-        usable = rows.where(features.usable()).select(
-            *keys, *ids, *features.columns, row_weight(weight).alias(COPIES)
-        )
-        self.ordinary, large = split_crowded(usable, keys, self.crowded)
-        if large is not None:
-            if not ids:
-                large = tally(large, [*keys, *features.columns], COPIES)
-                large = large.withColumnRenamed(WEIGHT, COPIES)
-            large = attach(large, large.groupBy(*keys).agg(F.sum(COPIES).alias(POPULATION)), keys)
-        self._large, self._identity = large, ids or features.columns
+        self.id_column, self.crowded = id_column, crowded_groups(rows, keys)
+        self._weigh(weight)
+
+    def reweighted(self, weight: str) -> TrainingSet:
+        """The same rows under other weights; a weight of 0 holds a row out of training."""
+        other = copy(self)
+        other._weigh(weight)
+        return other
 
-    def fit(self, params: ForestParams = ForestParams()) -> FittedForests:
-        return FittedForests(self, params)
+    def fit(self, params: ForestParams = ForestParams(), first_tree: int = 0) -> FittedForests:
+        """The forests, or only their trees from ``first_tree`` on if the earlier ones exist."""
+        grower = Grower(self.keys, self.features, params, self.id_column, first_tree)
+        return FittedForests(self, grower)
 
     def shipment_for(self, forests: Forests) -> tuple[DataFrame, Unpacker]:
         """What it takes to score these very rows. An ordinary group brings its own pool."""
-        if not isinstance(forests, FittedForests) or forests.training is not self:
+        if not isinstance(forests, FittedForests) or forests.training.rows is not self.rows:
             return forests.shipment()
-        grower, weight = Grower(self.keys, self.features, forests.params), self.weight
+        grower, weight = forests.grower, forests.training.weight
 
         def unpack(pool: pa.Table, group: pa.Table) -> pa.Table | None:
             return grower.grow(pool) if pool.num_rows else grower.grow(group, weight)
 
-        return self.thinned(forests.params), unpack
+        return forests.training.thinned(forests.params), unpack
 
     def thinned(self, params: ForestParams) -> DataFrame:
-        """The pools of the crowded groups, which every copy of a row enters with equal chance.
-
-        One geometric draw per row says how many copies are passed over before the first enters.
-        A row stays if that copy exists; the task decides on the copies after it.
-        """
+        """The pools of the crowded groups."""
         if self._large is None:
             return self.ordinary.limit(0)
-        stream = F.lit(f"{params.variant} {params.sample_size}")
-        draw = unit_interval(seeded_hash(params.seed, stream, *self.keys, *self._identity))
-        chance = _pool_size(params) / F.col(POPULATION)
-        passed_over = F.when(chance < 1, F.floor(F.log1p(-draw) / F.log1p(-chance))).otherwise(0)
-        return self._large.withColumn(COPIES, F.col(COPIES) - passed_over).where(F.col(COPIES) > 0)
+        grower = Grower(self.keys, self.features, params, self.id_column)
+        return self._large.mapInArrow(grower.thin, self._large.schema)
+
+    def _weigh(self, weight: str | None) -> None:
+        keys, features, ids = self.keys, self.features, [self.id_column] if self.id_column else []
+        values = [
+            F.col(n) if features.vector_size else F.col(n).cast("double") for n in features.columns
+        ]
+        usable = self.rows.where(features.usable() & (row_weight(weight) > 0))
+        usable = usable.select(*keys, *ids, *values, row_weight(weight).cast("long").alias(COPIES))
+        self.weight, (self.ordinary, large) = weight, split_crowded(usable, keys, self.crowded)
+        if large is not None:
+            if not ids:
+                large = tally(large, [*keys, *features.columns], COPIES)
+                large = large.withColumnRenamed(WEIGHT, COPIES)
+            large = attach(large, large.groupBy(*keys).agg(F.sum(COPIES).alias(POPULATION)), keys)
+        self._large = large
 
 
 class FittedForests(Forests):
     """Forests kept as their pools.
 
     A pool is usually smaller than the trees it yields and always yields the same ones, so it is
-    the pool that travels, and the trees are grown in the task that needs them.
+    the pool that travels, and the trees are grown in the task that needs them. Forests that are
+    used more than once should be :meth:`stored` instead.
     """
 
-    def __init__(self, training: TrainingSet, params: ForestParams):
-        self.training, self.params = training, params
-        self._grower = Grower(training.keys, training.features, params)
-        pools = union_all([training.ordinary, training.thinned(params)])
-        super().__init__(pools, training.keys, training.features, params.standard)
-
-    def frozen(self) -> FittedForests:
-        """The same forests with their pools stored, so that the training rows may change."""
-        forests = copy(self)
-        forests.source = materialize(self.source)
-        return forests
+    def __init__(self, training: TrainingSet, grower: Grower):
+        pools = union_all([training.ordinary, training.thinned(grower.params)])
+        super().__init__(pools, training.keys, training.features, grower.params.standard)
+        self.training, self.grower, self.params = training, grower, grower.params
 
     def nodes(self) -> DataFrame:
-        return map_groups(self.source, self.keys, self._grower.grow, NODE_FIELDS)
+        return map_groups(self.source, self.keys, self.grower.grow, NODE_FIELDS)
+
+    def trees(self) -> DataFrame:
+        grower = self.grower
+        return map_groups(
+            self.source, self.keys, lambda pool: pack_trees(grower.grow(pool)), TREE_FIELDS
+        )
 
     def shipment(self) -> tuple[DataFrame, Unpacker]:
-        grower = self._grower
+        grower = self.grower
         return self.source, lambda pool, _: grower.grow(pool) if pool.num_rows else None
 
     def node_bound(self) -> int:
@@ -140,7 +150,7 @@ class FittedForests(Forests):
         columns = [self.training.id_column, *self.features.columns]
         numbers = StructType.fromDDL("tree_no int, draw_no int")
         fields = StructType([*numbers, *self.source.select(*columns).schema])
-        listing = partial(self._grower.list_samples, columns=columns)
+        listing = partial(self.grower.list_samples, columns=columns)
         return map_groups(self.source, self.keys, listing, fields)
 
 
@@ -151,64 +161,71 @@ class Grower:
     keys: tuple[str, ...]
     features: Features
     params: ForestParams
+    id_column: str | None = None
+    first_tree: int = 0
 
     def grow(self, pool: pa.Table, weight: str | None = COPIES) -> pa.Table | None:
         """The group's nodes, or None if it has no usable row."""
-        points = self.features.matrix(pool)
-        usable = np.flatnonzero(np.isfinite(points).all(axis=1))
+        points = self.features.matrix(pool) + 0.0
+        copies = pool[weight].to_numpy() if weight else np.ones(len(points), np.int64)
+        usable = np.flatnonzero(np.isfinite(points).all(axis=1) & (copies > 0))
         if len(usable) == 0:
             return None
-        samples, seeds = self._draw(pool, usable[np.lexsort(points[usable].T)], weight)
-        return grow(points[samples], seeds, height_limit(samples.shape[1]), self.params.standard)
+        samples, seeds = (part[self.first_tree :] for part in self._draw(pool, usable, copies))
+        nodes = grow(points[samples], seeds, height_limit(samples.shape[1]), self.params.standard)
+        return nodes.set_column(0, "tree_no", [nodes["tree_no"].to_numpy() + self.first_tree])
+
+    def thin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of distinct rows that know their group's population, those that trees can draw."""
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for positions in rows_by_key(rows, self.keys).values():
+                group = rows.take(positions)
+                seeds = row_seeds(self._randomness(group)[0], self._identities(group))
+                share = self._head_share(group[POPULATION][0].as_py())
+                yield from group.filter(
+                    reaches_head(seeds, group[COPIES].to_numpy(), share)
+                ).to_batches()
 
     def list_samples(self, pool: pa.Table, columns: list[str]) -> pa.Table:
         pool = pool.sort_by(columns[0])
-        samples, _ = self._draw(pool, np.lexsort(self.features.matrix(pool).T), COPIES)
+        samples, _ = self._draw(pool, np.arange(pool.num_rows), pool[COPIES].to_numpy())
         tree_no, place = np.indices(samples.shape, dtype=np.int32)
         drawn = pool.select(columns).take(np.sort(samples).ravel())
         numbers = [tree_no.ravel(), place.ravel() + 1]
         return pa.table([*numbers, *drawn.columns], names=["tree_no", "draw_no", *columns])
 
     def _draw(
-        self, pool: pa.Table, order: np.ndarray, weight: str | None
+        self, pool: pa.Table, usable: np.ndarray, copies: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each tree, its rows as positions in ``pool`` and its seed.
-
-        ``order`` lists the usable rows in a way that does not depend on how they arrived.
-        """
-        params, random = self.params, self._generator(pool)
-        copies = pool[weight].to_numpy()[order] if weight else np.ones(len(order), np.int64)
+        """For each tree, its rows as positions in ``pool``, and its seed."""
+        identities = self._identities(pool)
+        order = usable[np.lexsort(identities[usable].T)]
+        is_new = np.r_[True, (identities[order[1:]] != identities[order[:-1]]).any(axis=1)]
+        distinct = order[is_new]
+        copies = np.add.reduceat(copies[order].astype(np.int64), np.flatnonzero(is_new))
         thinned_from = pool[POPULATION][0].as_py() if POPULATION in pool.column_names else None
         population = thinned_from or int(copies.sum())
-        size = min(params.sample_size, population)
-        samples = np.empty((params.trees, size), np.int64)
-        seeds = np.empty(params.trees, np.uint64)
-        for tree in range(params.trees):
-            samples[tree] = random.choice(population, size, replace=False, shuffle=False)
-            seeds[tree] = random.bit_generator.random_raw()
-        chance = _pool_size(params) / population
-        if chance >= 1:
-            return np.repeat(order, copies)[samples], seeds
-
-        # Think of the group's rows as numbered in the order in which trees first draw them. A draw
-        # beyond those seen so far is a row that no tree has had, so any unused one can play it.
-        certain = 1 if thinned_from else 0
-        copies = certain + random.binomial(copies - certain, chance)
-        seen = 0
-        for picks in samples:
-            unseen = np.flatnonzero(picks >= seen)
-            picks[unseen] = np.arange(seen, seen + len(unseen))
-            seen += len(unseen)
-        return random.permutation(np.repeat(order, copies))[samples], seeds
-
-    def _generator(self, pool: pa.Table) -> np.random.Generator:
-        """Independent for every group, seed, sample size and variant."""
-        group = [str(pool[key][0].as_py()) for key in self.keys]
-        identity = repr((self.params.seed, self.params.sample_size, self.params.variant, group))
-        return np.random.default_rng(list(hashlib.sha256(identity.encode()).digest()))
 
+        queue_seed, random = self._randomness(pool)
+        seeds = row_seeds(queue_seed, identities[distinct])
+        queue = distinct[queue_head(seeds, copies, self._head_share(population))]
+        size = min(self.params.sample_size, population)
+        places, tree_seeds = draw_places(random, population, self.params.trees, size)
+        return queue[places], tree_seeds
+
+    def _identities(self, pool: pa.Table) -> np.ndarray:
+        """What tells rows apart: their id, or else their features, with -0.0 as 0.0."""
+        if self.id_column:
+            return pd.util.hash_array(pool[self.id_column].to_numpy())[:, None]
+        return self.features.matrix(pool) + 0.0
 
-def _pool_size(params: ForestParams) -> int:
-    """The expected size of a thinned pool: ten standard deviations above what can be drawn."""
-    draws = params.trees * params.sample_size
-    return draws + 10 * math.isqrt(draws) + 100
+    def _head_share(self, population: int) -> float:
+        return head_share(self.params.trees * self.params.sample_size, population)
+
+    def _randomness(self, pool: pa.Table) -> tuple[int, np.random.Generator]:
+        """The queue's seed and the trees' generator, per group, seed, sample size and variant."""
+        group = [str(pool[key][0].as_py()) for key in self.keys]
+        identity = repr((self.params.seed, self.params.sample_size, self.params.variant, group))
+        random = np.random.default_rng(list(hashlib.sha256(identity.encode()).digest()))
+        return random.bit_generator.random_raw(), random

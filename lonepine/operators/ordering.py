@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.operators.skew import SHARDS, attach, crowded_groups, split_crowded, union_all
-from lonepine.session import shuffle_partitions
 from lonepine.sources.scratch import materialize
 
 Numbering = Callable[[DataFrame, Sequence[str], Sequence[str], str], DataFrame]
@@ -67,7 +66,7 @@ def _by_size(rows: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame,
     yield ordinary, _number_in_window
     if crowded is not None:
         # A stated number keeps adaptive execution from merging blocks that compress well.
-        blocks = min(groups.agg(F.sum(SHARDS)).first()[0], shuffle_partitions(rows.sparkSession))
+        blocks = groups.agg(F.sum(SHARDS)).first()[0]
         yield crowded, partial(_number_in_blocks, blocks=blocks)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType, TimestampType
 
 from lonepine.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from lonepine.sources.scratch import materialize, stored_bytes
@@ -28,6 +28,9 @@ SHORT_LIST = 10_000
 # Files of this size cannot hold many distinct keys, however well they are compressed.
 TINY_BYTES = 64 << 10
 
+# Columns of these types are cheap to hash, and spread a hot key's rows over its shards.
+PLAIN_TYPES = (NumericType, StringType, TimestampType)
+
 TableFunction = Callable[[pa.Table], pa.Table]
 
 
@@ -104,10 +107,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         hottest = shortlist(crowded.orderBy(F.desc(SHARDS)).limit(SHORT_LIST))
     if hottest is None:
         return _join(rows, table.hint("merge"), keys, how)
-    rows, table = shard(rows, keys, hottest), repeat_per_shard(table, keys, hottest)
+    rows = shard(rows, keys, hottest, plain_columns(rows))
+    table = repeat_per_shard(table, keys, hottest)
     return _join(rows, table.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 
+def plain_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, PLAIN_TYPES)]
+
+
 def shard(
     rows: DataFrame, keys: Sequence[str], crowded: DataFrame | None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -167,11 +175,13 @@ def _crowded(shard_counts: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Files can be far smaller than their rows in memory, so all but tiny ones are counted too."""
+    """Files can be far smaller than their rows in memory, so all but tiny ones are measured."""
     limit, stored = broadcast_bytes(table.sparkSession), stored_bytes(table)
     if stored > limit:
         return False
-    return stored < TINY_BYTES or table.count() * 8 * len(table.columns) <= limit
+    # A row's text grows with its strings and arrays as its binary form does.
+    row_bytes = 8 * len(table.columns) + F.octet_length(F.struct("*").cast("string"))
+    return stored < TINY_BYTES or (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

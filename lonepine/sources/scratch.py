@@ -60,6 +60,11 @@ def stored_bytes(materialized: DataFrame) -> int:
     return _folder_of[materialized].size()
 
 
+def discard(materialized: DataFrame) -> None:
+    """Remove a table that :func:`materialize` made and that nothing will read again."""
+    _folder_of.pop(materialized).remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized in this block at its end, as a long-running job must."""
@@ -73,8 +78,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def outside_scopes() -> Iterator[None]:
+    """Keep what this block materializes until it is discarded or the application ends."""
+    token = _scopes.set(())
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+
+
 def outliving_scope(rows: DataFrame) -> DataFrame:
-    """Materialize the result of a :func:`scratch_scope` block so that it stays when the block ends."""
+    """Materialize the result of a :func:`scratch_scope` block, to stay when the block ends."""
     stored = materialize(rows)
     *outer, current = _scopes.get()
     if (folder := _folder_of[stored]) in current:

@@ -24,7 +24,7 @@ from tests.plain_forest import plain_mean_paths, trees_of
 from tests.support import assert_same_rows, frame, physical_plan
 
 X, XY = Features(("x",)), Features(("x", "y"))
-SMALL = ForestParams(trees=20, sample_size=64)
+SMALL, TINY = ForestParams(trees=20, sample_size=64), ForestParams(trees=4, sample_size=8)
 
 
 @pytest.fixture
@@ -75,9 +75,8 @@ def test_no_task_gets_a_whole_hot_group_of_equal_values(spark, small_tasks):
 @pytest.mark.parametrize("keys", [["g"], []])
 @pytest.mark.parametrize("id_column", ["id", None])
 def test_thinned_forests_do_not_depend_on_row_order(points, as_on_a_cluster, keys, id_column):
-    tiny = ForestParams(trees=4, sample_size=8)
     shuffled = points.repartition(5).sortWithinPartitions(F.desc("y"))
-    both = (train_and_detect(rows, keys, XY, tiny, id_column) for rows in (points, shuffled))
+    both = (train_and_detect(rows, keys, XY, TINY, id_column) for rows in (points, shuffled))
     assert_same_rows(*both, tolerance=0)
 
 
@@ -129,7 +128,39 @@ def test_a_tree_is_the_same_when_spark_splits_its_upper_levels(spark, configure)
     assert_same_rows(grow_whole_trees(rows, ["g"], ["x", "y"]), in_one_task, tolerance=0)
 
 
-def test_a_backtest_is_the_same_for_crowded_groups(points, configure):
-    ordinary = materialize(walk_forward(points, ["g"], "y", X, SMALL))
+@pytest.mark.parametrize("id_column", ["id", None])
+def test_thinning_changes_no_node(spark, configure, id_column):
+    rows = spark.range(5000).selectExpr(
+        "id", "id % 2 as g", "round(sin(id), 2) * (id % 3 - 1) as x"
+    )
+    whole = materialize(TrainingSet(rows, ["g"], X, id_column=id_column).fit(TINY).nodes())
     configure({ROWS_PER_TASK: "150"})
-    assert_same_rows(walk_forward(points, ["g"], "y", X, SMALL), ordinary, tolerance=0)
+    training = TrainingSet(rows, ["g"], X, id_column=id_column)
+    assert 0 < training.thinned(TINY).count() < 500
+    assert_same_rows(training.fit(TINY).nodes(), whole, tolerance=0)
+
+
+def test_a_thinned_forest_is_the_start_of_any_larger_one(points, small_tasks):
+    training, large = TrainingSet(points, ["g"], X), ForestParams(100, TINY.sample_size)
+    in_two_steps = training.fit(TINY).nodes().union(training.fit(large, TINY.trees).nodes())
+    assert_same_rows(in_two_steps, training.fit(large).stored().nodes(), tolerance=0)
+
+
+@pytest.mark.parametrize("params", [SMALL, TINY], ids=["whole pools", "thinned pools"])
+def test_a_backtest_is_the_same_for_crowded_groups(points, configure, params):
+    ordinary = materialize(walk_forward(points, ["g"], "y", X, params))
+    configure({ROWS_PER_TASK: "150"})
+    assert_same_rows(walk_forward(points, ["g"], "y", X, params), ordinary, tolerance=0)
+
+
+def test_a_later_period_that_crowds_a_group_changes_no_earlier_row(points, configure):
+    configure({ROWS_PER_TASK: "450"})
+    before = walk_forward(points.where("y < 6"), ["g"], "y", X, TINY)
+    assert_same_rows(walk_forward(points, ["g"], "y", X, TINY).where("y < 6"), before, tolerance=0)
+
+
+def test_rows_of_weight_zero_take_no_part_in_training(points, small_tasks):
+    rows = points.withColumn("trains", (F.col("y") > 1).cast("long"))
+    held_out = score(rows, TrainingSet(rows, ["g"], X).reweighted("trains").fit(SMALL))
+    filtered = score(rows, TrainingSet(rows.where("trains = 1"), ["g"], X).fit(SMALL))
+    assert_same_rows(held_out, filtered, tolerance=0)

@@ -5,6 +5,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from lonepine.ml import IsolationForest
+from lonepine.operators.forest import training
 from lonepine.plans.common import clean_bars
 from lonepine.sources.tables import read_table, stream_table
 from lonepine.streaming.live_job import LiveJob, to_files
@@ -52,6 +53,31 @@ def test_a_fitted_model_transforms_a_stream(spark, odd_dir, tmp_path):
         model.transform(polls, {model.scaling: "batch"})
 
 
+@pytest.mark.parametrize("groups", [["symbol"], []])
+def test_a_stream_is_scored_without_broadcasts(spark, tmp_path, as_on_a_cluster, groups):
+    bars = spark.range(2020).selectExpr("string(nullif(id % 101, 3)) as symbol", "sin(id) as open")
+    bars.write.parquet(f"{tmp_path}/bars")
+    detector = IsolationForest(featureCols=["open"], groupCols=groups, scaling="train")
+    model, path = detector.fit(bars.where("not symbol <=> '100'")), f"{tmp_path}/scored"
+    stream = spark.readStream.schema(bars.schema).parquet(f"{tmp_path}/bars")
+    job = LiveJob([to_files(model.transform(stream), path)], lambda: spark.read.parquet(path))
+    assert_same_rows(job.catch_up(), model.transform(bars), tolerance=0)
+
+
+def test_a_fitted_model_grows_no_tree(rows, as_on_a_cluster, monkeypatch):
+    model = IsolationForest(numTrees=10).fit(rows)
+    monkeypatch.setattr(training, "grow", None)
+    assert model.transform(rows).dropna().count() == 200
+
+
+def test_vectors_of_mixed_lengths_need_a_stated_size(rows):
+    vectors = rows.selectExpr("if(id < 50, array(open, y), array(open)) as vector")
+    detector = IsolationForest(featureCols=["vector"], numTrees=5)
+    with pytest.raises(ValueError, match="set vectorSize"):
+        detector.fit(vectors)
+    assert detector.setParams(vectorSize=2).fit(vectors).transform(vectors).dropna().count() == 50
+
+
 @pytest.mark.parametrize(
     ("params", "message"),
     [

@@ -50,6 +50,19 @@ def test_a_salted_join_equals_a_broadcast_one(lopsided, small_tasks, configure,
     assert_same_rows(salted, broadcast)
 
 
+def test_a_join_spreads_a_hot_key_that_comes_in_one_partition(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 3000, 1, 1).withColumn("key", F.sign(F.col("id") + 1))
+    joined = skew.attach(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
+def test_arrays_count_towards_the_broadcast_limit(spark, configure):
+    configure({BROADCAST_BYTES: "1000000"})
+    table = spark.range(20_000).withColumn("zeros", F.array_repeat(F.lit(0.0), 100))
+    assert "SortMergeJoin" in physical_plan(skew.attach(spark.range(5), table, ["id"]))
+
+
 def test_rows_are_numbered_across_blocks(lopsided, small_tasks):
     numbered = frame(number_rows(lopsided, ["key"], ["id"], "seq"), "id")
     assert list(numbered.seq) == list(numbered.groupby("key", dropna=False).cumcount() + 1)
