@@ -6,39 +6,61 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from lonepine import plans, streaming
+from lonepine.operators.bars import INTERVAL_MINUTES, LOOKBACK_DAYS
 from lonepine.session import build_session
 from lonepine.streaming.live_job import POLL_INTERVAL
 
 Job = Callable[..., DataFrame]
 
+# The option for each plain argument that a job may have.
+OPTIONS = {
+    "output_dir": ("--output", {"help": "folder for the job's tables"}),
+    "model_dir": ("--model", {"help": "use the forests that a training job wrote there"}),
+    "every": ("--every", {"nargs": "?", "const": POLL_INTERVAL, "help": "keep running"}),
+    "retrain_every": ("--retrain-every", {"help": "the trainer's interval, such as '1 hour'"}),
+    "symbols": ("--symbols", {"nargs": "+", "help": "work on just these symbols"}),
+    "lookback": ("--lookback", {"choices": list(LOOKBACK_DAYS)}),
+    "bar_interval": ("--bar-interval", {"choices": list(INTERVAL_MINUTES)}),
+    "bar_minutes": ("--bar-minutes", {"type": int, "help": "the length of a bar"}),
+    "newest_only": ("--newest-only", {"action": "store_true", "help": "only the newest bars"}),
+}
+
 # The options that fill each of the jobs' settings objects.
 SETTINGS = {"params": ("trees", "sample_size", "seed"), "grid": ("tree_counts", "sample_sizes")}
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of the job modules that start from a session and a data folder."""
+    """The batch and live jobs on market data."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__):
-            module = importlib.import_module(f"{package.__name__}.{found.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                own = function.__module__ == module.__name__ and not name.startswith("_")
-                leading = list(inspect.signature(function).parameters)[:2]
-                if own and found.name != "common" and leading == ["spark", "data_dir"]:
-                    jobs[name] = function
+            if found.name != "common":
+                jobs |= jobs_in(importlib.import_module(f"{package.__name__}.{found.name}"))
     return jobs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print the start of its result or save all of it."""
-    parser = _parser()
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that start from a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, and print the start of its result or save all of it."""
+    parser = _parser(jobs or find_jobs())
     options = parser.parse_args(argv)
     try:
         arguments = _job_arguments(options)
@@ -51,10 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lonepine")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -62,12 +84,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--save", help="new folder for the returned table")
         accepted = inspect.signature(job).parameters
-        if "output_dir" in accepted:
-            command.add_argument("--output", dest="output_dir", help="folder for the job's tables")
-        if "every" in accepted:
-            command.add_argument("--every", nargs="?", const=POLL_INTERVAL, help="keep running")
-        if "symbols" in accepted:
-            command.add_argument("--symbols", nargs="+", help="use these instead of the watchlist")
+        for argument, (flag, details) in OPTIONS.items():
+            if argument in accepted:
+                command.add_argument(flag, dest=argument, default=argparse.SUPPRESS, **details)
         for argument, fields in SETTINGS.items():
             for field in fields if argument in accepted else ():
                 default = getattr(accepted[argument].default, field)

@@ -17,11 +17,6 @@ def attach_labels(rows: DataFrame, labels: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(labels, list(keys), "left")
 
 
-def align_labels(predicted: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair two separate label tables on their unique keys, and mark where they agree."""
-    return mark_agreement(predicted.join(baseline.select(*keys, "baseline_label"), list(keys)))
-
-
 def mark_agreement(labelled: DataFrame) -> DataFrame:
     """The rows that have both labels, with ``agrees`` saying whether those are equal."""
     agrees = F.col("anomaly_label") == F.col("baseline_label")

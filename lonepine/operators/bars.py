@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.symbols import canonical_symbol
@@ -16,10 +16,13 @@ from lonepine.sources.tables import BAR_VALUES
 
 BAR_KEY = ("symbol", "ts")
 POLL_ORDER = ("polled_at", "poll_id")
+TRADING_DAY = ("symbol", "day")
+REQUESTED_BAR_KEY = ("symbol", "lookback", "bar_interval", "bar_start")
 
 # What a request may ask for: trading days to look back (None for all), and minutes per bar.
 LOOKBACK_DAYS = {"1d": 1, "2d": 2, "5d": 5, "max": None}
 INTERVAL_MINUTES = {"5m": 5, "15m": 15, "60m": 60, "1d": MINUTES_PER_DAY}
+FINEST_MINUTES = min(INTERVAL_MINUTES.values())
 DEFAULT_LOOKBACK = "1d"
 DEFAULT_INTERVAL = "60m"
 
@@ -29,6 +32,13 @@ def requested_symbols(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(canonical_symbol("symbol").alias("symbol")).dropna().distinct()
 
 
+def named_symbols(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
+    """Symbols that a caller typed, spelled as the price tables spell them."""
+    if isinstance(symbols, str) or not any(symbol.strip() for symbol in symbols):
+        raise ValueError("symbols must be a list that names at least one symbol")
+    return requested_symbols(spark.range(1).select(F.explode(F.lit(list(symbols))).alias("symbol")))
+
+
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol is in ``symbols``, a table of distinct symbols."""
     return attach(rows, symbols, ["symbol"], "left_semi")
@@ -87,28 +97,41 @@ def finish_bars(parts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 def bars_for_requests(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars of every request.
 
-    The trades are aggregated once, into bars of the finest interval. Each request then merges
-    those, so a symbol that is asked for in many ways costs hardly more than one.
+    Only trades of the days that some request reaches are shuffled, and they are aggregated once,
+    into bars of the finest interval. A symbol that is asked for in many ways costs hardly more.
     """
-    wanted = only_symbols(ticks, requests.select("symbol").distinct())
-    trades = distinct_trades(wanted, ["ts", "quantity"])
-    finest = interval_start("ts", min(INTERVAL_MINUTES.values())).alias("start")
-    fine = materialize(partial_bars(trades, ["symbol", finest]))
-    fine = fine.withColumn("day", utc_date("start"))
+    priced = ticks.where(is_finite("price")).withColumn("day", utc_date("ts"))
+    days = count_days_back(priced.select(*TRADING_DAY).distinct())
+    wanted = materialize(requests_by_day(days, requests))
+    trades = distinct_trades(attach(priced, wanted, TRADING_DAY, "left_semi"), ["ts", "quantity"])
+    fine = partial_bars(trades, ["symbol", interval_start("ts", FINEST_MINUTES).alias("bar_start")])
+    return coarsen_for_requests(fine, wanted)
+
+
+def count_days_back(days: DataFrame) -> DataFrame:
+    """Number each symbol's distinct days in ``days_back``, from 1 for the newest."""
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    return days.withColumn("days_back", F.row_number().over(newest_first))
 
-    days_back = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("day")))
+
+def requests_by_day(days: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each of the numbered days, the ``requests`` whose lookback reaches it, if any."""
     lookback = _look_up(LOOKBACK_DAYS, "lookback")
-    request_days = (
-        fine.select("symbol", "day")
-        .distinct()
-        .withColumn("days_back", days_back)
-        .join(requests, "symbol")
+    return (
+        days.join(requests, "symbol")
         .where(lookback.isNull() | (F.col("days_back") <= lookback))
+        .groupBy(*TRADING_DAY)
+        .agg(F.collect_list(F.struct("lookback", "bar_interval")).alias("requests"))
     )
-    bar_start = interval_start("start", _look_up(INTERVAL_MINUTES, "bar_interval"))
-    parts = attach(fine, request_days, ["symbol", "day"]).withColumn("bar_start", bar_start)
-    keys = ["symbol", "lookback", "bar_interval", "bar_start"]
-    return finish_bars(merge_partial_bars(parts, keys), keys)
+
+
+def coarsen_for_requests(fine: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Merge partial bars of the finest interval into those of each request for their day."""
+    dated = fine.withColumn("day", utc_date("bar_start"))
+    parts = attach(dated, wanted, TRADING_DAY).select(*fine.columns, F.inline("requests"))
+    bar_start = interval_start("bar_start", _look_up(INTERVAL_MINUTES, "bar_interval"))
+    merged = merge_partial_bars(parts.withColumn("bar_start", bar_start), REQUESTED_BAR_KEY)
+    return finish_bars(merged, REQUESTED_BAR_KEY)
 
 
 def roll_up_to_days(bars: DataFrame, count_as: str) -> DataFrame:

@@ -31,6 +31,8 @@ from lonepine.sources.scratch import materialize
 DEFAULT_CONTAMINATION = 0.01
 SCORE_COLUMNS = ("avg_path_length", "raw_score", "anomaly_score", "anomaly_label")
 
+Spans = Mapping[str, Column | str] | None
+
 
 def label_unscaled(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``raw_score`` and an ``anomaly_label`` taken straight from it.
@@ -79,24 +81,45 @@ def label_each(scored: DataFrame, keys: Sequence[str], labels: Mapping[str, str]
 
     The threshold is turned into a path length once per group, which leaves one comparison per row.
     """
-
-    def longest_flagged(path: str) -> Column:
-        low, high = raw_score(F.max(path)), raw_score(F.min(path))
-        return F.when(low < high, -F.log2(low + DEFAULT_THRESHOLD * (high - low))).otherwise(-1.0)
-
-    limits = (longest_flagged(path).alias(label) for label, path in labels.items())
+    limits = (
+        _longest_flagged(F.min(path), F.max(path)).alias(label) for label, path in labels.items()
+    )
     verdicts = {label: label_when(F.col(path) <= F.col(label)) for label, path in labels.items()}
     return attach(scored, scored.groupBy(*keys).agg(*limits), keys).withColumns(verdicts)
 
 
+def label_by_span(scored: DataFrame, span: Column) -> DataFrame:
+    """Score and label on the scale of each row's span of paths, a struct (shortest, longest)."""
+    ends = {
+        "min_raw_score": raw_score(span["longest"]),
+        "max_raw_score": raw_score(span["shortest"]),
+    }
+    return label_in_range(scored.withColumns(ends))
+
+
+def span_label(path: Column, span: Column) -> Column:
+    """Only the label of :func:`label_by_span`."""
+    return label_when(path <= _longest_flagged(span["shortest"], span["longest"]))
+
+
+def _longest_flagged(shortest: Column, longest: Column) -> Column:
+    low, high = raw_score(longest), raw_score(shortest)
+    return F.when(low < high, -F.log2(low + DEFAULT_THRESHOLD * (high - low))).otherwise(-1.0)
+
+
 def detect(
     rows: DataFrame,
     forests: Forests,
     within: Sequence[str] = (),
     threshold: float = DEFAULT_THRESHOLD,
+    keep_features: bool = True,
 ) -> DataFrame:
-    """Score and label every row, scaling within its forest's group and the columns ``within``."""
-    return normalize_scores(materialize(score(rows, forests)), [*forests.keys, *within], threshold)
+    """Score and label every row, scaling within its forest's group and the columns ``within``.
+
+    The scored rows are stored on the way, so wide features are best not kept.
+    """
+    scored = score(rows, forests).drop(*(() if keep_features else forests.features.columns))
+    return normalize_scores(materialize(scored), [*forests.keys, *within], threshold)
 
 
 def train_and_detect(
@@ -105,9 +128,11 @@ def train_and_detect(
     features: Features,
     params: ForestParams = ForestParams(),
     id_column: str | None = None,
+    keep_features: bool = True,
 ) -> DataFrame:
     """Fit a forest per group and label the same rows with it."""
-    return detect(rows, TrainingSet(rows, keys, features, id_column=id_column).fit(params))
+    forests = TrainingSet(rows, keys, features, id_column=id_column).fit(params)
+    return detect(rows, forests, keep_features=keep_features)
 
 
 def train_and_detect_repeated(
@@ -125,14 +150,21 @@ def flag_highest_scores(
     forests: Forests,
     contamination: float = DEFAULT_CONTAMINATION,
     accuracy: int | None = None,
+    weight: str | None = None,
+    spans: Spans = None,
 ) -> DataFrame:
     """Add ``baseline_score``, its ``cutoff`` per group, and ``baseline_label``: -1 above that.
 
     The score is that of Liu, Ting and Zhou (2008), and follows from ``relative_path``. The
     cut-off is exact, unless an ``accuracy`` asks for a sketch.
+
+    With exact cut-offs on one feature, ``weight`` may say how many rows each row stands for, and
+    the same aggregate finds the named ``spans`` of other path columns for :func:`label_by_span`.
     """
     scored = scored.withColumn("baseline_score", raw_score("relative_path")).drop("relative_path")
-    scored = _with_cutoff(scored, forests, "baseline_score", 1 - contamination, accuracy)
+    scored = _with_cutoff(
+        scored, forests, "baseline_score", 1 - contamination, accuracy, weight, spans
+    )
     above = F.col("baseline_score") > F.col("cutoff")
     return scored.withColumn("baseline_label", label_when(above))
 
@@ -142,12 +174,16 @@ def flag_shortest_paths(
     forests: Forests,
     contamination: float = DEFAULT_CONTAMINATION,
     weight: str | None = None,
+    spans: Spans = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The same rule on ``baseline_path`` itself, for forests whose sample size is not known.
 
-    With forests on one feature, ``weight`` may say how many rows each row stands for.
+    Cut-offs and spans are taken per group and value of the columns ``within``.
     """
-    scored = _with_cutoff(scored, forests, "baseline_path", contamination, weight=weight)
+    scored = _with_cutoff(
+        scored, forests, "baseline_path", contamination, None, weight, spans, within
+    )
     below = F.col("baseline_path") < F.col("cutoff") - TOLERANCE
     return scored.withColumn("baseline_label", label_when(below))
 
@@ -157,19 +193,30 @@ def _with_cutoff(
     forests: Forests,
     value: str,
     fraction: float,
-    accuracy: int | None = None,
-    weight: str | None = None,
+    accuracy: int | None,
+    weight: str | None,
+    spans: Spans,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     if not 0 < fraction < 1:
         raise ValueError("contamination must lie between 0 and 1")
-    keys = forests.keys
+    keys, spans = [*forests.keys, *within], spans or {}
     if forests.features.width == 1 and not accuracy:
         # Such a forest has one score per step, so its size bounds what the percentile holds.
-        steps = scored.groupBy(*keys, value).agg(F.sum(row_weight(weight)).alias(WEIGHT))
-        cutoff = F.percentile(value, fraction, F.col(WEIGHT))
-        cutoffs = steps.groupBy(*keys).agg(cutoff.alias("cutoff"))
-    elif weight is None:
+        steps = scored.groupBy(*keys, value).agg(
+            F.sum(row_weight(weight)).alias(WEIGHT),
+            *(_span(path, path).alias(name) for name, path in spans.items()),
+        )
+        cutoffs = steps.groupBy(*keys).agg(
+            F.percentile(value, fraction, F.col(WEIGHT)).alias("cutoff"),
+            *(_span(f"{name}.shortest", f"{name}.longest").alias(name) for name in spans),
+        )
+    elif weight is None and not spans:
         cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy)
     else:
-        raise ValueError("only the scores of forests on one feature can be weighted")
-    return attach(scored, cutoffs.select(*keys, "cutoff"), keys, "left")
+        raise ValueError("weights and spans need exact cut-offs of forests on one feature")
+    return attach(scored, cutoffs.select(*keys, "cutoff", *spans), keys, "left")
+
+
+def _span(shortest: Column | str, longest: Column | str) -> Column:
+    return F.struct(F.min(shortest).alias("shortest"), F.max(longest).alias("longest"))

@@ -10,13 +10,16 @@ from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import Reading, baseline_paths, score, take_readings
 from lonepine.operators.forest.training import TrainingSet
-from lonepine.operators.labels import flag_highest_scores, score_ranges
+from lonepine.operators.labels import Spans, flag_highest_scores, score_ranges
+from lonepine.sources.files import SharedPath
+from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
 
 BAR_IDENTITY = ("bar_id", "symbol", "ts")
 BAR_ORDER = ("ts", "bar_id")
 MAIN_RESULT = ("avg_path_length", "anomaly_score", "anomaly_label")
+MAIN_SPAN = {"main_span": "avg_path_length"}
 
 # The four prices move together, so the detectors look at the opening price alone.
 OPEN = Features(("open",))
@@ -48,14 +51,16 @@ def per_symbol(bars: DataFrame, weight: str | None = None) -> TrainingSet:
     return TrainingSet(bars, SYMBOL, OPEN, weight)
 
 
-def with_fresh_baseline(training: TrainingSet, seed: int, *further: Reading) -> DataFrame:
+def with_fresh_baseline(
+    training: TrainingSet, seed: int, *further: Reading, spans: Spans = None
+) -> DataFrame:
     """The training rows, labelled by a standard forest that is independent of any main one.
 
-    ``further`` readings are taken in the same pass.
+    ``further`` readings are taken in the same pass, and their ``spans`` in the same aggregate.
     """
     baseline = training.fit(ForestParams(trees=100, sample_size=256, seed=seed, variant="standard"))
-    scored = take_readings(training.rows, baseline_paths(baseline), *further)
-    return flag_highest_scores(materialize(scored), baseline)
+    scored = materialize(take_readings(training.rows, baseline_paths(baseline), *further))
+    return flag_highest_scores(scored, baseline, weight=training.weight, spans=spans)
 
 
 def saved_forests(
@@ -66,6 +71,22 @@ def saved_forests(
     return Forests(nodes, SYMBOL, features or SAVED_FEATURES[kind])
 
 
+def main_forests(
+    spark: SparkSession, data_dir: str, model_dir: str | None, features: Features = OPEN
+) -> Forests:
+    """The forests that a training job wrote to ``model_dir``, or else the saved main ones.
+
+    ``model_dir`` is that job's output folder, or the store ``forests`` inside it.
+    """
+    if model_dir is None:
+        return saved_forests(spark, data_dir, "main", features)
+    nested = SharedPath(spark, model_dir) / "forests"
+    store = ForestStore(spark, str(nested if nested.exists() else model_dir))
+    if store.features != OPEN or store.standard:
+        raise ValueError(f"{model_dir} does not hold main forests on the opening price")
+    return Forests(store.load().source, SYMBOL, features)
+
+
 def history_ranges(history: DataFrame, forests: Forests) -> DataFrame:
     """The range of raw scores over each symbol's history, by which new prices are scaled."""
     return materialize(score_ranges(score(history, forests), SYMBOL))

@@ -76,19 +76,27 @@ def mean_paths(rows: str, forest: str, features: str = "open") -> str:
         GROUP BY symbol, {features})"""
 
 
-MAIN_LABELS_SQL = f"""(
-    SELECT *, {label("anomaly_score >= 0.5")} AS anomaly_label
-    FROM (
-        SELECT bar_id, symbol, ts, open, avg_path_length, raw_score,
-               {min_max_scaled("raw_score")} AS anomaly_score
-        FROM {CLEAN_BARS_SQL} JOIN {mean_paths(CLEAN_BARS_SQL, "main")} USING (symbol, open)))"""
-
-BASELINE_LABELS_SQL = f"""(
-    SELECT bar_id, {label("avg_path_length < cutoff - 1e-9")} AS baseline_label
-    FROM (
-        SELECT *, quantile_cont(avg_path_length, 0.01) OVER (PARTITION BY symbol) AS cutoff
-        FROM {CLEAN_BARS_SQL}
-        JOIN {mean_paths(CLEAN_BARS_SQL, "baseline")} USING (symbol, open)))"""
+def main_labels(rows: str, columns: str) -> str:
+    """``columns`` of the rows that have a main forest, scaled and labelled within their symbol."""
+    return f"""(
+        SELECT *, {label("anomaly_score >= 0.5")} AS anomaly_label
+        FROM (
+            SELECT {columns}, avg_path_length, raw_score,
+                   {min_max_scaled("raw_score")} AS anomaly_score
+            FROM {rows} JOIN {mean_paths(rows, "main")} USING (symbol, open)))"""
+
+
+def baseline_labels(rows: str, columns: str) -> str:
+    """``columns`` of the rows that have a baseline forest, with its label."""
+    return f"""(
+        SELECT {columns}, {label("avg_path_length < cutoff - 1e-9")} AS baseline_label
+        FROM (
+            SELECT *, quantile_cont(avg_path_length, 0.01) OVER (PARTITION BY symbol) AS cutoff
+            FROM {rows} JOIN {mean_paths(rows, "baseline")} USING (symbol, open)))"""
+
+
+MAIN_LABELS_SQL = main_labels(CLEAN_BARS_SQL, "bar_id, symbol, ts, open")
+BASELINE_LABELS_SQL = baseline_labels(CLEAN_BARS_SQL, "bar_id")
 
 HISTORY_RANGES_SQL = f"""(
     SELECT symbol, min(raw_score) AS lo, max(raw_score) AS hi

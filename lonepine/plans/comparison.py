@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.functions.scores import is_flagged, label_when, threshold_label
 from lonepine.operators import agreement, labels
+from lonepine.operators.bars import distinct_trades
 from lonepine.operators.boxes import mark_outliers
-from lonepine.operators.forest.scoring import Reading, mean_path, running_means, take_readings
+from lonepine.operators.forest.scoring import mean_path, running_means, take_readings
 from lonepine.operators.ordering import first_rows
 from lonepine.operators.quantiles import quantiles
 from lonepine.operators.skew import WEIGHT, tally
-from lonepine.plans.common import BAR_ORDER, clean_opens, saved_forests
+from lonepine.plans.common import BAR_ORDER, MAIN_SPAN, clean_opens, main_forests, saved_forests
 from lonepine.session import side_by_side
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import SYMBOL, read_table
@@ -32,34 +35,37 @@ def labelled_preview(spark: SparkSession, data_dir: str, count: int = 20) -> Dat
     return labelled.select("symbol", "seq", "bar_id", "ts", "open", "anomaly_label")
 
 
-def filter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_anomalies(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The time and opening price of the bars that each detector flags."""
-    flags = agreement.anomalies_by_detector(_label_twice(spark, data_dir, "ts"))
+    bars = clean_opens(spark, data_dir, "ts")
+    flags = agreement.anomalies_by_detector(_label_twice(spark, data_dir, model_dir, bars))
     return flags.select("bar_id", "detector", "symbol", "ts", "open")
 
 
-def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Both detectors' labels for each bar that has both, and whether they agree."""
-    pairs = agreement.mark_agreement(_label_twice(spark, data_dir))
+    pairs = agreement.mark_agreement(_label_twice(spark, data_dir, model_dir))
     return pairs.select("bar_id", "symbol", "anomaly_label", "baseline_label", "agrees")
 
 
-def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How often each symbol's labels match the baseline's. Without a baseline all differ."""
-    labelled = _label_twice(spark, data_dir).dropna(subset="avg_path_length")
+    labelled = _label_twice(spark, data_dir, model_dir).dropna(subset="avg_path_length")
     counts = agreement.agreement(labelled, SYMBOL)
     return counts.select("symbol", "n", "matching", "differing", "matching_pct", "differing_pct")
 
 
-def detector_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_confusion(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Precision and recall against the baseline; agreement is high even if nothing is found."""
-    return agreement.confusion(_label_twice(spark, data_dir), SYMBOL)
+    return agreement.confusion(_label_twice(spark, data_dir, model_dir), SYMBOL)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How the flags and the agreement change as the threshold goes from 5% to 95%."""
     relabelled = (
-        _label_twice(spark, data_dir)
+        _label_twice(spark, data_dir, model_dir)
         .dropna(subset=["avg_path_length", "baseline_path"])
         .groupBy("symbol", "anomaly_score", "baseline_label")
         .agg(F.count("*").alias(WEIGHT))
@@ -70,10 +76,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("symbol", "cutoff_pct", "flagged", "both_flagged", "matching_pct")
 
 
-def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_count_convergence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """For each number of a main forest's first trees, how many labels differ from the final."""
     opens = tally(clean_opens(spark, data_dir), ["symbol", "open"])
-    walked = materialize(running_means(opens, saved_forests(spark, data_dir, "main")).drop("open"))
+    walked = materialize(
+        running_means(opens, main_forests(spark, data_dir, model_dir)).drop("open")
+    )
     all_trees = walked.withColumn("final_path", F.element_at("running_means", -1))
     partial_forests = (
         labels.label_each(all_trees, SYMBOL, {"final_label": "final_path"})
@@ -93,12 +103,14 @@ def tree_count_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def box_versus_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_versus_forest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """What the main forest finds beyond the box-plot rule, and what it misses."""
     opens = clean_opens(spark, data_dir)
     labelled, quartiles = side_by_side(
         spark,
-        lambda: labels.detect(opens, saved_forests(spark, data_dir, "main")),
+        lambda: labels.detect(opens, main_forests(spark, data_dir, model_dir)),
         lambda: quantiles(opens, SYMBOL, ["open"]),
     )
     marked = mark_outliers(labelled, quartiles, SYMBOL, "open")
@@ -108,22 +120,60 @@ def box_versus_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _label_by_baseline(
-    spark: SparkSession, data_dir: str, bars: DataFrame, *further: Reading
+def detection_quality(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    baseline = saved_forests(spark, data_dir, "baseline")
-    scored = take_readings(bars, mean_path(baseline, "baseline_path"), *further)
-    return labels.flag_shortest_paths(materialize(scored), baseline)
+    """Precision and recall of both detectors against the faults reported for bars and trades.
+
+    Two detectors can agree and both be wrong; the reports are independent of either.
+    """
+
+    def prices(rows: DataFrame, faults: str, key: str, source: str) -> DataFrame:
+        reported = read_table(spark, data_dir, faults).select(key, F.lit(True).alias("faulty"))
+        marked = rows.join(reported.distinct(), key, "left")
+        return marked.select(F.lit(source).alias("source"), "symbol", "open", "faulty")
+
+    trades = distinct_trades(read_table(spark, data_dir, "trade_ticks"))
+    rows = prices(clean_opens(spark, data_dir), "bar_faults", "bar_id", "bars").union(
+        prices(trades.withColumnRenamed("price", "open"), "tick_faults", "tick_id", "ticks")
+    )
+    faulty, flagged = F.col("faulty"), is_flagged("label")
+    counts = {"n": F.lit(True), "faults": faulty, "flagged": flagged, "caught": faulty & flagged}
+    return (
+        _label_twice(spark, data_dir, model_dir, tally(rows, rows.columns), WEIGHT, ["source"])
+        .withColumnsRenamed({"anomaly_label": "main", "baseline_label": "baseline"})
+        .unpivot(["source", "symbol", "faulty", WEIGHT], ["main", "baseline"], "detector", "label")
+        .dropna(subset="label")
+        .groupBy("source", "symbol", "detector")
+        .agg(*(agreement.count_where(rule, WEIGHT).alias(name) for name, rule in counts.items()))
+        .withColumn("flag_precision", F.try_divide("caught", "flagged"))
+        .withColumn("flag_recall", F.try_divide("caught", "faults"))
+    )
 
 
-def _label_twice(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The clean opens and any further ``columns``, with both detectors' labels from one pass."""
-    main = mean_path(saved_forests(spark, data_dir, "main"))
-    scored = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir, *columns), main)
-    return labels.normalize_scores(scored, SYMBOL)
+def _label_twice(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    rows: DataFrame | None = None,
+    weight: str | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """``rows``, by default the clean opens, with both detectors' labels from one pass."""
+    main = main_forests(spark, data_dir, model_dir)
+    baseline = saved_forests(spark, data_dir, "baseline")
+    side_by_side(spark, lambda: main.broadcast, lambda: baseline.broadcast)
+    rows = clean_opens(spark, data_dir) if rows is None else rows
+    scored = materialize(take_readings(rows, mean_path(baseline, "baseline_path"), mean_path(main)))
+    scored = labels.flag_shortest_paths(
+        scored, baseline, weight=weight, spans=MAIN_SPAN, within=within
+    )
+    return labels.label_by_span(scored, F.col("main_span"))
 
 
 def _with_baseline_labels(spark: SparkSession, data_dir: str, bars: DataFrame) -> DataFrame:
-    labelled = _label_by_baseline(spark, data_dir, clean_opens(spark, data_dir))
+    baseline = saved_forests(spark, data_dir, "baseline")
+    scored = take_readings(clean_opens(spark, data_dir), mean_path(baseline, "baseline_path"))
+    labelled = labels.flag_shortest_paths(materialize(scored), baseline)
     by_bar = labelled.selectExpr("bar_id", "baseline_label as anomaly_label")
     return agreement.attach_labels(bars, by_bar, ["bar_id"])

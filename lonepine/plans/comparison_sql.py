@@ -4,7 +4,10 @@ from lonepine.plans.common_sql import (
     BASELINE_LABELS_SQL,
     CLEAN_BARS_SQL,
     MAIN_LABELS_SQL,
+    PRICED_TRADES_SQL,
+    baseline_labels,
     count_where,
+    main_labels,
     min_max_scaled,
     tree_paths,
 )
@@ -82,3 +85,26 @@ SELECT symbol, {count_where("by_forest AND by_box")} AS both_flagged,
        {count_where("by_box AND NOT by_forest")} AS box_only,
        {count_where("NOT by_forest AND NOT by_box")} AS neither
 FROM flags GROUP BY symbol"""
+
+_KNOWN_FAULTS = {
+    "bars": f"""(
+        SELECT *, bar_id IN (SELECT bar_id FROM bar_faults) AS faulty FROM {CLEAN_BARS_SQL})""",
+    "ticks": f"""(
+        SELECT symbol, price AS open, tick_id IN (SELECT tick_id FROM tick_faults) AS faulty
+        FROM {PRICED_TRADES_SQL})""",
+}
+_DETECTORS = {
+    "main": (main_labels, "anomaly_label"),
+    "baseline": (baseline_labels, "baseline_label"),
+}
+
+CAUGHT_FAULTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, symbol, '{detector}' AS detector, count(*) AS n,
+           {count_where("faulty")} AS faults, {count_where(f"{label} = -1")} AS flagged,
+           {count_where(f"faulty AND {label} = -1")} AS caught,
+           caught / nullif(flagged, 0) AS flag_precision, caught / nullif(faults, 0) AS flag_recall
+    FROM {labelled(rows, "symbol, faulty")} GROUP BY symbol"""
+    for source, rows in _KNOWN_FAULTS.items()
+    for detector, (labelled, label) in _DETECTORS.items()
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,16 @@ from lonepine.functions.scores import is_flagged
 from lonepine.operators.agreement import agreement, anomalies_by_detector
 from lonepine.operators.bars import distinct_trades
 from lonepine.operators.cleaning import clean, cleaning_counts
+from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import mean_path
-from lonepine.operators.labels import normalize_scores, train_and_detect, train_and_detect_repeated
+from lonepine.operators.labels import label_by_span, train_and_detect, train_and_detect_repeated
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
     MAIN_PARAMS,
     MAIN_RESULT,
+    MAIN_SPAN,
     OPEN,
     clean_bars,
     clean_opens,
@@ -28,7 +31,7 @@ from lonepine.plans.common import (
 from lonepine.session import side_by_side
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.results import ResultFolder
-from lonepine.sources.scratch import materialize, output_folder
+from lonepine.sources.scratch import materialize, output_folder, scratch_scope
 from lonepine.sources.tables import PRICES, SYMBOL, read_table
 
 EMBEDDING = Features(("embedding",), vector_size=64)
@@ -57,7 +60,9 @@ def multi_feature_detection(
 ) -> DataFrame:
     """Flag the bars whose four prices are unusual together."""
     bars = clean_bars(spark, data_dir).select(*BAR_IDENTITY, *PRICES)
-    labelled = train_and_detect(bars, SYMBOL, Features(PRICES), params, "bar_id")
+    labelled = train_and_detect(
+        bars, SYMBOL, Features(PRICES), params, "bar_id", keep_features=False
+    )
     return labelled.select(*BAR_IDENTITY, *MAIN_RESULT)
 
 
@@ -68,7 +73,7 @@ def vector_detection(
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", EMBEDDING.usable().alias("usable"), "embedding"
     )
-    labelled = train_and_detect(vectors, [], EMBEDDING, params, "vec_id")
+    labelled = train_and_detect(vectors, [], EMBEDDING, params, "vec_id", keep_features=False)
     return labelled.select("vec_id", "usable", *MAIN_RESULT)
 
 
@@ -114,25 +119,35 @@ def write_detection(
     bars: DataFrame, results: ResultFolder, params: ForestParams
 ) -> dict[str, DataFrame]:
     """Write the store ``forests`` and the detection tables, and return those by name."""
-
-    def train_and_compare() -> DataFrame:
-        usable = clean(bars).select(*BAR_IDENTITY, "open")
-        training = per_symbol(usable)
-        forests = training.fit(params)
-        store = ForestStore(bars.sparkSession, f"{results.path}/forests", OPEN)
-        scored, _ = side_by_side(
-            bars.sparkSession,
-            lambda: with_fresh_baseline(training, params.seed, mean_path(forests)),
-            lambda: store.save(forests),
+    usable = clean(bars).select(*BAR_IDENTITY, "open")
+    store = ForestStore(bars.sparkSession, f"{results.path}/forests", OPEN)
+
+    def write_comparison(training: TrainingSet, forests: Forests) -> dict[str, DataFrame]:
+        def label() -> DataFrame:
+            scored = with_fresh_baseline(training, params.seed, mean_path(forests), spans=MAIN_SPAN)
+            labelled = label_by_span(scored, F.col("main_span"))
+            return labelled.select(
+                *usable.columns, *MAIN_RESULT, "baseline_score", "baseline_label"
+            )
+
+        return results.tables_from(
+            label,
+            scored_bars=lambda scored: scored,
+            agreement=lambda scored: agreement(scored, SYMBOL),
+            anomalies=lambda scored: anomalies_by_detector(scored).select(
+                *usable.columns, "detector"
+            ),
         )
-        labelled = normalize_scores(scored, SYMBOL)
-        return labelled.select(*usable.columns, *MAIN_RESULT, "baseline_score", "baseline_label")
 
-    tables = results.tables(
-        cleaning=lambda: cleaning_counts(bars, SYMBOL), scored_bars=train_and_compare
-    )
-    scored = tables["scored_bars"]
-    return tables | results.tables(
-        agreement=lambda: agreement(scored, SYMBOL),
-        anomalies=lambda: anomalies_by_detector(scored).select(*BAR_IDENTITY, "open", "detector"),
-    )
+    def train_and_compare() -> dict[str, DataFrame]:
+        training = per_symbol(usable)
+        if store.version:
+            return write_comparison(training, store.load())
+        forests = training.fit(params).stored()
+        steps = partial(write_comparison, training, forests), partial(store.save, forests)
+        return side_by_side(bars.sparkSession, *steps)[0]
+
+    with scratch_scope():
+        count_dropped = partial(results.tables, cleaning=lambda: cleaning_counts(bars, SYMBOL))
+        cleaning, comparison = side_by_side(bars.sparkSession, count_dropped, train_and_compare)
+    return cleaning | comparison

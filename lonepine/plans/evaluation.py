@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
-from functools import cache
 from itertools import product
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.functions.scores import is_flagged, raw_score
 from lonepine.functions.times import utc_year
-from lonepine.ml import IsolationForest
 from lonepine.operators.agreement import agreement, count_where, weighted_mean
 from lonepine.operators.cleaning import assign_split
 from lonepine.operators.forest.backtest import walk_forward
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.forest.scoring import mean_path, mean_paths_of_first, score, take_readings
-from lonepine.operators.labels import label_each, label_in_range, normalize_scores
+from lonepine.operators.labels import (
+    label_by_span,
+    label_each,
+    label_in_range,
+    normalize_scores,
+    span_label,
+)
 from lonepine.operators.skew import WEIGHT, attach, shortlist, tally, union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
@@ -59,8 +62,7 @@ def holdout_evaluation(
     """Train on 80% of each symbol's bars, and compare with the baseline on both parts."""
     folder = output_folder(spark, output_dir, "holdout")
     results = ResultFolder(spark, folder, {"input": str(data_dir), **asdict(params)})
-    bars = clean_opens(spark, data_dir)
-    tables = write_holdout(with_fresh_baseline(per_symbol(bars), params.seed), results, params)
+    tables = write_holdout(clean_opens(spark, data_dir), results, params)
     part = ["symbol", "split"]
     shares = tables["holdout_agreement"].select(*part, "matching_pct")
     return attach(tables["holdout_bars"], shares, part)
@@ -69,26 +71,27 @@ def holdout_evaluation(
 def write_holdout(
     bars: DataFrame, results: ResultFolder, params: ForestParams
 ) -> dict[str, DataFrame]:
-    """Write the hold-out tables for clean bars that carry a ``baseline_label``."""
+    """Write the hold-out tables for clean bars.
+
+    The baseline on all bars and the forest on the training part are grown and read in one pass.
+    """
 
     def label_both_parts() -> DataFrame:
-        parts = bars.select("bar_id", "symbol", "open", "baseline_label")
-        parts = assign_split(parts, ["bar_id"], seed=params.seed)
-        detector = IsolationForest(
-            groupCols=["symbol"],
-            numTrees=params.trees,
-            sampleSize=params.sample_size,
-            seed=params.seed,
-            scaleWithinCols=["split"],
-            allowEmpty=True,
+        parts = assign_split(bars.select("bar_id", "symbol", "open"), ["bar_id"], seed=params.seed)
+        trains, path = F.col("split") == "train", F.col("avg_path_length")
+        everything = per_symbol(parts.withColumn("trains", trains.cast("long")))
+        forests = everything.reweighted("trains").fit(params)
+        spans = {"train_span": F.when(trains, path), "test_span": F.when(~trains, path)}
+        scored = with_fresh_baseline(everything, params.seed, mean_path(forests), spans=spans)
+        own_span = F.when(trains, F.col("train_span")).otherwise(F.col("test_span"))
+        return label_by_span(scored, own_span).select(
+            *parts.columns, *MAIN_RESULT, "baseline_label"
         )
-        model = Pipeline(stages=[detector]).fit(parts.where("split = 'train'"))
-        labelled = model.transform(parts)
-        return labelled.select("bar_id", "symbol", "open", "split", *MAIN_RESULT, "baseline_label")
 
-    tables = results.tables(holdout_bars=label_both_parts)
-    return tables | results.tables(
-        holdout_agreement=lambda: agreement(tables["holdout_bars"], ["symbol", "split"])
+    return results.tables_from(
+        label_both_parts,
+        holdout_bars=lambda labelled: labelled,
+        holdout_agreement=lambda labelled: agreement(labelled, ["symbol", "split"]),
     )
 
 
@@ -108,34 +111,39 @@ def parameter_sweep(
 def write_sweep(
     bars: DataFrame, results: ResultFolder, grid: Grid, seed: int
 ) -> dict[str, DataFrame]:
-    """Write the sweep tables for clean bars."""
-    bars, cell = bars.select(*BAR_IDENTITY, "open"), ["symbol", "trees", "subsample"]
-    labelled = cache(lambda: _label_grid(bars, grid, seed))
+    """Write the sweep tables for clean bars. Only flagged prices are joined back to their bars."""
+    bars, value = bars.select(*BAR_IDENTITY, "open"), ["symbol", "open"]
 
-    def per_cell() -> DataFrame:
-        return labelled().select(*bars.columns, "baseline_label", F.inline("cells"))
-
-    def compare() -> DataFrame:
-        compared = agreement(per_cell(), cell, None, F.avg("path").alias("mean_path"))
+    def compare(labelled: DataFrame) -> DataFrame:
+        cell, path = ["symbol", "trees", "subsample"], weighted_mean("path", WEIGHT)
+        cells = labelled.select("symbol", WEIGHT, "baseline_label", F.inline("cells"))
         counts = ["flagged", "baseline_flagged", "both_flagged", "matching", "matching_pct"]
+        compared = agreement(cells, cell, WEIGHT, path.alias("mean_path"))
         return compared.select(*cell, "n", "mean_path", *counts)
 
-    def cell_flags() -> DataFrame:
-        return per_cell().where(is_flagged()).select(*bars.columns, "trees", "subsample")
+    def cell_flags(labelled: DataFrame) -> DataFrame:
+        flagging = F.filter("cells", lambda cell: is_flagged(cell["anomaly_label"]))
+        flagged = labelled.select(*value, F.inline(flagging))
+        return bars.join(flagged, value).select(*bars.columns, "trees", "subsample")
 
-    def baseline_flags() -> DataFrame:
-        return labelled().where(is_flagged("baseline_label")).select(*bars.columns)
+    def baseline_flags(labelled: DataFrame) -> DataFrame:
+        flagged = labelled.where(is_flagged("baseline_label"))
+        return bars.join(flagged, value, "left_semi").select(*bars.columns)
 
-    tables = results.tables(sweep=compare)
-    return tables | results.tables(sweep_flags=cell_flags, sweep_baseline_flags=baseline_flags)
+    return results.tables_from(
+        lambda: _label_grid(tally(bars, value), grid, seed),
+        sweep=compare,
+        sweep_flags=cell_flags,
+        sweep_baseline_flags=baseline_flags,
+    )
 
 
-def _label_grid(bars: DataFrame, grid: Grid, seed: int) -> DataFrame:
-    """Add ``baseline_label``, and in ``cells`` each cell's path and label, from one shuffle.
+def _label_grid(values: DataFrame, grid: Grid, seed: int) -> DataFrame:
+    """Add ``baseline_label``, and in ``cells`` each cell's path and label, to weighted prices.
 
     One forest is grown per sample size; the smaller ones are its first trees.
     """
-    training = per_symbol(bars)
+    training = per_symbol(values, WEIGHT)
     readings = (
         mean_paths_of_first(
             training.fit(ForestParams(max(grid.tree_counts), size, seed)),
@@ -144,17 +152,17 @@ def _label_grid(bars: DataFrame, grid: Grid, seed: int) -> DataFrame:
         for size in grid.sample_sizes
     )
     pairs = list(product(grid.tree_counts, grid.sample_sizes))
-    labels = {f"label_{trees}_{size}": f"path_{trees}_{size}" for trees, size in pairs}
+    spans = {f"span_{trees}_{size}": f"path_{trees}_{size}" for trees, size in pairs}
     cells = (
         F.struct(
             F.lit(trees).alias("trees"),
             F.lit(size).alias("subsample"),
             F.col(path).alias("path"),
-            F.col(label).alias("anomaly_label"),
+            span_label(F.col(path), F.col(span)).alias("anomaly_label"),
         )
-        for (trees, size), (label, path) in zip(pairs, labels.items())
+        for (trees, size), (span, path) in zip(pairs, spans.items())
     )
-    labelled = label_each(with_fresh_baseline(training, seed, *readings), SYMBOL, labels)
+    labelled = with_fresh_baseline(training, seed, *readings, spans=spans)
     return labelled.withColumn("cells", F.array(*cells))
 
 
@@ -168,19 +176,19 @@ def grow_until_stable(
     """Add trees to each symbol's forest until at most one label in a thousand still changes.
 
     Returns one row per symbol and forest size, and puts the final forests in the store
-    ``forests``. Only the new trees are walked, and only for symbols that are still unsettled.
+    ``forests``. Only the new trees are grown and walked, and only for unsettled symbols. A final
+    forest is the one that a single fit with its stored settings gives.
     """
     store = ForestStore(spark, f"{output_folder(spark, output_dir, 'growth')}/forests", OPEN)
     unsettled = tally(clean_opens(spark, data_dir), ["symbol", "open"]).withColumns(
         {"earlier_path": F.lit(0.0), "earlier_label": F.lit(None).cast("int")}
     )
     reports, nodes = [], []
-    for done, earlier in enumerate(range(0, most_trees, step.trees)):
+    for earlier in range(0, most_trees, step.trees):
         trees = min(earlier + step.trees, most_trees)
-        added = replace(step, trees=trees - earlier, seed=step.seed + done)
-        forests = per_symbol(unsettled, WEIGHT).fit(added)
-        nodes.append(forests.nodes().withColumn("tree_no", F.col("tree_no") + earlier))
-        total_path = F.col("earlier_path") * earlier + F.col("avg_path_length") * added.trees
+        forests = per_symbol(unsettled, WEIGHT).fit(replace(step, trees=trees), earlier).stored()
+        nodes.append(forests.nodes())
+        total_path = F.col("earlier_path") * earlier + F.col("avg_path_length") * (trees - earlier)
         scored = score(unsettled, forests).withColumn("avg_path_length", total_path / trees)
         labelled = normalize_scores(materialize(scored), SYMBOL)
         reports.append(materialize(_growth_report(labelled, trees, most_trees)))

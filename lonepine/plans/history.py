@@ -64,9 +64,11 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "history-refresh")
     initial = current_versions(bar_versions(read_table(spark, data_dir, "daily_bars")))
-    table = VersionedTable.create(spark, f"{folder}/history", initial.schema, Layout("year", "ts"))
+    table = VersionedTable.create(
+        spark, f"{folder}/history", initial.schema, Layout("year", "ts"), BAR_KEY
+    )
     if table.version == 0:
-        table.append(initial)
+        table.put(initial)
     table.merge(bar_versions(read_table(spark, data_dir, "bar_updates")), current_versions)
     origin = (
         F.when(F.col("update_id").isNull(), "kept")

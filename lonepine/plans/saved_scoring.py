@@ -1,4 +1,4 @@
-"""Jobs that apply the saved forests."""
+"""Jobs that apply the saved forests, or those that a training job wrote to ``model_dir``."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ from lonepine.plans.common import (
     MAIN_RESULT,
     clean_opens,
     history_ranges,
+    main_forests,
     saved_forests,
 )
 from lonepine.sources.tables import SYMBOL, read_table
@@ -35,27 +36,30 @@ def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_forests(read_table(spark, data_dir, "saved_trees"), ["symbol", "forest"])
 
 
-def path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_lengths(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Where and how soon each tree of the main forest isolates each clean bar."""
     bars = clean_opens(spark, data_dir)
-    paths = tree_paths(bars, saved_forests(spark, data_dir, "main"))
+    paths = tree_paths(bars, main_forests(spark, data_dir, model_dir))
     return paths.select("bar_id", "tree_no", "symbol", "end_node", "depth", "path_length")
 
 
-def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every trade's raw score under its symbol's main forest; null where there can be none."""
     ticks = read_table(spark, data_dir, "trade_ticks")
     trades = ticks.select("tick_id", "symbol", "price").distinct()
-    forests = saved_forests(spark, data_dir, "main", TRADE_PRICE)
+    forests = main_forests(spark, data_dir, model_dir, TRADE_PRICE)
     scored = score_repeated(ready_to_score(trades, forests), forests)
     return scored.select(*trades.columns, "avg_path_length", raw_score().alias("raw_score"))
 
 
-def model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_transform(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score and label all daily bars. Those that are not clean stay, without a score."""
     bars = read_table(spark, data_dir, "daily_bars")
     clean_open = F.when(is_clean(bars), F.col("open")).alias("clean_open")
-    model = IsolationForestModel(saved_forests(spark, data_dir, "main", Features(("clean_open",))))
+    forests = main_forests(spark, data_dir, model_dir, Features(("clean_open",)))
+    model = IsolationForestModel(forests)
     return model.transform(bars.select(*BAR_IDENTITY, "open", clean_open)).drop("clean_open")
 
 
@@ -69,36 +73,44 @@ def wide_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*identity, *MAIN_RESULT).where("avg_path_length is not null")
 
 
-def top_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_anomalies(
+    spark: SparkSession, data_dir: str, count: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """Each symbol's most anomalous bars. Of nearly equal ones the oldest comes first."""
     bars = clean_opens(spark, data_dir, "ts")
-    scored = score(bars, saved_forests(spark, data_dir, "main")).dropna(subset="avg_path_length")
+    scored = score(bars, main_forests(spark, data_dir, model_dir)).dropna(subset="avg_path_length")
     ranked = scored.withColumn("rough_path", F.round("avg_path_length", 6))
     top = first_rows(ranked, SYMBOL, ["rough_path", *BAR_ORDER], count, "place")
     return top.select("symbol", "place", "bar_id", "ts", "open", "avg_path_length")
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Merge consecutive flagged bars, so that one long excursion is looked into once."""
-    return alerts.episodes(_labelled_bars(spark, data_dir), SYMBOL, BAR_ORDER, "open")
+    return alerts.episodes(_labelled_bars(spark, data_dir, model_dir), SYMBOL, BAR_ORDER, "open")
 
 
-def anomaly_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_share_by_day(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The share of symbols flagged on each day, which tells market moves from single faults."""
-    return alerts.flagged_share_by_day(_labelled_bars(spark, data_dir))
+    return alerts.flagged_share_by_day(_labelled_bars(spark, data_dir, model_dir))
 
 
-def alert_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_price_bands(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The price ranges in which a new bar of each symbol would raise an alert."""
-    forests = saved_forests(spark, data_dir, "main")
+    forests = main_forests(spark, data_dir, model_dir)
     ranges = history_ranges(clean_opens(spark, data_dir), forests)
     return alerts.alerting_bands(forests, ranges)
 
 
-def train_test_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_overlay(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The history and every scored polled bar on one time axis."""
     polled = polled_opens(read_table(spark, data_dir, "poll_bars"))
-    scored = label_unscaled(score_repeated(polled, saved_forests(spark, data_dir, "main")))
+    scored = label_unscaled(score_repeated(polled, main_forests(spark, data_dir, model_dir)))
     return overlay(read_table(spark, data_dir, "daily_bars"), scored)
 
 
@@ -123,7 +135,7 @@ def contamination_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_bars(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     bars = clean_opens(spark, data_dir, "ts")
-    labelled = detect(bars, saved_forests(spark, data_dir, "main"))
+    labelled = detect(bars, main_forests(spark, data_dir, model_dir))
     return labelled.select(*bars.columns, "anomaly_label").dropna(subset="anomaly_label")

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lonepine.operators.bars import only_symbols, requested_symbols
+from lonepine.operators.bars import named_symbols, only_symbols, requested_symbols
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.polls import polled_opens, score_batch
 from lonepine.plans.common import MAIN_PARAMS
@@ -36,14 +36,13 @@ def watchlist_run(
     that is resumed on the same ``output_dir`` works on the same bars and only writes what is
     missing. A symbol without usable bars is reported and does not hold up the others.
     """
-    if symbols is not None and (isinstance(symbols, str) or not any(s.strip() for s in symbols)):
-        raise ValueError("symbols must be a list that names at least one symbol")
+    wanted = _requested(spark, data_dir, symbols)
     if params.standard:
         raise ValueError("the standard forest is the baseline; it cannot be the main detector too")
     settings = {"input": str(data_dir), "symbols": symbols, **asdict(params), **asdict(grid)}
     results = ResultFolder(spark, output_folder(spark, output_dir, "watchlist"), settings)
 
-    requested = results.table("symbols", lambda: _requested(spark, data_dir, symbols))
+    requested = results.table("symbols", lambda: wanted)
     history = results.table(
         "history", lambda: only_symbols(read_table(spark, data_dir, "daily_bars"), requested)
     )
@@ -71,7 +70,7 @@ def watchlist_run(
 def _requested(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> DataFrame:
     if symbols is None:
         return requested_symbols(read_table(spark, data_dir, "watchlist"))
-    return requested_symbols(spark.createDataFrame([(s,) for s in symbols], "symbol string"))
+    return named_symbols(spark, symbols)
 
 
 def _manifest(requested: DataFrame, detection: dict[str, DataFrame], live: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.lonepine.rowsPerTask"
 BROADCAST_BYTES = "spark.lonepine.broadcastBytes"
 TABLE_BUCKETS = "spark.lonepine.tableBuckets"
+KEPT_VERSIONS = "spark.lonepine.keptVersions"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,3 +57,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def table_buckets(spark: SparkSession) -> int:
     """The number of partitions that a new bucketed table gets."""
     return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
+def kept_versions(spark: SparkSession) -> int | None:
+    """How many versions of a changing table must stay readable; None for all."""
+    kept = spark.conf.get(KEPT_VERSIONS, None)
+    return max(1, int(kept)) if kept else None

@@ -70,8 +70,9 @@ class SharedPath:
 class ScratchFolder(SharedPath):
     """A folder under a fresh random name. These are the only paths that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch"):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lonepine.operators.forest.growth import NODE_FIELDS
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.skew import attach
 from lonepine.sources.files import SharedPath
 from lonepine.sources.tables import SYMBOL
@@ -49,7 +48,7 @@ class ForestStore:
         self.standard = model["standard"]
         settings = ", ".join(f"{name} {kind}" for name, kind in SETTINGS.items())
         schema = f"symbol string, {NODE_FIELDS}, settings struct<{settings}>"
-        self._table = VersionedTable.create(spark, path, schema, Layout("hash", "symbol"))
+        self._table = VersionedTable.create(spark, path, schema, Layout("hash", "symbol"), SYMBOL)
 
     @property
     def version(self) -> int:
@@ -63,7 +62,7 @@ class ForestStore:
         nodes = forests.nodes()
         if details is not None:
             nodes = attach(nodes, details, SYMBOL)
-        params = asdict(forests.params) if isinstance(forests, FittedForests) else {}
+        params = asdict(forests.params) if forests.params else {}
         settings = (
             (F.col(name) if name in nodes.columns else F.lit(params.get(name)))
             .cast(kind)
@@ -71,8 +70,7 @@ class ForestStore:
             for name, kind in SETTINGS.items()
         )
         on_roots = F.when(F.col("node_no") == 1, F.struct(*settings))
-        symbols = forests.groups() if details is None else details.select("symbol")
-        self._table.replace_groups(nodes.withColumn("settings", on_roots), symbols)
+        self._table.put(nodes.withColumn("settings", on_roots), grouped=True)
 
     def load(self, version: int | None = None) -> Forests:
         """The forests as they are now or were at ``version``. Later saves do not affect them."""

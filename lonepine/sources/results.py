@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lonepine.session import side_by_side
 from lonepine.sources.files import SharedPath
+from lonepine.sources.scratch import scratch_scope
 
 
 def write_once(path: SharedPath, build: Callable[[], DataFrame]) -> None:
-    """Write what ``build`` returns as a Parquet folder, unless that was done before."""
+    """Write what ``build`` returns as a Parquet folder, unless that was done before.
+
+    The intermediate tables that ``build`` makes are removed once the folder is written.
+    """
     if not path.exists():
         draft = path.draft()
-        build().write.parquet(str(draft))
+        with scratch_scope():
+            build().write.parquet(str(draft))
         path.adopt(draft)
 
 
@@ -47,3 +52,11 @@ class ResultFolder:
         """Several tables that do not depend on each other, by name."""
         steps = (partial(self.table, name, build) for name, build in builds.items())
         return dict(zip(builds, side_by_side(self._spark, *steps)))
+
+    def tables_from(
+        self, prepare: Callable[[], DataFrame], **builds: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, DataFrame]:
+        """Several tables from the same rows, which are only prepared if a table is missing."""
+        with scratch_scope():
+            rows = None if all((self.path / name).exists() for name in builds) else prepare()
+            return self.tables(**{name: partial(build, rows) for name, build in builds.items()})

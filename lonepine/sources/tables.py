@@ -34,6 +34,8 @@ SCHEMAS = {
         "feature_no int, threshold double, node_size bigint"
     ),
     "watchlist": "watch_id bigint, symbol string, lookback string, bar_interval string",
+    "bar_faults": "fault_id bigint, bar_id bigint, kind string",
+    "tick_faults": "fault_id bigint, tick_id bigint, kind string",
 }
 
 

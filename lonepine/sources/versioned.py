@@ -1,13 +1,13 @@
 """Parquet tables that can be updated while they stay readable.
 
-A change writes the partitions it touches to a new folder and then one small file that lists the
-table's current folders. Until that file exists, readers get the previous version. Nothing is
-overwritten or removed. A table takes one writer at a time.
+A change writes only its own rows to a new folder, and then one small file that lists the table's
+folders. Until that file exists, readers get the previous version. In a table with keys, a read
+skips the rows that a later change superseded. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lonepine.functions.times import utc_day, utc_year
-from lonepine.session import table_buckets
-from lonepine.sources.files import SharedPath
+from lonepine.session import kept_versions, table_buckets
+from lonepine.sources.files import ScratchFolder, SharedPath
 from lonepine.sources.scratch import materialize
 
-# Appends leave one folder each; a partition that has gathered this many is rewritten as one.
-MOST_FOLDERS = 32
+# This many folders of one generation in a partition are compacted into one of the next, so a row
+# is rewritten only a logarithmic number of times.
+MOST_FOLDERS = 8
+
+WRITTEN_AT, REMOVED = "_written_at", "_removed"
+
+Folders = dict[str, dict[str, int]]
 
 
 @dataclass(frozen=True)
@@ -48,9 +53,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Version:
+    """``folders`` lists each partition's folders, oldest first, with their generations."""
+
     number: int = 0
     last_batch: int = -1
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -62,18 +69,28 @@ class VersionedTable:
         definition = (self._root / "table.json").read_json()
         self.schema = StructType.fromJson(definition["schema"])
         self.layout = Layout(**definition["layout"])
+        self.keys = definition["keys"]
         self._known_version = 0
+        self._own_writes: dict[ScratchFolder, int] = {}
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: StructType | str, layout: Layout
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        layout: Layout,
+        keys: Sequence[str] = (),
     ) -> VersionedTable:
-        """Open the table at ``path``, making an empty one if there is none."""
+        """Open the table at ``path``, making an empty one if there is none.
+
+        The rows that agree in ``keys`` are only ever replaced together. Without keys, none are.
+        """
         definition = SharedPath(spark, f"{path}/table.json")
         if not definition.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            layout = replace(layout, buckets=layout.buckets or table_buckets(spark))
-            definition.write_json({"schema": fields.jsonValue(), "layout": asdict(layout)})
+            layout = asdict(replace(layout, buckets=layout.buckets or table_buckets(spark)))
+            definition.write_json({"schema": fields.jsonValue(), "layout": layout, "keys": keys})
         return cls(spark, path)
 
     @property
@@ -90,14 +107,18 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, as they are now or as they were at ``version``."""
-        state = self._load(version)
-        return self._read(state, state.folders)
+        return self._read(self._load(version).folders)
+
+    def read_partitions(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall in; the rest of the table is not opened."""
+        folders = self._load().folders
+        touched = rows.agg(F.collect_set(self.layout.partition())).first()[0] if folders else []
+        return self._read({name: folders[name] for name in map(str, touched) if name in folders})
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table where the keys of ``rows`` can be; the rest is not opened."""
-        column = self.layout.column
-        span = [rows.select(edge(column)).scalar() for edge in (F.min, F.max)]
-        return self._read(self._load(), self._touched(rows)).where(F.col(column).between(*span))
+        """Of those partitions, the range in which the keys of ``rows`` can be."""
+        span = [rows.select(edge(self.layout.column)).scalar() for edge in (F.min, F.max)]
+        return self.read_partitions(rows).where(F.col(self.layout.column).between(*span))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -106,15 +127,20 @@ class VersionedTable:
         rows = materialize(rows)
         return rows.join(self.read_near(rows).select(*keys).distinct(), list(keys), "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        state = self._load()
-        cluttered = [p for p, folders in state.folders.items() if len(folders) >= MOST_FOLDERS]
-        rows = rows.select(*self.schema.names).unionByName(self._read(state, cluttered))
-        self._commit(state, rows, cluttered)
+    def put(self, rows: DataFrame, removed: DataFrame | None = None, grouped: bool = False) -> None:
+        """Add ``rows`` in place of any stored under their keys, and drop the keys ``removed``.
+
+        Say ``grouped`` if each partition's rows come from few tasks, to save a shuffle.
+        """
+        changes = rows.withColumn(REMOVED, F.lit(False))
+        if removed is not None:
+            markers = removed.select(*self.keys, F.lit(True).alias(REMOVED))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        self._commit(self._load(), changes, grouped)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet. Repeating the call adds nothing."""
-        self.append(self.unseen(rows, keys))
+        """Add the rows whose key is not stored yet. Repeating the call adds nothing."""
+        self.put(self.unseen(rows, keys))
 
     def merge(
         self,
@@ -122,11 +148,12 @@ class VersionedTable:
         resolve: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Upsert: ``resolve`` gets stored and incoming rows together and returns those to keep.
+        """Upsert: ``resolve`` turns the incoming and stored rows of each key into the one to keep.
 
-        Pass a rising ``batch_id`` if applying the same rows twice would change the outcome.
+        Only rows that come out changed are written. Pass a rising ``batch_id`` if applying the
+        same rows twice would change the outcome.
         """
-        state, touched = self._load(), []
+        state = self._load()
         if batch_id is not None:
             if batch_id <= state.last_batch:
                 return
@@ -134,27 +161,18 @@ class VersionedTable:
         rows = rows.select(*(name for name in rows.columns if name in self.schema.names))
         if state.folders:
             rows = materialize(rows)
-            touched = self._touched(rows)
-        together = self._read(state, touched).unionByName(rows, allowMissingColumns=True)
-        self._commit(state, resolve(together), touched)
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match one of the keys in ``groups``.
-
-        The rows are written without another shuffle, so each group should come from few tasks.
-        """
-        state, touched = self._load(), []
-        rows = rows.select(*self.schema.names)
-        if state.folders:
-            groups = materialize(groups)
-            touched = self._touched(groups)
-            others = self._read(state, touched).join(groups, groups.columns, "left_anti")
-            rows = rows.unionByName(others)
-        self._commit(state, rows, touched, rebalance=False)
+            incoming = rows.select(self._key().alias("_key")).distinct()
+            stored = self.read_near(rows).join(incoming, self._key() == F.col("_key"), "left_semi")
+            stored = materialize(stored)
+            resolved = resolve(stored.unionByName(rows, allowMissingColumns=True))
+            changed = resolved.select(*self.schema.names).subtract(stored)
+        else:
+            changed = resolve(self._read({}).unionByName(rows, allowMissingColumns=True))
+        self._commit(state, changed.withColumn(REMOVED, F.lit(False)))
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes need, for a retention job."""
-        used = {folder for folders in self._load().folders.values() for folder in folders}
+        used = set(_names(self._load().folders))
         written = (
             f"{write}/{name}"
             for write in (self._root / "data").names()
@@ -162,30 +180,82 @@ class VersionedTable:
         )
         return [f"{self._root}/data/{folder}" for folder in written if folder not in used]
 
-    def _commit(
-        self, state: _Version, rows: DataFrame, replacing: Sequence[str], rebalance: bool = True
-    ) -> None:
-        write = uuid.uuid4().hex
-        target = self._root / f"data/{write}"
-        rows = rows.select(*self.schema.names, self.layout.partition().alias("part"))
-        if rebalance:
+    def _commit(self, state: _Version, changes: DataFrame, grouped: bool = False) -> None:
+        number = state.number + 1
+        if added := self._write(changes.withColumn(WRITTEN_AT, F.lit(number)), grouped):
+            folders = self._compacted(state.folders)
+            for partition, name in added.items():
+                folders[partition] = folders.get(partition, {}) | {name: 0}
+            state = replace(state, number=number, folders=folders)
+            self._version_file(number).write_json(asdict(state))
+            self._expire(state)
+
+    def _write(self, changes: DataFrame, grouped: bool = False) -> dict[str, str]:
+        """Write one new folder for each partition that ``changes`` has rows for."""
+        target = ScratchFolder(self._spark, f"{self._root}/data", "write")
+        columns = (F.col(column.name).cast(column.dataType) for column in self._stored_schema())
+        rows = changes.select(*columns, self.layout.partition().alias("part"))
+        if not grouped:
             rows = rows.hint("rebalance", "part").sortWithinPartitions("part", self.layout.column)
         rows.write.partitionBy("part").parquet(str(target))
-        folders = {p: list(names) for p, names in state.folders.items() if p not in replacing}
-        for name in target.names():
-            folders.setdefault(name.removeprefix("part="), []).append(f"{write}/{name}")
-        if folders != state.folders:
-            state = replace(state, number=state.number + 1, folders=folders)
-            self._version_file(state.number).write_json(asdict(state))
-
-    def _touched(self, rows: DataFrame) -> list[str]:
-        return [str(p) for p in rows.agg(F.collect_set(self.layout.partition())).first()[0]]
-
-    def _read(self, state: _Version, partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self._root}/data/{f}" for p in partitions for f in state.folders.get(p, [])]
+        written = {name.removeprefix("part="): f"{target.name}/{name}" for name in target.names()}
+        if written:
+            self._own_writes[target] = self._known_version
+        else:
+            target.remove()
+        return written
+
+    def _compacted(self, folders: Folders) -> Folders:
+        full, result = {}, dict(folders)
+        for partition, own in folders.items():
+            generation, count = Counter(own.values()).most_common(1)[0]
+            if count >= MOST_FOLDERS:
+                full[partition] = {name: age for name, age in own.items() if age == generation}
+        for partition, merged in (self._write(self._newest(full)) if full else {}).items():
+            result[partition] = dict(
+                (merged, generation + 1) if name in full[partition] else (name, generation)
+                for name, generation in folders[partition].items()
+            )
+        return result
+
+    def _expire(self, state: _Version) -> None:
+        """Remove the folders that this very object wrote and that no kept version needs."""
+        kept, used = kept_versions(self._spark), {n.split("/")[0] for n in _names(state.folders)}
+        for write, last_used in list(self._own_writes.items()):
+            if write.name in used:
+                self._own_writes[write] = state.number
+            elif kept is None:
+                del self._own_writes[write]
+            elif last_used + kept <= state.number:
+                del self._own_writes[write]
+                write.remove()
+
+    def _read(self, folders: Folders) -> DataFrame:
+        return self._newest(folders).where(~F.col(REMOVED)).select(*self.schema.names)
+
+    def _newest(self, folders: Folders) -> DataFrame:
+        """Each key's last change. Nothing in a partition's oldest folder supersedes anything."""
+        changes = self._scan(_names(folders))
+        later = [name for own in folders.values() for name in list(own)[1:]]
+        if not (self.keys and later):
+            return changes
+        last = self._scan(later).groupBy(self._key().alias("_key")).agg(
+            F.max(WRITTEN_AT).alias("_last")
+        )
+        superseded = (self._key() == F.col("_key")) & (F.col(WRITTEN_AT) < F.col("_last"))
+        return changes.join(last, superseded, "left_anti")
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self._root}/data/{name}" for name in names]
         if not paths:
-            return self._spark.createDataFrame([], self.schema).limit(0)
-        return self._spark.read.schema(self.schema).parquet(*paths)
+            return self._spark.createDataFrame([], self._stored_schema()).limit(0)
+        return self._spark.read.schema(self._stored_schema()).parquet(*paths)
+
+    def _stored_schema(self) -> StructType:
+        return self.schema.toNullable().add(WRITTEN_AT, "long").add(REMOVED, "boolean")
+
+    def _key(self) -> Column:
+        return F.struct(*self.keys)
 
     def _load(self, number: int | None = None) -> _Version:
         number = self.version if number is None else number
@@ -193,3 +263,7 @@ class VersionedTable:
 
     def _version_file(self, number: int) -> SharedPath:
         return self._root / f"versions/{number:010d}.json"
+
+
+def _names(folders: Folders) -> list[str]:
+    return [name for own in folders.values() for name in own]

@@ -1,19 +1,17 @@
-"""Starting, stopping and feeding live jobs."""
+"""Starting and stopping live jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lonepine.sources.files import SharedPath
 from lonepine.sources.results import write_once
 from lonepine.sources.scratch import scratch_scope
-from lonepine.sources.tables import read_table, stream_table, table_path
 
 POLL_INTERVAL = "60 seconds"
 
@@ -22,28 +20,43 @@ POLL_INTERVAL = "60 seconds"
 class LiveJob:
     """Streams with their sinks, and a way to read what they have written so far.
 
-    However it is run, a job resumes from the checkpoint in its folder.
+    However it is run, a job resumes from the checkpoint in its folder. ``slow_writers`` are paired
+    with an interval of their own.
     """
 
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    slow_writers: Sequence[tuple[DataStreamWriter, str]] = ()
 
     def start(self, every: str = POLL_INTERVAL) -> list[StreamingQuery]:
         """Take up new input at this interval until the returned queries are stopped."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers]
+        paced = [*((writer, every) for writer in self.writers), *self.slow_writers]
+        return [writer.trigger(processingTime=interval).start() for writer, interval in paced]
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
-        return self._finish([writer.trigger(availableNow=True).start() for writer in self.writers])
+        return self._finish(self._start_on_backlog())
+
+    def step(self) -> DataFrame:
+        """Stop as soon as each stream has committed one batch, however much input is left."""
+        return self._finish(self._start_on_backlog(), lambda query: query.lastProgress is not None)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Catch up, or with an interval keep going until the queries are stopped."""
         return self.catch_up() if every is None else self._finish(self.start(every))
 
-    def _finish(self, queries: Sequence[StreamingQuery]) -> DataFrame:
+    def _start_on_backlog(self) -> list[StreamingQuery]:
+        writers = [*self.writers, *(writer for writer, _ in self.slow_writers)]
+        return [writer.trigger(availableNow=True).start() for writer in writers]
+
+    def _finish(
+        self,
+        queries: Sequence[StreamingQuery],
+        far_enough: Callable[[StreamingQuery], bool] = lambda _: False,
+    ) -> DataFrame:
         """Wait for all queries. If one fails, the others are stopped and its error is raised."""
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
+            while not all([query.awaitTermination(1) or far_enough(query) for query in queries]):
                 pass
         finally:
             for query in queries:
@@ -89,25 +102,3 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All batches as one table."""
         return read_files(self._spark, self._path, self._schema).drop("batch")
-
-
-class Replay:
-    """Feed a recorded table to a live job piece by piece, in the order in which it arrived."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, arrival: str, folder: str):
-        self._rows = read_table(spark, data_dir, table)
-        self._arrival = F.unix_micros(arrival)
-        self._landing = SharedPath(spark, table_path(folder, table))
-        self.stream = stream_table(spark, folder, table, recursiveFileLookup="true")
-
-    def deliveries(self, count: int) -> Iterator[int]:
-        """Deliver ``count`` equal spans of time, yielding how many are left after each."""
-        first, last = self._rows.select(F.min(self._arrival), F.max(self._arrival)).first()
-        if first is None:
-            first = last = 0
-        span = (last - first) // count + 1
-        for done in range(count):
-            start = first + done * span
-            delivery = self._rows.where(self._arrival.between(start, start + span - 1))
-            write_once(self._landing / f"delivery-{done}", lambda rows=delivery: rows)
-            yield count - done - 1

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lonepine.operators.bars import named_symbols
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.polls import history_timeline, live_timeline
@@ -15,7 +18,7 @@ from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import output_folder
 from lonepine.sources.tables import read_table, stream_table
 from lonepine.streaming.live_job import BatchLog, LiveJob, to_files
-from lonepine.streaming.scoring import store_scored_polls
+from lonepine.streaming.scoring import score_newest_bars, store_scored_polls
 
 TIMELINE_FIELDS = "symbol string, ts timestamp, open double, poll_id bigint, status string"
 
@@ -29,16 +32,23 @@ def live_monitor(
     output_dir: str | None = None,
     every: str | None = None,
     params: ForestParams = MAIN_PARAMS,
+    symbols: Sequence[str] | None = None,
+    newest_only: bool = False,
 ) -> DataFrame:
-    """Every polled bar of a trained symbol, scored by forests trained on the daily bars."""
-    job = monitor(
+    """Every polled bar of a trained symbol, scored by forests trained on the daily bars.
+
+    ``symbols`` restrict the job to these, and ``newest_only`` to the newest bar of each poll.
+    """
+    inputs = [
         read_table(spark, data_dir, "daily_bars"),
         stream_table(spark, data_dir, "poll_bars"),
         stream_table(spark, data_dir, "poll_log"),
-        output_folder(spark, output_dir, "monitor"),
-        params,
-    )
-    return job.run(every)
+    ]
+    if symbols is not None:
+        wanted = [row.symbol for row in named_symbols(spark, symbols).collect()]
+        inputs = [rows.where(F.col("symbol").isin(wanted)) for rows in inputs]
+    folder = output_folder(spark, output_dir, "monitor")
+    return monitor(*inputs, folder, params, newest_only).run(every)
 
 
 def monitor(
@@ -47,16 +57,23 @@ def monitor(
     poll_log: DataFrame,
     folder: str,
     params: ForestParams = MAIN_PARAMS,
+    newest_only: bool = False,
 ) -> LiveJob:
     """Fill ``forests`` once, then keep ``scored_polls``, ``timeline`` and ``failed_polls`` current.
 
-    A restart finds the stored forests and uses them, even if the history has changed since.
+    A restart finds the stored forests and uses them, even if the history has changed since. With
+    ``newest_only``, the revisable table ``newest_bars`` takes the place of the first two.
     """
     spark = history.sparkSession
-    results = ResultFolder(spark, folder, asdict(params))
+    results = ResultFolder(spark, folder, {**asdict(params), "newest_only": newest_only})
     store = ForestStore(spark, f"{results.path}/forests", OPEN)
     if store.version == 0:
         store.save(per_symbol(clean(history)).fit(params))
+    failures = to_files(poll_log.where("error_text is not null"), f"{folder}/failed_polls")
+    if newest_only:
+        scoring = score_newest_bars(polls, store.load(), folder)
+        return LiveJob([*scoring.writers, failures], scoring.result)
+
     timeline = BatchLog(spark, f"{folder}/timeline", TIMELINE_FIELDS)
     timeline.write(HISTORY_BATCH, lambda: history_timeline(history))
 
@@ -64,5 +81,4 @@ def monitor(
         timeline.write(batch_id, lambda: live_timeline(scored))
 
     scoring = store_scored_polls(polls, store.load(), folder, extend_timeline)
-    failures = to_files(poll_log.where("error_text is not null"), f"{folder}/failed_polls")
     return LiveJob([*scoring.writers, failures], scoring.result)

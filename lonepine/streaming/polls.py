@@ -63,7 +63,7 @@ class CurrentBars:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = VersionedTable.create(
-            spark, f"{folder}/current_bars", CURRENT_BAR_FIELDS, Layout("day", "ts")
+            spark, f"{folder}/current_bars", CURRENT_BAR_FIELDS, Layout("day", "ts"), BAR_KEY
         )
 
     def upsert(self, polls: DataFrame) -> None:

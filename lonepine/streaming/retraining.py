@@ -7,25 +7,28 @@ in one step, so the scorer never waits for the trainer and never sees half a for
 
 from __future__ import annotations
 
-from functools import lru_cache
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.operators.bars import only_symbols
 from lonepine.operators.cleaning import clean
+from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.labels import scale_scores
 from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
-from lonepine.sources.scratch import output_folder
-from lonepine.sources.tables import SYMBOL
+from lonepine.sources.scratch import output_folder, outside_scopes, scratch_scope
+from lonepine.sources.tables import SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
-from lonepine.streaming.live_job import LiveJob, Replay, for_each_batch
+from lonepine.streaming.live_job import LiveJob, for_each_batch
 from lonepine.streaming.polls import POLLED_OPEN_FIELDS, CurrentBars
 
+RETRAIN_INTERVAL = "1 hour"
+
 VERSIONED_SCORE_FIELDS = (
     f"{POLLED_OPEN_FIELDS}, model_version int, "
     "avg_path_length double, raw_score double, anomaly_score double, anomaly_label int"
@@ -37,28 +40,36 @@ def stream_retrain(
     data_dir: str,
     output_dir: str | None = None,
     params: ForestParams = ForestParams(),
-    deliveries: int = 2,
+    every: str | None = None,
+    retrain_every: str = RETRAIN_INTERVAL,
 ) -> DataFrame:
-    """Replay the polls through a running scorer, and retrain between the deliveries.
+    """Score the polls while a second stream retrains the forests on them.
 
-    Returns each clean bar of each poll once, with the ``model_version`` that scored it. No bar is
-    scored by forests that were trained on its own delivery.
+    Returns each clean bar of each poll once, with the ``model_version`` that scored it: the newest
+    that was complete when its batch began.
     """
-    folder = output_folder(spark, output_dir, "retrain")
-    feed = Replay(spark, data_dir, "poll_bars", "polled_at", f"{folder}/feed")
-    store = ForestStore(spark, f"{folder}/forests", OPEN)
-    history = clean_bars(spark, data_dir)
-    trainer = retrain_on_polls(feed.stream, history, store, f"{folder}/trainer", params)
-    scorer = score_with_newest_forests(feed.stream, store, f"{folder}/scorer")
-    (scoring,) = scorer.start(every="0 seconds")
-    try:
-        for remaining in feed.deliveries(deliveries):
-            scoring.processAllAvailable()
-            if remaining:
-                trainer.catch_up()
-    finally:
-        scoring.stop()
-    return scorer.result()
+    job = score_and_retrain(
+        stream_table(spark, data_dir, "poll_bars"),
+        clean_bars(spark, data_dir),
+        output_folder(spark, output_dir, "retrain"),
+        params,
+        retrain_every,
+    )
+    return job.run(every)
+
+
+def score_and_retrain(
+    polls: DataFrame,
+    history: DataFrame,
+    folder: str,
+    params: ForestParams = ForestParams(),
+    retrain_every: str = RETRAIN_INTERVAL,
+) -> LiveJob:
+    """The scorer and the trainer as one job, in which the trainer keeps its own pace."""
+    store = ForestStore(polls.sparkSession, f"{folder}/forests", OPEN)
+    (trainer,) = retrain_on_polls(polls, history, store, f"{folder}/trainer", params).writers
+    scorer = score_with_newest_forests(polls, store, f"{folder}/scorer")
+    return replace(scorer, slow_writers=[(trainer, retrain_every)])
 
 
 def retrain_on_polls(
@@ -76,7 +87,7 @@ def retrain_on_polls(
     history = history.select("bar_id", "symbol", "ts", "open")
 
     def train(opens: DataFrame) -> None:
-        forests = per_symbol(opens).fit(params)
+        forests = per_symbol(opens).fit(params).stored()
         store.save(forests, history_ranges(opens, forests))
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -85,7 +96,8 @@ def retrain_on_polls(
         train(only_symbols(opens, clean(batch).select("symbol").distinct()))
 
     if store.version == 0:
-        train(history)
+        with scratch_scope():
+            train(history)
     return LiveJob([for_each_batch(polls, folder, handle)], store.catalog)
 
 
@@ -100,13 +112,21 @@ def score_with_newest_forests(polls: DataFrame, store: ForestStore, folder: str)
         VERSIONED_SCORE_FIELDS,
         Layout("day", "polled_at"),
     )
-    forests_at = lru_cache(maxsize=1)(store.load)
+    in_use: dict[int, Forests] = {}
+
+    def forests_at(version: int) -> Forests:
+        if version not in in_use:
+            while in_use:
+                in_use.popitem()[1].release()
+            with outside_scopes():
+                in_use[version] = store.load(version).for_many_batches()
+        return in_use[version]
 
     def handle(batch: DataFrame, _: int) -> None:
         version = store.version
         ranges = store.catalog(version).select("symbol", "min_raw_score", "max_raw_score")
         new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
         scored = scale_scores(score_batch(new, forests_at(version)), ranges, SYMBOL)
-        table.append(scored.withColumn("model_version", F.lit(version)))
+        table.put(scored.withColumn("model_version", F.lit(version)))
 
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)

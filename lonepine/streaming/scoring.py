@@ -15,11 +15,11 @@ from lonepine.operators.forest.model import Forests
 from lonepine.operators.labels import scale_scores
 from lonepine.operators.ordering import earliest_rows, latest_rows
 from lonepine.operators.polls import POLLED_BAR_KEY, POLLED_OPEN, polled_opens, score_batch
-from lonepine.plans.common import clean_opens, history_ranges, saved_forests
+from lonepine.plans.common import clean_opens, history_ranges, main_forests
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
-from lonepine.streaming.live_job import BatchLog, LiveJob, Replay, for_each_batch
+from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch
 from lonepine.streaming.polls import POLLED_OPEN_FIELDS
 
 BOTH_SCALES_FIELDS = (
@@ -38,12 +38,16 @@ ALERT_FIELDS = (
 
 
 def stream_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Every clean polled bar under its symbol's saved forest, on the raw and the history scale."""
     folder = output_folder(spark, output_dir, "score")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return score_polls(polls, *_saved_detector(spark, data_dir), folder).run(every)
+    return score_polls(polls, *_saved_detector(spark, data_dir, model_dir), folder).run(every)
 
 
 def score_polls(polls: DataFrame, forests: Forests, ranges: DataFrame, folder: str) -> LiveJob:
@@ -51,6 +55,7 @@ def score_polls(polls: DataFrame, forests: Forests, ranges: DataFrame, folder: s
 
     The raw scale hardly ever alerts; ``ranges`` scale a score as the history's were scaled.
     """
+    forests = forests.for_many_batches()
     log = BatchLog(polls.sparkSession, f"{folder}/scores", BOTH_SCALES_FIELDS)
 
     def on_both_scales(batch: DataFrame) -> DataFrame:
@@ -71,12 +76,16 @@ def score_polls(polls: DataFrame, forests: Forests, ranges: DataFrame, folder: s
 
 
 def stream_latest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The score of each poll's newest bar, where that bar is clean."""
     folder = output_folder(spark, output_dir, "latest")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return score_newest_bars(polls, saved_forests(spark, data_dir, "main"), folder).run(every)
+    return score_newest_bars(polls, main_forests(spark, data_dir, model_dir), folder).run(every)
 
 
 def score_newest_bars(polls: DataFrame, forests: Forests, folder: str) -> LiveJob:
@@ -85,8 +94,13 @@ def score_newest_bars(polls: DataFrame, forests: Forests, folder: str) -> LiveJo
     An incomplete newest bar is stored too, unscored, so that an older bar of its poll cannot
     take its place by arriving in another batch.
     """
+    forests = forests.for_many_batches()
     table = VersionedTable.create(
-        polls.sparkSession, f"{folder}/newest_bars", NEWEST_BAR_FIELDS, Layout("serial", "poll_id")
+        polls.sparkSession,
+        f"{folder}/newest_bars",
+        NEWEST_BAR_FIELDS,
+        Layout("serial", "poll_id"),
+        ["poll_id"],
     )
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -100,18 +114,24 @@ def score_newest_bars(polls: DataFrame, forests: Forests, folder: str) -> LiveJo
     return LiveJob([writer], lambda: table.read().dropna(subset="raw_score"))
 
 
-def stream_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sink(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Store every scored poll, and account for what was stored per symbol and day.
 
-    The polls are replayed in two halves with a restart after each; the last one finds no input.
+    The job stops after its first batch and resumes from its checkpoint, so a folder that it could
+    not recover from shows at the start rather than after an outage.
     """
     folder = output_folder(spark, output_dir, "sink")
-    feed = Replay(spark, data_dir, "poll_bars", "polled_at", f"{folder}/feed")
-    job = store_scored_polls(feed.stream, saved_forests(spark, data_dir, "main"), folder)
-    for _ in feed.deliveries(2):
-        job.catch_up()
+    polls = stream_table(spark, data_dir, "poll_bars")
+    job = store_scored_polls(polls, main_forests(spark, data_dir, model_dir), folder)
+    job.step()
     return (
-        job.catch_up()
+        job.run(every)
         .groupBy("symbol", utc_date("polled_at").alias("poll_date"))
         .agg(
             F.count_distinct("poll_id").alias("polls"),
@@ -133,6 +153,7 @@ def store_scored_polls(
 
     ``forward`` gets each batch's new rows and its id just before they are stored.
     """
+    forests = forests.for_many_batches()
     table = VersionedTable.create(
         polls.sparkSession, f"{folder}/scored_polls", SCORED_POLL_FIELDS, Layout("day", "polled_at")
     )
@@ -143,26 +164,33 @@ def store_scored_polls(
         if forward is not None:
             scored = materialize(scored)
             forward(scored, batch_id)
-        table.append(scored)
+        table.put(scored)
 
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)
 
 
 def stream_first_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """One alert for each live bar that was ever anomalous, from the first poll that showed it."""
     folder = output_folder(spark, output_dir, "alerts")
     polls = stream_table(spark, data_dir, "poll_bars")
-    return alert_once_per_bar(polls, *_saved_detector(spark, data_dir), folder).run(every)
+    return (
+        alert_once_per_bar(polls, *_saved_detector(spark, data_dir, model_dir), folder).run(every)
+    )
 
 
 def alert_once_per_bar(
     polls: DataFrame, forests: Forests, ranges: DataFrame, folder: str
 ) -> LiveJob:
     """Keep the table ``alerts``. A late, earlier poll takes over an alert; none is withdrawn."""
+    forests = forests.for_many_batches()
     table = VersionedTable.create(
-        polls.sparkSession, f"{folder}/alerts", ALERT_FIELDS, Layout("day", "ts")
+        polls.sparkSession, f"{folder}/alerts", ALERT_FIELDS, Layout("day", "ts"), BAR_KEY
     )
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -172,8 +200,10 @@ def alert_once_per_bar(
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)
 
 
-def _saved_detector(spark: SparkSession, data_dir: str) -> tuple[Forests, DataFrame]:
-    forests = saved_forests(spark, data_dir, "main")
+def _saved_detector(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[Forests, DataFrame]:
+    forests = main_forests(spark, data_dir, model_dir).for_many_batches()
     return forests, history_ranges(clean_opens(spark, data_dir), forests)
 
 

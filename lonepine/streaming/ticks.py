@@ -11,36 +11,49 @@ from lonepine.operators.bars import distinct_trades, finish_bars, merge_partial_
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.polls import score_batch
 from lonepine.operators.summary import basic_statistics
-from lonepine.plans.common import saved_forests
+from lonepine.plans.common import main_forests
 from lonepine.sources.scratch import materialize, output_folder
-from lonepine.sources.tables import SCHEMAS, stream_table
+from lonepine.sources.tables import SCHEMAS, SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
-from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch, read_files, to_files
+from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch
 
 BAR_MINUTES = 60
 MOST_MINUTES_LATE = 60
+MOST_MINUTES_EARLY = 5
 LIVE_BAR_KEY = ("symbol", "bar_start")
 
 TRADE_TYPE = "struct<ts timestamp, tick_id bigint, price double>"
-LIVE_BAR_FIELDS = (
+BAR_FIELDS = (
     "symbol string, bar_start timestamp, open double, high double, low double, close double, "
-    f"volume bigint, trades bigint, first_trade {TRADE_TYPE}, last_trade {TRADE_TYPE}"
+    "volume bigint, trades bigint"
 )
+LIVE_BAR_FIELDS = f"{BAR_FIELDS}, first_trade {TRADE_TYPE}, last_trade {TRADE_TYPE}"
+QUARANTINE_FIELDS = f"{SCHEMAS['trade_ticks']}, reason string"
 
 
 class LiveBars:
     """Bars that any trade can still revise, and a ledger of the trades already counted.
 
     Copies of a trade share its ``reported_at``, so the ledger is only searched around the times
-    that a batch reports. The work per batch does not grow with the age of the job. With
-    ``forests``, every bar is scored as it is written.
+    that a batch reports. A batch writes just the bars that it changes, and with ``forests`` it
+    scores just those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, forests: Forests | None = None):
-        self._forests = forests
-        scores = "" if forests is None else ", raw_score double, anomaly_label int"
-        self._bars = VersionedTable.create(
-            spark, f"{folder}/bars", LIVE_BAR_FIELDS + scores, Layout("day", "bar_start")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        forests: Forests | None = None,
+        minutes: int = BAR_MINUTES,
+    ):
+        if minutes < 1:
+            raise ValueError("a bar lasts at least one minute")
+        self._forests, self._minutes = forests and forests.for_many_batches(), minutes
+        fields = LIVE_BAR_FIELDS + (
+            "" if forests is None else ", raw_score double, anomaly_label int"
+        )
+        self.table = VersionedTable.create(
+            spark, f"{folder}/bars", fields, Layout("day", "bar_start"), LIVE_BAR_KEY
         )
         self._ledger = VersionedTable.create(
             spark,
@@ -50,15 +63,21 @@ class LiveBars:
         )
 
     def add(self, ticks: DataFrame, batch_id: int) -> None:
-        # After a stop between the two writes, the batch id keeps the bars from being added twice.
+        self.count(self.uncounted(ticks), batch_id)
+
+    def uncounted(self, ticks: DataFrame) -> DataFrame:
+        """The distinct priced trades that are not in the ledger, with their ``bar_start``."""
         trades = distinct_trades(ticks, ["ts", "reported_at", "quantity"])
-        new = materialize(self._ledger.unseen(trades, ["tick_id"]))
-        parts = partial_bars(new, ["symbol", interval_start("ts", BAR_MINUTES).alias("bar_start")])
-        self._bars.merge(parts, self._revise, batch_id)
-        self._ledger.append(new)
+        new = self._ledger.unseen(trades, ["tick_id"])
+        return materialize(new.withColumn("bar_start", interval_start("ts", self._minutes)))
+
+    def count(self, trades: DataFrame, batch_id: int) -> None:
+        # After a stop between the two writes, the batch id keeps the bars from being added twice.
+        self.table.merge(partial_bars(trades, LIVE_BAR_KEY), self._revise, batch_id)
+        self._ledger.put(trades)
 
     def read(self) -> DataFrame:
-        return self._bars.read().drop("first_trade", "last_trade")
+        return self.table.read().drop("first_trade", "last_trade")
 
     def _revise(self, parts: DataFrame) -> DataFrame:
         merged = merge_partial_bars(parts, LIVE_BAR_KEY)
@@ -67,16 +86,20 @@ class LiveBars:
 
 
 def stream_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    bar_minutes: int = BAR_MINUTES,
 ) -> DataFrame:
-    """Hourly bars of all trades in the feed, each trade counted once."""
+    """Bars of all trades in the feed, hourly by default, with each trade counted once."""
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return keep_hourly_bars(ticks, output_folder(spark, output_dir, "bars")).run(every)
+    return keep_bars(ticks, output_folder(spark, output_dir, "bars"), bar_minutes).run(every)
 
 
-def keep_hourly_bars(ticks: DataFrame, folder: str) -> LiveJob:
+def keep_bars(ticks: DataFrame, folder: str, minutes: int = BAR_MINUTES) -> LiveJob:
     """Keep a bar table current. A trade revises its bar however late it comes."""
-    bars = LiveBars(ticks.sparkSession, folder)
+    bars = LiveBars(ticks.sparkSession, folder, minutes=minutes)
     return LiveJob([for_each_batch(ticks, folder, bars.add)], bars.read)
 
 
@@ -91,37 +114,56 @@ def stream_closed_bars(
 def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
     """Publish each bar once and never revise it, for consumers that cannot take corrections.
 
-    A bar closes when the feed has moved an hour past its end; trades reported more than an hour
-    late are left out. The feed is expected in the order in which it was reported.
+    A bar moves from ``open/bars`` to ``closed_bars`` once the feed is an hour past its end. Every
+    trade is in one of the two, or in ``quarantine`` with its reason: it has no price, was reported
+    too late or before it happened, or its bar was published already. Files may come in any order.
     """
-    # An aggregation merges copies before the shuffle, which dropDuplicates on a stream does not.
-    trade = ["symbol", "tick_id", F.unix_micros("ts").alias("ts"), "price", "quantity"]
-    trades = (
-        ticks.where(_fault().isNull())
-        .withWatermark("ts", f"{MOST_MINUTES_LATE} minutes")
-        .groupBy(F.window("ts", f"{BAR_MINUTES} minutes"), *trade)
-        .count()
+    spark, key = ticks.sparkSession, list(LIVE_BAR_KEY)
+    open_bars = LiveBars(spark, f"{folder}/open")
+    closed = VersionedTable.create(
+        spark, f"{folder}/closed_bars", BAR_FIELDS, Layout("day", "bar_start")
     )
-    hours = partial_bars(trades, ["symbol", "window"])
-    bars = finish_bars(hours, ["symbol", F.col("window.start").alias("bar_start")])
-    path = f"{folder}/closed_bars"
-    return LiveJob([to_files(bars, path)], lambda: read_files(bars.sparkSession, path, bars.schema))
+    quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_FIELDS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        early = more_than_minutes_apart("reported_at", "ts", MOST_MINUTES_EARLY)
+        checked = batch.withColumn("reason", _fault().when(early, "dated after its report"))
+        new = open_bars.uncounted(checked.where("reason is null"))
+        in_time = materialize(closed.unseen(new, key))
+        missed = new.join(in_time, "tick_id", "left_anti")
+        missed = missed.select(*batch.columns, F.lit("bar already published").alias("reason"))
+        quarantine.write(batch_id, lambda: checked.where("reason is not null").union(missed))
+        open_bars.count(in_time, batch_id)
+
+        # The newest trade's bar is always still open, so the open bars know how far the feed is.
+        waiting = open_bars.table.read()
+        clock = F.unix_seconds(waiting.select(F.max("last_trade.ts")).scalar())
+        age = clock - F.unix_seconds("bar_start")
+        due = materialize(waiting.where(age >= 60 * (BAR_MINUTES + MOST_MINUTES_LATE)))
+        closed.insert_new(due, key)
+        open_bars.table.put(due.limit(0), removed=due)
+
+    return LiveJob([for_each_batch(ticks, folder, handle)], closed.read)
 
 
 def stream_ticks_to_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Hourly bars of the punctual trades, scored with the saved main forests."""
     folder = output_folder(spark, output_dir, "tick-scores")
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return score_hourly_bars(ticks, saved_forests(spark, data_dir, "main"), folder).run(every)
+    return score_hourly_bars(ticks, main_forests(spark, data_dir, model_dir), folder).run(every)
 
 
 def score_hourly_bars(ticks: DataFrame, forests: Forests, folder: str) -> LiveJob:
     """Keep scored ``bars`` current. Late and priceless ticks go to ``quarantine`` with a reason."""
     spark = ticks.sparkSession
     bars = LiveBars(spark, folder, forests)
-    quarantine = BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['trade_ticks']}, reason string")
+    quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", _fault())
@@ -150,14 +192,10 @@ def keep_price_profile(ticks: DataFrame, folder: str) -> LiveJob:
         .agg(count, missing, *statistics, F.max("ts").alias("last_ts"))
     )
     table = VersionedTable.create(
-        ticks.sparkSession, f"{folder}/profile", profile.schema, Layout("hash", "symbol")
+        ticks.sparkSession, f"{folder}/profile", profile.schema, Layout("hash", "symbol"), SYMBOL
     )
-
-    def publish(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        table.replace_groups(changed, changed.select("symbol"))
-
-    return LiveJob([for_each_batch(profile, folder, publish).outputMode("update")], table.read)
+    writer = for_each_batch(profile, folder, lambda changed, _: table.put(changed))
+    return LiveJob([writer.outputMode("update")], table.read)
 
 
 def _fault() -> Column:

@@ -7,6 +7,7 @@ from lonepine.plans.common_sql import (
     label,
     mean_paths,
 )
+from lonepine.plans.intraday_sql import REQUESTED_BARS_SQL
 
 _PUNCTUAL_TRADES = f"""(
     SELECT * FROM {PRICED_TRADES_SQL} WHERE epoch_us(reported_at) - epoch_us(ts) <= 3600000000)"""
@@ -20,9 +21,19 @@ def _hourly_bars(trades: str) -> str:
 
 HOURLY_BARS_SQL = f"SELECT * FROM {_hourly_bars(PRICED_TRADES_SQL)}"
 
+_CREDIBLE_TRADES = f"""(
+    SELECT * FROM {_PUNCTUAL_TRADES} WHERE epoch_us(ts) - epoch_us(reported_at) <= 300000000)"""
+
 CLOSED_BARS_SQL = f"""
-SELECT * FROM {_hourly_bars(_PUNCTUAL_TRADES)}
-WHERE epoch_ms(bar_start) + 2 * 3600000 <= (SELECT epoch_ms(max(ts)) FROM {_PUNCTUAL_TRADES})"""
+SELECT * FROM {_hourly_bars(_CREDIBLE_TRADES)}
+WHERE epoch_ms(bar_start) + 2 * 3600000 <= (SELECT epoch_ms(max(ts)) FROM {_CREDIBLE_TRADES})"""
+
+SCORED_REQUESTS_SQL = f"""
+WITH bars AS ({REQUESTED_BARS_SQL})
+SELECT symbol, lookback, bar_interval, bar_start, open,
+       bar_start = max(bar_start) OVER (PARTITION BY symbol, lookback, bar_interval) AS is_newest,
+       raw_score, {label("raw_score >= 0.5")} AS anomaly_label
+FROM bars LEFT JOIN {mean_paths("bars", "main")} USING (symbol, open)"""
 
 SCORED_BARS_SQL = f"""
 WITH bars AS {_hourly_bars(_PUNCTUAL_TRADES)}

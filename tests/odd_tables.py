@@ -49,6 +49,8 @@ def write_odd_tables(folder):
         "events": _events(random),
         "embeddings": _embeddings(random),
         "lineitem": _line_items(random),
+        "bar_faults": _faults([bar[0] for bar in bars]),
+        "tick_faults": _faults(range(-1, 900)),
     }
     for name, rows in tables.items():
         shuffled = [rows[place] for place in random.permutation(len(rows))]
@@ -174,3 +176,10 @@ def _embeddings(random):
     vectors = random.normal(0, 1, (200, 64)).tolist() + [[9.0] * 64]
     unusable = [None, [], [0.5] * 63, [0.5] * 65] + [[0.5] * 63 + [x] for x in (None, nan, inf)]
     return [(i, vector, None) for i, vector in enumerate(vectors + vectors[:3] + unusable)]
+
+
+def _faults(ids):
+    reported = [*ids[::3], *ids[::12], 10**12]
+    return [
+        (number, row_id, [None, "mistyped"][number % 2]) for number, row_id in enumerate(reported)
+    ]

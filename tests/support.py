@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lonepine.plans.common_sql import CLEAN_BARS_SQL
@@ -82,6 +83,11 @@ def assert_same_rows(
             assert got.equals(wanted), f"{name} differs"
 
 
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

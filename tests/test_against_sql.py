@@ -9,6 +9,8 @@ from lonepine.plans import (
     history_sql,
     intraday,
     intraday_sql,
+    nightly,
+    nightly_sql,
     preparation,
     preparation_sql,
     profiling,
@@ -16,7 +18,7 @@ from lonepine.plans import (
     saved_scoring,
     saved_scoring_sql,
 )
-from lonepine.streaming import polls, polls_sql, scoring, scoring_sql, ticks, ticks_sql
+from lonepine.streaming import polls, polls_sql, requests, scoring, scoring_sql, ticks, ticks_sql
 from tests.support import (
     NO_BROADCASTS,
     SMALL_TASKS,
@@ -69,6 +71,9 @@ JOBS_WITH_SQL = [
     (comparison.threshold_sweep, comparison_sql.FLAGS_BY_THRESHOLD_SQL),
     (comparison.tree_count_convergence, comparison_sql.FLAGS_BY_TREE_COUNT_SQL),
     (comparison.box_versus_forest, comparison_sql.BOX_AND_FOREST_FLAGS_SQL),
+    (comparison.detection_quality, comparison_sql.CAUGHT_FAULTS_SQL),
+    (nightly.alerts_refresh, nightly_sql.ALERT_OUTCOMES_SQL),
+    (requests.stream_watchlist, ticks_sql.SCORED_REQUESTS_SQL),
     (polls.stream_ingest, polls_sql.COMPLETE_OPENS_SQL),
     (polls.stream_bar_upsert, polls_sql.CURRENT_BARS_SQL),
     (scoring.stream_score, scoring_sql.POLLS_ON_BOTH_SCALES_SQL),

@@ -43,9 +43,10 @@ def test_the_threshold_itself_is_flagged(spark):
 def test_a_label_without_a_partner_differs_but_is_not_paired(spark):
     predicted = spark.createDataFrame(enumerate([1, -1, 1, 1]), "id int, anomaly_label int")
     baseline = spark.createDataFrame(enumerate([1, 1, 1]), "id int, baseline_label int")
-    pairs = frame(agreement.align_labels(predicted, baseline, ["id"]), "id")
+    labelled = agreement.attach_labels(predicted, baseline, ["id"])
+    pairs = frame(agreement.mark_agreement(labelled), "id")
     assert list(pairs.agrees) == [True, False, True]
-    counts = agreement.agreement(agreement.attach_labels(predicted, baseline, ["id"]), []).first()
+    counts = agreement.agreement(labelled, []).first()
     assert (counts.matching, counts.differing, counts.matching_pct) == (2, 2, 50)
 
 

@@ -1,20 +1,22 @@
 """Tables stay readable through stops, and reruns double nothing."""
 
 import os
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lonepine.operators.ordering import latest_rows
-from lonepine.plans import history, history_sql
+from lonepine.plans import history, history_sql, nightly, nightly_sql
+from lonepine.session import KEPT_VERSIONS
 from lonepine.sources import versioned
 from lonepine.sources.files import SharedPath
 from lonepine.sources.results import ResultFolder
-from lonepine.sources.scratch import materialize, scratch_scope, shared_folder
+from lonepine.sources.scratch import materialize, outliving_scope, scratch_scope, shared_folder
 from lonepine.sources.tables import read_table
 from lonepine.sources.versioned import Layout, VersionedTable
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_on_disk
 
 
 def failing(rows):
@@ -31,19 +33,40 @@ def newest(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    made = VersionedTable.create(spark, tmp_path, "id bigint, v int", Layout("hash", "id"))
-    made.append(numbered(spark, 0, 20, 1))
+    made = VersionedTable.create(spark, tmp_path, "id bigint, v int", Layout("hash", "id"), ["id"])
+    made.put(numbered(spark, 0, 20, 1))
     return made
 
 
-def test_a_merge_rewrites_only_what_it_touches_and_removes_nothing(spark, table):
-    before = set(table.read().inputFiles())
-    table.merge(numbered(spark, 5, 6, 2), newest)
+def test_a_merge_writes_only_what_changes_and_removes_nothing(spark, table, tmp_path):
+    for _ in range(2):
+        table.merge(numbered(spark, 5, 6, 2).union(numbered(spark, 0, 20, 0)), newest)
+        assert (table.version, rows_on_disk(tmp_path)) == (2, 21)
     assert dict(table.read().collect()) == dict.fromkeys(range(20), 1) | {5: 2}
-    assert len(before - set(table.read().inputFiles())) == len(table.unused_folders()) == 1
     assert dict(table.read(version=1).collect()) == dict.fromkeys(range(20), 1)
 
 
+def test_removed_keys_stay_away_through_compactions(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
+    table.put(numbered(spark, 0, 0, 0), removed=numbered(spark, 10, 20, 0))
+    for version in range(2, 6):
+        table.put(numbered(spark, version, 10, version))
+    assert sorted(table.read().collect()) == [(i, min(max(i, 1), 5)) for i in range(10)]
+
+
+def test_retention_bounds_the_folders_of_a_running_job(
+    spark, table, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
+    configure({KEPT_VERSIONS: "2"})
+    of_an_earlier_run, reopened = table.read().inputFiles(), VersionedTable(spark, tmp_path)
+    for version in range(2, 10):
+        reopened.put(numbered(spark, 0, 20, version))
+    assert len(list(tmp_path.glob("data/*"))) <= 8
+    assert dict(reopened.read(version=8).collect()) == dict.fromkeys(range(20), 8)
+    assert all(os.path.exists(path.removeprefix("file://")) for path in of_an_earlier_run)
+
+
 def test_a_stopped_merge_leaves_the_last_version(spark, table):
     with pytest.raises(Exception, match="stop"):
         table.merge(numbered(spark, 0, 20, 2), lambda rows: failing(newest(rows)))
@@ -66,7 +89,7 @@ def test_appends_skip_known_keys_and_are_compacted(spark, table, monkeypatch):
     for end in (40, 60):
         table.insert_new(numbered(spark, 0, end, 2), ["id"])
     assert sorted(table.read().collect()) == [(i, 1 if i < 20 else 2) for i in range(60)]
-    assert len(table.read().inputFiles()) == table.layout.buckets
+    assert len(table.read().inputFiles()) == 2 * table.layout.buckets
 
 
 def test_a_file_is_never_overwritten(spark, tmp_path):
@@ -99,6 +122,14 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outer.count() == 3
 
 
+def test_a_result_outlives_just_its_own_scope(spark):
+    with scratch_scope():
+        with scratch_scope():
+            result = outliving_scope(materialize(spark.range(3)).where("id > 0"))
+        assert result.count() == 2
+    assert not os.path.exists(result.inputFiles()[0].removeprefix("file://"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -122,11 +153,24 @@ def test_files_are_loaded_once_however_often_the_load_runs(spark, odd_dir, tmp_p
     assert len({path.split("/")[-2] for path in alone.inputFiles()}) == 1
 
 
-def test_older_downloads_never_overwrite_newer_ones(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (history.history_refresh, history_sql.REFRESHED_HISTORY_SQL),
+        (nightly.alerts_refresh, nightly_sql.ALERT_OUTCOMES_SQL),
+    ],
+    ids=["history", "alerts"],
+)
+def test_older_and_repeated_downloads_change_nothing(spark, odd_dir, tmp_path, job, sql):
     updates, output = read_table(spark, odd_dir, "bar_updates"), f"{tmp_path}/refreshed"
-    bars = read_table(spark, odd_dir, "daily_bars")
     for name, part in {"newer": "day(fetched_at) > 3", "older": "day(fetched_at) <= 4"}.items():
+        shutil.copytree(odd_dir, tmp_path / name, ignore=shutil.ignore_patterns("bar_updates.*"))
         updates.where(part).write.parquet(f"{tmp_path}/{name}/bar_updates.parquet")
-        bars.write.parquet(f"{tmp_path}/{name}/daily_bars.parquet")
-        refreshed = history.history_refresh(spark, f"{tmp_path}/{name}", output)
-    assert_matches_sql(refreshed, history_sql.REFRESHED_HISTORY_SQL, odd_dir)
+        refreshed = job(spark, f"{tmp_path}/{name}", output)
+    assert_matches_sql(refreshed, sql, odd_dir)
+    written = rows_on_disk(output)
+    job(spark, odd_dir, output)
+    assert rows_on_disk(output) == written
+    if job is nightly.alerts_refresh:
+        changes = VersionedTable(spark, f"{output}/alert_changes").read()
+        assert_same_rows(changes, refreshed.where("outcome <> 'standing'"))

@@ -1,25 +1,40 @@
 """Live jobs end with the same result in any arrival order and across stops and failures."""
 
 import shutil
+import time
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lonepine.operators.forest.params import ForestParams
+from lonepine.plans.common import clean_bars, saved_forests
 from lonepine.plans.common_sql import CLEAN_POLLS_SQL, IS_COMPLETE_SQL
 from lonepine.sources.files import SharedPath
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.tables import stream_table
-from lonepine.streaming import polls, polls_sql, scoring, scoring_sql, ticks, ticks_sql
+from lonepine.sources.versioned import VersionedTable
+from lonepine.streaming import polls, polls_sql, requests, scoring, scoring_sql, ticks, ticks_sql
 from lonepine.streaming.monitor import live_monitor
-from lonepine.streaming.retraining import stream_retrain
+from lonepine.streaming.retraining import score_and_retrain, stream_retrain
 from tests.forest_checks import assert_near_expectation
+from tests.odd_tables import SESSION, write_table
 from tests.plain_forest import plain_mean_paths, trees_of
-from tests.support import assert_matches_sql, clean_bars_frame, frame, run_sql
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    clean_bars_frame,
+    frame,
+    rows_on_disk,
+    run_sql,
+)
 
 DISTINCT_POLLED_BARS = f"SELECT DISTINCT poll_id, ts, symbol FROM {CLEAN_POLLS_SQL}"
 
@@ -31,7 +46,8 @@ def deliveries(odd_dir, data_dir, table, pieces=2, order=None):
     rows = rows.sort_by(order) if order else rows
     landing.mkdir()
     for number, places in enumerate(np.array_split(np.arange(rows.num_rows), pieces)):
-        pq.write_table(rows.take(places), landing / f"{number}.parquet")
+        pq.write_table(rows.take(places), landing / "_arriving")
+        (landing / "_arriving").rename(landing / f"{number}.parquet")
         yield number
 
 
@@ -43,6 +59,8 @@ def deliveries(odd_dir, data_dir, table, pieces=2, order=None):
         (scoring.stream_score, "poll_bars", scoring_sql.POLLS_ON_BOTH_SCALES_SQL),
         (scoring.stream_latest, "poll_bars", scoring_sql.NEWEST_BAR_SCORES_SQL),
         (scoring.stream_first_alerts, "poll_bars", scoring_sql.FIRST_ALERTS_SQL),
+        (scoring.stream_sink, "poll_bars", scoring_sql.STORED_POLL_COUNTS_SQL),
+        (requests.stream_watchlist, "trade_ticks", ticks_sql.SCORED_REQUESTS_SQL),
         (ticks.stream_bars, "trade_ticks", ticks_sql.HOURLY_BARS_SQL),
         (ticks.stream_running_profile, "trade_ticks", ticks_sql.PRICE_PROFILE_SQL),
     ],
@@ -95,10 +113,65 @@ def test_closed_bars_are_published_once(spark, odd_dir, tmp_path):
     assert_matches_sql(result, ticks_sql.CLOSED_BARS_SQL, odd_dir)
 
 
+@pytest.mark.parametrize("order", [None, [("ts", "descending")]], ids=["shuffled", "newest first"])
+def test_no_trade_is_lost_when_bars_close_out_of_order(spark, odd_dir, tmp_path, order):
+    data_dir, output = tmp_path / "in", tmp_path / "out"
+    next_year = (10**6, "HOT", SESSION + timedelta(365), SESSION, 50.0, 1)
+    for number in deliveries(odd_dir, data_dir, "trade_ticks", order=order):
+        write_table(
+            data_dir / f"trade_ticks.parquet/early-{number}.parquet", "trade_ticks", [next_year]
+        )
+        published = frame(ticks.stream_closed_bars(spark, data_dir, output))
+    still_open = frame(VersionedTable(spark, f"{output}/open/bars").read())
+    set_aside = frame(spark.read.parquet(f"{output}/quarantine")).drop_duplicates("tick_id")
+    trades = run_sql("SELECT DISTINCT tick_id FROM trade_ticks", data_dir).num_rows
+    assert published.trades.sum() + still_open.trades.sum() + len(set_aside) == trades
+    assert not pd.concat([published, still_open]).duplicated(["symbol", "bar_start"]).any()
+    assert set_aside.set_index("tick_id").reason[10**6] == "dated after its report"
+    assert len(published) == run_sql(ticks_sql.CLOSED_BARS_SQL, odd_dir).num_rows
+
+
+def test_new_days_retire_bars_beyond_the_lookback(spark, odd_dir, tmp_path):
+    data_dir, output = tmp_path / "in", tmp_path / "out"
+    for _ in deliveries(odd_dir, data_dir, "trade_ticks", order="ts"):
+        newest = requests.stream_watchlist(spark, data_dir, output, newest_only=True)
+        stored = VersionedTable(spark, f"{output}/requested_bars").read()
+        assert_matches_sql(stored, ticks_sql.SCORED_REQUESTS_SQL, data_dir)
+    assert_same_rows(newest, stored.where("is_newest"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row", "written"),
+    [
+        (scoring.stream_latest, "poll_bars", (999, "HOT", SESSION, SESSION, *[1] * 7), 1),
+        (ticks.stream_bars, "trade_ticks", (999, "HOT", SESSION, SESSION, 50.0, 1), 2),
+    ],
+    ids=["a poll", "a trade and its bar"],
+)
+def test_one_new_row_writes_only_itself(spark, odd_dir, tmp_path, job, table, row, written):
+    data_dir, output = tmp_path / "in", tmp_path / "out"
+    next(deliveries(odd_dir, data_dir, table, pieces=1))
+    job(spark, data_dir, output)
+    before = rows_on_disk(output)
+    write_table(data_dir / f"{table}.parquet/more.parquet", table, [row])
+    job(spark, data_dir, output)
+    assert rows_on_disk(output) == before + written
+
+
+def test_a_job_stopped_before_the_input_ends_finishes_later(spark, odd_dir, tmp_path):
+    list(deliveries(odd_dir, tmp_path / "in", "poll_bars", pieces=3))
+    feed = stream_table(spark, tmp_path / "in", "poll_bars", maxFilesPerTrigger="1")
+    forests = saved_forests(spark, odd_dir, "main")
+    job = scoring.store_scored_polls(feed, forests, tmp_path / "out", lambda *_: time.sleep(1))
+    at_the_stop = job.step().count()
+    stored = sum(run_sql(scoring_sql.STORED_POLL_COUNTS_SQL, odd_dir)["stored_rows"].to_pylist())
+    assert 0 < at_the_stop < job.catch_up().count() == stored
+
+
 def test_a_restart_without_input_stores_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         result = scoring.stream_sink(spark, odd_dir, tmp_path)
-        assert len(list(tmp_path.glob("scored_polls/versions/[0-9]*.json"))) == 2
+        assert len(list(tmp_path.glob("scored_polls/versions/[0-9]*.json"))) == 1
     assert_matches_sql(result, scoring_sql.STORED_POLL_COUNTS_SQL, odd_dir)
 
 
@@ -137,8 +210,39 @@ def test_the_monitor_keeps_its_forests_across_a_restart(spark, odd_dir, tmp_path
     assert_matches_sql(spark.read.parquet(f"{output}/failed_polls"), failed, odd_dir)
 
 
-def test_retrained_forests_are_swapped_into_the_running_scorer(spark, odd_dir, tmp_path):
-    scored = frame(stream_retrain(spark, odd_dir, tmp_path, ForestParams(20, 64)), "poll_id", "ts")
+def test_scoring_goes_on_during_a_retrain_and_then_uses_it(spark, odd_dir, tmp_path, monkeypatch):
+    feed = deliveries(odd_dir, tmp_path / "in", "poll_bars", pieces=3)
+    next(feed)
+    polled = stream_table(spark, tmp_path / "in", "poll_bars")
+    job = score_and_retrain(polled, clean_bars(spark, odd_dir), tmp_path, ForestParams(20, 64))
+    training, may_finish = Event(), Event()
+
+    def slow_save(*arguments, save=ForestStore.save):
+        training.set()
+        assert may_finish.wait(300)
+        save(*arguments)
+
+    monkeypatch.setattr(ForestStore, "save", slow_save)
+    scorer, trainer = job.start("0 seconds")
+    try:
+        assert training.wait(300)
+        next(feed)
+        scorer.processAllAvailable()
+        meanwhile = frame(job.result())
+        assert len(meanwhile) == run_sql(DISTINCT_POLLED_BARS, tmp_path / "in").num_rows
+        assert set(meanwhile.model_version) == {1}
+        may_finish.set()
+        while not (trainer.awaitTermination(1) or trainer.lastProgress):
+            pass
+        trainer.stop()
+        next(feed)
+        scorer.processAllAvailable()
+    finally:
+        may_finish.set()
+        scorer.stop()
+        trainer.stop()
+
+    scored = frame(job.result(), "poll_id", "ts")
     polled = run_sql(f"{DISTINCT_POLLED_BARS} ORDER BY poll_id, ts", odd_dir)
     assert list(scored.poll_id) == polled["poll_id"].to_pylist()
     assert set(scored.model_version) == {1, 2}
@@ -154,3 +258,11 @@ def test_retrained_forests_are_swapped_into_the_running_scorer(spark, odd_dir, t
             low, high = ranges.min_raw_score[symbol], ranges.max_raw_score[symbol]
             expected = np.clip((raw - low) / (high - low), 0, 1) if high > low else 0
             np.testing.assert_allclose(rows.anomaly_score, expected, atol=1e-9)
+
+
+def test_retraining_takes_up_new_files_after_a_restart(spark, odd_dir, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    for _ in deliveries(odd_dir, tmp_path / "in", "poll_bars"):
+        scored = stream_retrain(spark, tmp_path / "in", tmp_path / "out", ForestParams(5, 16))
+    assert_matches_sql(scored.select("poll_id", "ts", "symbol"), DISTINCT_POLLED_BARS, odd_dir)
+    assert ForestStore(spark, f"{tmp_path}/out/forests").version == 3
