@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.llm.bpe import BytePairCodec
+from lonepine.llm.chat import ChatTemplate
 from lonepine.llm.jaccard import similarity_classes
 from lonepine.llm.language_model import score_documents
 from lonepine.llm.mixing import SourceMix
 from lonepine.llm.quality import QualityModel
 from lonepine.llm.rows import in_fold, store
+from lonepine.llm.simhash import HammingSearch, fingerprint
 from lonepine.llm.suffix_dedup import bytes_outside, find_repeats
 from lonepine.llm.text import word_count
 from lonepine.llm.top_k import quantize, top_k
@@ -115,6 +117,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash, and its class and links within three bits of it."""
+    docs = read_table(spark, data_dir, "documents")
+    printed = store(docs.select("doc_id", fingerprint("text").alias("fingerprint")))
+    return HammingSearch().classes(printed)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with the spans of the assistant's texts."""
+    return ChatTemplate().format(read_table(spark, data_dir, "conversations"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lonepine import cli
 from lonepine.llm import queries, queries_sql
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import read_table
@@ -91,6 +92,19 @@ def test_near_duplicate_classes(spark, sample_dir, texts):
     assert sorted(queries.near_duplicate_classes(spark, sample_dir).collect()) == expected
 
 
+def test_equal_texts_share_a_fingerprint_class(spark, sample_dir, texts):
+    printed = frame(queries.fingerprint_classes(spark, sample_dir), "doc_id").assign(text=texts)
+    assert printed.groupby("text").class_id.nunique().eq(1).all()
+    assert 0.9 * len(set(texts)) < printed.class_id.nunique() <= len(set(texts))
+
+
+def test_conversations_are_formatted_from_the_command_line(spark, sample_dir, tmp_path):
+    options = ["--input", sample_dir, "--save", f"{tmp_path}/chats"]
+    cli.main(["formatted_conversations", *options], cli.jobs_in(queries))
+    formatted = spark.read.parquet(f"{tmp_path}/chats").select("conv_id")
+    assert_matches_sql(formatted, "SELECT DISTINCT conv_id FROM conversations", sample_dir)
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, library):
     tables = [read_table(spark, sample_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
