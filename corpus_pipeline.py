@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lonepine.cli import main
 from lonepine.llm.jaccard import deduplicate
 from lonepine.llm.mixing import mixed_texts
 from lonepine.llm.queries import STANDARD_MIX, quality_model, standard_codec
@@ -85,3 +86,7 @@ def _restored(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     return rewritten.select(
         *(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
