@@ -11,21 +11,25 @@ from lonepine.sources.scratch import materialize
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Shuffles of a corpus are as large as the corpus, too large to wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once.
-
-    Shuffles of a corpus are as large as the corpus, too large to wait for a garbage collection.
-    """
+    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def document_key() -> list[Column]:

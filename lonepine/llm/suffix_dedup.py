@@ -26,14 +26,14 @@ from lonepine.llm.text import binary_array, sliced_batches, utf8
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SAMPLES_PER_BUCKET = 32
-TEXT_BYTES_PER_STEP = 8 << 20
+TEXT_BYTES_PER_STEP = 10 << 20
 SUFFIXES_PER_STEP = 1 << 17
 
 _FINDINGS = "id_key long, text_key long, start long, stop long, text binary"
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 200, suffixes_per_bucket: int = 100_000
+    docs: DataFrame, min_bytes: int = 200, suffixes_per_bucket: int = 64_000
 ) -> DataFrame:
     """Add ``repeats``: the sorted, maximal byte spans (start, stop) that repeated strings cover.
 
@@ -152,9 +152,11 @@ def _place_hashes(places: np.ndarray) -> np.ndarray:
     return scramble(scramble(scramble(id_key) + text_key) + offset)
 
 
-def _range_keys(surroundings: np.ndarray, places: np.ndarray, anchoring: Anchoring) -> np.ndarray:
+def _range_keys(
+    surroundings: np.ndarray, anchor: np.ndarray, places: np.ndarray, anchoring: Anchoring
+) -> np.ndarray:
     """Each suffix's leading bytes and tie-breaker. A retried task gets the same keys."""
-    leading = surroundings[:, anchoring.reach : anchoring.length]
+    leading = surroundings[anchor, anchoring.reach : anchoring.length]
     return np.hstack([leading, _place_hashes(places).view(np.uint8).reshape(-1, 8)])
 
 
@@ -167,7 +169,7 @@ def _sample_splitters(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for surroundings, anchor, places in _suffixes(batches, anchoring):
             drawn = scramble(_place_hashes(places)) % one_in == 0
-            keys = _range_keys(surroundings[anchor[drawn]], places[:, drawn], anchoring)
+            keys = _range_keys(surroundings, anchor[drawn], places[:, drawn], anchoring)
             yield pa.record_batch({"key": pa.array(map(bytes, keys), pa.binary())})
 
     in_order = store(texts.mapInArrow(sample, "key binary")).orderBy("key")
@@ -183,7 +185,7 @@ def _sort_in_buckets(texts: DataFrame, anchoring: Anchoring, splitters: np.ndarr
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for surroundings, anchor, places in _suffixes(batches, anchoring):
-            keys = _range_keys(surroundings[anchor], places, anchoring).view(as_strings).ravel()
+            keys = _range_keys(surroundings, anchor, places, anchoring).view(as_strings).ravel()
             bucket = np.searchsorted(shared.value.view(as_strings).ravel(), keys, "right")
             order = np.argsort(bucket, kind="stable")
             parcels = []
