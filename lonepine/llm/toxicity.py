@@ -20,13 +20,11 @@ from lonepine.llm.label_model import LabelModel
 from lonepine.llm.rows import DOCUMENT_KEY, agreed_labels, document_key, store
 from lonepine.llm.text import text_function
 from lonepine.llm.toxicity_voters import PATTERNS, SEED_LEXICONS, Voters, lexicon_of, mine_terms
-from lonepine.session import shuffle_partitions
 from lonepine.sources.scratch import scratch_scope
 
-# With the seeds and patterns this makes 17 voters, so there are at most 2^17 ways to vote.
-MINED_VOTERS = 6
+# Each purity gives two voters. With seeds and patterns that makes 17, or 2^17 ways to vote.
+PURITIES = (0.9, 0.7, 0.5)
 MOST_MINED_TERMS = 2000
-LEAST_PRECISION = 0.85
 RIDGE = 0.3
 
 
@@ -49,17 +47,16 @@ class ToxicityModel:
         with scratch_scope():
             known = store(agreed_labels(labels))
             labelled = docs.select("doc_id", *document_key()).join(known, "doc_id")
-            mined = mine_terms(
-                _examples(docs, labelled, most_examples), MOST_MINED_TERMS, LEAST_PRECISION
-            )
+            examples = _examples(docs, labelled, most_examples)
+            mined = mine_terms(examples, MOST_MINED_TERMS, PURITIES)
+            halves = [terms[half::2] for terms in mined for half in (0, 1)]
             seeds = [lexicon_of(words) for words in SEED_LEXICONS.values()]
-            lexicons = [*seeds, *(mined[n::MINED_VOTERS] for n in range(MINED_VOTERS))]
-            voters = Voters(lexicons, list(PATTERNS.values()))
+            voters = Voters(seeds, list(PATTERNS.values()), halves)
 
             label_model, posteriors = _posterior_labels(docs, known, voters)
             examples = _examples(docs, posteriors, most_examples)
-            widened = mine_terms(examples, MOST_MINED_TERMS, LEAST_PRECISION)
-            voters = Voters([*lexicons, np.concatenate(seeds), widened], voters.patterns)
+            widened = mine_terms(examples, MOST_MINED_TERMS, PURITIES)
+            voters = Voters([*seeds, np.concatenate(seeds)], voters.patterns, [*mined, *widened])
             return cls(voters, _fit_classifier(examples, voters), label_model)
 
     def score(self, text: Column | str) -> Column:
@@ -81,10 +78,7 @@ def _examples(docs: DataFrame, labelled: DataFrame, most: int) -> DataFrame:
         .limit(most)
     )
     texts = docs.select(*document_key(), "text").join(F.broadcast(drawn), DOCUMENT_KEY)
-    spread = texts.dropDuplicates(DOCUMENT_KEY).repartition(
-        shuffle_partitions(docs.sparkSession), *DOCUMENT_KEY
-    )
-    return store(spread.select("text", "label"))
+    return store(texts.dropDuplicates(DOCUMENT_KEY).select("text", "label"))
 
 
 def _posterior_labels(
@@ -92,16 +86,15 @@ def _posterior_labels(
 ) -> tuple[LabelModel, DataFrame]:
     """Fit the label model to the counts of each way to vote, and label every document by it."""
     bits = 1 << np.arange(len(voters))
-    ballot = text_function(lambda texts: pa.array((voters.hits(texts)[0] > 0) @ bits), "long")
+    ballot = text_function(lambda texts: pa.array(voters.votes(texts) @ bits), "long")
     voted = docs.select("doc_id", *document_key(), ballot("text").alias("ballot"))
     voted = store(voted.join(known, "doc_id", "left"))
 
     def votes_of(ballots: pa.Array) -> np.ndarray:
         return np.sign(ballots.to_numpy()[:, None] & bits)
 
-    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by(
-        [("ballot", "ascending"), ("label", "ascending")]
-    )
+    tally = voted.groupBy("ballot", "label").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     model = LabelModel.fit(
         votes_of(tally["ballot"]), tally["count"].to_numpy(), tally["label"].to_numpy()
     )
@@ -135,9 +128,8 @@ def _fit_classifier(examples: DataFrame, voters: Voters) -> np.ndarray:
     coefficients = np.zeros(features.shape[1])
     for _ in range(50):
         predicted = _logistic(features @ coefficients)
-        curvature = (features.T * predicted * (1 - predicted)) @ features + RIDGE * np.eye(
-            len(coefficients)
-        )
+        curvature = (features.T * predicted * (1 - predicted)) @ features
+        curvature += RIDGE * np.eye(len(coefficients))
         step = np.linalg.solve(curvature, features.T @ (labels - predicted) - RIDGE * coefficients)
         coefficients += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-9:

@@ -34,7 +34,9 @@ PATTERNS = {
 }
 
 # A word stands for itself and for its stems: its first bytes, in these numbers.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+
+WORDS_PER_CHANCE_FIND = 1000
 
 
 def terms_of(words: Words) -> list[np.ndarray]:
@@ -49,25 +51,32 @@ def lexicon_of(words: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Voters:
-    """Lexicons of term hashes, and patterns. Each votes for a text in which it finds anything."""
+    """Hand-made lexicons of term hashes, patterns, and lexicons mined from examples."""
 
     lexicons: Sequence[np.ndarray]
     patterns: Sequence[str]
+    mined: Sequence[np.ndarray] = ()
 
     def __len__(self) -> int:
-        return len(self.lexicons) + len(self.patterns)
+        return len(self.mined) + len(self.lexicons) + len(self.patterns)
+
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """Whether each voter finds anything. Mined terms also turn up by chance, so need more."""
+        hits, words = self.hits(texts)
+        hits[:, : len(self.mined)] -= 1 + words[:, None] // WORDS_PER_CHANCE_FIND
+        return hits > 0
 
     def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How often each voter finds something in each text, and the texts' numbers of words."""
         words = Words.of(texts, ALL_BUT_LETTERS)
-        sieve = np.zeros(1 << 18, bool)
-        sieve[np.concatenate(self.lexicons) >> 46] = True
+        lexicons, sieve = [*self.mined, *self.lexicons], np.zeros(1 << 18, bool)
+        sieve[np.concatenate(lexicons) >> 46] = True
         terms = terms_of(words)
         suspects = np.flatnonzero(np.logical_or.reduce([sieve[kind >> 46] for kind in terms]))
         terms, owners = np.stack([kind[suspects] for kind in terms]), words.owners()[suspects]
         columns = [
             np.bincount(owners[np.isin(terms, lexicon).any(axis=0)], minlength=len(texts))
-            for lexicon in self.lexicons
+            for lexicon in lexicons
         ]
         columns += [
             pc.count_substring_regex(texts, pattern).fill_null(0) for pattern in self.patterns
@@ -75,12 +84,13 @@ class Voters:
         return np.column_stack(columns), words.counts
 
 
-def mine_terms(examples: DataFrame, most: int, least_precision: float) -> np.ndarray:
-    """The terms that best single out toxic texts, best first, from rows of text and ``label``.
+def mine_terms(examples: DataFrame, most: int, purities: Sequence[float]) -> list[np.ndarray]:
+    """From rows of text and ``label``, one lexicon of toxic terms per least purity, best first.
 
     Labels may be probabilities. A term is *used* once by each distinct word of a text that has it.
     Its evidence is the log-likelihood ratio of its toxic uses against the share of all text that is
-    toxic, and must exceed what chance gives some term in that much text.
+    toxic, and must exceed what chance gives some term in that much text. Its purity runs from 0,
+    for just that share of toxic uses, to 1.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +109,7 @@ def mine_terms(examples: DataFrame, most: int, least_precision: float) -> np.nda
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     toxic_bytes, all_bytes = examples.agg(F.sum(size * F.col("label")), F.sum(size)).first()
     if not toxic_bytes or toxic_bytes >= all_bytes:
-        return np.empty(0, np.uint64)
+        return [np.empty(0, np.uint64) for _ in purities]
     base, toxic, uses = toxic_bytes / all_bytes, F.col("toxic"), F.col("uses")
     clean = F.greatest(uses - toxic, F.lit(1e-9))
     evidence = toxic * F.log(toxic / uses / base) + clean * F.log(clean / uses / (1 - base))
@@ -107,10 +117,13 @@ def mine_terms(examples: DataFrame, most: int, least_precision: float) -> np.nda
         examples.mapInArrow(count, "term long, texts long, uses long, toxic double")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "uses", "toxic")))
-        .where((F.col("texts") > 1) & (toxic >= uses * (base + (1 - base) * least_precision)))
-        .select("term", F.round(evidence, 6).alias("evidence"))
+        .withColumn("purity", (toxic / uses - base) / (1 - base))
+        .where((F.col("texts") > 1) & (F.col("purity") >= min(purities)))
+        .select("term", "purity", F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") > 0.8 * np.log(all_bytes))
         .orderBy(F.desc("evidence"), "term")
         .limit(most)
+        .toArrow()
     )
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    terms, purity = best["term"].to_numpy().view(np.uint64), best["purity"].to_numpy()
+    return [terms[purity >= least] for least in purities]
