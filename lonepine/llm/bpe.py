@@ -13,7 +13,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 from typing import Any
 
@@ -30,9 +30,10 @@ from lonepine.llm.text import BLANKS, binary_array, text_slices, translate, utf8
 # The pattern by which byte-level tokenizers split a text into words before merging.
 WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-TEXT_BYTES_PER_STEP = 8 << 20
+TEXT_BYTES_PER_STEP = 12 << 20
 TOKENS_PER_STEP = 1 << 20
-REMEMBERED = 1 << 18
+REMEMBERED_PAIRS = 1 << 19
+MOST_TOKENS = 10_000_019
 NO_TOKEN = -1
 
 
@@ -191,15 +192,16 @@ def _pair_test(parts: list[tuple[int, int] | None], ranks: list[int]) -> Callabl
 
 
 class TextEncoder:
-    """Encodes texts within one task, remembering a bounded number of words and token pairs."""
+    """Encodes texts within one task, working out each distinct prefix of a step only once."""
 
     def __init__(self, tables: dict[str, Any]):
-        self._added, self._words_of = tables["added"], re.compile(tables["words"]).findall
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = (
-            re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        )
-        self._encode_word = lru_cache(REMEMBERED)(_word_encoder(tables))
+        self._added = {name.encode(): token for name, token in tables["added"].items()}
+        longest_first = map(re.escape, sorted(tables["added"], key=len, reverse=True))
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._word_pattern = re.compile(tables["words"])
+        self._automaton = tables["automaton"]
+        self._lengths = [len(spelling) for spelling in tables["spellings"]]
+        self._compatible = _PairMemory(_pair_test(tables["parts"], tables["ranks"]))
 
     def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
         for texts in batches:
@@ -207,63 +209,101 @@ class TextEncoder:
                 yield self.encode(texts[part])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Cut the texts where words surely end, and encode each distinct stretch only once."""
+        """Cut the texts where words surely end, and split only the distinct stretches further."""
         data, offsets = utf8(texts)
         cuts = self._sure_word_ends(data, offsets)
         stretches = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = pa.array(
-            map(self._encode_stretch, stretches.dictionary.to_numpy(False)), pa.binary()
-        )
-        ids, id_offsets = utf8(encoded.take(stretches.indices))
-        return list_array(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
+        split = map(self._words_of, stretches.dictionary.to_numpy(zero_copy_only=False))
+        split = pa.array(split, pa.list_(pa.binary()), size=len(stretches.dictionary))
+        words = pc.dictionary_encode(split.flatten())
+        order = pc.sort_indices(words.dictionary)
+        by_word = self._encode_sorted(words.dictionary.take(order)).take(pc.sort_indices(order))
+        by_stretch = _joined(by_word.take(words.indices), split.offsets.to_numpy())
+        by_text = _joined(by_stretch.take(stretches.indices), np.searchsorted(cuts, offsets))
+        ids, id_offsets = utf8(by_text)
+        return list_array(ids.view(np.int32), id_offsets // 4)
 
     def _sure_word_ends(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Words end before the first blank of a run, and before its last if more text follows.
 
-        An added token is not such text, so the second rule skips bytes that could start one.
+        Neither the next document nor an added token is such text.
         """
-        visible, openers = range(33, 127), {name.encode()[0] for name in self._added}
+        visible, openers = range(33, 127), {name[0] for name in self._added}
         is_blank, closes, opens = (
             translate(data, bytes(byte in members for byte in range(256))).view(bool)
             for members in (BLANKS, visible, set(visible) - openers)
         )
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-2] = is_blank[1:-1] & (closes[:-2] | opens[2:])
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        encoded = []
-        for part in self._around_added(stretch.decode(errors="replace")):
-            if part in self._added:
-                encoded.append(array("i", [self._added[part]]))
-            else:
-                encoded += map(self._encode_word, self._words_of(part))
-        return b"".join(encoded)
-
-
-def _word_encoder(tables: dict[str, Any]) -> Callable[[str], bytes]:
-    moves, links, endings = tables["automaton"]
-    lengths = [len(spelling) for spelling in tables["spellings"]]
-    compatible = lru_cache(REMEMBERED)(_pair_test(tables["parts"], tables["ranks"]))
-
-    def encode_word(word: str) -> bytes:
-        """The word's ids as 32-bit integers. ``last[n]`` ends the encoding of its first n bytes."""
-        state, last = 0, [NO_TOKEN]
-        for byte in word.encode():
-            while (following := moves.get(state << 8 | byte)) is None:
-                state = links[state]
-            state = following
-            for token in endings[state]:
-                previous = last[-lengths[token]]
-                if previous == NO_TOKEN or compatible(previous, token):
-                    last.append(token)
-                    break
-        ids, end = array("i"), len(last) - 1
-        while end:
-            ids.append(token := last[end])
-            end -= lengths[token]
-        ids.reverse()
-        return ids.tobytes()
-
-    return encode_word
+    def _words_of(self, stretch: bytes) -> list[str]:
+        text = stretch.decode(errors="replace")
+        if not self._added_pattern.search(text):
+            return self._word_pattern.findall(text)
+        words = []
+        for position, part in enumerate(self._added_pattern.split(text)):
+            words += [part] if position % 2 else self._word_pattern.findall(part)
+        return words
+
+    def _encode_sorted(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as the bytes of 32-bit integers.
+
+        ``last[n]`` is the last token and ``states[n]`` the automaton's state after n bytes. Both
+        are kept for the prefix that a word shares with the one before it.
+        """
+        (moves, links, endings), lengths, compatible = (
+            self._automaton, self._lengths, self._compatible
+        )
+        spelled = words.to_numpy(zero_copy_only=False)
+        states, last, encoded = [0], [NO_TOKEN], []
+        for word, shared in zip(spelled, _shared_prefixes(spelled).tolist()):
+            del states[shared + 1 :], last[shared + 1 :]
+            state = states[-1]
+            for byte in word[shared:]:
+                while (following := moves.get(state << 8 | byte)) is None:
+                    state = links[state]
+                states.append(state := following)
+                for token in endings[state]:
+                    previous = last[-lengths[token]]
+                    if previous == NO_TOKEN or compatible[previous * MOST_TOKENS + token]:
+                        last.append(token)
+                        break
+            ids, end = array("i"), len(word)
+            while end:
+                ids.append(token := last[end])
+                end -= lengths[token]
+            ids.reverse()
+            encoded.append(
+                (array("i", [self._added[word]]) if word in self._added else ids).tobytes()
+            )
+        return pa.array(encoded, pa.large_binary())
+
+
+class _PairMemory(dict):
+    """The outcomes of a bounded number of pair tests, by ``left * MOST_TOKENS + right``."""
+
+    def __init__(self, test: Callable[[int, int], bool]):
+        self._test = test
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = outcome = self._test(*divmod(pair, MOST_TOKENS))
+        return outcome
+
+
+def _shared_prefixes(words: np.ndarray) -> np.ndarray:
+    """How many bytes each word shares with the one before, counted up to 15 or the first zero."""
+    heads = words.astype("S16").view(np.uint8).reshape(-1, 16)
+    agrees = np.zeros(heads.shape, bool)
+    agrees[1:, :-1] = ((heads[1:] == heads[:-1]) & (heads[1:] > 0))[:, :-1]
+    return agrees.argmin(axis=1)
+
+
+def _joined(pieces: pa.Array, starts: np.ndarray) -> pa.Array:
+    """Concatenate the runs of binary ``pieces`` that begin at ``starts``."""
+    data, offsets = utf8(pieces)
+    return binary_array(data, offsets[starts])

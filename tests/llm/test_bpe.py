@@ -5,7 +5,7 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -61,6 +61,7 @@ def assert_encodes_alike(encoder, library, texts):
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
+@example(["\n\n", "0", "a\n\n<|endoftext|>"])
 def test_any_texts_get_the_ids_of_the_library(encoder, library, texts):
     assert_encodes_alike(encoder, library, texts)
 
