@@ -41,15 +41,14 @@ def classify(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     """
     summaries = store(summaries)
     components = connected_components(summaries.select("node", "root"))
-    members = (
+    members = store(
         summaries.groupBy("node")
         .agg(F.sum("links").alias("links"))
         .join(components, "node")
         .join(nodes.select("node", "first_id"), "node")
     )
-    members = store(members)
     by_id = F.struct(F.col("first_id").isNull(), "first_id", "node")
-    leaders = members.groupBy("component").agg(F.min(by_id).alias("leader"))
+    leaders = store(members.groupBy("component").agg(F.min(by_id).alias("leader")))
     linked = members.join(leaders, "component").select("node", "links", "leader")
     return nodes.join(linked, "node", "left").select(
         *nodes.columns,
@@ -63,7 +62,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node that it is connected to.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) need few passes even for
-    long chains, and use only aggregates and joins, so no task gathers a hub's neighbours.
+    long chains. They use only aggregates, and joins of stored tables, which adaptive execution can
+    split, so no task gathers a hub's neighbours.
     """
     edges = store(_downward(edges))
     while True:
@@ -73,9 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not around.where("least < node AND degree > 1").count():
             return around.select("node", F.col("least").alias("component"))
-        upward = both_ways.where("other > node").join(around, "node")
+        upward = both_ways.where("other > node").join(store(around), "node")
         large_star = store(_downward(upward.select("other", "least")))
-        lowest = large_star.groupBy("node").agg(F.min("other").alias("least"))
+        lowest = store(large_star.groupBy("node").agg(F.min("other").alias("least")))
         small_star = large_star.join(lowest, "node").select("other", "least").union(lowest)
         edges = store(_downward(small_star))
 

@@ -8,14 +8,16 @@ verified on their full sets of shingles, so the join has no false links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.llm.classes import LINK_SUMMARY, classify
+from lonepine.llm.classes import LINK_SUMMARY, classify, connected_components
 from lonepine.llm.minhash import SKETCH, SURVIVORS, ShingleMatcher
 from lonepine.llm.rows import DOCUMENT_KEY, carry, document_key, release, store
 from lonepine.llm.text import text_function
-from lonepine.llm.tiles import TILE, deal_into_tiles, map_groups
+from lonepine.llm.tiles import BUCKET, TILE, deal_into_tiles, map_groups, size_buckets
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SHINGLES_PER_CHUNK = 1 << 20
@@ -27,24 +29,24 @@ def similarity_classes(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher
     A class holds the documents that links connect, and its id is their smallest. Repeated rows are
     linked to each other, and so are all null, empty and blank texts.
     """
-    return _memberships(docs, matcher).select("doc_id", "class_id", "n_links")
+    return _memberships(docs, matcher, _all_links).select("doc_id", "class_id", "n_links")
 
 
 def deduplicate(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) -> DataFrame:
     """Keep exactly one row of each class, that with the smallest id, with all its columns."""
-    leaders = _memberships(docs, matcher).where("leads").select(*DOCUMENT_KEY).distinct()
-    nth = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.desc("row.doc_id")))
-    single = carry(docs, *document_key()).withColumn("nth", nth).where("nth = 1")
+    memberships = _memberships(docs, matcher, _connecting_links)
+    leaders = memberships.where("leads").select(*DOCUMENT_KEY).distinct()
+    single = _first_of_each_key(carry(docs, *document_key()), F.asc_nulls_last("row.doc_id"))
     return release(single.join(leaders, DOCUMENT_KEY, "left_semi"))
 
 
-def _memberships(docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+def _memberships(docs: DataFrame, matcher: ShingleMatcher, find_links: Callable) -> DataFrame:
     sketch, key = text_function(matcher.sketch, SKETCH), F.struct(*DOCUMENT_KEY)
     with scratch_scope():
         sketched = docs.select("doc_id", *document_key(), sketch("text").alias("sketch"))
         sketched = store(sketched.select("doc_id", *DOCUMENT_KEY, "sketch.*"))
         nodes = store(_distinct_sets(sketched))
-        links = _verified(store(_survivors(nodes, matcher)), docs, matcher)
+        links = find_links(nodes, docs, matcher)
         leader = F.when(F.col("node") == F.col("class_node"), key).alias("leader")
         classes = classify(nodes, links).select("digest", "class_id", "n_links", leader)
         members = sketched.join(classes, "digest").withColumn(
@@ -71,20 +73,66 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _survivors(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
-    """Bucket the nodes by each band; only those with company get their sketch and are pruned."""
+def _all_links(nodes: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    """Summaries in which every link counts exactly once."""
+    members = _band_members(nodes, matcher)
+    survivors = _pruned(deal_into_tiles(members, size_buckets(members)), nodes, matcher)
+    return _verified(survivors, _texts_of(survivors, docs), matcher)
+
+
+def _connecting_links(nodes: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    """Summaries of enough links to give the same classes, in time linear in a crowd of near copies.
+
+    Comparing within chunks already connects such a crowd, as each band cuts it differently. Across
+    chunks, only pairs with a member outside the bucket's largest class are then left to compare.
+    """
+    members = _band_members(nodes, matcher)
+    buckets = size_buckets(members)
+    survivors = _pruned(deal_into_tiles(members, buckets, across_chunks=False), nodes, matcher)
+    divided = buckets.where("open_chunks > 1")
+    if divided.isEmpty():
+        return _verified(survivors, _texts_of(survivors, docs), matcher)
+
+    crowd = store(members.join(divided, BUCKET, "left_semi"))
+    wanted = nodes.join(crowd.select("node").union(survivors.select("node")), "node", "left_semi")
+    texts = store(_texts_of(wanted, docs))
+    within_chunks = store(_verified(survivors, texts, matcher))
+
+    components = connected_components(within_chunks.select("node", "root"))
+    crowd = store(crowd.join(components, "node", "left"))
+    sizes = crowd.dropna().groupBy(*BUCKET, "component").count()
+    largest = store(sizes.groupBy(*BUCKET).agg(F.max_by("component", "count").alias("largest")))
+    settled = (F.col("component") == F.col("largest")).eqNullSafe(True)
+    crowd = crowd.join(largest, BUCKET, "left").withColumn("settled", settled)
+    across_chunks = _pruned(deal_into_tiles(crowd, size_buckets(crowd)), nodes, matcher)
+    return within_chunks.union(_verified(across_chunks, texts, matcher))
+
+
+def _band_members(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     load = F.greatest(F.lit(1 / matcher.texts_per_chunk), F.col("size") / SHINGLES_PER_CHUNK)
-    members = nodes.select(F.posexplode("bands").alias("table", "key"), "node", load.alias("load"))
-    tiles = deal_into_tiles(members).join(nodes.drop("digest", "first_id"), "node")
-    return map_groups(
-        tiles.withColumn("tile", F.xxhash64(*TILE)), TILE, "chunk", matcher.prune, SURVIVORS
+    bands = F.posexplode("bands").alias(*BUCKET)
+    return nodes.select(bands, "node", load.alias("load"), F.lit(False).alias("settled"))
+
+
+def _pruned(tiles: DataFrame, nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    sketches = (
+        tiles.join(nodes.drop("digest", "first_id"), "node").withColumn("tile", F.xxhash64(*TILE))
     )
+    return store(map_groups(sketches, TILE, "chunk", matcher.prune, SURVIVORS))
+
+
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = _first_of_each_key(docs.select(*document_key(), "text"), F.octet_length("text"))
+    return texts.join(wanted.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
 
 
-def _verified(survivors: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+def _first_of_each_key(rows: DataFrame, order: Column) -> DataFrame:
+    """Spark thins repeated rows to one per task before it shuffles them."""
+    nth = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(order))
+    return rows.withColumn("nth", nth).where("nth = 1").drop("nth")
+
+
+def _verified(survivors: DataFrame, texts: DataFrame, matcher: ShingleMatcher) -> DataFrame:
     """Bring each surviving node's text to its tiles, once per tile rather than once per pair."""
-    nth = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(F.octet_length("text")))
-    texts = docs.select(*document_key(), "text").withColumn("nth", nth).where("nth = 1").drop("nth")
-    return map_groups(
-        survivors.join(texts, DOCUMENT_KEY), ["tile"], "node", matcher.verify, LINK_SUMMARY
-    )
+    members = survivors.join(texts, DOCUMENT_KEY)
+    return map_groups(members, ["tile"], "node", matcher.verify, LINK_SUMMARY)

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from lonepine.llm.classes import LINK_SUMMARY, classify, summarize_links
 from lonepine.llm.rows import carry, release, store
 from lonepine.llm.text import Words, text_function
-from lonepine.llm.tiles import TILE, deal_into_tiles, map_groups, matching_pairs
+from lonepine.llm.tiles import (
+    BUCKET,
+    TILE,
+    deal_into_tiles,
+    map_groups,
+    matching_pairs,
+    size_buckets,
+)
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 BITS = 64
@@ -106,8 +113,10 @@ class HammingSearch:
 
     def _tiles(self, nodes: DataFrame) -> DataFrame:
         keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in self._masks().tolist()))
-        load = F.lit(1 / self.fingerprints_per_chunk).alias("load")
-        return deal_into_tiles(nodes.select(F.posexplode(keys).alias("table", "key"), "node", load))
+        members = nodes.select(F.posexplode(keys).alias(*BUCKET), "node").withColumns(
+            {"load": F.lit(1 / self.fingerprints_per_chunk), "settled": F.lit(False)}
+        )
+        return deal_into_tiles(members, size_buckets(members))
 
 
 def _close_pairs(

@@ -10,33 +10,52 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lonepine.llm.arrays import bounded_slices, owners_of, ranges, run_offsets
+from lonepine.llm.rows import store
 from lonepine.session import shuffle_partitions
 
-TILE = ["table", "key", "low_chunk", "high_chunk"]
+BUCKET = ["table", "key"]
+TILE = [*BUCKET, "low_chunk", "high_chunk"]
 PAIRS_PER_STEP = 1 << 16
 ROWS_PER_STEP = 1 << 11
 
 PairFilter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def deal_into_tiles(members: DataFrame) -> DataFrame:
-    """One row per ``node`` and tile, for the buckets that have two members or more.
+def size_buckets(members: DataFrame) -> DataFrame:
+    """The buckets in which there is anything to compare, with their numbers of chunks.
 
-    ``members`` has table, key, node and ``load``, the share of a chunk that the node fills.
+    ``members`` has table, key, node, ``load`` (the share of a chunk that the node fills) and
+    ``settled``. Settled members get chunks of their own and are not compared with each other.
     """
-    buckets = (
-        members.groupBy("table", "key")
-        .agg(F.count("*").alias("members"), F.ceil(F.sum("load")).alias("chunks"))
-        .where("members > 1")
+
+    def chunks(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, F.col("load")).otherwise(0)))
+
+    buckets = members.groupBy(*BUCKET).agg(
+        F.count("*").alias("members"),
+        chunks(~F.col("settled")).alias("open_chunks"),
+        chunks(F.col("settled")).alias("settled_chunks"),
     )
+    # Adaptive execution splits a hot key's join only if neither side is a fresh aggregate.
+    return store(buckets.where("members > 1 AND open_chunks > 0"))
+
+
+def deal_into_tiles(
+    members: DataFrame, buckets: DataFrame, across_chunks: bool = True
+) -> DataFrame:
+    """One row per ``node`` and tile, or only for the tile of its chunk with itself."""
+    settled, draw, open_chunks = F.col("settled"), F.xxhash64("node", "table"), F.col("open_chunks")
+    chunk = F.when(settled, open_chunks + F.pmod(draw, "settled_chunks"))
+    partners = open_chunks + F.when(settled, 0).otherwise(F.col("settled_chunks"))
+    other = F.explode(F.sequence(F.lit(0), partners - 1)) if across_chunks else F.col("chunk")
     return (
-        members.join(buckets, ["table", "key"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        members.join(buckets, BUCKET)
+        .withColumn("chunk", chunk.otherwise(F.pmod(draw, open_chunks)))
+        .withColumn("other", other)
         .withColumn("low_chunk", F.least("chunk", "other"))
         .withColumn("high_chunk", F.greatest("chunk", "other"))
         .select(*TILE, "chunk", "node")

@@ -15,6 +15,7 @@ from lonepine.llm.jaccard import deduplicate, similarity_classes
 from lonepine.llm.minhash import ShingleMatcher
 from lonepine.llm.simhash import HammingSearch, fingerprint, likeness
 from lonepine.llm.text import Words
+from lonepine.llm.tiles import TILE, deal_into_tiles, size_buckets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_any_order, odd_rows, prose
 
 
@@ -65,17 +66,26 @@ def test_classes_and_link_counts_are_exact(spark, rows, per_chunk):
     )
 
 
-def test_one_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("per_chunk", [1024, 2], ids=["whole buckets", "tiles"])
+def test_one_row_of_each_class_stays(spark, rows, per_chunk):
     ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
     members, classes = brute_force_classes(ids, sets, are_similar)
     docs = documents(spark, rows)
-    kept = deduplicate(docs).collect()
+    kept = deduplicate(docs, ShingleMatcher(texts_per_chunk=per_chunk)).collect()
     assert len(kept) == classes and {row.doc_id for row in kept} == {
         member[1] for member in members
     }
     assert set(kept) <= set(docs.collect())
 
 
+def test_tiles_are_bounded_and_skip_pairs_of_settled_members(spark):
+    members = spark.range(3000).selectExpr(
+        "0 as table", "0L as key", "id as node", "1 / 128 as load", "id >= 50 as settled"
+    )
+    sizes = deal_into_tiles(members, size_buckets(members)).groupBy(*TILE).count().collect()
+    assert len(sizes) == 25 and max(size["count"] for size in sizes) < 256
+
+
 def test_minhash_values_agree_as_often_as_the_sets_overlap():
     texts = [
         " ".join(f"{n}w{at}" for at in range(length)) for n in range(400) for length in (104, 84)
