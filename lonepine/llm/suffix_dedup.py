@@ -27,7 +27,6 @@ from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SAMPLES_PER_BUCKET = 32
 TEXT_BYTES_PER_STEP = 10 << 20
-SUFFIXES_PER_STEP = 1 << 17
 
 _FINDINGS = "id_key long, text_key long, start long, stop long, text binary"
 
@@ -128,15 +127,12 @@ def _suffixes(
     for batch in sliced_batches(batches, TEXT_BYTES_PER_STEP):
         batch = _two_of_each_row(batch)
         data, offsets = utf8(batch["text"])
-        text, anchor, before, after = anchoring.pieces(data, offsets)
-        id_key, text_key, start = (
-            batch[name].to_numpy()[text] for name in (*DOCUMENT_KEY, "start")
-        )
-        places = np.stack([id_key, text_key, start + anchor - offsets[text], before, after])
+        rows = np.stack([batch[name].to_numpy() for name in (*DOCUMENT_KEY, "start")])
         surroundings = anchoring.surroundings(data)
-        for first in range(0, len(anchor), SUFFIXES_PER_STEP):
-            lot = slice(first, first + SUFFIXES_PER_STEP)
-            yield surroundings, anchor[lot], places[:, lot]
+        for text, anchor, before, after in anchoring.lots_of_pieces(data, offsets):
+            id_key, text_key, start = rows[:, text]
+            places = np.stack([id_key, text_key, start + anchor - offsets[text], before, after])
+            yield surroundings, anchor, places
 
 
 def _two_of_each_row(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ match. The consecutive windows that share an anchor form a *piece*, which travel
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ from lonepine.llm.arrays import SCRAMBLERS, eight_bytes_at, owners_of, ranges
 # A position within a step and a hash share 32 bits, which also bounds the length of a window.
 WINDOWS_PER_STEP = 1 << 15
 
+BYTES_PER_LOT = 1 << 19
+PIECES_PER_LOT = 1 << 17
+
 
 @dataclass(frozen=True)
 class Anchoring:
@@ -45,6 +49,19 @@ class Anchoring:
         anchor = anchors[np.searchsorted(changes, first, "right") - 1]
         return text, anchor, anchor - first, stop - 1 + self.length - anchor
 
+    def lots_of_pieces(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The same in bounded lots, since a periodic text has a piece for every period."""
+        waiting = np.empty((4, 0), np.int64)
+        for low in range(0, len(data), BYTES_PER_LOT):
+            span = data[low : low + BYTES_PER_LOT + self.length - 1]
+            text, anchor, before, after = self.pieces(span, np.clip(offsets - low, 0, len(span)))
+            waiting = np.hstack([waiting, [text, anchor + low, before, after]])
+            while waiting.shape[1] > PIECES_PER_LOT:
+                yield waiting[:, :PIECES_PER_LOT]
+                waiting = waiting[:, PIECES_PER_LOT:]
+        if waiting.size:
+            yield waiting
+
     def _anchor_changes(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows whose anchor is not that of the window before, and their anchors."""
         limbs, windows = eight_bytes_at(data), len(data) - self.length + 1

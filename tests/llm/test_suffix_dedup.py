@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lonepine.llm import suffix_dedup
+from lonepine.llm import suffix_dedup, suffix_sort
 from lonepine.llm.arrays import offsets_of
 from lonepine.llm.rows import document_key
 from lonepine.llm.suffix_dedup import bytes_outside, find_repeats, text_outside
@@ -69,7 +69,9 @@ def test_one_bucket_finds_every_repeated_window(strings, lead):
     assert list(mask) == list(np.concatenate(covered_bytes(texts, 12)))
 
 
-def test_passages_copies_and_odd_rows(spark):
+def test_passages_copies_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(suffix_sort, "BYTES_PER_LOT", 40_000)
+    monkeypatch.setattr(suffix_sort, "PIECES_PER_LOT", 700)
     passage = prose(0, 120).replace("é", "e")
     rows = [(n, f"{prose(n)}<{passage[n : 2 * n + 195]}>{prose(-n)}", "a") for n in range(1, 12)]
     rows += [(20, passage, "a"), (21, prose(21, 40) * 2, "a"), (22, prose(22, 7000), "a")]
