@@ -92,7 +92,7 @@ class SourceMix:
 
         rows = self._in_shards(carry(docs, *keys), sources).join(shards, ["source_no", "shard"])
         shuffled = F.xxhash64("doc_id", F.lit(self.seed), F.lit("order"))
-        in_order = Window.partitionBy("source_no", "shard").orderBy(shuffled, F.xxhash64("row"))
+        in_order = Window.partitionBy("source_no", "shard").orderBy(shuffled, "size")
         end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         rows = self._select_blocks(rows.withColumn("offset", end - F.col("size")), block)
         results = ("source_size", "target", "copies", "spans", "taken")
