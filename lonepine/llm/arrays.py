@@ -48,6 +48,24 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def dense_ranks(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place among the distinct ones in rising order.
+
+    Sorting values is several times faster than sorting indices, so the indices ride in the low
+    bits. A stable sort then mends the few misplaced neighbours in linear time.
+    """
+    bits = len(hashes).bit_length()
+    packed = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (packed & np.uint64((1 << bits) - 1)).view(np.int64)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = np.argsort(in_order, kind="stable")
+        order, in_order = order[mended], in_order[mended]
+    ranks = np.zeros(len(hashes), np.int32)
+    ranks[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1], dtype=np.int32)
+    return ranks
+
+
 def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to ``budget`` at most; a larger item stands alone."""
     offsets = offsets_of(sizes)

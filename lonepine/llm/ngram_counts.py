@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lonepine.llm.arrays import (
     GOLDEN,
+    dense_ranks,
     flat_lists,
     list_array,
     offsets_of,
@@ -136,7 +137,7 @@ def _requests(block: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
 def _answers(requests: pa.Table) -> pa.Table:
     asked = [unpack(gaps.as_py(), np.uint64).cumsum() for gaps in requests["gaps"]]
     sizes, uses = np.array([len(hashes) for hashes in asked]), requests["use"].to_numpy()
-    ngram = pc.dictionary_encode(np.concatenate(asked)).indices.to_numpy()
+    ngram = dense_ranks(np.concatenate(asked))
     counts = np.concatenate([unpack(counts.as_py(), np.uint32) for counts in requests["counts"]])
     trained = (
         np.bincount(ngram, counts * np.repeat(uses != Use.SCORED_ONLY, sizes)).astype(np.int64)
@@ -164,10 +165,6 @@ def counts_at_tokens(block: pa.Table, answers: pa.Table, order: int) -> list[np.
     counts = []
     for n, hashes in zip(range(1, order + 1), _ngram_hashes(block)):
         answered = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
-        coded = pc.dictionary_encode(hashes)
-        by_code = np.empty(len(coded.dictionary))
-        by_code[np.argsort(coded.dictionary.to_numpy())] = np.concatenate(
-            [unpack(part.as_py(), np.int64) for part in answered]
-        )
-        counts.append(by_code[coded.indices.to_numpy()])
+        by_rank = np.concatenate([unpack(part.as_py(), np.int64) for part in answered])
+        counts.append(by_rank.astype(float)[dense_ranks(hashes)])
     return counts

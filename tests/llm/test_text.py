@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lonepine.llm.arrays import bounded_slices, pack, unpack
+from lonepine.llm.arrays import bounded_slices, dense_ranks, pack, unpack
 from lonepine.llm.text import Words
 
 TEXTS = st.lists(st.none() | st.text("aAbé\0 \n\v ", max_size=60), max_size=8)
@@ -35,3 +35,10 @@ def test_slices_cover_everything_within_the_budget(sizes):
     parts = [sizes[part] for part in bounded_slices(np.array(sizes, int), 10)]
     assert [size for part in parts for size in part] == sizes
     assert all(sum(part) <= 10 or len(part) == 1 for part in parts)
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_ranks_are_exact_even_for_hashes_that_differ_only_in_low_bits(values):
+    assert list(dense_ranks(np.array(values, np.uint64))) == [
+        *map(sorted(set(values)).index, values)
+    ]
