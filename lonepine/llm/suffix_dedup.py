@@ -11,7 +11,8 @@ are compared across the boundaries by sorting them again, without copies and by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.llm.arrays import offsets_of, pack, ranges, run_offsets, scramble, unpack
+from lonepine.llm.arrays import (
+    offsets_of,
+    pack,
+    ranges,
+    run_offsets,
+    scramble,
+    unpack,
+)
 from lonepine.llm.rows import DOCUMENT_KEY, carry, document_key, once, release, store
 from lonepine.llm.suffix_sort import WINDOWS_PER_STEP, Anchoring, find_repeated_extents
 from lonepine.llm.text import binary_array, sliced_batches, utf8
@@ -28,6 +36,17 @@ from lonepine.sources.scratch import outliving_scope, scratch_scope
 SAMPLES_PER_BUCKET = 32
 TEXT_BYTES_PER_STEP = 10 << 20
 
+# This bounds the splitters, which are broadcast. Beyond it, buckets grow instead.
+MOST_BUCKETS = 1 << 20
+
+# With more buckets, parcels would be too small to compress, so they take a second hop.
+MOST_DIRECT_BUCKETS = 1 << 14
+
+# Rows of surroundings, the suffixes' anchors among them, and their places: the two document keys,
+# the anchor's offset in the document, and the piece's bytes before and from the anchor.
+Lot = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_PARCELS = "bucket int, places binary, pieces binary"
 _FINDINGS = "id_key long, text_key long, start long, stop long, text binary"
 
 
@@ -116,14 +135,7 @@ def _repeated_spans(texts: DataFrame, length: int, suffixes_per_bucket: int) ->
     )
 
 
-def _suffixes(
-    batches: Iterator[pa.RecordBatch], anchoring: Anchoring
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bounded lots of suffixes: a view of surroundings, their anchors in it, and their places.
-
-    The rows of the places are the two document keys, the anchor's offset in the document, and the
-    piece's bytes before and from the anchor.
-    """
+def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Lot]:
     for batch in sliced_batches(batches, TEXT_BYTES_PER_STEP):
         batch = _two_of_each_row(batch)
         data, offsets = utf8(batch["text"])
@@ -168,8 +180,9 @@ def _sample_splitters(
             keys = _range_keys(surroundings, anchor[drawn], places[:, drawn], anchoring)
             yield pa.record_batch({"key": pa.array(map(bytes, keys), pa.binary())})
 
-    in_order = store(texts.mapInArrow(sample, "key binary")).orderBy("key")
-    firsts = in_order.withColumn("nth", F.monotonically_increasing_id() % SAMPLES_PER_BUCKET)
+    samples = store(texts.mapInArrow(sample, "key binary"))
+    spacing = max(SAMPLES_PER_BUCKET, math.ceil(samples.count() / MOST_BUCKETS))
+    firsts = samples.orderBy("key").withColumn("nth", F.monotonically_increasing_id() % spacing)
     splitters = sorted(bytes(row.key) for row in firsts.where("nth = 0").collect())[1:]
     return np.frombuffer(b"".join(splitters), np.uint8).reshape(-1, anchoring.lead + 8)
 
@@ -177,42 +190,66 @@ def _sample_splitters(
 def _sort_in_buckets(texts: DataFrame, anchoring: Anchoring, splitters: np.ndarray) -> DataFrame:
     """The repeated spans that buckets find, and with their ``text`` the pieces on a boundary."""
     shared = texts.sparkSession.sparkContext.broadcast(splitters)
-    as_strings = f"S{splitters.shape[1]}"
+    buckets = len(splitters) + 1
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for surroundings, anchor, places in _suffixes(batches, anchoring):
-            keys = _range_keys(surroundings, anchor, places, anchoring).view(as_strings).ravel()
-            bucket = np.searchsorted(shared.value.view(as_strings).ravel(), keys, "right")
-            order = np.argsort(bucket, kind="stable")
-            parcels = []
-            for lot in np.split(order, run_offsets(bucket[order])[1:-1]):
-                pieces = surroundings[anchor[lot]][anchoring.extent(*places[3:, lot])]
-                parcel = {"places": pack(places[:, lot].ravel()), "pieces": pack(pieces)}
-                parcels.append({"bucket": bucket[lot[0]], **parcel})
-            yield pa.RecordBatch.from_pylist(parcels)
+    def dealt(rows: DataFrame, read: Callable[..., Iterator[Lot]], stride: int) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in read(batches, anchoring):
+                yield _wrap_parcels(lot, anchoring, shared.value, stride)
+
+        return rows.mapInArrow(deal, _PARCELS)
 
     def sort(parcels: pa.Table) -> pa.Table:
         bucket = parcels["bucket"][0].as_py()
         return _sort_bucket(parcels, shared.value[max(0, bucket - 1) : bucket + 1], anchoring)
 
-    findings = store(
-        texts.mapInArrow(deal, "bucket long, places binary, pieces binary")
-        .withColumn("bucket", F.col("bucket").cast("int"))
-        .repartitionById(len(splitters) + 1, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(sort, _FINDINGS)
-    )
+    if buckets <= MOST_DIRECT_BUCKETS:
+        parcels = dealt(texts, _suffixes, 1)
+    else:
+        stride = math.isqrt(buckets)
+        relay = F.col("bucket") + F.spark_partition_id() % stride
+        coarse = dealt(texts, _suffixes, stride).withColumn("relay", relay)
+        parcels = dealt(coarse.repartitionById(buckets, "relay"), _relayed_suffixes, 1)
+    by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    findings = store(by_bucket.applyInArrow(sort, _FINDINGS))
     shared.destroy()
     return findings
 
 
-def _sort_bucket(parcels: pa.Table, boundaries: np.ndarray, anchoring: Anchoring) -> pa.Table:
-    places = [unpack(blob.as_py(), np.int64).reshape(5, -1) for blob in parcels["places"]]
-    id_key, text_key, anchor, before, after = np.hstack(places)
-    pieces = np.zeros((len(anchor), anchoring.reach + anchoring.length), np.uint8)
-    pieces[anchoring.extent(before, after)] = np.concatenate(
-        [unpack(blob.as_py(), np.uint8) for blob in parcels["pieces"]]
+def _wrap_parcels(
+    lot: Lot, anchoring: Anchoring, splitters: np.ndarray, stride: int
+) -> pa.RecordBatch:
+    """One compressed parcel for every ``stride`` buckets, addressed to the first of them."""
+    surroundings, anchor, places = lot
+    as_strings = f"S{splitters.shape[1]}"
+    keys = _range_keys(surroundings, anchor, places, anchoring).view(as_strings).ravel()
+    bucket = np.searchsorted(splitters.view(as_strings).ravel(), keys, "right") // stride * stride
+    order = np.argsort(bucket, kind="stable")
+    parts = np.split(order, run_offsets(bucket[order])[1:-1])
+    pieces = (surroundings[anchor[part]][anchoring.extent(*places[3:, part])] for part in parts)
+    return pa.record_batch(
+        {
+            "bucket": pa.array([bucket[part[0]] for part in parts], pa.int32()),
+            "places": [pack(places[:, part].ravel()) for part in parts],
+            "pieces": [pack(data) for data in pieces],
+        }
     )
+
+
+def _unwrap_parcels(parcels: pa.Table | pa.RecordBatch, anchoring: Anchoring) -> Lot:
+    places = np.hstack([unpack(p.as_py(), np.int64).reshape(5, -1) for p in parcels["places"]])
+    covered = anchoring.extent(*places[3:])
+    pieces = np.zeros(covered.shape, np.uint8)
+    pieces[covered] = np.concatenate([unpack(p.as_py(), np.uint8) for p in parcels["pieces"]])
+    return pieces, np.arange(len(pieces)), places
+
+
+def _relayed_suffixes(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Lot]:
+    return (_unwrap_parcels(parcels, anchoring) for parcels in batches)
+
+
+def _sort_bucket(parcels: pa.Table, boundaries: np.ndarray, anchoring: Anchoring) -> pa.Table:
+    pieces, _, (id_key, text_key, anchor, before, after) = _unwrap_parcels(parcels, anchoring)
     back, forth, is_distinct = find_repeated_extents(pieces, before, after, anchoring)
 
     leading = pieces[:, None, anchoring.reach : anchoring.length]

@@ -70,18 +70,16 @@ class Anchoring:
             stop = min(start + WINDOWS_PER_STEP, windows) + self.reach
             hashes = limbs[start:stop] * SCRAMBLERS[0]
             hashes += limbs[start + self.lead - 8 : stop + self.lead - 8] * SCRAMBLERS[1]
-            least = (hashes >> 48).astype(np.uint32) << 16 | np.arange(
-                stop - start, dtype=np.uint32
-            )
+            positions = np.arange(stop - start, dtype=np.uint32)
+            least = (hashes >> 48).astype(np.uint32) << 16 | positions
             covered = 1
             while covered <= self.reach:
                 step = min(covered, self.reach + 1 - covered)
                 least = np.minimum(least[:-step], least[step:])
                 covered += step
             least &= 0xFFFF
-            moved = np.flatnonzero(
-                np.r_[int(least[0]) + start != previous, least[1:] != least[:-1]]
-            )
+            starts_anew = int(least[0]) + start != previous
+            moved = np.flatnonzero(np.r_[starts_anew, least[1:] != least[:-1]])
             changes.append(moved + start)
             anchors.append(least[moved].astype(np.int64) + start)
             previous = int(least[-1]) + start
@@ -96,9 +94,8 @@ class Anchoring:
     def extent(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Which bytes of their anchors' surroundings the pieces cover."""
         column = np.arange(-self.reach, self.length, dtype=np.int16)
-        return (column >= -before.astype(np.int16)[:, None]) & (
-            column < after.astype(np.int16)[:, None]
-        )
+        first, stop = (edge.astype(np.int16)[:, None] for edge in (-before, after))
+        return (column >= first) & (column < stop)
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:

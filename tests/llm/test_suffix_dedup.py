@@ -79,8 +79,9 @@ def test_passages_copies_and_odd_rows(spark, monkeypatch):
     assert_cuts_like_brute_force(spark, rows + odd_rows(), 200, 2000)
 
 
-@pytest.mark.parametrize("length", [8, 30])
-def test_matches_across_the_boundaries_of_tiny_buckets(spark, length):
+@pytest.mark.parametrize(("length", "direct"), [(8, 4), (30, 1000)], ids=["relayed", "direct"])
+def test_matches_across_the_boundaries_of_tiny_buckets(spark, monkeypatch, length, direct):
+    monkeypatch.setattr(suffix_dedup, "MOST_DIRECT_BUCKETS", direct)
     choose = random.Random(length)
     texts = ["".join(choose.choices("abé\0", k=choose.randrange(120))) for _ in range(20)]
     texts += [own[:20] + texts[1][choose.randrange(20) :] for own in texts]
