@@ -54,6 +54,8 @@ def score_documents(
     (those that training saw), ``train_tokens``, ``score`` (the log10 probability of the text) and
     ``base_score`` (the same under an add-one unigram model, for comparison). All unknown words
     count as one. Repeated rows count each time; with no training rows, both scores are 0.
+
+    Raise ``tokens_per_task`` for large corpora as far as memory allows, at up to 400 bytes each.
     """
     is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < deleted_share * (1 << 20)
     use = F.when(is_deleted, Use.DELETED.value).otherwise(Use.RETAINED.value)

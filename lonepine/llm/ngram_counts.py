@@ -34,6 +34,10 @@ from lonepine.llm.text import Words, sliced_batches
 # Stands for the end of a document, and for all that precedes its first word.
 BOUNDARY = np.uint64(1)
 
+# Every block writes to every shard, so shards grow for a while before they get any more numerous.
+PREFERRED_MOST_SHARDS = 1024
+MOST_SHARD_GROWTH = 6
+
 _BLOCKS = (
     "use int, tokens long, doc_ids array<long>, lengths array<long>, "
     "vocabulary binary, codes binary"
@@ -107,7 +111,8 @@ def count_ngrams(blocks: DataFrame, n: int, tokens: int, tokens_per_shard: int)
 
     ``types`` and ``retained_types`` sum over all rows to the numbers of distinct n-grams there.
     """
-    shards = max(1, math.ceil(tokens / tokens_per_shard))
+    wanted = math.ceil(tokens / tokens_per_shard)
+    shards = max(1, min(wanted, PREFERRED_MOST_SHARDS), math.ceil(wanted / MOST_SHARD_GROWTH))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
