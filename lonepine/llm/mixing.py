@@ -3,7 +3,7 @@
 Each source is dealt into shards of bounded size, whose documents lie end to end in a seeded order.
 The budget's blocks go to the sources by highest quotients, and each source's blocks to its shards
 in the same way. A shard then takes its quota of consecutive blocks from a seeded first block,
-going round again if it must, so at most two of its documents are cut.
+starting over if it must, so at most two of its documents are cut.
 """
 
 from __future__ import annotations
@@ -66,14 +66,15 @@ class SourceMix:
 
     ``weights`` maps sources to weights, where missing ones weigh nothing, or computes the weights
     from the list of sources in code point order, null last. A block holds ``block_words`` words,
-    or fewer if the budget would otherwise have less than ``fewest_blocks``.
+    or fewer if there would otherwise be less than ``blocks_per_source`` on average. A shard that
+    is used up ends in a short block.
     """
 
     weights: Weights
     budget: float = 1.0
     most_epochs: int = 2
     block_words: int = 1024
-    fewest_blocks: int = 50_000
+    blocks_per_source: int = 2500
     documents_per_shard: int = 4096
     seed: int = 42
 
@@ -100,21 +101,21 @@ class SourceMix:
 
     def _apportion_to_sources(self, sizes: DataFrame) -> tuple[DataFrame, int]:
         """One row per source with its target, blocks and shards; and the words in a block."""
-        totals = sizes.groupBy("source").agg(
-            F.sum("size").alias("words"), F.count("*").alias("rows")
-        )
-        totals = totals.toArrow().sort_by("source")
-        words, caps = totals["words"].to_numpy(), self.most_epochs * totals["words"].to_numpy()
-        targets = capped_shares(
-            self.budget * words.sum(), self._weigh(totals["source"].to_pylist()), caps
-        )
-        block = max(1, min(self.block_words, int(targets.sum() // self.fewest_blocks)))
+        measures = F.sum("size").alias("words"), F.count("*").alias("rows")
+        totals = sizes.groupBy("source").agg(*measures).toArrow().sort_by("source")
+        words, weights = totals["words"].to_numpy(), self._weigh(totals["source"].to_pylist())
+        caps = self.most_epochs * words
+        targets = capped_shares(self.budget * words.sum(), weights, caps)
+        fewest_blocks = self.blocks_per_source * max(1, len(totals))
+        block = max(1, min(self.block_words, int(targets.sum() // fewest_blocks)))
+        most_blocks = np.ceil(caps / block)
+        seats = round(np.where(targets < caps, targets / block, most_blocks).sum())
         sources = {
             "source_name": totals["source"],
             "source_no": np.arange(len(totals)),
             "source_size": words,
             "target": targets,
-            "blocks": sainte_lague(targets, round(targets.sum() / block), caps // block),
+            "blocks": sainte_lague(weights, seats, most_blocks),
             "shards": -(-totals["rows"].to_numpy() // self.documents_per_shard),
         }
         return store(sizes.sparkSession.createDataFrame(pa.table(sources))), block
@@ -139,7 +140,8 @@ class SourceMix:
         def quotas(shards: pa.Table) -> pa.Table:
             shards = shards.sort_by("shard")
             words = shards["shard_size"].to_numpy()
-            quota = sainte_lague(words, shards["blocks"][0].as_py(), most_epochs * words // block)
+            most_blocks = np.ceil(most_epochs * words / block)
+            quota = sainte_lague(words, shards["blocks"][0].as_py(), most_blocks)
             return shards.drop_columns("blocks").append_column("quota", pa.array(quota))
 
         return (
@@ -151,7 +153,8 @@ class SourceMix:
 
     def _select_blocks(self, rows: DataFrame, block: int) -> DataFrame:
         """What the shard's run of blocks covers of the document that starts at ``offset``."""
-        size, lap, words = F.col("size"), F.greatest("shard_size", F.lit(1)), F.col("quota") * block
+        size, lap = F.col("size"), F.greatest("shard_size", F.lit(1))
+        words = F.least(F.col("quota") * block, F.col("shard_size") * self.most_epochs)
         drawn = F.pmod(F.xxhash64("source", "shard", F.lit(self.seed)), lap)
         first = drawn - drawn % block - F.col("offset")
 

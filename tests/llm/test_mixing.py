@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 from tests.support import frame
 
 MIX = SourceMix(
-    repeating_weights, budget=1.5, block_words=8, fewest_blocks=1, documents_per_shard=20
+    repeating_weights, budget=1.5, block_words=8, blocks_per_source=1, documents_per_shard=20
 )
 
 
@@ -55,11 +55,18 @@ def test_each_source_meets_its_target_within_a_block_per_shard(sized):
     weights, words = np.array([5.0, 2, 1, 5, 2]), sources.words.to_numpy()
     np.testing.assert_allclose(sources.target, capped_shares(1.5 * words.sum(), weights, 2 * words))
     assert ((sources.taken - sources.target).abs() <= 8 * np.ceil(sources.rows / 20)).all()
-    assert (sources.taken % 8 == 0).all() and plan.taken.between(0, 2 * plan["size"]).all()
+    assert (sources.taken[sources.target < 2 * words] % 8 == 0).all()
+    assert plan.taken.between(0, 2 * plan["size"]).all()
     assert list(plan.source_size) == list(plan.source.map(sources.words))
     assert len(plan) == sized.count() and set(plan.shard) == {"kept"}
 
 
+def test_a_source_smaller_than_a_block_is_still_taken(spark):
+    sizes = spark.createDataFrame([(1, "large", 10**6), (2, None, 3)], ["doc_id", "source", "size"])
+    plan = SourceMix(repeating_weights, budget=1.5).plan(sizes)
+    assert plan.where("source is null").select("target", "taken").collect() == [(6, 6)]
+
+
 def test_only_the_seed_decides_what_is_taken(sized):
     plans = [MIX.plan(sized), MIX.plan(sized.repartition(5)), replace(MIX, seed=1).plan(sized)]
     first, reordered, reseeded = (
