@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lonepine.functions.values import unit_interval
 from lonepine.llm.arrays import flat_lists, rows_as_lists
 from lonepine.llm.label_model import LabelModel
 from lonepine.llm.rows import DOCUMENT_KEY, agreed_labels, document_key, store
@@ -71,12 +72,10 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labelled: DataFrame, most: int) -> DataFrame:
     """The text and label of a repeatable sample. Only its ``most`` keys are broadcast."""
-    drawn = (
-        labelled.groupBy(*DOCUMENT_KEY)
-        .agg(F.max(F.col("label").cast("double")).alias("label"))
-        .orderBy(F.xxhash64(*DOCUMENT_KEY))
-        .limit(most)
-    )
+    label = F.max(F.col("label").cast("double")).alias("label")
+    keyed = store(labelled.groupBy(*DOCUMENT_KEY).agg(label))
+    draw = unit_interval(F.xxhash64(*DOCUMENT_KEY))
+    drawn = keyed.where(draw * keyed.count() < 2 * most + 100).orderBy(draw).limit(most)
     texts = docs.select(*document_key(), "text").join(F.broadcast(drawn), DOCUMENT_KEY)
     return store(texts.dropDuplicates(DOCUMENT_KEY).select("text", "label"))
 
