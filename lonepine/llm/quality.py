@@ -76,7 +76,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.25, shrinkage: float = 0.1
+        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1
     ) -> QualityModel:
         """Learn from all ``docs`` that ``labels`` (doc_id, label) marks as good (1) or poor (0).
 
