@@ -49,12 +49,9 @@ def _memberships(docs: DataFrame, matcher: ShingleMatcher, find_links: Callable)
         links = find_links(nodes, docs, matcher)
         leader = F.when(F.col("node") == F.col("class_node"), key).alias("leader")
         classes = classify(nodes, links).select("digest", "class_id", "n_links", leader)
-        members = sketched.join(classes, "digest").withColumn(
-            "leads", key.eqNullSafe(F.col("leader"))
-        )
-        return outliving_scope(
-            store(members.select("doc_id", *DOCUMENT_KEY, "class_id", "n_links", "leads"))
-        )
+        leads = key.eqNullSafe(F.col("leader")).alias("leads")
+        columns = ["doc_id", *DOCUMENT_KEY, "class_id", "n_links", leads]
+        return outliving_scope(store(sketched.join(classes, "digest").select(*columns)))
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
@@ -115,9 +112,8 @@ def _band_members(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
 
 
 def _pruned(tiles: DataFrame, nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
-    sketches = (
-        tiles.join(nodes.drop("digest", "first_id"), "node").withColumn("tile", F.xxhash64(*TILE))
-    )
+    numbered = tiles.withColumn("tile", F.xxhash64(*TILE))
+    sketches = numbered.join(nodes.drop("digest", "first_id"), "node")
     return store(map_groups(sketches, TILE, "chunk", matcher.prune, SURVIVORS))
 
 

@@ -155,9 +155,8 @@ class _Search:
             ids = offered["vec_id"].to_numpy()
             left, right = _matrix(asked, number_type), _matrix(offered, number_type)
             width = min(left.shape[1], right.shape[1])
-            step, parts = 1 + SCORES_PER_STEP // max(256, len(ids)), [
-                np.empty((len(names), 0), np.int64)
-            ]
+            step = 1 + SCORES_PER_STEP // max(256, len(ids))
+            parts = [np.empty((len(names), 0), np.int64)]
             for start in range(0, len(asked), step):
                 some = asked[start : start + step]
                 scores = (left[start : start + step, :width] @ right[:, :width].T).astype(np.int64)
