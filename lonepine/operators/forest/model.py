@@ -150,9 +150,8 @@ def pack_trees(nodes: pa.Table, keys: Sequence[str] = ()) -> pa.Table:
     records = np.rec.fromarrays([nodes[name].to_numpy() for name in NODE_COLUMNS], NODE_RECORD)
     trees = list(rows_by_key(nodes, [*keys, "tree_no"]).values())
     packed = pa.array([records.take(rows).tobytes() for rows in trees], pa.binary())
-    return nodes.select([*keys, "tree_no"]).take([rows[0] for rows in trees]).append_column(
-        "nodes", packed
-    )
+    names = nodes.select([*keys, "tree_no"]).take([rows[0] for rows in trees])
+    return names.append_column("nodes", packed)
 
 
 def unpack_trees(packed: pa.Array | pa.ChunkedArray) -> pa.Table:

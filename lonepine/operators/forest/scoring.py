@@ -206,7 +206,7 @@ def _in_parcels(
     parcels = parcels.select(group, "_parcel")
     for model, reading in enumerate(readings):
         trees = F.collect_list("nodes").alias(f"_trees_{model}")
-        forests = reading.forests.trees().groupBy(group).agg(trees)
+        forests = reading.forests.stored().trees().groupBy(group).agg(trees)
         parcels = parcels.join(forests.hint("merge"), "_group", "left")
     return parcels.drop("_group").mapInArrow(score_parcels, schema)
 

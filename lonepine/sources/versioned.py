@@ -109,16 +109,17 @@ class VersionedTable:
         """All rows, as they are now or as they were at ``version``."""
         return self._read(self._load(version).folders)
 
-    def read_partitions(self, rows: DataFrame) -> DataFrame:
+    def read_partitions(self, rows: DataFrame, wanted_keys: Column | str = "true") -> DataFrame:
         """The partitions that ``rows`` fall in; the rest of the table is not opened."""
         folders = self._load().folders
         touched = rows.agg(F.collect_set(self.layout.partition())).first()[0] if folders else []
-        return self._read({name: folders[name] for name in map(str, touched) if name in folders})
+        near = {name: folders[name] for name in map(str, touched) if name in folders}
+        return self._read(near, wanted_keys)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Of those partitions, the range in which the keys of ``rows`` can be."""
         span = [rows.select(edge(self.layout.column)).scalar() for edge in (F.min, F.max)]
-        return self.read_partitions(rows).where(F.col(self.layout.column).between(*span))
+        return self.read_partitions(rows, F.col(self.layout.column).between(*span))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -230,18 +231,17 @@ class VersionedTable:
                 del self._own_writes[write]
                 write.remove()
 
-    def _read(self, folders: Folders) -> DataFrame:
-        return self._newest(folders).where(~F.col(REMOVED)).select(*self.schema.names)
+    def _read(self, folders: Folders, wanted_keys: Column | str = "true") -> DataFrame:
+        return self._newest(folders, wanted_keys).where(~F.col(REMOVED)).select(*self.schema.names)
 
-    def _newest(self, folders: Folders) -> DataFrame:
+    def _newest(self, folders: Folders, wanted_keys: Column | str = "true") -> DataFrame:
         """Each key's last change. Nothing in a partition's oldest folder supersedes anything."""
-        changes = self._scan(_names(folders))
+        changes = self._scan(_names(folders)).where(wanted_keys)
         later = [name for own in folders.values() for name in list(own)[1:]]
         if not (self.keys and later):
             return changes
-        last = self._scan(later).groupBy(self._key().alias("_key")).agg(
-            F.max(WRITTEN_AT).alias("_last")
-        )
+        by_key = self._scan(later).where(wanted_keys).groupBy(self._key().alias("_key"))
+        last = by_key.agg(F.max(WRITTEN_AT).alias("_last"))
         superseded = (self._key() == F.col("_key")) & (F.col(WRITTEN_AT) < F.col("_last"))
         return changes.join(last, superseded, "left_anti")
 

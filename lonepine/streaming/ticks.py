@@ -49,9 +49,8 @@ class LiveBars:
         if minutes < 1:
             raise ValueError("a bar lasts at least one minute")
         self._forests, self._minutes = forests and forests.for_many_batches(), minutes
-        fields = LIVE_BAR_FIELDS + (
-            "" if forests is None else ", raw_score double, anomaly_label int"
-        )
+        scores = "" if forests is None else ", raw_score double, anomaly_label int"
+        fields = LIVE_BAR_FIELDS + scores
         self.table = VersionedTable.create(
             spark, f"{folder}/bars", fields, Layout("day", "bar_start"), LIVE_BAR_KEY
         )
