@@ -112,3 +112,9 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def lists_as_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return flat_lists(lists)[0].reshape(len(lists), -1)
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or a reused worker keeps its largest task's peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

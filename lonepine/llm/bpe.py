@@ -24,23 +24,27 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from lonepine.llm.arrays import bounded_slices, list_array, offsets_of, run_offsets
+from lonepine.llm.arrays import bounded_slices, list_array, offsets_of, release_memory, run_offsets
+from lonepine.llm.rows import limit_arrow_batches
 from lonepine.llm.text import BLANKS, binary_array, text_slices, translate, utf8
 
 # The pattern by which byte-level tokenizers split a text into words before merging.
 WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-TEXT_BYTES_PER_STEP = 12 << 20
-TOKENS_PER_STEP = 1 << 20
-REMEMBERED_PAIRS = 1 << 19
-MOST_TOKENS = 10_000_019
+TEXT_BYTES_PER_STEP = 8 << 20
+TOKENS_PER_STEP = 1 << 18
+REMEMBERED_PAIRS = 340_000
 NO_TOKEN = -1
 
+# A prime above any token id, by which two ids make one well-spread dictionary key.
+MOST_TOKENS = 10_000_019
+
 
 class BytePairCodec:
     """Column functions that encode and decode with one byte-level BPE tokenizer."""
 
     def __init__(self, spark: SparkSession, definition: dict[str, Any]):
+        limit_arrow_batches(spark)
         self._tables = spark.sparkContext.broadcast(build_tables(definition))
 
     @classmethod
@@ -207,6 +211,7 @@ class TextEncoder:
         for texts in batches:
             for part in text_slices(texts, TEXT_BYTES_PER_STEP):
                 yield self.encode(texts[part])
+                release_memory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Cut the texts where words surely end, and split only the distinct stretches further."""
@@ -254,9 +259,8 @@ class TextEncoder:
         ``last[n]`` is the last token and ``states[n]`` the automaton's state after n bytes. Both
         are kept for the prefix that a word shares with the one before it.
         """
-        (moves, links, endings), lengths, compatible = (
-            self._automaton, self._lengths, self._compatible
-        )
+        moves, links, endings = self._automaton
+        lengths, compatible = self._lengths, self._compatible
         spelled = words.to_numpy(zero_copy_only=False)
         states, last, encoded = [0], [NO_TOKEN], []
         for word, shared in zip(spelled, _shared_prefixes(spelled).tolist()):
@@ -276,9 +280,9 @@ class TextEncoder:
                 ids.append(token := last[end])
                 end -= lengths[token]
             ids.reverse()
-            encoded.append(
-                (array("i", [self._added[word]]) if word in self._added else ids).tobytes()
-            )
+            if word in self._added:
+                ids = array("i", [self._added[word]])
+            encoded.append(ids.tobytes())
         return pa.array(encoded, pa.large_binary())
 
 

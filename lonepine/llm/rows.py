@@ -4,32 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.sources.scratch import materialize
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
-_WHILE_STORING = {
-    # Shuffles of a corpus are as large as the corpus, too large to wait for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Arrow batches live outside the heap, once in the executor and once in its Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep batches of texts small, unless the session has its own limit; they live off the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 6 << 20)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
+    """Write ``rows`` to the shared folder, and have Spark free the shuffles behind them at once.
+
+    Shuffles of a corpus are as large as the corpus, too large to wait for a garbage collection.
+    """
+    spark = rows.sparkSession
+    limit_arrow_batches(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        for name, value in _WHILE_STORING.items():
-            settings.set(name, value)
         return materialize(rows)
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def document_key() -> list[Column]:

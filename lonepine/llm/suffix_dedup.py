@@ -24,6 +24,7 @@ from lonepine.llm.arrays import (
     offsets_of,
     pack,
     ranges,
+    release_memory,
     run_offsets,
     scramble,
     unpack,
@@ -34,7 +35,7 @@ from lonepine.llm.text import binary_array, sliced_batches, utf8
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SAMPLES_PER_BUCKET = 32
-TEXT_BYTES_PER_STEP = 10 << 20
+TEXT_BYTES_PER_STEP = 8 << 20
 
 # This bounds the splitters, which are broadcast. Beyond it, buckets grow instead.
 MOST_BUCKETS = 1 << 20
@@ -201,7 +202,9 @@ def _sort_in_buckets(texts: DataFrame, anchoring: Anchoring, splitters: np.ndarr
 
     def sort(parcels: pa.Table) -> pa.Table:
         bucket = parcels["bucket"][0].as_py()
-        return _sort_bucket(parcels, shared.value[max(0, bucket - 1) : bucket + 1], anchoring)
+        found = _sort_bucket(parcels, shared.value[max(0, bucket - 1) : bucket + 1], anchoring)
+        release_memory()
+        return found
 
     if buckets <= MOST_DIRECT_BUCKETS:
         parcels = dealt(texts, _suffixes, 1)
