@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,12 +24,7 @@ def summarize_links(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray
     links = (
         np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
     )
-    root = np.arange(len(nodes))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
+    root = _first_connected(len(nodes), left, right)
     linked = links > 0
     columns = [nodes[linked], nodes[root[linked]], links[linked].astype(np.int64)]
     return pa.record_batch(columns, ["node", "root", "links"])
@@ -58,14 +55,28 @@ def classify(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node that it is connected to.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) need few passes even for
-    long chains. They use only aggregates, and joins of stored tables, which adaptive execution can
-    split, so no task gathers a hub's neighbours.
+    Each task first turns its own share of the edges into stars. Alternating large-star and
+    small-star steps (Kiveris et al., 2014) then need few passes even for long chains. They use only
+    aggregates, and joins of stored tables, which adaptive execution can split, so no task gathers a
+    hub's neighbours.
     """
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            if sum(map(len, share)) >= edges_per_task:
+                yield _stars(share)
+                share = []
+            share.append(batch)
+        if share:
+            yield _stars(share)
+
     edges = store(_downward(edges))
+    shares = edges.coalesce(1 + edges.count() // edges_per_task)
+    edges = store(_downward(shares.mapInArrow(as_stars, edges.schema)))
     while True:
         both_ways = edges.union(edges.select("other", "node"))
         around = both_ways.groupBy("node").agg(
@@ -80,6 +91,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = store(_downward(small_star))
 
 
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = np.stack([column.to_numpy() for column in pa.concat_batches(edges).columns])
+    nodes, (left, right) = np.unique(ends, return_inverse=True)
+    centres = nodes[_first_connected(len(nodes), left, right)]
+    return pa.record_batch({"node": nodes, "other": centres})
+
+
+def _first_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions, the first that these pairs connect it to."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """The distinct edges, each from its larger ``node`` to the ``other``, without loops."""
     ends = edges.columns

@@ -108,13 +108,13 @@ def test_pairs_are_dropped_just_below_the_tolerance(compared):
     assert posterior(fewest - 1) < matcher.tolerance <= posterior(fewest)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("edges_per_task", [1000, 10])
+def test_a_long_chain_is_one_component(spark, configure, edges_per_task):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     nodes = random.Random(0).sample(range(-50, 50), 60)
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (70, 71), (80, 80)], "a long, b long")
-    assert dict(connected_components(edges).collect()) == dict.fromkeys(nodes, min(nodes)) | {
-        70: 70,
-        71: 70,
-    }
+    components = dict(connected_components(edges, edges_per_task).collect())
+    assert components == dict.fromkeys(nodes, min(nodes)) | {70: 70, 71: 70}
 
 
 def plain_simhash(text):
