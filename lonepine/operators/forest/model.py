@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lonepine.operators.forest.growth import NODE_COLUMNS, NODE_FIELDS
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.skew import attach, map_groups
+from lonepine.operators.skew import attach
 from lonepine.session import broadcast_bytes
 from lonepine.sources.scratch import discard, materialize
 
@@ -117,9 +117,10 @@ class StoredForests(Forests):
         return self
 
     def nodes(self) -> DataFrame:
-        return map_groups(
-            self.source, self.keys, lambda own: unpack_trees(own["nodes"]), NODE_FIELDS
+        schema = StructType(
+            [*self.source.select(*self.keys).schema, *StructType.fromDDL(NODE_FIELDS)]
         )
+        return self.source.mapInArrow(partial(_unpack, keys=self.keys), schema)
 
     def node_bound(self) -> int:
         return (self.source.agg(F.sum(F.length("nodes"))).first()[0] or 0) // NODE_RECORD.itemsize
@@ -164,3 +165,11 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from pack_trees(pa.Table.from_batches([batch]), keys).cast(schema).to_batches()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for trees in batches:
+        sizes = [len(packed.as_buffer()) // NODE_RECORD.itemsize for packed in trees["nodes"]]
+        labels = [trees[key].take(np.repeat(np.arange(len(trees)), sizes)) for key in keys]
+        nodes = unpack_trees(trees["nodes"])
+        yield from pa.table([*labels, *nodes.columns], [*keys, *NODE_COLUMNS]).to_batches()

@@ -51,14 +51,19 @@ def per_symbol(bars: DataFrame, weight: str | None = None) -> TrainingSet:
     return TrainingSet(bars, SYMBOL, OPEN, weight)
 
 
+def fresh_baseline(training: TrainingSet, seed: int) -> Forests:
+    """Standard forests that are independent of any main ones."""
+    return training.fit(ForestParams(trees=100, sample_size=256, seed=seed, variant="standard"))
+
+
 def with_fresh_baseline(
     training: TrainingSet, seed: int, *further: Reading, spans: Spans = None
 ) -> DataFrame:
-    """The training rows, labelled by a standard forest that is independent of any main one.
+    """The training rows, labelled by a fresh baseline.
 
     ``further`` readings are taken in the same pass, and their ``spans`` in the same aggregate.
     """
-    baseline = training.fit(ForestParams(trees=100, sample_size=256, seed=seed, variant="standard"))
+    baseline = fresh_baseline(training, seed)
     scored = materialize(take_readings(training.rows, baseline_paths(baseline), *further))
     return flag_highest_scores(scored, baseline, weight=training.weight, spans=spans)
 

@@ -14,8 +14,13 @@ from lonepine.operators.bars import distinct_trades
 from lonepine.operators.cleaning import clean, cleaning_counts
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.forest.scoring import mean_path
-from lonepine.operators.labels import label_by_span, train_and_detect, train_and_detect_repeated
+from lonepine.operators.forest.scoring import baseline_paths, mean_path, take_readings
+from lonepine.operators.labels import (
+    flag_highest_scores,
+    label_by_span,
+    train_and_detect,
+    train_and_detect_repeated,
+)
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
@@ -25,6 +30,7 @@ from lonepine.plans.common import (
     OPEN,
     clean_bars,
     clean_opens,
+    fresh_baseline,
     per_symbol,
     with_fresh_baseline,
 )
@@ -119,35 +125,39 @@ def write_detection(
     bars: DataFrame, results: ResultFolder, params: ForestParams
 ) -> dict[str, DataFrame]:
     """Write the store ``forests`` and the detection tables, and return those by name."""
-    usable = clean(bars).select(*BAR_IDENTITY, "open")
-    store = ForestStore(bars.sparkSession, f"{results.path}/forests", OPEN)
-
-    def write_comparison(training: TrainingSet, forests: Forests) -> dict[str, DataFrame]:
-        def label() -> DataFrame:
-            scored = with_fresh_baseline(training, params.seed, mean_path(forests), spans=MAIN_SPAN)
-            labelled = label_by_span(scored, F.col("main_span"))
-            return labelled.select(
-                *usable.columns, *MAIN_RESULT, "baseline_score", "baseline_label"
-            )
-
-        return results.tables_from(
-            label,
-            scored_bars=lambda scored: scored,
-            agreement=lambda scored: agreement(scored, SYMBOL),
-            anomalies=lambda scored: anomalies_by_detector(scored).select(
-                *usable.columns, "detector"
-            ),
-        )
-
-    def train_and_compare() -> dict[str, DataFrame]:
-        training = per_symbol(usable)
-        if store.version:
-            return write_comparison(training, store.load())
-        forests = training.fit(params).stored()
-        steps = partial(write_comparison, training, forests), partial(store.save, forests)
-        return side_by_side(bars.sparkSession, *steps)[0]
-
+    count_dropped = partial(results.tables, cleaning=lambda: cleaning_counts(bars, SYMBOL))
+    compare = partial(
+        _train_and_compare, clean(bars).select(*BAR_IDENTITY, "open"), results, params
+    )
     with scratch_scope():
-        count_dropped = partial(results.tables, cleaning=lambda: cleaning_counts(bars, SYMBOL))
-        cleaning, comparison = side_by_side(bars.sparkSession, count_dropped, train_and_compare)
+        cleaning, comparison = side_by_side(bars.sparkSession, count_dropped, compare)
     return cleaning | comparison
+
+
+def _train_and_compare(
+    opens: DataFrame, results: ResultFolder, params: ForestParams
+) -> dict[str, DataFrame]:
+    """Grow each forest once, or on a resumed run not at all, and store the scored bars once."""
+    store = ForestStore(opens.sparkSession, f"{results.path}/forests", OPEN)
+    training = per_symbol(opens)
+    baseline = fresh_baseline(training, params.seed)
+
+    def score(forests: Forests) -> DataFrame:
+        return materialize(take_readings(opens, baseline_paths(baseline), mean_path(forests)))
+
+    def label(scored: DataFrame) -> DataFrame:
+        flagged = flag_highest_scores(scored, baseline, spans=MAIN_SPAN)
+        columns = [*opens.columns, *MAIN_RESULT, "baseline_score", "baseline_label"]
+        return label_by_span(flagged, F.col("main_span")).select(*columns)
+
+    write_tables = partial(
+        results.tables_from,
+        scored_bars=lambda bars: bars,
+        agreement=lambda bars: agreement(bars, SYMBOL),
+        anomalies=lambda bars: anomalies_by_detector(bars).select(*opens.columns, "detector"),
+    )
+    if store.version:
+        return write_tables(lambda: label(score(store.load())))
+    forests = training.fit(params).stored()
+    steps = partial(write_tables, partial(label, score(forests))), partial(store.save, forests)
+    return side_by_side(opens.sparkSession, *steps)[0]
