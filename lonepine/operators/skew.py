@@ -21,10 +21,14 @@ from lonepine.sources.scratch import materialize, stored_bytes
 WEIGHT = "weight"
 SHARD = "_shard"
 SHARDS = "_shards"
+SLOT = "_slot"
 
 # A list of this many keys is small enough to be kept in memory and broadcast.
 SHORT_LIST = 10_000
 
+# A join hashes its crowded keys into this many slots, which bounds their list at 8 MB of numbers.
+SLOTS = 1 << 20
+
 # Files of this size cannot hold many distinct keys, however well they are compressed.
 TINY_BYTES = 64 << 10
 
@@ -90,7 +94,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join ``table``, which has only a few rows per key, onto ``rows``. Null keys match.
 
     The table is computed and measured first. A small one is broadcast; a large one is shuffled,
-    with the hot keys of ``rows`` salted. Without keys it must be a single row.
+    with every crowded key of ``rows`` salted. Without keys it must be a single row.
     """
     if not keys:
         only_row = table.select(F.struct("*")).scalar()
@@ -100,15 +104,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = materialize(table)
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how)
-    hottest = None
-    if not rows.isStreaming:
-        # A key that misses this list holds under a ten-thousandth of the rows; it is joined whole.
-        crowded = _crowded(_shard_counts(rows, keys))
-        hottest = shortlist(crowded.orderBy(F.desc(SHARDS)).limit(SHORT_LIST))
-    if hottest is None:
+    slots = None if rows.isStreaming else _crowded_slots(rows, keys)
+    if slots is None:
         return _join(rows, table.hint("merge"), keys, how)
-    rows = shard(rows, keys, hottest, plain_columns(rows))
-    table = repeat_per_shard(table, keys, hottest)
+    slot = _slot(rows, keys)
+    rows, table = (
+        side.join(F.broadcast(slots), slot == F.col(SLOT), "left").drop(SLOT)
+        for side in (rows, table)
+    )
+    rows, table = _in_one_shard(rows, plain_columns(rows)), _in_every_shard(table)
     return _join(rows, table.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 
@@ -122,18 +126,14 @@ def shard(
     """Add ``SHARD``: 0 in ordinary groups, and spread over the pieces of ``crowded`` ones."""
     if crowded is None:
         return rows.withColumn(SHARD, F.lit(0))
-    # The input partition tells exact copies apart. Unlike a random number, it does not depend
-    # on row order, so a task that is run again sends every row to the same shard.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *by), F.coalesce(SHARDS, F.lit(1)))
-    return attach(rows, crowded, keys, "left").withColumn(SHARD, salt).drop(SHARDS)
+    return _in_one_shard(attach(rows, crowded, keys, "left"), by)
 
 
 def repeat_per_shard(table: DataFrame, keys: Sequence[str], crowded: DataFrame | None) -> DataFrame:
     """The counterpart of :func:`shard`: each row once for every ``SHARD`` of its group."""
     if crowded is None:
         return table.withColumn(SHARD, F.lit(0))
-    every_shard = F.explode(F.sequence(F.lit(0), F.coalesce(SHARDS, F.lit(1)) - 1))
-    return attach(table, crowded, keys, "left").withColumn(SHARD, every_shard).drop(SHARDS)
+    return _in_every_shard(attach(table, crowded, keys, "left"))
 
 
 def spread(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -174,6 +174,30 @@ def _crowded(shard_counts: DataFrame) -> DataFrame:
     return shard_counts.where(F.col(SHARDS) > 1)
 
 
+def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A key's slot. The casts give it the same one in a table whose key types differ."""
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    return F.pmod(F.xxhash64(*typed), F.lit(SLOTS)).cast("int")
+
+
+def _crowded_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The slots that hold a crowded key, each with the ``SHARDS`` that its largest one needs."""
+    by_slot = _crowded(_shard_counts(rows, keys)).groupBy(_slot(rows, keys).alias(SLOT))
+    return shortlist(by_slot.agg(F.max(SHARDS).alias(SHARDS)))
+
+
+def _in_one_shard(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    # The input partition tells exact copies apart. Unlike a random number, it does not depend
+    # on row order, so a task that is run again sends every row to the same shard.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *by), F.coalesce(SHARDS, F.lit(1)))
+    return rows.withColumn(SHARD, salt).drop(SHARDS)
+
+
+def _in_every_shard(table: DataFrame) -> DataFrame:
+    every_shard = F.explode(F.sequence(F.lit(0), F.coalesce(SHARDS, F.lit(1)) - 1))
+    return table.withColumn(SHARD, every_shard).drop(SHARDS)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Files can be far smaller than their rows in memory, so all but tiny ones are measured."""
     limit, stored = broadcast_bytes(table.sparkSession), stored_bytes(table)

@@ -57,6 +57,21 @@ def test_a_join_spreads_a_hot_key_that_comes_in_one_partition(spark, as_on_a_clu
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
+@pytest.mark.parametrize("slots", [skew.SLOTS, 2], ids=["own slots", "shared slots"])
+def test_a_join_spreads_more_hot_keys_than_fit_a_short_list(
+    spark, as_on_a_cluster, configure, monkeypatch, slots
+):
+    monkeypatch.setattr(skew, "SHORT_LIST", 1)
+    monkeypatch.setattr(skew, "SLOTS", slots)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id", "if(id < 5000, id % 5, id) as key")
+    narrower_keys = rows.selectExpr("cast(key as int) as key", "-key as value").distinct()
+    joined = skew.attach(rows, narrower_keys, ["key"]).withColumn("task", F.spark_partition_id())
+    found = frame(joined, "id")
+    assert list(found.id) == list(range(6000)) and (found.value == -found.key).all()
+    assert found[found.key < 5].groupby("key").task.nunique().min() > 1
+
+
 def test_arrays_count_towards_the_broadcast_limit(spark, configure):
     configure({BROADCAST_BYTES: "1000000"})
     table = spark.range(20_000).withColumn("zeros", F.array_repeat(F.lit(0.0), 100))
