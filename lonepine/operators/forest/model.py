@@ -107,15 +107,12 @@ class Forests:
         return spark.sparkContext.broadcast(by_key)
 
 
-class StoredForests(Forests):
-    """Forests whose source is a written table of packed trees."""
+class PackedForests(Forests):
+    """Forests whose source has a row per tree instead of one per node."""
 
     def trees(self) -> DataFrame:
         return self.source
 
-    def stored(self) -> StoredForests:
-        return self
-
     def nodes(self) -> DataFrame:
         schema = StructType(
             [*self.source.select(*self.keys).schema, *StructType.fromDDL(NODE_FIELDS)]
@@ -125,6 +122,13 @@ class StoredForests(Forests):
     def node_bound(self) -> int:
         return (self.source.agg(F.sum(F.length("nodes"))).first()[0] or 0) // NODE_RECORD.itemsize
 
+
+class StoredForests(PackedForests):
+    """Packed forests in a written table of their own."""
+
+    def stored(self) -> StoredForests:
+        return self
+
     def release(self) -> None:
         super().release()
         discard(self.source)

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lonepine.operators.forest.model import Forests, Unpacker, rows_by_key, unpack_trees
+from lonepine.operators.forest.model import (
+    TREE_FIELDS,
+    Forests,
+    PackedForests,
+    Unpacker,
+    pack_trees,
+    rows_by_key,
+    unpack_trees,
+)
 from lonepine.operators.forest.params import Features
 from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
@@ -32,6 +40,7 @@ from lonepine.operators.skew import (
     present_and_crowded_groups,
     repeat_per_shard,
     shard,
+    split_crowded,
     spread,
     union_all,
 )
@@ -88,6 +97,26 @@ def score_repeated(rows: DataFrame, forests: Forests) -> DataFrame:
     return attach(rows, score(materialize(rows.select(*value).distinct()), forests), value)
 
 
+def score_and_keep(forests: FittedForests, *further: Reading) -> tuple[DataFrame, Forests]:
+    """Score the training rows, and keep the trees that this pass grows, all in one stored table.
+
+    Returns the rows with ``avg_path_length`` and any ``further`` readings, and the grown forests.
+    """
+    training, keys = forests.training, forests.keys
+    if not keys:
+        raise ValueError("a single forest for all rows is best stored first and then broadcast")
+    fields = f"avg_path_length double, _trees array<struct<{TREE_FIELDS}>>"
+    reading = Reading(forests, fields, _mean_path_and_trees)
+    scored = materialize(take_readings(training.rows, reading, *further))
+    grown = scored.select(*keys, F.inline("_trees"))
+    trees, per_shard = split_crowded(grown, keys, training.crowded)
+    if per_shard is not None:
+        trees = trees.union(per_shard.distinct())
+    kept = PackedForests(trees, keys, forests.features, forests.standard)
+    kept.params = forests.params
+    return scored.drop("_trees"), kept
+
+
 def ready_to_score(costly_rows: DataFrame, forests: Forests) -> DataFrame:
     """Store rows that took a shuffle to make, if scoring with ``forests`` will read them twice."""
     return costly_rows if forests.broadcast is not None else materialize(costly_rows)
@@ -274,6 +303,13 @@ def _relative_paths(forest: Forest, points: np.ndarray) -> list:
     return [paths, paths / forest.typical_path if forest.typical_path else np.ones(len(paths))]
 
 
+def _mean_path_and_trees(forest: Forest, points: np.ndarray) -> list:
+    """The first row carries all the trees, and the others none."""
+    trees = pack_trees(forest.nodes).to_struct_array().combine_chunks()
+    offsets = np.sign(np.arange(len(points) + 1, dtype=np.int32)) * len(trees)
+    return [forest.mean_path(points), pa.ListArray.from_arrays(offsets, trees)]
+
+
 def _paths(forest: Forest, points: np.ndarray) -> list:
     at = forest.leaves(points).ravel()
     columns = {

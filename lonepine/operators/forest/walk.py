@@ -31,6 +31,7 @@ class Forest:
     """
 
     def __init__(self, nodes: pa.Table, standard: bool = False):
+        self.nodes = nodes
         self.tree_numbers = np.sort(pc.unique(nodes["tree_no"]))
         self.trees = len(self.tree_numbers)
         tree = pc.index_in(nodes["tree_no"], pa.array(self.tree_numbers)).to_numpy()

@@ -12,9 +12,13 @@ from lonepine.functions.scores import is_flagged
 from lonepine.operators.agreement import agreement, anomalies_by_detector
 from lonepine.operators.bars import distinct_trades
 from lonepine.operators.cleaning import clean, cleaning_counts
-from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.forest.scoring import baseline_paths, mean_path, take_readings
+from lonepine.operators.forest.scoring import (
+    baseline_paths,
+    mean_path,
+    score_and_keep,
+    take_readings,
+)
 from lonepine.operators.labels import (
     flag_highest_scores,
     label_by_span,
@@ -137,13 +141,13 @@ def write_detection(
 def _train_and_compare(
     opens: DataFrame, results: ResultFolder, params: ForestParams
 ) -> dict[str, DataFrame]:
-    """Grow each forest once, or on a resumed run not at all, and store the scored bars once."""
+    """Grow, score and keep the forests in one pass. A resumed run scores with the saved ones."""
     store = ForestStore(opens.sparkSession, f"{results.path}/forests", OPEN)
     training = per_symbol(opens)
     baseline = fresh_baseline(training, params.seed)
 
-    def score(forests: Forests) -> DataFrame:
-        return materialize(take_readings(opens, baseline_paths(baseline), mean_path(forests)))
+    def score_with_saved() -> DataFrame:
+        return materialize(take_readings(opens, baseline_paths(baseline), mean_path(store.load())))
 
     def label(scored: DataFrame) -> DataFrame:
         flagged = flag_highest_scores(scored, baseline, spans=MAIN_SPAN)
@@ -157,7 +161,7 @@ def _train_and_compare(
         anomalies=lambda bars: anomalies_by_detector(bars).select(*opens.columns, "detector"),
     )
     if store.version:
-        return write_tables(lambda: label(score(store.load())))
-    forests = training.fit(params).stored()
-    steps = partial(write_tables, partial(label, score(forests))), partial(store.save, forests)
+        return write_tables(lambda: label(score_with_saved()))
+    scored, forests = score_and_keep(training.fit(params), baseline_paths(baseline))
+    steps = partial(write_tables, partial(label, scored)), partial(store.save, forests)
     return side_by_side(opens.sparkSession, *steps)[0]

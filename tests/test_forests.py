@@ -12,6 +12,7 @@ from lonepine.operators.forest.scoring import (
     baseline_paths,
     mean_path,
     score,
+    score_and_keep,
     take_readings,
     tree_paths,
 )
@@ -38,6 +39,16 @@ def points(spark):
     )
 
 
+@pytest.mark.parametrize("task_rows", ["150", "1000"], ids=["a crowded group", "ordinary groups"])
+def test_a_scoring_pass_keeps_each_tree_that_it_grows_once(points, configure, task_rows):
+    configure({ROWS_PER_TASK: task_rows})
+    fitted = TrainingSet(points, ["g"], XY).fit(SMALL)
+    scored, kept = score_and_keep(fitted)
+    assert_same_rows(scored, score(points, fitted))
+    assert_same_rows(kept.nodes(), fitted.nodes())
+    assert kept.params == SMALL and "GroupsInArrow" not in physical_plan(kept.nodes())
+
+
 @pytest.mark.parametrize("features", [X, XY], ids=["one feature", "two features"])
 def test_every_way_of_scoring_equals_the_plain_walk(points, small_tasks, configure, features):
     fitted = TrainingSet(points, ["g"], features).fit(SMALL)

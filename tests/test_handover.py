@@ -80,7 +80,7 @@ def test_stored_settings_reproduce_a_forest_grown_in_steps(spark, odd_dir, tmp_p
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
-        (detection.detect_and_compare, 3),
+        (detection.detect_and_compare, 2),
         (evaluation.holdout_evaluation, 3),
         (evaluation.parameter_sweep, 3),
     ],
