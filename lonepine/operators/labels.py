@@ -89,17 +89,14 @@ def label_each(scored: DataFrame, keys: Sequence[str], labels: Mapping[str, str]
 
 
 def label_by_span(scored: DataFrame, span: Column) -> DataFrame:
-    """Score and label on the scale of each row's span of paths, a struct (shortest, longest)."""
-    ends = {
-        "min_raw_score": raw_score(span["longest"]),
-        "max_raw_score": raw_score(span["shortest"]),
-    }
+    """Score and label on the scale of each row's span, as :func:`flag_highest_scores` adds it."""
+    ends = {name: span[name] for name in ("min_raw_score", "max_raw_score")}
     return label_in_range(scored.withColumns(ends))
 
 
 def span_label(path: Column, span: Column) -> Column:
     """Only the label of :func:`label_by_span`."""
-    return label_when(path <= _longest_flagged(span["shortest"], span["longest"]))
+    return label_when(path <= span["longest_flagged"])
 
 
 def _longest_flagged(shortest: Column, longest: Column) -> Column:
@@ -205,11 +202,11 @@ def _with_cutoff(
         # Such a forest has one score per step, so its size bounds what the percentile holds.
         steps = scored.groupBy(*keys, value).agg(
             F.sum(row_weight(weight)).alias(WEIGHT),
-            *(_span(path, path).alias(name) for name, path in spans.items()),
+            *(_extremes(path).alias(name) for name, path in spans.items()),
         )
         cutoffs = steps.groupBy(*keys).agg(
             F.percentile(value, fraction, F.col(WEIGHT)).alias("cutoff"),
-            *(_span(f"{name}.shortest", f"{name}.longest").alias(name) for name in spans),
+            *(_span(F.col(name)).alias(name) for name in spans),
         )
     elif weight is None and not spans:
         cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy)
@@ -218,5 +215,15 @@ def _with_cutoff(
     return attach(scored, cutoffs.select(*keys, "cutoff", *spans), keys, "left")
 
 
-def _span(shortest: Column | str, longest: Column | str) -> Column:
-    return F.struct(F.min(shortest).alias("shortest"), F.max(longest).alias("longest"))
+def _extremes(path: Column | str) -> Column:
+    return F.struct(F.min(path).alias("shortest"), F.max(path).alias("longest"))
+
+
+def _span(extremes: Column) -> Column:
+    """A group's scale. Its powers and logarithm are taken here, so that no row repeats them."""
+    shortest, longest = F.min(extremes["shortest"]), F.max(extremes["longest"])
+    return F.struct(
+        raw_score(longest).alias("min_raw_score"),
+        raw_score(shortest).alias("max_raw_score"),
+        _longest_flagged(shortest, longest).alias("longest_flagged"),
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.functions.scores import is_flagged, raw_score
 from lonepine.functions.times import utc_year
+from lonepine.functions.values import all_of
 from lonepine.operators.agreement import agreement, count_where, weighted_mean
 from lonepine.operators.cleaning import assign_split
 from lonepine.operators.forest.backtest import walk_forward
@@ -39,6 +40,24 @@ from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import SYMBOL
 
 
+@dataclass(frozen=True)
+class Cell:
+    """One combination of a sweep, with the names of the columns that hold its results."""
+
+    trees: int
+    subsample: int
+
+    def column(self, result: str) -> str:
+        return f"{result}_{self.trees}_{self.subsample}"
+
+    def as_struct(self) -> Column:
+        return F.struct(
+            *(F.lit(value).alias(name) for name, value in asdict(self).items()),
+            F.col(self.column("path")).alias("path"),
+            F.col(self.column("label")).alias("anomaly_label"),
+        )
+
+
 @dataclass(frozen=True)
 class Grid:
     """The forest sizes and sample sizes that a sweep combines."""
@@ -52,6 +71,12 @@ class Grid:
             if not values or not valid or len(set(values)) < len(values):
                 raise ValueError(f"{name} must be distinct whole numbers of at least 1")
 
+    def cells(self) -> list[Cell]:
+        return [Cell(*pair) for pair in product(self.tree_counts, self.sample_sizes)]
+
+    def columns(self, result: str) -> list[str]:
+        return [cell.column(result) for cell in self.cells()]
+
 
 def holdout_evaluation(
     spark: SparkSession,
@@ -113,17 +138,24 @@ def write_sweep(
 ) -> dict[str, DataFrame]:
     """Write the sweep tables for clean bars. Only flagged prices are joined back to their bars."""
     bars, value = bars.select(*BAR_IDENTITY, "open"), ["symbol", "open"]
+    labels = grid.columns("label")
+    all_cells = F.array(*(cell.as_struct() for cell in grid.cells()))
 
     def compare(labelled: DataFrame) -> DataFrame:
+        # Prices with the same labels throughout are merged before they are repeated for each cell.
+        paths = (weighted_mean(path, WEIGHT).alias(path) for path in grid.columns("path"))
+        alike = labelled.groupBy("symbol", "baseline_label", *labels)
+        merged = alike.agg(*paths, F.sum(WEIGHT).alias(WEIGHT))
+        cells = merged.select("symbol", WEIGHT, "baseline_label", F.inline(all_cells))
         cell, path = ["symbol", "trees", "subsample"], weighted_mean("path", WEIGHT)
-        cells = labelled.select("symbol", WEIGHT, "baseline_label", F.inline("cells"))
         counts = ["flagged", "baseline_flagged", "both_flagged", "matching", "matching_pct"]
         compared = agreement(cells, cell, WEIGHT, path.alias("mean_path"))
         return compared.select(*cell, "n", "mean_path", *counts)
 
     def cell_flags(labelled: DataFrame) -> DataFrame:
-        flagging = F.filter("cells", lambda cell: is_flagged(cell["anomaly_label"]))
-        flagged = labelled.select(*value, F.inline(flagging))
+        # As a filter, this test would have the optimizer derive a constraint per subset of labels.
+        anywhere = ~all_of(~is_flagged(label) for label in labels)
+        flagged = labelled.select(*value, F.inline(F.when(anywhere, all_cells))).where(is_flagged())
         return bars.join(flagged, value).select(*bars.columns, "trees", "subsample")
 
     def baseline_flags(labelled: DataFrame) -> DataFrame:
@@ -139,7 +171,7 @@ def write_sweep(
 
 
 def _label_grid(values: DataFrame, grid: Grid, seed: int) -> DataFrame:
-    """Add ``baseline_label``, and in ``cells`` each cell's path and label, to weighted prices.
+    """Add ``baseline_label``, and each cell's path and label, to weighted prices.
 
     One forest is grown per sample size; the smaller ones are its first trees.
     """
@@ -147,23 +179,14 @@ def _label_grid(values: DataFrame, grid: Grid, seed: int) -> DataFrame:
     readings = (
         mean_paths_of_first(
             training.fit(ForestParams(max(grid.tree_counts), size, seed)),
-            {f"path_{trees}_{size}": trees for trees in grid.tree_counts},
+            {Cell(trees, size).column("path"): trees for trees in grid.tree_counts},
         )
         for size in grid.sample_sizes
     )
-    pairs = list(product(grid.tree_counts, grid.sample_sizes))
-    spans = {f"span_{trees}_{size}": f"path_{trees}_{size}" for trees, size in pairs}
-    cells = (
-        F.struct(
-            F.lit(trees).alias("trees"),
-            F.lit(size).alias("subsample"),
-            F.col(path).alias("path"),
-            span_label(F.col(path), F.col(span)).alias("anomaly_label"),
-        )
-        for (trees, size), (span, path) in zip(pairs, spans.items())
-    )
-    labelled = with_fresh_baseline(training, seed, *readings, spans=spans)
-    return labelled.withColumn("cells", F.array(*cells))
+    spans = dict(zip(grid.columns("span"), grid.columns("path")))
+    verdicts = (span_label(F.col(path), F.col(span)) for span, path in spans.items())
+    scored = with_fresh_baseline(training, seed, *readings, spans=spans)
+    return scored.withColumns(dict(zip(grid.columns("label"), verdicts)))
 
 
 def grow_until_stable(
