@@ -10,14 +10,16 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from lonepine.llm.arrays import lists_as_rows, rows_as_lists
-from lonepine.llm.rows import agreed_labels
+from lonepine.llm.rows import agreed_labels, store
 from lonepine.llm.text import LINE_BREAKS, Words, text_function, utf8
+from lonepine.sources.scratch import scratch_scope
 
 # The characters whose shares of a text are statistics: capitals, digits, sentence ends, commas,
 # exclamation marks, column separators, and other symbols.
@@ -66,6 +68,12 @@ class Gaussian:
         mahalanobis = np.square(whitened).sum(axis=1)
         return self.log_prior + np.log(np.diag(self.whitening)).sum() - mahalanobis / 2
 
+    def posterior(self, statistics: np.ndarray, against: Gaussian) -> np.ndarray:
+        """The probability that each row is of this class and not of the other."""
+        log_odds = self.log_joint(statistics) - against.log_joint(statistics)
+        # Rounding hides the order in which Spark happened to add the moments.
+        return np.exp(-np.logaddexp(0, -log_odds.round(6)))
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -87,7 +95,10 @@ class QualityModel:
             lambda texts: rows_as_lists(document_statistics(texts)), "array<double>"
         )
         measured = docs.select("doc_id", measure("text").alias("statistics"))
-        moments = _class_moments(measured.join(agreed_labels(labels), "doc_id"))
+        with scratch_scope():
+            # Two Python steps in one task would double every executor's workers, which then stay.
+            examples = store(measured.join(agreed_labels(labels), "doc_id").drop("doc_id"))
+            moments = _class_moments(examples)
         return cls.from_moments(moments, pooling, shrinkage)
 
     @classmethod
@@ -109,17 +120,13 @@ class QualityModel:
             classes.append(Gaussian(np.log(prior), mean, np.linalg.inv(factor)))
         return cls(*classes)
 
-    def probabilities(self, statistics: np.ndarray) -> np.ndarray:
-        log_odds = self.good.log_joint(statistics) - self.poor.log_joint(statistics)
-        # Rounding hides the order in which Spark happened to add the moments.
-        return np.exp(-np.logaddexp(0, -log_odds.round(6)))
-
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null text scores like an empty one."""
-        scores = text_function(
-            lambda texts: pa.array(self.probabilities(document_statistics(texts))), "double"
-        )
-        return scores(text)
+        return text_function(partial(_chance_of_good, self.poor, self.good), "double")(text)
+
+
+def _chance_of_good(poor: Gaussian, good: Gaussian, texts: pa.Array) -> pa.Array:
+    return pa.array(good.posterior(document_statistics(texts), against=poor))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,9 +146,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
                 sums[label] += own.T @ own
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = examples.select("label", "statistics").mapInArrow(
-        partial_sums, "cell long, part double"
-    )
+    parts = examples.mapInArrow(partial_sums, "cell long, part double")
     moments = np.zeros(shape)
     for cell, total in parts.groupBy("cell").sum("part").collect():
         moments.flat[cell] = total

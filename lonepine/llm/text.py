@@ -18,6 +18,7 @@ from lonepine.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    release_memory,
     run_offsets,
     scramble,
 )
@@ -62,6 +63,7 @@ def sliced_batches(
     for batch in batches:
         for part in text_slices(batch["text"], budget):
             yield batch[part]
+    release_memory()
 
 
 def text_function(
@@ -74,6 +76,7 @@ def text_function(
         for texts in batches:
             for part in text_slices(texts):
                 yield kernel(texts[part])
+        release_memory()
 
     return over_texts
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lonepine.llm.arrays import bounded_slices, owners_of, ranges, run_offsets
+from lonepine.llm.arrays import bounded_slices, owners_of, ranges, release_memory, run_offsets
 from lonepine.llm.rows import store
 from lonepine.session import shuffle_partitions
 
@@ -80,6 +80,7 @@ def map_groups(
                 yield kernel(batch[starts[part.start] : starts[part.stop]])
             unfinished = [batch[starts[-1] :]]
         yield from map(kernel, unfinished)
+        release_memory()
 
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return dealt.sortWithinPartitions(*keys, order).mapInArrow(over_groups, schema)
