@@ -25,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, by which a task can open it through PyArrow."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
