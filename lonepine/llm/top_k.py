@@ -1,8 +1,10 @@
 """Exact top-k inner-product search by distributed histogram selection.
 
-Blocks of queries meet blocks of candidates in tiles, and a score never leaves its task. Each pass
-scores everything and adds up, per query, a histogram of the range known to hold its k-th score,
-which narrows that range to one bin. Once a bin is a single value, a last pass filters by it.
+Queries meet blocks of candidates in tiles, and only counts of scores leave a task. The first pass
+scores everything and adds up a histogram per query, with bins that widen with the scores' size, so
+that it needs no bound on them. The bin that holds the k-th score is then cut into even bins, pass
+after pass, until it is a single value, and a last pass filters by that value. A later pass takes a
+query only to the blocks that had a score in or above its range.
 """
 
 from __future__ import annotations
@@ -10,179 +12,162 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.llm.arrays import flat_lists, ranges
+from lonepine.llm.arrays import ranges, run_offsets
 from lonepine.llm.rows import store
-from lonepine.session import shuffle_partitions
+from lonepine.llm.vectors import (
+    NO_SCORE,
+    as_matrix,
+    checked_score,
+    inner_products,
+    usable_vectors,
+    visit_blocks,
+)
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
-# Below this squared length, scores and their differences fit a long.
-SQUARED_LENGTH_LIMIT = 2.0**61
-SCORES_PER_STEP = 1 << 18
-NO_SCORE = np.iinfo(np.int64).min
+SCORES_PER_STEP = 1 << 19
+NO_BIN = -(2**31)
 
-
-def quantize(vector: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x); null where x is null, not finite or too large."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    return F.transform(vector, component)
+# Gets some queries and their scores, and gives each score a bin; higher scores never a lower one.
+Binning = Callable[[pa.Table, np.ndarray], np.ndarray]
 
 
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    vectors_per_block: int = 4096,
+    vectors_per_block: int = 8192,
     bin_bits: int = 10,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
     Both inputs have ``vec_id`` and an integer array ``vector``. The result has query_id, rank
     (from 1), vec_id and score, with ties going to the smaller id. A query never finds its own id.
-    Rows with a null id, vector or component take no part, nor do vectors so long that a score
-    could overflow. Shorter vectors end in zeros. Repeated rows are asked and found separately.
+    Rows with a null id, vector or component take no part. Shorter vectors end in zeros. Repeated
+    rows are asked and found separately. Scores are exact for vectors of any length; it is an error
+    only if one that belongs in the result does not fit a long.
     """
-    if k < 1 or bin_bits < 1:
-        raise ValueError("k and bin_bits must be at least 1")
+    if k < 1 or not 1 <= bin_bits <= 30:
+        raise ValueError("k must be at least 1, and bin_bits from 1 to 30")
     with scratch_scope():
-        asking, offered = (_Blocks.of(rows, vectors_per_block) for rows in (queries, candidates))
-        bound = math.ceil(math.sqrt(asking.squared_length * offered.squared_length) * (1 + 1e-9))
-        search = _Search(asking, offered, k, exact_in_doubles=bound < 2**53)
-
-        ranged = asking.rows.withColumn("low", F.lit(-bound).cast("long"))
-        open_bits = (2 * bound).bit_length()
-        while open_bits:
-            open_bits = max(0, open_bits - bin_bits)
-            ranged = store(search.narrow(ranged, open_bits, 1 << bin_bits))
+        offered = usable_vectors(candidates)
+        blocks = max(1, math.ceil(offered.count() / vectors_per_block))
+        block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block")
+        search = _Search(offered.select("vec_id", "vector", block), k, vectors_per_block)
+
+        everywhere = F.sequence(F.lit(0), F.lit(blocks - 1))
+        asking, settled = usable_vectors(queries).withColumn("blocks", everywhere), []
+        while not (settled and asking.isEmpty()):
+            binning = partial(_even_bins, bits=bin_bits) if settled else _bins_by_size
+            ranged = store(search.narrow(asking, binning))
+            settled.append(ranged.where("low = high"))
+            asking = ranged.where("low < high")
+
         best_first = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
-        ranked = search.reaching(ranged).withColumn("rank", F.row_number().over(best_first))
-        best = ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best = (
+            search.reaching(reduce(DataFrame.union, settled))
+            .withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", checked_score("score"))
+        )
         return outliving_scope(store(best))
 
 
-@dataclass
-class _Blocks:
-    """Usable vectors, each with a ``row`` number of its own and one of ``count`` blocks."""
-
-    rows: DataFrame
-    count: int
-    squared_length: float
-
-    @classmethod
-    def of(cls, vectors: DataFrame, per_block: int) -> _Blocks:
-        squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-        rows = store(
-            vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-            .withColumns({"squared": squared, "row": F.monotonically_increasing_id()})
-            .where(F.col("vec_id").isNotNull() & (F.col("squared") < SQUARED_LENGTH_LIMIT))
-        )
-        size, longest = rows.agg(F.count("*"), F.max("squared")).first()
-        count = max(1, math.ceil(size / per_block))
-        block = F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
-        return cls(rows.drop("squared").withColumn("block", block), count, longest or 0.0)
+def _bins_by_size(_: pa.Table, scores: np.ndarray) -> np.ndarray:
+    """Sixteen bins between each two powers of two: the leading bits of the score as a float."""
+    size = np.abs(scores.astype(np.float32)).view(np.int32) >> 19
+    return np.where(scores == NO_SCORE, NO_BIN, np.where(scores < 0, -size, size))
 
-    def each(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(self.count - 1)))
+
+def _even_bins(asked: pa.Table, scores: np.ndarray, bits: int) -> np.ndarray:
+    """Bins of one width from each query's ``low`` to its ``high``, and one for all above."""
+    low, high = (asked[end].to_numpy()[:, None] for end in ("low", "high"))
+    shift = [[max(0, width.bit_length() - bits)] for width in (high - low).ravel().tolist()]
+    inside = (np.clip(scores, low, high) - low) >> shift
+    return np.where(scores < low, NO_BIN, np.where(scores > high, 1 << bits, inside))
 
 
 @dataclass
 class _Search:
-    """The passes over all tiles. Queries carry ``low``, which their k-th score is not below."""
+    """The passes over the blocks of ``offered`` vectors that each query lists in ``blocks``."""
 
-    asking: _Blocks
-    offered: _Blocks
+    offered: DataFrame
     k: int
-    exact_in_doubles: bool
+    queries_per_tile: int
 
-    def narrow(self, queries: DataFrame, width_bits: int, bins: int) -> DataFrame:
-        """Raise ``low`` to the start of the bin that holds the k-th score, or the last if fewer."""
+    def narrow(self, queries: DataFrame, binning: Binning) -> DataFrame:
+        """Set ``low`` and ``high`` to the ends of the bin with the k-th score, or else the last."""
         k = self.k
 
-        def histogram(asked: pa.Table, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-            low = asked["low"].to_numpy()[:, None]
-            # Slot 0 takes the scores below the range, and the last slot those above it.
-            slots = np.minimum((np.maximum(scores, low - 1) - low) >> width_bits, bins) + 1
-            slots += (bins + 2) * np.arange(len(asked))[:, None]
-            counts = np.bincount(slots.ravel(), minlength=(bins + 2) * len(asked))
-            counts = counts.reshape(-1, bins + 2)[:, 1:]
+        def histogram(asked: pa.Table, block: pa.Table, scores: np.ndarray) -> list[np.ndarray]:
+            bins = binning(asked, scores)
             # A bin with k scores above it in this tile alone cannot hold the k-th of all.
-            above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-            query, kept = np.nonzero((counts > 0) & (above < k))
-            return [asked["row"].to_numpy()[query], kept, counts[query, kept]]
+            kth = max(0, bins.shape[1] - k)
+            counted = bins >= np.maximum(np.partition(bins, kth)[:, [kth]], NO_BIN + 1)
+            row = asked["row"].to_numpy()[np.nonzero(counted)[0]]
+            order = np.lexsort((scores[counted], row))
+            row, bins, scores = row[order], bins[counted][order], scores[counted][order]
+            runs = run_offsets(row, bins)
+            first, last = runs[:-1], runs[1:] - 1
+            here = np.full(len(first), block["block"][0].as_py())
+            return [row[first], bins[first], np.diff(runs), scores[first], scores[last], here]
 
         from_top = Window.partitionBy("row").orderBy(F.desc("bin"))
         located = (
-            self._over_tiles(queries, histogram, ["row", "bin", "count"])
+            self._over_tiles(queries, histogram, ["row", "bin", "count", "low", "high", "block"])
+            .withColumn("place", F.rank().over(from_top))
+            .where(F.col("place") <= k)
             .groupBy("row", "bin")
-            .agg(F.sum("count").alias("count"))
+            .agg(
+                F.sum("count").alias("count"),
+                F.min("low").alias("low"),
+                F.max("high").alias("high"),
+                F.collect_list(F.col("block").cast("int")).alias("blocks"),
+            )
             .withColumn("above", F.sum("count").over(from_top) - F.col("count"))
             .where(F.col("above") < k)
             .groupBy("row")
-            .agg(F.min("bin").alias("bin"))
+            .agg(
+                F.min("low").alias("low"),
+                F.min("high").alias("high"),
+                F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"),
+            )
         )
-        raised = F.col("low") + F.shiftleft("bin", width_bits)
-        return queries.join(located, "row").withColumn("low", raised).drop("bin")
+        return queries.select("row", "vec_id", "vector").join(located, "row")
 
     def reaching(self, queries: DataFrame) -> DataFrame:
         """The scores above ``low``, and of those equal to it each tile's k smallest ids."""
         k = self.k
 
-        def select(asked: pa.Table, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+        def select(asked: pa.Table, block: pa.Table, scores: np.ndarray) -> list[np.ndarray]:
             low = asked["low"].to_numpy()[:, None]
             tied = np.argwhere(scores == low)
             tied = tied[ranges(0, np.bincount(tied[:, 0])) < k]
             query, found = np.vstack([np.argwhere(scores > low), tied]).T
-            row, query_id = asked["row"].to_numpy(), asked["vec_id"].to_numpy()
-            return [row[query], query_id[query], ids[found], scores[query, found]]
+            row, query_id = asked["row"].to_numpy()[query], asked["vec_id"].to_numpy()[query]
+            return [row, query_id, block["vec_id"].to_numpy()[found], scores[query, found]]
 
         return self._over_tiles(queries, select, ["row", "query_id", "vec_id", "score"])
 
     def _over_tiles(self, queries: DataFrame, condense: Callable, names: list[str]) -> DataFrame:
         """Score every tile, with candidates in id order, and keep the columns of ``condense``."""
-        number_type = np.float64 if self.exact_in_doubles else np.int64
 
-        def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            offered = offered.sort_by("vec_id")
-            ids = offered["vec_id"].to_numpy()
-            left, right = _matrix(asked, number_type), _matrix(offered, number_type)
-            width = min(left.shape[1], right.shape[1])
+        def score(asked: pa.Table, block: pa.Table) -> pa.Table:
+            block, parts = block.sort_by("vec_id"), [np.empty((len(names), 0), np.int64)]
+            ids, offered = block["vec_id"].to_numpy(), as_matrix(block["vector"])
             step = 1 + SCORES_PER_STEP // max(256, len(ids))
-            parts = [np.empty((len(names), 0), np.int64)]
-            for start in range(0, len(asked), step):
+            for start in range(0, len(asked) if len(ids) else 0, step):
                 some = asked[start : start + step]
-                scores = (left[start : start + step, :width] @ right[:, :width].T).astype(np.int64)
+                scores = inner_products(as_matrix(some["vector"], offered.shape[1]), offered)
                 scores[some["vec_id"].to_numpy()[:, None] == ids] = NO_SCORE
-                parts.append(np.stack(condense(some, ids, scores)))
+                parts.append(np.stack(condense(some, block, scores)))
             return pa.table(list(np.hstack(parts)), names)
 
-        asked = queries.withColumnRenamed("block", "query_block")
-        asked = asked.withColumn("candidate_block", self.offered.each())
-        offered = self.offered.rows.select(
-            F.col("vec_id").alias("vec_id"),
-            F.col("vector").alias("vector"),
-            F.col("block").alias("candidate_block"),
-            self.asking.each().alias("query_block"),
-        )
-        tile, tasks = ("query_block", "candidate_block"), shuffle_partitions(queries.sparkSession)
-        asked, offered = (
-            rows.repartition(tasks, *tile).groupBy(*tile) for rows in (asked, offered)
-        )
-        return asked.cogroup(offered).applyInArrow(
-            score, ", ".join(f"{name} long" for name in names)
-        )
-
-
-def _matrix(rows: pa.Table, number_type: type) -> np.ndarray:
-    values, lengths = flat_lists(rows["vector"])
-    matrix = np.zeros((len(rows), lengths.max(initial=0)), number_type)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+        schema = ", ".join(f"{name} long" for name in names)
+        return visit_blocks(queries, self.offered, score, schema, self.queries_per_tile)

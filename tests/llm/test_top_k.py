@@ -4,9 +4,12 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from lonepine.llm.top_k import quantize, top_k
+from lonepine.llm import top_k as search
+from lonepine.llm.top_k import top_k
+from lonepine.llm.vectors import quantize, visit_blocks
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -37,12 +40,37 @@ def test_tiles_and_passes_give_the_exact_ranking(spark, largest, bin_bits):
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked(spark):
-    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [2, 2, 9]), (4, [2, 2, 9])]
-    unusable = [(None, [1, 1]), (5, None), (6, [1, None]), (7, [2**40, 0])]
+    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [2, 2, 9]), (4, [2, 2, 9]), (7, [2**40, 0])]
+    unusable = [(None, [1, 1]), (5, None), (6, [1, None])]
     table = spark.createDataFrame(usable + unusable, VECTORS)
     assert sorted(top_k(table, table, 9).collect()) == brute_force(usable, usable, 9)
 
 
+def test_one_huge_vector_asks_is_found_and_costs_the_others_no_pass(spark, monkeypatch):
+    vectors = np.random.default_rng(1).integers(-90, 90, (1200, 8))
+    vectors[50, 3] = 6_000_000 * 256
+    rows, visits = list(enumerate(vectors.tolist())), []
+
+    def counting(queries, *rest):
+        visits.append(queries.agg(F.sum(F.size("blocks"))).first()[0])
+        return visit_blocks(queries, *rest)
+
+    monkeypatch.setattr(search, "visit_blocks", counting)
+    table = spark.createDataFrame(rows, VECTORS)
+    found = top_k(table.where("vec_id % 50 = 0"), table, 3, vectors_per_block=40)
+    assert sorted(found.collect()) == brute_force(rows[::50], rows, 3)
+    assert visits[0] == 24 * 30 and sum(visits[1:]) < visits[0] / 3
+
+
+def test_only_a_returned_score_must_fit_a_long(spark):
+    rows = [(1, [2**62, 2**62]), (2, [2**62, 1 - 2**62]), (3, [-4, 0]), (4, [4, 0])]
+    table = spark.createDataFrame(rows, VECTORS)
+    asking = table.where("vec_id = 1")
+    assert top_k(asking, table.where("vec_id < 4"), 1).collect() == [(1, 1, 2, 2**62)]
+    with pytest.raises(SparkRuntimeException, match="does not fit a long"):
+        top_k(asking, table, 1)
+
+
 @pytest.mark.parametrize(
     "rows", [[], [(1, [3])], [(1, [0]), (2, [0]), (3, [0])]], ids=["none", "one", "zeros"]
 )
@@ -54,3 +82,5 @@ def test_tables_with_nothing_to_rank(spark, rows):
 def test_quantizing_floors_and_marks_what_is_not_finite(spark):
     table = spark.createDataFrame([([0.5, -0.001, nan, -inf, None, 1e30],)], "x array<float>")
     assert table.select(quantize(F.col("x"), 256)).first()[0] == [128, -1, None, None, None, None]
+    with pytest.raises(SparkRuntimeException, match="does not fit a long"):
+        table.select(quantize(F.slice("x", 6, 1), 256)).first()
