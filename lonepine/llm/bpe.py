@@ -101,8 +101,8 @@ def _decode(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
 
 def build_tables(definition: dict[str, Any]) -> dict[str, Any]:
     """What tasks need of a tokenizer, as plain data whose size only the vocabulary decides."""
-    _require_plain_byte_level(definition)
-    ids, byte_of = definition["model"]["vocab"], _bytes_of_characters()
+    require_plain_byte_level(definition)
+    ids, byte_of = definition["model"]["vocab"], bytes_of_characters()
     added = {token["content"]: token["id"] for token in definition["added_tokens"]}
     spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
     for name, token in (ids | added).items():
@@ -122,13 +122,18 @@ def build_tables(definition: dict[str, Any]) -> dict[str, Any]:
         if reachable.issuperset(parts[token]) and stay_apart(*parts[token], rank):
             reachable.add(token)
     automaton = _automaton({spellings[token]: token for token in reachable})
-    words = WORD_PATTERN.format(L=_class_of(r"\p{L}"), N=_class_of(r"\p{N}"), S=_class_of(r"\s"))
+    words = word_pattern()
     return dict(
         spellings=spellings, parts=parts, ranks=ranks, automaton=automaton, added=added, words=words
     )
 
 
-def _require_plain_byte_level(definition: dict[str, Any]) -> None:
+def word_pattern() -> str:
+    """The pattern that splits a text into words, with its character classes spelled out."""
+    return WORD_PATTERN.format(L=_class_of(r"\p{L}"), N=_class_of(r"\p{N}"), S=_class_of(r"\s"))
+
+
+def require_plain_byte_level(definition: dict[str, Any]) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = [definition.get("normalizer"), splitter.get("add_prefix_space")]
     extras += map(
@@ -144,7 +149,7 @@ def _require_plain_byte_level(definition: dict[str, Any]) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
-def _bytes_of_characters() -> dict[str, int]:
+def bytes_of_characters() -> dict[str, int]:
     """Vocabularies write printable Latin-1 bytes as themselves and the rest from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
