@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lonepine.llm import warc
+from lonepine.llm.alignment import CorpusAlignment
 from lonepine.llm.bpe import BytePairCodec
 from lonepine.llm.chat import ChatTemplate
+from lonepine.llm.hard_negatives import mine_hard_negatives
 from lonepine.llm.jaccard import similarity_classes
 from lonepine.llm.language_model import score_documents
 from lonepine.llm.mixing import SourceMix
@@ -18,11 +21,14 @@ from lonepine.llm.rows import in_fold, store
 from lonepine.llm.simhash import HammingSearch, fingerprint
 from lonepine.llm.suffix_dedup import bytes_outside, find_repeats
 from lonepine.llm.text import word_count
-from lonepine.llm.top_k import quantize, top_k
+from lonepine.llm.top_k import top_k
 from lonepine.llm.toxicity import ToxicityModel
+from lonepine.llm.vectors import quantize
+from lonepine.llm.vocabularies import Vocabulary
+from lonepine.sources.scratch import output_folder
 from lonepine.sources.tables import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # Each model holds out one fold of the documents: the number of folds, and which one.
 TOXICITY_FOLD, QUALITY_FOLD, LANGUAGE_MODEL_FOLD = (5, 0), (3, 1), (7, 2)
@@ -78,8 +84,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
     """The byte-level tokenizer in ``tokenizer_dir``, by default the folder ``$TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.from_file(spark, os.path.join(folder, TOKENIZER_FILE))
+    return BytePairCodec.from_file(spark, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
 
 
 def token_round_trip(
@@ -98,6 +103,22 @@ def token_round_trip(
     )
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces, and sum up its groups and links."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    summaries = _standard_alignment(spark, data_dir, tokenizer_dir).summaries()
+    return summaries.withColumn("groups_sha256", digest).drop("groups")
+
+
+def linked_token_pairs(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count how often each byte-level token overlaps each piece, to map the two vocabularies."""
+    return _standard_alignment(spark, data_dir, tokenizer_dir).pair_counts()
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of all but the held-out seventh."""
     held_out = in_fold(*LANGUAGE_MODEL_FOLD)
@@ -107,9 +128,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products among all embeddings for every fiftieth of them."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
-    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return top_k(*asked_and_offered(read_table(spark, data_dir, "embeddings")), k=5)
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find five positives and three hard negatives for each."""
+    return mine_hard_negatives(*asked_and_offered(read_table(spark, data_dir, "embeddings")))
+
+
+def asked_and_offered(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every fiftieth embedding and all of them, each with its ``vector`` in 256ths."""
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding"), 256))
+    return vectors.where(F.col("vec_id") % 50 == 0), vectors
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, each payload once, and report what is read back."""
+    folder = output_folder(spark, output_dir, "archives")
+    warc.write_archives(warc.page_chunks(read_table(spark, data_dir, "pages")), folder)
+    records = warc.resolved_records(warc.read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +167,18 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ChatTemplate().format(read_table(spark, data_dir, "conversations"))
 
 
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _standard_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None
+) -> CorpusAlignment:
+    paths = (_tokenizer_path(tokenizer_dir, name) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    docs = read_table(spark, data_dir, "documents")
+    return CorpusAlignment.of(docs, *map(Vocabulary.from_file, paths))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_table(spark, data_dir, "labels")
     return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))

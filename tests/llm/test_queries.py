@@ -82,6 +82,11 @@ def test_nearest_embeddings(spark, sample_dir):
     assert_matches_sql(found, queries_sql.HIGHEST_INNER_PRODUCTS_SQL, sample_dir)
 
 
+def test_hard_negative_triplets(spark, sample_dir):
+    found = queries.hard_negative_triplets(spark, sample_dir)
+    assert_matches_sql(found, queries_sql.HARD_NEGATIVE_TRIPLETS_SQL, sample_dir)
+
+
 def test_source_mix(spark, sample_dir):
     plan = frame(queries.source_mix(spark, sample_dir))
     assert plan.taken.sum() == pytest.approx(1.5 * plan["size"].sum(), rel=1e-3)
