@@ -14,10 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.llm.rows import once
+from lonepine.llm.rows import once, store
+from lonepine.operators.ordering import number_rows
+from lonepine.operators.skew import attach
 
 OPEN, TEXT, MORE, CLOSE = "<s>", "<|text|>", "<|more|>", "</s>"
 
+_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -30,36 +34,38 @@ class ChatTemplate:
         if not all(re.fullmatch(r"[<\[][^<\[\\]+", string) for string in self.reserved):
             raise ValueError("A reserved string starts with < or [ and has no further <, [ or \\")
 
-    def format(self, turns: DataFrame, turns_per_part: int = 4096) -> DataFrame:
-        """From rows of conv_id, turn, role and text to conv_id, part, formatted and loss_spans.
+    def format(self, turns: DataFrame) -> DataFrame:
+        """From rows of conv_id, turn, role and text to one row per conversation.
 
-        The spans (start, stop), in code points, cover just the escaped texts of the trained roles.
-        Each ``turns_per_part`` turn numbers make one ``part`` that is formatted by itself, so an
-        endless conversation neither fills one task nor one row.
+        That has conv_id, the ``formatted`` text, and ``loss_spans`` (start, stop), which count code
+        points and cover just the escaped texts of the trained roles.
 
-        A null role or text is empty. Turns without a number come last, in a null part, and equal
-        numbers go by role and text. Repeated rows stay, and a null conv_id is one conversation.
+        A null role or text is empty. Turn numbers only give the order: those without one come last,
+        and equal ones go by role and text. Repeated rows stay, and a null conv_id is one
+        conversation. For one that is too long for a row, see :meth:`format_in_parts`.
         """
-        escaped = turns.select(
-            "conv_id",
-            F.floor(F.col("turn") / turns_per_part).alias("part"),
-            "turn",
-            self.escape(F.coalesce("role", F.lit(""))).alias("role"),
-            self.escape(F.coalesce("text", F.lit(""))).alias("text"),
-            F.coalesce("role", F.lit("")).isin(*self.trained_roles).alias("trained"),
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("stop", "role", "text", "trained")))
-        parts = _with_text_ends(escaped).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-        spans = F.transform(
-            F.filter("turns", lambda turn: turn.trained),
-            lambda turn: F.struct(
-                (turn.stop - F.length(turn.text)).alias("start"), turn.stop.alias("stop")
-            ),
-        )
-        formatted = F.array_join(_messages(F.col("turns")), "")
-        return parts.select(
-            "conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans")
-        )
+        return _formatted(self._escaped(turns), ["conv_id"])
+
+    def format_in_parts(self, turns: DataFrame, turns_per_part: int) -> DataFrame:
+        """The same with a row for each ``part`` (from 0) of so many turns, and its own spans.
+
+        A conversation's parts join to exactly what :meth:`format` gives, but however long it is,
+        it fills neither one task nor one row.
+        """
+        if turns_per_part < 1:
+            raise ValueError("A part needs at least one turn")
+        key, earlier = ["conv_id", "part"], F.col("number") - 1
+        numbered = number_rows(self._escaped(turns), ["conv_id"], _ORDER, "number")
+        numbered = store(numbered.withColumn("part", F.floor(earlier / turns_per_part)))
+        firsts = numbered.where(earlier % turns_per_part == 0).select(*key, "role")
+        lasts = numbered.where(F.col("number") % turns_per_part == 0).select(*key, "role")
+        seams = store(firsts.intersect(lasts.withColumn("part", F.col("part") + 1)))
+
+        parts = _formatted(numbered, key)
+        for name, back in (("resumes", 0), ("goes_on", 1)):
+            marked = seams.selectExpr("conv_id", f"part - {back} as part", f"true as {name}")
+            parts = attach(parts, marked, key, "left")
+        return _without_markup_at_seams(parts).drop("resumes", "goes_on")
 
     def read_turns(self, formatted: Column) -> Column:
         """The original turns (role, text) of a formatted text, with merged ones apart again."""
@@ -96,6 +102,17 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, rf"({self._openers()})\\", "$1")
 
+    def _escaped(self, turns: DataFrame) -> DataFrame:
+        role = F.coalesce("role", F.lit(""))
+        return turns.select(
+            "conv_id",
+            F.col("turn").isNull().alias("unnumbered"),
+            "turn",
+            self.escape(role).alias("role"),
+            self.escape(F.coalesce("text", F.lit(""))).alias("text"),
+            role.isin(*self.trained_roles).alias("trained"),
+        )
+
     def _openers(self) -> str:
         """A pattern for the first character of a control string that any backslashes interrupt."""
         controls = (OPEN, TEXT, MORE, CLOSE, *self.reserved)
@@ -103,9 +120,39 @@ class ChatTemplate:
         return rf"[<\[](?={rests})"
 
 
-def _with_text_ends(turns: DataFrame) -> DataFrame:
-    """Add ``stop``, the offset in the formatted part at which the turn's text ends."""
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+def _formatted(turns: DataFrame, key: list[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("stop", "role", "text", "trained")))
+    gathered = _with_text_ends(turns, key).groupBy(*key).agg(in_order.alias("turns"))
+    spans = F.transform(
+        F.filter("turns", lambda turn: turn.trained),
+        lambda turn: F.struct(
+            (turn.stop - F.length(turn.text)).alias("start"), turn.stop.alias("stop")
+        ),
+    )
+    formatted = F.array_join(_messages(F.col("turns")), "")
+    return gathered.select(*key, formatted.alias("formatted"), spans.alias("loss_spans"))
+
+
+def _without_markup_at_seams(parts: DataFrame) -> DataFrame:
+    """A message that one part ``resumes`` loses its header, and one that ``goes_on`` its end."""
+    header = F.when(F.col("resumes"), F.instr("formatted", TEXT) + len(TEXT) - 1).otherwise(0)
+    ending = F.when(F.col("goes_on"), len(CLOSE)).otherwise(0)
+    opening = F.when(F.col("resumes"), MORE).otherwise("")
+    body = F.substring("formatted", header + 1, F.length("formatted") - header - ending)
+
+    def shifted(shift: Column) -> Column:
+        return F.transform(
+            "loss_spans",
+            lambda span: F.struct(*((span[end] + shift).alias(end) for end in ("start", "stop"))),
+        )
+
+    spans = once(F.length(opening) - header, shifted)
+    return parts.withColumns({"formatted": F.concat(opening, body), "loss_spans": spans})
+
+
+def _with_text_ends(turns: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``stop``, the offset in the formatted text at which the turn's own text ends."""
+    in_order = Window.partitionBy(*key).orderBy(*_ORDER)
     previous = F.lag("role").over(in_order)
     header = len(OPEN) + F.length("role") + len(TEXT)
     markup = (

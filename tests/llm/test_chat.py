@@ -76,13 +76,31 @@ def test_any_turns_can_be_read_back(spark):
         assert "[INST]" not in output
 
 
-def test_an_endless_conversation_is_formatted_in_parts(spark):
-    turns = spark.range(1001).selectExpr(
-        "7L as conv_id", "nullif(id, 1000) as turn", "'user' as role", "'x' as text"
+def test_turn_numbers_only_give_the_order(spark):
+    turns = [("user", "q"), ("assistant", "a"), ("assistant", "b")]
+    numberings = [(0, 1, 2), (0, 5000, 10_000), (4094, 4095, 4096), (-9, 2**62, None)]
+    rows = [(n, *own) for n, numbers in enumerate(numberings) for own in zip(numbers, *zip(*turns))]
+    formatted = TEMPLATE.format(spark.createDataFrame(rows, TURNS)).drop("conv_id").collect()
+    assert formatted == formatted[:1] * len(numberings)
+    assert formatted[0].formatted == "<s>user<|text|>q</s><s>assistant<|text|>a<|more|>b</s>"
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 40])
+def test_the_parts_of_an_endless_conversation_join_to_the_whole(spark, small_tasks, turns_per_part):
+    turns = spark.range(401).selectExpr(
+        "nullif(least(id % 9, 2), 1) as conv_id",
+        "nullif(id, 400) * 5000 as turn",
+        "if(id % 7 < 3, 'user', 'assistant') as role",
+        "concat('<|text|>😀', id) as text",
     )
-    parts = TEMPLATE.format(turns, turns_per_part=400)
-    sizes = parts.select("part", F.size(TEMPLATE.read_turns(F.col("formatted"))))
-    assert dict(sizes.collect()) == {0: 400, 1: 400, 2: 200, None: 1}
+    loss_text = TEMPLATE.read_loss_text(F.col("formatted"), F.col("loss_spans"))
+    parts = TEMPLATE.format_in_parts(turns, turns_per_part).orderBy("part")
+    parts = parts.select("conv_id", "formatted", loss_text).collect()
+    assert max(part.formatted.count("😀") for part in parts) == turns_per_part
+    unsplit = TEMPLATE.format(turns).select("conv_id", "formatted", loss_text)
+    for conv_id, *whole in unsplit.collect():
+        own = [part[1:] for part in parts if part.conv_id == conv_id]
+        assert ["".join(texts) for texts in zip(*own)] == whole
 
 
 def test_no_turns_and_unescapable_strings(spark):
