@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lonepine.llm.arrays import owners_of, ranges
 from lonepine.llm.rows import carry, once, release, store
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
@@ -41,8 +42,8 @@ def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.nda
 def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
     """Give each seat to the highest quotient votes / (2 * seats won + 1), ties to the first party.
 
-    No party exceeds its cap. The last winning quotient is found by bisection, so the time does not
-    depend on the number of seats.
+    No party exceeds its cap. The last winning quotient is found by bisection and only the seats
+    around it are sorted, so the time does not depend on the number of seats.
     """
     caps = np.where(votes > 0, caps, 0).astype(np.int64)
     if seats >= caps.sum():
@@ -55,9 +56,10 @@ def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
     while low < (middle := (low + high) / 2) < high:
         low, high = (middle, high) if won_at(middle).sum() > seats else (low, middle)
     won = won_at(high * (1 + 1e-12))
-    for _ in range(seats - won.sum()):
-        won[np.argmax(np.where(won < caps, votes / (2 * won + 1), -1))] += 1
-    return won
+    undecided = won_at(low * (1 - 1e-12)) - won
+    party = owners_of(undecided)
+    best_first = np.argsort(-(votes[party] / (2 * ranges(won, undecided) + 1)), kind="stable")
+    return won + np.bincount(party[best_first[: seats - won.sum()]], minlength=len(won))
 
 
 @dataclass(frozen=True)
@@ -65,16 +67,15 @@ class SourceMix:
     """A mix of ``budget`` times the corpus in which no word occurs over ``most_epochs`` times.
 
     ``weights`` maps sources to weights, where missing ones weigh nothing, or computes the weights
-    from the list of sources in code point order, null last. A block holds ``block_words`` words,
-    or fewer if there would otherwise be less than ``blocks_per_source`` on average. A shard that
-    is used up ends in a short block.
+    from the list of sources in code point order, null last. A block holds ``block_words`` words at
+    any size of corpus, and only a shard that is used up ends in a short one. Blocks are counted
+    and never listed, so small ones cost nothing and meet the targets best.
     """
 
     weights: Weights
     budget: float = 1.0
     most_epochs: int = 2
-    block_words: int = 1024
-    blocks_per_source: int = 2500
+    block_words: int = 8
     documents_per_shard: int = 4096
     seed: int = 42
 
@@ -88,28 +89,26 @@ class SourceMix:
         size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
         keys = ["doc_id", F.col("source").cast("string"), size]
         sizes = store(docs.select(*keys))
-        sources, block = self._apportion_to_sources(sizes)
-        shards = store(self._apportion_to_shards(self._in_shards(sizes, sources), block))
+        sources = self._apportion_to_sources(sizes)
+        shards = store(self._apportion_to_shards(self._in_shards(sizes, sources)))
 
         rows = self._in_shards(carry(docs, *keys), sources).join(shards, ["source_no", "shard"])
         shuffled = F.xxhash64("doc_id", F.lit(self.seed), F.lit("order"))
         in_order = Window.partitionBy("source_no", "shard").orderBy(shuffled, "size")
         end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        rows = self._select_blocks(rows.withColumn("offset", end - F.col("size")), block)
+        rows = self._select_blocks(rows.withColumn("offset", end - F.col("size")))
         results = ("source_size", "target", "copies", "spans", "taken")
         return release(rows, **{name: F.col(name) for name in results})
 
-    def _apportion_to_sources(self, sizes: DataFrame) -> tuple[DataFrame, int]:
-        """One row per source with its target, blocks and shards; and the words in a block."""
+    def _apportion_to_sources(self, sizes: DataFrame) -> DataFrame:
+        """One row per source with its target, blocks and shards."""
         measures = F.sum("size").alias("words"), F.count("*").alias("rows")
         totals = sizes.groupBy("source").agg(*measures).toArrow().sort_by("source")
         words, weights = totals["words"].to_numpy(), self._weigh(totals["source"].to_pylist())
         caps = self.most_epochs * words
         targets = capped_shares(self.budget * words.sum(), weights, caps)
-        fewest_blocks = self.blocks_per_source * max(1, len(totals))
-        block = max(1, min(self.block_words, int(targets.sum() // fewest_blocks)))
-        most_blocks = np.ceil(caps / block)
-        seats = round(np.where(targets < caps, targets / block, most_blocks).sum())
+        most_blocks = np.ceil(caps / self.block_words)
+        seats = round(np.where(targets < caps, targets / self.block_words, most_blocks).sum())
         sources = {
             "source_name": totals["source"],
             "source_no": np.arange(len(totals)),
@@ -118,7 +117,7 @@ class SourceMix:
             "blocks": sainte_lague(weights, seats, most_blocks),
             "shards": -(-totals["rows"].to_numpy() // self.documents_per_shard),
         }
-        return store(sizes.sparkSession.createDataFrame(pa.table(sources))), block
+        return store(sizes.sparkSession.createDataFrame(pa.table(sources)))
 
     def _weigh(self, sources: list[str | None]) -> np.ndarray:
         if callable(self.weights):
@@ -134,8 +133,8 @@ class SourceMix:
         shard = F.pmod(F.xxhash64("doc_id", "size", F.lit(self.seed)), "shards")
         return joined.withColumn("shard", shard)
 
-    def _apportion_to_shards(self, sizes: DataFrame, block: int) -> DataFrame:
-        most_epochs = self.most_epochs
+    def _apportion_to_shards(self, sizes: DataFrame) -> DataFrame:
+        most_epochs, block = self.most_epochs, self.block_words
 
         def quotas(shards: pa.Table) -> pa.Table:
             shards = shards.sort_by("shard")
@@ -151,9 +150,9 @@ class SourceMix:
             .applyInArrow(quotas, "source_no long, shard long, shard_size long, quota long")
         )
 
-    def _select_blocks(self, rows: DataFrame, block: int) -> DataFrame:
+    def _select_blocks(self, rows: DataFrame) -> DataFrame:
         """What the shard's run of blocks covers of the document that starts at ``offset``."""
-        size, lap = F.col("size"), F.greatest("shard_size", F.lit(1))
+        size, lap, block = F.col("size"), F.greatest("shard_size", F.lit(1)), self.block_words
         words = F.least(F.col("quota") * block, F.col("shard_size") * self.most_epochs)
         drawn = F.pmod(F.xxhash64("source", "shard", F.lit(self.seed)), lap)
         first = drawn - drawn % block - F.col("offset")

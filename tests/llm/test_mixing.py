@@ -15,9 +15,17 @@ from lonepine.llm.text import word_count
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 from tests.support import frame
 
-MIX = SourceMix(
-    repeating_weights, budget=1.5, block_words=8, blocks_per_source=1, documents_per_shard=20
-)
+MIX = SourceMix(repeating_weights, budget=1.5, block_words=8, documents_per_shard=20)
+
+
+def plain_targets(sizes, weights):
+    """Fill the sources that reach twice their size soonest, and share the rest in fractions."""
+    targets, left = {}, Fraction(3 * sum(sizes), 2)
+    for n in sorted(range(len(sizes)), key=lambda n: Fraction(sizes[n], weights[n])):
+        open_weight = sum(weight for other, weight in enumerate(weights) if other not in targets)
+        targets[n] = min(2 * sizes[n], left * weights[n] / open_weight)
+        left -= targets[n]
+    return [float(targets[n]) for n in range(len(sizes))]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +46,11 @@ def test_seats_go_to_the_highest_quotients(parties, seats):
     assert list(sainte_lague(votes, seats, caps)) == won
 
 
+def test_tied_seats_of_very_many_parties_go_to_the_first():
+    won = sainte_lague(np.ones(300_000), 750_000, np.full(300_000, 9))
+    assert list(won) == [3] * 150_000 + [2] * 150_000
+
+
 def test_excess_is_reshared_until_no_cap_is_exceeded():
     shares = capped_shares(150, np.array([5.0, 2, 1, 0]), np.array([20, 70, 500, 9]))
     assert list(shares) == [20, 70, 60, 0]
@@ -52,8 +65,8 @@ def test_each_source_meets_its_target_within_a_block_per_shard(sized):
         target=("target", "max"),
         rows=("size", "size"),
     )
-    weights, words = np.array([5.0, 2, 1, 5, 2]), sources.words.to_numpy()
-    np.testing.assert_allclose(sources.target, capped_shares(1.5 * words.sum(), weights, 2 * words))
+    words = sources.words.to_numpy()
+    np.testing.assert_allclose(sources.target, plain_targets(words.tolist(), [5, 2, 1, 5, 2]))
     assert ((sources.taken - sources.target).abs() <= 8 * np.ceil(sources.rows / 20)).all()
     assert (sources.taken[sources.target < 2 * words] % 8 == 0).all()
     assert plan.taken.between(0, 2 * plan["size"]).all()
