@@ -25,7 +25,6 @@ from lonepine.sources.scratch import scratch_scope
 
 # Each purity gives two voters. With seeds and patterns that makes 17, or 2^17 ways to vote.
 PURITIES = (0.9, 0.7, 0.5)
-MOST_MINED_TERMS = 2000
 RIDGE = 0.3
 
 
@@ -49,14 +48,14 @@ class ToxicityModel:
             known = store(agreed_labels(labels))
             labelled = docs.select("doc_id", *document_key()).join(known, "doc_id")
             examples = _examples(docs, labelled, most_examples)
-            mined = mine_terms(examples, MOST_MINED_TERMS, PURITIES)
+            mined = mine_terms(examples, PURITIES)
             halves = [terms[half::2] for terms in mined for half in (0, 1)]
             seeds = [lexicon_of(words) for words in SEED_LEXICONS.values()]
             voters = Voters(seeds, list(PATTERNS.values()), halves)
 
             label_model, posteriors = _posterior_labels(docs, known, voters)
             examples = _examples(docs, posteriors, most_examples)
-            widened = mine_terms(examples, MOST_MINED_TERMS, PURITIES)
+            widened = mine_terms(examples, PURITIES)
             voters = Voters([*seeds, np.concatenate(seeds)], voters.patterns, [*mined, *widened])
             return cls(voters, _fit_classifier(examples, voters), label_model)
 

@@ -84,13 +84,13 @@ class Voters:
         return np.column_stack(columns), words.counts
 
 
-def mine_terms(examples: DataFrame, most: int, purities: Sequence[float]) -> list[np.ndarray]:
+def mine_terms(examples: DataFrame, purities: Sequence[float]) -> list[np.ndarray]:
     """From rows of text and ``label``, one lexicon of toxic terms per least purity, best first.
 
     Labels may be probabilities. A term is *used* once by each distinct word of a text that has it.
     Its evidence is the log-likelihood ratio of its toxic uses against the share of all text that is
     toxic, and must exceed what chance gives some term in that much text. Its purity runs from 0,
-    for just that share of toxic uses, to 1.
+    for just that share of toxic uses, to 1. All such terms are kept; only the examples bound them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,6 @@ def mine_terms(examples: DataFrame, most: int, purities: Sequence[float]) -> lis
         .select("term", "purity", F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") > 0.8 * np.log(all_bytes))
         .orderBy(F.desc("evidence"), "term")
-        .limit(most)
         .toArrow()
     )
     terms, purity = best["term"].to_numpy().view(np.uint64), best["purity"].to_numpy()

@@ -1,15 +1,20 @@
 """The quality and toxicity classifiers, on made-up junk and made-up insults."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lonepine.llm.label_model import LabelModel
-from lonepine.llm.quality import QualityModel, document_statistics
+from lonepine.llm.quality import CHARACTER_KINDS, QualityModel, document_statistics
+from lonepine.llm.text import Words
 from lonepine.llm.toxicity import ToxicityModel
-from lonepine.llm.toxicity_voters import PATTERNS, Voters, lexicon_of
+from lonepine.llm.toxicity_voters import PATTERNS, Voters, lexicon_of, mine_terms, terms_of
 from tests.llm.corpora import documents, odd_rows, prose
 
 LABELS = "doc_id long, label int"
@@ -79,6 +84,91 @@ def test_scores_are_those_of_the_shrunken_gaussian_densities(spark):
     np.testing.assert_allclose(model.poor.log_joint(points), expected, atol=1e-6)
 
 
+def plain_statistics(text):
+    data = (text or "").encode()
+    words, lines = Counter(data.lower().split()), Counter(re.findall(rb"[^\r\n]+", data.lower()))
+    size, n_words, n_lines = (max(n, 1) for n in (len(data), words.total(), lines.total()))
+    shares = [sum(map(data.count, kind.encode())) / size for kind in CHARACTER_KINDS]
+    shares += [
+        sum(n - 1 for n in words.values()) / n_words,
+        sum(n * (n - 1) for n in words.values()) / n_words**2,
+        sum(max(n - 2, 0) for n in lines.values()) / n_lines,
+        sum((n - 1) * len(line) for line, n in lines.items()) / size,
+    ]
+    return [*map(math.sqrt, shares), *map(math.log, (n_words, size / n_words, n_words / n_lines))]
+
+
+def test_quality_scores_follow_from_the_texts_by_plain_arithmetic(spark):
+    def between(n):
+        return f"{prose(n, 20 + n)} {junk(n)[: n % 40]}"
+
+    rows, good = [(n, between(n), None) for n in range(120)], np.arange(120) % 40 < 25
+    labels = spark.createDataFrame(enumerate(good.astype(int).tolist()), LABELS)
+    model = QualityModel.fit(documents(spark, rows), labels)
+
+    points = np.array([plain_statistics(text) for _, text, _ in rows + odd_rows()])
+    classes = [points[:120][~good], points[:120][good]]
+    priors = [(len(own) + 1) / 122 for own in classes]
+    spreads = [np.cov(own.T, bias=True) for own in classes]
+    pooled, overall = sum(map(np.multiply, priors, spreads)), np.diag(points[:120].var(0) + 1e-3)
+    densities = []
+    for own, prior, spread in zip(classes, priors, spreads):
+        covariance, centred = 0.9 * (spread + pooled) / 2 + 0.1 * overall, points - own.mean(0)
+        distances = (centred * np.linalg.solve(covariance, centred.T).T).sum(axis=1)
+        densities.append(math.log(prior) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+    expected = np.exp(densities[1] - np.logaddexp(*densities))
+    assert ((expected > 0.05) & (expected < 0.95)).sum() > 20
+    np.testing.assert_allclose(scores(spark, model, rows + odd_rows()), expected, atol=1e-6)
+
+
+def plain_words(text):
+    return re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower())
+
+
+@cache
+def term_hashes(word):
+    """The names under which the library knows a word and its stems."""
+    return frozenset(int(kind[0]) for kind in terms_of(Words.of(pa.array([word]))))
+
+
+def plain_toxicity(text, model):
+    words, lexicons = plain_words(text), map(set, [*model.voters.mined, *model.voters.lexicons])
+    hits = [sum(bool(term_hashes(word) & lexicon) for word in words) for lexicon in lexicons]
+    hits += [len(re.findall(pattern, text or "", re.ASCII)) for pattern in model.voters.patterns]
+    features = [1, *map(math.log1p, hits + [100 * n / (len(words) + 20) for n in hits])]
+    return 1 / (1 + math.exp(-np.dot(features, model.coefficients)))
+
+
+def test_toxicity_scores_follow_from_the_texts_by_plain_counting(spark):
+    rows = [(n, insulting(n) if n % 5 == 0 else prose(n, 120), None) for n in range(100)]
+    rows += [(100, "You are a joke, sh*t. SHUT UP! Idiot.", None), *odd_rows()]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(80)], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    expected = [plain_toxicity(text, model) for _, text, _ in rows]
+    np.testing.assert_allclose(scores(spark, model, rows), expected, atol=1e-12)
+
+
+def test_every_term_with_enough_evidence_is_mined(spark):
+    choose = random.Random(0)
+    slurs = " ".join("".join(choose.choices("qwxyzjfgp", k=9)) for _ in range(500))
+    examples = [(f"{prose(n, 50)} {slurs}", 1.0) for n in range(12)]
+    examples += [(prose(n, 600), 0.0) for n in range(12, 52)]
+    sizes = [len(text.encode()) for text, _ in examples]
+    base, labels_of_uses = sum(sizes[:12]) / sum(sizes), defaultdict(list)
+    for text, label in examples:
+        for term in (term for word in set(plain_words(text)) for term in term_hashes(word)):
+            labels_of_uses[term].append(label)
+
+    def qualifies(labels):
+        sides = [(labels.count(1), base), (labels.count(0), 1 - base)]
+        evidence = sum(n * math.log(n / len(labels) / share) for n, share in sides if n)
+        return evidence > 0.8 * math.log(sum(sizes)) and np.mean(labels) >= (1 + base) / 2
+
+    (mined,) = mine_terms(spark.createDataFrame(examples, ["text", "label"]), [0.5])
+    assert set(mined.tolist()) == {t for t, labels in labels_of_uses.items() if qualifies(labels)}
+    assert len(mined) > 2500
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     rows = [
         (n, f"{insulting(n)} You pathetic idiot, scum." if n % 5 == 0 else prose(n, 120), None)
