@@ -29,6 +29,7 @@ from lonepine.sources.scratch import outliving_scope, scratch_scope
 FREQUENCY_CLASSES = 24
 MOST_EM_STEPS = 40
 LEAST_GAIN_PER_TOKEN = 5e-4
+BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,10 @@ def score_documents(
     ``base_score`` (the same under an add-one unigram model, for comparison). All unknown words
     count as one. Repeated rows count each time; with no training rows, both scores are 0.
 
-    Raise ``tokens_per_task`` for large corpora as far as memory allows, at up to 400 bytes each.
+    A training text is scored with its own counts included, and so far higher than any other.
+    Compare scores only among training rows or only among the rest.
+
+    A task needs up to 400 bytes of memory for each of its ``tokens_per_task``.
     """
     is_deleted = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < deleted_share * (1 << 20)
     use = F.when(is_deleted, Use.DELETED.value).otherwise(Use.RETAINED.value)
@@ -129,7 +133,7 @@ def _estimates(
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, counts: str):
     """Each block grouped with the shards' answers to it."""
-    tasks = shuffle_partitions(blocks.sparkSession)
+    tasks = max(shuffle_partitions(blocks.sparkSession), blocks.count() // BLOCKS_PER_TASK)
     answers = answers.select("block", "n", "shard", F.col(counts).alias("counts")).dropna()
     blocks, answers = (
         rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, answers)

@@ -3,6 +3,9 @@
 Documents are packed into blocks. Each block sends its distinct n-grams, with its own counts, to the
 shards that own their hash ranges. A shard adds them up and answers each block with the totals, in
 the order asked. However frequent an n-gram is, its shard hears of it only once per block.
+
+Blocks and shards both grow in number with the corpus, so beyond a point requests go through relays.
+A relay merges some requests for a wide hash range and asks for narrower ones as if it were a block.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from enum import IntEnum
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +32,14 @@ from lonepine.llm.arrays import (
     scramble,
     unpack,
 )
+from lonepine.llm.rows import store
 from lonepine.llm.text import Words, sliced_batches
 
 # Stands for the end of a document, and for all that precedes its first word.
 BOUNDARY = np.uint64(1)
 
-# Every block writes to every shard, so shards grow for a while before they get any more numerous.
-PREFERRED_MOST_SHARDS = 1024
-MOST_SHARD_GROWTH = 6
+# No block or relay cuts its request into more parcels than this.
+MOST_PARCELS = 1024
 
 _BLOCKS = (
     "use int, tokens long, doc_ids array<long>, lengths array<long>, "
@@ -111,45 +114,100 @@ def count_ngrams(blocks: DataFrame, n: int, tokens: int, tokens_per_shard: int)
 
     ``types`` and ``retained_types`` sum over all rows to the numbers of distinct n-grams there.
     """
-    wanted = math.ceil(tokens / tokens_per_shard)
-    shards = max(1, min(wanted, PREFERRED_MOST_SHARDS), math.ceil(wanted / MOST_SHARD_GROWTH))
+    ranges_by_hop = plan_hops(math.ceil(tokens / tokens_per_shard))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _requests(batch[row : row + 1], n, shards)
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            hashes = np.sort(next(islice(_ngram_hashes(block), n - 1, None)))
+            runs = run_offsets(hashes)
+            asker = block.select(["block", "use"])
+            yield parcels(asker, hashes[runs[:-1]], np.diff(runs), ranges_by_hop[0])
+
+    return _answered(blocks.mapInArrow(ask, _REQUESTS), ranges_by_hop).withColumn("n", F.lit(n))
 
-    requests = blocks.mapInArrow(ask, _REQUESTS).repartitionById(shards, "shard")
-    return requests.groupBy("shard").applyInArrow(_answers, _ANSWERS).withColumn("n", F.lit(n))
 
+def plan_hops(shards: int) -> list[int]:
+    """The number of hash ranges after each of the fewest hops that reach so many shards."""
+    hops = next(n for n in count(1) if MOST_PARCELS**n >= shards)
+    fan_out = next(width for width in count(1) if width**hops >= shards)
+    return [fan_out**hop for hop in range(1, hops + 1)]
 
-def _requests(block: pa.RecordBatch, n: int, shards: int) -> pa.RecordBatch:
-    hashes = np.sort(next(islice(_ngram_hashes(block), n - 1, None)))
-    runs = run_offsets(hashes)
-    hashes, counts = hashes[runs[:-1]], np.diff(runs).astype(np.uint32)
+
+def parcels(
+    asker: pa.RecordBatch, hashes: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """A request for sorted distinct hashes, in one row for each shard that owns some of them."""
     shard = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
     starts = run_offsets(shard)[:-1]
     gaps = [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, starts[1:])]
     return (
-        block.select(["block", "use"])
-        .take(np.zeros(len(starts), int))
+        asker.take(np.zeros(len(starts), int))
         .append_column("shard", pa.array(shard[starts]))
         .append_column("gaps", pa.array(gaps))
         .append_column("counts", pa.array(map(pack, np.split(counts, starts[1:])), pa.binary()))
     )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
+def _answered(requests: DataFrame, ranges_by_hop: list[int]) -> DataFrame:
+    ranges, *narrower = ranges_by_hop
+    if not narrower:
+        by_shard = requests.repartitionById(ranges, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_answers, _ANSWERS)
+
+    def ask_on(heard: pa.Table) -> pa.Table:
+        hashes, ngram, counts, _ = _opened(heard)
+        distinct = np.empty(ngram.max() + 1, np.uint64)
+        distinct[ngram] = hashes
+        asker = heard.select(["relay", "use"]).rename_columns(["block", "use"]).take([0])
+        totals = np.bincount(ngram, counts).astype(np.int64)
+        return pa.table(parcels(asker.to_batches()[0], distinct, totals, narrower[0]))
+
+    # There are as many relays for each use as shards, so that none has more to merge than a shard.
+    shards, lanes = narrower[-1], narrower[-1] // ranges
+    place = F.col("shard").cast("long") * lanes + F.pmod(F.xxhash64("block"), F.lit(lanes))
+    heard = store(requests.withColumn("relay", place * len(Use) + F.col("use")))
+    relays = heard.repartition(shards, "relay").groupBy("relay")
+    answers = store(_answered(relays.applyInArrow(ask_on, _REQUESTS), narrower))
+    answered = relays.cogroup(answers.repartition(shards, "block").groupBy("block"))
+    return answered.applyInArrow(_handed_back, _ANSWERS)
+
+
+def _opened(requests: pa.Table) -> tuple[np.ndarray, ...]:
+    """All hashes asked for, their ranks and their counts, and how many each request holds."""
     asked = [unpack(gaps.as_py(), np.uint64).cumsum() for gaps in requests["gaps"]]
-    sizes, uses = np.array([len(hashes) for hashes in asked]), requests["use"].to_numpy()
-    ngram = dense_ranks(np.concatenate(asked))
-    counts = np.concatenate([unpack(counts.as_py(), np.uint32) for counts in requests["counts"]])
-    trained = (
-        np.bincount(ngram, counts * np.repeat(uses != Use.SCORED_ONLY, sizes)).astype(np.int64)
-    )
-    retained = np.bincount(ngram, counts * np.repeat(uses == Use.RETAINED, sizes)).astype(np.int64)
-    by_block = np.split(ngram, sizes.cumsum()[:-1])
-    first_row = np.arange(len(requests)) == 0
+    hashes, sizes = np.concatenate(asked), np.array([len(own) for own in asked])
+    return hashes, dense_ranks(hashes), _joined_counts(requests["counts"]), sizes
+
+
+def _joined_counts(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(part.as_py(), np.int64) for part in parts])
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    _, ngram, counts, sizes = _opened(requests)
+    uses = requests["use"].to_numpy()
+    totals = [
+        np.bincount(ngram, counts * np.repeat(counted, sizes)).astype(np.int64)
+        for counted in (uses != Use.SCORED_ONLY, uses == Use.RETAINED)
+    ]
+    return _replies(requests, ngram, sizes, totals, [*map(np.count_nonzero, totals)])
+
+
+def _handed_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's replies, from the answers that it got itself."""
+    _, ngram, _, sizes = _opened(requests)
+    parts = answers.sort_by("shard").select(["trained", "retained"]).columns
+    totals = [None if column.null_count else _joined_counts(column) for column in parts]
+    types = [pc.sum(answers[name]).as_py() for name in ("types", "retained_types")]
+    return _replies(requests, ngram, sizes, totals, types)
+
+
+def _replies(
+    requests: pa.Table, ngram: np.ndarray, sizes: np.ndarray, totals: list, types: list[int]
+) -> pa.Table:
+    """Each request's part of the trained and retained totals. Only tuning needs the second."""
+    (trained, retained), uses = totals, requests["use"].to_numpy()
+    by_block, first_row = np.split(ngram, sizes.cumsum()[:-1]), np.arange(len(requests)) == 0
     for_tuning = [
         pack(retained[own]) if use == Use.DELETED else None for own, use in zip(by_block, uses)
     ]
@@ -159,8 +217,8 @@ def _answers(requests: pa.Table) -> pa.Table:
             "shard": requests["shard"],
             "trained": [pack(trained[own]) for own in by_block],
             "retained": pa.array(for_tuning, pa.binary()),
-            "types": first_row * np.count_nonzero(trained),
-            "retained_types": first_row * np.count_nonzero(retained),
+            "types": first_row * types[0],
+            "retained_types": first_row * types[1],
         }
     )
 
@@ -170,6 +228,5 @@ def counts_at_tokens(block: pa.Table, answers: pa.Table, order: int) -> list[np.
     counts = []
     for n, hashes in zip(range(1, order + 1), _ngram_hashes(block)):
         answered = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
-        by_rank = np.concatenate([unpack(part.as_py(), np.int64) for part in answered])
-        counts.append(by_rank.astype(float)[dense_ranks(hashes)])
+        counts.append(_joined_counts(answered).astype(float)[dense_ranks(hashes)])
     return counts

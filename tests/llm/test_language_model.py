@@ -4,10 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lonepine.llm import language_model
+from lonepine.llm import language_model, ngram_counts
 from lonepine.llm.language_model import FREQUENCY_CLASSES, learn_weights, score_documents
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -31,8 +32,13 @@ def plain_scores(text, training, weights):
     return len(trigrams(text)), known, contexts[()], base, score
 
 
-@pytest.mark.parametrize("tokens_per_task", [10**6, 500], ids=["one shard", "many shards"])
-def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tokens_per_task):
+@pytest.mark.parametrize(
+    ("tokens_per_task", "parcels"),
+    [(10**6, 1024), (500, 1024), (1000, 2)],
+    ids=["one shard", "many shards", "two relays"],
+)
+def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tokens_per_task, parcels):
+    monkeypatch.setattr(ngram_counts, "MOST_PARCELS", parcels)
     learned = []
     monkeypatch.setattr(
         language_model, "learn_weights", lambda *a: learned.append(learn_weights(*a)) or learned[0]
@@ -50,6 +56,14 @@ def test_scores_equal_those_of_plain_counts(spark, monkeypatch, tokens_per_task)
     np.testing.assert_allclose(sorted(scored.fillna(0).collect()), sorted(expected), rtol=1e-9)
 
 
+def test_a_block_sends_few_parcels_however_many_shards_there_are():
+    hops = [ngram_counts.plan_hops(shards) for shards in (0, 1024, 100_000, 10**7)]
+    assert hops == [[1], [1024], [317, 317**2], [216, 216**2, 216**3]]
+    hashes = np.unique(np.random.default_rng(0).integers(0, 2**64, 10**6, np.uint64))
+    asker = pa.record_batch({"block": [0], "use": [1]})
+    assert len(ngram_counts.parcels(asker, hashes, np.ones(len(hashes), int), hops[2][0])) == 317
+
+
 def test_held_out_text_in_the_learned_order_beats_the_unigram_model(spark):
     cycle = [f"w{n}" for n in range(50)] * 2
     rows = [(n, " ".join(cycle[n % 50 : n % 50 + 30]), None) for n in range(200)]
