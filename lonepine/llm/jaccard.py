@@ -3,7 +3,8 @@
 Texts with equal shingle sets become one node. Nodes that agree on a band of MinHash values are
 candidates. Their values are compared a few at a time, and a pair is dropped as soon as its
 posterior probability of reaching the threshold is below the tolerance. The pairs that remain are
-verified on their full sets of shingles, so the join has no false links.
+verified on their full sets of shingles, so the join has no false links. In crowded buckets, the
+texts' rare shingles first rule out the pairs that only share a template.
 """
 
 from __future__ import annotations
@@ -14,14 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.llm.classes import LINK_SUMMARY, classify, connected_components
-from lonepine.llm.minhash import SKETCH, SURVIVORS, ShingleMatcher
+from lonepine.llm.minhash import EXEMPTIONS, SKETCH, SURVIVORS, ShingleMatcher
+from lonepine.llm.rare_shingles import split_crowd
 from lonepine.llm.rows import DOCUMENT_KEY, carry, document_key, release, store
 from lonepine.llm.text import text_function
 from lonepine.llm.tiles import BUCKET, TILE, deal_into_tiles, map_groups, size_buckets
+from lonepine.operators.skew import spread
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SHINGLES_PER_CHUNK = 1 << 20
 
+# What all distinctive members of a bucket have in place of a component. No node has this number.
+DISTINCTIVE = -1
+
+# Turns rows of tiles into the summaries of the links in them.
+Linker = Callable[[DataFrame], DataFrame]
+
 
 def similarity_classes(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) -> DataFrame:
     """Per input row: doc_id, ``class_id``, and ``n_links``, the other rows that are similar to it.
@@ -40,13 +49,13 @@ def deduplicate(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) ->
     return release(single.join(leaders, DOCUMENT_KEY, "left_semi"))
 
 
-def _memberships(docs: DataFrame, matcher: ShingleMatcher, find_links: Callable) -> DataFrame:
+def _memberships(docs: DataFrame, matcher: ShingleMatcher, link_crowds: Callable) -> DataFrame:
     sketch, key = text_function(matcher.sketch, SKETCH), F.struct(*DOCUMENT_KEY)
     with scratch_scope():
         sketched = docs.select("doc_id", *document_key(), sketch("text").alias("sketch"))
         sketched = store(sketched.select("doc_id", *DOCUMENT_KEY, "sketch.*"))
         nodes = store(_distinct_sets(sketched))
-        links = find_links(nodes, docs, matcher)
+        links = _links(nodes, docs, matcher, link_crowds)
         leader = F.when(F.col("node") == F.col("class_node"), key).alias("leader")
         classes = classify(nodes, links).select("digest", "class_id", "n_links", leader)
         leads = key.eqNullSafe(F.col("leader")).alias("leads")
@@ -70,39 +79,74 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _all_links(nodes: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+def _links(
+    nodes: DataFrame, docs: DataFrame, matcher: ShingleMatcher, link_crowds: Callable
+) -> DataFrame:
+    """Link summaries, of which those in crowded buckets are left to ``link_crowds``."""
+    everyone = _band_members(nodes, matcher)
+    is_crowded = (F.col("members") > matcher.texts_per_crowd) | (F.col("open_chunks") > 1)
+    buckets = size_buckets(everyone)
+    members = store(everyone.join(buckets.select(*BUCKET, is_crowded.alias("crowded")), BUCKET))
+    whole_buckets = dict.fromkeys(("low_chunk", "high_chunk", "chunk"), F.lit(0).cast("long"))
+    survivors = _pruned(members.where("not crowded").withColumns(whole_buckets), nodes, matcher)
+    crowd = members.where("crowded").drop("crowded")
+    if crowd.isEmpty():
+        return _verified(survivors, _texts_of(survivors, docs), matcher)
+
+    nodes = store(nodes.join(crowd.select("node").distinct(), "node"))
+    texts = store(_texts_of(nodes.select(*DOCUMENT_KEY).union(survivors[DOCUMENT_KEY]), docs))
+    distinctive, pairs = split_crowd(spread(nodes.join(texts, DOCUMENT_KEY), ["node"]), matcher)
+    paired = _pruned(_tiles_of_pairs(pairs, nodes, buckets.where(is_crowded)), nodes, matcher)
+    crowd = crowd.join(distinctive.withColumn("distinctive", F.lit(DISTINCTIVE)), "node", "left")
+
+    def link(tiles: DataFrame) -> DataFrame:
+        return _verified(_pruned(tiles, nodes, matcher), texts, matcher)
+
+    return _verified(survivors.union(paired), texts, matcher).union(link_crowds(store(crowd), link))
+
+
+def _all_links(crowd: DataFrame, link: Linker) -> DataFrame:
     """Summaries in which every link counts exactly once."""
-    members = _band_members(nodes, matcher)
-    survivors = _pruned(deal_into_tiles(members, size_buckets(members)), nodes, matcher)
-    return _verified(survivors, _texts_of(survivors, docs), matcher)
+    crowd = crowd.withColumn("settled", F.col("distinctive").isNotNull())
+    return link(deal_into_tiles(crowd, size_buckets(crowd)))
 
 
-def _connecting_links(nodes: DataFrame, docs: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+def _connecting_links(crowd: DataFrame, link: Linker) -> DataFrame:
     """Summaries of enough links to give the same classes, in time linear in a crowd of near copies.
 
     Comparing within chunks already connects such a crowd, as each band cuts it differently. Across
-    chunks, only pairs with a member outside the bucket's largest class are then left to compare.
+    chunks, only pairs with a member outside the bucket's largest party are then left to compare. A
+    party is a class, or all the distinctive members.
     """
-    members = _band_members(nodes, matcher)
-    buckets = size_buckets(members)
-    survivors = _pruned(deal_into_tiles(members, buckets, across_chunks=False), nodes, matcher)
-    divided = buckets.where("open_chunks > 1")
+    buckets = size_buckets(crowd)
+    chunks = deal_into_tiles(crowd, buckets, across_chunks=False, keep=["load", "distinctive"])
+    within_chunks, divided = store(link(chunks)), buckets.where("open_chunks > 1")
     if divided.isEmpty():
-        return _verified(survivors, _texts_of(survivors, docs), matcher)
-
-    crowd = store(members.join(divided, BUCKET, "left_semi"))
-    wanted = nodes.join(crowd.select("node").union(survivors.select("node")), "node", "left_semi")
-    texts = store(_texts_of(wanted, docs))
-    within_chunks = store(_verified(survivors, texts, matcher))
+        return within_chunks
 
     components = connected_components(within_chunks.select("node", "root"))
+    crowd = chunks.join(divided, BUCKET, "left_semi").withColumnRenamed("chunk", "compared_in")
     crowd = store(crowd.join(components, "node", "left"))
-    sizes = crowd.dropna().groupBy(*BUCKET, "component").count()
-    largest = store(sizes.groupBy(*BUCKET).agg(F.max_by("component", "count").alias("largest")))
-    settled = (F.col("component") == F.col("largest")).eqNullSafe(True)
+    parties = F.array_compact(F.array("component", "distinctive"))
+    sizes = crowd.withColumn("party", F.explode(parties)).groupBy(*BUCKET, "party").count()
+    largest = store(sizes.groupBy(*BUCKET).agg(F.max_by("party", "count").alias("largest")))
+    settled = F.array_contains(parties, F.col("largest")).eqNullSafe(True)
     crowd = crowd.join(largest, BUCKET, "left").withColumn("settled", settled)
-    across_chunks = _pruned(deal_into_tiles(crowd, size_buckets(crowd)), nodes, matcher)
-    return within_chunks.union(_verified(across_chunks, texts, matcher))
+    return within_chunks.union(link(deal_into_tiles(crowd, size_buckets(crowd), keep=EXEMPTIONS)))
+
+
+def _tiles_of_pairs(pairs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """A tile of two chunks for each pair whose first common band is one of these buckets."""
+    for end in ("low", "high"):
+        pairs = pairs.join(nodes.selectExpr(f"node as {end}", f"bands as {end}_bands"), end)
+    table = F.array_position(F.zip_with("low_bands", "high_bands", lambda a, b: a == b), True) - 1
+    return (
+        pairs.withColumn("table", table.cast("int"))
+        .withColumn("key", F.get("low_bands", "table"))
+        .join(buckets, BUCKET, "left_semi")
+        .withColumn("node", F.explode(F.array("low", "high")))
+        .selectExpr(*BUCKET, "low as low_chunk", "high as high_chunk", "node as chunk", "node")
+    )
 
 
 def _band_members(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
@@ -112,7 +156,8 @@ def _band_members(nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
 
 
 def _pruned(tiles: DataFrame, nodes: DataFrame, matcher: ShingleMatcher) -> DataFrame:
-    numbered = tiles.withColumn("tile", F.xxhash64(*TILE))
+    exemptions = [name for name in EXEMPTIONS if name in tiles.columns]
+    numbered = tiles.select(*TILE, "chunk", "node", *exemptions, F.xxhash64(*TILE).alias("tile"))
     sketches = numbered.join(nodes.drop("digest", "first_id"), "node")
     return store(map_groups(sketches, TILE, "chunk", matcher.prune, SURVIVORS))
 

@@ -34,6 +34,9 @@ BANDS_PER_STEP = 8
 SKETCH = "struct<digest:binary,size:long,bands:array<long>>"
 SURVIVORS = "tile long, node long, copies long, id_key long, text_key long, partners array<long>"
 
+# Columns that tiles may have. Two members with the same value in one are dealt with elsewhere.
+EXEMPTIONS = ("distinctive", "compared_in")
+
 
 @dataclass(frozen=True)
 class ShingleMatcher:
@@ -42,13 +45,17 @@ class ShingleMatcher:
     Words end at ASCII white space, and A to Z count as lower case. A shorter text has one shingle
     of all its words, so null, empty and blank texts are copies of each other. ``tolerance`` is
     both the chance that no band finds a pair at the threshold and the posterior probability below
-    which a candidate is dropped. A task compares at most two chunks of a bucket at a time.
+    which a candidate is dropped. A task compares at most two chunks of a bucket at a time. A bucket
+    of over ``texts_per_crowd`` is filtered by the shingles that at most ``rare_holders`` of such
+    texts have. These three sizes change no result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     tolerance: float = 1e-7
     texts_per_chunk: int = 1024
+    texts_per_crowd: int = 128
+    rare_holders: int = 16
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
@@ -102,8 +109,13 @@ class ShingleMatcher:
             step.copy() for step in np.hsplit(bands.view(np.uint16), self.bands // BANDS_PER_STEP)
         ]
         needed = [self.fewest_matches(n * steps[0].shape[1]) for n in range(1, len(steps) + 1)]
+        # A null becomes NaN, which equals nothing.
+        exemptions = [np.asarray(tiles[name]) for name in EXEMPTIONS if name in tiles.column_names]
 
         def plausible(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            for values in exemptions:
+                differ = values[left] != values[right]
+                left, right = left[differ], right[differ]
             ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
             left, right = left[ratio >= self.threshold], right[ratio >= self.threshold]
             matches = np.zeros(len(left), np.int64)
@@ -136,6 +148,11 @@ class ShingleMatcher:
             links.append(start + pairs[:, _similarities(sets, *pairs) >= self.threshold])
         return summarize_links(tiles, *np.hstack(links))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """Per text, the hashes of its distinct shingles as longs."""
+        sets = self._shingle_sets(texts)
+        return list_array(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles."""
         words, width = Words.of(texts), self.shingle_words

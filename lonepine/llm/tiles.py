@@ -45,7 +45,7 @@ def size_buckets(members: DataFrame) -> DataFrame:
 
 
 def deal_into_tiles(
-    members: DataFrame, buckets: DataFrame, across_chunks: bool = True
+    members: DataFrame, buckets: DataFrame, across_chunks: bool = True, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per ``node`` and tile, or only for the tile of its chunk with itself."""
     settled, draw, open_chunks = F.col("settled"), F.xxhash64("node", "table"), F.col("open_chunks")
@@ -58,7 +58,7 @@ def deal_into_tiles(
         .withColumn("other", other)
         .withColumn("low_chunk", F.least("chunk", "other"))
         .withColumn("high_chunk", F.greatest("chunk", "other"))
-        .select(*TILE, "chunk", "node")
+        .select(*TILE, "chunk", "node", *keep)
     )
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lonepine.llm import jaccard
 from lonepine.llm.arrays import lists_as_rows
 from lonepine.llm.classes import connected_components
 from lonepine.llm.jaccard import deduplicate, similarity_classes
@@ -67,7 +68,7 @@ def test_classes_and_link_counts_are_exact(spark, rows, per_chunk):
 
 
 @pytest.mark.parametrize("per_chunk", [1024, 2], ids=["whole buckets", "tiles"])
-def test_one_row_of_each_class_stays(spark, rows, per_chunk):
+def test_one_row_of_each_class_stays(spark, rows, per_chunk, verified_pairs):
     ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
     members, classes = brute_force_classes(ids, sets, are_similar)
     docs = documents(spark, rows)
@@ -76,6 +77,42 @@ def test_one_row_of_each_class_stays(spark, rows, per_chunk):
         member[1] for member in members
     }
     assert set(kept) <= set(docs.collect())
+    assert len(set(verified_pairs)) == len(verified_pairs)
+
+
+def templated(count):
+    """Texts that share 170 words and have 30 of their own, and a near copy of every tenth."""
+    texts = [f"{prose(0, 170)} {prose(n + 1, 30)}" for n in range(count)]
+    return texts + [f"{text} copied" for text in texts[::10]]
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """Every pair of nodes that reaches the exact verification."""
+    pairs, verify = [], jaccard._verified
+
+    def noting(survivors, *rest):
+        listed = survivors.select("node", F.explode("partners")).collect()
+        pairs.extend(map(frozenset, listed))
+        return verify(survivors, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", noting)
+    return pairs
+
+
+def test_a_crowd_with_a_template_costs_few_verified_pairs_beyond_its_links(spark, verified_pairs):
+    texts = [*templated(400), prose(0, 170)]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    found = similarity_classes(docs, ShingleMatcher(texts_per_crowd=16))
+    expected, _ = brute_force_classes(range(len(texts)), [*map(shingles, texts)], are_similar)
+    assert sorted(found.collect()) == expected and expected[-1][2] == 440
+    assert len(set(verified_pairs)) == len(verified_pairs) < 2 * (440 + 40)
+
+
+def test_templated_texts_are_deduplicated_with_few_pairs_verified_once(spark, verified_pairs):
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(templated(3000))])
+    assert sorted(row.doc_id for row in deduplicate(docs).collect()) == list(range(3000))
+    assert len(set(verified_pairs)) == len(verified_pairs) < 3000
 
 
 def test_tiles_are_bounded_and_skip_pairs_of_settled_members(spark):
