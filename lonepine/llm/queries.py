@@ -15,6 +15,7 @@ from lonepine.llm.chat import ChatTemplate
 from lonepine.llm.hard_negatives import mine_hard_negatives
 from lonepine.llm.jaccard import similarity_classes
 from lonepine.llm.language_model import score_documents
+from lonepine.llm.minhash import ShingleMatcher
 from lonepine.llm.mixing import SourceMix
 from lonepine.llm.quality import QualityModel
 from lonepine.llm.rows import in_fold, store
@@ -41,10 +42,11 @@ def repeating_weights(sources: Sequence[str | None]) -> list[int]:
 STANDARD_MIX = SourceMix(repeating_weights, budget=1.5, most_epochs=2)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, most_examples: int = 20_000) -> DataFrame:
     """Score every document for toxicity, learning no label from the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
-    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    labels = _training_labels(spark, data_dir, "toxic", held_out)
+    model = ToxicityModel.fit(docs, labels, most_examples)
     return _predictions(docs, held_out, model.score("text"))
 
 
@@ -69,9 +71,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return STANDARD_MIX.plan(sizes).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_passages(
+    spark: SparkSession, data_dir: str, suffixes_per_bucket: int = 64_000
+) -> DataFrame:
     """Report what each document loses when all repeated strings of 200 bytes are cut."""
-    marked = find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = find_repeats(docs, suffixes_per_bucket=suffixes_per_bucket)
     removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + span.stop - span.start)
     return marked.select(
         "doc_id",
@@ -119,10 +124,12 @@ def linked_token_pairs(
     return _standard_alignment(spark, data_dir, tokenizer_dir).pair_counts()
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokens_per_task: int = 1_000_000
+) -> DataFrame:
     """Score every document with a trigram model of all but the held-out seventh."""
-    held_out = in_fold(*LANGUAGE_MODEL_FOLD)
-    scored = score_documents(read_table(spark, data_dir, "documents"), training=~held_out)
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    scored = score_documents(docs, training=~held_out, tokens_per_task=tokens_per_task)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
@@ -150,9 +157,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Give every document its class of near copies and the number of documents similar to it."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_table(spark, data_dir, "documents"), ShingleMatcher(threshold))
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ DOCUMENT_KEY = ["id_key", "text_key"]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Per session with writes under way: their number, and the setting from before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = Lock()
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Keep batches of texts small, unless the session has its own limit; they live off the heap."""
@@ -26,14 +32,9 @@ def store(rows: DataFrame) -> DataFrame:
 
     Shuffles of a corpus are as large as the corpus, too large to wait for a garbage collection.
     """
-    spark = rows.sparkSession
-    limit_arrow_batches(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    limit_arrow_batches(rows.sparkSession)
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def document_key() -> list[Column]:
@@ -75,3 +76,21 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
         F.min("label").alias("low"), F.max("label").alias("high")
     )
     return extremes.where("low = high").select("doc_id", F.col("low").cast("int").alias("label"))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this only as a session setting, so the last of several threads restores it."""
+    with _writing_lock:
+        writes, before = _writing.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP)))
+        _writing[spark] = writes + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            writes, before = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = writes - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

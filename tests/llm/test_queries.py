@@ -53,6 +53,13 @@ def test_held_out_labels_are_predicted_and_never_read(
     np.testing.assert_allclose(frame(job(spark, tmp_path), "doc_id").score, scored.score, atol=1e-5)
 
 
+@pytest.mark.parametrize("job", [queries.toxicity_scores, queries.quality_scores])
+def test_no_documents_get_no_scores(spark, sample_dir, tmp_path, job):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, sample_dir, "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    assert job(spark, tmp_path).collect() == []
+
+
 def test_repeated_passages(spark, sample_dir, texts):
     report, encoded = (
         frame(queries.repeated_passages(spark, sample_dir), "doc_id"), [t.encode() for t in texts]
@@ -148,3 +155,16 @@ def test_every_stage_copes_with_odd_rows_and_other_columns(spark, tmp_path, rows
         )
     tokenized = corpus_pipeline.tokenize(spark, docs, tmp_path)
     assert [row.round_trips for row in tokenized.collect()] == [True] * len(rows)
+
+
+@pytest.mark.parametrize("with_good_labels", [True, False])
+def test_the_quality_filter_rejects_odd_rows_like_the_poor_ones(spark, tmp_path, with_good_labels):
+    poor = [(doc_id, 0) for doc_id in range(1000, 1007)]
+    labels = poor + [(n, 1) for n in range(30) if with_good_labels]
+    spark.createDataFrame(labels, ["doc_id", "quality"]).write.parquet(f"{tmp_path}/labels.parquet")
+    # Null, blank and one-word texts are labelled poor; the odd text of many words is left out.
+    odd = [row for row in odd_rows() if row[0] != 1007]
+    docs = documents(spark, odd + [(n, prose(n), "a") for n in range(30)])
+    kept = corpus_pipeline.keep_good_documents(spark, docs, tmp_path).collect()
+    expected = [None, None, -5, -5, 2000, 2000, 2000, *range(30)] if with_good_labels else []
+    assert [row.doc_id for row in kept] == expected
