@@ -21,7 +21,10 @@ from lonepine.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labels of poor documents, all stay."""
+    """Drop what the quality classifier rejects.
+
+    Without labels of poor documents all stay, and with labels of poor ones alone all go.
+    """
     return docs.where(quality_model(spark, docs, sf_dir).score("text") >= 0.5)
 
 
@@ -43,7 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, none for a null text, and whether they decode to the text."""
+    """Give each row's token ids, none for a null text, and whether they decode to the text.
+
+    Of the other columns, only doc_id and source are kept.
+    """
     coded = docs.select(
         "doc_id", "source", "text", standard_codec(spark).round_trip("text").alias("coded")
     )
