@@ -25,6 +25,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(utc_day(ts))
 
 
+def utc_midnight(date: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * MINUTES_PER_DAY * 60)
+
+
 def utc_year(ts: Column | str) -> Column:
     return F.year(utc_date(ts))
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.symbols import canonical_symbol
-from lonepine.functions.times import MINUTES_PER_DAY, interval_start, utc_date
+from lonepine.functions.times import MINUTES_PER_DAY, interval_start, utc_date, utc_midnight
 from lonepine.functions.values import is_finite
+from lonepine.operators.pruning import only_keys, only_since
 from lonepine.operators.skew import attach
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import BAR_VALUES
@@ -40,8 +41,8 @@ def named_symbols(spark: SparkSession, symbols: Sequence[str]) -> DataFrame:
 
 
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose symbol is in ``symbols``, a table of distinct symbols."""
-    return attach(rows, symbols, ["symbol"], "left_semi")
+    """The rows whose symbol is in ``symbols``, by a filter on the scan if those are few."""
+    return only_keys(rows, symbols, "symbol")
 
 
 def bar_requests(watchlist: DataFrame) -> DataFrame:
@@ -97,13 +98,15 @@ def finish_bars(parts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 def bars_for_requests(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     """The bars of every request.
 
-    Only trades of the days that some request reaches are shuffled, and they are aggregated once,
-    into bars of the finest interval. A symbol that is asked for in many ways costs hardly more.
+    A first scan of the requested symbols finds their trading days. The second reads each symbol
+    only from the earliest day that a request reaches. Those trades are aggregated once, into bars
+    of the finest interval, so a symbol that is asked for in many ways costs hardly more.
     """
-    priced = ticks.where(is_finite("price")).withColumn("day", utc_date("ts"))
-    days = count_days_back(priced.select(*TRADING_DAY).distinct())
+    priced = only_symbols(ticks, requests.select("symbol").distinct()).where(is_finite("price"))
+    days = count_days_back(priced.select("symbol", utc_date("ts").alias("day")).distinct())
     wanted = materialize(requests_by_day(days, requests))
-    trades = distinct_trades(attach(priced, wanted, TRADING_DAY, "left_semi"), ["ts", "quantity"])
+    starts = wanted.groupBy("symbol").agg(utc_midnight(F.min("day")).alias("since"))
+    trades = distinct_trades(only_since(ticks, starts, "symbol", "ts"), ["ts", "quantity"])
     fine = partial_bars(trades, ["symbol", interval_start("ts", FINEST_MINUTES).alias("bar_start")])
     return coarsen_for_requests(fine, wanted)
 

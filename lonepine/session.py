@@ -14,6 +14,9 @@ ROWS_PER_TASK = "spark.lonepine.rowsPerTask"
 BROADCAST_BYTES = "spark.lonepine.broadcastBytes"
 TABLE_BUCKETS = "spark.lonepine.tableBuckets"
 KEPT_VERSIONS = "spark.lonepine.keptVersions"
+PREDICATE_KEYS = "spark.lonepine.predicateKeys"
+FOREST_CACHE_BYTES = "spark.lonepine.forestCacheBytes"
+STREAM_SALTS = "spark.lonepine.streamSalts"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +57,21 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def predicate_keys(spark: SparkSession) -> int:
+    """The length up to which a list of keys becomes a predicate instead of being joined."""
+    return int(spark.conf.get(PREDICATE_KEYS, "10000"))
+
+
+def forest_cache_bytes(spark: SparkSession) -> int:
+    """The memory in which a Python worker keeps the forests it fetched; 0 if it must fetch none."""
+    return int(spark.conf.get(FOREST_CACHE_BYTES, str(128 << 20)))
+
+
+def stream_salts(spark: SparkSession) -> int:
+    """The number of tasks that one group of a stream is spread over for scoring."""
+    return max(1, int(spark.conf.get(STREAM_SALTS, "8")))
+
+
 def table_buckets(spark: SparkSession) -> int:
     """The number of partitions that a new bucketed table gets."""
     return int(spark.conf.get(TABLE_BUCKETS, "16"))

@@ -49,7 +49,10 @@ def read_table(
 ) -> DataFrame:
     """Read a market table with its declared schema, or any other table with its own."""
     path = table_path(data_dir, name, file_format)
-    return spark.read.load(path, file_format, SCHEMAS.get(name), **options)
+    rows = spark.read.load(path, file_format, SCHEMAS.get(name), **options)
+    # Spark puts the columns that a table is partitioned by last.
+    declared = re.findall(r"(\w+) \w+", SCHEMAS.get(name, "")) or rows.columns
+    return rows if declared == rows.columns else rows.select(*declared)
 
 
 def stream_table(

@@ -92,6 +92,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(result: DataFrame, column: str = "") -> dict[str, int]:
+    """Run a plan, and count the files and rows that its scans with this column really read."""
+    result.collect()
+    counts, waiting = {"files": 0, "rows": 0}, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += map(children.apply, range(children.size()))
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec" and column in node.output().toString():
+            counts["files"] += node.metrics().apply("numFiles").value()
+            counts["rows"] += node.metrics().apply("numOutputRows").value()
+    return counts
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [
