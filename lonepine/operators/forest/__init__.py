@@ -1,5 +1,5 @@
 """Isolation forests, one for each group of a table.
 
-``training`` and ``scoring`` decide what Spark samples, shuffles and broadcasts. ``growth`` and
-``walk`` are the two NumPy kernels that their tasks run, always on a bounded number of rows.
+``training``, ``scoring`` and ``routes`` decide what Spark samples, shuffles and broadcasts.
+``growth`` and ``walk`` are the two NumPy kernels that their tasks run, on a bounded number of rows.
 """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
+from dataclasses import replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -16,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from lonepine.operators.forest.growth import NODE_COLUMNS, NODE_FIELDS
 from lonepine.operators.forest.params import Features, ForestParams
+from lonepine.operators.pruning import only_keys
 from lonepine.operators.skew import attach
-from lonepine.session import broadcast_bytes
-from lonepine.sources.scratch import discard, materialize
+from lonepine.session import broadcast_bytes, table_buckets
+from lonepine.sources.scratch import discard, materialize, materialize_partitioned
 
 BYTES_PER_NODE = 48
 
@@ -26,6 +29,10 @@ BYTES_PER_NODE = 48
 TREE_FIELDS = "tree_no int, nodes binary"
 NODE_RECORD = np.dtype(list(zip(NODE_COLUMNS, ("<i4", "<i8", "<i4", "<f8", "<i8"))))
 
+# A forest's address is the hash of its keys, which also picks the shelf that it lies on.
+ADDRESS, SHELF = "forest_address", "forest_shelf"
+SHELF_BYTES, ROW_GROUP_BYTES = 16 << 20, 1 << 20
+
 # Gets what was shipped for a group and the rows to be scored; gives the group's nodes, if any.
 Unpacker = Callable[[pa.Table, pa.Table], "pa.Table | None"]
 
@@ -54,6 +61,10 @@ class Forests:
         """The keys of the groups that have a forest."""
         return self.source.select(*self.keys).distinct()
 
+    def typed_keys(self) -> list[Column]:
+        """Another table's keys in the types that they have here, so that they hash alike."""
+        return [F.col(k).try_cast(self.source.schema[k].dataType).alias(k) for k in self.keys]
+
     def trees(self) -> DataFrame:
         """The nodes as rows of ``keys`` and ``TREE_FIELDS``. A tree may fill more than one."""
         nodes, keys = self.nodes(), self.keys
@@ -71,9 +82,12 @@ class Forests:
         forests.params = self.params
         return forests
 
+    def shelved(self) -> ShelvedForests:
+        return ShelvedForests(self)
+
     def for_many_batches(self) -> Forests:
-        """Do once what scoring would do for every batch: broadcast the forests, or pack them."""
-        return self if self.broadcast is not None else self.stored()
+        """Prepare once for scoring batch after batch: broadcast the forests, or shelve them."""
+        return self if self.broadcast is not None else self.shelved()
 
     def release(self) -> None:
         """Free what was set up for scoring. Plans that use these forests must have finished."""
@@ -88,6 +102,10 @@ class Forests:
         """An upper bound on the number of trees in any one forest."""
         return self.source.select("tree_no").distinct().count()
 
+    def near(self, rows: DataFrame) -> Forests:
+        """At least the forests of these rows, without files that are known to hold none of them."""
+        return self
+
     def shipment_to(self, groups: DataFrame | None) -> tuple[DataFrame, Unpacker]:
         """The shipment for these groups alone, if given, so that a small batch costs little."""
         needed = copy(self)
@@ -117,11 +135,18 @@ class PackedForests(Forests):
         schema = StructType(
             [*self.source.select(*self.keys).schema, *StructType.fromDDL(NODE_FIELDS)]
         )
-        return self.source.mapInArrow(partial(_unpack, keys=self.keys), schema)
+        return self.trees().mapInArrow(partial(_unpack, keys=self.keys), schema)
 
     def node_bound(self) -> int:
         return (self.source.agg(F.sum(F.length("nodes"))).first()[0] or 0) // NODE_RECORD.itemsize
 
+    def first(self, trees: int) -> PackedForests:
+        """The smaller forests that consist of the first ``trees`` of these."""
+        fewer = self.source.where(F.col("tree_no") < trees)
+        forests = PackedForests(fewer, self.keys, self.features, self.standard)
+        forests.params = self.params and replace(self.params, trees=trees)
+        return forests
+
 
 class StoredForests(PackedForests):
     """Packed forests in a written table of their own."""
@@ -134,6 +159,41 @@ class StoredForests(PackedForests):
         discard(self.source)
 
 
+class ShelvedForests(StoredForests):
+    """Stored forests that can be found by their keys, without reading any of the others.
+
+    Each shelf is a folder of bounded size, in which the trees are sorted by their address.
+    """
+
+    broadcast = None
+
+    def __init__(self, forests: Forests):
+        super().__init__(forests.trees(), forests.keys, forests.features, forests.standard)
+        needed = math.ceil(forests.node_bound() * NODE_RECORD.itemsize / SHELF_BYTES)
+        self.shelves = max(needed, table_buckets(self.source.sparkSession))
+        placed = self.source.withColumns({name: self.place()[name] for name in (ADDRESS, SHELF)})
+        placed = placed.repartitionById(self.shelves, SHELF).sortWithinPartitions(SHELF, ADDRESS)
+        self.source = materialize_partitioned(placed, SHELF, ROW_GROUP_BYTES)
+        self.params = forests.params
+
+    def place(self) -> Column:
+        """The ``ADDRESS`` and ``SHELF`` of the forest that a row with these keys belongs to."""
+        address = F.xxhash64(F.lit(0), *self.typed_keys())
+        shelf = F.pmod(address, F.lit(self.shelves)).cast("int")
+        return F.struct(address.alias(ADDRESS), shelf.alias(SHELF))
+
+    def trees(self) -> DataFrame:
+        return self.source.drop(ADDRESS, SHELF)
+
+    def shelved(self) -> ShelvedForests:
+        return self
+
+    def near(self, rows: DataFrame) -> Forests:
+        shelves = rows.select(self.place()[SHELF].alias(SHELF)).distinct()
+        trees = only_keys(self.source, shelves, SHELF).drop(ADDRESS, SHELF)
+        return PackedForests(trees, self.keys, self.features, self.standard)
+
+
 def node_depth(node_no: Column | str = "node_no") -> Column:
     """The number of steps from the root to a node."""
     return F.length(F.bin(node_no)) - 1

@@ -1,49 +1,38 @@
 """Scoring: bring each row together with its group's forests.
 
-Forests that are small in total are broadcast, and the rows stay where they are. Otherwise rows
-and forests are cogrouped, with crowded groups cut into shards, and a stream is joined to them in
-parcels. Each way, a row without a forest or usable features gets nulls.
+Forests that are small in total are broadcast, and the rows stay where they are. Larger ones are
+cogrouped with a table's rows, with crowded groups cut into shards. For a stream or a series of
+batches they are shelved once, and tasks fetch and cache just those that they need. Each way, a row
+without a forest or usable features gets nulls.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lonepine.operators.forest import routes
 from lonepine.operators.forest.model import (
     TREE_FIELDS,
     Forests,
     PackedForests,
-    Unpacker,
+    ShelvedForests,
     pack_trees,
-    rows_by_key,
-    unpack_trees,
 )
 from lonepine.operators.forest.params import Features
+from lonepine.operators.forest.shelves import tasks_can_fetch
 from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
-from lonepine.operators.skew import (
-    SHARD,
-    attach,
-    map_groups,
-    plain_columns,
-    present_and_crowded_groups,
-    repeat_per_shard,
-    shard,
-    split_crowded,
-    spread,
-    union_all,
-)
+from lonepine.operators.skew import attach, map_groups, present_and_crowded_groups, split_crowded
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
@@ -51,7 +40,6 @@ from lonepine.sources.scratch import materialize
 VALUES_PER_ROW = 10
 
 Measure = Callable[[Forest, np.ndarray], list]
-Appender = Callable[[pa.Table, Iterable[tuple[Forest, np.ndarray]]], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -76,9 +64,24 @@ def mean_paths_of_first(forests: Forests, tree_counts: Mapping[str, int]) -> Rea
     return Reading(forests, fields, lambda forest, points: [*forest.mean_paths(points, counts).T])
 
 
-def baseline_paths(forests: Forests) -> Reading:
-    """``baseline_path``, and ``relative_path``: how it compares with a typical one."""
-    return Reading(forests, "baseline_path double, relative_path double", _relative_paths)
+def baseline_paths(
+    forests: Forests, name: str = "baseline_path", relative_name: str = "relative_path"
+) -> Reading:
+    """The mean path length, and how it compares with a typical one."""
+    return Reading(forests, f"{name} double, {relative_name} double", _relative_paths)
+
+
+def feature_credits(forests: Forests) -> Reading:
+    """How much each feature shortens the mean path: ``credit_<column>``, an array for a vector.
+
+    A step from a node to its child credits the feature that it tests with the steps that it saves
+    beyond itself. The credits add up to the path expected at the roots minus the path found.
+    """
+    features = forests.features
+    if features.vector_size is None:
+        fields = ", ".join(f"`credit_{name}` double" for name in features.columns)
+        return Reading(forests, fields, lambda forest, points: [*forest.credits(points).T])
+    return Reading(forests, f"`credit_{features.columns[0]}` array<double>", _credit_lists)
 
 
 def score(rows: DataFrame, forests: Forests) -> DataFrame:
@@ -153,128 +156,46 @@ def score_steps(forests: Forests) -> DataFrame:
 
 def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
     """Append the columns of all ``readings``, whose forests must be grouped by the same keys."""
-    first = readings[0].forests
-    if any(reading.forests.keys != first.keys for reading in readings):
+    sets = [reading.forests for reading in readings]
+    first = sets[0]
+    if any(forests.keys != first.keys for forests in sets):
         raise ValueError("forests that are applied together must have the same keys")
     added = [StructType.fromDDL(reading.fields) for reading in readings]
     schema = StructType([*rows.schema, *(field for fields in added for field in fields)])
-    appenders = [
-        partial(_append, features=r.forests.features, measure=r.measure, added=to_arrow_schema(a))
-        for r, a in zip(readings, added)
-    ]
+    passes = _passes(readings, added)
     per_tree = sum(reading.forests.tree_bound() for reading in readings if reading.per_tree)
     limit = math.ceil(rows_per_task(rows.sparkSession) / max(1, per_tree / VALUES_PER_ROW))
+
     training = first.training if isinstance(first, FittedForests) else None
     if training is not None and training.rows is rows and first.keys and not per_tree:
         # These rows must be grouped to grow the trees anyway, and their groups are counted.
-        crowded = training.crowded
-        shipments = [training.shipment_for(reading.forests) for reading in readings]
-    elif all(reading.forests.broadcast is not None for reading in readings):
-        return _in_place(rows, readings, appenders, schema, limit)
-    elif rows.isStreaming:
-        return _in_parcels(rows, readings, appenders, schema, limit)
-    else:
-        present, crowded = present_and_crowded_groups(rows, first.keys, limit)
-        shipments = [reading.forests.shipment_to(present) for reading in readings]
-    return _cogrouped(rows, readings, appenders, schema, shipments, crowded)
-
-
-def _in_place(
-    rows: DataFrame,
-    readings: Sequence[Reading],
-    appenders: Sequence[Appender],
-    schema: StructType,
-    limit: int,
-) -> DataFrame:
-    keys = readings[0].forests.keys
-    models = [(reading.forests.broadcast, reading.forests.standard) for reading in readings]
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @cache
-        def forest_of(model: int, key: tuple) -> Forest | None:
-            nodes, standard = models[model]
-            return Forest(nodes.value[key], standard) if key in nodes.value else None
-
-        for piece in (b.slice(at, limit) for b in batches for at in range(0, len(b), limit)):
-            table = pa.Table.from_batches([piece])
-            groups = rows_by_key(table, keys).items()
-            for model, append in enumerate(appenders):
-                table = append(table, [(forest_of(model, key), at) for key, at in groups])
-            yield from table.to_batches()
-
-    return rows.mapInArrow(score_batches, schema)
-
-
-def _in_parcels(
-    rows: DataFrame,
-    readings: Sequence[Reading],
-    appenders: Sequence[Appender],
-    schema: StructType,
-    limit: int,
-) -> DataFrame:
-    """Join bounded parcels of one group's rows to its trees, as a stream cannot be cogrouped."""
-    keys, standard = readings[0].forests.keys, [reading.forests.standard for reading in readings]
-    row_schema, result_schema = to_arrow_schema(rows.schema), to_arrow_schema(schema)
-
-    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (b.slice(at, limit) for b in batches for at in range(0, len(b), limit)):
-            for at in rows_by_key(pa.Table.from_batches([piece]), keys).values():
-                parcel = [piece.take(at).serialize().to_pybytes()]
-                yield piece.take(at[:1]).append_column("_parcel", parcel).select([*keys, "_parcel"])
-
-    def score_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel, *shipped in (row for batch in batches for row in zip(*batch.columns)):
-            table = pa.table(pa.ipc.read_record_batch(pa.py_buffer(parcel.as_py()), row_schema))
-            for trees, append, is_standard in zip(shipped, appenders, standard):
-                forest = Forest(unpack_trees(trees.values), is_standard) if trees.is_valid else None
-                table = append(table, [(forest, np.arange(table.num_rows))])
-            yield from table.cast(result_schema).to_batches()
-
-    group = F.struct(*(keys or [F.lit(0)])).alias("_group")
-    parcels = rows.mapInArrow(wrap, rows.select(*keys).schema.toNullable().add("_parcel", "binary"))
-    parcels = parcels.select(group, "_parcel")
-    for model, reading in enumerate(readings):
-        trees = F.collect_list("nodes").alias(f"_trees_{model}")
-        forests = reading.forests.stored().trees().groupBy(group).agg(trees)
-        parcels = parcels.join(forests.hint("merge"), "_group", "left")
-    return parcels.drop("_group").mapInArrow(score_parcels, schema)
-
-
-def _cogrouped(
-    rows: DataFrame,
-    readings: Sequence[Reading],
-    appenders: Sequence[Appender],
-    schema: StructType,
-    shipments: Sequence[tuple[DataFrame, Unpacker]],
-    crowded: DataFrame | None,
-) -> DataFrame:
-    keys, features = readings[0].forests.keys, readings[0].forests.features
-    parts, unpackers = zip(*shipments)
-    standard = [reading.forests.standard for reading in readings]
-    arrow_schema = to_arrow_schema(schema)
-
-    def score_shard(table: pa.Table, shipped: pa.Table) -> pa.Table:
-        if table.num_rows == 0:
-            return arrow_schema.empty_table()
-        table = table.drop_columns(SHARD)
-        for model, (unpack, append) in enumerate(zip(unpackers, appenders)):
-            own = shipped.filter(pc.equal(shipped["_model"], model)) if len(shipped) else shipped
-            nodes = unpack(own, table)
-            forest = None if nodes is None else Forest(nodes, standard[model])
-            table = append(table, [(forest, np.arange(table.num_rows))])
-        return table.cast(arrow_schema)
-
-    shipped = union_all(part.withColumn("_model", F.lit(n)) for n, part in enumerate(parts))
-    if crowded is not None:
-        # Without this, the one task that holds a hot group's forest would write all its copies.
-        shipped = spread(shipped, shipped.columns)
-    shipped = repeat_per_shard(shipped, keys, crowded)
-    # Both sides often stem from one table; fresh aliases keep Spark from confusing their columns.
-    shipped = shipped.select(*(F.col(name).alias(name) for name in shipped.columns))
-    group = [*keys, SHARD]
-    shards = shard(rows, keys, crowded, [*plain_columns(rows), *features.columns])
-    shards = spread(shards, group).groupBy(*group)
-    return shards.cogroup(spread(shipped, group).groupBy(*group)).applyInArrow(score_shard, schema)
+        shipments = [training.shipment_for(forests) for forests in sets]
+        return routes.cogrouped(rows, passes, schema, shipments, training.crowded)
+    if all(forests.broadcast is not None for forests in sets):
+        return routes.in_place(rows, passes, schema, limit)
+    are_shelved = all(isinstance(forests, ShelvedForests) for forests in sets)
+    if (are_shelved or rows.isStreaming) and tasks_can_fetch(rows.sparkSession):
+        return routes.looked_up(rows, passes, schema, limit)
+    if rows.isStreaming:
+        return routes.joined_in_parcels(rows, passes, schema, limit)
+    present, crowded = present_and_crowded_groups(rows, first.keys, limit)
+    shipments = [forests.near(rows).shipment_to(present) for forests in sets]
+    return routes.cogrouped(rows, passes, schema, shipments, crowded)
+
+
+def _passes(readings: Sequence[Reading], added: Sequence[StructType]) -> list[routes.Pass]:
+    return [
+        routes.Pass(
+            reading.forests,
+            partial(
+                _append,
+                features=reading.forests.features,
+                measure=reading.measure,
+                added=to_arrow_schema(fields),
+            ),
+        )
+        for reading, fields in zip(readings, added)
+    ]
 
 
 def _append(
@@ -321,6 +242,10 @@ def _paths(forest: Forest, points: np.ndarray) -> list:
     return [_lists_of(pa.record_batch(columns).to_struct_array(), forest.trees)]
 
 
+def _credit_lists(forest: Forest, points: np.ndarray) -> list:
+    return [_lists_of(pa.array(forest.credits(points).ravel()), points.shape[1])]
+
+
 def _running_means(forest: Forest, points: np.ndarray) -> list:
     means = forest.mean_paths(points, range(1, forest.trees + 1))
     return [_lists_of(pa.array(means.ravel()), forest.trees)]

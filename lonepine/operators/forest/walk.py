@@ -88,6 +88,11 @@ class Forest:
         totals = np.cumsum([self._total_units(points, *block) for block in blocks], axis=0)
         return totals.T * self.unit / tree_counts
 
+    def credits(self, points: np.ndarray) -> np.ndarray:
+        """For each point and feature, how much the splits on that feature shorten its mean path."""
+        blocks = np.array_split(points, 1 + len(points) * self.trees // WALK_BLOCK)
+        return np.concatenate([self._summed_credits(block) for block in blocks]) / self.trees
+
     def steps(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
         """Trees on one feature as a step function: where each step starts, and its path units."""
         if (first, last) not in self._steps:
@@ -99,6 +104,18 @@ class Forest:
             self._steps[first, last] = edge[settled], total[settled]
         return self._steps[first, last]
 
+    def _summed_credits(self, points: np.ndarray) -> np.ndarray:
+        """At any node, ``path_length`` is the path to be expected; a step's credit is its fall."""
+        at = np.tile(np.arange(self.trees), (len(points), 1))
+        numbers, totals = points.ravel(), np.zeros(points.size)
+        row_start = np.arange(len(points))[:, None] * points.shape[1]
+        for _ in range(self.depth.max()):
+            tested = row_start + self.feature[at]
+            parent, at = at, self.next[at] + (numbers[tested] >= self.threshold[at])
+            saved = self.path_length[parent] - self.path_length[at]
+            totals += np.bincount(tested.ravel(), saved.ravel(), points.size)
+        return totals.reshape(points.shape)
+
     def _total_units(self, points: np.ndarray, first: int, last: int) -> np.ndarray:
         if points.shape[1] == 1:
             starts, totals = self.steps(first, last)

@@ -13,9 +13,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lonepine.sources.files import ScratchFolder
+from lonepine.sources.files import ScratchFolder, SharedPath
 
 _folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 _scopes: ContextVar[tuple[list[ScratchFolder], ...]] = ContextVar("scratch_scopes", default=())
@@ -43,17 +43,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table is removed when the application ends, or earlier by a :func:`scratch_scope`.
     """
-    if rows in _folder_of:
-        return rows
+    return rows if rows in _folder_of else _written(rows, rows.write)
+
+
+def materialize_partitioned(rows: DataFrame, column: str, row_group_bytes: int) -> DataFrame:
+    """The same with a folder for each value of ``column``, which must be the last one."""
+    writer = rows.write.partitionBy(column).option("parquet.block.size", row_group_bytes)
+    return _written(rows, writer)
+
+
+def materialize_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """The same in hash buckets, so that no join on ``column`` has to shuffle this table.
+
+    Spark learns of buckets only through its catalog, where the table is listed just for a moment.
+    """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(str(folder))
-    folder.remove_at_exit()
-    if scopes := _scopes.get():
-        scopes[-1].append(folder)
-    stored = spark.read.schema(rows.schema).parquet(str(folder))
-    _folder_of[stored] = folder
-    return stored
+    name = folder.name.replace("-", "_")
+    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+    writer.saveAsTable(name, "parquet", path=str(folder))
+    try:
+        return _registered(spark.table(name), folder)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def stored_folder(materialized: DataFrame) -> SharedPath:
+    return _folder_of[materialized]
 
 
 def stored_bytes(materialized: DataFrame) -> int:
@@ -97,3 +113,18 @@ def outliving_scope(rows: DataFrame) -> DataFrame:
         if outer:
             outer[-1].append(folder)
     return stored
+
+
+def _written(rows: DataFrame, writer: DataFrameWriter) -> DataFrame:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    writer.parquet(str(folder))
+    return _registered(spark.read.schema(rows.schema).parquet(str(folder)), folder)
+
+
+def _registered(stored: DataFrame, folder: ScratchFolder) -> DataFrame:
+    folder.remove_at_exit()
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
+    _folder_of[stored] = folder
+    return stored

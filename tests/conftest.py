@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs run sooner without the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             TABLE_BUCKETS: "4",
         },
     )
