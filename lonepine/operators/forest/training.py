@@ -3,11 +3,15 @@
 An ordinary group is its own pool. A forest draws at most ``trees * sample_size`` different rows
 however large its group is, so a crowded group is thinned to those that can be drawn before it is
 shuffled. Thinning only saves work: the forest is the same with or without it.
+
+Where there are fewer forests than tasks, one task only draws a forest's samples, and ranges of its
+trees are grown by others. That changes no node either.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -31,19 +35,28 @@ from lonepine.operators.forest.sampling import (
     row_seeds,
 )
 from lonepine.operators.skew import (
+    SHORT_LIST,
     WEIGHT,
+    TableFunction,
     attach,
-    crowded_groups,
+    counted_and_crowded_groups,
     map_groups,
     row_weight,
     split_crowded,
     tally,
     union_all,
 )
+from lonepine.session import shuffle_partitions
 
 COPIES = "_copies"
 POPULATION = "_population"
 
+# A task grows its trees together, so it should get no more sampled values than the second number.
+# With fewer than the first, it is not worth starting.
+FEWEST_VALUES_PER_RANGE, MOST_VALUES_PER_RANGE = 1 << 12, 1 << 21
+
+RANGE_FIELDS = "_first_tree int, _seeds binary, _samples binary"
+
 
 class TrainingSet:
     """Rows from which any number of forests can be fitted, one per group of ``keys``.
@@ -62,7 +75,8 @@ class TrainingSet:
         id_column: str | None = None,
     ):
         self.rows, self.keys, self.features = rows, tuple(keys), features
-        self.id_column, self.crowded = id_column, crowded_groups(rows, keys)
+        self.group_count, self.crowded = counted_and_crowded_groups(rows, keys)
+        self.id_column = id_column
         self._weigh(weight)
 
     def reweighted(self, weight: str) -> TrainingSet:
@@ -124,20 +138,29 @@ class FittedForests(Forests):
         self.training, self.grower, self.params = training, grower, grower.params
 
     def nodes(self) -> DataFrame:
-        return map_groups(self.source, self.keys, self.grower.grow, NODE_FIELDS)
+        return self._grown(lambda nodes: nodes, NODE_FIELDS)
 
     def trees(self) -> DataFrame:
-        grower = self.grower
-        return map_groups(
-            self.source, self.keys, lambda pool: pack_trees(grower.grow(pool)), TREE_FIELDS
-        )
+        return self._grown(pack_trees, TREE_FIELDS)
+
+    def ranges_per_forest(self) -> int:
+        """How many tasks share a forest's trees: enough to keep all busy and none overfull."""
+        trees = self.params.trees - self.grower.first_tree
+        values = trees * self.params.sample_size * self.features.width
+        idle = shuffle_partitions(self.source.sparkSession) // max(1, self.training.group_count)
+        wanted = min(idle, values // FEWEST_VALUES_PER_RANGE)
+        return min(trees, max(wanted, math.ceil(values / MOST_VALUES_PER_RANGE)))
 
     def shipment(self) -> tuple[DataFrame, Unpacker]:
+        if not self.keys:
+            return super().shipment()
         grower = self.grower
         return self.source, lambda pool, _: grower.grow(pool) if pool.num_rows else None
 
     def node_bound(self) -> int:
-        groups = self.groups().count() if self.keys else 1
+        groups = self.training.group_count
+        if groups > SHORT_LIST:
+            groups = self.groups().count()
         return groups * self.params.trees * (2 << height_limit(self.params.sample_size))
 
     def tree_bound(self) -> int:
@@ -153,6 +176,15 @@ class FittedForests(Forests):
         listing = partial(self.grower.list_samples, columns=columns)
         return map_groups(self.source, self.keys, listing, fields)
 
+    def _grown(self, finish: TableFunction, fields: str) -> DataFrame:
+        grower, keys, ranges = self.grower, self.keys, self.ranges_per_forest()
+        if ranges <= 1:
+            return map_groups(self.source, keys, lambda pool: finish(grower.grow(pool)), fields)
+        drawn = map_groups(self.source, keys, partial(grower.draw_ranges, ranges), RANGE_FIELDS)
+        return map_groups(
+            drawn, keys, lambda part: finish(grower.grow_range(part)), fields, ["_first_tree"]
+        )
+
 
 @dataclass(frozen=True)
 class Grower:
@@ -166,14 +198,27 @@ class Grower:
 
     def grow(self, pool: pa.Table, weight: str | None = COPIES) -> pa.Table | None:
         """The group's nodes, or None if it has no usable row."""
-        points = self.features.matrix(pool) + 0.0
-        copies = pool[weight].to_numpy() if weight else np.ones(len(points), np.int64)
-        usable = np.flatnonzero(np.isfinite(points).all(axis=1) & (copies > 0))
-        if len(usable) == 0:
-            return None
-        samples, seeds = (part[self.first_tree :] for part in self._draw(pool, usable, copies))
-        nodes = grow(points[samples], seeds, height_limit(samples.shape[1]), self.params.standard)
-        return nodes.set_column(0, "tree_no", [nodes["tree_no"].to_numpy() + self.first_tree])
+        sampled = self._sample(pool, weight)
+        return sampled and self._grow(*sampled, self.first_tree)
+
+    def draw_ranges(self, ranges: int, pool: pa.Table) -> pa.Table:
+        """The samples and seeds of the group's trees, in so many rows of ``RANGE_FIELDS``."""
+        samples, seeds = self._sample(pool, COPIES)
+        parts = np.array_split(np.arange(len(seeds)), ranges)
+        return pa.table(
+            {
+                "_first_tree": [self.first_tree + trees[0] for trees in parts],
+                "_seeds": [seeds[trees].tobytes() for trees in parts],
+                "_samples": [samples[trees].tobytes() for trees in parts],
+            }
+        )
+
+    def grow_range(self, drawn: pa.Table) -> pa.Table:
+        """The nodes of the trees in one such row."""
+        (row,) = drawn.to_pylist()
+        seeds = np.frombuffer(row["_seeds"], np.uint64)
+        samples = np.frombuffer(row["_samples"]).reshape(len(seeds), -1, self.features.width)
+        return self._grow(samples, seeds, row["_first_tree"])
 
     def thin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of distinct rows that know their group's population, those that trees can draw."""
@@ -195,6 +240,20 @@ class Grower:
         numbers = [tree_no.ravel(), place.ravel() + 1]
         return pa.table([*numbers, *drawn.columns], names=["tree_no", "draw_no", *columns])
 
+    def _sample(self, pool: pa.Table, weight: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """The points of each tree that is to be grown, and its seed."""
+        points = self.features.matrix(pool) + 0.0
+        copies = pool[weight].to_numpy() if weight else np.ones(len(points), np.int64)
+        usable = np.flatnonzero(np.isfinite(points).all(axis=1) & (copies > 0))
+        if len(usable) == 0:
+            return None
+        samples, seeds = (part[self.first_tree :] for part in self._draw(pool, usable, copies))
+        return points[samples], seeds
+
+    def _grow(self, samples: np.ndarray, seeds: np.ndarray, first_tree: int) -> pa.Table:
+        nodes = grow(samples, seeds, height_limit(samples.shape[1]), self.params.standard)
+        return nodes.set_column(0, "tree_no", [nodes["tree_no"].to_numpy() + first_tree])
+
     def _draw(
         self, pool: pa.Table, usable: np.ndarray, copies: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

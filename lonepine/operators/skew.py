@@ -63,6 +63,16 @@ def crowded_groups(
     return shortlist(_crowded(_shard_counts(rows, keys, limit)))
 
 
+def counted_and_crowded_groups(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[int, DataFrame | None]:
+    """From one count: the number of groups, as far as a short list goes, and the crowded ones."""
+    counts = _shard_counts(rows, keys)
+    largest = counts.orderBy(F.desc(SHARDS)).limit(SHORT_LIST + 1).toArrow()
+    crowded = largest.filter(largest[SHARDS].to_numpy() > 1)
+    return len(largest), _listed_or_stored(crowded, _crowded(counts))
+
+
 def present_and_crowded_groups(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:
@@ -73,10 +83,7 @@ def present_and_crowded_groups(
 
 def shortlist(table: DataFrame) -> DataFrame | None:
     """Compute a table that is most likely short, ready to be attached; None if it is empty."""
-    listed = table.limit(SHORT_LIST + 1).toArrow()
-    if len(listed) > SHORT_LIST:
-        return materialize(table)
-    return table.sparkSession.createDataFrame(listed, table.schema) if len(listed) else None
+    return _listed_or_stored(table.limit(SHORT_LIST + 1).toArrow(), table)
 
 
 def split_crowded(
@@ -165,6 +172,12 @@ def map_groups(
     return spread(rows, group_by).groupBy(*group_by).applyInArrow(with_keys, schema)
 
 
+def _listed_or_stored(start: pa.Table, table: DataFrame) -> DataFrame | None:
+    if len(start) > SHORT_LIST:
+        return materialize(table)
+    return table.sparkSession.createDataFrame(start, table.schema) if len(start) else None
+
+
 def _shard_counts(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     shards = F.ceil(F.count("*") / (limit or rows_per_task(rows.sparkSession))).cast("int")
     return rows.groupBy(*keys).agg(shards.alias(SHARDS))

@@ -10,18 +10,19 @@ from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import (
     Reading,
     baseline_paths,
+    feature_credits,
     mean_path,
     score,
     score_and_keep,
     take_readings,
     tree_paths,
 )
-from lonepine.operators.forest.training import TrainingSet
+from lonepine.operators.forest.training import FittedForests, TrainingSet
 from lonepine.operators.forest.whole_trees import grow_whole_trees
 from lonepine.operators.labels import flag_highest_scores, train_and_detect
 from lonepine.session import BROADCAST_BYTES, ROWS_PER_TASK
 from lonepine.sources.scratch import materialize
-from tests.plain_forest import plain_mean_paths, trees_of
+from tests.plain_forest import plain_mean_paths, trees_of, unfinished_steps
 from tests.support import assert_same_rows, frame, physical_plan
 
 X, XY = Features(("x",)), Features(("x", "y"))
@@ -175,3 +176,29 @@ def test_rows_of_weight_zero_take_no_part_in_training(points, small_tasks):
     held_out = score(rows, TrainingSet(rows, ["g"], X).reweighted("trains").fit(SMALL))
     filtered = score(rows, TrainingSet(rows.where("trains = 1"), ["g"], X).fit(SMALL))
     assert_same_rows(held_out, filtered, tolerance=0)
+
+
+@pytest.mark.parametrize(("keys", "first_tree"), [([], 0), (["g"], 30)])
+def test_few_forests_are_grown_in_many_tasks_to_the_same_nodes(
+    points, monkeypatch, keys, first_tree
+):
+    forests = TrainingSet(points.where("g = 0"), keys, XY).fit(ForestParams(100, 512), first_tree)
+    in_ranges = materialize(forests.nodes().withColumn("task", F.spark_partition_id()))
+    assert forests.ranges_per_forest() == 8 and in_ranges.select("task").distinct().count() >= 4
+    monkeypatch.setattr(FittedForests, "ranges_per_forest", lambda _: 1)
+    assert_same_rows(in_ranges.drop("task"), forests.nodes(), tolerance=0)
+
+
+def test_many_forests_are_split_only_if_they_are_huge(points):
+    training = TrainingSet(points, ["id"], XY)
+    assert training.fit(ForestParams(200, 1024)).ranges_per_forest() == 1
+    assert training.fit(ForestParams(10_000, 4096)).ranges_per_forest() == 40
+
+
+def test_credits_add_up_and_single_out_the_odd_feature(spark):
+    rows = spark.range(200).selectExpr("id", "array(sin(id), if(id = 7, 99, cos(3 * id))) as v")
+    forests = TrainingSet(rows, [], Features(("v",), 2)).fit().stored()
+    explained = frame(take_readings(rows, mean_path(forests), feature_credits(forests)), "id")
+    credits = np.stack(explained.credit_v)
+    np.testing.assert_allclose(credits.sum(1), unfinished_steps(200) - explained.avg_path_length)
+    assert credits[7, 1] > 5 and abs(credits[7, 0]) < 1
