@@ -1,11 +1,12 @@
 """Live jobs on Structured Streaming.
 
-Each comes in two forms. A builder such as ``keep_hourly_bars(ticks, folder)`` takes any streaming
+Each comes in two forms. A builder such as ``keep_bars(ticks, folder)`` takes any streaming
 DataFrame and returns a ``LiveJob`` to start. A ``stream_*`` function takes a session and a data
 folder, lets that job work off what has arrived there and returns its table; given an interval
 ``every``, it keeps running instead.
 
 Rows count however late they come, so no watermark could bound the memory of a state store. What a
 job must remember is kept in its output tables instead, partitioned by time, and a batch opens
-only the partitions that its own rows fall in.
+only the partitions that its own rows fall in. Spark's own state holds just what is small per
+symbol: running statistics, and the clocks that close bars.
 """

@@ -15,6 +15,9 @@ from lonepine.sources.scratch import scratch_scope
 
 POLL_INTERVAL = "60 seconds"
 
+# A stream takes its first batch at once, and at this interval it never gets to a second.
+ENDLESS_INTERVAL = "100000 days"
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -35,19 +38,20 @@ class LiveJob:
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
-        return self._finish(self._start_on_backlog())
+        return self._finish(self._start_all(availableNow=True))
 
     def step(self) -> DataFrame:
-        """Stop as soon as each stream has committed one batch, however much input is left."""
-        return self._finish(self._start_on_backlog(), lambda query: query.lastProgress is not None)
+        """Let each stream commit exactly one batch, however much input is left, and stop."""
+        queries = self._start_all(processingTime=ENDLESS_INTERVAL)
+        return self._finish(queries, lambda query: query.lastProgress is not None)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Catch up, or with an interval keep going until the queries are stopped."""
         return self.catch_up() if every is None else self._finish(self.start(every))
 
-    def _start_on_backlog(self) -> list[StreamingQuery]:
+    def _start_all(self, **trigger: str | bool) -> list[StreamingQuery]:
         writers = [*self.writers, *(writer for writer, _ in self.slow_writers)]
-        return [writer.trigger(availableNow=True).start() for writer in writers]
+        return [writer.trigger(**trigger).start() for writer in writers]
 
     def _finish(
         self,

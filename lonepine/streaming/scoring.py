@@ -123,15 +123,16 @@ def stream_sink(
 ) -> DataFrame:
     """Store every scored poll, and account for what was stored per symbol and day.
 
-    The job stops after its first batch and resumes from its checkpoint, so a folder that it could
-    not recover from shows at the start rather than after an outage.
+    The job stops after a single file and takes the rest after a restart from its checkpoint, so a
+    folder that it could not recover from shows at the start rather than after an outage.
     """
     folder = output_folder(spark, output_dir, "sink")
-    polls = stream_table(spark, data_dir, "poll_bars")
-    job = store_scored_polls(polls, main_forests(spark, data_dir, model_dir), folder)
-    job.step()
+    forests = main_forests(spark, data_dir, model_dir).for_many_batches()
+    file_by_file = stream_table(spark, data_dir, "poll_bars", maxFilesPerTrigger="1")
+    store_scored_polls(file_by_file, forests, folder).step()
     return (
-        job.run(every)
+        store_scored_polls(stream_table(spark, data_dir, "poll_bars"), forests, folder)
+        .run(every)
         .groupBy("symbol", utc_date("polled_at").alias("poll_date"))
         .agg(
             F.count_distinct("poll_id").alias("polls"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,19 @@ from lonepine.functions.values import finite_or_null, is_finite
 from lonepine.operators.bars import distinct_trades, finish_bars, merge_partial_bars, partial_bars
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.polls import score_batch
+from lonepine.operators.skew import attach, union_all
 from lonepine.operators.summary import basic_statistics
 from lonepine.plans.common import main_forests
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import SCHEMAS, SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch
+from lonepine.streaming.symbol_clock import DUE, STRAY, SymbolClock
 
 BAR_MINUTES = 60
 MOST_MINUTES_LATE = 60
 MOST_MINUTES_EARLY = 5
+CLOCK = SymbolClock(wait_minutes=BAR_MINUTES + MOST_MINUTES_LATE)
 LIVE_BAR_KEY = ("symbol", "bar_start")
 
 TRADE_TYPE = "struct<ts timestamp, tick_id bigint, price double>"
@@ -103,19 +108,32 @@ def keep_bars(ticks: DataFrame, folder: str, minutes: int = BAR_MINUTES) -> Live
 
 
 def stream_closed_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    idle_minutes: float | None = None,
 ) -> DataFrame:
-    """The hourly bars that are final, because no punctual trade can change them any more."""
+    """The hourly bars that are final, because no punctual trade can change them any more.
+
+    That is so once three trades of the bar's own symbol lie an hour past its end. A job that keeps
+    running can also close the last bars of a symbol that has been silent for ``idle_minutes``.
+    """
+    if idle_minutes and every is None:
+        raise ValueError("only a job that keeps running can tell that a symbol is idle")
     ticks = stream_table(spark, data_dir, "trade_ticks")
-    return publish_closed_bars(ticks, output_folder(spark, output_dir, "closed-bars")).run(every)
+    folder = output_folder(spark, output_dir, "closed-bars")
+    return publish_closed_bars(ticks, folder, replace(CLOCK, idle_minutes=idle_minutes)).run(every)
 
 
-def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
+def publish_closed_bars(ticks: DataFrame, folder: str, clock: SymbolClock = CLOCK) -> LiveJob:
     """Publish each bar once and never revise it, for consumers that cannot take corrections.
 
-    A bar moves from ``open/bars`` to ``closed_bars`` once the feed is an hour past its end. Every
-    trade is in one of the two, or in ``quarantine`` with its reason: it has no price, was reported
-    too late or before it happened, or its bar was published already. Files may come in any order.
+    A bar moves from ``open/bars`` to ``closed_bars`` when its symbol's ``clock`` says that it is
+    due, and a batch reads only the days of those bars and of its own trades. Every trade is in one
+    of the two, or in ``quarantine`` with its reason: it has no price, was reported too late or
+    before it happened, lies far ahead of its symbol, or its bar was published already. Files may
+    come in any order.
     """
     spark, key = ticks.sparkSession, list(LIVE_BAR_KEY)
     open_bars = LiveBars(spark, f"{folder}/open")
@@ -124,25 +142,29 @@ def publish_closed_bars(ticks: DataFrame, folder: str) -> LiveJob:
     )
     quarantine = BatchLog(spark, f"{folder}/quarantine", QUARANTINE_FIELDS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        early = more_than_minutes_apart("reported_at", "ts", MOST_MINUTES_EARLY)
-        checked = batch.withColumn("reason", _fault().when(early, "dated after its report"))
-        new = open_bars.uncounted(checked.where("reason is null"))
-        in_time = materialize(closed.unseen(new, key))
-        missed = new.join(in_time, "tick_id", "left_anti")
-        missed = missed.select(*batch.columns, F.lit("bar already published").alias("reason"))
-        quarantine.write(batch_id, lambda: checked.where("reason is not null").union(missed))
+    def take_in(trades: DataFrame, strays: DataFrame, batch_id: int) -> None:
+        new = attach(open_bars.uncounted(trades.where("reason is null")), strays, key, "left")
+        is_stray = F.col("verdict").isNotNull()
+        in_time = materialize(closed.unseen(new.where(~is_stray), key))
+        reason = F.when(is_stray, "far ahead of its symbol").otherwise("bar already published")
+        missed = new.join(in_time, "tick_id", "left_anti").select(*ticks.columns, reason)
+        quarantine.write(batch_id, lambda: trades.where("reason is not null").union(missed))
         open_bars.count(in_time, batch_id)
 
-        # The newest trade's bar is always still open, so the open bars know how far the feed is.
-        waiting = open_bars.table.read()
-        clock = F.unix_seconds(waiting.select(F.max("last_trade.ts")).scalar())
-        age = clock - F.unix_seconds("bar_start")
-        due = materialize(waiting.where(age >= 60 * (BAR_MINUTES + MOST_MINUTES_LATE)))
-        closed.insert_new(due, key)
-        open_bars.table.put(due.limit(0), removed=due)
-
-    return LiveJob([for_each_batch(ticks, folder, handle)], closed.read)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch, verdict = materialize(batch), F.col("verdict")
+        trades = batch.where(verdict.isNull()).select(*checked.columns)
+        take_in(trades, batch.where(verdict == STRAY).select(*key, "verdict"), batch_id)
+        due = batch.where(verdict == DUE).select(*key)
+        final = materialize(open_bars.table.read_near(due).join(due, key, "left_semi"))
+        closed.insert_new(final, key)
+        open_bars.table.put(final.limit(0), removed=final)
+
+    early = more_than_minutes_apart("reported_at", "ts", MOST_MINUTES_EARLY)
+    checked = ticks.withColumn("reason", _fault().when(early, "dated after its report"))
+    credible = checked.where("reason is null")
+    verdicts = clock.verdicts(credible.withColumn("bar_start", interval_start("ts", BAR_MINUTES)))
+    return LiveJob([for_each_batch(union_all([checked, verdicts]), folder, handle)], closed.read)
 
 
 def stream_ticks_to_scores(

@@ -25,8 +25,12 @@ _CREDIBLE_TRADES = f"""(
     SELECT * FROM {_PUNCTUAL_TRADES} WHERE epoch_us(ts) - epoch_us(reported_at) <= 300000000)"""
 
 CLOSED_BARS_SQL = f"""
-SELECT * FROM {_hourly_bars(_CREDIBLE_TRADES)}
-WHERE epoch_ms(bar_start) + 2 * 3600000 <= (SELECT epoch_ms(max(ts)) FROM {_CREDIBLE_TRADES})"""
+WITH clocks AS (
+    SELECT symbol, ts AS reached FROM {_CREDIBLE_TRADES}
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) = 3
+)
+SELECT bars.* FROM {_hourly_bars(_CREDIBLE_TRADES)} bars JOIN clocks USING (symbol)
+WHERE epoch_us(bar_start) + 2 * 3600000000 <= epoch_us(reached)"""
 
 SCORED_REQUESTS_SQL = f"""
 WITH bars AS ({REQUESTED_BARS_SQL})

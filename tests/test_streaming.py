@@ -1,7 +1,6 @@
 """Live jobs end with the same result in any arrival order and across stops and failures."""
 
 import shutil
-import time
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -162,12 +161,20 @@ def test_a_job_stopped_before_the_input_ends_finishes_later(spark, odd_dir, tmp_
     list(deliveries(odd_dir, tmp_path / "in", "poll_bars", pieces=3))
     feed = stream_table(spark, tmp_path / "in", "poll_bars", maxFilesPerTrigger="1")
     forests = saved_forests(spark, odd_dir, "main")
-    job = scoring.store_scored_polls(feed, forests, tmp_path / "out", lambda *_: time.sleep(1))
+    job = scoring.store_scored_polls(feed, forests, tmp_path / "out")
     at_the_stop = job.step().count()
     stored = sum(run_sql(scoring_sql.STORED_POLL_COUNTS_SQL, odd_dir)["stored_rows"].to_pylist())
     assert 0 < at_the_stop < job.catch_up().count() == stored
 
 
+def test_the_sink_stops_after_one_file_and_finishes_after_a_restart(spark, odd_dir, tmp_path):
+    list(deliveries(odd_dir, tmp_path / "in", "poll_bars", pieces=3))
+    result = scoring.stream_sink(spark, tmp_path / "in", tmp_path / "out")
+    assert_matches_sql(result, scoring_sql.STORED_POLL_COUNTS_SQL, odd_dir)
+    table = VersionedTable(spark, f"{tmp_path}/out/scored_polls")
+    assert table.version == 2 and 0 < table.read(1).count() < table.read().count() / 2
+
+
 def test_a_restart_without_input_stores_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         result = scoring.stream_sink(spark, odd_dir, tmp_path)
