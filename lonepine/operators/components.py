@@ -1,7 +1,8 @@
 """Z-scores and principal components, with separate means and axes for each group.
 
 Spark reduces every group to its moments and does the projection. Only the small correlation
-matrices pass through NumPy, for their eigenvectors. Rows must be finite in all features.
+matrices pass through NumPy, for their eigenvectors. Rows must be finite in all features. These
+are numeric columns or one vector, which gets an array wherever a column would get a number.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import TOLERANCE
+from lonepine.operators.forest.params import Features
 from lonepine.operators.skew import attach
-from lonepine.operators.summary import moments
+from lonepine.operators.summary import is_wide, moments
 
 # 1% of normally distributed points in a plane lie further out than this squared distance.
 OUTLYING_DISTANCE_SQ = 9.21
@@ -23,20 +25,29 @@ OUTLYING_DISTANCE_SQ = 9.21
 AXES_TYPE = "array<struct<eigenvalue double, variance_share double, loadings array<double>>>"
 
 
-def standardize(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Add ``z_<feature>``, by the group's population deviation. A constant feature gives 0."""
+def standardize(
+    rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str]
+) -> DataFrame:
+    """Add ``z_<column>``, by the group's population deviation. A constant feature gives 0."""
+    features = Features.of(features)
     scales = moments(rows, keys, features).select(*keys, "means", "deviations")
+
+    def z_score(value: Column, place: Column | int) -> Column:
+        return _ratio(value - F.col("means")[place], F.col("deviations")[place])
+
     z_scores = (
-        _ratio(F.col(name) - F.col("means")[i], F.col("deviations")[i]).alias(f"z_{name}")
-        for i, name in enumerate(features)
+        F.transform(name, z_score) if features.vector_size else z_score(F.col(name), place)
+        for place, name in enumerate(features.columns)
     )
-    return attach(rows, scales, keys).select(*rows.columns, *z_scores)
+    named = (z.alias(f"z_{name}") for z, name in zip(z_scores, features.columns))
+    return attach(rows, scales, keys).select(*rows.columns, *named)
 
 
 def principal_components(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], count: int = 2
+    rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str], count: int = 2
 ) -> DataFrame:
-    """One row per group and ``component`` that carries variance, with ``load_<feature>``."""
+    """One row per group and ``component`` that carries variance, with ``load_<column>``."""
+    features, loadings = Features.of(features), F.col("axis.loadings")
     axes = _with_axes(rows, keys, features, count).select(
         *keys, F.posexplode("axes").alias("place", "axis")
     )
@@ -45,44 +56,63 @@ def principal_components(
         (F.col("place") + 1).alias("component"),
         "axis.eigenvalue",
         "axis.variance_share",
-        *(F.col("axis.loadings")[i].alias(f"load_{name}") for i, name in enumerate(features)),
+        *(
+            (loadings if features.vector_size else loadings[i]).alias(f"load_{name}")
+            for i, name in enumerate(features.columns)
+        ),
     )
 
 
 def project(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], count: int = 2
+    rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str], count: int = 2
 ) -> DataFrame:
     """Add the z-scores' coordinates ``pc1``, ``pc2``, ... on the group's first components.
 
     ``distance_sq`` is the squared distance from the centre, in deviations along each of them.
     """
+    features = Features.of(features)
     model = _with_axes(rows, keys, features, count)
-    # Scaling and rotation are folded into one factor per feature, so that a row costs little.
-    constants = {f"_mean{i}": F.col("means")[i] for i in range(len(features))}
-    coordinates, distance_sq = {}, F.lit(0.0)
+    along = _along_by_arrays if is_wide(features) else _along_by_columns
+    constants, coordinates, distance_sq = {}, {}, F.lit(0.0)
     for place in range(count):
         name, axis = f"pc{place + 1}", F.col("axes")[place]
-        terms = []
-        for i, feature in enumerate(features):
-            constants[f"_{name}_{i}"] = _ratio(axis["loadings"][i], F.col("deviations")[i])
-            terms.append((F.col(feature) - F.col(f"_mean{i}")) * F.col(f"_{name}_{i}"))
-        constants[f"_{name}_precision"] = _ratio(F.lit(1.0), axis["eigenvalue"])
-        coordinates[name] = sum(terms)
+        coordinates[name], needed = along(features, axis["loadings"], name)
+        constants |= needed | {f"_{name}_precision": _ratio(F.lit(1.0), axis["eigenvalue"])}
         distance_sq += F.pow(name, 2) * F.col(f"_{name}_precision")
     projected = attach(rows, model.withColumns(constants).select(*keys, *constants), keys)
     projected = projected.withColumns(coordinates)
     return projected.select(*rows.columns, *coordinates, distance_sq.alias("distance_sq"))
 
 
+def _along_by_columns(features: Features, loadings: Column, name: str) -> tuple[Column, dict]:
+    """A row's coordinate, and the group's constants that it needs.
+
+    Scaling and rotation are folded into one factor per feature, so that a row costs little.
+    """
+    constants, terms = {}, []
+    for i, feature in enumerate(features.columns):
+        constants[f"_mean{i}"] = F.col("means")[i]
+        constants[f"_{name}_{i}"] = _ratio(loadings[i], F.col("deviations")[i])
+        terms.append((F.col(feature) - F.col(f"_mean{i}")) * F.col(f"_{name}_{i}"))
+    return sum(terms), constants
+
+
+def _along_by_arrays(features: Features, loadings: Column, name: str) -> tuple[Column, dict]:
+    """The same in a plan whose size does not depend on the number of features."""
+    constants = {"_means": F.col("means"), f"_{name}": F.zip_with(loadings, "deviations", _ratio)}
+    terms = F.transform(
+        features.array(), lambda x, i: (x - F.get("_means", i)) * F.get(f"_{name}", i)
+    )
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), constants
+
+
 def _ratio(dividend: Column, divisor: Column) -> Column:
     """0 where the divisor is 0, as for a constant feature."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
-def _with_axes(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], count: int
-) -> DataFrame:
-    width = len(features)
+def _with_axes(rows: DataFrame, keys: Sequence[str], features: Features, count: int) -> DataFrame:
+    width = features.width
     if not 1 <= count <= width:
         raise ValueError(f"{width} features have no {count} principal components")
 

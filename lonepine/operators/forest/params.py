@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +55,10 @@ class Features:
         if not self.columns or (self.vector_size is not None and len(self.columns) != 1):
             raise ValueError("features are one or more numeric columns, or exactly one vector")
 
+    @classmethod
+    def of(cls, features: Features | Sequence[str]) -> Features:
+        return features if isinstance(features, Features) else cls(tuple(features))
+
     @property
     def width(self) -> int:
         return self.vector_size or len(self.columns)
@@ -66,6 +71,11 @@ class Features:
         right_size = vector.isNotNull() & (F.size(vector) == self.vector_size)
         return right_size & F.forall(vector, is_finite)
 
+    def array(self) -> Column:
+        """All features of a row as one array of doubles."""
+        listed = F.col(self.columns[0]) if self.vector_size else F.array(*self.columns)
+        return listed.cast("array<double>")
+
     def matrix(self, rows: pa.Table) -> np.ndarray:
         """One line of doubles per row, with NaN for whatever is absent."""
         if self.vector_size is None:

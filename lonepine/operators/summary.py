@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import is_finite
+from lonepine.operators.forest.params import Features
+from lonepine.operators.gram import gram_covariances
 from lonepine.operators.quantiles import QUARTILES, quantiles
 
+# Up to this many columns, Spark's own aggregates are faster than a detour through matrices.
+MOST_NARROW_FEATURES = 8
+
 
 def basic_statistics(value: Column) -> list[Column]:
     """Aggregates for count, mean, sample deviation and extremes, all of which merge."""
@@ -38,45 +43,63 @@ def describe(
     )
 
 
-def moments(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+def is_wide(features: Features) -> bool:
+    return features.vector_size is not None or features.width > MOST_NARROW_FEATURES
+
+
+def moments(rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str]) -> DataFrame:
     """Per group of finite rows: ``n``, and the arrays ``means`` and population ``deviations``.
 
     ``correlations`` is the Pearson matrix, row after row, with null for constant features.
     """
-    covariances = {}
-    for a, b in combinations_with_replacement(features, 2):
-        covariances[a, b] = covariances[b, a] = F.var_pop(a) if a == b else F.covar_pop(a, b)
-    deviations = (
-        F.when(F.min(name) < F.max(name), F.sqrt(covariances[name, name])).otherwise(0.0)
-        for name in features
-    )
-    gathered = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, features)).alias("means"),
-        F.array(*deviations).alias("deviations"),
-        F.array(*(covariances[pair] for pair in product(features, repeat=2))).alias("_covariances"),
-    )
+    features = Features.of(features)
+    gather = gram_covariances if is_wide(features) else _aggregated_covariances
 
     def correlation(covariance: Column, cell: Column) -> Column:
-        row, column = (cell / len(features)).cast("int"), cell % len(features)
+        row, column = _row_and_column(cell, features.width)
         ratio = F.try_divide(covariance, F.get("deviations", row) * F.get("deviations", column))
         bounded = F.when((row == column) | (F.abs(ratio) > 1), F.signum(ratio)).otherwise(ratio)
         return F.when(is_finite(ratio), bounded)
 
-    correlations = F.transform("_covariances", correlation)
-    return gathered.withColumn("correlations", correlations).drop("_covariances").where("n > 0")
+    correlations = F.transform("covariances", correlation)
+    return gather(rows, keys, features).withColumn("correlations", correlations).drop("covariances")
+
 
+def correlation_matrix(
+    rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str]
+) -> DataFrame:
+    """One row per group and ordered pair of features. ``rows`` must be finite in all of them.
 
-def correlation_matrix(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per group and ordered pair of features. ``rows`` must be finite in all of them."""
-    first, second = (F.lit(list(names)) for names in zip(*product(features, repeat=2)))
+    Columns are listed by name, and the parts of a vector by their position from 0.
+    """
+    features = Features.of(features)
     cells = moments(rows, keys, features).select(
         *keys, "n", F.posexplode("correlations").alias("_cell", "correlation")
     )
-    return cells.select(
-        *keys,
-        F.get(first, "_cell").alias("feature_a"),
-        F.get(second, "_cell").alias("feature_b"),
-        "n",
-        "correlation",
+    first, second = (
+        place if features.vector_size else F.get(F.lit(list(features.columns)), place)
+        for place in _row_and_column(F.col("_cell"), features.width)
+    )
+    pair = first.alias("feature_a"), second.alias("feature_b")
+    return cells.select(*keys, *pair, "n", "correlation")
+
+
+def _row_and_column(cell: Column, width: int) -> tuple[Column, Column]:
+    return (cell / width).cast("int"), cell % width
+
+
+def _aggregated_covariances(rows: DataFrame, keys: Sequence[str], features: Features) -> DataFrame:
+    names, covariances = features.columns, {}
+    for a, b in combinations_with_replacement(names, 2):
+        covariances[a, b] = covariances[b, a] = F.var_pop(a) if a == b else F.covar_pop(a, b)
+    deviations = (
+        F.when(F.min(name) < F.max(name), F.sqrt(covariances[name, name])).otherwise(0.0)
+        for name in names
+    )
+    gathered = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, names)).alias("means"),
+        F.array(*deviations).alias("deviations"),
+        F.array(*(covariances[pair] for pair in product(names, repeat=2))).alias("covariances"),
     )
+    return gathered.where("n > 0")
