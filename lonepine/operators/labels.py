@@ -159,9 +159,8 @@ def flag_highest_scores(
     the same aggregate finds the named ``spans`` of other path columns for :func:`label_by_span`.
     """
     scored = scored.withColumn("baseline_score", raw_score("relative_path")).drop("relative_path")
-    scored = _with_cutoff(
-        scored, forests, "baseline_score", 1 - contamination, accuracy, weight, spans
-    )
+    found = cutoffs(scored, forests, "baseline_score", 1 - contamination, accuracy, weight, spans)
+    scored = attach(scored, found, forests.keys, "left")
     above = F.col("baseline_score") > F.col("cutoff")
     return scored.withColumn("baseline_label", label_when(above))
 
@@ -178,23 +177,23 @@ def flag_shortest_paths(
 
     Cut-offs and spans are taken per group and value of the columns ``within``.
     """
-    scored = _with_cutoff(
-        scored, forests, "baseline_path", contamination, None, weight, spans, within
-    )
+    found = cutoffs(scored, forests, "baseline_path", contamination, None, weight, spans, within)
+    scored = attach(scored, found, [*forests.keys, *within], "left")
     below = F.col("baseline_path") < F.col("cutoff") - TOLERANCE
     return scored.withColumn("baseline_label", label_when(below))
 
 
-def _with_cutoff(
+def cutoffs(
     scored: DataFrame,
     forests: Forests,
     value: str,
     fraction: float,
-    accuracy: int | None,
-    weight: str | None,
-    spans: Spans,
+    accuracy: int | None = None,
+    weight: str | None = None,
+    spans: Spans = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
+    """Per group, the ``cutoff`` that a ``fraction`` of a value read off the forests lies below."""
     if not 0 < fraction < 1:
         raise ValueError("contamination must lie between 0 and 1")
     keys, spans = [*forests.keys, *within], spans or {}
@@ -204,15 +203,15 @@ def _with_cutoff(
             F.sum(row_weight(weight)).alias(WEIGHT),
             *(_extremes(path).alias(name) for name, path in spans.items()),
         )
-        cutoffs = steps.groupBy(*keys).agg(
+        found = steps.groupBy(*keys).agg(
             F.percentile(value, fraction, F.col(WEIGHT)).alias("cutoff"),
             *(_span(F.col(name)).alias(name) for name in spans),
         )
     elif weight is None and not spans:
-        cutoffs = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy)
+        found = quantiles(scored, keys, [value], {"cutoff": fraction}, accuracy)
     else:
         raise ValueError("weights and spans need exact cut-offs of forests on one feature")
-    return attach(scored, cutoffs.select(*keys, "cutoff", *spans), keys, "left")
+    return found.select(*keys, "cutoff", *spans)
 
 
 def _extremes(path: Column | str) -> Column:
