@@ -20,7 +20,7 @@ from lonepine.streaming.live_job import POLL_INTERVAL
 
 Job = Callable[..., DataFrame]
 
-# The option for each plain argument that a job may have.
+# The option for each plain argument that a job may have. Any further number gets one of its name.
 OPTIONS = {
     "output_dir": ("--output", {"help": "folder for the job's tables"}),
     "model_dir": ("--model", {"help": "use the forests that a training job wrote there"}),
@@ -30,6 +30,7 @@ OPTIONS = {
     "lookback": ("--lookback", {"choices": list(LOOKBACK_DAYS)}),
     "bar_interval": ("--bar-interval", {"choices": list(INTERVAL_MINUTES)}),
     "bar_minutes": ("--bar-minutes", {"type": int, "help": "the length of a bar"}),
+    "idle_minutes": ("--idle-minutes", {"type": float, "help": "close a silent symbol's bars"}),
     "newest_only": ("--newest-only", {"action": "store_true", "help": "only the newest bars"}),
 }
 
@@ -87,19 +88,24 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         for argument, (flag, details) in OPTIONS.items():
             if argument in accepted:
                 command.add_argument(flag, dest=argument, default=argparse.SUPPRESS, **details)
-        for argument, fields in SETTINGS.items():
-            for field in fields if argument in accepted else ():
-                default = getattr(accepted[argument].default, field)
-                command.add_argument(
-                    f"--{field.replace('_', '-')}",
-                    type=int,
-                    nargs="+" if isinstance(default, tuple) else None,
-                    default=default,
-                    help=f"default: {default}",
-                )
+        for argument, parameter in accepted.items():
+            for field in SETTINGS.get(argument, ()):
+                _add_numbers(command, field, getattr(parameter.default, field))
+            if argument not in OPTIONS and type(parameter.default) in (int, float):
+                _add_numbers(command, argument, parameter.default)
     return parser
 
 
+def _add_numbers(command: argparse.ArgumentParser, name: str, default: float | tuple) -> None:
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=float if isinstance(default, float) else int,
+        nargs="+" if isinstance(default, tuple) else None,
+        default=default,
+        help=f"default: {default}",
+    )
+
+
 def _job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     given, arguments = vars(options), {}
     for name, parameter in inspect.signature(options.job).parameters.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lonepine.ml import IsolationForestModel
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
@@ -25,6 +26,8 @@ MAIN_SPAN = {"main_span": "avg_path_length"}
 OPEN = Features(("open",))
 MAIN_PARAMS = ForestParams(trees=100, sample_size=512)
 
+EMBEDDING = Features(("embedding",), vector_size=64)
+
 # Sketched quantiles are off by at most one rank in this many rows.
 SKETCH_ACCURACY = 5_000
 
@@ -81,15 +84,18 @@ def main_forests(
 ) -> Forests:
     """The forests that a training job wrote to ``model_dir``, or else the saved main ones.
 
-    ``model_dir`` is that job's output folder, or the store ``forests`` inside it.
+    ``model_dir`` is the output folder of a training or tuning job, or the store ``forests`` in it.
     """
     if model_dir is None:
         return saved_forests(spark, data_dir, "main", features)
-    nested = SharedPath(spark, model_dir) / "forests"
-    store = ForestStore(spark, str(nested if nested.exists() else model_dir))
-    if store.features != OPEN or store.standard:
+    tuned, nested = (SharedPath(spark, model_dir) / name for name in ("model", "forests"))
+    if tuned.exists():
+        forests = IsolationForestModel.load(str(tuned)).forests
+    else:
+        forests = ForestStore(spark, str(nested if nested.exists() else model_dir)).load()
+    if (forests.keys, forests.features, forests.standard) != (SYMBOL, OPEN, False):
         raise ValueError(f"{model_dir} does not hold main forests on the opening price")
-    return Forests(store.load().source, SYMBOL, features)
+    return Forests(forests.source, SYMBOL, features)
 
 
 def history_ranges(history: DataFrame, forests: Forests) -> DataFrame:

@@ -44,6 +44,12 @@ def min_max_scaled(raw: str, within: str = "symbol") -> str:
     return f"({raw} - {low}) / CASE WHEN {high} = {low} THEN 1 ELSE {high} - {low} END"
 
 
+def unfinished_steps(size: str) -> str:
+    """The further steps it would take to isolate one of so many rows; 0 for an absent node."""
+    return f"""CASE WHEN {size} >= 2
+        THEN 2 * (ln({size} - 1) + 0.5772156649) - 2 * ({size} - 1) / {size} ELSE 0 END"""
+
+
 def tree_paths(rows: str, forest: str, features: str = "open") -> str:
     """Per distinct symbol and ``features`` in ``rows``, and per tree: where the path ends."""
     return f"""(
@@ -59,9 +65,7 @@ def tree_paths(rows: str, forest: str, features: str = "open") -> str:
             WHERE threshold IS NOT NULL
         )
         SELECT symbol, {features}, tree_no, node_no AS end_node, depth,
-               depth + CASE WHEN node_size >= 2
-                   THEN 2 * (ln(node_size - 1) + 0.5772156649) - 2 * (node_size - 1) / node_size
-                   ELSE 0 END AS path_length
+               depth + {unfinished_steps("node_size")} AS path_length
         FROM walk LEFT JOIN nodes USING (symbol, tree_no, node_no)
         WHERE threshold IS NULL)"""
 

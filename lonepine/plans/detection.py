@@ -28,6 +28,7 @@ from lonepine.operators.labels import (
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import (
     BAR_IDENTITY,
+    EMBEDDING,
     MAIN_PARAMS,
     MAIN_RESULT,
     MAIN_SPAN,
@@ -44,8 +45,6 @@ from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import materialize, output_folder, scratch_scope
 from lonepine.sources.tables import PRICES, SYMBOL, read_table
 
-EMBEDDING = Features(("embedding",), vector_size=64)
-
 
 def train_and_score(
     spark: SparkSession, data_dir: str, params: ForestParams = MAIN_PARAMS

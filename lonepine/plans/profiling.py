@@ -9,7 +9,7 @@ from lonepine.functions.times import utc_date
 from lonepine.operators import boxes, components, histograms, summary
 from lonepine.operators.cleaning import clean, with_finite
 from lonepine.operators.quantiles import feature_values, quantiles
-from lonepine.plans.common import BAR_IDENTITY, SKETCH_ACCURACY, clean_bars
+from lonepine.plans.common import BAR_IDENTITY, EMBEDDING, SKETCH_ACCURACY, clean_bars
 from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import output_folder
 from lonepine.sources.tables import BAR_VALUES, PRICES, SYMBOL, read_table
@@ -109,6 +109,17 @@ def pca_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.select(*BAR_IDENTITY, "distance_sq").where(outlying)
 
 
+def embedding_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among the 64 positions of the embeddings, to find redundant ones."""
+    return summary.correlation_matrix(_usable_embeddings(spark, data_dir), [], EMBEDDING)
+
+
+def embedding_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's place on the first two principal components of them all."""
+    projected = components.project(_usable_embeddings(spark, data_dir), [], EMBEDDING)
+    return projected.select("vec_id", "pc1", "pc2", "distance_sq")
+
+
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every profile table of the daily bars, and sum them up per symbol and price."""
     folder = output_folder(spark, output_dir, "profile")
@@ -151,6 +162,10 @@ def _priced_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_finite(read_table(spark, data_dir, "daily_bars"), PRICES)
 
 
+def _usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").where(EMBEDDING.usable())
+
+
 def _marked_prices(bars: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     prices = feature_values(bars, BAR_IDENTITY, PRICES)
     if quartiles is None:

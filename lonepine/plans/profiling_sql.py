@@ -117,3 +117,13 @@ JOIN (SELECT symbol, feature, max(n) AS fullest_bin_rows FROM ({HISTOGRAMS_SQL})
 LEFT JOIN (
     SELECT symbol, feature_a AS feature, correlation AS corr_with_open
     FROM ({CORRELATIONS_SQL}) WHERE feature_b = 'open') USING (symbol, feature)"""
+
+EMBEDDING_CORRELATIONS_SQL = """
+WITH cells AS (
+    SELECT vec_id, unnest(range(64))::INT AS place, unnest(embedding)::DOUBLE AS x
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+)
+SELECT a.place AS feature_a, b.place AS feature_b, count(*) AS n,
+       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+FROM cells a JOIN cells b USING (vec_id) GROUP BY a.place, b.place"""

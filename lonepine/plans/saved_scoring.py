@@ -12,7 +12,14 @@ from lonepine.operators.agreement import count_where
 from lonepine.operators.cleaning import clean, is_clean, with_finite
 from lonepine.operators.forest.audit import audit_forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.scoring import ready_to_score, score, score_repeated, tree_paths
+from lonepine.operators.forest.scoring import (
+    feature_credits,
+    ready_to_score,
+    score,
+    score_repeated,
+    take_readings,
+    tree_paths,
+)
 from lonepine.operators.labels import detect, flag_shortest_paths, label_unscaled
 from lonepine.operators.ordering import first_rows
 from lonepine.operators.polls import overlay, polled_opens
@@ -21,6 +28,7 @@ from lonepine.plans.common import (
     BAR_IDENTITY,
     BAR_ORDER,
     MAIN_RESULT,
+    clean_bars,
     clean_opens,
     history_ranges,
     main_forests,
@@ -73,6 +81,19 @@ def wide_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*identity, *MAIN_RESULT).where("avg_path_length is not null")
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bar that a four-price forest flags, how much each price helped to isolate it.
+
+    The credits are in steps saved, and add up to a typical path minus the bar's own. Only the
+    flagged bars are walked a second time to work them out.
+    """
+    forests = saved_forests(spark, data_dir, "wide")
+    prices = forests.features.columns
+    labelled = detect(clean_bars(spark, data_dir).select(*BAR_IDENTITY, *prices), forests)
+    flagged = labelled.where(is_flagged()).select(*BAR_IDENTITY, "avg_path_length", *prices)
+    return take_readings(ready_to_score(flagged, forests), feature_credits(forests)).drop(*prices)
+
+
 def top_anomalies(
     spark: SparkSession, data_dir: str, count: int = 10, model_dir: str | None = None
 ) -> DataFrame:

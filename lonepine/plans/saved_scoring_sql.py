@@ -12,6 +12,7 @@ from lonepine.plans.common_sql import (
     mean_paths,
     min_max_scaled,
     tree_paths,
+    unfinished_steps,
     utc_date,
 )
 
@@ -56,6 +57,37 @@ FROM (
     FROM {_CLEAN_UPDATES} JOIN {mean_paths(_CLEAN_UPDATES, "wide", "open, high, low, close")}
         USING (symbol, open, high, low, close))"""
 
+_PRICES = "open, high, low, close"
+
+_CREDITS = ", ".join(
+    f"coalesce(sum(saved) FILTER (feature_no = {number}), 0) / trees AS credit_{price}"
+    for number, price in enumerate(_PRICES.split(", "))
+)
+
+# The nodes on a path are the leading bits of the number of its last one.
+PRICE_CREDITS_SQL = f"""
+WITH wide AS (SELECT * FROM saved_trees WHERE forest = 'wide'),
+flagged AS (
+    SELECT * FROM {CLEAN_BARS_SQL} JOIN {mean_paths(CLEAN_BARS_SQL, "wide", _PRICES)}
+        USING (symbol, {_PRICES})
+    QUALIFY {min_max_scaled("raw_score")} >= 0.5
+), steps AS (
+    SELECT bar_id, symbol, tree_no, end_node >> unnest(range(depth)) AS node_no
+    FROM flagged JOIN {tree_paths("flagged", "wide", _PRICES)} USING (symbol, {_PRICES})
+), savings AS (
+    SELECT bar_id, parent.feature_no,
+           {unfinished_steps("parent.node_size")} - {unfinished_steps("child.node_size")} - 1 saved
+    FROM steps s
+    JOIN wide parent
+        ON (parent.symbol, parent.tree_no, parent.node_no) = (s.symbol, s.tree_no, s.node_no // 2)
+    LEFT JOIN wide child
+        ON (child.symbol, child.tree_no, child.node_no) = (s.symbol, s.tree_no, s.node_no)
+)
+SELECT bar_id, symbol, ts, avg_path_length, {_CREDITS}
+FROM flagged LEFT JOIN savings USING (bar_id)
+JOIN (SELECT symbol, count(DISTINCT tree_no) AS trees FROM wide GROUP BY symbol) USING (symbol)
+GROUP BY bar_id, symbol, ts, avg_path_length, trees"""
+
 TOP_ANOMALIES_SQL = f"""
 SELECT symbol, row_number() OVER (
            PARTITION BY symbol ORDER BY round(avg_path_length, 6), ts, bar_id)::INT AS place,

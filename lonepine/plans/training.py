@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.functions.times import utc_year
-from lonepine.ml import IsolationForest
+from lonepine.ml import BaselineForest, IsolationForest
+from lonepine.ml.stage import save_once
 from lonepine.operators.bars import bar_versions, current_versions, only_symbols
 from lonepine.operators.cleaning import clean, with_finite
 from lonepine.operators.forest.model import node_depth
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.forest.whole_trees import grow_whole_trees
+from lonepine.operators.labels import DEFAULT_CONTAMINATION
+from lonepine.operators.skew import union_all
 from lonepine.plans.common import (
     MAIN_PARAMS,
     MAIN_RESULT,
     OPEN,
     clean_bars,
+    clean_opens,
     per_symbol,
     saved_forests,
 )
 from lonepine.sources.files import SharedPath
 from lonepine.sources.forest_store import ForestStore
+from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import BAR_VALUES, PRICES, SYMBOL, read_table
 
@@ -114,10 +119,37 @@ def estimator_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     An ``output_dir`` that already holds a ``model`` is used without fitting again.
     """
     path = SharedPath(spark, output_folder(spark, output_dir, "estimator")) / "model"
-    if not path.exists():
-        workflow, draft = Pipeline(stages=[IsolationForest(groupCols=["symbol"])]), path.draft()
-        workflow.fit(clean_bars(spark, data_dir)).save(str(draft))
-        path.adopt(draft)
-    updates = clean(read_table(spark, data_dir, "bar_updates"))
-    unseen = updates.select("update_id", "symbol", "ts", "open").distinct()
+    workflow = Pipeline(stages=[IsolationForest(groupCols=["symbol"])])
+    save_once(path, lambda: workflow.fit(clean_bars(spark, data_dir)))
+    unseen = _downloaded_opens(spark, data_dir)
     return PipelineModel.load(str(path)).transform(unseen).select(*unseen.columns, *MAIN_RESULT)
+
+
+def baseline_fit_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contamination: float = DEFAULT_CONTAMINATION,
+) -> DataFrame:
+    """Fit and save the baseline with its cut-offs, and label history and downloads by the copy.
+
+    An ``output_dir`` that already holds a ``model`` is used without fitting again, so later
+    downloads are judged against the cut-offs of the first run. Symbols without one get nulls.
+    """
+    folder = output_folder(spark, output_dir, "baseline")
+    path = ResultFolder(spark, folder, {"contamination": contamination}).path / "model"
+    history = clean_opens(spark, data_dir, "ts")
+    workflow = Pipeline(stages=[BaselineForest(groupCols=["symbol"], contamination=contamination)])
+    save_once(path, lambda: workflow.fit(history))
+
+    sources = {"history": history, "update": materialize(_downloaded_opens(spark, data_dir))}
+    bars = union_all(
+        rows.toDF("source_id", *rows.columns[1:]).select(F.lit(name).alias("source"), "*")
+        for name, rows in sources.items()
+    )
+    return PipelineModel.load(str(path)).transform(bars)
+
+
+def _downloaded_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = clean(read_table(spark, data_dir, "bar_updates"))
+    return updates.select("update_id", "symbol", "ts", "open").distinct()

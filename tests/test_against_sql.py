@@ -45,6 +45,7 @@ JOBS_WITH_SQL = [
     (profiling.describe_bars, profiling_sql.BAR_STATISTICS_SQL),
     (profiling.describe_whole_table, profiling_sql.LINE_ITEM_STATISTICS_SQL),
     (profiling.correlation_matrix, profiling_sql.CORRELATIONS_SQL),
+    (profiling.embedding_correlations, profiling_sql.EMBEDDING_CORRELATIONS_SQL),
     (profiling.price_histogram, profiling_sql.HISTOGRAMS_SQL),
     (profiling.pair_density, profiling_sql.PAIR_DENSITIES_SQL),
     (profiling.box_stats, profiling_sql.BOX_STATISTICS_SQL),
@@ -57,6 +58,7 @@ JOBS_WITH_SQL = [
     (saved_scoring.tick_anomaly_scores, saved_scoring_sql.TRADE_SCORES_SQL),
     (saved_scoring.model_transform, saved_scoring_sql.LABELLED_BARS_SQL),
     (saved_scoring.wide_model_transform, saved_scoring_sql.LABELLED_UPDATES_SQL),
+    (saved_scoring.explain_anomalies, saved_scoring_sql.PRICE_CREDITS_SQL),
     (saved_scoring.top_anomalies, saved_scoring_sql.TOP_ANOMALIES_SQL),
     (saved_scoring.anomaly_episodes, saved_scoring_sql.EPISODES_SQL),
     (saved_scoring.anomaly_share_by_day, saved_scoring_sql.FLAGGED_SHARE_BY_DAY_SQL),

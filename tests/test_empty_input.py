@@ -17,7 +17,7 @@ def empty_results(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", find_jobs().values(), ids=find_jobs())
 def test_no_rows_in_give_no_rows_out(empty_results, job):
-    if job.__name__ == "estimator_fit":
+    if job.__name__ in ("estimator_fit", "baseline_fit_predict"):
         with pytest.raises(ValueError, match="no row has usable features"):
             empty_results[job].result()
     else:
