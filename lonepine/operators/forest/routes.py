@@ -5,7 +5,6 @@ Each takes the rows, one :class:`Pass` per set of forests, and the schema of the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -18,14 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lonepine.operators.forest.model import (
-    NODE_RECORD,
-    SHELF,
-    Forests,
-    Unpacker,
-    rows_by_key,
-    unpack_trees,
-)
+from lonepine.operators.forest.model import SHELF, Forests, Unpacker, rows_by_key, unpack_trees
 from lonepine.operators.forest.shelves import reader_for
 from lonepine.operators.forest.walk import Forest
 from lonepine.operators.skew import (
@@ -37,10 +29,7 @@ from lonepine.operators.skew import (
     spread,
     union_all,
 )
-from lonepine.session import shuffle_partitions, stream_salts
-from lonepine.sources.scratch import materialize_bucketed
-
-BUCKET_BYTES = 64 << 20
+from lonepine.operators.stream_join import SALT, join_bucketed, with_salt
 
 
 class Pass(NamedTuple):
@@ -92,7 +81,7 @@ def looked_up(rows: DataFrame, passes: Sequence[Pass], schema: StructType, limit
     if not first.keys:
         return placed.mapInArrow(score_shelf, schema)
     if rows.isStreaming:
-        salted = _salted(placed, first)
+        salted = with_salt(placed, _telling_columns(rows, first)).withColumnRenamed(SALT, SHARD)
     else:
         crowded = crowded_groups(placed, [*shelves], limit)
         salted = shard(placed, [*shelves], crowded, _telling_columns(rows, first))
@@ -110,7 +99,7 @@ def joined_in_parcels(
     first, appenders = passes[0].forests, [append for _, append in passes]
     standard, own = [forests.standard for forests, _ in passes], rows.columns
     row_schema, result_schema = to_arrow_schema(rows.schema), to_arrow_schema(schema)
-    group = [*first.keys, SHARD]
+    group = [*first.keys, SALT]
 
     def parcel_of(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
         content = pa.concat_batches(pieces).select(own).serialize().to_pybytes()
@@ -133,24 +122,16 @@ def joined_in_parcels(
                 table = append(table, [(forest, np.arange(table.num_rows))])
             yield from table.cast(result_schema).to_batches()
 
-    salted = _salted(rows, first)
+    def whole(model: int, forests: Forests) -> DataFrame:
+        trees = F.collect_list("nodes").alias(f"_trees_{model}")
+        return forests.trees().groupBy(*first.keys).agg(trees).where(f"size(_trees_{model}) > 0")
+
+    salted = with_salt(rows, _telling_columns(rows, first))
     parcel_schema = salted.select(*group).schema.toNullable().add("_parcel", "binary")
-    address = F.struct(*first.typed_keys(), SHARD).alias("_address")
-    parcels = salted.groupBy(*group).applyInArrow(wrap, parcel_schema).select(address, "_parcel")
-
-    salts, stored = stream_salts(rows.sparkSession), [forests.stored() for forests, _ in passes]
-    largest = salts * NODE_RECORD.itemsize * max(forests.node_bound() for forests in stored)
-    buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(largest / BUCKET_BYTES))
-    for model, forests in enumerate(stored):
-        whole = forests.trees().groupBy(*first.keys).agg(F.collect_list("nodes").alias("_trees"))
-        copies = (
-            whole.where(F.size("_trees") > 0)
-            .withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            .select(address, F.col("_trees").alias(f"_trees_{model}"))
-        )
-        bucketed = materialize_bucketed(copies, "_address", buckets)
-        parcels = parcels.join(bucketed.hint("merge"), "_address", "left")
-    return parcels.drop("_address").mapInArrow(score_parcels, schema)
+    parcels = salted.groupBy(*group).applyInArrow(wrap, parcel_schema)
+    tables = [whole(model, forests) for model, (forests, _) in enumerate(passes)]
+    joined = join_bucketed(parcels, tables, first.keys, "left")
+    return joined.drop(*first.keys).mapInArrow(score_parcels, schema)
 
 
 def cogrouped(
@@ -197,9 +178,3 @@ def _pieces(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
 def _telling_columns(rows: DataFrame, forests: Forests) -> list[str]:
     """The columns by whose hash a group's rows are spread."""
     return [*plain_columns(rows), *forests.features.columns]
-
-
-def _salted(stream: DataFrame, forests: Forests) -> DataFrame:
-    """A stream cannot be counted beforehand, so every group gets the same number of shards."""
-    code = F.hash(F.spark_partition_id(), *_telling_columns(stream, forests))
-    return stream.withColumn(SHARD, F.pmod(code, F.lit(stream_salts(stream.sparkSession))))

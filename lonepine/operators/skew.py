@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StringType, StructType, TimestampType
 
+from lonepine.operators.stream_join import join_bucketed, with_salt
 from lonepine.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from lonepine.sources.scratch import materialize, stored_bytes
 
@@ -111,7 +112,9 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = materialize(table)
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how)
-    slots = None if rows.isStreaming else _crowded_slots(rows, keys)
+    if rows.isStreaming:
+        return join_bucketed(with_salt(rows, plain_columns(rows)), [table], keys, how)
+    slots = _crowded_slots(rows, keys)
     if slots is None:
         return _join(rows, table.hint("merge"), keys, how)
     slot = _slot(rows, keys)

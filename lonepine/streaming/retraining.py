@@ -21,7 +21,13 @@ from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
-from lonepine.sources.scratch import output_folder, outside_scopes, scratch_scope
+from lonepine.sources.scratch import (
+    discard,
+    materialize,
+    output_folder,
+    outside_scopes,
+    scratch_scope,
+)
 from lonepine.sources.tables import SYMBOL, stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import LiveJob, for_each_batch
@@ -112,21 +118,25 @@ def score_with_newest_forests(polls: DataFrame, store: ForestStore, folder: str)
         VERSIONED_SCORE_FIELDS,
         Layout("day", "polled_at"),
     )
-    in_use: dict[int, Forests] = {}
+    in_use: dict[int, tuple[Forests, DataFrame]] = {}
 
-    def forests_at(version: int) -> Forests:
+    def forests_and_ranges(version: int) -> tuple[Forests, DataFrame]:
+        """Read the store once per version, so that a batch does not have to."""
         if version not in in_use:
             while in_use:
-                in_use.popitem()[1].release()
+                forests, ranges = in_use.popitem()[1]
+                forests.release()
+                discard(ranges)
             with outside_scopes():
-                in_use[version] = store.load(version).for_many_batches()
+                ranges = store.catalog(version).select("symbol", "min_raw_score", "max_raw_score")
+                in_use[version] = store.load(version).for_many_batches(), materialize(ranges)
         return in_use[version]
 
     def handle(batch: DataFrame, _: int) -> None:
         version = store.version
-        ranges = store.catalog(version).select("symbol", "min_raw_score", "max_raw_score")
+        forests, ranges = forests_and_ranges(version)
         new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
-        scored = scale_scores(score_batch(new, forests_at(version)), ranges, SYMBOL)
+        scored = scale_scores(score_batch(new, forests), ranges, SYMBOL)
         table.put(scored.withColumn("model_version", F.lit(version)))
 
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)

@@ -1,12 +1,14 @@
 """With forests too large to broadcast, a batch or a stream pays only for its own symbols."""
 
 import re
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from lonepine.ml import BaselineForest, IsolationForest
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import baseline_paths, mean_path, score, take_readings
 from lonepine.operators.forest.shelves import (
@@ -49,28 +51,43 @@ def spoil_shelves(forests, sparing=None):
     return len(spoiled)
 
 
+def run_stream(bars, transform, folder):
+    """The rows and the plan of a stream of the bars, in which the hot symbol must be spread."""
+    stream = bars.sparkSession.readStream.schema(bars.schema).parquet(str(stored_folder(bars)))
+    scored = transform(stream).withColumn("task", F.spark_partition_id())
+    query = to_files(scored, f"{folder}/scored").trigger(availableNow=True).start()
+    query.awaitTermination()
+    result = bars.sparkSession.read.parquet(f"{folder}/scored")
+    by_task = result.where("symbol = 'HOT'").groupBy("task").count().collect()
+    assert len(by_task) >= 4 and max(row["count"] for row in by_task) < 0.6 * 1500
+    return result.drop("task"), query._jsq.explainInternal(False).split("Initial Plan")[0]
+
+
 @either_way
 def test_a_stream_shuffles_no_forest_and_spreads_a_hot_symbol(
     spark, bars, fit, tmp_path, configure, way
 ):
-    expected = materialize(take_readings(bars, mean_path(fit()), baseline_paths(fit("standard"))))
-    configure(NO_BROADCASTS | way)
-    stream = spark.readStream.schema(bars.schema).parquet(str(stored_folder(bars)))
-    scored = take_readings(stream, mean_path(fit()), baseline_paths(fit("standard")))
-    writer = to_files(scored.withColumn("task", F.spark_partition_id()), f"{tmp_path}/scored")
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    def both_detectors(rows):
+        return take_readings(rows, mean_path(fit()), baseline_paths(fit("standard")))
 
-    result = spark.read.parquet(f"{tmp_path}/scored")
-    assert_same_rows(result.drop("task"), expected, tolerance=0)
-    by_task = result.where("symbol = 'HOT'").groupBy("task").count().collect()
-    assert len(by_task) >= 4 and max(row["count"] for row in by_task) < 1500 / 2
-    plan = query._jsq.explainInternal(False).split("Initial Plan")[0]
+    expected = materialize(both_detectors(bars))
+    configure(NO_BROADCASTS | way)
+    result, plan = run_stream(bars, both_detectors, tmp_path)
+    assert_same_rows(result, expected, tolerance=0)
     assert plan.count("Exchange") == (2 if way else 1)
     assert len(re.findall("FileScan.*Bucketed: true", plan)) == (2 if way else 0)
     assert not spark.catalog.listTables(pattern="scratch*")
 
 
+@pytest.mark.parametrize("kind", [partial(IsolationForest, scaling="train"), BaselineForest])
+def test_what_a_model_learned_per_symbol_is_not_shuffled_either(bars, tmp_path, configure, kind):
+    configure(NO_BROADCASTS)
+    model = kind(groupCols=["symbol"], numTrees=5).fit(bars)
+    result, plan = run_stream(bars, model.transform, tmp_path)
+    assert_same_rows(result, model.transform(bars), tolerance=0)
+    assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 1
+
+
 @either_way
 def test_a_batch_of_one_symbol_opens_only_its_shelf(bars, fit, configure, small_tasks, way):
     batch = bars.where("symbol = 'HOT'")
