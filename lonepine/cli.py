@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from types import ModuleType
 from typing import Any
 
@@ -29,6 +30,7 @@ OPTIONS = {
     "symbols": ("--symbols", {"nargs": "+", "help": "work on just these symbols"}),
     "lookback": ("--lookback", {"choices": list(LOOKBACK_DAYS)}),
     "bar_interval": ("--bar-interval", {"choices": list(INTERVAL_MINUTES)}),
+    "as_of": ("--as-of", {"type": date.fromisoformat, "help": "about the last day of the trades"}),
     "bar_minutes": ("--bar-minutes", {"type": int, "help": "the length of a bar"}),
     "idle_minutes": ("--idle-minutes", {"type": float, "help": "close a silent symbol's bars"}),
     "newest_only": ("--newest-only", {"action": "store_true", "help": "only the newest bars"}),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lonepine.functions.symbols import canonical_symbol
 from lonepine.functions.times import MINUTES_PER_DAY, interval_start, utc_date, utc_midnight
 from lonepine.functions.values import is_finite
 from lonepine.operators.pruning import only_keys, only_since
-from lonepine.operators.skew import attach
+from lonepine.operators.skew import attach, union_all
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import BAR_VALUES
 
@@ -27,6 +28,9 @@ FINEST_MINUTES = min(INTERVAL_MINUTES.values())
 DEFAULT_LOOKBACK = "1d"
 DEFAULT_INTERVAL = "60m"
 
+# Long enough to hold the longest lookback of a symbol that trades daily, holidays included.
+RECENT = timedelta(days=14)
+
 
 def requested_symbols(watchlist: DataFrame) -> DataFrame:
     """The distinct symbols on a watchlist, spelled as the price tables spell them."""
@@ -95,20 +99,55 @@ def finish_bars(parts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def bars_for_requests(ticks: DataFrame, requests: DataFrame) -> DataFrame:
-    """The bars of every request.
+def bars_for_requests(
+    ticks: DataFrame, requests: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """The bars of every request, from as few trades as can be.
 
-    A first scan of the requested symbols finds their trading days. The second reads each symbol
-    only from the earliest day that a request reaches. Those trades are aggregated once, into bars
-    of the finest interval, so a symbol that is asked for in many ways costs hardly more.
+    Each requested symbol is read only from the earliest day that a request reaches. Those trades
+    are aggregated once, into bars of the finest interval, so a symbol that is asked for in many
+    ways costs hardly more. ``as_of`` is passed on to :func:`last_trading_days`.
     """
-    priced = only_symbols(ticks, requests.select("symbol").distinct()).where(is_finite("price"))
-    days = count_days_back(priced.select("symbol", utc_date("ts").alias("day")).distinct())
-    wanted = materialize(requests_by_day(days, requests))
-    starts = wanted.groupBy("symbol").agg(utc_midnight(F.min("day")).alias("since"))
+    lookback = _look_up(LOOKBACK_DAYS, "lookback")
+    bounded, unbounded = requests.where(lookback.isNotNull()), requests.where(lookback.isNull())
+    needs = bounded.groupBy("symbol").agg(F.max(lookback).alias("days"))
+    reached = (
+        count_days_back(last_trading_days(ticks, needs, as_of))
+        .join(bounded, "symbol")
+        .where(F.col("days_back") <= lookback)
+        .groupBy(*requests.columns)
+        .agg(utc_midnight(F.min("day")).alias("since"))
+    )
+    earliest_first = F.sort_array(F.collect_list(F.struct("since", "lookback", "bar_interval")))
+    wanted = union_all([reached, unbounded]).groupBy("symbol").agg(earliest_first.alias("requests"))
+    wanted = materialize(wanted)
+
+    starts = wanted.selectExpr("symbol", "requests[0].since as since")
     trades = distinct_trades(only_since(ticks, starts, "symbol", "ts"), ["ts", "quantity"])
     fine = partial_bars(trades, ["symbol", interval_start("ts", FINEST_MINUTES).alias("bar_start")])
-    return coarsen_for_requests(fine, wanted)
+    parts = attach(fine, wanted, ["symbol"]).select(*fine.columns, F.inline("requests"))
+    return _coarsened(parts.where("since is null or bar_start >= since"))
+
+
+def last_trading_days(ticks: DataFrame, needs: DataFrame, as_of: date | None = None) -> DataFrame:
+    """For each symbol in ``needs``, at least its last so many ``days`` with a priced trade.
+
+    They are first looked for around ``as_of``, by default today, and the older trades are read only
+    for symbols that have too few there. That date decides how much is read, never what is found.
+    """
+
+    def days_in(rows: DataFrame) -> DataFrame:
+        priced = rows.where(is_finite("price"))
+        return priced.select("symbol", utc_date("ts").alias("day")).distinct()
+
+    asked = only_symbols(ticks, needs)
+    is_recent = F.col("ts") >= utc_midnight(F.lit((as_of or date.today()) - RECENT))
+    if asked.where(is_recent).isEmpty():
+        return days_in(asked)
+    recent = materialize(days_in(asked.where(is_recent)))
+    found = needs.join(recent.groupBy("symbol").count(), "symbol", "left")
+    too_few = found.where("coalesce(count, 0) < days")
+    return recent.union(days_in(only_symbols(ticks, too_few).where(~is_recent)))
 
 
 def count_days_back(days: DataFrame) -> DataFrame:
@@ -132,9 +171,7 @@ def coarsen_for_requests(fine: DataFrame, wanted: DataFrame) -> DataFrame:
     """Merge partial bars of the finest interval into those of each request for their day."""
     dated = fine.withColumn("day", utc_date("bar_start"))
     parts = attach(dated, wanted, TRADING_DAY).select(*fine.columns, F.inline("requests"))
-    bar_start = interval_start("bar_start", _look_up(INTERVAL_MINUTES, "bar_interval"))
-    merged = merge_partial_bars(parts.withColumn("bar_start", bar_start), REQUESTED_BAR_KEY)
-    return finish_bars(merged, REQUESTED_BAR_KEY)
+    return _coarsened(parts)
 
 
 def roll_up_to_days(bars: DataFrame, count_as: str) -> DataFrame:
@@ -171,6 +208,12 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return winners.select(*BAR_KEY, "winner.*", "bar_id")
 
 
+def _coarsened(parts: DataFrame) -> DataFrame:
+    bar_start = interval_start("bar_start", _look_up(INTERVAL_MINUTES, "bar_interval"))
+    merged = merge_partial_bars(parts.withColumn("bar_start", bar_start), REQUESTED_BAR_KEY)
+    return finish_bars(merged, REQUESTED_BAR_KEY)
+
+
 def _look_up(meanings: Mapping[str, int | None], column: str) -> Column:
     pairs = [F.lit(item) for pair in meanings.items() for item in pair]
     return F.try_element_at(F.create_map(*pairs), F.col(column))

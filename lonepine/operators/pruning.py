@@ -26,6 +26,8 @@ LONGEST_KEY_BYTES = 256
 # Every distinct start time is a branch of the predicate that each row may have to pass.
 MOST_START_TIMES = 16
 
+NO_START = -(2**63)
+
 Key = str | int | None
 
 
@@ -38,8 +40,8 @@ def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def only_since(rows: DataFrame, starts: DataFrame, key: str, time: str) -> DataFrame:
-    """The rows of each key in ``starts`` whose ``time`` is not before that key's ``since``."""
-    micros = F.unix_micros("since")
+    """The rows of each key in ``starts`` whose ``time`` is not before its ``since``, if any."""
+    micros = F.coalesce(F.unix_micros("since"), F.lit(NO_START))
     listed = _listed(starts, key, micros.alias("since"))
     if listed is None:
         starts = materialize(starts)
@@ -50,7 +52,8 @@ def only_since(rows: DataFrame, starts: DataFrame, key: str, time: str) -> DataF
         rows = rows.where(_in_any_branch(listed, key, time, branches))
         if branches == times:
             return rows
-    return attach(rows, starts, [key]).where(F.col(time) >= F.col("since")).select(*rows.columns)
+    in_time = F.col("since").isNull() | (F.col(time) >= F.col("since"))
+    return attach(rows, starts, [key]).where(in_time).select(*rows.columns)
 
 
 def is_among(column: str, values: Iterable[Key]) -> Column:
@@ -90,4 +93,4 @@ def _in_any_branch(starts: pa.Table, key: str, time: str, branches: list[int]) -
 
 
 def _not_before(time: str, micros: int) -> Column:
-    return F.col(time) >= F.timestamp_micros(F.lit(micros))
+    return F.lit(True) if micros == NO_START else F.col(time) >= F.timestamp_micros(F.lit(micros))

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.ml import IsolationForestModel
+from lonepine.operators.bars import (
+    INTERVAL_MINUTES,
+    LOOKBACK_DAYS,
+    bar_requests,
+    named_symbols,
+    requested_symbols,
+)
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
@@ -49,6 +58,32 @@ def clean_opens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return clean_bars(spark, data_dir).select("bar_id", "symbol", *columns, "open")
 
 
+def asked_symbols(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> DataFrame:
+    """The distinct symbols that the caller names, or else those on the watchlist."""
+    if symbols is None:
+        return requested_symbols(read_table(spark, data_dir, "watchlist"))
+    return named_symbols(spark, symbols)
+
+
+def asked_bars(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None,
+    lookback: str | None,
+    bar_interval: str | None,
+) -> DataFrame:
+    """The watchlist's requests for bars, with whatever the caller states in place of its own."""
+    if lookback not in (None, *LOOKBACK_DAYS) or bar_interval not in (None, *INTERVAL_MINUTES):
+        raise ValueError(f"lookbacks are {[*LOOKBACK_DAYS]}, intervals {[*INTERVAL_MINUTES]}")
+    stated = {"lookback": lookback, "bar_interval": bar_interval}
+    if symbols is None:
+        watchlist = read_table(spark, data_dir, "watchlist")
+        stated = {name: value for name, value in stated.items() if value}
+    else:
+        watchlist = named_symbols(spark, symbols)
+    return bar_requests(watchlist.withColumns({name: F.lit(text) for name, text in stated.items()}))
+
+
 def per_symbol(bars: DataFrame, weight: str | None = None) -> TrainingSet:
     """These bars as training rows for one forest per symbol, on the opening price."""
     return TrainingSet(bars, SYMBOL, OPEN, weight)

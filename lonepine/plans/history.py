@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lonepine.operators.bars import (
-    BAR_KEY,
-    bar_versions,
-    current_versions,
-    only_symbols,
-    requested_symbols,
-)
+from lonepine.operators.bars import BAR_KEY, bar_versions, current_versions, only_symbols
 from lonepine.operators.ordering import latest_rows, number_rows
-from lonepine.plans.common import BAR_ORDER
+from lonepine.plans.common import BAR_ORDER, asked_symbols
 from lonepine.sources.history_csv import parse_histories
 from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import BAR_VALUE_FIELDS, BAR_VALUES, SYMBOL, read_table
@@ -78,10 +74,12 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read().select(*BAR_KEY, *BAR_VALUES, origin.alias("origin"), "fetched_at")
 
 
-def bars_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All daily bars of the symbols on the watchlist, unchanged."""
-    symbols = requested_symbols(read_table(spark, data_dir, "watchlist"))
-    return only_symbols(read_table(spark, data_dir, "daily_bars"), symbols)
+def bars_history(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
+) -> DataFrame:
+    """All daily bars of the symbols on the watchlist, or of ``symbols``, unchanged."""
+    wanted = asked_symbols(spark, data_dir, symbols)
+    return only_symbols(read_table(spark, data_dir, "daily_bars"), wanted)
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lonepine.operators.bars import (
     BAR_KEY,
     POLL_ORDER,
-    bar_requests,
     bars_for_requests,
     distinct_trades,
     roll_up_to_days,
@@ -16,14 +18,25 @@ from lonepine.operators.cleaning import clean
 from lonepine.operators.histograms import drift
 from lonepine.operators.ordering import latest_rows
 from lonepine.operators.polls import poll_coverage
-from lonepine.plans.common import clean_bars
+from lonepine.plans.common import asked_bars, clean_bars
 from lonepine.sources.tables import SYMBOL, read_table
 
 
-def bars_period_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bars from trades for each symbol, lookback and interval on the watchlist."""
-    requests = bar_requests(read_table(spark, data_dir, "watchlist"))
-    return bars_for_requests(read_table(spark, data_dir, "trade_ticks"), requests)
+def bars_period_interval(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    lookback: str | None = None,
+    bar_interval: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Build bars from trades for each symbol, lookback and interval on the watchlist.
+
+    ``symbols`` take the place of the watchlist, and ``lookback`` and ``bar_interval`` that of what
+    it asks for. If the trades end long before today, naming that day ``as_of`` saves reading.
+    """
+    requests = asked_bars(spark, data_dir, symbols, lookback, bar_interval)
+    return bars_for_requests(read_table(spark, data_dir, "trade_ticks"), requests, as_of)
 
 
 def polls_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lonepine.operators.bars import named_symbols, only_symbols, requested_symbols
+from lonepine.operators.bars import only_symbols
 from lonepine.operators.forest.params import ForestParams
 from lonepine.operators.polls import polled_opens, score_batch
-from lonepine.plans.common import MAIN_PARAMS
+from lonepine.plans.common import MAIN_PARAMS, asked_symbols
 from lonepine.plans.detection import write_detection
 from lonepine.plans.evaluation import Grid, write_holdout, write_sweep
 from lonepine.plans.profiling import write_profile
@@ -36,7 +36,7 @@ def watchlist_run(
     that is resumed on the same ``output_dir`` works on the same bars and only writes what is
     missing. A symbol without usable bars is reported and does not hold up the others.
     """
-    wanted = _requested(spark, data_dir, symbols)
+    wanted = asked_symbols(spark, data_dir, symbols)
     if params.standard:
         raise ValueError("the standard forest is the baseline; it cannot be the main detector too")
     settings = {"input": str(data_dir), "symbols": symbols, **asdict(params), **asdict(grid)}
@@ -67,12 +67,6 @@ def watchlist_run(
     return results.table("manifest", lambda: _manifest(requested, detection, live))
 
 
-def _requested(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> DataFrame:
-    if symbols is None:
-        return requested_symbols(read_table(spark, data_dir, "watchlist"))
-    return named_symbols(spark, symbols)
-
-
 def _manifest(requested: DataFrame, detection: dict[str, DataFrame], live: DataFrame) -> DataFrame:
     live_rows = live.groupBy("symbol").agg(F.count("*").alias("live_rows"))
     done = F.col("clean_rows") > 0

@@ -12,10 +12,10 @@ from lonepine.functions.values import is_finite
 from lonepine.operators import bars
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.polls import score_batch
-from lonepine.plans.common import main_forests
+from lonepine.plans.common import asked_bars, main_forests
 from lonepine.sources.results import ResultFolder
 from lonepine.sources.scratch import materialize, output_folder
-from lonepine.sources.tables import read_table, stream_table
+from lonepine.sources.tables import stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import LiveJob, for_each_batch
 from lonepine.streaming.ticks import LiveBars
@@ -46,23 +46,12 @@ def stream_watchlist(
     ``symbols`` take the place of the watchlist, and ``lookback`` and ``bar_interval`` that of what
     it asks for. The requests are stored at the first start, and a restart keeps following those.
     """
-    if lookback not in (None, *bars.LOOKBACK_DAYS) or bar_interval not in (
-        None, *bars.INTERVAL_MINUTES
-    ):
-        raise ValueError(
-            f"lookbacks are {[*bars.LOOKBACK_DAYS]}, intervals {[*bars.INTERVAL_MINUTES]}"
-        )
-    asked = {"lookback": lookback, "bar_interval": bar_interval}
-    if symbols is None:
-        watchlist = read_table(spark, data_dir, "watchlist")
-        asked = {name: value for name, value in asked.items() if value}
-    else:
-        watchlist = bars.named_symbols(spark, symbols)
-    watchlist = watchlist.withColumns({name: F.lit(value) for name, value in asked.items()})
-
+    asked = asked_bars(spark, data_dir, symbols, lookback, bar_interval)
+    stated = {"lookback": lookback, "bar_interval": bar_interval}
+    stated = {name: value for name, value in stated.items() if value or symbols is not None}
     folder = output_folder(spark, output_dir, "live-watchlist")
-    results = ResultFolder(spark, folder, {"symbols": symbols, **asked})
-    requests = results.table("requests", lambda: bars.bar_requests(watchlist))
+    results = ResultFolder(spark, folder, {"symbols": symbols, **stated})
+    requests = results.table("requests", lambda: asked)
     ticks = stream_table(spark, data_dir, "trade_ticks")
     job = follow_requests(ticks, requests, main_forests(spark, data_dir, model_dir), folder)
     return job.run(every).where(F.col("is_newest") | F.lit(not newest_only))

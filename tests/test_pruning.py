@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lonepine.operators import pruning
+from lonepine.operators.bars import last_trading_days
 from lonepine.operators.pruning import only_keys, only_since
 from lonepine.plans import history, history_sql, intraday, intraday_sql
 from lonepine.session import PREDICATE_KEYS
+from lonepine.sources.tables import read_table
 from tests.odd_tables import SESSION, write_table
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, scanned
 
@@ -49,6 +51,24 @@ def test_each_symbol_is_read_only_from_its_earliest_wanted_day(spark, tmp_path):
     assert_matches_sql(bars, intraday_sql.REQUESTED_BARS_SQL, tmp_path)
 
 
+@pytest.mark.parametrize("days_off", [-100, 0, 12, 100])
+def test_old_trades_are_searched_only_for_symbols_with_too_few_days(spark, tmp_path, days_off):
+    lives = {"BUSY": 60, "GONE": 20, "LATE": 48}
+    days = [(symbol, day) for symbol, last in lives.items() for day in range(last)]
+    ticks = [(n, s, SESSION + timedelta(day), SESSION, 1.0, 1) for n, (s, day) in enumerate(days)]
+    path = tmp_path / "trade_ticks.parquet"
+    write_table(path, "trade_ticks", ticks)
+    pq.write_table(pq.read_table(path), path, row_group_size=1)
+    write_table(tmp_path / "watchlist.parquet", "watchlist", [(0, s, "5d", None) for s in lives])
+    as_of = (SESSION + timedelta(60 + days_off)).date()
+    bars = intraday.bars_period_interval(spark, tmp_path, [*lives], "5d", as_of=as_of)
+    assert_matches_sql(bars, intraday_sql.REQUESTED_BARS_SQL, tmp_path)
+    if days_off == 0:
+        needs = spark.createDataFrame([(symbol, 5) for symbol in lives], ["symbol", "days"])
+        found = last_trading_days(read_table(spark, tmp_path, "trade_ticks"), needs, as_of)
+        assert scanned(found, "price")["rows"] == 20 + 46
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
