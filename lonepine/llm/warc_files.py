@@ -55,7 +55,7 @@ def write_archive(pieces: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     rows = (row for batch in pieces for row in zip(*(c.to_pylist() for c in batch.columns)))
     if (first := next(rows, None)) is None:
         return
-    files, path = FileSystem.from_uri(folder)
+    files, path = _locate(folder)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
     attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
     files.create_dir(path)
@@ -88,6 +88,11 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Row]:
             reported = True
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop calls S3 by the name of its connector."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_members(rows: Iterable[tuple], file: pa.NativeFile, name: str) -> Iterator[Row]:
     for record_id, pieces in groupby(rows, itemgetter(0)):
         offset, member = file.tell(), zlib.compressobj(wbits=GZIP_WINDOW)
@@ -102,7 +107,7 @@ def _write_members(rows: Iterable[tuple], file: pa.NativeFile, name: str) -> Ite
 
 def _read_file(archive: str, chunk_bytes: int) -> Iterator[Row]:
     # Spark lists paths with their scheme but without the escapes that a URI needs.
-    files, path = FileSystem.from_uri(quote(archive, safe="/:@"))
+    files, path = _locate(quote(archive, safe="/:@"))
     with io.BufferedReader(files.open_input_stream(path, None), BUFFER_BYTES) as file:
         is_compressed = file.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
         try:
