@@ -97,8 +97,8 @@ class IsolationForest(Estimator, _DetectorStage):
         return map(fit, range(len(detectors)))
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
-        params, _ = self.forest_params(), self._scaling()
-        training = self._training_set(dataset)
+        self._scaling()
+        params, training = self.forest_params(), self._training_set(dataset)
         return self._model(training, self._grow(training, params))
 
     def _growth(self) -> tuple[str, ForestParams]:

@@ -31,7 +31,7 @@ NODE_RECORD = np.dtype(list(zip(NODE_COLUMNS, ("<i4", "<i8", "<i4", "<f8", "<i8"
 
 # A forest's address is the hash of its keys, which also picks the shelf that it lies on.
 ADDRESS, SHELF = "forest_address", "forest_shelf"
-SHELF_BYTES, ROW_GROUP_BYTES = 16 << 20, 1 << 20
+SHELF_BYTES, ROW_GROUP_BYTES = 8 << 20, 1 << 20
 
 # Gets what was shipped for a group and the rows to be scored; gives the group's nodes, if any.
 Unpacker = Callable[[pa.Table, pa.Table], "pa.Table | None"]

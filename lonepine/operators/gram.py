@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,7 +96,7 @@ def gram_covariances(rows: DataFrame, keys: Sequence[str], features: Features) -
         merging = scatters.withColumn("_lane", step).groupBy(*keys, "_lane")
         scatters = merging.applyInArrow(from_scatters, schema)
 
-    def deviation(low, place):
+    def deviation(low: Column, place: Column) -> Column:
         variance = F.get("gram", place * (features.width + 1)) / F.col("n")
         return F.when(low < F.get("highs", place), F.sqrt(variance)).otherwise(0.0)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pandas as pd
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lonepine.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY
-from lonepine.session import rows_per_task
 
 DUE, STRAY = "due", "stray"
 
@@ -56,8 +56,7 @@ class SymbolClock:
     def verdicts(self, trades: DataFrame) -> DataFrame:
         """From a stream of symbol, bar_start and tick_id: each batch's bars with a ``verdict``."""
         sightings = trades.select("symbol", F.unix_micros("bar_start").alias("start"), "tick_id")
-        most_rows = rows_per_task(trades.sparkSession)
-        few = sightings.mapInPandas(lambda rows: self._thinned(rows, most_rows), sightings.schema)
+        few = sightings.mapInPandas(partial(_thinned, per_bar=self.witnesses), sightings.schema)
         timeout = GroupStateTimeout.NoTimeout
         if self.idle_minutes:
             timeout = GroupStateTimeout.ProcessingTimeTimeout
@@ -90,16 +89,6 @@ class SymbolClock:
             verdicts |= {start: STRAY for start in fresh if start > horizon}
         return ClockState(reached, witnesses, [b for b in bars if b not in verdicts]), verdicts
 
-    def _thinned(self, batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.DataFrame]:
-        """Keep only enough trades of each bar to bear witness, so that no symbol floods a task."""
-        kept = []
-        for batch in batches:
-            distinct = pd.concat([*kept, batch]).drop_duplicates().sort_values("tick_id")
-            kept = [distinct.groupby(["symbol", "start"], dropna=False).tail(self.witnesses)]
-            if len(kept[0]) >= min(most_rows, 2 * len(batch)):
-                yield kept.pop()
-        yield from kept
-
     def _judge(
         self, symbol: str, batches: Iterator[pd.DataFrame], stored: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -114,3 +103,14 @@ class SymbolClock:
             stored.setTimeoutDuration(max(1, round(self.idle_minutes * 60_000)))
         if verdicts:
             yield pd.DataFrame(verdicts.items(), columns=["start", "verdict"]).assign(symbol=symbol)
+
+
+def _thinned(batches: Iterator[pd.DataFrame], per_bar: int) -> Iterator[pd.DataFrame]:
+    """Keep only enough trades of each bar to bear witness, so that no symbol floods a task."""
+    kept = []
+    for batch in batches:
+        distinct = pd.concat([*kept, batch]).drop_duplicates().sort_values("tick_id")
+        kept = [distinct.groupby(["symbol", "start"], dropna=False).tail(per_bar)]
+        if len(kept[0]) > 2 * len(batch):
+            yield kept.pop()
+    yield from kept

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from lonepine.functions.times import MICROS_PER_MINUTE
 from lonepine.sources.tables import stream_table
 from lonepine.sources.versioned import VersionedTable
-from lonepine.streaming.symbol_clock import DUE, STRAY, ClockState, SymbolClock
+from lonepine.streaming.live_job import to_files
+from lonepine.streaming.symbol_clock import DUE, STRAY, ClockState, SymbolClock, _thinned
 from lonepine.streaming.ticks import CLOCK, publish_closed_bars, stream_closed_bars
 from tests.odd_tables import SESSION, write_table
 
@@ -92,6 +93,21 @@ def test_a_trade_dated_a_year_ahead_closes_no_bar(spark, tmp_path, deliver):
     assert sorted(row.symbol for row in clocks.select("key.*").collect()) == ["A", "B", "NEW"]
 
 
+def test_a_hot_symbol_reaches_its_clock_as_a_few_rows(spark, tmp_path):
+    flood = spark.range(0, 90_000, 1, 3).selectExpr(
+        "'HOT' as symbol", "timestamp_seconds(id % 4 * 3600) as bar_start", "id as tick_id"
+    )
+    flood.write.parquet(f"{tmp_path}/flood")
+    verdicts = CLOCK.verdicts(spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/flood"))
+    query = to_files(verdicts, f"{tmp_path}/verdicts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    sightings = flood.withColumnRenamed("bar_start", "start").toArrow()
+    batches = (batch.to_pandas() for batch in sightings.to_batches())
+    assert sum(map(len, _thinned(batches, CLOCK.witnesses))) == 4 * CLOCK.witnesses
+
+
 def test_a_batch_opens_no_day_that_is_long_closed(spark, tmp_path, deliver):
     deliver(*(("A", 24 * day) for day in range(10) for _ in range(3)))
     assert stream_closed_bars(spark, tmp_path, tmp_path / "out").count() == 9
