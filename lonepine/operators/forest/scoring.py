@@ -94,7 +94,7 @@ def score_repeated(rows: DataFrame, forests: Forests) -> DataFrame:
 
     If the forests cannot come to the rows, only the distinct values go to the forests.
     """
-    if forests.broadcast is not None:
+    if forests.broadcast is not None or _are_fetched(rows, [forests]):
         return score(rows, forests)
     value = [*forests.keys, *forests.features.columns]
     return attach(rows, score(materialize(rows.select(*value).distinct()), forests), value)
@@ -173,8 +173,7 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
         return routes.cogrouped(rows, passes, schema, shipments, training.crowded)
     if all(forests.broadcast is not None for forests in sets):
         return routes.in_place(rows, passes, schema, limit)
-    are_shelved = all(isinstance(forests, ShelvedForests) for forests in sets)
-    if (are_shelved or rows.isStreaming) and tasks_can_fetch(rows.sparkSession):
+    if _are_fetched(rows, sets):
         return routes.looked_up(rows, passes, schema, limit)
     if rows.isStreaming:
         return routes.joined_in_parcels(rows, passes, schema, limit)
@@ -183,6 +182,12 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
     return routes.cogrouped(rows, passes, schema, shipments, crowded)
 
 
+def _are_fetched(rows: DataFrame, sets: Sequence[Forests]) -> bool:
+    """Shelving pays off only over many batches, so a table's forests must be shelved already."""
+    are_shelved = all(isinstance(forests, ShelvedForests) for forests in sets)
+    return (are_shelved or rows.isStreaming) and tasks_can_fetch(rows.sparkSession)
+
+
 def _passes(readings: Sequence[Reading], added: Sequence[StructType]) -> list[routes.Pass]:
     return [
         routes.Pass(
