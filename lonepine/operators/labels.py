@@ -88,6 +88,13 @@ def label_each(scored: DataFrame, keys: Sequence[str], labels: Mapping[str, str]
     return attach(scored, scored.groupBy(*keys).agg(*limits), keys).withColumns(verdicts)
 
 
+def with_spans(scored: DataFrame, keys: Sequence[str], spans: Spans) -> DataFrame:
+    """Add the named ``spans`` of path columns, where no cut-off is wanted along with them."""
+    extremes = scored.groupBy(*keys).agg(*(_extremes(p).alias(name) for name, p in spans.items()))
+    found = extremes.groupBy(*keys).agg(*(_span(F.col(name)).alias(name) for name in spans))
+    return attach(scored, found, keys, "left")
+
+
 def label_by_span(scored: DataFrame, span: Column) -> DataFrame:
     """Score and label on the scale of each row's span, as :func:`flag_highest_scores` adds it."""
     ends = {name: span[name] for name in ("min_raw_score", "max_raw_score")}

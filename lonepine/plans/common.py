@@ -20,7 +20,7 @@ from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import Reading, baseline_paths, score, take_readings
 from lonepine.operators.forest.training import TrainingSet
-from lonepine.operators.labels import Spans, flag_highest_scores, score_ranges
+from lonepine.operators.labels import Spans, flag_highest_scores, score_ranges, with_spans
 from lonepine.sources.files import SharedPath
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.scratch import materialize
@@ -106,6 +106,20 @@ def with_fresh_baseline(
     return flag_highest_scores(scored, baseline, weight=training.weight, spans=spans)
 
 
+def with_any_baseline(
+    training: TrainingSet, seed: int, *further: Reading, spans: Spans
+) -> DataFrame:
+    """The same, except that rows which have a ``baseline_label`` already keep it."""
+    if not known_baseline(training.rows):
+        return with_fresh_baseline(training, seed, *further, spans=spans)
+    return with_spans(materialize(take_readings(training.rows, *further)), training.keys, spans)
+
+
+def known_baseline(rows: DataFrame) -> list[str]:
+    """The column with the baseline's labels, if an earlier stage has added it."""
+    return [name for name in rows.columns if name == "baseline_label"]
+
+
 def saved_forests(
     spark: SparkSession, data_dir: str, kind: str, features: Features | None = None
 ) -> Forests:

@@ -31,8 +31,9 @@ from lonepine.plans.common import (
     MAIN_RESULT,
     OPEN,
     clean_opens,
+    known_baseline,
     per_symbol,
-    with_fresh_baseline,
+    with_any_baseline,
 )
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.results import ResultFolder
@@ -102,15 +103,16 @@ def write_holdout(
     """
 
     def label_both_parts() -> DataFrame:
-        parts = assign_split(bars.select("bar_id", "symbol", "open"), ["bar_id"], seed=params.seed)
+        opens = bars.select("bar_id", "symbol", "open", *known_baseline(bars))
+        parts = assign_split(opens, ["bar_id"], seed=params.seed)
         trains, path = F.col("split") == "train", F.col("avg_path_length")
         everything = per_symbol(parts.withColumn("trains", trains.cast("long")))
         forests = everything.reweighted("trains").fit(params)
         spans = {"train_span": F.when(trains, path), "test_span": F.when(~trains, path)}
-        scored = with_fresh_baseline(everything, params.seed, mean_path(forests), spans=spans)
+        scored = with_any_baseline(everything, params.seed, mean_path(forests), spans=spans)
         own_span = F.when(trains, F.col("train_span")).otherwise(F.col("test_span"))
         return label_by_span(scored, own_span).select(
-            *parts.columns, *MAIN_RESULT, "baseline_label"
+            "bar_id", "symbol", "open", "split", *MAIN_RESULT, "baseline_label"
         )
 
     return results.tables_from(
@@ -137,7 +139,7 @@ def write_sweep(
     bars: DataFrame, results: ResultFolder, grid: Grid, seed: int
 ) -> dict[str, DataFrame]:
     """Write the sweep tables for clean bars. Only flagged prices are joined back to their bars."""
-    bars, value = bars.select(*BAR_IDENTITY, "open"), ["symbol", "open"]
+    known, bars, value = bars, bars.select(*BAR_IDENTITY, "open"), ["symbol", "open"]
     labels = grid.columns("label")
     all_cells = F.array(*(cell.as_struct() for cell in grid.cells()))
 
@@ -163,7 +165,7 @@ def write_sweep(
         return bars.join(flagged, value, "left_semi").select(*bars.columns)
 
     return results.tables_from(
-        lambda: _label_grid(tally(bars, value), grid, seed),
+        lambda: _label_grid(tally(known, [*value, *known_baseline(known)]), grid, seed),
         sweep=compare,
         sweep_flags=cell_flags,
         sweep_baseline_flags=baseline_flags,
@@ -185,7 +187,7 @@ def _label_grid(values: DataFrame, grid: Grid, seed: int) -> DataFrame:
     )
     spans = dict(zip(grid.columns("span"), grid.columns("path")))
     verdicts = (span_label(F.col(path), F.col(span)) for span, path in spans.items())
-    scored = with_fresh_baseline(training, seed, *readings, spans=spans)
+    scored = with_any_baseline(training, seed, *readings, spans=spans)
     return scored.withColumns(dict(zip(grid.columns("label"), verdicts)))
 
 

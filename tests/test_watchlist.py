@@ -4,7 +4,7 @@ import pytest
 
 from lonepine import cli
 from lonepine.operators.forest.params import ForestParams
-from lonepine.plans import watchlist
+from lonepine.plans import common, detection, watchlist
 from lonepine.plans.common_sql import CLEAN_POLLS_SQL
 from lonepine.plans.evaluation import Grid
 from tests.support import clean_bars_frame, frame, run_sql
@@ -21,9 +21,13 @@ def test_a_stopped_run_resumes_without_redoing_anything(spark, odd_dir, tmp_path
     def fail(*_):
         raise OSError("made-up failure")
 
+    baselines, fit = [], common.fresh_baseline
+    for module in (common, detection):
+        monkeypatch.setattr(module, "fresh_baseline", lambda *a: baselines.append(a) or fit(*a))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(watchlist, "write_sweep", fail)
         run()
+    assert len(baselines) == 1 and (tmp_path / "holdout_bars").exists()
     before = written_files()
     manifest = frame(run()).set_index("symbol")
     added = {path.parent.name for path, _ in written_files().items() - before.items()}
