@@ -25,7 +25,7 @@ from lonepine.llm.text import word_count
 from lonepine.llm.top_k import top_k
 from lonepine.llm.toxicity import ToxicityModel
 from lonepine.llm.vectors import quantize
-from lonepine.llm.vocabularies import Vocabulary
+from lonepine.llm.vocabularies import load_vocabulary
 from lonepine.sources.scratch import output_folder
 from lonepine.sources.tables import read_table
 
@@ -183,7 +183,7 @@ def _standard_alignment(
 ) -> CorpusAlignment:
     paths = (_tokenizer_path(tokenizer_dir, name) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
     docs = read_table(spark, data_dir, "documents")
-    return CorpusAlignment.of(docs, *map(Vocabulary.from_file, paths))
+    return CorpusAlignment.of(docs, *map(load_vocabulary, paths))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:

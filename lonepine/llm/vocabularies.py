@@ -6,8 +6,10 @@ The files are read where the job starts and travel with its tasks, so executors
 from __future__ import annotations
 
 import json
-from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,89 +26,85 @@ _LONG_RUN = r"[^\t-\r ]{500}|[^!-~]{500}"
 Encoder = Callable[[pa.Array], list[np.ndarray]]
 
 
-class Vocabulary(ABC):
+@dataclass(frozen=True)
+class Vocabulary:
     """A tokenizer that puts a space before a text and knows no special tokens.
 
-    ``spellings`` holds the bytes that each id stands for.
+    ``spellings`` holds the bytes that each id stands for. ``encoder`` is called once per task, and
+    gives the function from non-null binary texts to their ids.
     """
 
     spellings: pa.Array
+    encoder: Callable[[], Encoder]
 
-    @staticmethod
-    def from_file(path: str) -> Vocabulary:
-        """Load a byte-level BPE from a ``.json`` file, or else a SentencePiece model."""
-        with open(path, "rb") as file:
-            content = file.read()
-        return BytePairs(content.decode()) if str(path).endswith(".json") else Pieces(content)
 
-    @abstractmethod
-    def encoder(self) -> Encoder:
-        """Set up, once per task, the function from non-null binary texts to their ids."""
+def load_vocabulary(path: str) -> Vocabulary:
+    """A byte-level BPE from a ``.json`` file of ``tokenizers``, or else a SentencePiece model."""
+    with open(path, "rb") as file:
+        content = file.read()
+    return _byte_pairs(json.loads(content)) if str(path).endswith(".json") else _pieces(content)
 
 
-class BytePairs(Vocabulary):
-    """A byte-level BPE in the format of the ``tokenizers`` library, with that library's ids.
+def _byte_pairs(definition: dict[str, Any]) -> Vocabulary:
+    special = {token["content"] for token in definition["added_tokens"]}
+    definition = definition | {"added_tokens": [], "truncation": None, "padding": None}
+    require_plain_byte_level(definition)
+    ids, byte_of = definition["model"]["vocab"], bytes_of_characters()
+    ordinary = {name: token for name, token in ids.items() if name not in special}
+    spellings = [b""] * (max(ids.values()) + 1)
+    for name, token in ordinary.items():
+        spellings[token] = bytes(map(byte_of.get, name))
 
-    ``tiktoken`` gives the same ids several times faster if they follow the order of the merges and
-    every token encodes to itself. It is used then, except on long runs, which it cannot split.
+    content = json.dumps(definition)
+    model = tokenizers.Tokenizer.from_str(content).model
+    merged = [ids["".join(merge).replace(" ", "")] for merge in definition["model"]["merges"]]
+    ranks = None
+    if merged == sorted(set(merged)) and all(len(model.tokenize(name)) == 1 for name in ordinary):
+        ranks = {spellings[token]: token for token in ordinary.values()}
+    encoder = partial(_byte_pair_encoder, content, word_pattern(), ranks)
+    return Vocabulary(pa.array(spellings, pa.large_binary()), encoder)
+
+
+def _byte_pair_encoder(content: str, pattern: str, ranks: dict[bytes, int] | None) -> Encoder:
+    """The ids of the ``tokenizers`` library.
+
+    ``tiktoken`` gives the same ones several times faster if they can serve as ``ranks``: they
+    follow the order of the merges, and every token encodes to itself. It cannot split long runs.
     """
+    general = tokenizers.Tokenizer.from_str(content)
+    fast = ranks and tiktoken.Encoding(
+        "byte_pairs", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+    )
+
+    def ids_of(text: str, has_long_run: bool) -> np.ndarray:
+        if has_long_run or not fast:
+            return np.array(general.encode(" " + text, add_special_tokens=False).ids)
+        return fast.encode_to_numpy(" " + text, disallowed_special=())
+
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        long_runs = pc.match_substring_regex(texts, _LONG_RUN).to_pylist()
+        return list(map(ids_of, _decoded(texts), long_runs))
+
+    return encode
+
+
+def _pieces(content: bytes) -> Vocabulary:
+    """The model must add the space itself. It writes spaces as U+2581."""
+    model = SentencePieceProcessor(model_proto=content)
+
+    def spelling(token: int) -> bytes:
+        piece = model.id_to_piece(token)
+        if model.is_byte(token):
+            return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+        return piece.replace("▁", " ").encode()
+
+    spellings = pa.array(map(spelling, range(model.vocab_size())), pa.large_binary())
+    return Vocabulary(spellings, partial(_piece_encoder, content))
+
 
-    def __init__(self, content: str):
-        definition = json.loads(content) | {"truncation": None, "padding": None}
-        special = {token["content"] for token in definition["added_tokens"]}
-        definition["added_tokens"] = []
-        require_plain_byte_level(definition)
-        ids, byte_of = definition["model"]["vocab"], bytes_of_characters()
-        ordinary = {name: token for name, token in ids.items() if name not in special}
-        spellings = [b""] * (max(ids.values()) + 1)
-        for name, token in ordinary.items():
-            spellings[token] = bytes(map(byte_of.get, name))
-        self.spellings = pa.array(spellings, pa.large_binary())
-        self._definition, self._pattern = json.dumps(definition), word_pattern()
-
-        model = tokenizers.Tokenizer.from_str(self._definition).model
-        merged = [ids["".join(merge).replace(" ", "")] for merge in definition["model"]["merges"]]
-        self._ids_are_ranks = merged == sorted(set(merged)) and all(
-            len(model.tokenize(name)) == 1 for name in ordinary
-        )
-
-    def encoder(self) -> Encoder:
-        ranks = {spelled: n for n, spelled in enumerate(self.spellings.to_pylist()) if spelled}
-        fast = tiktoken.Encoding(
-            "byte_pairs", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-        general = tokenizers.Tokenizer.from_str(self._definition)
-
-        def ids_of(text: str, has_long_run: bool) -> np.ndarray:
-            if has_long_run or not self._ids_are_ranks:
-                return np.array(general.encode(" " + text, add_special_tokens=False).ids)
-            return fast.encode_to_numpy(" " + text, disallowed_special=())
-
-        def encode(texts: pa.Array) -> list[np.ndarray]:
-            long_runs = pc.match_substring_regex(texts, _LONG_RUN).to_pylist()
-            return list(map(ids_of, _decoded(texts), long_runs))
-
-        return encode
-
-
-class Pieces(Vocabulary):
-    """A SentencePiece model that adds the space itself. It writes spaces as U+2581."""
-
-    def __init__(self, content: bytes):
-        model = SentencePieceProcessor(model_proto=content)
-
-        def spelling(token: int) -> bytes:
-            piece = model.id_to_piece(token)
-            if model.is_byte(token):
-                return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
-            return piece.replace("▁", " ").encode()
-
-        self.spellings = pa.array(map(spelling, range(model.vocab_size())), pa.large_binary())
-        self._content = content
-
-    def encoder(self) -> Encoder:
-        model = SentencePieceProcessor(model_proto=self._content)
-        return lambda texts: [np.array(model.encode(text), np.int32) for text in _decoded(texts)]
+def _piece_encoder(content: bytes) -> Encoder:
+    model = SentencePieceProcessor(model_proto=content)
+    return lambda texts: [np.array(model.encode(text), np.int32) for text in _decoded(texts)]
 
 
 def _decoded(texts: pa.Array) -> list[str]:

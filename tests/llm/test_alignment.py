@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from lonepine.llm import queries
 from lonepine.llm.alignment import CorpusAlignment
 from lonepine.llm.token_windows import Sequences, WindowedTexts
-from lonepine.llm.vocabularies import Vocabulary
+from lonepine.llm.vocabularies import load_vocabulary
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 from tests.support import run_sql
 
@@ -30,7 +30,7 @@ def paths():
 
 @pytest.fixture(scope="module")
 def vocabularies(paths):
-    return [Vocabulary.from_file(path) for path in paths]
+    return [load_vocabulary(path) for path in paths]
 
 
 @pytest.fixture(scope="module")
