@@ -11,9 +11,9 @@ from lonepine.operators.bars import POLL_ORDER
 from lonepine.operators.cleaning import clean, is_complete
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.scoring import ready_to_score, score_repeated
-from lonepine.operators.labels import label_unscaled
+from lonepine.operators.labels import label_in_range, label_unscaled
 from lonepine.operators.ordering import runs
-from lonepine.operators.skew import union_all
+from lonepine.operators.skew import attach, union_all
 
 # A poll delivers each bar once, so rows that are equal in these columns are copies.
 POLLED_BAR_KEY = ("poll_id", "ts")
@@ -30,6 +30,14 @@ def score_batch(rows: DataFrame, forests: Forests) -> DataFrame:
     return label_unscaled(score_repeated(ready_to_score(rows, forests), forests))
 
 
+def score_batch_on_scale(rows: DataFrame, forests: Forests, ranges: DataFrame) -> DataFrame:
+    """The same with an ``anomaly_score`` on the scale of each group's ``ranges``, and its label.
+
+    The ranges are attached first, since that may count the rows and would then score them twice.
+    """
+    return label_in_range(score_batch(attach(rows, ranges, forests.keys, "left"), forests))
+
+
 def history_timeline(history: DataFrame) -> DataFrame:
     no_poll = F.lit(None).cast("long").alias("poll_id")
     return history.select("symbol", "ts", "open", no_poll, F.lit("history").alias("status"))

@@ -16,8 +16,7 @@ from lonepine.operators.bars import only_symbols
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
-from lonepine.operators.labels import scale_scores
-from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch
+from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch_on_scale
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
@@ -28,7 +27,7 @@ from lonepine.sources.scratch import (
     outside_scopes,
     scratch_scope,
 )
-from lonepine.sources.tables import SYMBOL, stream_table
+from lonepine.sources.tables import stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import LiveJob, for_each_batch
 from lonepine.streaming.polls import POLLED_OPEN_FIELDS, CurrentBars
@@ -136,7 +135,7 @@ def score_with_newest_forests(polls: DataFrame, store: ForestStore, folder: str)
         version = store.version
         forests, ranges = forests_and_ranges(version)
         new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
-        scored = scale_scores(score_batch(new, forests), ranges, SYMBOL)
+        scored = score_batch_on_scale(new, forests, ranges)
         table.put(scored.withColumn("model_version", F.lit(version)))
 
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)

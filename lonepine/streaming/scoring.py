@@ -12,12 +12,17 @@ from lonepine.functions.times import utc_date
 from lonepine.operators.bars import BAR_KEY, POLL_ORDER
 from lonepine.operators.cleaning import is_clean
 from lonepine.operators.forest.model import Forests
-from lonepine.operators.labels import scale_scores
 from lonepine.operators.ordering import earliest_rows, latest_rows
-from lonepine.operators.polls import POLLED_BAR_KEY, POLLED_OPEN, polled_opens, score_batch
+from lonepine.operators.polls import (
+    POLLED_BAR_KEY,
+    POLLED_OPEN,
+    polled_opens,
+    score_batch,
+    score_batch_on_scale,
+)
 from lonepine.plans.common import clean_opens, history_ranges, main_forests
 from lonepine.sources.scratch import materialize, output_folder
-from lonepine.sources.tables import SYMBOL, stream_table
+from lonepine.sources.tables import stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
 from lonepine.streaming.live_job import BatchLog, LiveJob, for_each_batch
 from lonepine.streaming.polls import POLLED_OPEN_FIELDS
@@ -209,6 +214,6 @@ def _saved_detector(
 
 
 def _scaled(batch: DataFrame, forests: Forests, ranges: DataFrame) -> DataFrame:
-    scored = score_batch(polled_opens(batch), forests).dropna(subset="raw_score")
+    scored = score_batch_on_scale(polled_opens(batch), forests, ranges).dropna(subset="raw_score")
     names = {"anomaly_score": "scaled_score", "anomaly_label": "scaled_label"}
-    return scale_scores(scored, ranges, SYMBOL).withColumnsRenamed(names)
+    return scored.withColumnsRenamed(names)
