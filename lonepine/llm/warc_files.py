@@ -50,7 +50,8 @@ Row = dict[str, Any]
 def write_archive(pieces: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write a task's rows of record_id, ends_early and data as one gzip member per record.
 
-    The file gets its name only when it is whole, so a task that is run again does no harm.
+    The file gets its name only when it is whole. A task that is run again writes the same bytes,
+    and drops them if an earlier attempt got there first.
     """
     rows = (row for batch in pieces for row in zip(*(c.to_pylist() for c in batch.columns)))
     if (first := next(rows, None)) is None:
@@ -61,7 +62,10 @@ def write_archive(pieces: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     files.create_dir(path)
     with files.open_output_stream(attempt, None, BUFFER_BYTES) as file:
         yield from _in_batches(_write_members(chain([first], rows), file, name), INDEX)
-    files.move(attempt, f"{path}/{name}")
+    if files.get_file_info(f"{path}/{name}").is_file:
+        files.delete_file(attempt)
+    else:
+        files.move(attempt, f"{path}/{name}")
 
 
 def read_archives(paths: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -176,7 +176,7 @@ def test_a_task_that_dies_and_is_run_again_leaves_one_whole_archive(tmp_path, mo
     assert not list(tmp_path.glob("*.warc.gz"))
     for _ in range(2):
         list(warc_files.write_archive(iter([pieces]), tmp_path.as_uri()))
-    (archive,) = tmp_path.glob("*.warc.gz")
+    (archive,), (_,) = tmp_path.glob("*.warc.gz"), tmp_path.glob("_attempt-*")
     assert gzip.decompress(archive.read_bytes()) == b"record\r\n\r\n"
 
 
