@@ -77,7 +77,9 @@ class ShelfReader:
     standard: bool
     cache_bytes: int
 
-    def groups(self, rows: pa.Table, places: pa.StructArray) -> list[tuple[Forest, np.ndarray]]:
+    def groups(
+        self, rows: pa.Table, places: pa.StructArray
+    ) -> list[tuple[Forest | None, np.ndarray]]:
         """The forest and the positions of each group among rows whose places are on one shelf."""
         cache, groups = ForestCache.of_this_worker(), rows_by_key(rows, self.keys)
         forests = {key: cache.get((self.uri, key)) for key in groups if (self.uri, key) in cache}

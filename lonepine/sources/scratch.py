@@ -60,6 +60,7 @@ def materialize_bucketed(rows: DataFrame, column: str, buckets: int) -> DataFram
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
     name = folder.name.replace("-", "_")
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
     writer.saveAsTable(name, "parquet", path=str(folder))
     try:
