@@ -242,5 +242,5 @@ def _bracketed(record_id: Column) -> Column:
 def _date(instant: Column) -> Column:
     """An instant in UTC, whatever the session's time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("second", F.unix_seconds(instant), epoch)
-    return F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    in_utc = F.timestamp_add("second", F.unix_seconds(instant), epoch).cast("string")
+    return F.concat(F.translate(in_utc, " ", "T"), F.lit("Z"))
