@@ -20,7 +20,7 @@ from lonepine.llm.rare_shingles import split_crowd
 from lonepine.llm.rows import DOCUMENT_KEY, carry, document_key, release, store
 from lonepine.llm.text import text_function
 from lonepine.llm.tiles import BUCKET, TILE, deal_into_tiles, map_groups, size_buckets
-from lonepine.operators.skew import spread
+from lonepine.operators.skew import union_all
 from lonepine.sources.scratch import outliving_scope, scratch_scope
 
 SHINGLES_PER_CHUNK = 1 << 20
@@ -87,22 +87,27 @@ def _links(
     is_crowded = (F.col("members") > matcher.texts_per_crowd) | (F.col("open_chunks") > 1)
     buckets = size_buckets(everyone)
     members = store(everyone.join(buckets.select(*BUCKET, is_crowded.alias("crowded")), BUCKET))
+    nodes = store(nodes.join(members.select("node").distinct(), "node"))
     whole_buckets = dict.fromkeys(("low_chunk", "high_chunk", "chunk"), F.lit(0).cast("long"))
     survivors = _pruned(members.where("not crowded").withColumns(whole_buckets), nodes, matcher)
     crowd = members.where("crowded").drop("crowded")
     if crowd.isEmpty():
-        return _verified(survivors, _texts_of(survivors, docs), matcher)
+        return _verified(_with_texts(survivors, docs), matcher)
 
+    # One shuffle of the corpus fetches the texts of both the survivors and the crowd.
     nodes = store(nodes.join(crowd.select("node").distinct(), "node"))
-    texts = store(_texts_of(nodes.select(*DOCUMENT_KEY).union(survivors[DOCUMENT_KEY]), docs))
-    distinctive, pairs = split_crowd(spread(nodes.join(texts, DOCUMENT_KEY), ["node"]), matcher)
+    wanted = union_all([survivors, nodes.select("node", "size", *DOCUMENT_KEY)])
+    fetched = store(_with_texts(wanted, docs))
+    texts = fetched.where("tile is null").select("node", "size", "text")
+    distinctive, pairs = split_crowd(texts, matcher)
     paired = _pruned(_tiles_of_pairs(pairs, nodes, buckets.where(is_crowded)), nodes, matcher)
+    survivors = union_all([fetched.where("tile is not null"), paired.join(texts, "node")])
     crowd = crowd.join(distinctive.withColumn("distinctive", F.lit(DISTINCTIVE)), "node", "left")
 
     def link(tiles: DataFrame) -> DataFrame:
-        return _verified(_pruned(tiles, nodes, matcher), texts, matcher)
+        return _verified(_pruned(tiles, nodes, matcher).join(texts, "node"), matcher)
 
-    return _verified(survivors.union(paired), texts, matcher).union(link_crowds(store(crowd), link))
+    return _verified(survivors, matcher).union(link_crowds(store(crowd), link))
 
 
 def _all_links(crowd: DataFrame, link: Linker) -> DataFrame:
@@ -162,9 +167,9 @@ def _pruned(tiles: DataFrame, nodes: DataFrame, matcher: ShingleMatcher) -> Data
     return store(map_groups(sketches, TILE, "chunk", matcher.prune, SURVIVORS))
 
 
-def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts = _first_of_each_key(docs.select(*document_key(), "text"), F.octet_length("text"))
-    return texts.join(wanted.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_semi")
+    return wanted.join(texts, DOCUMENT_KEY)
 
 
 def _first_of_each_key(rows: DataFrame, order: Column) -> DataFrame:
@@ -173,7 +178,7 @@ def _first_of_each_key(rows: DataFrame, order: Column) -> DataFrame:
     return rows.withColumn("nth", nth).where("nth = 1").drop("nth")
 
 
-def _verified(survivors: DataFrame, texts: DataFrame, matcher: ShingleMatcher) -> DataFrame:
-    """Bring each surviving node's text to its tiles, once per tile rather than once per pair."""
-    members = survivors.join(texts, DOCUMENT_KEY)
+def _verified(survivors: DataFrame, matcher: ShingleMatcher) -> DataFrame:
+    """Bring the survivors' texts to their tiles, once per tile rather than once per pair."""
+    members = survivors.select("tile", "node", "copies", "partners", "text")
     return map_groups(members, ["tile"], "node", matcher.verify, LINK_SUMMARY)
