@@ -24,8 +24,12 @@ from lonepine.llm.multi_index_cells import CODES, RADII, Block, Cells, Codebooks
 from lonepine.llm.rows import store
 from lonepine.llm.vectors import as_matrix, checked_score, usable_vectors, visit_blocks
 from lonepine.operators.skew import attach
+from lonepine.session import shuffle_partitions
 from lonepine.sources.scratch import discard
 
+# A small index gets smaller blocks, down to this size, so that it still keeps all tasks busy.
+FEWEST_ROWS_PER_BLOCK = 512
+
 _ASSIGNED = "first_code int, first_radius double, second_code int, second_radius double"
 _VISITED = (
     "row long, floors array<long>, scored long, "
@@ -105,8 +109,10 @@ class MultiIndex:
         places = listed.drop_columns(RADII).append_column("start", pa.array(cells.offsets[:-1]))
         place = F.col("start") + F.pmod(F.xxhash64("row"), "size")
         rows = attach(assigned, vectors.sparkSession.createDataFrame(places), CODES)
-        rows = rows.withColumn("block", F.floor(place / layout.rows_per_block).cast("int"))
-        directory = _Directory(codebooks, cells, layout.rows_per_block)
+        per_task = math.ceil(cells.offsets[-1] / shuffle_partitions(vectors.sparkSession))
+        per_block = min(layout.rows_per_block, max(per_task, FEWEST_ROWS_PER_BLOCK))
+        rows = rows.withColumn("block", F.floor(place / per_block).cast("int"))
+        directory = _Directory(codebooks, cells, per_block)
         return cls(rows.drop("row", "start", "size"), directory, layout)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:

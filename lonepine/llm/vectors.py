@@ -42,8 +42,9 @@ def quantize(vector: Column, scale: int) -> Column:
 def usable_vectors(rows: DataFrame, *further: Column) -> DataFrame:
     """Store and number the rows without a null id, vector, component or ``further`` value."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), *further)
-    usable = typed.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
-    return store(usable.withColumn("row", F.monotonically_increasing_id()))
+    # Numbering first also keeps the filters from working out a computed vector again.
+    numbered = typed.withColumn("row", F.monotonically_increasing_id())
+    return store(numbered.dropna().where(F.forall("vector", lambda x: x.isNotNull())))
 
 
 def checked_score(score: str) -> Column:
