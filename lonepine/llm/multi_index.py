@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lonepine.functions.values import unit_interval
 from lonepine.llm.multi_index_cells import CODES, RADII, Block, Cells, Codebooks, Windows
 from lonepine.llm.rows import store
 from lonepine.llm.vectors import as_matrix, checked_score, usable_vectors, visit_blocks
@@ -171,7 +172,8 @@ def _fit_codebooks(rows: DataFrame, layout: IndexLayout) -> Codebooks:
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     codewords = min(math.isqrt(count // layout.rows_per_cell) + 1, layout.most_codewords)
     most = codewords * layout.samples_per_codeword
-    drawn = rows.where(F.pmod(F.xxhash64("row"), F.lit(count + 1)) < most).limit(most)
+    draw = unit_interval(F.xxhash64("vec_id", "vector"))
+    drawn = rows.where(draw * count < 2 * most).orderBy(draw).limit(most)
     sample = as_matrix(drawn.select("vector").toArrow()["vector"], width or 0)
     return Codebooks.fit(sample if len(sample) else np.zeros((1, width or 0)), codewords)
 

@@ -61,7 +61,12 @@ def _nearest(points: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    words = points[np.random.default_rng(0).permutation(len(points))[:count]]
+    """Each seed is the point furthest from those before, since one stray point widens a radius."""
+    seeds, distances = [0], np.full(len(points), np.inf)
+    for _ in range(count - 1):
+        distances = np.minimum(distances, np.square(points - points[seeds[-1]]).sum(axis=1))
+        seeds.append(distances.argmax())
+    words = points[seeds]
     for _ in range(LLOYD_STEPS):
         nearest, sums = _nearest(points, words), np.zeros_like(words)
         np.add.at(sums, nearest, points)
