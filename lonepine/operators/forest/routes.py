@@ -69,13 +69,14 @@ def looked_up(rows: DataFrame, passes: Sequence[Pass], schema: StructType, limit
     places = {f"_place_{n}": forests.place() for n, forests in enumerate(shelved)}
     shelves = {f"_shelf_{n}": F.col(place)[SHELF] for n, place in enumerate(places)}
     steps = list(zip(places, map(reader_for, shelved), appenders))
+    result_schema = to_arrow_schema(schema)
 
     def score_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, limit):
             table = pa.table(piece.select(own))
             for place, reader, append in steps:
                 table = append(table, reader.groups(table, piece[place]))
-            yield from table.to_batches()
+            yield from table.cast(result_schema).to_batches()
 
     placed, first = rows.withColumns(places).withColumns(shelves), passes[0].forests
     if not first.keys:
@@ -99,11 +100,13 @@ def joined_in_parcels(
     first, appenders = passes[0].forests, [append for _, append in passes]
     standard, own = [forests.standard for forests, _ in passes], rows.columns
     row_schema, result_schema = to_arrow_schema(rows.schema), to_arrow_schema(schema)
-    group = [*first.keys, SALT]
+    salted, group = with_salt(rows, _telling_columns(rows, first)), [*first.keys, SALT]
+    parcel_schema = salted.select(*group).schema.toNullable().add("_parcel", "binary")
+    wrapped_schema = to_arrow_schema(parcel_schema)
 
     def parcel_of(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
         content = pa.concat_batches(pieces).select(own).serialize().to_pybytes()
-        return pieces[0][:1].select(group).append_column("_parcel", [content])
+        return pieces[0][:1].select(group).append_column("_parcel", [content]).cast(wrapped_schema)
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = []
@@ -126,8 +129,6 @@ def joined_in_parcels(
         trees = F.collect_list("nodes").alias(f"_trees_{model}")
         return forests.trees().groupBy(*first.keys).agg(trees).where(f"size(_trees_{model}) > 0")
 
-    salted = with_salt(rows, _telling_columns(rows, first))
-    parcel_schema = salted.select(*group).schema.toNullable().add("_parcel", "binary")
     parcels = salted.groupBy(*group).applyInArrow(wrap, parcel_schema)
     tables = [whole(model, forests) for model, (forests, _) in enumerate(passes)]
     joined = join_bucketed(parcels, tables, first.keys, "left")

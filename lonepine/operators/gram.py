@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lonepine.operators.forest.model import rows_by_key
@@ -68,28 +70,24 @@ def gram_covariances(rows: DataFrame, keys: Sequence[str], features: Features) -
     The rows are read once. The matrices of all tasks then merge in two steps, so that no task has
     to take in all those of a group that is spread over the whole table.
     """
-
-    def parts_of(batch: pa.RecordBatch) -> Iterator[tuple[tuple, dict, np.ndarray]]:
-        for name, at in rows_by_key(pa.table(batch), keys).items():
-            yield name, {key: batch[key].take(at[:1]) for key in keys}, at
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(SCATTER_FIELDS)])
+    merged = partial(_merged, schema=to_arrow_schema(schema))
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged(
-            (name, labels, Scatter.of(points[at]))
+        return merged(
+            (name, labels, Scatter.of(features.matrix(pa.table(batch.take(at)))))
             for batch in batches
-            for points in [features.matrix(pa.table(batch))]
-            for name, labels, at in parts_of(batch)
+            for name, labels, at in _groups_in(batch, keys)
         )
 
     def from_scatters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged(
+        return merged(
             (name, labels, _scatter_in(batch, row))
             for batch in batches
-            for name, labels, at in parts_of(batch)
+            for name, labels, at in _groups_in(batch, keys)
             for row in at
         )
 
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(SCATTER_FIELDS)])
     lane = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
     scatters = rows.select(*keys, *features.columns).mapInArrow(from_rows, schema)
     for step in (lane, F.lit(0)):
@@ -109,22 +107,27 @@ def gram_covariances(rows: DataFrame, keys: Sequence[str], features: Features) -
     )
 
 
+def _groups_in(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple]:
+    for name, at in rows_by_key(pa.table(batch), keys).items():
+        yield name, {key: batch[key].take(at[:1]) for key in keys}, at
+
+
 def _scatter_in(batch: pa.RecordBatch, row: int) -> Scatter:
     return Scatter(batch["n"][row].as_py(), *(batch[a][row].values.to_numpy() for a in ARRAYS))
 
 
-def _merged(parts: Iterable[Part]) -> Iterator[pa.RecordBatch]:
+def _merged(parts: Iterable[Part], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per group; more only if a task meets more groups than it can hold at once."""
     held = {}
     for name, labels, scatter in parts:
         if name in held:
             scatter = held[name][1] + scatter
         elif len(held) * scatter.gram.nbytes >= HELD_BYTES:
-            yield _as_rows(held.values())
+            yield _as_rows(held.values()).cast(schema)
             held = {}
         held[name] = labels, scatter
     if held:
-        yield _as_rows(held.values())
+        yield _as_rows(held.values()).cast(schema)
 
 
 def _as_rows(groups: Iterable[tuple[dict[str, pa.Array], Scatter]]) -> pa.RecordBatch:

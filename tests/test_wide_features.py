@@ -66,8 +66,10 @@ def test_hundreds_of_columns_in_groups_that_a_task_cannot_hold_at_once(spark, mo
         np.testing.assert_allclose(coordinates, z @ axes.T, atol=1e-7)
 
 
-def test_a_vector_has_the_moments_of_its_columns(spark):
-    rows = spark.range(0, 90, 1, 4).selectExpr("least(id, 2) g", "sin(id) x", "id * 1d y", "7d z")
+def test_a_vector_has_the_moments_of_its_columns(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/St_Johns"})
+    group = "timestamp_seconds(least(id, 2)) g"
+    rows = spark.range(0, 90, 1, 4).selectExpr(group, "sin(id) x", "id * 1d y", "7d z")
     rows = rows.withColumn("v", F.array("x", "y", "z"))
     by_columns, by_vector = (
         frame(summary.moments(rows, ["g"], features), "g")
