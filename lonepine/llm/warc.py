@@ -59,6 +59,7 @@ def write_archives(
     page_id is the response and the others revisit it. Null ids are smallest, and ties go to the
     larger record_id. Each repeat of a whole record becomes a revisit under an id of its own. A null
     URL is about:blank and a null time is now. Blanks and angle brackets in URLs get escaped.
+    A record keeps the ``http_header`` that it was read with, and any other gets a plain 200 OK.
 
     An archive takes about ``archive_bytes`` of payloads or less. Returns the folder's ``index``:
     each record_id with its archive, and the offset and length of its gzip member there.
@@ -160,7 +161,8 @@ def _record_id(*parts: Column | str) -> Column:
 def _distinct_records(chunks: DataFrame) -> DataFrame:
     fetched = F.coalesce("fetched_at", F.current_timestamp())
     described = chunks.where("is_last").withColumn("fetched_at", fetched)
-    record = F.max(F.struct(*CAPTURE, *DIGESTS.names)).alias("record")
+    http = F.col("http_header") if "http_header" in chunks.columns else F.lit("")
+    record = F.max(F.struct(*CAPTURE, *DIGESTS.names, http.alias("http_header"))).alias("record")
     counted = described.groupBy("record_id").agg(record, F.count("*").alias("copies"))
     return counted.select("record_id", "record.*", "copies")
 
@@ -202,9 +204,10 @@ def _headers() -> Column:
     is_revisit = original.isNotNull()
     stored_bytes = F.when(is_revisit, 0).otherwise(F.col("payload_bytes"))
     content_type = F.regexp_replace("content_type", r"[\r\n]", " ")
-    http = _header(
+    plain = _header(
         "HTTP/1.1 200 OK", {"Content-Type": content_type, "Content-Length": F.col("payload_bytes")}
     )
+    http = F.coalesce(F.nullif("http_header", F.lit("")), plain)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _bracketed(F.col("record_id")),

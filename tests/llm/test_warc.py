@@ -130,13 +130,16 @@ def test_a_record_that_is_never_whole_is_written_read_and_written_again(spark, t
         "now() as fetched_at",
         "'video/mp4' as content_type",
     )
-    warc.write_archives(with_running_digests(pieces), tmp_path / "first")
+    http = "HTTP/1.1 206 Partial Content\r\nContent-Type: video/mp4\r\n\r\n"
+    pieces = with_running_digests(pieces.withColumn("http_header", F.lit(http)))
+    warc.write_archives(pieces, tmp_path / "first")
     chunks = warc.read_archives(spark, tmp_path / "first", chunk_bytes=50_000)
     largest = chunks.groupBy("content_type").agg(F.max(F.length("data")))
     assert largest.collect() == [("video/mp4", 50_000)]
     warc.write_archives(chunks, tmp_path / "second")
     whole = "".join(str(n) * 9000 for n in range(300))
     assert read_back(spark, tmp_path / "second") == expected_records([(1, None, whole)])
+    assert warc.read_archives(spark, tmp_path / "second").first().http_header == http
 
 
 def test_reading_holds_a_chunk_and_not_the_record():
