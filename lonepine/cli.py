@@ -31,6 +31,8 @@ OPTIONS = {
     "lookback": ("--lookback", {"choices": list(LOOKBACK_DAYS)}),
     "bar_interval": ("--bar-interval", {"choices": list(INTERVAL_MINUTES)}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "about the last day of the trades"}),
+    "first_day": ("--first-day", {"type": date.fromisoformat, "help": "the period's first date"}),
+    "last_day": ("--last-day", {"type": date.fromisoformat, "help": "the period's last date"}),
     "bar_minutes": ("--bar-minutes", {"type": int, "help": "the length of a bar"}),
     "idle_minutes": ("--idle-minutes", {"type": float, "help": "close a silent symbol's bars"}),
     "newest_only": ("--newest-only", {"action": "store_true", "help": "only the newest bars"}),

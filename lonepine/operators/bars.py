@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lonepine.functions.symbols import canonical_symbol
 from lonepine.functions.times import MINUTES_PER_DAY, interval_start, utc_date, utc_midnight
 from lonepine.functions.values import is_finite
-from lonepine.operators.pruning import only_keys, only_since
+from lonepine.operators.pruning import only_days, only_keys, only_since
 from lonepine.operators.skew import attach, union_all
 from lonepine.sources.scratch import materialize
 from lonepine.sources.tables import BAR_VALUES
@@ -140,14 +140,15 @@ def last_trading_days(ticks: DataFrame, needs: DataFrame, as_of: date | None = N
         priced = rows.where(is_finite("price"))
         return priced.select("symbol", utc_date("ts").alias("day")).distinct()
 
-    asked = only_symbols(ticks, needs)
-    is_recent = F.col("ts") >= utc_midnight(F.lit((as_of or date.today()) - RECENT))
-    if asked.where(is_recent).isEmpty():
+    asked, first_recent = only_symbols(ticks, needs), (as_of or date.today()) - RECENT
+    recent_trades = only_days(asked, "ts", first=first_recent)
+    if recent_trades.isEmpty():
         return days_in(asked)
-    recent = materialize(days_in(asked.where(is_recent)))
+    recent = materialize(days_in(recent_trades))
     found = needs.join(recent.groupBy("symbol").count(), "symbol", "left")
     too_few = found.where("coalesce(count, 0) < days")
-    return recent.union(days_in(only_symbols(ticks, too_few).where(~is_recent)))
+    older_trades = only_days(only_symbols(ticks, too_few), "ts", last=first_recent - timedelta(1))
+    return recent.union(days_in(older_trades))
 
 
 def count_days_back(days: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 A join reads every row before it drops any, while a predicate lets Spark skip partitions and row
 groups unread. So the list is measured first, and is joined only if it is too long for a plan.
+Where rows carry the day of their folder, each bound on their time is repeated on that day, so the
+files of other days are not even opened.
 """
 
 from __future__ import annotations
@@ -11,15 +13,18 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lonepine.functions.times import utc_date, utc_midnight
 from lonepine.operators.skew import attach
 from lonepine.session import predicate_keys
 from lonepine.sources.scratch import materialize
+from lonepine.sources.tables import DAY_FOLDER
 
 LONGEST_KEY_BYTES = 256
 
@@ -45,17 +50,32 @@ def only_since(rows: DataFrame, starts: DataFrame, key: str, time: str) -> DataF
     listed = _listed(starts, key, micros.alias("since"))
     if listed is None:
         starts = materialize(starts)
-        rows = rows.where(_not_before(time, starts.agg(F.min(micros)).first()[0]))
+        rows = rows.where(_not_before(rows, time, starts.agg(F.min(micros)).first()[0]))
     else:
         times = sorted(set(listed["since"].to_pylist()))
         branches = times[:1] + times[1:][1 - MOST_START_TIMES :]
-        rows = rows.where(_in_any_branch(listed, key, time, branches))
+        rows = rows.where(_in_any_branch(rows, listed, key, time, branches))
         if branches == times:
             return rows
     in_time = F.col("since").isNull() | (F.col(time) >= F.col("since"))
     return attach(rows, starts, [key]).where(in_time).select(*rows.columns)
 
 
+def only_days(
+    rows: DataFrame, time: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The rows whose ``time`` lies on these two UTC dates or between. None leaves an end open."""
+    if first and last and last < first:
+        raise ValueError(f"The period from {first} to {last} ends before it begins")
+    if first:
+        rows = rows.where(_from(rows, time, utc_midnight(F.lit(first))))
+    if last:
+        rows = rows.where(F.col(time) < utc_midnight(F.date_add(F.lit(last), 1)))
+        if DAY_FOLDER in rows.columns:
+            rows = rows.where(F.col(DAY_FOLDER) <= last)
+    return rows
+
+
 def is_among(column: str, values: Iterable[Key]) -> Column:
     """Like ``isin``, but true for a listed null and built in a single call to the JVM."""
     values = set(values)
@@ -81,16 +101,27 @@ def _listed(table: DataFrame, key: str, *further: Column) -> pa.Table | None:
     return None if len(listed) > most or any(listed["_too_long"].to_pylist()) else listed
 
 
-def _in_any_branch(starts: pa.Table, key: str, time: str, branches: list[int]) -> Column:
+def _in_any_branch(
+    rows: DataFrame, starts: pa.Table, key: str, time: str, branches: list[int]
+) -> Column:
     """Each key from the latest of the rising ``branches`` on that is not after its own start."""
     if not branches:
         return F.lit(False)
     members = defaultdict(list)
     for name, since in zip(starts[key].to_pylist(), starts["since"].to_pylist()):
         members[branches[bisect_right(branches, since) - 1]].append(name)
-    tests = (is_among(key, members[since]) & _not_before(time, since) for since in branches)
-    return _not_before(time, branches[0]) & reduce(operator.or_, tests)
+    tests = (is_among(key, members[since]) & _not_before(rows, time, since) for since in branches)
+    return _not_before(rows, time, branches[0]) & reduce(operator.or_, tests)
+
+
+def _not_before(rows: DataFrame, time: str, micros: int) -> Column:
+    if micros in (NO_START, None):
+        return F.lit(True)
+    return _from(rows, time, F.timestamp_micros(F.lit(micros)))
 
 
-def _not_before(time: str, micros: int) -> Column:
-    return F.lit(True) if micros == NO_START else F.col(time) >= F.timestamp_micros(F.lit(micros))
+def _from(rows: DataFrame, time: str, instant: Column) -> Column:
+    in_time = F.col(time) >= instant
+    if DAY_FOLDER in rows.columns:
+        return in_time & (F.col(DAY_FOLDER) >= utc_date(instant))
+    return in_time

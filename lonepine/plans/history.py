@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.operators.bars import BAR_KEY, bar_versions, current_versions, only_symbols
 from lonepine.operators.ordering import latest_rows, number_rows
-from lonepine.plans.common import BAR_ORDER, asked_symbols
+from lonepine.operators.pruning import only_days
+from lonepine.plans.common import BAR_IDENTITY, BAR_ORDER, asked_symbols
 from lonepine.sources.history_csv import parse_histories
 from lonepine.sources.scratch import materialize, output_folder
-from lonepine.sources.tables import BAR_VALUE_FIELDS, BAR_VALUES, SYMBOL, read_table
+from lonepine.sources.tables import (
+    BAR_VALUE_FIELDS,
+    BAR_VALUES,
+    SYMBOL,
+    read_table,
+    read_with_day_folders,
+)
 from lonepine.sources.versioned import Layout, VersionedTable
 
 LOADED_BARS = f"file_id bigint, line_no int, symbol string, ts timestamp, {BAR_VALUE_FIELDS}"
@@ -75,11 +83,20 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def bars_history(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """All daily bars of the symbols on the watchlist, or of ``symbols``, unchanged."""
+    """All daily bars of the symbols on the watchlist, or of ``symbols``, unchanged.
+
+    ``first_day`` and ``last_day`` narrow them to a period of UTC dates, both included.
+    """
+    bars = read_with_day_folders(spark, data_dir, "daily_bars")
+    bars = only_days(bars, "ts", first_day, last_day)
     wanted = asked_symbols(spark, data_dir, symbols)
-    return only_symbols(read_table(spark, data_dir, "daily_bars"), wanted)
+    return only_symbols(bars, wanted).select(*BAR_IDENTITY, *BAR_VALUES)
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from lonepine.operators.histograms import drift
 from lonepine.operators.ordering import latest_rows
 from lonepine.operators.polls import poll_coverage
 from lonepine.plans.common import asked_bars, clean_bars
-from lonepine.sources.tables import SYMBOL, read_table
+from lonepine.sources.tables import SYMBOL, newest_day_folder, read_table, read_with_day_folders
 
 
 def bars_period_interval(
@@ -33,10 +33,12 @@ def bars_period_interval(
     """Build bars from trades for each symbol, lookback and interval on the watchlist.
 
     ``symbols`` take the place of the watchlist, and ``lookback`` and ``bar_interval`` that of what
-    it asks for. If the trades end long before today, naming that day ``as_of`` saves reading.
+    it asks for. If the trades end long before today, naming that day ``as_of`` saves reading. If
+    they lie in a folder per day, that day is known, and only the wanted days' folders are opened.
     """
     requests = asked_bars(spark, data_dir, symbols, lookback, bar_interval)
-    return bars_for_requests(read_table(spark, data_dir, "trade_ticks"), requests, as_of)
+    as_of = as_of or newest_day_folder(spark, data_dir, "trade_ticks")
+    return bars_for_requests(read_with_day_folders(spark, data_dir, "trade_ticks"), requests, as_of)
 
 
 def polls_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lonepine.sources.files import SharedPath
+
 SYMBOL = ("symbol",)
 PRICES = ("open", "close", "high", "low")
 BAR_VALUES = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
+# A market table may lie in folders named after this column, which holds the UTC date of ``ts``.
+DAY_FOLDER = "utc_date"
+
 BAR_VALUE_FIELDS = (
     "open double, high double, low double, close double, "
     "volume bigint, dividends double, stock_splits double"
@@ -55,6 +61,19 @@ def read_table(
     return rows if declared == rows.columns else rows.select(*declared)
 
 
+def read_with_day_folders(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a market table with its ``DAY_FOLDER``, if it has one, for time filters to skip by."""
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS[name])
+
+
+def newest_day_folder(spark: SparkSession, data_dir: str, name: str) -> date | None:
+    """The last day up to today that a table has a folder for, found without opening any file."""
+    entries = SharedPath(spark, table_path(data_dir, name)).names()
+    named = (re.fullmatch(rf"{DAY_FOLDER}=(\d{{4}}-\d\d-\d\d)", entry) for entry in entries)
+    days = (date.fromisoformat(found[1]) for found in named if found)
+    return max((day for day in days if day <= date.today()), default=None)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -63,9 +63,12 @@ def follow_requests(
     """Keep ``requested_bars`` current: revise bars, and retire those beyond their lookback.
 
     Trades are counted once, into bars of the finest interval. A batch then rebuilds from those
-    only the days that it touches or moves down a lookback, and scores only what changed.
+    only the days that it touches or moves down a lookback, and scores only what changed. Of the
+    forests, only those of the requested symbols are read.
     """
-    spark, forests, requests = ticks.sparkSession, forests.for_many_batches(), materialize(requests)
+    spark, requests = ticks.sparkSession, materialize(requests)
+    followed = bars.only_symbols(forests.nodes(), requests)
+    forests = Forests(followed, forests.keys, forests.features, forests.standard).for_many_batches()
     fine = LiveBars(spark, f"{folder}/finest", minutes=bars.FINEST_MINUTES)
     calendar = VersionedTable.create(spark, f"{folder}/days", DAY_FIELDS, Layout("hash", "symbol"))
     table = VersionedTable.create(

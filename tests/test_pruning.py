@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lonepine.functions.times import utc_date
 from lonepine.operators import pruning
 from lonepine.operators.bars import last_trading_days
-from lonepine.operators.pruning import only_keys, only_since
+from lonepine.operators.pruning import only_days, only_keys, only_since
 from lonepine.plans import history, history_sql, intraday, intraday_sql
 from lonepine.session import PREDICATE_KEYS
-from lonepine.sources.tables import read_table
+from lonepine.sources.tables import DAY_FOLDER, newest_day_folder, read_table
+from lonepine.streaming.requests import stream_watchlist
 from tests.odd_tables import SESSION, write_table
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, scanned
 
@@ -51,6 +53,62 @@ def test_each_symbol_is_read_only_from_its_earliest_wanted_day(spark, tmp_path):
     assert_matches_sql(bars, intraday_sql.REQUESTED_BARS_SQL, tmp_path)
 
 
+def spoil(files):
+    """Overwrite the files with deliberately corrupt ones, so that opening any of them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"made-up damage")
+
+
+def write_by_day(rows, path):
+    rows.withColumn(DAY_FOLDER, utc_date("ts")).write.partitionBy(DAY_FOLDER).parquet(str(path))
+
+
+@pytest.mark.parametrize("most_keys", ["10", "1"], ids=["short list", "long list"])
+def test_the_folders_of_old_days_are_never_opened(spark, tmp_path, configure, most_keys):
+    configure({PREDICATE_KEYS: most_keys, "spark.sql.session.timeZone": "Pacific/Auckland"})
+    days = [(symbol, day) for symbol in "AB" for day in range(30)] + [("C", 90_000)]
+    ticks = [(n, s, SESSION + timedelta(day), SESSION, 1.0, 1) for n, (s, day) in enumerate(days)]
+    write_table(tmp_path / "trade_ticks.parquet", "trade_ticks", ticks)
+    requests = [(1, "A", "5d", "5m"), (2, "B", "2d", None)]
+    write_table(tmp_path / "watchlist.parquet", "watchlist", requests)
+    by_day = tmp_path / "by-day"
+    write_by_day(read_table(spark, tmp_path, "trade_ticks"), by_day / "trade_ticks.parquet")
+    shutil.copy(tmp_path / "watchlist.parquet", by_day)
+    spoil(sorted(by_day.glob("trade_ticks.parquet/*/*.parquet"))[:15])
+
+    assert newest_day_folder(spark, by_day, "trade_ticks") == (SESSION + timedelta(29)).date()
+    assert newest_day_folder(spark, tmp_path, "trade_ticks") is None
+    bars = intraday.bars_period_interval(spark, by_day)
+    assert scanned(bars, "tick_id")["files"] == 5 + 1
+    assert_matches_sql(bars, intraday_sql.REQUESTED_BARS_SQL, tmp_path)
+
+
+def test_a_period_of_the_history_opens_only_its_days(spark, tmp_path):
+    midnight = SESSION.replace(hour=0, minute=0)
+    bars = [(n, "A", midnight + timedelta(n / 2), *[1.0] * 4, 1, 0.0, 0.0) for n in range(20)]
+    write_table(tmp_path / "daily_bars.parquet", "daily_bars", bars)
+    write_by_day(read_table(spark, tmp_path, "daily_bars"), tmp_path / "by-day/daily_bars.parquet")
+    first, last = ((midnight + timedelta(days)).date() for days in (2, 4))
+    for folder, files in (tmp_path, 1), (tmp_path / "by-day", 3):
+        found = history.bars_history(spark, folder, ["a"], first, last)
+        assert scanned(found)["files"] == files
+        assert_matches_sql(found, "FROM daily_bars WHERE bar_id BETWEEN 4 AND 9", tmp_path)
+    with pytest.raises(ValueError, match="ends before it begins"):
+        only_days(found, "ts", last, first)
+
+
+def test_following_a_symbol_reads_no_other_forest(spark, tmp_path):
+    write_table(tmp_path / "trade_ticks.parquet", "trade_ticks", [(1, "A", *[SESSION] * 2, 1.0, 1)])
+    leaves = [(symbol, "main", 0, 1, -1, None, 1) for symbol in "ABC"]
+    write_table(tmp_path / "leaves", "saved_trees", leaves)
+    trees = tmp_path / "saved_trees.parquet"
+    spark.read.parquet(f"{tmp_path}/leaves").write.partitionBy("symbol").parquet(str(trees))
+    spoil([*trees.glob("symbol=[BC]/*.parquet")])
+    scored = stream_watchlist(spark, tmp_path, symbols=["a"])
+    assert scored.select("symbol", "raw_score").collect() == [("A", 1.0)]
+
+
 @pytest.mark.parametrize("days_off", [-100, 0, 12, 100])
 def test_old_trades_are_searched_only_for_symbols_with_too_few_days(spark, tmp_path, days_off):
     lives = {"BUSY": 60, "GONE": 20, "LATE": 48}
