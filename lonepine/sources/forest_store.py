@@ -72,11 +72,14 @@ class ForestStore:
         on_roots = F.when(F.col("node_no") == 1, F.struct(*settings))
         self._table.put(nodes.withColumn("settings", on_roots), grouped=True)
 
-    def load(self, version: int | None = None) -> Forests:
-        """The forests as they are now or were at ``version``. Later saves do not affect them."""
-        return Forests(self._table.read(version), SYMBOL, self.features, self.standard)
+    def load(self, version: int | None = None, after: int = 0) -> Forests:
+        """The forests as they are now or were at ``version``. Later saves do not affect them.
 
-    def catalog(self, version: int | None = None) -> DataFrame:
-        """One row of settings per symbol."""
-        roots = self._table.read(version).where("node_no = 1")
+        Those that have not been saved again since version ``after`` are left out, unread.
+        """
+        return Forests(self._table.read(version, after), SYMBOL, self.features, self.standard)
+
+    def catalog(self, version: int | None = None, after: int = 0) -> DataFrame:
+        """One row of settings for each of the same forests."""
+        roots = self._table.read(version, after).where("node_no = 1")
         return roots.select("symbol", "settings.*").distinct()

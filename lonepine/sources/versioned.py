@@ -105,9 +105,10 @@ class VersionedTable:
         self._known_version = found
         return found
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows, as they are now or as they were at ``version``."""
-        return self._read(self._load(version).folders)
+    def read(self, version: int | None = None, after: int = 0) -> DataFrame:
+        """The rows as they are now or were at ``version``, if written later than ``after``."""
+        is_later = F.col(WRITTEN_AT) > after if after else "true"
+        return self._read(self._load(version).folders, is_later)
 
     def read_partitions(self, rows: DataFrame, wanted_keys: Column | str = "true") -> DataFrame:
         """The partitions that ``rows`` fall in; the rest of the table is not opened."""

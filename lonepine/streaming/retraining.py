@@ -14,21 +14,15 @@ from pyspark.sql import functions as F
 
 from lonepine.operators.bars import only_symbols
 from lonepine.operators.cleaning import clean
-from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
-from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens, score_batch_on_scale
+from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens
 from lonepine.operators.skew import union_all
 from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
 from lonepine.sources.forest_store import ForestStore
-from lonepine.sources.scratch import (
-    discard,
-    materialize,
-    output_folder,
-    outside_scopes,
-    scratch_scope,
-)
+from lonepine.sources.scratch import output_folder, scratch_scope
 from lonepine.sources.tables import stream_table
 from lonepine.sources.versioned import Layout, VersionedTable
+from lonepine.streaming.current_forests import CurrentForests
 from lonepine.streaming.live_job import LiveJob, for_each_batch
 from lonepine.streaming.polls import POLLED_OPEN_FIELDS, CurrentBars
 
@@ -117,25 +111,11 @@ def score_with_newest_forests(polls: DataFrame, store: ForestStore, folder: str)
         VERSIONED_SCORE_FIELDS,
         Layout("day", "polled_at"),
     )
-    in_use: dict[int, tuple[Forests, DataFrame]] = {}
-
-    def forests_and_ranges(version: int) -> tuple[Forests, DataFrame]:
-        """Read the store once per version, so that a batch does not have to."""
-        if version not in in_use:
-            while in_use:
-                forests, ranges = in_use.popitem()[1]
-                forests.release()
-                discard(ranges)
-            with outside_scopes():
-                ranges = store.catalog(version).select("symbol", "min_raw_score", "max_raw_score")
-                in_use[version] = store.load(version).for_many_batches(), materialize(ranges)
-        return in_use[version]
+    forests = CurrentForests(store)
 
     def handle(batch: DataFrame, _: int) -> None:
-        version = store.version
-        forests, ranges = forests_and_ranges(version)
+        version = forests.refresh()
         new = table.unseen(polled_opens(batch).distinct(), POLLED_BAR_KEY)
-        scored = score_batch_on_scale(new, forests, ranges)
-        table.put(scored.withColumn("model_version", F.lit(version)))
+        table.put(forests.score(new).withColumn("model_version", F.lit(version)))
 
     return LiveJob([for_each_batch(polls, folder, handle)], table.read)
