@@ -4,12 +4,15 @@ Each source is dealt into shards of bounded size, whose documents lie end to end
 The budget's blocks go to the sources by highest quotients, and each source's blocks to its shards
 in the same way. A shard then takes its quota of consecutive blocks from a seeded first block,
 starting over if it must, so at most two of its documents are cut.
+
+Sources, or shards of one source, that are too many for one task are apportioned as a table, with
+the same outcome (see :mod:`lonepine.llm.apportionment`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,57 +20,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.llm.arrays import owners_of, ranges
+from lonepine.llm.apportionment import apportion, capped_shares, fill_levels, sainte_lague, share_at
 from lonepine.llm.rows import carry, once, release, store
+from lonepine.operators.ordering import number_rows
+from lonepine.session import rows_per_task
+
+Weights = Mapping[str | None, float] | Sequence[float]
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+# A budget that ends in half a block is rounded up, in whatever order its targets were added.
+HALF_BLOCK_SLACK = 1e-3
 
 # A word with the white space before it, and at the end of the text also that after it.
 _WORD_WITH_BLANKS = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
-def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share ``total`` by weight, resharing what exceeds a cap until nothing does."""
-    shares, free = np.zeros(len(weights)), weights > 0
-    while free.any():
-        shares[free] = (total - shares[~free].sum()) * weights[free] / weights[free].sum()
-        over = free & (shares > caps)
-        if not over.any():
-            break
-        shares[over] = caps[over]
-        free &= ~over
-    return shares
-
-
-def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
-    """Give each seat to the highest quotient votes / (2 * seats won + 1), ties to the first party.
-
-    No party exceeds its cap. The last winning quotient is found by bisection and only the seats
-    around it are sorted, so the time does not depend on the number of seats.
-    """
-    caps = np.where(votes > 0, caps, 0).astype(np.int64)
-    if seats >= caps.sum():
-        return caps
-
-    def won_at(quotient: float) -> np.ndarray:
-        return np.minimum((votes / quotient + 1) // 2, caps).astype(np.int64)
-
-    low, high = 0.0, 2.0 * votes.max()
-    while low < (middle := (low + high) / 2) < high:
-        low, high = (middle, high) if won_at(middle).sum() > seats else (low, middle)
-    won = won_at(high * (1 + 1e-12))
-    undecided = won_at(low * (1 - 1e-12)) - won
-    party = owners_of(undecided)
-    best_first = np.argsort(-(votes[party] / (2 * ranges(won, undecided) + 1)), kind="stable")
-    return won + np.bincount(party[best_first[: seats - won.sum()]], minlength=len(won))
-
-
 @dataclass(frozen=True)
 class SourceMix:
     """A mix of ``budget`` times the corpus in which no word occurs over ``most_epochs`` times.
 
-    ``weights`` maps sources to weights, where missing ones weigh nothing, or computes the weights
-    from the list of sources in code point order, null last. A block holds ``block_words`` words at
+    ``weights`` maps sources to weights, where missing ones weigh nothing, or is a list that repeats
+    over the sources in code point order, null last. A block holds ``block_words`` words at
     any size of corpus, and only a shard that is used up ends in a short one. Blocks are counted
     and never listed, so small ones cost nothing and meet the targets best.
     """
@@ -79,6 +51,11 @@ class SourceMix:
     documents_per_shard: int = 4096
     seed: int = 42
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= weight < math.inf for weight in weights):
+            raise ValueError("Give one or more finite weights of 0 or more")
+
     def plan(self, docs: DataFrame) -> DataFrame:
         """Decide how much the mix takes of each row of doc_id, source and ``size`` (in words).
 
@@ -90,7 +67,7 @@ class SourceMix:
         keys = ["doc_id", F.col("source").cast("string"), size]
         sizes = store(docs.select(*keys))
         sources = self._apportion_to_sources(sizes)
-        shards = store(self._apportion_to_shards(self._in_shards(sizes, sources)))
+        shards = store(self._apportion_to_shards(sizes, sources))
 
         rows = self._in_shards(carry(docs, *keys), sources).join(shards, ["source_no", "shard"])
         shuffled = F.xxhash64("doc_id", F.lit(self.seed), F.lit("order"))
@@ -103,12 +80,20 @@ class SourceMix:
     def _apportion_to_sources(self, sizes: DataFrame) -> DataFrame:
         """One row per source with its target, blocks and shards."""
         measures = F.sum("size").alias("words"), F.count("*").alias("rows")
-        totals = sizes.groupBy("source").agg(*measures).toArrow().sort_by("source")
+        totals, limit = sizes.groupBy("source").agg(*measures), rows_per_task(sizes.sparkSession)
+        listed = totals.limit(limit + 1).toArrow()
+        if len(listed) > limit:
+            return store(self._among_many_sources(store(totals)))
+        return store(sizes.sparkSession.createDataFrame(self._among_few_sources(listed)))
+
+    def _among_few_sources(self, totals: pa.Table) -> pa.Table:
+        totals = totals.sort_by("source")
         words, weights = totals["words"].to_numpy(), self._weigh(totals["source"].to_pylist())
         caps = self.most_epochs * words
         targets = capped_shares(self.budget * words.sum(), weights, caps)
         most_blocks = np.ceil(caps / self.block_words)
-        seats = round(np.where(targets < caps, targets / self.block_words, most_blocks).sum())
+        blocks = np.where(targets < caps, targets / self.block_words, most_blocks)
+        seats = round(blocks.sum() + HALF_BLOCK_SLACK)
         sources = {
             "source_name": totals["source"],
             "source_no": np.arange(len(totals)),
@@ -117,23 +102,68 @@ class SourceMix:
             "blocks": sainte_lague(weights, seats, most_blocks),
             "shards": -(-totals["rows"].to_numpy() // self.documents_per_shard),
         }
-        return store(sizes.sparkSession.createDataFrame(pa.table(sources)))
+        return pa.table(sources)
+
+    def _among_many_sources(self, totals: DataFrame) -> DataFrame:
+        totals = totals.withColumn("is_null", F.col("source").isNull())
+        sources = number_rows(totals, [], ["is_null", "source"], "source_no")
+        sources = sources.withColumn("source_no", F.col("source_no") - 1)
+        cap = F.col("words") * self.most_epochs
+        sources = store(sources.withColumns({"votes": self._weight(), "cap": cap}))
+        count, words = sources.agg(F.count("*"), F.sum("words")).first()
+        (level,) = fill_levels(sources, [self.budget * words])
+
+        target, most_blocks = F.col("target"), F.ceil(cap / self.block_words)
+        sources = sources.withColumn("target", share_at(level)).withColumn("cap", most_blocks)
+        blocks = F.when(target < cap, target / self.block_words).otherwise(most_blocks)
+        seats = round(sources.agg(F.sum(blocks)).first()[0] + HALF_BLOCK_SLACK)
+        low, high = fill_levels(sources, [max(0, seats - count), seats + count])
+        election = {"corpus": 0, "seats": seats, "low": low, "high": high}
+        sources = sources.withColumns({name: F.lit(value) for name, value in election.items()})
+        return apportion(sources, "corpus", "source_no").select(
+            F.col("source").alias("source_name"),
+            "source_no",
+            F.col("words").alias("source_size"),
+            "target",
+            F.col("won").alias("blocks"),
+            F.ceil(F.col("rows") / self.documents_per_shard).alias("shards"),
+        )
 
     def _weigh(self, sources: list[str | None]) -> np.ndarray:
-        if callable(self.weights):
-            weights = self.weights(sources)
-        else:
-            weights = [self.weights.get(source, 0) for source in sources]
-        if len(weights) != len(sources) or not all(0 <= weight < math.inf for weight in weights):
-            raise ValueError("Every source needs a finite weight of 0 or more")
-        return np.array(weights, float)
+        if isinstance(self.weights, Mapping):
+            return np.array([self.weights.get(source, 0) for source in sources], float)
+        return np.resize(np.array(self.weights, float), len(sources))
+
+    def _weight(self) -> Column:
+        """What :meth:`_weigh` gives a row's ``source``, which comes at place ``source_no``."""
+        if not isinstance(self.weights, Mapping):
+            return F.lit([*map(float, self.weights)])[F.col("source_no") % len(self.weights)]
+        named = {name: float(weight) for name, weight in self.weights.items() if name is not None}
+        by_name = F.map_from_arrays(F.lit([*named]), F.lit([*named.values()]))
+        listed = F.try_element_at(by_name.cast("map<string, double>"), "source")
+        unnamed = F.when(F.col("source").isNull(), float(self.weights.get(None, 0)))
+        return F.coalesce(unnamed, listed, F.lit(0.0))
 
     def _in_shards(self, rows: DataFrame, sources: DataFrame) -> DataFrame:
         joined = rows.join(sources, F.col("source").eqNullSafe(F.col("source_name")))
         shard = F.pmod(F.xxhash64("doc_id", "size", F.lit(self.seed)), "shards")
         return joined.withColumn("shard", shard)
 
-    def _apportion_to_shards(self, sizes: DataFrame) -> DataFrame:
+    def _apportion_to_shards(self, sizes: DataFrame, sources: DataFrame) -> DataFrame:
+        """One row per shard with its size and its ``quota`` of blocks."""
+        shards = (
+            self._in_shards(sizes, sources)
+            .groupBy("source_no", "shard", "blocks", "shards", "source_size")
+            .agg(F.sum("size").alias("shard_size"))
+        )
+        is_crowded = F.col("shards") > rows_per_task(sizes.sparkSession)
+        if sources.where(is_crowded).isEmpty():
+            return self._among_few_shards(shards)
+        shards = store(shards)
+        ordinary = self._among_few_shards(shards.where(~is_crowded))
+        return ordinary.union(self._among_many_shards(shards.where(is_crowded)))
+
+    def _among_few_shards(self, shards: DataFrame) -> DataFrame:
         most_epochs, block = self.most_epochs, self.block_words
 
         def quotas(shards: pa.Table) -> pa.Table:
@@ -144,12 +174,25 @@ class SourceMix:
             return shards.drop_columns("blocks").append_column("quota", pa.array(quota))
 
         return (
-            sizes.groupBy("source_no", "shard", "blocks")
-            .agg(F.sum("size").alias("shard_size"))
+            shards.select("source_no", "shard", "shard_size", "blocks")
             .groupBy("source_no")
             .applyInArrow(quotas, "source_no long, shard long, shard_size long, quota long")
         )
 
+    def _among_many_shards(self, shards: DataFrame) -> DataFrame:
+        """No shard reaches its cap below ``full_level``, so the levels need no search."""
+        full_level, words = self.most_epochs / self.block_words, F.greatest("source_size", F.lit(1))
+        low, high = ((F.col("blocks") + sign * F.col("shards")) / words for sign in (-1, 1))
+        election = {
+            "votes": F.col("shard_size"),
+            "cap": F.ceil(F.col("shard_size") * self.most_epochs / self.block_words),
+            "seats": F.col("blocks"),
+            "low": low,
+            "high": F.when(high <= full_level, high).otherwise(math.inf),
+        }
+        seated = apportion(shards.withColumns(election), "source_no", "shard")
+        return seated.select("source_no", "shard", "shard_size", F.col("won").alias("quota"))
+
     def _select_blocks(self, rows: DataFrame) -> DataFrame:
         """What the shard's run of blocks covers of the document that starts at ``offset``."""
         size, lap, block = F.col("size"), F.greatest("shard_size", F.lit(1)), self.block_words

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +33,7 @@ TOKENIZER_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Each model holds out one fold of the documents: the number of folds, and which one.
 TOXICITY_FOLD, QUALITY_FOLD, LANGUAGE_MODEL_FOLD = (5, 0), (3, 1), (7, 2)
 
-
-def repeating_weights(sources: Sequence[str | None]) -> list[int]:
-    return [(5, 2, 1)[position % 3] for position in range(len(sources))]
-
-
-STANDARD_MIX = SourceMix(repeating_weights, budget=1.5, most_epochs=2)
+STANDARD_MIX = SourceMix((5, 2, 1), budget=1.5, most_epochs=2)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, most_examples: int = 20_000) -> DataFrame:

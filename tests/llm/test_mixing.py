@@ -9,13 +9,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lonepine.llm.mixing import SourceMix, capped_shares, mixed_texts, sainte_lague
-from lonepine.llm.queries import repeating_weights
+from lonepine.llm import apportionment
+from lonepine.llm.apportionment import apportion, capped_shares, sainte_lague
+from lonepine.llm.mixing import SourceMix, mixed_texts
 from lonepine.llm.text import word_count
+from lonepine.session import ROWS_PER_TASK
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
-MIX = SourceMix(repeating_weights, budget=1.5, block_words=8, documents_per_shard=20)
+MIX = SourceMix((5, 2, 1), budget=1.5, block_words=8, documents_per_shard=20)
 
 
 def plain_targets(sizes, weights):
@@ -76,7 +78,7 @@ def test_each_source_meets_its_target_within_a_block_per_shard(sized):
 
 def test_a_source_smaller_than_a_block_is_still_taken(spark):
     sizes = spark.createDataFrame([(1, "large", 10**6), (2, None, 3)], ["doc_id", "source", "size"])
-    plan = SourceMix(repeating_weights, budget=1.5).plan(sizes)
+    plan = SourceMix((5, 2, 1), budget=1.5).plan(sizes)
     assert plan.where("source is null").select("target", "taken").collect() == [(6, 6)]
 
 
@@ -105,3 +107,37 @@ def test_nothing_to_mix(spark, rows):
     plan = MIX.plan(documents(spark, rows).withColumn("size", word_count("text")))
     assert [(row.target, row.taken) for row in plan.collect()] == [(0, 0)] * len(rows)
     assert mixed_texts(plan).count() == 0
+
+
+def test_a_table_of_parties_wins_the_same_seats(spark, monkeypatch):
+    monkeypatch.setattr(apportionment, "SEATS_PER_RUN", 4)
+    random, rows, expected = np.random.default_rng(0), [], []
+    for group in range(40):
+        votes, caps = random.integers(0, [[6], [20]], (2, 1 + group % 9))
+        seats = int(random.integers(0, caps.sum() + 3))
+        expected += sainte_lague(votes, seats, caps).tolist()
+        parties = enumerate(zip(votes.tolist(), caps.tolist()))
+        rows += [(group, party, *own, seats, 0.0, np.inf) for party, own in parties]
+    columns = ["election", "party", "votes", "cap", "seats", "low", "high"]
+    seated = apportion(spark.createDataFrame(rows, columns), "election", "party")
+    assert list(frame(seated, "election", "party").won) == expected
+
+
+@pytest.mark.parametrize(
+    ("weights", "budget"),
+    [((5, 2, 1), 1.5), ({"hot": 3, "7": 0.5, None: 1}, 0.4)],
+    ids=["repeating", "named"],
+)
+def test_more_sources_and_shards_than_a_task_holds(spark, configure, weights, budget):
+    source = "if(id % 3 = 0, 'hot', string(nullif(id % 91, 5))) as source"
+    sizes = spark.range(900).selectExpr("id as doc_id", source, "id * id % 53 as size")
+    mix = SourceMix(weights, budget, documents_per_shard=4)
+    expected = mix.plan(sizes).drop("spans").toArrow()
+    configure({ROWS_PER_TASK: "40"})
+    assert_same_rows(mix.plan(sizes).drop("spans"), expected)
+
+
+@pytest.mark.parametrize("weights", [(), (1, -1), {"a": float("nan")}])
+def test_impossible_weights(weights):
+    with pytest.raises(ValueError, match="finite weights"):
+        SourceMix(weights)
