@@ -97,10 +97,13 @@ class HammingSearch:
 
         with scratch_scope():
             nodes = _nodes(rows)
-            tiles = self._tiles(nodes).join(nodes.select("node", "copies"), "node")
-            classes = classify(nodes, map_groups(tiles, TILE, "chunk", summarized, LINK_SUMMARY))
+            # Nodes, buckets and classes grow with the corpus, so none of them is broadcast.
+            tiles = self._tiles(nodes).join(nodes.select("node", "copies").hint("merge"), "node")
+            links = map_groups(tiles, TILE, "chunk", summarized, LINK_SUMMARY)
+            classes = classify(nodes.hint("merge"), links)
             classes = outliving_scope(store(classes.select("node", "class_id", "n_links")))
-        members = carry(rows, F.col("fingerprint").alias("node")).join(classes, "node", "left")
+        members = carry(rows, F.col("fingerprint").alias("node"))
+        members = members.join(classes.hint("merge"), "node", "left")
         return release(members, class_id=F.col("class_id"), n_links=F.col("n_links"))
 
     def _masks(self) -> np.ndarray:
@@ -116,7 +119,7 @@ class HammingSearch:
         members = nodes.select(F.posexplode(keys).alias(*BUCKET), "node").withColumns(
             {"load": F.lit(1 / self.fingerprints_per_chunk), "settled": F.lit(False)}
         )
-        return deal_into_tiles(members, size_buckets(members))
+        return deal_into_tiles(members, size_buckets(members).hint("merge"))
 
 
 def _close_pairs(
