@@ -29,6 +29,12 @@ BYTES_PER_NODE = 48
 TREE_FIELDS = "tree_no int, nodes binary"
 NODE_RECORD = np.dtype(list(zip(NODE_COLUMNS, ("<i4", "<i8", "<i4", "<f8", "<i8"))))
 
+# A packed tree starts with its number of nodes, in so many bytes. Its compressed records follow.
+COUNT_BYTES = 4
+
+# Spark hands a task thousands of trees at once; it unpacks only about this many nodes at a time.
+NODES_PER_BATCH = 1 << 15
+
 # A forest's address is the hash of its keys, which also picks the shelf that it lies on.
 ADDRESS, SHELF = "forest_address", "forest_shelf"
 SHELF_BYTES, ROW_GROUP_BYTES = 8 << 20, 1 << 20
@@ -138,7 +144,8 @@ class PackedForests(Forests):
         return self.trees().mapInArrow(partial(_unpack, keys=self.keys), schema)
 
     def node_bound(self) -> int:
-        return (self.source.agg(F.sum(F.length("nodes"))).first()[0] or 0) // NODE_RECORD.itemsize
+        count = F.conv(F.hex(F.substring("nodes", 1, COUNT_BYTES)), 16, 10).cast("long")
+        return self.source.agg(F.sum(count)).first()[0] or 0
 
     def first(self, trees: int) -> PackedForests:
         """The smaller forests that consist of the first ``trees`` of these."""
@@ -214,16 +221,31 @@ def pack_trees(nodes: pa.Table, keys: Sequence[str] = ()) -> pa.Table:
     """One row of ``keys`` and ``TREE_FIELDS`` for each tree among these nodes."""
     records = np.rec.fromarrays([nodes[name].to_numpy() for name in NODE_COLUMNS], NODE_RECORD)
     trees = list(rows_by_key(nodes, [*keys, "tree_no"]).values())
-    packed = pa.array([records.take(rows).tobytes() for rows in trees], pa.binary())
+    packed = pa.array([_compressed(records.take(rows)) for rows in trees], pa.binary())
     names = nodes.select([*keys, "tree_no"]).take([rows[0] for rows in trees])
     return names.append_column("nodes", packed)
 
 
 def unpack_trees(packed: pa.Array | pa.ChunkedArray) -> pa.Table:
-    records = np.frombuffer(b"".join(packed.to_pylist()), NODE_RECORD)
+    records = np.frombuffer(b"".join(map(_decompressed, packed.to_pylist())), NODE_RECORD)
     return pa.table({name: pa.array(records[name], from_pandas=True) for name in NODE_COLUMNS})
 
 
+def _compressed(records: np.ndarray) -> bytes:
+    """All records' first bytes, then their second ones and so on, since most of those are alike."""
+    planes = np.frombuffer(records, np.uint8).reshape(len(records), -1).T.tobytes()
+    return len(records).to_bytes(COUNT_BYTES, "big") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _decompressed(tree: bytes) -> bytes:
+    planes = pa.decompress(tree[COUNT_BYTES:], _node_count(tree) * NODE_RECORD.itemsize, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(NODE_RECORD.itemsize, -1).T.tobytes()
+
+
+def _node_count(tree: bytes) -> int:
+    return int.from_bytes(tree[:COUNT_BYTES], "big")
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -232,8 +254,10 @@ def _pack(
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for trees in batches:
-        sizes = [len(packed.as_buffer()) // NODE_RECORD.itemsize for packed in trees["nodes"]]
-        labels = [trees[key].take(np.repeat(np.arange(len(trees)), sizes)) for key in keys]
-        nodes = unpack_trees(trees["nodes"])
-        yield from pa.table([*labels, *nodes.columns], [*keys, *NODE_COLUMNS]).to_batches()
+    for trees in filter(len, batches):
+        sizes = np.array([_node_count(packed.as_py()) for packed in trees["nodes"]])
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // NODES_PER_BATCH)) + 1
+        for rows in np.split(np.arange(len(trees)), cuts):
+            labels = [trees[key].take(np.repeat(rows, sizes[rows])) for key in keys]
+            nodes = unpack_trees(trees["nodes"].slice(rows[0], len(rows)))
+            yield from pa.table([*labels, *nodes.columns], [*keys, *NODE_COLUMNS]).to_batches()
