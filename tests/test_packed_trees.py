@@ -7,10 +7,12 @@ from lonepine.operators.forest import model
 from lonepine.operators.forest.params import ForestParams
 from lonepine.plans.common import OPEN, clean_opens, per_symbol
 from lonepine.plans.detection import detect_and_compare
+from lonepine.plans.evaluation import Grid
+from lonepine.plans.watchlist import watchlist_run
 from lonepine.sources.forest_store import ForestStore
 from tests.support import assert_same_rows
 
-PARAMS = ForestParams(20, 16)
+PARAMS, GRID = ForestParams(20, 16), Grid((20,), (16,))
 
 
 @pytest.fixture
@@ -45,3 +47,10 @@ def test_detection_saves_in_small_batches(spark, odd_dir, tmp_path, training, sm
     detect_and_compare(spark, odd_dir, tmp_path, PARAMS)
     saved = ForestStore(spark, f"{tmp_path}/forests").load()
     assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
+def test_a_watchlist_run_saves_in_small_batches(spark, odd_dir, tmp_path, training, small_batches):
+    watchlist_run(spark, odd_dir, tmp_path, ["HOT"], PARAMS, GRID)
+    saved = ForestStore(spark, f"{tmp_path}/forests").load()
+    expected = training.fit(PARAMS).nodes().where("symbol = 'HOT'")
+    assert_same_rows(saved.nodes(), expected, tolerance=0)
