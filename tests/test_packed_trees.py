@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lonepine.ml import IsolationForestModel
 from lonepine.operators.forest import model
 from lonepine.operators.forest.params import ForestParams
 from lonepine.plans.common import OPEN, clean_opens, per_symbol
 from lonepine.plans.detection import detect_and_compare
 from lonepine.plans.evaluation import Grid
+from lonepine.plans.tuning import tune_detector
 from lonepine.plans.watchlist import watchlist_run
 from lonepine.sources.forest_store import ForestStore
 from tests.support import assert_same_rows
@@ -54,3 +56,9 @@ def test_a_watchlist_run_saves_in_small_batches(spark, odd_dir, tmp_path, traini
     saved = ForestStore(spark, f"{tmp_path}/forests").load()
     expected = training.fit(PARAMS).nodes().where("symbol = 'HOT'")
     assert_same_rows(saved.nodes(), expected, tolerance=0)
+
+
+def test_tuning_saves_in_small_batches(spark, odd_dir, tmp_path, training, small_batches):
+    tune_detector(spark, odd_dir, tmp_path, GRID)
+    saved = IsolationForestModel.load(f"{tmp_path}/model").forests
+    assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
