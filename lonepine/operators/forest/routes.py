@@ -72,10 +72,11 @@ def looked_up(rows: DataFrame, passes: Sequence[Pass], schema: StructType, limit
     result_schema = to_arrow_schema(schema)
 
     def score_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, limit):
-            table = pa.table(piece.select(own))
+        # Many rows are taken together, so that a forest is not laid out again for every few.
+        for piece in map(pa.Table.from_batches, _gathered(batches, limit)):
+            table = piece.select(own)
             for place, reader, append in steps:
-                table = append(table, reader.groups(table, piece[place]))
+                table = append(table, reader.groups(table, piece[place].combine_chunks()))
             yield from table.cast(result_schema).to_batches()
 
     placed, first = rows.withColumns(places).withColumns(shelves), passes[0].forests
@@ -109,13 +110,7 @@ def joined_in_parcels(
         return pieces[0][:1].select(group).append_column("_parcel", [content]).cast(wrapped_schema)
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
-        for piece in _pieces(batches, limit):
-            if sum(map(len, pieces)) + len(piece) > limit:
-                yield parcel_of(pieces)
-                pieces = []
-            pieces.append(piece)
-        yield parcel_of(pieces)
+        yield from map(parcel_of, _gathered(batches, limit))
 
     def score_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel, *shipped in (row for batch in batches for row in zip(*batch.columns)):
@@ -176,6 +171,17 @@ def _pieces(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
     return (batch.slice(at, limit) for batch in batches for at in range(0, len(batch), limit))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """A group's rows in lists of pieces that hold up to ``limit`` rows together."""
+    pieces = []
+    for piece in _pieces(batches, limit):
+        if sum(map(len, pieces)) + len(piece) > limit:
+            yield pieces
+            pieces = []
+        pieces.append(piece)
+    yield pieces
+
+
 def _telling_columns(rows: DataFrame, forests: Forests) -> list[str]:
     """The columns by whose hash a group's rows are spread."""
     return [*plain_columns(rows), *forests.features.columns]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections import OrderedDict
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
 from types import ModuleType
 
@@ -29,6 +29,12 @@ from lonepine.sources.scratch import shared_folder, stored_folder
 # What a node takes once it is laid out for walking, and what any entry takes besides.
 BYTES_PER_WALKED_NODE, BYTES_PER_ENTRY = 160, 4096
 
+# The share of a worker's cache for forests that are laid out. The rest holds packed ones, which are
+# many times smaller.
+WALKED_SHARE = 1 / 16
+
+Cached = Forest | list[bytes] | None
+
 
 def tasks_can_fetch(spark: SparkSession) -> bool:
     """False if the cache is switched off, or if only Spark itself can open the shared folder."""
@@ -43,23 +49,23 @@ class ForestCache:
     """The most recently used forests, up to a size. None stands for a group without a forest."""
 
     def __init__(self):
-        self._forests: OrderedDict[Hashable, Forest | None] = OrderedDict()
+        self._forests: OrderedDict[Hashable, Cached] = OrderedDict()
         self.held_bytes = 0
 
     @classmethod
-    def of_this_worker(cls) -> ForestCache:
+    def of_this_worker(cls, form: str) -> ForestCache:
         """This module travels with each task, so what outlives tasks is kept outside of it."""
         home = sys.modules.setdefault("lonepine_worker", ModuleType("lonepine_worker"))
-        return vars(home).setdefault("forests", cls())
+        return vars(home).setdefault(f"{form}_forests", cls())
 
     def __contains__(self, name: Hashable) -> bool:
         return name in self._forests
 
-    def get(self, name: Hashable) -> Forest | None:
+    def get(self, name: Hashable) -> Cached:
         self._forests.move_to_end(name)
         return self._forests[name]
 
-    def add(self, name: Hashable, forest: Forest | None, most_bytes: int) -> None:
+    def add(self, name: Hashable, forest: Cached, most_bytes: int) -> None:
         """Make room by dropping the least recently used, though never the new forest itself."""
         self.held_bytes += _weight(forest)
         while self._forests and self.held_bytes > most_bytes:
@@ -75,22 +81,34 @@ class ShelfReader:
     filled: frozenset[int]
     keys: tuple[str, ...]
     standard: bool
-    cache_bytes: int
+    packed_bytes: int
+    walked_bytes: int
 
     def groups(
         self, rows: pa.Table, places: pa.StructArray
-    ) -> list[tuple[Forest | None, np.ndarray]]:
-        """The forest and the positions of each group among rows whose places are on one shelf."""
-        cache, groups = ForestCache.of_this_worker(), rows_by_key(rows, self.keys)
-        forests = {key: cache.get((self.uri, key)) for key in groups if (self.uri, key) in cache}
-        if missing := [key for key in groups if key not in forests]:
+    ) -> Iterator[tuple[Forest | None, np.ndarray]]:
+        """The forest and the positions of each group among rows whose places are on one shelf.
+
+        A forest is laid out only when its turn comes.
+        """
+        cache, groups = ForestCache.of_this_worker("packed"), rows_by_key(rows, self.keys)
+        trees = {key: cache.get((self.uri, key)) for key in groups if (self.uri, key) in cache}
+        if missing := [key for key in groups if key not in trees]:
             fetched = self._fetch(places.take([groups[key][0] for key in missing]))
             for key in missing:
-                forests[key] = fetched.get(key)
-                cache.add((self.uri, key), forests[key], self.cache_bytes)
-        return [(forests[key], positions) for key, positions in groups.items()]
-
-    def _fetch(self, places: pa.StructArray) -> dict[tuple, Forest]:
+                trees[key] = fetched.get(key)
+                cache.add((self.uri, key), trees[key], self.packed_bytes)
+        return ((self._laid_out(key, trees[key]), positions) for key, positions in groups.items())
+
+    def _laid_out(self, key: tuple, trees: list[bytes] | None) -> Forest | None:
+        if trees is None:
+            return None
+        cache, name = ForestCache.of_this_worker("walked"), (self.uri, key)
+        if name not in cache:
+            cache.add(name, Forest(unpack_trees(pa.array(trees)), self.standard), self.walked_bytes)
+        return cache.get(name)
+
+    def _fetch(self, places: pa.StructArray) -> dict[tuple, list[bytes]]:
         shelf = places.field(SHELF)[0].as_py()
         if shelf not in self.filled:
             return {}
@@ -99,18 +117,20 @@ class ShelfReader:
         trees = pq.read_table(
             f"{folder}/{SHELF}={shelf}", filesystem=files, filters=wanted, use_threads=False
         )
-        return {
-            key: Forest(unpack_trees(trees["nodes"].take(positions)), self.standard)
-            for key, positions in rows_by_key(trees, self.keys).items()
-        }
+        packed, groups = trees["nodes"].to_pylist(), rows_by_key(trees, self.keys)
+        return {key: [packed[row] for row in positions] for key, positions in groups.items()}
 
 
 def reader_for(forests: ShelvedForests) -> ShelfReader:
     folder = stored_folder(forests.source)
     filled = frozenset(int(name.removeprefix(f"{SHELF}=")) for name in folder.names())
     cache_bytes = forest_cache_bytes(forests.source.sparkSession)
-    return ShelfReader(folder.uri(), filled, forests.keys, forests.standard, cache_bytes)
+    walked_bytes = int(cache_bytes * WALKED_SHARE)
+    room = cache_bytes - walked_bytes, walked_bytes
+    return ShelfReader(folder.uri(), filled, forests.keys, forests.standard, *room)
 
 
-def _weight(forest: Forest | None) -> int:
+def _weight(forest: Cached) -> int:
+    if isinstance(forest, list):
+        return BYTES_PER_ENTRY + sum(map(sys.getsizeof, forest))
     return BYTES_PER_ENTRY + (0 if forest is None else BYTES_PER_WALKED_NODE * len(forest.node_no))

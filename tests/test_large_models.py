@@ -1,6 +1,7 @@
 """With forests too large to broadcast, a batch or a stream pays only for its own symbols."""
 
 import re
+import weakref
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -109,6 +110,25 @@ def test_a_worker_fetches_a_forest_only_once(bars, fit):
     assert again is first and first.trees == 10 and len(positions) == 1500
 
 
+def test_a_worker_keeps_most_forests_packed(bars, fit, configure):
+    configure({FOREST_CACHE_BYTES: str(200_000)})
+    forests = fit().shelved()
+    placed = bars.select("symbol", forests.place().alias("place"))
+    rows = placed.where("place.forest_shelf = 0").toArrow()
+
+    def walk_shelf():
+        groups = reader_for(forests).groups(rows, rows["place"].combine_chunks())
+        alive = weakref.WeakSet()
+        for forest in filter(None, (forest for forest, _ in groups)):
+            alive.add(forest)
+            assert len(alive) == 1
+            yield forest.nodes
+
+    fetched = list(walk_shelf())
+    spoil_shelves(forests)
+    assert len(fetched) >= 5 and list(walk_shelf()) == fetched
+
+
 def test_the_cache_drops_the_least_recently_used():
     cache, room = ForestCache(), 3 * BYTES_PER_ENTRY
     for name in "abc":
