@@ -8,7 +8,7 @@ from lonepine.operators.forest import model
 from lonepine.operators.forest.params import ForestParams
 from lonepine.plans.common import OPEN, clean_opens, per_symbol
 from lonepine.plans.detection import detect_and_compare
-from lonepine.plans.evaluation import Grid
+from lonepine.plans.evaluation import Grid, grow_until_stable
 from lonepine.plans.tuning import tune_detector
 from lonepine.plans.watchlist import watchlist_run
 from lonepine.sources.forest_store import ForestStore
@@ -62,3 +62,9 @@ def test_tuning_saves_in_small_batches(spark, odd_dir, tmp_path, training, small
     tune_detector(spark, odd_dir, tmp_path, GRID)
     saved = IsolationForestModel.load(f"{tmp_path}/model").forests
     assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
+def test_growth_saves_in_small_batches(spark, odd_dir, tmp_path, training, small_batches):
+    grow_until_stable(spark, odd_dir, tmp_path, ForestParams(10, 16), most_trees=PARAMS.trees)
+    saved = ForestStore(spark, f"{tmp_path}/forests").load()
+    assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
