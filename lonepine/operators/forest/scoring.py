@@ -100,17 +100,20 @@ def score_repeated(rows: DataFrame, forests: Forests) -> DataFrame:
     return attach(rows, score(materialize(rows.select(*value).distinct()), forests), value)
 
 
-def score_and_keep(forests: FittedForests, *further: Reading) -> tuple[DataFrame, Forests]:
+def score_and_keep(
+    forests: FittedForests, *further: Reading, without: Sequence[str] = ()
+) -> tuple[DataFrame, Forests]:
     """Score the training rows, and keep the trees that this pass grows, all in one stored table.
 
     Returns the rows with ``avg_path_length`` and any ``further`` readings, and the grown forests.
+    The columns named in ``without`` are neither stored nor returned.
     """
     training, keys = forests.training, forests.keys
     if not keys:
         raise ValueError("a single forest for all rows is best stored first and then broadcast")
     fields = f"avg_path_length double, _trees array<struct<{TREE_FIELDS}>>"
     reading = Reading(forests, fields, _mean_path_and_trees)
-    scored = materialize(take_readings(training.rows, reading, *further))
+    scored = materialize(take_readings(training.rows, reading, *further).drop(*without))
     grown = scored.select(*keys, F.inline("_trees"))
     trees, per_shard = split_crowded(grown, keys, training.crowded)
     if per_shard is not None:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from lonepine.operators.bars import only_symbols
 from lonepine.operators.cleaning import clean
 from lonepine.operators.forest.params import ForestParams
+from lonepine.operators.forest.scoring import score_and_keep
+from lonepine.operators.labels import score_ranges
 from lonepine.operators.polls import POLLED_BAR_KEY, polled_opens
 from lonepine.operators.skew import union_all
-from lonepine.plans.common import OPEN, clean_bars, history_ranges, per_symbol
+from lonepine.plans.common import OPEN, clean_bars, per_symbol
 from lonepine.sources.forest_store import ForestStore
 from lonepine.sources.scratch import output_folder, scratch_scope
 from lonepine.sources.tables import stream_table
@@ -86,8 +88,10 @@ def retrain_on_polls(
     history = history.select("bar_id", "symbol", "ts", "open")
 
     def train(opens: DataFrame) -> None:
-        forests = per_symbol(opens).fit(params).stored()
-        store.save(forests, history_ranges(opens, forests))
+        # The task that grows a forest also scores its bars, so no forest is shuffled to them.
+        fitted = per_symbol(opens).fit(params)
+        scored, forests = score_and_keep(fitted, without=("bar_id", "ts", "open"))
+        store.save(forests, score_ranges(scored, forests.keys))
 
     def handle(batch: DataFrame, _: int) -> None:
         live_bars.upsert(batch)
