@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lonepine.operators.forest.model import node_depth
+from lonepine.session import rows_per_task, shuffle_partitions
 
 
 def audit_forests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,17 +18,20 @@ def audit_forests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     A tree is broken if it has no root, if a node hangs under something that is not a split, or if
     a split's size differs from that of its children together.
     """
-    tree = [*keys, "tree_no"]
+    spark, tree = nodes.sparkSession, [*keys, "tree_no"]
+    # A task keeps an entry for each of its nodes, so more nodes must make more tasks.
+    tasks = max(shuffle_partitions(spark), math.ceil(nodes.count() / rows_per_task(spark)))
     node_no, size, own = F.col("node_no"), F.col("node_size"), F.col("at") == F.col("node_no")
     # Every node reports at its own number and at its parent's, where the family is compared.
     families = (
-        nodes.repartition(*tree)
+        nodes.select(*tree, node_no, size, F.col("threshold").isNotNull().alias("is_split"))
+        .repartition(tasks, *tree)
         .withColumn("at", F.explode(F.array(node_no, F.shiftright(node_no, 1))))
         .where("at > 0")
         .groupBy(*tree, "at")
         .agg(
             F.bool_or(own).alias("stored"),
-            F.bool_or(own & F.col("threshold").isNotNull()).alias("splits"),
+            F.bool_or(own & F.col("is_split")).alias("splits"),
             F.bool_or(~own).alias("has_children"),
             F.sum(F.when(own, size).otherwise(-size)).alias("unaccounted_rows"),
         )
