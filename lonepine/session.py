@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,13 @@ PREDICATE_KEYS = "spark.lonepine.predicateKeys"
 FOREST_CACHE_BYTES = "spark.lonepine.forestCacheBytes"
 STREAM_SALTS = "spark.lonepine.streamSalts"
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 1 << 20
+
+# Per session with small batches: how many blocks need them, and the setting from before the first.
+_limited: dict[SparkSession, tuple[int, str | None]] = {}
+_limited_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs run on any other session too."""
@@ -43,6 +52,30 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of this block hand Python about ``SMALL_BATCH_BYTES`` at a time.
+
+    Left alone, Spark sends 10,000 rows, which is tens of megabytes if each is a packed tree.
+    Blocks may overlap; the session gets its own setting back when the last one ends.
+    """
+    with _limited_lock:
+        blocks, before = _limited.get(spark) or (0, spark.conf.get(ARROW_BATCH_BYTES, None))
+        spark.conf.set(ARROW_BATCH_BYTES, SMALL_BATCH_BYTES)
+        _limited[spark] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _limited_lock:
+            blocks, before = _limited.pop(spark)
+            if blocks > 1:
+                _limited[spark] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(ARROW_BATCH_BYTES)
+            else:
+                spark.conf.set(ARROW_BATCH_BYTES, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -11,6 +11,7 @@ from lonepine.operators.forest.growth import NODE_FIELDS
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features
 from lonepine.operators.skew import attach
+from lonepine.session import small_arrow_batches
 from lonepine.sources.files import SharedPath
 from lonepine.sources.tables import SYMBOL
 from lonepine.sources.versioned import Layout, VersionedTable
@@ -70,7 +71,8 @@ class ForestStore:
             for name, kind in SETTINGS.items()
         )
         on_roots = F.when(F.col("node_no") == 1, F.struct(*settings))
-        self._table.put(nodes.withColumn("settings", on_roots), grouped=True)
+        with small_arrow_batches(nodes.sparkSession):
+            self._table.put(nodes.withColumn("settings", on_roots), grouped=True)
 
     def load(self, version: int | None = None, after: int = 0) -> Forests:
         """The forests as they are now or were at ``version``. Later saves do not affect them.

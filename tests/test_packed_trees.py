@@ -1,8 +1,11 @@
 """Packed trees stay small, and jobs that save forests unpack only a few trees at a time."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
+from lonepine import session
 from lonepine.ml import IsolationForestModel
 from lonepine.operators.forest import model
 from lonepine.operators.forest.params import ForestParams
@@ -32,6 +35,20 @@ def small_batches(monkeypatch):
     monkeypatch.setattr(model, "_unpack", watched)
 
 
+@pytest.fixture
+def small_deliveries(monkeypatch):
+    """Make a task fail if Spark hands it much more than 1,000 bytes of packed trees at once."""
+    unpack = model._unpack
+
+    def checked(trees):
+        if trees.nbytes > 1_500:
+            raise MemoryError(f"{trees.nbytes} bytes of trees arrived at once")
+        return trees
+
+    monkeypatch.setitem(vars(session), "SMALL_BATCH_BYTES", 1_000)
+    monkeypatch.setattr(model, "_unpack", lambda batches, keys: unpack(map(checked, batches), keys))
+
+
 @pytest.fixture(scope="module")
 def training(spark, odd_dir):
     return per_symbol(clean_opens(spark, odd_dir))
@@ -68,3 +85,26 @@ def test_growth_saves_in_small_batches(spark, odd_dir, tmp_path, training, small
     grow_until_stable(spark, odd_dir, tmp_path, ForestParams(10, 16), most_trees=PARAMS.trees)
     saved = ForestStore(spark, f"{tmp_path}/forests").load()
     assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
+def test_a_watchlist_run_sends_few_trees_at_once(
+    spark, odd_dir, tmp_path, training, small_deliveries
+):
+    watchlist_run(spark, odd_dir, tmp_path, ["HOT"], PARAMS, GRID)
+    saved = ForestStore(spark, f"{tmp_path}/forests").load()
+    expected = training.fit(PARAMS).nodes().where("symbol = 'HOT'")
+    assert_same_rows(saved.nodes(), expected, tolerance=0)
+
+
+@pytest.mark.parametrize("own_limit", [None, "8m"])
+def test_the_batch_limit_is_restored_after_overlapping_and_failed_blocks(spark, own_limit):
+    spark, name = spark.newSession(), session.ARROW_BATCH_BYTES
+    if own_limit:
+        spark.conf.set(name, own_limit)
+    with ExitStack() as first:
+        first.enter_context(session.small_arrow_batches(spark))
+        with pytest.raises(OSError), session.small_arrow_batches(spark):
+            first.close()
+            assert spark.conf.get(name) == str(session.SMALL_BATCH_BYTES)
+            raise OSError("the write failed")
+    assert spark.conf.get(name, None) == own_limit
