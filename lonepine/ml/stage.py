@@ -26,6 +26,7 @@ from lonepine.operators.cleaning import require_numeric
 from lonepine.operators.forest.model import Forests, StoredForests
 from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.training import TrainingSet
+from lonepine.session import small_arrow_batches
 from lonepine.sources.files import SharedPath
 from lonepine.sources.scratch import scratch_scope
 
@@ -143,7 +144,8 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         forests = self._model.forests
-        forests.nodes().write.parquet(f"{path}/nodes")
+        with small_arrow_batches(forests.source.sparkSession):
+            forests.nodes().write.parquet(f"{path}/nodes")
         if self._learned is not None:
             self._learned.write.parquet(f"{path}/{self._model.learned_name}")
         shape = {

@@ -96,6 +96,12 @@ def test_a_watchlist_run_sends_few_trees_at_once(
     assert_same_rows(saved.nodes(), expected, tolerance=0)
 
 
+def test_tuning_sends_few_trees_at_once(spark, odd_dir, tmp_path, training, small_deliveries):
+    tune_detector(spark, odd_dir, tmp_path, GRID)
+    saved = IsolationForestModel.load(f"{tmp_path}/model").forests
+    assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
 @pytest.mark.parametrize("own_limit", [None, "8m"])
 def test_the_batch_limit_is_restored_after_overlapping_and_failed_blocks(spark, own_limit):
     spark, name = spark.newSession(), session.ARROW_BATCH_BYTES
