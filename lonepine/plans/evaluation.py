@@ -16,7 +16,12 @@ from lonepine.operators.cleaning import assign_split
 from lonepine.operators.forest.backtest import walk_forward
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import ForestParams
-from lonepine.operators.forest.scoring import mean_path, mean_paths_of_first, score, take_readings
+from lonepine.operators.forest.scoring import (
+    mean_path,
+    mean_paths_of_first,
+    score_and_keep,
+    take_readings,
+)
 from lonepine.operators.labels import (
     label_by_span,
     label_each,
@@ -211,11 +216,13 @@ def grow_until_stable(
     reports, nodes = [], []
     for earlier in range(0, most_trees, step.trees):
         trees = min(earlier + step.trees, most_trees)
-        forests = per_symbol(unsettled, WEIGHT).fit(replace(step, trees=trees), earlier).stored()
+        fitted = per_symbol(unsettled, WEIGHT).fit(replace(step, trees=trees), earlier)
+        # Trees are walked where they grow, so a worker never holds more than one symbol's.
+        scored, forests = score_and_keep(fitted)
         nodes.append(forests.nodes())
         total_path = F.col("earlier_path") * earlier + F.col("avg_path_length") * (trees - earlier)
-        scored = score(unsettled, forests).withColumn("avg_path_length", total_path / trees)
-        labelled = normalize_scores(materialize(scored), SYMBOL)
+        scored = scored.withColumn("avg_path_length", total_path / trees)
+        labelled = normalize_scores(scored, SYMBOL)
         reports.append(materialize(_growth_report(labelled, trees, most_trees)))
         going_on = shortlist(reports[-1].where("not is_final").select("symbol"))
         if going_on is None:

@@ -1,13 +1,14 @@
 """Packed trees stay small, and jobs that save forests unpack only a few trees at a time."""
 
 from contextlib import ExitStack
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from lonepine import session
 from lonepine.ml import IsolationForestModel
-from lonepine.operators.forest import model
+from lonepine.operators.forest import model, routes
 from lonepine.operators.forest.params import ForestParams
 from lonepine.plans.common import OPEN, clean_opens, per_symbol
 from lonepine.plans.detection import detect_and_compare
@@ -15,7 +16,7 @@ from lonepine.plans.evaluation import Grid, grow_until_stable
 from lonepine.plans.tuning import tune_detector
 from lonepine.plans.watchlist import watchlist_run
 from lonepine.sources.forest_store import ForestStore
-from tests.support import assert_same_rows
+from tests.support import SMALL_TASKS, assert_same_rows
 
 PARAMS, GRID = ForestParams(20, 16), Grid((20,), (16,))
 
@@ -102,6 +103,24 @@ def test_tuning_sends_few_trees_at_once(spark, odd_dir, tmp_path, training, smal
     assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
 
 
+def test_growth_sends_few_trees_at_once(spark, odd_dir, tmp_path, training, small_deliveries):
+    grow_until_stable(spark, odd_dir, tmp_path, ForestParams(10, 16), most_trees=PARAMS.trees)
+    saved = ForestStore(spark, f"{tmp_path}/forests").load()
+    assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
+def test_growth_gives_no_worker_all_forests_even_if_symbols_are_crowded(
+    spark, odd_dir, tmp_path, training, configure, monkeypatch
+):
+    monkeypatch.setattr(routes, "in_place", lambda *_: pytest.fail("forests were broadcast"))
+    grow = partial(grow_until_stable, step=ForestParams(10, 16), most_trees=PARAMS.trees)
+    report = grow(spark, odd_dir).toArrow()
+    configure(SMALL_TASKS)
+    assert_same_rows(grow(spark, odd_dir, tmp_path), report)
+    saved = ForestStore(spark, f"{tmp_path}/forests").load()
+    assert_same_rows(saved.nodes(), training.fit(PARAMS).nodes(), tolerance=0)
+
+
 @pytest.mark.parametrize("own_limit", [None, "8m"])
 def test_the_batch_limit_is_restored_after_overlapping_and_failed_blocks(spark, own_limit):
     spark, name = spark.newSession(), session.ARROW_BATCH_BYTES
