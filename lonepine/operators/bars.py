@@ -196,17 +196,18 @@ def bar_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns(absent).select(*BAR_KEY, *BAR_VALUES, *provenance)
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def current_versions(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One version per bar: the newest download, or without any the last history row.
 
-    ``bar_id`` stays filled if the bar was ever in the history. The result can be merged again.
+    ``bar_id`` stays filled if the bar was ever in the history, and each ``carried`` column if any
+    version has it. The result can be merged again.
     """
     version = F.struct(*BAR_VALUES, "fetched_at", "update_id")
     winners = versions.groupBy(*BAR_KEY).agg(
         F.max_by(version, F.struct("fetched_at", "update_id", "bar_id")).alias("winner"),
-        F.max("bar_id").alias("bar_id"),
+        *(F.max(name).alias(name) for name in ("bar_id", *carried)),
     )
-    return winners.select(*BAR_KEY, "winner.*", "bar_id")
+    return winners.select(*BAR_KEY, "winner.*", "bar_id", *carried)
 
 
 def _coarsened(parts: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from lonepine.operators.forest.params import Features
 from lonepine.operators.forest.scoring import ready_to_score
 from lonepine.operators.labels import detect
 from lonepine.plans.common import main_forests
-from lonepine.sources.scratch import materialize, output_folder, scratch_scope
+from lonepine.sources.scratch import materialize, outliving_scope, output_folder, scratch_scope
 from lonepine.sources.tables import BAR_VALUES, read_table
 from lonepine.sources.versioned import Layout, VersionedTable
 
 BY_SYMBOL = Layout("hash", "symbol")
+OLDS = ("old_open", "old_label")
 
 
 def alerts_refresh(
@@ -36,11 +37,13 @@ def alerts_refresh(
     history = VersionedTable.create(spark, f"{folder}/scored_history", fields, BY_SYMBOL, BAR_KEY)
     with scratch_scope():
         if history.version == 0:
+            # A first run scores twice, so it reads and packs the forests once for both times.
+            forests = forests.stored()
             as_old = {"old_open": F.col("open"), "old_label": F.col("label")}
             history.put(_labelled(initial, forests).withColumns(as_old))
         _rescore_updated_symbols(history, read_table(spark, data_dir, "bar_updates"), forests)
 
-        alerts = _alerts(history.read())
+        alerts = outliving_scope(_alerts(history.read()))
         changes = materialize(alerts.where("outcome <> 'standing'"))
         table = VersionedTable.create(
             spark, f"{folder}/alert_changes", alerts.schema, BY_SYMBOL, BAR_KEY
@@ -52,11 +55,27 @@ def alerts_refresh(
 
 def _rescore_updated_symbols(history: VersionedTable, updates: DataFrame, forests: Forests) -> None:
     symbols = materialize(updates.select("symbol").distinct())
-    stored = materialize(only_symbols(history.read_near(symbols), symbols))
-    merged = current_versions(bar_versions(stored).unionByName(bar_versions(updates)))
-    olds = stored.select(*BAR_KEY, "old_open", "old_label")
-    rescored = _labelled(merged, forests).join(olds, list(BAR_KEY), "left")
-    history.put(rescored.select(*stored.columns).subtract(stored))
+    stored = only_symbols(history.read_near(symbols), symbols)
+    rescored = _labelled(_merged(stored, updates), forests)
+    history.put(rescored.where("is_revised or label is distinct from stored_label"))
+
+
+def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each bar's current version, with its ``stored_label`` and whether it ``is_revised``.
+
+    What the table holds travels with the bar, so that the table need not be read again to compare.
+    """
+    download = F.struct("fetched_at", "update_id")
+    known = stored.withColumns({"stored_download": download, "stored_label": F.col("label")})
+    merged = current_versions(
+        known.unionByName(bar_versions(updates), allowMissingColumns=True),
+        carried=["stored_download", "stored_label", *OLDS],
+    )
+    # A bar without a time matches no bar of the old history.
+    olds = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in OLDS}
+    loses_olds = F.col("ts").isNull() & F.coalesce(*OLDS).isNotNull()
+    is_revised = ~download.eqNullSafe(F.col("stored_download")) | loses_olds
+    return merged.withColumns({"is_revised": is_revised, **olds}).drop("stored_download")
 
 
 def _labelled(bars: DataFrame, forests: Forests) -> DataFrame:
