Score and label in one pass in alerts_refresh

Symptom: With forests too large to broadcast, alerts_refresh read 22.4 million rows for 5.2 million rows of input.
Evidence: Each of its two scorings wrote the bars to scratch tables twice and read them back four times: to count the symbols, to score, to find each symbol's score range and to label.
Fix: Count the symbols once from the input and use that count for both scorings. A symbol that fits a task gets its score range in the task that scores it; only crowded symbols are still stored and scaled afterwards.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1504 -> 888 s, shuffle 6.72 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 5325 -> 3183 s, shuffle 41.04 -> 29.09 GB, spill 1.20 -> 0.00 GB, read 22.35 -> 9.21 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 805 -> 739 MB; with hot keys, at 1 GB of input CPU 1305 -> 896 s, shuffle 6.71 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.54 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -32,7 +32,13 @@ from lonepine.operators.forest.params import Features
 from lonepine.operators.forest.shelves import tasks_can_fetch
 from lonepine.operators.forest.training import FittedForests
 from lonepine.operators.forest.walk import Forest
-from lonepine.operators.skew import attach, map_groups, present_and_crowded_groups, split_crowded
+from lonepine.operators.skew import (
+    attach,
+    map_groups,
+    present_and_crowded_groups,
+    split_crowded,
+    tally,
+)
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
@@ -41,6 +47,9 @@ VALUES_PER_ROW = 10
 
 Measure = Callable[[Forest, np.ndarray], list]
 
+# The groups that some rows have, if those are few enough to list, and the crowded ones among them.
+Groups = tuple[DataFrame | None, DataFrame | None]
+
 
 @dataclass(frozen=True)
 class Reading:
@@ -57,6 +66,12 @@ def mean_path(forests: Forests, name: str = "avg_path_length") -> Reading:
     return Reading(forests, f"{name} double", lambda forest, points: [forest.mean_path(points)])
 
 
+def mean_path_and_extremes(forests: Forests) -> Reading:
+    """``avg_path_length``, and its extremes among a group's rows that are scored together."""
+    fields = "avg_path_length double, _shortest double, _longest double"
+    return Reading(forests, fields, _mean_path_and_extremes)
+
+
 def mean_paths_of_first(forests: Forests, tree_counts: Mapping[str, int]) -> Reading:
     """For each named count, the mean path length in the first so many trees."""
     names, counts = zip(*sorted(tree_counts.items(), key=lambda item: item[1]))
@@ -84,9 +99,9 @@ def feature_credits(forests: Forests) -> Reading:
     return Reading(forests, f"`credit_{features.columns[0]}` array<double>", _credit_lists)
 
 
-def score(rows: DataFrame, forests: Forests) -> DataFrame:
+def score(rows: DataFrame, forests: Forests, groups: Groups | None = None) -> DataFrame:
     """Add ``avg_path_length``."""
-    return take_readings(rows, mean_path(forests))
+    return take_readings(rows, mean_path(forests), groups=groups)
 
 
 def score_repeated(rows: DataFrame, forests: Forests) -> DataFrame:
@@ -123,9 +138,20 @@ def score_and_keep(
     return scored.drop("_trees"), kept
 
 
-def ready_to_score(costly_rows: DataFrame, forests: Forests) -> DataFrame:
-    """Store rows that took a shuffle to make, if scoring with ``forests`` will read them twice."""
-    return costly_rows if forests.broadcast is not None else materialize(costly_rows)
+def ready_to_score(
+    costly_rows: DataFrame, forests: Forests, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Store rows that took a shuffle to make, if scoring with ``forests`` will read them twice.
+
+    The first read only counts them, so it is not needed if their groups' ``sizes`` are known.
+    """
+    needs_count = sizes is None and forests.broadcast is None
+    return materialize(costly_rows) if needs_count else costly_rows
+
+
+def group_sizes(rows: DataFrame, forests: Forests) -> DataFrame | None:
+    """A tally of the rows by group, or None if scoring with ``forests`` has no use for one."""
+    return tally(rows, forests.keys) if forests.broadcast is None else None
 
 
 def tree_paths(rows: DataFrame, forests: Forests) -> DataFrame:
@@ -157,8 +183,11 @@ def score_steps(forests: Forests) -> DataFrame:
     return map_groups(forests.nodes(), forests.keys, steps, fields)
 
 
-def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
-    """Append the columns of all ``readings``, whose forests must be grouped by the same keys."""
+def take_readings(rows: DataFrame, *readings: Reading, groups: Groups | None = None) -> DataFrame:
+    """Append the columns of all ``readings``, whose forests must be grouped by the same keys.
+
+    Given their ``groups``, the rows are not counted, and all but crowded groups are measured whole.
+    """
     sets = [reading.forests for reading in readings]
     first = sets[0]
     if any(forests.keys != first.keys for forests in sets):
@@ -169,6 +198,12 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
     per_tree = sum(reading.forests.tree_bound() for reading in readings if reading.per_tree)
     limit = math.ceil(rows_per_task(rows.sparkSession) / max(1, per_tree / VALUES_PER_ROW))
 
+    def cogrouped(present: DataFrame | None, crowded: DataFrame | None) -> DataFrame:
+        shipments = [forests.near(rows).shipment_to(present) for forests in sets]
+        return routes.cogrouped(rows, passes, schema, shipments, crowded)
+
+    if groups is not None:
+        return cogrouped(*groups)
     training = first.training if isinstance(first, FittedForests) else None
     if training is not None and training.rows is rows and first.keys and not per_tree:
         # These rows must be grouped to grow the trees anyway, and their groups are counted.
@@ -180,9 +215,7 @@ def take_readings(rows: DataFrame, *readings: Reading) -> DataFrame:
         return routes.looked_up(rows, passes, schema, limit)
     if rows.isStreaming:
         return routes.joined_in_parcels(rows, passes, schema, limit)
-    present, crowded = present_and_crowded_groups(rows, first.keys, limit)
-    shipments = [forests.near(rows).shipment_to(present) for forests in sets]
-    return routes.cogrouped(rows, passes, schema, shipments, crowded)
+    return cogrouped(*present_and_crowded_groups(rows, first.keys, limit))
 
 
 def _are_fetched(rows: DataFrame, sets: Sequence[Forests]) -> bool:
@@ -232,6 +265,12 @@ def _relative_paths(forest: Forest, points: np.ndarray) -> list:
     return [paths, paths / forest.typical_path if forest.typical_path else np.ones(len(paths))]
 
 
+def _mean_path_and_extremes(forest: Forest, points: np.ndarray) -> list:
+    paths = forest.mean_path(points)
+    extremes = paths.min(initial=np.inf), paths.max(initial=-np.inf)
+    return [paths, *(np.full(len(paths), extreme) for extreme in extremes)]
+
+
 def _mean_path_and_trees(forest: Forest, points: np.ndarray) -> list:
     """The first row carries all the trees, and the others none."""
     trees = pack_trees(forest.nodes).to_struct_array().combine_chunks()

@@ -22,10 +22,17 @@ from lonepine.functions.scores import (
 from lonepine.functions.values import TOLERANCE
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features, ForestParams
-from lonepine.operators.forest.scoring import score
+from lonepine.operators.forest.scoring import mean_path_and_extremes, score, take_readings
 from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.quantiles import quantiles
-from lonepine.operators.skew import WEIGHT, attach, row_weight, tally
+from lonepine.operators.skew import (
+    WEIGHT,
+    attach,
+    present_and_crowded_groups,
+    row_weight,
+    split_crowded,
+    tally,
+)
 from lonepine.sources.scratch import materialize
 
 DEFAULT_CONTAMINATION = 0.01
@@ -117,13 +124,32 @@ def detect(
     within: Sequence[str] = (),
     threshold: float = DEFAULT_THRESHOLD,
     keep_features: bool = True,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Score and label every row, scaling within its forest's group and the columns ``within``.
 
     The scored rows are stored on the way, so wide features are best not kept.
+
+    A caller that reads the result once can give ``sizes``, a tally of the forests' keys that counts
+    at least these rows. Then only crowded groups are stored; the others are scaled in the task that
+    scores them.
     """
-    scored = score(rows, forests).drop(*(() if keep_features else forests.features.columns))
-    return normalize_scores(materialize(scored), [*forests.keys, *within], threshold)
+    keys, unwanted = forests.keys, () if keep_features else forests.features.columns
+
+    def stored_and_scaled(scored: DataFrame) -> DataFrame:
+        return normalize_scores(materialize(scored.drop(*unwanted)), [*keys, *within], threshold)
+
+    if sizes is None or within:
+        return stored_and_scaled(score(rows, forests))
+    present, crowded = present_and_crowded_groups(rows, keys, sizes=sizes)
+    whole, sharded = split_crowded(rows, keys, crowded)
+    scored = take_readings(whole, mean_path_and_extremes(forests), groups=(present, None))
+    ends = {"min_raw_score": raw_score("_longest"), "max_raw_score": raw_score("_shortest")}
+    ranged = scored.withColumns(ends).drop("_shortest", "_longest", *unwanted)
+    labelled = label_in_range(ranged, threshold)
+    if sharded is None:
+        return labelled
+    return labelled.unionByName(stored_and_scaled(score(sharded, forests, (crowded, crowded))))
 
 
 def train_and_detect(

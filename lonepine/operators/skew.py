@@ -64,6 +64,14 @@ def crowded_groups(
     return shortlist(_crowded(_shard_counts(rows, keys, limit)))
 
 
+def crowded_among(
+    sizes: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> DataFrame | None:
+    """The same from a :func:`tally` of the rows by ``keys``."""
+    shards = F.ceil(F.col(WEIGHT) / (limit or rows_per_task(sizes.sparkSession))).cast("int")
+    return shortlist(_crowded(sizes.select(*keys, shards.alias(SHARDS))))
+
+
 def counted_and_crowded_groups(
     rows: DataFrame, keys: Sequence[str]
 ) -> tuple[int, DataFrame | None]:
@@ -75,11 +83,15 @@ def counted_and_crowded_groups(
 
 
 def present_and_crowded_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, sizes: DataFrame | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:
-    """From one count: all groups, unless they are too many to broadcast, and the crowded ones."""
-    counts = materialize(_shard_counts(rows, keys, limit))
-    return counts if keys and _fits_broadcast(counts) else None, shortlist(_crowded(counts))
+    """From one count: all groups, unless they are too many to broadcast, and the crowded ones.
+
+    The rows are not read if a :func:`tally` of their keys is given as ``sizes``.
+    """
+    counts = materialize(_shard_counts(rows, keys, limit) if sizes is None else sizes)
+    crowded = shortlist(_crowded(counts)) if sizes is None else crowded_among(counts, keys, limit)
+    return counts if keys and _fits_broadcast(counts) else None, crowded
 
 
 def shortlist(table: DataFrame) -> DataFrame | None:

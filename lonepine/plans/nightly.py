@@ -10,8 +10,9 @@ from lonepine.functions.values import all_of, is_finite
 from lonepine.operators.bars import BAR_KEY, bar_versions, current_versions, only_symbols
 from lonepine.operators.forest.model import Forests
 from lonepine.operators.forest.params import Features
-from lonepine.operators.forest.scoring import ready_to_score
+from lonepine.operators.forest.scoring import group_sizes, ready_to_score
 from lonepine.operators.labels import detect
+from lonepine.operators.skew import WEIGHT, union_all
 from lonepine.plans.common import main_forests
 from lonepine.sources.scratch import materialize, outliving_scope, output_folder, scratch_scope
 from lonepine.sources.tables import BAR_VALUES, read_table
@@ -32,16 +33,21 @@ def alerts_refresh(
     """
     folder = output_folder(spark, output_dir, "alerts-refresh")
     forests = main_forests(spark, data_dir, model_dir, Features(("clean_open",)))
-    initial = current_versions(bar_versions(read_table(spark, data_dir, "daily_bars")))
+    daily = bar_versions(read_table(spark, data_dir, "daily_bars"))
+    initial = current_versions(daily)
     fields = f"{initial.schema.toDDL()}, label int, old_open double, old_label int"
     history = VersionedTable.create(spark, f"{folder}/scored_history", fields, BY_SYMBOL, BAR_KEY)
     with scratch_scope():
+        sizes = None
         if history.version == 0:
-            # A first run scores twice, so it reads and packs the forests once for both times.
+            # A first run scores twice, so it packs the forests and counts the bars once for both.
             forests = forests.stored()
+            sizes = group_sizes(daily, forests)
             as_old = {"old_open": F.col("open"), "old_label": F.col("label")}
-            history.put(_labelled(initial, forests).withColumns(as_old))
-        _rescore_updated_symbols(history, read_table(spark, data_dir, "bar_updates"), forests)
+            history.put(_labelled(initial, forests, sizes).withColumns(as_old))
+        _rescore_updated_symbols(
+            history, read_table(spark, data_dir, "bar_updates"), forests, sizes
+        )
 
         alerts = outliving_scope(_alerts(history.read()))
         changes = materialize(alerts.where("outcome <> 'standing'"))
@@ -53,13 +59,31 @@ def alerts_refresh(
     return alerts
 
 
-def _rescore_updated_symbols(history: VersionedTable, updates: DataFrame, forests: Forests) -> None:
-    symbols = materialize(updates.select("symbol").distinct())
+def _rescore_updated_symbols(
+    history: VersionedTable, updates: DataFrame, forests: Forests, sizes: DataFrame | None
+) -> None:
+    """``sizes``, if known, says how many bars of each symbol the history holds at most."""
+    if sizes is None:
+        symbols = materialize(updates.select("symbol").distinct())
+    else:
+        symbols = sizes = materialize(_sizes_after(updates, sizes))
     stored = only_symbols(history.read_near(symbols), symbols)
-    rescored = _labelled(_merged(stored, updates), forests)
+    rescored = _labelled(_merged(stored, updates), forests, sizes)
     history.put(rescored.where("is_revised or label is distinct from stored_label"))
 
 
+def _sizes_after(updates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The updated symbols, with the sizes that they have if every update adds a bar."""
+    added = updates.select("symbol", F.lit(1).alias(WEIGHT), F.lit(True).alias("is_updated"))
+    return (
+        union_all([sizes, added])
+        .groupBy("symbol")
+        .agg(F.sum(WEIGHT).alias(WEIGHT), F.bool_or("is_updated").alias("is_updated"))
+        .where("is_updated")
+        .drop("is_updated")
+    )
+
+
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each bar's current version, with its ``stored_label`` and whether it ``is_revised``.
 
@@ -78,9 +102,10 @@ def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.withColumns({"is_revised": is_revised, **olds}).drop("stored_download")
 
 
-def _labelled(bars: DataFrame, forests: Forests) -> DataFrame:
+def _labelled(bars: DataFrame, forests: Forests, sizes: DataFrame | None) -> DataFrame:
     clean_open = F.when(all_of(map(is_finite, BAR_VALUES)), F.col("open"))
-    labelled = detect(ready_to_score(bars.withColumn("clean_open", clean_open), forests), forests)
+    rows = ready_to_score(bars.withColumn("clean_open", clean_open), forests, sizes)
+    labelled = detect(rows, forests, sizes=group_sizes(rows, forests) if sizes is None else sizes)
     return labelled.select(*bars.columns, F.col("anomaly_label").alias("label"))
 
 
