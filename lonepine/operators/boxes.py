@@ -35,11 +35,16 @@ TRIM_FIELDS = (
 )
 
 
-def mark_outliers(rows: DataFrame, boxes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the group's quartiles from ``boxes``, and ``side``: 'low', 'high' or null if inside."""
+def mark_outliers(
+    rows: DataFrame, boxes: DataFrame, keys: Sequence[str], value: str, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Add the group's quartiles from ``boxes``, and ``side``: 'low', 'high' or null if inside.
+
+    The ``carried`` columns of ``boxes`` come along in the same join.
+    """
     low, high = _fences(F.col("q1"), F.col("q3"))
     side = F.when(F.col(value) < low, "low").when(F.col(value) > high, "high")
-    return attach(rows, boxes.select(*keys, *QUARTILES), keys).withColumn("side", side)
+    return attach(rows, boxes.select(*keys, *QUARTILES, *carried), keys).withColumn("side", side)
 
 
 def box_statistics(marked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -54,6 +59,16 @@ def box_statistics(marked: DataFrame, keys: Sequence[str], value: str) -> DataFr
     )
 
 
+def merge_box_statistics(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's :func:`box_statistics` from those of its parts."""
+    return parts.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        *(F.min(name).alias(name) for name in (*QUARTILES, "whisker_low")),
+        F.max("whisker_high").alias("whisker_high"),
+        F.sum("outliers").alias("outliers"),
+    )
+
+
 def trim_until_stable(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Remove each group's outliers again and again, until its new box has none.
 

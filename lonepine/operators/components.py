@@ -48,7 +48,7 @@ def principal_components(
 ) -> DataFrame:
     """One row per group and ``component`` that carries variance, with ``load_<column>``."""
     features, loadings = Features.of(features), F.col("axis.loadings")
-    axes = _with_axes(rows, keys, features, count).select(
+    axes = _with_axes(moments(rows, keys, features), features, count).select(
         *keys, F.posexplode("axes").alias("place", "axis")
     )
     return axes.where("axis.eigenvalue > 0").select(
@@ -64,14 +64,20 @@ def principal_components(
 
 
 def project(
-    rows: DataFrame, keys: Sequence[str], features: Features | Sequence[str], count: int = 2
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Features | Sequence[str],
+    count: int = 2,
+    known_moments: DataFrame | None = None,
 ) -> DataFrame:
     """Add the z-scores' coordinates ``pc1``, ``pc2``, ... on the group's first components.
 
     ``distance_sq`` is the squared distance from the centre, in deviations along each of them.
+    Given their :func:`moments` as ``known_moments``, the rows are read only once.
     """
     features = Features.of(features)
-    model = _with_axes(rows, keys, features, count)
+    gathered = moments(rows, keys, features) if known_moments is None else known_moments
+    model = _with_axes(gathered, features, count)
     along = _along_by_arrays if is_wide(features) else _along_by_columns
     constants, coordinates, distance_sq = {}, {}, F.lit(0.0)
     for place in range(count):
@@ -111,7 +117,7 @@ def _ratio(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
-def _with_axes(rows: DataFrame, keys: Sequence[str], features: Features, count: int) -> DataFrame:
+def _with_axes(gathered: DataFrame, features: Features, count: int) -> DataFrame:
     width = features.width
     if not 1 <= count <= width:
         raise ValueError(f"{width} features have no {count} principal components")
@@ -121,7 +127,7 @@ def _with_axes(rows: DataFrame, keys: Sequence[str], features: Features, count:
         return matrices.map(lambda cells: _leading_axes(cells.reshape(width, width), count))
 
     covariances = F.transform("correlations", lambda cell: F.coalesce(cell, F.lit(0.0)))
-    return moments(rows, keys, features).withColumn("axes", leading_axes(covariances))
+    return gathered.withColumn("axes", leading_axes(covariances))
 
 
 def _leading_axes(covariances: np.ndarray, count: int) -> list[dict]:

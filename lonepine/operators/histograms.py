@@ -15,20 +15,32 @@ from lonepine.operators.skew import attach
 
 DEFAULT_BINS = 20
 
+# A bin's number, and the range that is cut into bins.
+BIN = ("bin_no", "_low", "_high")
+
 
 def histogram(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], bins: int = DEFAULT_BINS
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    bins: int = DEFAULT_BINS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """All ``bins`` bins, empty ones too, over each feature's own finite values in each group."""
+    """All ``bins`` bins, empty ones too, over each feature's own finite values in each group.
+
+    The rows are not read if ``counts`` has their ``n`` for each group, ``feature`` and ``BIN``.
+    """
     per_feature = [*keys, "feature"]
-    low, high = F.col("range.low"), F.col("range.high")
-    ranges = _ranges(rows, keys, features, "").unpivot(list(keys), None, "feature", "range")
-    counted = (
-        attach(feature_values(rows, keys, features), ranges, per_feature)
-        .groupBy(*per_feature, bin_number(F.col("value"), low, high, bins).alias("bin_no"))
-        .agg(F.count("*").alias("n"), F.min(low).alias("_low"), F.max(high).alias("_high"))
-        .groupBy(*per_feature, "_low", "_high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_counts"))
+    if counts is None:
+        low, high = F.col("range.low"), F.col("range.high")
+        ranges = _ranges(rows, keys, features, "").unpivot(list(keys), None, "feature", "range")
+        counts = (
+            attach(feature_values(rows, keys, features), ranges, per_feature)
+            .groupBy(*per_feature, bin_number(F.col("value"), low, high, bins).alias("bin_no"))
+            .agg(F.count("*").alias("n"), F.min(low).alias("_low"), F.max(high).alias("_high"))
+        )
+    counted = counts.groupBy(*per_feature, "_low", "_high").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("_counts")
     )
     bin_no, start, width = F.col("bin_no"), F.col("_low"), F.col("_high") - F.col("_low")
     return counted.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
@@ -40,12 +52,28 @@ def histogram(
     )
 
 
+def with_bins(
+    rows: DataFrame, value: str, least: str, greatest: str, bins: int = DEFAULT_BINS
+) -> DataFrame:
+    """Add the ``BIN`` of each finite value, from the columns that hold its group's extremes."""
+    span = _range(F.col(least), F.col(greatest))
+    bin_no = bin_number(F.col(value), span["low"], span["high"], bins)
+    return rows.withColumns({"bin_no": bin_no, "_low": span["low"], "_high": span["high"]})
+
+
 def pair_density(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], bins: int = DEFAULT_BINS
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    bins: int = DEFAULT_BINS,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
-    """The non-empty cells of a grid for each pair of features, over rows finite in all of them."""
+    """The non-empty cells of a grid for each pair of features, over rows finite in all of them.
+
+    They are read only once if ``extremes`` has each group's ``minima`` and ``maxima`` over them.
+    """
     rows = with_finite(rows, features)
-    binned = attach(rows, _ranges(rows, keys, features, "_range"), keys).select(
+    binned = attach(rows, _ranges(rows, keys, features, "_range", extremes), keys).select(
         *keys,
         *(
             bin_number(F.col(f), F.col(f"{f}_range.low"), F.col(f"{f}_range.high"), bins).alias(f)
@@ -116,13 +144,26 @@ def drift(
 
 
 def _ranges(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], suffix: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    suffix: str,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
-    """Each feature's ``low`` and ``high`` per group; a constant is widened by a half each way."""
+    """Each feature's range per group, from the rows unless their ``extremes`` are known."""
+
+    def known(place: int) -> Column:
+        return _range(F.col("minima")[place], F.col("maxima")[place])
 
     def span(name: str) -> Column:
-        least, greatest = F.min(finite_or_null(name)), F.max(finite_or_null(name))
-        margin = F.when(least == greatest, 0.5).otherwise(0.0)
-        return F.struct((least - margin).alias("low"), (greatest + margin).alias("high"))
+        return _range(F.min(finite_or_null(name)), F.max(finite_or_null(name)))
 
+    if extremes is not None:
+        return extremes.select(*keys, *(known(i).alias(f + suffix) for i, f in enumerate(features)))
     return rows.groupBy(*keys).agg(*(span(name).alias(name + suffix) for name in features))
+
+
+def _range(least: Column, greatest: Column) -> Column:
+    """``low`` and ``high``; a constant is widened by a half each way."""
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    return F.struct((least - margin).alias("low"), (greatest + margin).alias("high"))

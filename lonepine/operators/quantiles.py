@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lonepine.functions.values import finite_or_null, is_finite
-from lonepine.operators.skew import attach, crowded_groups, shortlist, split_crowded, union_all
+from lonepine.operators.skew import (
+    attach,
+    crowded_among,
+    crowded_groups,
+    shortlist,
+    split_crowded,
+    union_all,
+)
 from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
@@ -38,12 +45,14 @@ def quantiles(
     fractions: Mapping[str, float] = QUARTILES,
     accuracy: int | None = None,
     further: Measures = lambda value: [],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group and ``feature``, with a column for each named fraction.
 
     Only finite values count. Quantiles are exact and linearly interpolated, unless an ``accuracy``
     asks for a one-pass sketch whose rank is off by at most one in so many rows. ``further`` may
-    give more aggregates of a feature, which are computed along the way.
+    give more aggregates of a feature, which are computed along the way. ``sizes``, a tally of the
+    rows by ``keys``, saves the pass that looks for crowded groups.
     """
     values = rows.select(*keys, *(finite_or_null(name).alias(name) for name in features))
 
@@ -67,7 +76,11 @@ def quantiles(
     if accuracy:
         return per_feature(values, sketched)
     limit = max(1, rows_per_task(rows.sparkSession) // len(features))
-    ordinary, crowded = split_crowded(values, keys, crowded_groups(values, keys, limit))
+    if sizes is None:
+        groups = crowded_groups(values, keys, limit)
+    else:
+        groups = crowded_among(sizes, keys, limit)
+    ordinary, crowded = split_crowded(values, keys, groups)
     if crowded is None:
         return by_sorting(ordinary)
     by_feature = [*keys, "feature"]

@@ -31,13 +31,20 @@ def basic_statistics(value: Column) -> list[Column]:
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], accuracy: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    accuracy: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each feature's own finite values.
 
     The quartiles are exact unless an ``accuracy`` is given; then a single pass does it all.
+    ``sizes`` is passed on to :func:`quantiles`.
     """
-    described = quantiles(rows, keys, features, accuracy=accuracy, further=basic_statistics)
+    described = quantiles(
+        rows, keys, features, accuracy=accuracy, further=basic_statistics, sizes=sizes
+    )
     return described.select(
         *keys, "feature", "n", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )
@@ -51,6 +58,7 @@ def moments(rows: DataFrame, keys: Sequence[str], features: Features | Sequence[
     """Per group of finite rows: ``n``, and the arrays ``means`` and population ``deviations``.
 
     ``correlations`` is the Pearson matrix, row after row, with null for constant features.
+    Features that are not wide also get their ``minima`` and ``maxima``.
     """
     features = Features.of(features)
     gather = gram_covariances if is_wide(features) else _aggregated_covariances
@@ -100,6 +108,8 @@ def _aggregated_covariances(rows: DataFrame, keys: Sequence[str], features: Feat
         F.count("*").alias("n"),
         F.array(*map(F.avg, names)).alias("means"),
         F.array(*deviations).alias("deviations"),
+        F.array(*(F.min(name).cast("double") for name in names)).alias("minima"),
+        F.array(*(F.max(name).cast("double") for name in names)).alias("maxima"),
         F.array(*(covariances[pair] for pair in product(names, repeat=2))).alias("covariances"),
     )
     return gathered.where("n > 0")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.functions.times import utc_date
+from lonepine.functions.values import all_of, is_finite
 from lonepine.operators import boxes, components, histograms, summary
 from lonepine.operators.cleaning import clean, with_finite
 from lonepine.operators.quantiles import feature_values, quantiles
+from lonepine.operators.skew import WEIGHT
 from lonepine.plans.common import BAR_IDENTITY, EMBEDDING, SKETCH_ACCURACY, clean_bars
 from lonepine.sources.results import ResultFolder
-from lonepine.sources.scratch import output_folder
+from lonepine.sources.scratch import materialize, output_folder
 from lonepine.sources.tables import BAR_VALUES, PRICES, SYMBOL, read_table
 
 PER_FEATURE = ("symbol", "feature")
+EXTREMES = ("min_value", "max_value")
 LINE_ITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 
 
@@ -144,20 +149,47 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def write_profile(bars: DataFrame, results: ResultFolder) -> dict[str, DataFrame]:
     """Write the profile tables that ``results`` still lacks, and return all of them by name."""
     priced = with_finite(bars, PRICES)
-    tables = results.tables(
-        statistics=lambda: summary.describe(bars, SYMBOL, BAR_VALUES),
-        histograms=lambda: histograms.histogram(bars, SYMBOL, PRICES),
-        pair_densities=lambda: histograms.pair_density(bars, SYMBOL, PRICES),
-        projections=lambda: components.project(priced, SYMBOL, PRICES).drop(*BAR_VALUES),
-        correlations=lambda: summary.correlation_matrix(clean(bars), SYMBOL, BAR_VALUES),
+
+    def statistics(moments: DataFrame) -> DataFrame:
+        sizes = moments.groupBy(*SYMBOL).agg(F.sum("n").alias(WEIGHT))
+        return summary.describe(bars, SYMBOL, BAR_VALUES, sizes=sizes)
+
+    def pair_densities(moments: DataFrame) -> DataFrame:
+        return histograms.pair_density(bars, SYMBOL, PRICES, extremes=moments.where("is_priced"))
+
+    def projections(moments: DataFrame) -> DataFrame:
+        known = moments.where("is_priced")
+        return components.project(priced, SYMBOL, PRICES, known_moments=known).drop(*BAR_VALUES)
+
+    tables = results.tables_from(
+        lambda: _price_moments(bars),
+        statistics=statistics,
+        pair_densities=pair_densities,
+        projections=projections,
+        correlations=lambda _: summary.correlation_matrix(clean(bars), SYMBOL, BAR_VALUES),
     )
-    marked = _marked_prices(bars, tables["statistics"])
-    return tables | results.tables(
-        boxes=lambda: boxes.box_statistics(marked, PER_FEATURE, "value"),
-        box_outliers=lambda: _outlying_prices(marked),
+    of_prices = tables["statistics"].where(F.col("feature").isin(*PRICES))
+    marked = _marked_prices(bars, of_prices, EXTREMES)
+    return tables | results.tables_from(
+        lambda: _boxes_per_bin(marked),
+        histograms=lambda per_bin: histograms.histogram(bars, SYMBOL, PRICES, counts=per_bin),
+        boxes=lambda per_bin: boxes.merge_box_statistics(per_bin, PER_FEATURE),
+        box_outliers=lambda _: _outlying_prices(marked),
     )
 
 
+def _price_moments(bars: DataFrame) -> DataFrame:
+    """The moments of each symbol's bars with four finite prices; the others are there to count."""
+    flagged = bars.withColumn("is_priced", all_of(map(is_finite, PRICES)))
+    return materialize(summary.moments(flagged, [*SYMBOL, "is_priced"], PRICES))
+
+
+def _boxes_per_bin(marked: DataFrame) -> DataFrame:
+    """The box statistics of each histogram bin, which add up to both histograms and boxes."""
+    binned = histograms.with_bins(marked, "value", *EXTREMES)
+    return materialize(boxes.box_statistics(binned, [*PER_FEATURE, *histograms.BIN], "value"))
+
+
 def _priced_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_finite(read_table(spark, data_dir, "daily_bars"), PRICES)
 
@@ -166,11 +198,13 @@ def _usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "embeddings").where(EMBEDDING.usable())
 
 
-def _marked_prices(bars: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
+def _marked_prices(
+    bars: DataFrame, quartiles: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     prices = feature_values(bars, BAR_IDENTITY, PRICES)
     if quartiles is None:
         quartiles = quantiles(bars, SYMBOL, PRICES)
-    return boxes.mark_outliers(prices, quartiles, PER_FEATURE, "value")
+    return boxes.mark_outliers(prices, quartiles, PER_FEATURE, "value", carried)
 
 
 def _outlying_prices(marked: DataFrame) -> DataFrame:

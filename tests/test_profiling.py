@@ -2,13 +2,23 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lonepine.operators import boxes, components, histograms, summary
-from lonepine.operators.quantiles import quantiles
+from lonepine.operators.cleaning import with_finite
+from lonepine.operators.quantiles import feature_values, quantiles
 from lonepine.plans import profiling, profiling_sql, saved_scoring
 from lonepine.plans.common_sql import PRICED_TRADES_SQL, mean_paths
-from lonepine.sources.tables import PRICES
-from tests.support import assert_matches_sql, frame, run_sql
+from lonepine.sources.results import ResultFolder
+from lonepine.sources.tables import BAR_VALUES, PRICES, SYMBOL, read_table
+from tests.support import (
+    NO_BROADCASTS,
+    SMALL_TASKS,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    run_sql,
+)
 
 
 def column(spark, values):
@@ -136,3 +146,46 @@ def test_the_report_writes_every_profile_table(spark, odd_dir, tmp_path):
     for name, sql in tables.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), sql, odd_dir)
     assert {"bar_id", "pc1", "pc2"} <= set(spark.read.parquet(f"{tmp_path}/projections").columns)
+
+
+def test_the_profile_tables_share_their_passes(spark, odd_dir, tmp_path):
+    bars, rows_read = read_table(spark, odd_dir, "daily_bars"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = bars.mapInArrow(counting, bars.schema)
+    profiling.write_profile(counted, ResultFolder(spark, tmp_path, {}))
+    assert 0 < rows_read.value <= 7 * bars.count()
+
+
+@pytest.mark.parametrize(
+    ("kept", "settings"),
+    [("true", {}), ("true", SMALL_TASKS | NO_BROADCASTS), ("isnan(open)", {}), ("false", {})],
+    ids=["all", "crowded", "unpriced", "empty"],
+)
+def test_shared_passes_give_what_each_operator_gives(
+    spark, odd_dir, tmp_path, configure, kept, settings
+):
+    odd = {
+        "symbol": F.nullif("symbol", F.lit("CALM")),
+        "open": F.when(F.col("symbol") == "hot", float("nan")).otherwise(F.col("open")),
+    }
+    bars = read_table(spark, odd_dir, "daily_bars").withColumns(odd).where(kept)
+    bars = bars.union(bars.where("bar_id % 3 = 0"))
+    keys, prices = profiling.PER_FEATURE, feature_values(bars, SYMBOL, PRICES)
+    marked = boxes.mark_outliers(prices, quantiles(bars, SYMBOL, PRICES), keys, "value")
+    projected = components.project(with_finite(bars, PRICES), SYMBOL, PRICES)
+    alone = {
+        "statistics": summary.describe(bars, SYMBOL, BAR_VALUES),
+        "histograms": histograms.histogram(bars, SYMBOL, PRICES),
+        "pair_densities": histograms.pair_density(bars, SYMBOL, PRICES),
+        "projections": projected.drop(*BAR_VALUES),
+        "boxes": boxes.box_statistics(marked, keys, "value"),
+    }
+    configure(settings)
+    written = profiling.write_profile(bars, ResultFolder(spark, tmp_path, {}))
+    for name, expected in alone.items():
+        assert_same_rows(written[name], expected)
