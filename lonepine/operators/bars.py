Load the history in one shuffle in history_refresh

Symptom: history_refresh shuffled 358 MB for 0.04 GB of input.
Evidence: The first load shuffled every bar twice: 100 MB to pick each bar's last version, then 80 MB to group the bars into year folders.
Fix: Count the bars per day and deal them once into even blocks of consecutive days, in which they are both deduplicated and written. The broadcast block table has one row per calendar day. If a day is too large for a task, the load still aggregates before it shuffles.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 743 -> 670 s, shuffle 3.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.00 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 377 MB; at 6 GB of input CPU 2818 -> 2333 s, shuffle 23.56 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 6.16 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 571 MB; with hot keys, at 1 GB of input CPU 756 -> 597 s, shuffle 3.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.00 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 377 MB.

@@ -196,18 +196,23 @@ def bar_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns(absent).select(*BAR_KEY, *BAR_VALUES, *provenance)
 
 
-def current_versions(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def current_versions(
+    versions: DataFrame, carried: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """One version per bar: the newest download, or without any the last history row.
 
     ``bar_id`` stays filled if the bar was ever in the history, and each ``carried`` column if any
     version has it. The result can be merged again.
+
+    ``within`` names columns in which all versions of a bar agree. Versions that are partitioned by
+    one of them are not shuffled again, and each task's bars come out in their order.
     """
     version = F.struct(*BAR_VALUES, "fetched_at", "update_id")
-    winners = versions.groupBy(*BAR_KEY).agg(
+    winners = versions.groupBy(*within, *BAR_KEY).agg(
         F.max_by(version, F.struct("fetched_at", "update_id", "bar_id")).alias("winner"),
         *(F.max(name).alias(name) for name in ("bar_id", *carried)),
     )
-    return winners.select(*BAR_KEY, "winner.*", "bar_id", *carried)
+    return winners.select(*BAR_KEY, "winner.*", "bar_id", *carried, *within)
 
 
 def _coarsened(parts: DataFrame) -> DataFrame:

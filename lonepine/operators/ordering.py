@@ -5,15 +5,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lonepine.operators.skew import SHARDS, attach, crowded_groups, split_crowded, union_all
+from lonepine.functions.times import utc_day
+from lonepine.operators.skew import (
+    SHARDS,
+    WEIGHT,
+    attach,
+    crowded_groups,
+    split_crowded,
+    tally,
+    union_all,
+)
+from lonepine.session import rows_per_task
 from lonepine.sources.scratch import materialize
 
+DAY_BLOCK = "_day_block"
+
 Numbering = Callable[[DataFrame, Sequence[str], Sequence[str], str], DataFrame]
 
 
@@ -60,6 +73,23 @@ def runs(
     return union_all(parts)
 
 
+def in_blocks_of_days(rows: DataFrame, time: str) -> DataFrame | None:
+    """Give each task an even block of consecutive UTC days, and number it in ``DAY_BLOCK``.
+
+    None if there are no rows or a day is crowded, which ``repartitionByRange`` would not notice.
+    """
+    spark, dated = rows.sparkSession, rows.withColumn("_day", utc_day(time))
+    days = tally(dated, ["_day"])
+    total, fullest = days.agg(F.sum(WEIGHT), F.max(WEIGHT)).first()
+    if not total or fullest > rows_per_task(spark):
+        return None
+    count = max(math.ceil(total / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    # There is one row per day, so the calendar bounds this window and the attached table.
+    before = F.sum(WEIGHT).over(Window.orderBy("_day")) - F.col(WEIGHT)
+    blocks = days.select("_day", (before / total * count).cast("int").alias(DAY_BLOCK))
+    return attach(dated, blocks, ["_day"]).drop("_day").repartitionById(count, DAY_BLOCK)
+
+
 def _by_size(rows: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, Numbering]]:
     groups = crowded_groups(rows, keys)
     ordinary, crowded = split_crowded(rows, keys, groups)

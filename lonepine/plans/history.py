@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lonepine.operators.bars import BAR_KEY, bar_versions, current_versions, only_symbols
-from lonepine.operators.ordering import latest_rows, number_rows
+from lonepine.operators.ordering import DAY_BLOCK, in_blocks_of_days, latest_rows, number_rows
 from lonepine.operators.pruning import only_days
 from lonepine.plans.common import BAR_IDENTITY, BAR_ORDER, asked_symbols
 from lonepine.sources.history_csv import parse_histories
@@ -21,7 +21,7 @@ from lonepine.sources.tables import (
     read_table,
     read_with_day_folders,
 )
-from lonepine.sources.versioned import Layout, VersionedTable
+from lonepine.sources.versioned import PARTITION, Layout, VersionedTable
 
 LOADED_BARS = f"file_id bigint, line_no int, symbol string, ts timestamp, {BAR_VALUE_FIELDS}"
 QUARANTINE = "file_id bigint, line_no int, symbol string, reason string, line string"
@@ -67,12 +67,12 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     order and however often they are merged.
     """
     folder = output_folder(spark, output_dir, "history-refresh")
-    initial = current_versions(bar_versions(read_table(spark, data_dir, "daily_bars")))
+    daily = bar_versions(read_table(spark, data_dir, "daily_bars"))
     table = VersionedTable.create(
-        spark, f"{folder}/history", initial.schema, Layout("year", "ts"), BAR_KEY
+        spark, f"{folder}/history", current_versions(daily).schema, Layout("year", "ts"), BAR_KEY
     )
     if table.version == 0:
-        table.put(initial)
+        _start_history(table, daily)
     table.merge(bar_versions(read_table(spark, data_dir, "bar_updates")), current_versions)
     origin = (
         F.when(F.col("update_id").isNull(), "kept")
@@ -82,6 +82,19 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read().select(*BAR_KEY, *BAR_VALUES, origin.alias("origin"), "fetched_at")
 
 
+def _start_history(table: VersionedTable, versions: DataFrame) -> None:
+    """One shuffle by time brings together both the versions of a bar and the bars of a file.
+
+    A crowded day could be one bar's copies, so then each task first drops those that it has.
+    """
+    blocks = in_blocks_of_days(versions, "ts")
+    if blocks is None:
+        table.put(current_versions(versions))
+    else:
+        placed = blocks.withColumn(PARTITION, table.layout.partition())
+        table.put(current_versions(placed, within=[PARTITION, DAY_BLOCK]), grouped=True)
+
+
 def bars_history(
     spark: SparkSession,
     data_dir: str,

@@ -25,7 +25,7 @@ from lonepine.sources.scratch import materialize
 # is rewritten only a logarithmic number of times.
 MOST_FOLDERS = 8
 
-WRITTEN_AT, REMOVED = "_written_at", "_removed"
+WRITTEN_AT, REMOVED, PARTITION = "_written_at", "_removed", "_partition"
 
 Folders = dict[str, dict[str, int]]
 
@@ -132,7 +132,8 @@ class VersionedTable:
     def put(self, rows: DataFrame, removed: DataFrame | None = None, grouped: bool = False) -> None:
         """Add ``rows`` in place of any stored under their keys, and drop the keys ``removed``.
 
-        Say ``grouped`` if each partition's rows come from few tasks, to save a shuffle.
+        Say ``grouped`` if each partition's rows come from few tasks, to save a shuffle. If they
+        are in the order of a column ``PARTITION`` that holds it, they are not sorted again either.
         """
         changes = rows.withColumn(REMOVED, F.lit(False))
         if removed is not None:
@@ -196,7 +197,8 @@ class VersionedTable:
         """Write one new folder for each partition that ``changes`` has rows for."""
         target = ScratchFolder(self._spark, f"{self._root}/data", "write")
         columns = (F.col(column.name).cast(column.dataType) for column in self._stored_schema())
-        rows = changes.select(*columns, self.layout.partition().alias("part"))
+        part = F.col(PARTITION) if PARTITION in changes.columns else self.layout.partition()
+        rows = changes.select(*columns, part.alias("part"))
         if not grouped:
             rows = rows.hint("rebalance", "part").sortWithinPartitions("part", self.layout.column)
         rows.write.partitionBy("part").parquet(str(target))
