@@ -8,7 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lonepine.operators.bars import BAR_KEY, bar_versions, current_versions, only_symbols
+from lonepine.operators.bars import (
+    BAR_KEY,
+    VERSION_ORDER,
+    bar_versions,
+    current_versions,
+    only_symbols,
+)
 from lonepine.operators.ordering import DAY_BLOCK, in_blocks_of_days, latest_rows, number_rows
 from lonepine.operators.pruning import only_days
 from lonepine.plans.common import BAR_IDENTITY, BAR_ORDER, asked_symbols
@@ -73,7 +79,8 @@ def history_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     if table.version == 0:
         _start_history(table, daily)
-    table.merge(bar_versions(read_table(spark, data_dir, "bar_updates")), current_versions)
+    updates = bar_versions(read_table(spark, data_dir, "bar_updates"))
+    table.merge(updates, current_versions, versioned_by=VERSION_ORDER)
     origin = (
         F.when(F.col("update_id").isNull(), "kept")
         .when(F.col("bar_id").isNull(), "inserted")

@@ -150,11 +150,15 @@ class VersionedTable:
         rows: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        versioned_by: Sequence[str] = (),
     ) -> None:
         """Upsert: ``resolve`` turns the incoming and stored rows of each key into the one to keep.
 
         Only rows that come out changed are written. Pass a rising ``batch_id`` if applying the
         same rows twice would change the outcome.
+
+        With ``versioned_by``, only the keys and these columns of the stored rows are read. They
+        must be all that ``resolve`` decides by, and change exactly when an incoming row wins.
         """
         state = self._load()
         if batch_id is not None:
@@ -165,10 +169,12 @@ class VersionedTable:
         if state.folders:
             rows = materialize(rows)
             incoming = rows.select(self._key().alias("_key")).distinct()
-            stored = self.read_near(rows).join(incoming, self._key() == F.col("_key"), "left_semi")
-            stored = materialize(stored)
+            compared = [*self.keys, *versioned_by] if versioned_by else self.schema.names
+            near = self.read_near(rows).select(*compared)
+            stored = materialize(near.join(incoming, self._key() == F.col("_key"), "left_semi"))
             resolved = resolve(stored.unionByName(rows, allowMissingColumns=True))
-            changed = resolved.select(*self.schema.names).subtract(stored)
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in compared]
+            changed = resolved.alias("new").join(stored.alias("old"), same, "left_anti")
         else:
             changed = resolve(self._read({}).unionByName(rows, allowMissingColumns=True))
         self._commit(state, changed.withColumn(REMOVED, F.lit(False)))

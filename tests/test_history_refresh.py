@@ -1,5 +1,7 @@
 """Refreshing the history moves few bars between tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -33,6 +35,12 @@ def test_the_first_load_shuffles_the_bars_once(spark, odd_dir, write_plans):
     assert load.count(" Exchange ") == 1
 
 
+def test_the_merge_reads_no_stored_prices(spark, odd_dir, write_plans):
+    history.history_refresh(spark, odd_dir)
+    (stored,) = re.findall(r"ReadSchema: struct<(.*_removed.*)>", "\n".join(write_plans))
+    assert "update_id" in stored and "double" not in stored
+
+
 def test_blocks_of_days_are_even_and_do_not_overlap(spark, small_tasks):
     rows = spark.range(3000).selectExpr("timestamp_seconds((id - 500) * 8640) as ts")
     tasks = in_blocks_of_days(rows, "ts").groupBy(F.spark_partition_id().alias("task"))
