Read unrevised years without a shuffle in history_refresh

Symptom: Reading the merged history back shuffled all of it, 85 MB, though the downloads touched 11 of its 40 years.
Evidence: Every folder went into the anti join that drops superseded rows, also those that no later folder of their partition could supersede.
Fix: Read each partition's newest folder directly and join only the older ones. Nothing is broadcast for this.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 743 -> 670 s, shuffle 3.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.00 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 377 MB; at 6 GB of input CPU 2818 -> 2333 s, shuffle 23.56 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 6.16 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 571 MB; with hot keys, at 1 GB of input CPU 756 -> 597 s, shuffle 3.87 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.00 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 377 MB.

@@ -244,15 +244,21 @@ class VersionedTable:
         return self._newest(folders, wanted_keys).where(~F.col(REMOVED)).select(*self.schema.names)
 
     def _newest(self, folders: Folders, wanted_keys: Column | str = "true") -> DataFrame:
-        """Each key's last change. Nothing in a partition's oldest folder supersedes anything."""
-        changes = self._scan(_names(folders)).where(wanted_keys)
+        """Each key's last change.
+
+        Nothing in a partition's oldest folder supersedes anything, and nothing in its newest one
+        is superseded, so the rows of that one stay out of the join.
+        """
         later = [name for own in folders.values() for name in list(own)[1:]]
         if not (self.keys and later):
-            return changes
+            return self._scan(_names(folders)).where(wanted_keys)
+        older = self._scan(name for own in folders.values() for name in list(own)[:-1])
+        newest = self._scan(list(own)[-1] for own in folders.values())
         by_key = self._scan(later).where(wanted_keys).groupBy(self._key().alias("_key"))
         last = by_key.agg(F.max(WRITTEN_AT).alias("_last"))
         superseded = (self._key() == F.col("_key")) & (F.col(WRITTEN_AT) < F.col("_last"))
-        return changes.join(last, superseded, "left_anti")
+        surviving = older.where(wanted_keys).join(last, superseded, "left_anti")
+        return surviving.union(newest.where(wanted_keys))
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         paths = [f"{self._root}/data/{name}" for name in names]

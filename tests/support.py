@@ -94,8 +94,23 @@ def physical_plan(result: DataFrame) -> str:
 
 def scanned(result: DataFrame, column: str = "") -> dict[str, int]:
     """Run a plan, and count the files and rows that its scans with this column really read."""
+    counts = {"files": 0, "rows": 0}
+    for node in _executed(result, "FileSourceScanExec"):
+        if column in node.output().toString():
+            counts["files"] += node.metrics().apply("numFiles").value()
+            counts["rows"] += node.metrics().apply("numOutputRows").value()
+    return counts
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a plan, and count the rows that its shuffles move."""
+    shuffles = _executed(result, "ShuffleExchangeExec")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def _executed(result: DataFrame, wanted_kind: str) -> Iterator:
     result.collect()
-    counts, waiting = {"files": 0, "rows": 0}, [result._jdf.queryExecution().executedPlan()]
+    waiting = [result._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -104,10 +119,8 @@ def scanned(result: DataFrame, column: str = "") -> dict[str, int]:
             waiting.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             waiting.append(node.plan())
-        elif kind == "FileSourceScanExec" and column in node.output().toString():
-            counts["files"] += node.metrics().apply("numFiles").value()
-            counts["rows"] += node.metrics().apply("numOutputRows").value()
-    return counts
+        elif kind == wanted_kind:
+            yield node
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

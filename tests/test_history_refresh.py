@@ -11,8 +11,8 @@ from lonepine.operators.ordering import in_blocks_of_days
 from lonepine.plans import history
 from lonepine.session import ROWS_PER_TASK
 from lonepine.sources.tables import read_table
-from lonepine.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, frame, physical_plan
+from lonepine.sources.versioned import Layout, VersionedTable
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, physical_plan, shuffled_rows
 
 
 @pytest.fixture
@@ -41,6 +41,17 @@ def test_the_merge_reads_no_stored_prices(spark, odd_dir, write_plans):
     assert "update_id" in stored and "double" not in stored
 
 
+def test_a_read_shuffles_only_revised_years(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    rows = spark.range(100).selectExpr("id", "timestamp_seconds(id % 10 * 4e7) as ts", "1 as v")
+    table = VersionedTable.create(spark, tmp_path, rows.schema, Layout("year", "ts"), ["id", "ts"])
+    table.put(rows)
+    table.put(rows.where("id = 3").withColumn("v", F.lit(2)), removed=rows.where("id = 13"))
+    expected = {number: 1 for number in range(100) if number != 13} | {3: 2}
+    assert sorted(table.read().select("id", "v").collect()) == sorted(expected.items())
+    assert 0 < shuffled_rows(table.read()) <= 12
+
+
 def test_blocks_of_days_are_even_and_do_not_overlap(spark, small_tasks):
     rows = spark.range(3000).selectExpr("timestamp_seconds((id - 500) * 8640) as ts")
     tasks = in_blocks_of_days(rows, "ts").groupBy(F.spark_partition_id().alias("task"))
