Compute the bars once for a crowded symbol in alerts_refresh

Symptom: With one symbol too large for a task, alerts_refresh scanned and shuffled all bars twice per scoring.
Evidence: In the event log of a skewed input, the aggregate that picks each bar's current version ran once for the ordinary symbols and again for the crowded one.
Fix: If any symbol is crowded, score all bars together from the known counts and scale them from the stored scores.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1504 -> 888 s, shuffle 6.72 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 5325 -> 3183 s, shuffle 41.04 -> 29.09 GB, spill 1.20 -> 0.00 GB, read 22.35 -> 9.21 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 805 -> 739 MB; with hot keys, at 1 GB of input CPU 1305 -> 896 s, shuffle 6.71 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.54 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -25,14 +25,7 @@ from lonepine.operators.forest.params import Features, ForestParams
 from lonepine.operators.forest.scoring import mean_path_and_extremes, score, take_readings
 from lonepine.operators.forest.training import TrainingSet
 from lonepine.operators.quantiles import quantiles
-from lonepine.operators.skew import (
-    WEIGHT,
-    attach,
-    present_and_crowded_groups,
-    row_weight,
-    split_crowded,
-    tally,
-)
+from lonepine.operators.skew import WEIGHT, attach, present_and_crowded_groups, row_weight, tally
 from lonepine.sources.scratch import materialize
 
 DEFAULT_CONTAMINATION = 0.01
@@ -131,8 +124,8 @@ def detect(
     The scored rows are stored on the way, so wide features are best not kept.
 
     A caller that reads the result once can give ``sizes``, a tally of the forests' keys that counts
-    at least these rows. Then only crowded groups are stored; the others are scaled in the task that
-    scores them.
+    at least these rows. Unless a group is crowded, each is then scaled in the task that scores it,
+    and nothing is stored.
     """
     keys, unwanted = forests.keys, () if keep_features else forests.features.columns
 
@@ -142,14 +135,13 @@ def detect(
     if sizes is None or within:
         return stored_and_scaled(score(rows, forests))
     present, crowded = present_and_crowded_groups(rows, keys, sizes=sizes)
-    whole, sharded = split_crowded(rows, keys, crowded)
-    scored = take_readings(whole, mean_path_and_extremes(forests), groups=(present, None))
+    if crowded is not None:
+        # Setting the crowded groups apart would compute ``rows`` twice.
+        return stored_and_scaled(score(rows, forests, (present, crowded)))
+    scored = take_readings(rows, mean_path_and_extremes(forests), groups=(present, None))
     ends = {"min_raw_score": raw_score("_longest"), "max_raw_score": raw_score("_shortest")}
     ranged = scored.withColumns(ends).drop("_shortest", "_longest", *unwanted)
-    labelled = label_in_range(ranged, threshold)
-    if sharded is None:
-        return labelled
-    return labelled.unionByName(stored_and_scaled(score(sharded, forests, (crowded, crowded))))
+    return label_in_range(ranged, threshold)
 
 
 def train_and_detect(

@@ -4,10 +4,11 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lonepine.session import TABLE_BUCKETS, build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import NO_BROADCASTS, SMALL_TASKS, session_settings
+from tests.support import NO_BROADCASTS, SMALL_TASKS, physical_plan, session_settings
 
 pytest.register_assert_rewrite("tests.forest_checks")
 
@@ -69,3 +70,17 @@ def small_tasks(configure):
 def as_on_a_cluster(configure, small_tasks):
     """Take the ways meant for huge tables: split crowded groups and broadcast nothing."""
     configure(NO_BROADCASTS)
+
+
+@pytest.fixture
+def write_plans(monkeypatch, configure):
+    """The plan of every table that gets written."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lonepine.operators.bars import bar_versions, current_versions
@@ -12,21 +11,7 @@ from lonepine.plans import history
 from lonepine.session import ROWS_PER_TASK
 from lonepine.sources.tables import read_table
 from lonepine.sources.versioned import Layout, VersionedTable
-from tests.support import NO_BROADCASTS, assert_same_rows, frame, physical_plan, shuffled_rows
-
-
-@pytest.fixture
-def write_plans(monkeypatch, configure):
-    """The plan of every table that gets written."""
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    plans, write = [], DataFrameWriter.parquet
-
-    def noting(writer, path):
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-    return plans
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, shuffled_rows
 
 
 def test_the_first_load_shuffles_the_bars_once(spark, odd_dir, write_plans):

@@ -15,25 +15,26 @@ from tests.support import NO_BROADCASTS, assert_matches_sql, assert_same_rows, r
 
 @pytest.fixture
 def stored_bars(monkeypatch):
-    """The symbols in each scratch table of bars that gets written."""
+    """The scratch tables of bars that get written."""
     tables, register = [], scratch._registered
 
     def noting(stored, folder):
         if "ts" in stored.columns and "open" in stored.columns:
-            tables.append({row.symbol for row in stored.select("symbol").collect()})
+            tables.append(stored)
         return register(stored, folder)
 
     monkeypatch.setattr(scratch, "_registered", noting)
     return tables
 
 
-@pytest.mark.parametrize(("task_rows", "expected"), [("5000", []), ("500", [{"HOT"}, {"HOT"}])])
-def test_a_first_run_stores_only_crowded_symbols(
-    spark, odd_dir, configure, stored_bars, task_rows, expected
+@pytest.mark.parametrize(("task_rows", "expected"), [("5000", 0), ("500", 2)])
+def test_a_first_run_stores_bars_only_if_a_symbol_is_crowded(
+    spark, odd_dir, configure, stored_bars, write_plans, task_rows, expected
 ):
     configure(NO_BROADCASTS | {ROWS_PER_TASK: task_rows})
     alerts = nightly.alerts_refresh(spark, odd_dir)
-    assert stored_bars == expected
+    assert len(stored_bars) == expected
+    assert "".join(write_plans).count("ReadSchema: struct<bar_id:bigint") == 1
     assert_matches_sql(alerts, nightly_sql.ALERT_OUTCOMES_SQL, odd_dir)
 
 
